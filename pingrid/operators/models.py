@@ -1,0 +1,190 @@
+"""What can be learned from stored hits: centres of demand, districts by position, daily volume."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pingrid.execution import lookup_table, settle
+from pingrid.functions.points import POINT_KEY, is_valid, point_key
+from pingrid.functions.time import Calendar
+from pingrid.operators.quality import tally
+from pingrid.operators.reports import reportable_rows
+from pingrid.operators.skew import salted_join
+
+Centre = tuple[float, float]
+
+# Voting grids, in cells of 1/192 degree: five sizes from 1/64 to 4 degrees, each laid three times
+# with a different offset so that no cell border decides alone, and one cell for the whole globe.
+_CELLS_PER_DEGREE = 192
+_VOTING_GRIDS = [(3 * 4**scale, shift * 4**scale) for scale in range(5) for shift in range(3)]
+_VOTING_GRIDS.append((720 * _CELLS_PER_DEGREE, 360 * _CELLS_PER_DEGREE))
+_FINE_CELL = [
+    f"floor(lat_e6 * {_CELLS_PER_DEGREE} / 1e6) AS y",
+    f"floor(lng_e6 * {_CELLS_PER_DEGREE} / 1e6) AS x",
+]
+_GRID_CELL = ["grid", "grid_y", "grid_x"]
+_GRID_CELLS = "stack({}, {}) AS ({})".format(
+    len(_VOTING_GRIDS),
+    ", ".join(
+        f"{grid}, floor((y + {offset}) / {size}), floor((x + {offset}) / {size})"
+        for grid, (size, offset) in enumerate(_VOTING_GRIDS)
+    ),
+    ", ".join(_GRID_CELL),
+)
+
+
+def _memberships(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
+    """Per centre that is nearest to some point: its hits, their cost and its farthest point."""
+    offers = ", ".join(
+        f"""struct(pow(latitude - {latitude!r}D, 2) + pow(longitude - {longitude!r}D, 2) AS cost,
+                   {number} AS centre_id, {latitude!r}D AS latitude, {longitude!r}D AS longitude)"""
+        for number, (latitude, longitude) in enumerate(centres, start=1)
+    )
+    nearest = points.selectExpr(
+        "hits", "struct(latitude, longitude) AS point", f"inline(array(array_min(array({offers}))))"
+    )
+    figures = {
+        "hit_count": "sum(hits)",
+        "cost": "sum(hits * cost)",
+        "farthest": "max(struct(cost, point))",
+    }
+    return tally(nearest, ["centre_id", "latitude", "longitude"], figures)
+
+
+def _fit_centres(points: DataFrame, count: int, cell_degrees: float, seed: int) -> list[Centre]:
+    """Weighted k-means over the means of small cells, so its many passes do not reread the points."""
+    cells = points.selectExpr(
+        "*", f"floor(latitude / {cell_degrees}D) AS y", f"floor(longitude / {cell_degrees}D) AS x"
+    )
+    mean = "array(sum(hits * latitude) / sum(hits), sum(hits * longitude) / sum(hits))"
+    summary = tally(cells, ["y", "x"], {"weight": "double(sum(hits))", "mean": mean})
+    summary, _ = settle(summary.select("weight", array_to_vector("mean").alias("features")))
+    model = KMeans(k=count, weightCol="weight", seed=seed, tol=cell_degrees).fit(summary)
+    return [tuple(centre.tolist()) for centre in model.clusterCenters()]
+
+
+def demand_centres(
+    hits: DataFrame, count: int = 20, resolution: int = 1024, seed: int = 0
+) -> DataFrame:
+    """``count`` centres, numbered from south to north, that keep squared distances in degrees low.
+
+    Every centre has hits: one that k-means leaves without any moves to a badly served point. With
+    fewer distinct points than ``count``, each point is a centre.
+    """
+    points, seen = settle(
+        tally(hits, ["latitude", "longitude"], {"hits": "count(*)"}),
+        points="count(*)",
+        hits="coalesce(sum(hits), 0)",
+        extent="greatest(max(latitude) - min(latitude), max(longitude) - min(longitude))",
+    )
+    if seen["points"] <= count:
+        centres = sorted(tuple(row) for row in points.drop("hits").collect()) or [(0.0, 0.0)]
+    else:
+        centres = sorted(set(_fit_centres(points, count, seen["extent"] / resolution, seed)))
+        while len(served := _memberships(points, centres).collect()) < count:
+            worst = sorted((row.farthest for row in served), reverse=True)[: count - len(served)]
+            kept = {(row.latitude, row.longitude) for row in served}
+            centres = sorted(kept | {tuple(far.point) for far in worst})
+    return _memberships(points, centres).selectExpr(
+        "* EXCEPT (farthest)", f"{seen['hits']}L AS total_hits"
+    )
+
+
+def labelled_points(hits: DataFrame, calendar: Calendar) -> DataFrame:
+    """The rounded point, district and state of each hit that has all three and is reportable."""
+    located = reportable_rows(hits.where(is_valid()), calendar)
+    return located.selectExpr(*point_key(), "district", "state")
+
+
+def learn_districts(labelled: DataFrame) -> DataFrame:
+    """The model: every occupied cell of the voting grids, with its commonest label and a vote.
+
+    The vote grows with the label's share of the cell and shrinks with the cell's size, so near
+    evidence prevails where there is some and far evidence fills in where there is none.
+    """
+    label = ["district", "state"]
+    fine = tally(labelled.selectExpr(*_FINE_CELL, *label), ["y", "x", *label], {"hits": "count(*)"})
+    per_label = tally(fine.selectExpr("*", _GRID_CELLS), _GRID_CELL + label, {"hits": "sum(hits)"})
+    sizes = ", ".join(str(size) for size, _ in _VOTING_GRIDS)
+    figures = {
+        "best": "min(struct(-hits AS rank, district, state))",
+        "vote": f"max(hits) / (sum(hits) + 2) / array({sizes})[grid]",
+    }
+    return tally(per_label, _GRID_CELL, figures).selectExpr(
+        *_GRID_CELL, "best.district", "best.state", "bigint(vote * 1e15) AS vote"
+    )
+
+
+def predict_districts(points: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``predicted_district`` and ``predicted_state``: the label with the most votes."""
+    placed = points.selectExpr("*", *_FINE_CELL)
+    voters = lookup_table(model, "80 + octet_length(district) + octet_length(state)")
+    ballots = placed.select("y", "x").distinct().selectExpr("*", _GRID_CELLS).join(voters, _GRID_CELL)
+    winners = tally(
+        tally(ballots, ["y", "x", "district", "state"], {"votes": "sum(vote)"}),
+        ["y", "x"],
+        {"winner": "min(struct(-votes AS rank, district, state))"},
+    )
+    by_cell = lookup_table(winners, "96 + octet_length(winner.district || winner.state)")
+    return placed.join(by_cell, ["y", "x"], "left").selectExpr(
+        *points.columns, "winner.district AS predicted_district", "winner.state AS predicted_state"
+    )
+
+
+def prediction_accuracy(predictions: DataFrame, labelled: DataFrame) -> float | None:
+    """The share of labelled hits whose district and state were both predicted; None without any."""
+    per_point = labelled.groupBy(*labelled.columns).count()
+    right = "district = predicted_district AND state = predicted_state"
+    judged = salted_join(per_point, predictions, POINT_KEY, unique_right=True)
+    return judged.selectExpr(f"sum(IF({right}, count, 0)) / sum(count)").first()[0]
+
+
+def forecast_state_hits(
+    hits: DataFrame, calendar: Calendar, start: date, days: int = 14, history_weeks: int = 8
+) -> DataFrame:
+    """Each state's daily hits from ``start`` on, forecast from the weeks before it alone.
+
+    The forecast is a straight line through the weekly level times a weekday factor. A day far from
+    its weekday's median, such as a crawler's visit or an outage, is replaced by that median first.
+    ``actual_hits`` and ``naive_hits``, the same weekday of the last known week, are for comparison.
+    """
+    first_day = f"DATE'{start.isoformat()}'"
+    offsets = reportable_rows(hits, calendar).selectExpr(
+        "state", f"datediff({calendar.day('created_at')}, {first_day}) AS ahead"
+    )
+    daily, seen = settle(
+        tally(offsets.where(f"ahead < {days:d}"), ["state", "ahead"], {"hits": "count(*)"}),
+        days_before="coalesce(-min(ahead), 0)",
+    )
+    since = -7 * max(1, min(history_weeks, seen["days_before"] // 7))
+    known_states = daily.where("ahead < 0").select("state").distinct()
+    series = (
+        known_states.selectExpr("state", f"explode(sequence({since}, {days - 1})) AS ahead")
+        .join(daily, ["state", "ahead"], "left")
+        .selectExpr("state", "ahead", "coalesce(hits, 0) AS hits", "floor(ahead / 7) AS week")
+    )
+    state, weekday = "OVER (PARTITION BY state)", "OVER (PARTITION BY state, pmod(ahead, 7))"
+    is_outlier = "abs(hits - usual) > 3 * sqrt(usual + 1) + usual / 3"
+    fitted = (
+        series.repartition("state")
+        .selectExpr("*", f"median(IF(ahead < 0, hits, NULL)) {weekday} AS usual")
+        .selectExpr("*", f"IF(ahead < 0, IF({is_outlier}, usual, hits), NULL) AS known")
+        .selectExpr(
+            "*",
+            f"max(IF(week = -1, hits, NULL)) {weekday} AS naive_hits",
+            f"(avg(known) {weekday} + 1) / (avg(known) {state} + 1) AS weekday_factor",
+            f"""coalesce(regr_intercept(known, week) {state} + regr_slope(known, week) {state} * week,
+                         avg(known) {state}) AS level""",
+        )
+    )
+    return fitted.where("ahead >= 0").selectExpr(
+        "state",
+        f"date_add({first_day}, ahead) AS day",
+        "hits AS actual_hits",
+        "naive_hits",
+        "greatest(level * weekday_factor, 0D) AS forecast_hits",
+    )
