@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pingrid.schemas import Schema
@@ -73,9 +73,10 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def with_evaluated(rows: DataFrame, name: str, sql: str) -> DataFrame:
+def with_evaluated(rows: DataFrame, name: str, value: Column | str) -> DataFrame:
     """Add a costly column once, so that later filters on it do not repeat its expression."""
-    return rows.selectExpr("*", f"explode(array({sql})) AS {name}")
+    column = F.expr(value) if isinstance(value, str) else value
+    return rows.withColumn(name, F.explode(F.array(column)))
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping], schema: Schema) -> DataFrame:

@@ -51,13 +51,16 @@ _CENSUS = pa.schema(
 )
 CENSUS_SCHEMA = from_arrow_schema(_CENSUS)
 
-_AXIS_OF = dict.fromkeys(LATITUDE_KEYS, 0) | dict.fromkeys(LONGITUDE_KEYS, 1)
-_FIELD_OF = {key: field for field, keys in FIELD_KEYS.items() for key in keys}
+_ROLE_OF = (
+    dict.fromkeys(LATITUDE_KEYS, "latitude")
+    | dict.fromkeys(LONGITUDE_KEYS, "longitude")
+    | {key: field for field, keys in FIELD_KEYS.items() for key in keys}
+)
 _TYPE_NAMES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+_CONTAINERS = frozenset({dict, list})
 _NUMBER = re.compile(f"{DECIMAL}|{NOT_FINITE}", re.ASCII)
 _WKT_POINT = re.compile(WKT_POINT, re.ASCII)
 _PINCODE = re.compile(PINCODE)
-_MAY_NAME_FIELD = re.compile("|".join([*_FIELD_OF, r"\\u00[4-7]"]))
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
 
 
@@ -65,30 +68,16 @@ def _refuse(constant: str):
     raise ValueError(f"{constant} is not JSON")
 
 
-def _parse_all(texts: list[str | None]) -> Iterator:
-    """The document of each text, or None if it is not strict JSON. Integers become decimals."""
-    decode = json.JSONDecoder(parse_int=Decimal, parse_constant=_refuse).decode
-    for text in texts:
+def _documents(bodies: pa.Array) -> Iterator:
+    """Each body parsed, or None if it is not strict JSON. Integers of any length become decimals."""
+    decode = json.JSONDecoder(parse_int=Decimal, parse_constant=_refuse).raw_decode
+    for body in bodies.fill_null("").to_numpy(zero_copy_only=False):
+        text = body.strip(" \t\r\n")
         try:
-            yield decode(text) if text else None
+            document, end = decode(text)
         except (ValueError, RecursionError):
-            yield None
-
-
-def _walk(document) -> Iterator[tuple[str | None, object, int]]:
-    """``(member name, value, depth)`` in document order; array elements have no name."""
-    trail = [iter([(None, document)])]
-    while trail:
-        for name, value in trail[-1]:
-            yield name, value, len(trail) - 1
-            if type(value) is dict:
-                trail.append(iter(value.items()))
-                break
-            if type(value) is list:
-                trail.append(zip(repeat(None), value))
-                break
-        else:
-            trail.pop()
+            document, end = None, 0
+        yield document if end == len(text) else None
 
 
 def _storable(text: str) -> str:
@@ -99,28 +88,14 @@ def _ordinate(value) -> float | None:
     if type(value) is str:
         text = value.strip(WHITE_SPACE)
         return float(text) if _NUMBER.fullmatch(text) else None
-    return float(value) if type(value) in (float, Decimal, bool) else None
+    return None if value is None or type(value) in _CONTAINERS else float(value)
 
 
-def _if_valid(latitude: float | None, longitude: float | None) -> tuple[float, float] | None:
-    usable = latitude and longitude and abs(latitude) <= 90 and abs(longitude) <= 180
+def _if_valid(latitude: float | None = None, longitude: float | None = None) -> tuple | None:
+    usable = latitude and longitude and -90 <= latitude <= 90 and -180 <= longitude <= 180
     return (latitude, longitude) if usable else None
 
 
-def _own_point(members: dict) -> tuple[float, float] | None:
-    """An object's own point: well-known text that precedes any axis, else its two axes."""
-    axes = [None, None]
-    for name, value in members.items():
-        axis = _AXIS_OF.get(name.lower())
-        if axis is None:
-            if type(value) is str and "(" in value and axes == [None, None]:
-                if written := _WKT_POINT.search(value):
-                    return float(written[2]), float(written[1])
-        elif type(value) in (float, str, Decimal, bool):
-            axes[axis] = _ordinate(value)
-    return _if_valid(*axes)
-
-
 def _field_value(field: str, value) -> str | None:
     if field == "pincode" and type(value) in (str, Decimal):
         code = _PINCODE.fullmatch(str(value).strip(WHITE_SPACE))
@@ -129,31 +104,55 @@ def _field_value(field: str, value) -> str | None:
     return None if text.lower() in PLACEHOLDERS else _storable(text)
 
 
-def _digest(text: str | None, document) -> tuple:
-    """One walk collects the first point and the first usable value of each field."""
+def _open_object(members: dict) -> tuple[tuple | None, list]:
+    """An object's own point, and in order its members that are containers or name a field.
+
+    The point is well-known text that comes before any axis, or else the object's two axes.
+    """
+    written, axes, inner = None, {}, []
+    for name, value in members.items():
+        if type(value) in _CONTAINERS:
+            inner.append(("member", value))
+        elif (role := _ROLE_OF.get(name.lower())) in ("latitude", "longitude"):
+            if value is not None:
+                axes[role] = _ordinate(value)
+        else:
+            if role:
+                inner.append((role, value))
+            if type(value) is str and "(" in value and set(axes.values()) <= {None}:
+                written = written or _WKT_POINT.search(value)
+    if written:
+        return (float(written[2]), float(written[1])), inner
+    return (_if_valid(**axes) if axes else None), inner
+
+
+def _digest(document) -> tuple:
+    """One walk in document order finds the first point and the first usable value of each field."""
     found, stated = None, dict.fromkeys(FIELDS)
-    for name, value, depth in _walk(document):
-        if type(value) in (dict, list):
-            if found:
-                continue
-            if type(value) is dict:
-                found = _own_point(value)
-            elif name is None and depth and len(value) > 1:
+    pending = [("member", document)] if type(document) in _CONTAINERS else []
+    while pending:
+        role, value = pending.pop()
+        if type(value) is dict:
+            own, inner = _open_object(value)
+            found = found or own
+            pending += inner[::-1]
+        elif type(value) is list:
+            if not found and role == "element" and len(value) > 1:
                 found = _if_valid(_ordinate(value[0]), _ordinate(value[1]))
-            if found and not _MAY_NAME_FIELD.search(text.lower()):
-                break
-        elif name and (field := _FIELD_OF.get(name.lower())):
-            stated[field] = stated[field] or _field_value(field, value)
+            pending += [("element", item) for item in value[::-1] if type(item) in _CONTAINERS]
+        elif not stated[role]:
+            stated[role] = _field_value(role, value)
     status = document.get("status") if type(document) is dict else None
     failed = type(status) is str and status.strip(WHITE_SPACE).lower() in FAILURE_STATUSES
-    return failed, *(found and _if_valid(*found) or (None, None)), *stated.values()
+    latitude, longitude = (found and _if_valid(*found)) or (None, None)
+    return failed, latitude, longitude, *stated.values()
 
 
 def digest_bodies(bodies: pa.Array) -> pa.Array:
     """The Arrow function behind ``body_digest``."""
     distinct = bodies.dictionary_encode(null_encoding="encode")
-    texts = distinct.dictionary.to_pylist()
-    return pa.array(list(map(_digest, texts, _parse_all(texts))), _DIGEST).take(distinct.indices)
+    digests = pa.array(list(map(_digest, _documents(distinct.dictionary))), _DIGEST)
+    return digests.take(distinct.indices)
 
 
 def body_digest(body: Column | str) -> Column:
@@ -161,20 +160,30 @@ def body_digest(body: Column | str) -> Column:
     return F.arrow_udf(digest_bodies, from_arrow_type(_DIGEST))(body)
 
 
+def _members(document) -> Iterator[tuple[str, type, int]]:
+    """The name, type and depth of every object member, level by level."""
+    level, depth = [document], 1
+    while level := [node for node in level if type(node) in _CONTAINERS]:
+        below = []
+        for node in level:
+            if type(node) is dict:
+                yield from zip(node, map(type, node.values()), repeat(depth))
+            below += node.values() if type(node) is dict else node
+        level, depth = below, depth + 1
+
+
 def count_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow``: each batch of bodies, reduced to counts per member name and type."""
     for batch in batches:
-        texts, copies = (part.to_pylist() for part in batch.column(0).value_counts().flatten())
+        shapes = Counter(tuple(_members(document)) for document in _documents(batch.column(0)))
         members, bodies, deepest = Counter(), Counter(), Counter()
-        for document, weight in zip(_parse_all(texts), copies):
+        for shape, copies in shapes.items():
             seen = set()
-            for name, value, depth in _walk(document):
-                if name is not None:
-                    kind = _storable(name), _TYPE_NAMES.get(type(value), "number")
-                    members[kind] += weight
-                    deepest[kind] = max(deepest[kind], depth)
-                    seen.add(kind)
-            for kind in seen:
-                bodies[kind] += weight
+            for name, value_type, depth in shape:
+                kind = _storable(name), _TYPE_NAMES.get(value_type, "number")
+                members[kind] += copies
+                bodies[kind] += 0 if kind in seen else copies
+                deepest[kind] = max(deepest[kind], depth)
+                seen.add(kind)
         rows = [(*kind, count, bodies[kind], deepest[kind]) for kind, count in members.items()]
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_CENSUS)))

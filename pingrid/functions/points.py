@@ -64,7 +64,9 @@ def point_key(latitude: str = "latitude", longitude: str = "longitude") -> list[
 
 
 def _matched_number(text: str, pattern: str, group: int) -> str:
-    return f"double(nullif(regexp_extract({text}, {literal(pattern)}, {group}), ''))"
+    """Unlike ``nullif``, dropping the empty result from an array searches the text only once."""
+    found = f"regexp_extract({text}, {literal(pattern)}, {group})"
+    return f"double(get(array_remove(array({found}), ''), 0))"
 
 
 def text_point(text: str) -> str:

@@ -11,11 +11,6 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def literals(texts: Iterable[str]) -> str:
-    """Python strings as a comma-separated list of SQL literals."""
-    return ", ".join(map(literal, texts))
-
-
 def any_case(words: Iterable[str]) -> str:
     """A pattern for any of the words, in any case."""
     return "(?i:" + "|".join(map(re.escape, words)) + ")"
@@ -38,9 +33,10 @@ def trimmed(text: str) -> str:
 
 
 def number(text: str) -> str:
-    """Trimmed text as a double: NaN if it spells a value that is not finite, null if no number."""
+    """The text as a double: NaN if it spells a value that is not finite, null if it is no number."""
     return f"""CASE WHEN {matches(text, DECIMAL)} THEN double({text})
-                    WHEN {matches(text, NOT_FINITE)} THEN double('NaN') END"""
+                    WHEN {matches(trimmed(text), DECIMAL)} THEN double({trimmed(text)})
+                    WHEN {matches(trimmed(text), NOT_FINITE)} THEN double('NaN') END"""
 
 
 def clean_pincode(text: str) -> str:

@@ -4,7 +4,7 @@ All times are instants. Days and months are cut in the calendar's own zone, neve
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta, tzinfo
 from zoneinfo import ZoneInfo
@@ -62,6 +62,11 @@ class Span:
         return self.start <= other.start and other.end <= self.end
 
 
+def extent(spans: Sequence[Span]) -> Span | None:
+    """The shortest span that covers all of them; None if there are none."""
+    return Span(min(s.start for s in spans), max(s.end for s in spans)) if spans else None
+
+
 def merge_spans(spans: Iterable[Span]) -> list[Span]:
     """The same time as the fewest spans, in order."""
     merged: list[Span] = []

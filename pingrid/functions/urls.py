@@ -1,18 +1,23 @@
-"""Query parameters of logged URLs, as ordered arrays of ``(key, value)``.
+"""Query parameters of logged URLs.
 
 Logged URLs hold raw pipes, spaces, stray percent signs and repeated keys, on which ``parse_url``
-and ``str_to_map`` give up, so the query is cut apart with plain string functions.
+and ``str_to_map`` give up. So a query is cut into a list of keys and an array of values, and only the
+values that are picked get decoded. Spark interprets array lambdas row by row, which is slow; each
+one here stands behind a compiled test that most rows do not pass.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pingrid.functions.points import is_valid, route_point
-from pingrid.functions.text import any_case, clean_field, literal, literals, matches, trimmed
+from pingrid.functions.text import any_case, clean_field, literal
 from pingrid.vocabulary import FIELD_KEYS
 
 REQUEST_TEXT = "IF(path != '', path, coalesce(query_string, ''))"
 
-_QUERY = literal(r"^[^?#]*+\?([^#]*+)")
+_QUERY = literal(r"^[^?#]*\?([^#]*)")
+_PARAMETER = literal("&(([^&=]*)=([^&]+))")
+_ANY_FIELD = literal(any_case(key for keys in FIELD_KEYS.values() for key in keys))
 _STRAY_PERCENT = literal("%(?![0-9A-Fa-f]{2})")
 _DIRECTIONS_URL = literal(r"^[^?#]*(?i:/directions\.json)/*+(?:[?#]|\z)")
 _DIRECTIONS_ENDPOINT = literal(r"(?i:/directions\.json)\z")
@@ -28,51 +33,72 @@ def is_directions_endpoint(api_type: str) -> str:
     return f"({api_type} RLIKE {_DIRECTIONS_ENDPOINT})"
 
 
-def _decoded(text: str) -> str:
-    escaped = f"contains({text}, '%') OR contains({text}, '+')"
-    return f"IF({escaped}, url_decode(regexp_replace({text}, {_STRAY_PERCENT}, '%25')), {text})"
-
-
-def parameters(url: str, key_pattern: str | None = None) -> str:
-    """The decoded parameters that have a value, optionally only those whose key matches."""
-    key, value = _decoded("piece[0]"), _decoded("piece[1]")
-    pieces = f"transform(split(regexp_extract({url}, {_QUERY}), '&'), text -> split(text, '=', 2))"
-    wanted = "get(piece, 1) != ''" + (f" AND {matches(key, key_pattern)}" if key_pattern else "")
-    return f"""transform(filter({pieces}, piece -> {wanted}),
-                         piece -> named_struct('key', {key}, 'value', {value}))"""
-
+def query_of(url: str) -> str:
+    """The text between ``?`` and ``#``, with an ampersand before its first parameter too."""
+    return f"'&' || regexp_extract({url}, {_QUERY})"
 
-def first_of_each_key(params: str) -> str:
-    """The parameters without the later repeats of a key."""
-    return f"""transform(array_distinct({params}.key),
-                         key -> {params}[int(array_position({params}.key, key)) - 1])"""
 
+def raw_parameters(query: str) -> str:
+    """The parameters that have a value, each as ``key=value`` the way it is written."""
+    return f"regexp_extract_all({query}, {_PARAMETER}, 1)"
 
-def _with_keys(params: str, keys: Sequence[str]) -> str:
-    return f"filter({params}, param -> {matches('param.key', any_case(keys))})"
 
+def raw_values(query: str) -> str:
+    """The values of ``raw_parameters``."""
+    return f"regexp_extract_all({query}, {_PARAMETER}, 3)"
 
-def last_value(params: str, keys: Sequence[str]) -> str:
-    """The trimmed value of the last parameter that has one of the keys, in any case."""
-    return trimmed(f"try_element_at({_with_keys(params, keys)}, -1).value")
-
-
-def first_usable(params: str, field: str) -> str:
-    """The first pincode, district, state or address among the parameters that survives cleaning."""
-    named = _with_keys(params, FIELD_KEYS[field])
-    cleaned = f"transform({named}, param -> {clean_field(field, 'param.value')})"
-    return f"get(filter({cleaned}, value -> value IS NOT NULL), 0)"
 
+def decoded(text: str) -> str:
+    """The text with plus signs and percent escapes undone. Malformed escapes stay as they are."""
+    escaped = f"contains({text}, '%') OR contains({text}, '+')"
+    return f"IF({escaped}, url_decode(regexp_replace({text}, {_STRAY_PERCENT}, '%25')), {text})"
 
-def first_valid_pair(params: str, keys: Sequence[str]) -> str:
-    """``key`` and ``point`` of the first value that starts with a valid pair.
 
-    Keys are tried in the order given, and the values of a key in the order of the URL.
-    """
-    candidates = f"""transform(
-        filter({params}, param -> param.key IN ({literals(keys)})),
-        (param, place) -> named_struct(
-            'preference', array_position(array({literals(keys)}), param.key), 'place', place,
-            'key', param.key, 'point', {route_point("param.value")}))"""
-    usable = is_valid("pair.point.latitude", "pair.point.longitude")
-    return f"array_min(filter({candidates}, pair -> {usable}))"
+def key_list(query: str) -> str:
+    """The keys of ``raw_parameters`` as one comma-separated text; their own commas become ``;``."""
+    joined = f"array_join(regexp_extract_all({query}, {_PARAMETER}, 2), '&')"
+    for old, new in ((",", ";"), ("%2C", ";"), ("%2c", ";"), ("&", ",")):
+        joined = f"replace({joined}, '{old}', '{new}')"
+    return joined
+
+
+@dataclass(frozen=True)
+class Parameters:
+    """Lookups in the columns that hold a query's decoded ``key_list`` and its ``raw_values``."""
+
+    keys: str
+    values: str
+
+    def last_spelled(self, words: Sequence[str]) -> str:
+        """The first raw value of the last key to appear that is one of the words, in any case."""
+        return self._first_value(f"try_element_at({self._spellings(words)}, -1)")
+
+    def first_usable(self, field: str) -> str:
+        """The first of the keys' first values that is a usable pincode, district, state or address."""
+        texts = f"transform({self._spellings(FIELD_KEYS[field])}, key -> {self._first_value('key')})"
+        for step in (decoded("text"), clean_field(field, "text")):
+            texts = f"transform({texts}, text -> {step})"
+        return f"IF({self.keys} RLIKE {_ANY_FIELD}, get(array_compact({texts}), 0), NULL)"
+
+    def first_pair(self, keys: Sequence[str], *, repeats: bool = False) -> str:
+        """``key`` and ``point`` of the first value that starts with a valid pair.
+
+        The keys are tried in the order given: only their first values, or with ``repeats`` all.
+        """
+        present = " OR ".join(f"find_in_set({literal(key)}, {self.keys}) > 0" for key in keys)
+        places = f"array(find_in_set(key, {self.keys}))"
+        if repeats:
+            places = f"transform(split({self.keys}, ','), (other, at) -> IF(other = key, at + 1, 0))"
+        texts = f"transform(array_remove({places}, 0), at -> {decoded(f'{self.values}[at - 1]')})"
+        pair = f"named_struct('key', key, 'point', {route_point('text')})"
+        wanted = f"array({', '.join(map(literal, keys))})"
+        pairs = f"flatten(transform({wanted}, key -> transform({texts}, text -> {pair})))"
+        usable = is_valid("pair.point.latitude", "pair.point.longitude")
+        return f"IF({present}, get(filter({pairs}, pair -> {usable}), 0), NULL)"
+
+    def _spellings(self, words: Sequence[str]) -> str:
+        pattern = literal(f",({any_case(words)})(?![^,])")
+        return f"array_distinct(regexp_extract_all(',' || {self.keys}, {pattern}))"
+
+    def _first_value(self, key: str) -> str:
+        return f"get({self.values}, find_in_set({key}, {self.keys}) - 1)"

@@ -90,7 +90,7 @@ def thin_boundaries(boundaries: DataFrame, degrees: float) -> DataFrame:
     ring = f"""named_struct('xs', filter(ring.xs, (x, i) -> {kept}),
                             'ys', filter(ring.ys, (y, i) -> {kept}))"""
     thinned = f"transform(polygons, rings -> transform(rings, ring -> {ring}))"
-    return boundaries.withColumn("polygons", F.expr(f"explode(array({thinned}))"))
+    return with_evaluated(boundaries, "polygons", thinned)
 
 
 def explode_edges(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pingrid.functions.points import point
 from pingrid.functions.urls import is_directions_endpoint
 from pingrid.operators.activity import union_activity
 from pingrid.operators.extraction import read_bodies, read_urls
-from pingrid.operators.skew import salted_join
+from pingrid.operators.skew import HotKeys
 from pingrid.vocabulary import FIELDS
 
 DISPOSITIONS = ("kept", "dropped_error", "dropped_no_latlong")
@@ -41,12 +41,13 @@ def classify_requests(
     requests are an ``incremental`` slice of the log, they are read after it instead, so that only
     the bodies of that slice are parsed.
     """
-    asked = read_urls(requests)
     answers = responses.select("requestid", "data")
+    hot = HotKeys.find(requests, answers, ["requestid"])
+    asked = read_urls(spread(requests))
     if incremental:
-        pairs = read_bodies(salted_join(asked, answers, ["requestid"]))
+        pairs = read_bodies(hot.join(asked, answers))
     else:
-        pairs = salted_join(asked, read_bodies(spread(answers)), ["requestid"])
+        pairs = hot.join(asked, read_bodies(spread(answers)))
 
     directions = is_directions_endpoint("api_type")
     sourced = pairs.selectExpr(
@@ -77,7 +78,7 @@ def classify_requests(
 def classify_sessions(sessions: DataFrame) -> DataFrame:
     """One row per scanned search. Its only candidate is the point that was searched for."""
     return (
-        read_urls(sessions)
+        read_urls(spread(sessions))
         .selectExpr(
             *_SHARED,
             "session_id",

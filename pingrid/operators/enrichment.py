@@ -80,11 +80,14 @@ def overlay_geography(located: DataFrame) -> DataFrame:
 
 
 def enrich_activity(classified: DataFrame, atlas: Atlas) -> DataFrame:
-    """Classified rows with their final geography, cut down to what the outputs need."""
+    """Classified rows with their final geography, cut down to what the outputs need.
+
+    Only the rows that will be followed up, as rejects or as unresolved, keep their bulky ids.
+    """
+    followed_up = f"NOT {IS_KEPT} OR {IS_UNRESOLVED}"
+    ids = (f"IF({followed_up}, {name}, NULL) AS {name}" for name in ("requestid", "session_id"))
     enriched = overlay_geography(atlas.locate(classified))
-    return blank_to_null(
-        enriched.select(*schemas.HITS, "feed", "id", "requestid", "session_id", "disposition")
-    )
+    return blank_to_null(enriched.selectExpr(*schemas.HITS, "feed", "id", *ids, "disposition"))
 
 
 def hits_of(enriched: DataFrame) -> DataFrame:

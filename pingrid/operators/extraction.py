@@ -1,7 +1,5 @@
 """Finding points and place names in request URLs, response bodies and free text."""
 
-from itertools import chain
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,6 @@ from pingrid.functions.text import any_case, clean_field, literal, number
 from pingrid.vocabulary import (
     DESTINATION_KEY,
     FAILURE_STATUSES,
-    FIELD_KEYS,
     FIELDS,
     GEOGRAPHY,
     LATITUDE_KEYS,
@@ -21,16 +18,23 @@ from pingrid.vocabulary import (
     ROUTE_KEYS,
 )
 
-_LOCATION_KEYS = any_case(
-    chain(LATITUDE_KEYS, LONGITUDE_KEYS, ROUTE_KEYS, [DESTINATION_KEY], *FIELD_KEYS.values())
-)
+
+def _with_query(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"{urls.query_of('request_text')} AS _query")
 
 
 def explode_parameters(rows: DataFrame) -> DataFrame:
     """One row per parameter of ``request_text``: ``pos`` from 1, ``param_key``, ``param_value``."""
-    every = f"posexplode({urls.parameters('request_text')}) AS (_place, _param)"
-    return rows.selectExpr("*", every).selectExpr(
-        *rows.columns, "_place + 1 AS pos", "_param.key AS param_key", "_param.value AS param_value"
+    key, value = "substring_index(_param, '=', 1)", "substring(_param, instr(_param, '=') + 1)"
+    return (
+        _with_query(rows)
+        .selectExpr(*rows.columns, f"posexplode({urls.raw_parameters('_query')}) AS (_place, _param)")
+        .selectExpr(*rows.columns, "_place + 1 AS pos", f"{key} AS _key", f"{value} AS _value")
+        .selectExpr(
+            "* EXCEPT (_key, _value)",
+            f"{urls.decoded('_key')} AS param_key",
+            f"{urls.decoded('_value')} AS param_value",
+        )
     )
 
 
@@ -47,21 +51,28 @@ def read_urls(rows: DataFrame) -> DataFrame:
     ``url_pincode``, ``url_district``, ``url_state``, ``url_address``
         The places that the caller named.
     """
-    origin = urls.first_valid_pair("_params", ORIGIN_KEYS)
+    params = urls.Parameters("_keys", "_values")
+    origin = params.first_pair(ORIGIN_KEYS, repeats=True)
     picked = (
-        with_evaluated(rows, "_params", urls.parameters("request_text", _LOCATION_KEYS))
-        .selectExpr("*", f"{urls.first_of_each_key('_params')} AS _firsts")
+        _with_query(rows)
+        .selectExpr(
+            *rows.columns,
+            f"{urls.key_list('_query')} AS _keys",
+            f"{urls.raw_values('_query')} AS _values",
+        )
+        .withColumn("_keys", F.expr(urls.decoded("_keys")))
         .selectExpr(
-            "* EXCEPT (_params, _firsts)",
-            f"{urls.last_value('_firsts', LATITUDE_KEYS)} AS _lat",
-            f"{urls.last_value('_firsts', LONGITUDE_KEYS)} AS _lng",
-            f"{urls.first_valid_pair('_firsts', ROUTE_KEYS)} AS route_start",
+            "* EXCEPT (_keys, _values)",
+            f"{params.last_spelled(LATITUDE_KEYS)} AS _lat",
+            f"{params.last_spelled(LONGITUDE_KEYS)} AS _lng",
+            f"{params.first_pair(ROUTE_KEYS)} AS route_start",
             f"IF({urls.is_directions_url('request_text')}, {origin}.point, NULL) AS origin_point",
-            f"{urls.first_valid_pair('_firsts', [DESTINATION_KEY])}.point AS destination_point",
-            *(f"{urls.first_usable('_firsts', field)} AS url_{field}" for field in FIELDS),
+            f"{params.first_pair([DESTINATION_KEY])}.point AS destination_point",
+            *(f"{params.first_usable(field)} AS url_{field}" for field in FIELDS),
         )
-        .withColumns({axis: F.expr(number(axis)) for axis in ("_lat", "_lng")})
     )
+    for step in (urls.decoded, number):
+        picked = picked.withColumns({axis: F.expr(step(axis)) for axis in ("_lat", "_lng")})
     stated = valid_point("_lat", "_lng")
     return picked.selectExpr(
         "* EXCEPT (_lat, _lng)",
@@ -71,7 +82,7 @@ def read_urls(rows: DataFrame) -> DataFrame:
 
 def read_bodies(responses: DataFrame) -> DataFrame:
     """Replace the JSON text ``data`` by ``body``, the small struct of what it says."""
-    return responses.withColumn("body", bodies.body_digest("data")).drop("data")
+    return with_evaluated(responses, "body", bodies.body_digest("data")).drop("data")
 
 
 def flag_errors(responses: DataFrame) -> DataFrame:

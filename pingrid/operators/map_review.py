@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingrid.execution import settle
+from pingrid.execution import settle, with_evaluated
 from pingrid.functions.points import POINT_KEY, is_valid, point_key
 from pingrid.functions.time import Calendar
 from pingrid.operators.containment import BoundaryGrid
@@ -97,7 +97,8 @@ def fallback_radius_sweep(points: DataFrame, area_map: AreaMap, radii_m: Sequenc
 
 def district_flows(trips: DataFrame, atlas: Atlas) -> DataFrame:
     """Requests per pair of districts, for rows with an ``origin_point`` and ``destination_point``."""
-    rows = trips.select("origin_point", "destination_point").dropna()
+    ends = with_evaluated(trips, "ends", "struct(origin_point, destination_point)")
+    rows = ends.select("ends.*").dropna()
     for end in ("origin", "destination"):
         carried = [name for name in rows.columns if name != f"{end}_point"]
         rows = atlas.locate(rows.select(*carried, f"{end}_point.*")).selectExpr(

@@ -7,6 +7,7 @@ places, and no longer grows with traffic.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pingrid.execution import with_evaluated
 from pingrid.functions.text import is_report_name, literal, report_pincode
 from pingrid.functions.time import Calendar
 from pingrid.vocabulary import GEOGRAPHY
@@ -21,8 +22,7 @@ def reportable_rows(rows: DataFrame, calendar: Calendar, time: str = "created_at
     """
     named = f"{time} IS NOT NULL AND {is_report_name('district')} AND {is_report_name('state')}"
     return (
-        rows.where(named)
-        .withColumn("pincode", F.expr(f"explode(array({report_pincode('pincode')}))"))
+        with_evaluated(rows.where(named), "pincode", report_pincode("pincode"))
         .where("pincode IS NOT NULL")
         .selectExpr(f"{calendar.month(time)} AS month", "*")
     )

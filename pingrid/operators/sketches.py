@@ -61,14 +61,18 @@ def hot_locations(hits: DataFrame, share: float = 0.0015, merge_groups: int = 25
     located = hits.where(is_valid()).selectExpr(
         f"{_LOCATION} AS location", f"spark_partition_id() % {merge_groups:d} AS merge_group"
     )
-    merged = f"approx_top_k_combine(sketch, {counters})"
+    sketches = tally(
+        located,
+        ["merge_group"],
+        {"hits": "count(*)", "sketch": f"approx_top_k_accumulate(location, {counters})"},
+    )
+    # Grouping by a constant gives no row for no input, where merging zero sketches would fail.
     return (
-        tally(
-            located,
-            ["merge_group"],
-            {"hits": "count(*)", "sketch": f"approx_top_k_accumulate(location, {counters})"},
+        sketches.groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+            F.expr("sum(hits) AS total_hits"),
         )
-        .selectExpr(f"{merged} AS sketch", "sum(hits) AS total_hits")
         .selectExpr("total_hits", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))")
         .where(f"count >= {share}D * total_hits")
         .selectExpr(

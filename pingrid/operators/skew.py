@@ -21,6 +21,10 @@ class Salting:
     min_bytes: int = 8 * MEGABYTE
 
 
+def _with_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
@@ -56,6 +60,47 @@ def _salted(
     )
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys of an equi-join that are hot on its left and on its right side."""
+
+    keys: Sequence[str]
+    left: Sequence[int]
+    right: Sequence[int]
+
+    @classmethod
+    def find(
+        cls,
+        left: DataFrame,
+        right: DataFrame | None,
+        keys: Sequence[str],
+        salting: Salting = Salting(),
+    ) -> "HotKeys":
+        """Examine the key columns of both sides. Pass no ``right`` if its keys are unique."""
+        on_left, on_right = together(
+            left.sparkSession,
+            lambda: hot_keys(left, keys, salting),
+            lambda: [] if right is None else hot_keys(_with_key(right, keys), keys, salting),
+        )
+        return cls(keys, on_left, on_right)
+
+    def join(self, left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:
+        """A left or inner join of the rows that were examined, which may have gained columns since."""
+        right, on = _with_key(right, self.keys), list(self.keys)
+        if self.right:
+            right, left = _salted(right, left, _is_among(self.keys, self.right), "_right_salt")
+            on.append("_right_salt")
+        if self.left:
+            left, right = _salted(left, right, _is_among(self.keys, self.left), "_left_salt")
+            on.append("_left_salt")
+        if not self.right:
+            return left.join(right, on, how).drop("_left_salt")
+        # A key seen on the right has partners, so a copy that met none is not an unmatched row.
+        joined = left.join(right.withColumn("_met", F.lit(True)), on, how)
+        whole = joined.where(f"_met OR NOT {_is_among(self.keys, self.right)}")
+        return whole.drop("_met", "_left_salt", "_right_salt")
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -63,32 +108,13 @@ def salted_join(
     how: str = "left",
     *,
     unique_right: bool = False,
-    salting: Salting = Salting(),
 ) -> DataFrame:
     """A left or inner equi-join that splits the hot keys of either side over many tasks.
 
     Adaptive execution cannot split the right side of a left join, so hot keys are looked for
-    beforehand. Without any, this is a plain join. ``unique_right`` skips that side's examination.
+    beforehand. Without any, this is a plain join.
     """
-    right = right.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    hot_left, hot_right = together(
-        left.sparkSession,
-        lambda: hot_keys(left, keys, salting),
-        lambda: [] if unique_right else hot_keys(right, keys, salting),
-    )
-    on = list(keys)
-    if hot_right:
-        right, left = _salted(right, left, _is_among(keys, hot_right), "_right_salt")
-        on.append("_right_salt")
-    if hot_left:
-        left, right = _salted(left, right, _is_among(keys, hot_left), "_left_salt")
-        on.append("_left_salt")
-    if not hot_right:
-        return left.join(right, on, how).drop("_left_salt")
-    # A key seen on the right has partners, so a copy that met none is not an unmatched row.
-    joined = left.join(right.withColumn("_met", F.lit(True)), on, how)
-    whole = joined.where(f"_met OR NOT {_is_among(keys, hot_right)}")
-    return whole.drop("_met", "_left_salt", "_right_salt")
+    return HotKeys.find(left, None if unique_right else right, keys).join(left, right, how)
 
 
 def repeat_rows(rows: DataFrame, count: str, chunk: int = 100_000) -> DataFrame:

@@ -16,6 +16,8 @@ WINDOW_KEY = ["job_name", "window_start"]
 
 _SUCCEEDED = f"status = '{SUCCESS}'"
 _LATEST = ["window_end", "window_start"]
+_MONTH_NAMES = """'january', 'february', 'march', 'april', 'may', 'june', 'july', 'august',
+                  'september', 'october', 'november', 'december'"""
 
 
 def assign_windows(rows: DataFrame, calendar: Calendar, time: str = "created_at") -> DataFrame:
@@ -71,7 +73,7 @@ def touched_months(windows: DataFrame, calendar: Calendar) -> DataFrame:
         .selectExpr("* EXCEPT (_later)", f"add_months({first}, _later) AS month")
         .selectExpr(
             "*",
-            "lower(date_format(month, 'MMMM_yyyy')) AS month_label",
+            f"elt(month(month), {_MONTH_NAMES}) || '_' || year(month) AS month_label",
             f"window_end >= {calendar.midnight('add_months(month, 1)')} AS closes_month",
         )
     )

@@ -1,11 +1,11 @@
 """The way from the source tables to enriched rows, as DataFrames that nothing has stored yet."""
 
-from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pingrid import schemas
-from pingrid.execution import literal_rows, spread
+from pingrid.execution import literal_rows, spread, together
 from pingrid.functions.time import Span
 from pingrid.operators import activity, enrichment
 from pingrid.operators.classification import classify_activity
@@ -21,48 +21,60 @@ class Dataflow:
     def __init__(self, inputs: Inputs, fallback_m: float = FALLBACK_METRES) -> None:
         self.inputs = inputs
         self.fallback_m = fallback_m
+        self._maps: dict[type, AreaMap | Atlas] = {}
+        self._preparing = Lock()
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Dataflow":
         """The dataflow over a folder that holds each source as ``<name>.parquet``."""
         return cls(Inputs.from_folder(spark, folder))
 
-    @cached_property
+    @property
     def area_map(self) -> AreaMap:
         """Today's boundaries, for work that needs area ids but no names."""
-        return AreaMap.build(self.inputs["admin_areas"], self.inputs["area_geoms"])
+        return self._prepared(AreaMap)
 
-    @cached_property
+    @property
     def atlas(self) -> Atlas:
         """Today's boundaries with their pincodes, districts and states."""
-        return Atlas.build(self.inputs["admin_areas"], self.inputs["area_geoms"])
+        return self._prepared(Atlas)
+
+    def _prepared(self, kind: type[AreaMap] | type[Atlas]) -> AreaMap | Atlas:
+        with self._preparing:
+            if kind not in self._maps:
+                self._maps[kind] = kind.build(*self.inputs.open("admin_areas", "area_geoms"))
+            return self._maps[kind]
 
     def requests(self, span: Span | None = None) -> DataFrame:
         """The requests to the configured endpoints."""
-        return activity.scan_requests(self.inputs["request_logs"], self.inputs["api_types"], span)
+        return activity.scan_requests(*self.inputs.open("request_logs", "api_types"), span)
 
     def sessions(self, span: Span | None = None) -> DataFrame:
         """The store searches that were made with coordinates."""
-        searches = self.inputs["session_activities"]
-        return activity.scan_sessions(searches, self.inputs["api_types"], span)
+        return activity.scan_sessions(*self.inputs.open("session_activities", "api_types"), span)
 
     def classified(self, span: Span | None = None) -> DataFrame:
         """Requests, once per response, and searches, each with its point and disposition."""
-        return classify_activity(
-            spread(self.requests(span)),
-            self.inputs["response_logs"],
-            spread(self.sessions(span)),
-            incremental=span is not None,
+        feeds = together(
+            self.inputs.spark,
+            lambda: self.requests(span),
+            lambda: self.inputs["response_logs"],
+            lambda: self.sessions(span),
         )
+        return classify_activity(*feeds, incremental=span is not None)
 
     def enriched_activity(self, span: Span | None = None) -> DataFrame:
         """The classified rows with their final geography: the source of hits and rejects."""
-        return enrichment.enrich_activity(self.classified(span), self.atlas)
+        rows, atlas = together(self.inputs.spark, lambda: self.classified(span), lambda: self.atlas)
+        return enrichment.enrich_activity(rows, atlas)
+
+    def submissions(self, span: Span | None = None) -> DataFrame:
+        """The submissions that have a time."""
+        return activity.in_span(self.inputs["submissions"], "server_created_at", span)
 
     def submission_points(self, span: Span | None = None) -> DataFrame:
         """The submissions that have a time and a valid point."""
-        timed = activity.in_span(self.inputs["submissions"], "server_created_at", span)
-        return text_points(spread(timed))
+        return text_points(spread(self.submissions(span)))
 
     def located_submissions(self, span: Span | None = None) -> DataFrame:
         """Those submissions with the geography of their containing or nearest area."""

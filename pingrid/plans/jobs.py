@@ -2,14 +2,14 @@
 
 import logging
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from pingrid.execution import literal_rows
-from pingrid.functions.time import Span
+from pingrid.execution import literal_rows, together
+from pingrid.functions.time import Span, extent
 from pingrid.operators.classification import DISPOSITIONS
 from pingrid.operators.reports import OVERALL
 from pingrid.operators.windows import FAILED, RUNNING, SUCCESS, first_start
@@ -38,20 +38,23 @@ class NoSuccessfulWindow(LookupError):
 
 
 class _Run:
-    """A run under way: the stage that it is in and the figures of those behind it."""
+    """A run under way, which notes the figures of its stages and the stage that an error came from."""
 
     def __init__(self, job_name: str, command: str) -> None:
         self.summary = RunSummary(job_name, command, datetime.now(UTC))
-        self._stage = WINDOW_STAGE
+        self._stage_of: dict[Exception, str] = {}
         self._began = time.monotonic()
 
     def cover(self, span: Span | None) -> None:
         if span:
             self.summary.window_start, self.summary.window_end = span.start, span.end
 
-    def do(self, stage: str, step, *arguments):
-        self._stage = stage
-        figures = step(*arguments)
+    def do(self, stage: str, step: Callable[..., Mapping | None], *arguments) -> Mapping | None:
+        try:
+            figures = step(*arguments)
+        except Exception as error:
+            self._stage_of[error] = stage
+            raise
         if figures is not None:
             self.summary.details[stage] = figures
         return figures
@@ -60,7 +63,7 @@ class _Run:
         summary, details = self.summary, self.summary.details
         summary.duration_seconds = time.monotonic() - self._began
         if error:
-            summary.status, summary.failed_stage = FAILED, self._stage
+            summary.status, summary.failed_stage = FAILED, self._stage_of.get(error, WINDOW_STAGE)
             summary.failure_message = f"{type(error).__name__}: {error}".strip()
             return summary
         summary.status = SUCCESS
@@ -146,10 +149,7 @@ class Jobs:
         """Load the logs and submissions of a span, or all, afresh. The ledger plays no part."""
         with self._running("rebuild") as run:
             run.cover(span)
-            stages = self.stages()
-            run.do(LOGS_STAGE, stages.load_logs, [span] if span else [])
-            run.do(SUBMISSIONS_STAGE, stages.load_submissions, span)
-            run.do(REPORTS_STAGE, stages.refresh_reports, span)
+            self._load_and_report(run, self.stages(), [span] if span else [])
         return run.summary
 
     def reenrich(self, span: Span | None = None) -> RunSummary:
@@ -161,6 +161,16 @@ class Jobs:
             run.do(REPORTS_STAGE, stages.refresh_reports, span)
         return run.summary
 
+    def _load_and_report(self, run: _Run, stages: Stages, windows: Sequence[Span]) -> Mapping:
+        """Load logs and submissions side by side, and refresh the reports if both are stored."""
+        loaded, _ = together(
+            self.warehouse.spark,
+            lambda: run.do(LOGS_STAGE, stages.load_logs, windows),
+            lambda: run.do(SUBMISSIONS_STAGE, stages.load_submissions, extent(windows)),
+        )
+        run.do(REPORTS_STAGE, stages.refresh_reports, extent(windows))
+        return loaded
+
     @staticmethod
     def _export(run: _Run, stages: Stages, span: Span) -> None:
         run.cover(span)
@@ -185,14 +195,12 @@ class Jobs:
         being published, leaves the windows to be done again.
         """
         job, record = self.settings.job_name, self.warehouse.ledger.record
-        span = Span(windows[0].span.start, windows[-1].span.end)
+        spans = [window.span for window in windows]
         with self._running(command) as run:
-            run.cover(span)
+            run.cover(extent(spans))
             run.do(LEDGER_STAGE, record, job, RUNNING, windows[:1])
             try:
-                loaded = run.do(LOGS_STAGE, stages.load_logs, [window.span for window in windows])
-                run.do(SUBMISSIONS_STAGE, stages.load_submissions, span)
-                run.do(REPORTS_STAGE, stages.refresh_reports, span)
+                loaded = self._load_and_report(run, stages, spans)
             except Exception:
                 with _logged("mark the window as failed"):
                     record(job, FAILED, windows[:1])

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from pingrid.execution import settle, together
-from pingrid.functions.time import Span
+from pingrid.functions.time import Span, extent
 from pingrid.operators import enrichment
 from pingrid.operators.classification import DISPOSITION_COUNTS
 from pingrid.operators.quality import COMPLETENESS_COUNTS, MATCH_COUNTS
@@ -48,7 +48,7 @@ class Stages:
         Returns the counts of kept, dropped, complete, partial and unresolved rows, and under
         ``last_ids`` each window's greatest request id.
         """
-        span = Span(windows[0].start, windows[-1].end) if windows else None
+        span = extent(windows)
         last_ids = ", ".join(
             f"max(IF(feed = 'request' AND {window.holds('created_at')}, id, NULL))"
             for window in windows
@@ -88,12 +88,12 @@ class Stages:
         )
         orphans = enriched.where("NOT survey_matched").select("survey_id").dropna()
         unresolved = enrichment.unresolved_of(enriched, "server_created_at")
-        lowest_orphans, _ = together(
+        lowest_orphans, _, _ = together(
             warehouse.spark,
             partial(orphans.orderBy("survey_id").take, ORPHANS_SHOWN),
             partial(warehouse.unresolved_submissions.replace, unresolved, span),
+            partial(insert_missing, warehouse.submissions, enriched, span),
         )
-        insert_missing(warehouse.submissions, enriched, span)
         figures["orphan_survey_ids"] = [row.survey_id for row in lowest_orphans]
         log.info("Loaded the submissions of %s: %s", span or "all time", figures)
         return figures

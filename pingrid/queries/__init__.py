@@ -2,5 +2,5 @@
 
 Every function takes ``(spark, data_dir)`` and returns a DataFrame. Those that store something do so
 in a new warehouse under ``spark.checkpoint.dir`` and never touch the folder. Where plain SQL can
-state a result, a module has it as a DuckDB query in a constant named after the function.
+state a result, the ``*_sql`` module beside it has that statement, for DuckDB, as a cross-check.
 """

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pingrid import schemas
 from pingrid.functions.points import verdict
-from pingrid.operators import activity
+from pingrid.operators import activity, enrichment
 from pingrid.operators.classification import IS_KEPT
+from pingrid.operators.windows import assign_windows
 from pingrid.plans import Dataflow
-from pingrid.queries.context import read
+from pingrid.queries.context import CALENDAR, read
 from pingrid.sources import Source, folder_sources
 from pingrid.vocabulary import FIELDS
 
@@ -29,6 +30,23 @@ def read_mapped_requests(
     return Source(folder_sources(data_dir)["request_logs"].path, columns=roles).read(spark, schema)
 
 
+def scan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests to configured endpoints, each with the load window that picks it up."""
+    return assign_windows(Dataflow.from_folder(spark, data_dir).requests(), CALENDAR).drop("feed")
+
+
+def scan_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The submissions that have a time, each with the load window that picks it up."""
+    timed = Dataflow.from_folder(spark, data_dir).submissions()
+    return assign_windows(timed, CALENDAR, "server_created_at")
+
+
+def attach_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The located submissions with their survey's name and owner, and whether it was found."""
+    flow = Dataflow.from_folder(spark, data_dir)
+    return enrichment.attach_surveys(flow.submission_points(), flow.inputs["surveys"])
+
+
 def attach_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests to configured endpoints, each paired with all its responses."""
     flow = Dataflow.from_folder(spark, data_dir)

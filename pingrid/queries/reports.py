@@ -16,6 +16,11 @@ def _submission_counts(flow: Dataflow) -> DataFrame:
     return reports.submission_counts(flow.stored_submissions(), CALENDAR)
 
 
+def reportable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored hits that the reports count, with their month and six-digit pincode."""
+    return reports.reportable_rows(Dataflow.from_folder(spark, data_dir).stored_hits(), CALENDAR)
+
+
 def monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reportable hits per month, place and customer."""
     return reports.monthly_counts(Dataflow.from_folder(spark, data_dir).stored_hits(), CALENDAR)

@@ -52,6 +52,17 @@ def point_in_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.select("id", "latitude", "longitude", "area_id")
 
 
+def lookup_distinct_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored hit's area, found the way that serves a map too large to broadcast.
+
+    Every distinct rounded point is looked up once and the answer is joined back to its rows.
+    """
+    flow = Dataflow.from_folder(spark, data_dir)
+    grid = BoundaryGrid.build(boundaries.active_boundaries(*_map_tables(flow)), broadcast_bytes=0)
+    hits = flow.stored_hits().selectExpr("created_at", "latitude", "longitude", *point_key())
+    return grid.with_area(hits).drop(*POINT_KEY)
+
+
 def approx_area_lookup(spark: SparkSession, data_dir: str, degrees: float = 0.001) -> DataFrame:
     """Each searched point's area on thinned boundaries: cheaper, and exact away from borders.
 

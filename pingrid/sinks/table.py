@@ -33,6 +33,7 @@ LOSSLESS_CSV = {
     "multiLine": "true",
     "lineSep": "\n",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",
@@ -41,23 +42,25 @@ LOSSLESS_CSV = {
 }
 
 
+def file_options(format: str) -> Mapping[str, str]:
+    """The options for Spark's reader and writer of a format."""
+    return LOSSLESS_CSV if format == "csv" else {}
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table is filed.
 
     ``time`` is SQL for a row's event time; a table that has one gets a folder per month.
-    ``folders`` names further levels and the SQL for each.
+    ``folders`` names further levels and the SQL for each, which must not be null. The rows of a ``sparse`` table are few
+    compared with the input, and are gathered by folder so that not every task writes tiny files.
     """
 
     schema: Schema
     time: str | None = None
     folders: Mapping[str, str] = field(default_factory=dict)
     format: str = "parquet"
-
-    @property
-    def options(self) -> Mapping[str, str]:
-        """The options for Spark's reader and writer."""
-        return LOSSLESS_CSV if self.format == "csv" else {}
+    sparse: bool = False
 
 
 @dataclass(frozen=True)
@@ -99,6 +102,8 @@ class Table:
 
         A column that was added after a load is null in that load's rows.
         """
+        if span and not self.layout.time:
+            raise ValueError(f"{self.path} has no event time to select a range by")
         schema = {**self.layout.schema, **({"load": "string"} if with_load else {})}
         alike = defaultdict(list)
         for load, hidden in self._visible_loads(span):
@@ -165,9 +170,12 @@ class Table:
 
     def _scan(self, folders: list[str], wanted: Span | None, hidden: Sequence[Span]) -> DataFrame:
         layout = self.layout
-        reader = self.spark.read.format(layout.format).options(basePath=self.path, **layout.options)
+        reader = self.spark.read.options(basePath=self.path, **file_options(layout.format))
         filed_under = {"load": "string", **({"month": "date"} if layout.time else {})}
-        rows = reader.schema(ddl({**layout.schema, **filed_under})).load(folders)
+        rows = reader.schema(ddl({**layout.schema, **filed_under})).load(folders, layout.format)
+        if in_names := [column for column in layout.folders if column in layout.schema]:
+            # Spark files an empty text under the same folder name as null.
+            rows = rows.fillna("", in_names)
         if wanted:
             first, last = (instant(t) for t in (wanted.start, wanted.end - MICROSECOND))
             months = f"month >= {self.calendar.month(first)} AND month <= {self.calendar.month(last)}"
@@ -187,10 +195,9 @@ class Table:
         folders = {"month": self.calendar.month(layout.time)} if layout.time else {}
         folders |= layout.folders
         rows = rows.withColumns({column: F.expr(sql) for column, sql in folders.items()})
-        if layout.folders:
-            # Without this, every task would write a small file into every folder.
+        if layout.sparse:
             rows = rows.hint("rebalance", *folders)
-        writer = rows.write.format(layout.format).options(**layout.options)
+        writer = rows.write.format(layout.format).options(**file_options(layout.format))
         writer.partitionBy(*folders).save(self.folder_of(load))
         self._records().publish(f"{load.id}.json", load.to_json())
         return load

@@ -3,10 +3,10 @@
 from pyspark.sql import SparkSession
 
 from pingrid import schemas
-from pingrid.functions.time import Calendar
+from pingrid.functions.time import Calendar, Span
 from pingrid.sinks.ledger import Ledger
 from pingrid.sinks.summaries import RUNS
-from pingrid.sinks.table import Layout, Table
+from pingrid.sinks.table import Layout, Table, file_options
 
 
 class Warehouse:
@@ -24,19 +24,23 @@ class Warehouse:
         self.calendar = calendar
         self.tables: dict[str, Table] = {}
 
-        self.hits = self.table("hits", Layout(schemas.HITS, "created_at"))
-        self.submissions = self.table(
-            "submissions", Layout(schemas.LOCATED_SUBMISSIONS, "server_created_at")
+        rejects = Layout(
+            schemas.REJECTS,
+            "created_at",
+            {"window": calendar.day("window_start"), "reason": "reason"},
+            sparse=True,
         )
-        by_window = {"window": calendar.day("window_start"), "reason": "reason"}
-        self.rejects = self.table("rejects", Layout(schemas.REJECTS, "created_at", by_window))
-        unresolved = Layout(schemas.UNRESOLVED, "created_at", format="csv")
+        unresolved = Layout(schemas.UNRESOLVED, "created_at", format="csv", sparse=True)
+        submissions = Layout(schemas.LOCATED_SUBMISSIONS, "server_created_at")
+        by_report = {"report": "report", "level": "level"}
+        reports = Layout(schemas.REPORT, calendar.midnight("month"), by_report, report_format)
+
+        self.hits = self.table("hits", Layout(schemas.HITS, "created_at"))
+        self.submissions = self.table("submissions", submissions)
+        self.rejects = self.table("rejects", rejects)
         self.unresolved_hits = self.table("unresolved_hits", unresolved)
         self.unresolved_submissions = self.table("unresolved_submissions", unresolved)
-        by_report = {"report": "report", "level": "level"}
-        self.reports = self.table(
-            "reports", Layout(schemas.REPORT, calendar.midnight("month"), by_report, report_format)
-        )
+        self.reports = self.table("reports", reports)
         self.runs = self.table("runs", Layout(RUNS))
         self.ledger = Ledger(self.table("ledger", Layout(schemas.LEDGER)))
 
@@ -44,3 +48,12 @@ class Warehouse:
         """Open the table of that name, which need not exist yet."""
         self.tables[name] = Table(self.spark, f"{self.root}/{name}", layout, self.calendar)
         return self.tables[name]
+
+    def dump(self, name: str, folder: str, format: str = "parquet", span: Span | None = None) -> None:
+        """Copy a table's current rows to a new folder, for tools that read plain files."""
+        if name not in self.tables:
+            raise LookupError(f"There is no table {name!r}, only {list(self.tables)}")
+        rows = self.tables[name].read(span)
+        if self.tables[name] is self.ledger.table:
+            rows = self.ledger.read()
+        rows.write.format(format).options(**file_options(format)).save(folder)

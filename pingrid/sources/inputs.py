@@ -1,10 +1,12 @@
 """All tables that the jobs read, each opened when it is first asked for."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pingrid import schemas
+from pingrid.execution import together
 from pingrid.files import Folder
 from pingrid.sources.mapped import Source, SourceError
 
@@ -55,6 +57,10 @@ class Inputs:
             self._opened[name] = self.latest(name)
         return self._opened[name]
 
+    def open(self, *names: str) -> list[DataFrame]:
+        """Several tables, whose files are listed side by side."""
+        return together(self.spark, *(partial(self.__getitem__, name) for name in names))
+
     def latest(self, name: str) -> DataFrame:
         """The table as it is now, for a stream that outlives any one state of it."""
         return self._source(name).read(self.spark, SCHEMAS[name], OPTIONAL_COLUMNS.get(name, ()))

@@ -28,7 +28,7 @@ WINDOW_TOTALS = dict.fromkeys(_WINDOW, "timestamp") | dict.fromkeys(
 
 
 def _classify(batch: DataFrame, inputs: Inputs) -> DataFrame:
-    requests = spread(activity.scan_requests(batch, inputs["api_types"]))
+    requests = activity.scan_requests(batch, inputs["api_types"])
     return classify_requests(requests, inputs.latest("response_logs"), incremental=True)
 
 
