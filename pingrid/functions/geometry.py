@@ -11,7 +11,6 @@ from pingrid.functions.text import literal, matches
 from pingrid.vocabulary import DECIMAL
 
 TICKS_PER_DEGREE = 10**12
-TICKS_PER_MICRODEGREE = 10**6
 
 # The WGS84 ellipsoid: equatorial radius in metres and squared eccentricity.
 EQUATORIAL_RADIUS_M = 6378137.0
@@ -57,6 +56,11 @@ def ticks(degrees: str) -> str:
     return f"rint({degrees} * {TICKS_PER_DEGREE}D)"
 
 
+def point_in_ticks() -> tuple[str, str]:
+    """The ``x`` and ``y`` of the rounded point ``(lat_e6, lng_e6)``."""
+    return tuple(f"({axis} * {TICKS_PER_DEGREE // 10**6}D)" for axis in ("lng_e6", "lat_e6"))
+
+
 def cell_of(position: str, size: str) -> str:
     """The grid row or column of a position in ticks; the outermost ones have no outer limit."""
     limit = f"{200 * TICKS_PER_DEGREE}D"

@@ -19,12 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingrid.execution import BROADCAST_BYTES, broadcast_within, settle, with_evaluated
-from pingrid.functions.geometry import (
-    TICKS_PER_DEGREE,
-    TICKS_PER_MICRODEGREE,
-    cell_of,
-    ray_crossings,
-)
+from pingrid.functions.geometry import TICKS_PER_DEGREE, cell_of, point_in_ticks, ray_crossings
 from pingrid.functions.points import POINT_KEY
 from pingrid.operators.boundaries import explode_edges
 from pingrid.operators.skew import salted_join
@@ -46,6 +41,10 @@ def _cell_key(grid: str, column: str, row: str) -> str:
     return f"({grid} * 1000003L + {column}) * 1000003L + {row}"
 
 
+def _cells_between(low: str, high: str, size: str) -> str:
+    return f"explode(sequence({cell_of(low, size)}, {cell_of(high, size)}))"
+
+
 def _gridded_polygons(boundaries: DataFrame, label: str) -> DataFrame:
     """One row per polygon, with the ``grid`` that it is cut along."""
     width, height = (
@@ -103,7 +102,7 @@ def _edges_by_cell(polygons: DataFrame) -> DataFrame:
 
 
 def _cells(edges: DataFrame) -> DataFrame:
-    """One row per ``cell`` with its ``pieces``, one for each polygon that reaches it.
+    """One row per cell with its ``pieces``, one for each polygon that reaches it.
 
     Going south along a column, an odd number of exits passed means that the cells up to the next
     edge lie inside. All three steps work within a column, so they share one shuffle.
@@ -133,16 +132,19 @@ def _cells(edges: DataFrame) -> DataFrame:
             F.expr(f"collect_list({piece}) AS pieces"),
             F.expr("sum(96 + IF(row = cy, 56 * size(edges), 0)) AS bytes"),
         )
-        .selectExpr(f"{_cell_key('grid', 'cx', 'row')} AS _cell", "pieces AS _pieces", "bytes")
     )
 
 
 @dataclass(frozen=True)
 class BoundaryGrid:
-    """Boundaries cut into cells, computed once and then joined to any number of point tables."""
+    """Boundaries cut into cells, computed once and then joined to any number of point tables.
+
+    ``grids`` are those in use, and ``box`` is the west, south, east and north of all cells in ticks.
+    """
 
     cells: DataFrame
     grids: Sequence[int]
+    box: Sequence[float]
     is_broadcast: bool
 
     @classmethod
@@ -150,15 +152,22 @@ class BoundaryGrid:
         cls, boundaries: DataFrame, label: str = "area_id", broadcast_bytes: int = BROADCAST_BYTES
     ) -> "BoundaryGrid":
         """Cut decoded boundaries into cells. ``label`` is what a lookup reports for a polygon."""
+        size = _cell_size("grid")
         cells, measured = settle(
             _cells(_edges_by_cell(_gridded_polygons(boundaries, label))),
-            size="coalesce(sum(bytes), 0)",
-            grids="collect_set(int(round(_cell / 1000003L / 1000003L)))",
+            bytes="coalesce(sum(bytes), 0)",
+            grids="collect_set(grid)",
+            west=f"min(cx * {size})",
+            south=f"min(row * {size})",
+            east=f"max((cx + 1) * {size})",
+            north=f"max((row + 1) * {size})",
         )
+        keyed = cells.selectExpr(f"{_cell_key('grid', 'cx', 'row')} AS _cell", "pieces AS _pieces")
         return cls(
-            broadcast_within(cells.drop("bytes"), measured["size"], broadcast_bytes),
+            broadcast_within(keyed, measured["bytes"], broadcast_bytes),
             sorted(measured["grids"]) or [0],
-            measured["size"] <= broadcast_bytes,
+            [measured[side] or 0.0 for side in ("west", "south", "east", "north")],
+            measured["bytes"] <= broadcast_bytes,
         )
 
     def with_labels(self, points: DataFrame) -> DataFrame:
@@ -181,15 +190,38 @@ class BoundaryGrid:
             "* EXCEPT (labels)", "array_min(labels) AS area_id"
         )
 
+    def edges_around(self, points: DataFrame, half_width: str, half_height: str) -> DataFrame:
+        """Pair each point with ``label`` and ends of every edge that may enter a box around it.
+
+        The half sides are SQL, in ticks. An edge comes once for each cell that it shares with the
+        box. Points off the map cost nothing.
+        """
+        (x, y), size = point_in_ticks(), _cell_size("_grid")
+        west, south, east, north = self.box
+        return (
+            points.selectExpr(
+                "*",
+                f"greatest({x} - {half_width}, {west}D) AS _x_from",
+                f"greatest({y} - {half_height}, {south}D) AS _y_from",
+                f"least({x} + {half_width}, {east}D) AS _x_to",
+                f"least({y} + {half_height}, {north}D) AS _y_to",
+                f"explode(array({', '.join(map(str, self.grids))})) AS _grid",
+            )
+            .where("lat_e6 IS NOT NULL AND _x_from <= _x_to AND _y_from <= _y_to")
+            .selectExpr("*", f"{_cells_between('_x_from', '_x_to', size)} AS _cx")
+            .selectExpr("*", f"{_cells_between('_y_from', '_y_to', size)} AS _cy")
+            .selectExpr(*points.columns, f"{_cell_key('_grid', '_cx', '_cy')} AS _cell")
+            .join(self.cells, "_cell")
+            .selectExpr(*points.columns, "explode(_pieces) AS _piece")
+            .selectExpr(*points.columns, "_piece.label", "inline(_piece.edges)")
+        )
+
     def _probe(self, points: DataFrame) -> DataFrame:
         crossings = ray_crossings("piece.edges", "_x", "_y")
         exits = "piece.exits_north + size(filter(piece.exits, y -> y > _y))"
         inside = f"filter(_pieces, piece -> piece.edges IS NULL OR ({exits} + {crossings}) % 2 = 1)"
-        rows = points.selectExpr(
-            "*",
-            f"lng_e6 * {TICKS_PER_MICRODEGREE}D AS _x",
-            f"lat_e6 * {TICKS_PER_MICRODEGREE}D AS _y",
-        )
+        x, y = point_in_ticks()
+        rows = points.selectExpr("*", f"{x} AS _x", f"{y} AS _y")
         for grid in map(str, self.grids):
             size = _cell_size(grid)
             key = _cell_key(grid, f"floor(_x / {size})", f"floor(_y / {size})")

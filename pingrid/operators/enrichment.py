@@ -23,51 +23,42 @@ FALLBACK_METRES = 500.0
 IS_UNRESOLVED = "coalesce(pincode, district, state) IS NULL"
 
 
-@dataclass(frozen=True)
-class AreaMap:
-    """Today's pincode boundaries, ready to match points to area ids."""
-
-    boundaries: DataFrame
-    grid: BoundaryGrid
+def current_grid(areas: DataFrame, shapes: DataFrame) -> BoundaryGrid:
+    """Today's pincode boundaries, decoded and cut into cells."""
+    return BoundaryGrid.build(active_boundaries(areas, shapes))
 
-    @classmethod
-    def build(cls, areas: DataFrame, shapes: DataFrame) -> "AreaMap":
-        """Decode the active boundaries and cut them into grid cells."""
-        boundaries = active_boundaries(areas, shapes)
-        return cls(boundaries, BoundaryGrid.build(boundaries))
 
-    def match(self, points: DataFrame, fallback_m: float = 0) -> DataFrame:
-        """Add ``area_id``, ``match_type`` and ``distance_m`` for ``(lat_e6, lng_e6)``.
+def match_areas(points: DataFrame, grid: BoundaryGrid, fallback_m: float = 0) -> DataFrame:
+    """Add ``area_id``, ``match_type`` and ``distance_m`` for ``(lat_e6, lng_e6)``.
 
-        A point on a border is in neither area, and so is matched only by a positive ``fallback_m``.
-        """
-        contained = self.grid.with_area(points)
-        if fallback_m > 0:
-            return with_nearest_area(contained, self.boundaries, fallback_m)
-        return as_exact_matches(contained)
+    A point on a border is in neither area, and so is matched only by a positive ``fallback_m``.
+    """
+    contained = grid.with_area(points)
+    if fallback_m > 0:
+        return with_nearest_area(contained, grid, fallback_m)
+    return as_exact_matches(contained)
 
 
 @dataclass(frozen=True)
 class Atlas:
     """The map together with the names of its areas. Build it once and use it for every batch."""
 
-    map: AreaMap
+    grid: BoundaryGrid
     places: DataFrame
 
     @classmethod
     def build(cls, areas: DataFrame, shapes: DataFrame) -> "Atlas":
         """Prepare the boundaries and flatten the area tree, side by side."""
-        area_map, places = together(
+        grid, places = together(
             areas.sparkSession,
-            lambda: AreaMap.build(areas, shapes),
+            lambda: current_grid(areas, shapes),
             lambda: lookup_table(flatten_hierarchy(areas), PLACE_BYTES),
         )
-        named = places.selectExpr("area_id", "struct(pincode, district, state) AS place")
-        return cls(area_map, named)
+        return cls(grid, places.selectExpr("area_id", "struct(pincode, district, state) AS place"))
 
     def locate(self, rows: DataFrame, fallback_m: float = 0) -> DataFrame:
         """Match ``latitude`` and ``longitude``, and add the area's names as ``place``."""
-        matched = self.map.match(rows.selectExpr("*", *point_key()), fallback_m)
+        matched = match_areas(rows.selectExpr("*", *point_key()), self.grid, fallback_m)
         return matched.join(self.places, "area_id", "left")
 
 

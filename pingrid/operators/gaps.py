@@ -132,19 +132,20 @@ def _outlines(points: DataFrame, sides: int, margin_degrees: float) -> DataFrame
 def propose_boundaries(
     hits: DataFrame,
     atlas: Atlas,
+    boundaries: DataFrame,
     sides: int = 16,
     margin_degrees: float = 0.001,
     spread: float = 3.0,
     least_points: int = 5,
 ) -> DataFrame:
-    """A draft outline, as well-known text, for each current pincode area without a boundary.
+    """A draft outline, as well-known text, for each pincode area without active ``boundaries``.
 
     The evidence is the distinct points of the hits that carry the area's pincode and that no
     boundary contains; a hit inside another area says nothing about this one. Each point counts
     once, so a default map centre cannot drag the outline away. ``status`` is ``drafted``,
     ``few_points`` below ``least_points``, or ``no_hits`` or ``no_pincode`` without an outline.
     """
-    unmapped = atlas.places.join(atlas.map.boundaries, "area_id", "left_anti")
+    unmapped = atlas.places.join(boundaries, "area_id", "left_anti")
     wanted = lookup_table(unmapped.select("area_id", "place.pincode"), "48")
     coded = (
         hits.where(is_valid())
@@ -153,7 +154,7 @@ def propose_boundaries(
     )
     points = tally(coded, coded.columns, {"hits": "count(*)"})
     evidence, _ = settle(
-        atlas.map.grid.with_area(points)
+        atlas.grid.with_area(points)
         .where("area_id IS NULL")
         .selectExpr("pincode", "hits", "lat_e6 / 1e6 AS latitude", "lng_e6 / 1e6 AS longitude")
     )

@@ -9,7 +9,7 @@ from pingrid.execution import settle, with_evaluated
 from pingrid.functions.points import POINT_KEY, is_valid, point_key
 from pingrid.functions.time import Calendar
 from pingrid.operators.containment import BoundaryGrid
-from pingrid.operators.enrichment import AreaMap, Atlas
+from pingrid.operators.enrichment import Atlas
 from pingrid.operators.proximity import IS_MISS, nearby_areas
 from pingrid.operators.quality import tally
 
@@ -58,19 +58,19 @@ def boundary_change_impact(hits: DataFrame, dated: DataFrame, calendar: Calendar
     return tally(moved, answers.columns, {"hit_count": "count(*)"})
 
 
-def fallback_radius_sweep(points: DataFrame, area_map: AreaMap, radii_m: Sequence[int]) -> DataFrame:
+def fallback_radius_sweep(
+    points: DataFrame, grid: BoundaryGrid, radii_m: Sequence[int]
+) -> DataFrame:
     """Per radius, the rows of ``count_points`` that it recovers, and how many have a second choice.
 
     Distances are measured once, out to the largest radius.
     """
     contained, counted = settle(
-        area_map.grid.with_area(points),
-        missed_points=f"count_if({IS_MISS})",
+        grid.with_area(points),
         missed_rows=f"coalesce(sum(IF({IS_MISS}, row_count, 0)), 0)",
         exact_rows=f"coalesce(sum(IF({IS_MISS}, 0, row_count)), 0)",
     )
-    missed = contained.where(IS_MISS)
-    near = nearby_areas(missed, counted["missed_points"], area_map.boundaries, max(radii_m))
+    missed = contained.where(IS_MISS).drop("area_id")
 
     def rows_within(radius: int, rank: int) -> str:
         reached = f"{radius} > 0 AND get(nearby, {rank}).distance_m <= {radius}"
@@ -82,7 +82,7 @@ def fallback_radius_sweep(points: DataFrame, area_map: AreaMap, radii_m: Sequenc
         for radius in radii_m
     )
     return (
-        missed.join(near, POINT_KEY)
+        nearby_areas(missed, grid, max(radii_m))
         .agg(F.expr(f"array({per_radius}) AS sweep"))
         .selectExpr("inline(sweep)")
         .selectExpr(

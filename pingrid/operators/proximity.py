@@ -3,132 +3,80 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingrid.execution import lookup_table, settle
-from pingrid.functions.geometry import (
-    LEAST_METRES_PER_DEGREE,
-    TICKS_PER_DEGREE,
-    TICKS_PER_MICRODEGREE,
-    cell_of,
-    distance_to_segment,
-    metres_per_tick,
-)
+from pingrid.execution import settle
+from pingrid.functions.geometry import distance_to_segment, metres_per_tick, point_in_ticks
 from pingrid.functions.points import POINT_KEY
-from pingrid.operators.boundaries import explode_edges
+from pingrid.operators.containment import BoundaryGrid
 from pingrid.operators.skew import salted_join
 
-# Up to this many points, of about 80 bytes each, are broadcast.
-BROADCAST_POINTS = 200_000
+# The answers for up to this many missed points, of about 50 bytes each, are broadcast.
+BROADCAST_POINTS = 1_000_000
 
 # Areas this close to being the nearest count as equally near.
 TIE_METRES = 0.001
 
-LEAST_CELL_DEGREES = 0.02
 IS_MISS = "area_id IS NULL AND lat_e6 IS NOT NULL"
 
 
-def _edges_in_reach(boundaries: DataFrame, reach: float, size: float) -> DataFrame:
-    """One row per edge and grid cell from which it may be within ``reach`` ticks of latitude.
+def nearby_areas(points: DataFrame, grid: BoundaryGrid, radius_m: float) -> DataFrame:
+    """The rows with an area in reach, with ``nearby``: ``(distance_m, area_id)`` ascending.
 
-    An edge is followed in steps no longer than a cell, so a long diagonal one is listed in the
-    cells along it and not in all cells of its bounding box.
+    ``points`` has one row per point. Distances are measured to an area's nearest edge, on the
+    plane tangent to the ellipsoid at the point, which suits radii of a few kilometres.
     """
-    longest = f"least(greatest(x2 - x1, abs(y2 - y1)), {400 * TICKS_PER_DEGREE}D)"
-    steps = (
-        explode_edges(boundaries.selectExpr("area_id", "flatten(polygons) AS rings"))
-        .selectExpr("*", f"floor({longest} / {size}D) + 1 AS steps")
-        .selectExpr("*", "explode(sequence(1, steps)) AS step")
-        .selectExpr(
-            "*",
-            "x1 + (x2 - x1) * (step - 0.5D) / steps AS x",
-            "y1 + (y2 - y1) * (step - 0.5D) / steps AS y",
-            f"abs(y2 - y1) / steps / 2 + {reach}D AS half_height",
-        )
-    )
-    poleward = f"radians(least((abs(y) + half_height) / {TICKS_PER_DEGREE}D, 90D))"
-
-    def cells(centre: str, half: str) -> str:
-        first, last = (cell_of(f"{centre} {sign} {half}", f"{size}D") for sign in "-+")
-        return f"explode(sequence({first}, {last}))"
-
-    return (
-        steps.selectExpr("*", f"(x2 - x1) / steps / 2 + {reach}D / cos({poleward}) AS half_width")
-        .selectExpr("*", f"{cells('x', 'half_width')} AS cx")
-        .selectExpr("area_id", "x1", "y1", "x2", "y2", "cx", f"{cells('y', 'half_height')} AS cy")
-    )
-
-
-def nearby_areas(
-    points: DataFrame, point_count: int, boundaries: DataFrame, radius_m: float
-) -> DataFrame:
-    """Per distinct point with an area in reach, ``nearby``: ``(distance_m, area_id)`` ascending.
-
-    Distances are measured to the nearest edge, on the plane tangent to the ellipsoid at the point,
-    which suits radii of a few kilometres. ``point_count`` bounds the number of points: a few are
-    broadcast to the edges, whereas many stay put if the edges fit a broadcast, or else are shuffled.
-    """
-    reach = 1.001 * radius_m / LEAST_METRES_PER_DEGREE * TICKS_PER_DEGREE
-    size = max(2 * reach, LEAST_CELL_DEGREES * TICKS_PER_DEGREE)
     east, north = metres_per_tick("lat_e6 / 1e6")
-    px, py = (f"{axis} * {TICKS_PER_MICRODEGREE}D" for axis in ("lng_e6", "lat_e6"))
-    edges = _edges_in_reach(boundaries, reach, size)
-    placed = (
-        points.select(POINT_KEY)
-        .distinct()
-        .selectExpr(
-            "*",
-            f"{cell_of(px, f'{size}D')} AS cx",
-            f"{cell_of(py, f'{size}D')} AS cy",
-            f"{east} AS east",
-            f"{north} AS north",
-        )
-    )
-    if point_count <= BROADCAST_POINTS:
-        pairs = edges.join(F.broadcast(placed), ["cx", "cy"])
-    else:
-        pairs = placed.join(lookup_table(edges, "80"), ["cx", "cy"])
+    x, y = point_in_ticks()
+    scaled = points.selectExpr("*", f"{east} AS _east", f"{north} AS _north")
+    reach = f"{radius_m + TIE_METRES}D"
     return (
-        pairs.selectExpr(
-            *POINT_KEY,
-            "area_id",
-            f"(x1 - {px}) * east AS x",
-            f"(y1 - {py}) * north AS y",
-            "(x2 - x1) * east AS dx",
-            "(y2 - y1) * north AS dy",
+        grid.edges_around(scaled, f"{reach} / _east", f"{reach} / _north")
+        .selectExpr(
+            *points.columns,
+            "label AS area_id",
+            f"(x1 - {x}) * _east AS x",
+            f"(y1 - {y}) * _north AS y",
+            "(x2 - x1) * _east AS dx",
+            "(y2 - y1) * _north AS dy",
         )
-        .groupBy(*POINT_KEY, "area_id")
+        .groupBy(*points.columns, "area_id")
         .agg(F.expr(f"min({distance_to_segment('x', 'y', 'dx', 'dy')}) AS distance_m"))
         .where(f"distance_m <= {float(radius_m)}D")
-        .groupBy(*POINT_KEY)
+        .groupBy(*points.columns)
         .agg(F.expr("sort_array(collect_list(struct(distance_m, area_id))) AS nearby"))
     )
 
 
-def with_nearest_area(contained: DataFrame, boundaries: DataFrame, radius_m: float) -> DataFrame:
+def as_exact_matches(contained: DataFrame) -> DataFrame:
+    """Add ``match_type`` and ``distance_m`` for rows that were matched by containment alone."""
+    return contained.selectExpr(
+        "*",
+        "IF(area_id IS NULL, NULL, 'exact') AS match_type",
+        "IF(area_id IS NULL, NULL, 0D) AS distance_m",
+    )
+
+
+def with_nearest_area(contained: DataFrame, grid: BoundaryGrid, radius_m: float) -> DataFrame:
     """Give rows without an ``area_id`` the nearest area within the radius; the lowest id of a tie.
 
     Adds ``match_type`` (``exact``, ``buffer`` or null) and ``distance_m``. Only the distinct missed
     points are measured, and the rows that already have an area are not shuffled.
     """
     contained, counted = settle(contained, misses=f"count_if({IS_MISS})")
-    missed = contained.where(IS_MISS).drop("area_id")
+    missed = contained.where(IS_MISS)
     tied = f"filter(nearby, near -> near.distance_m <= nearby[0].distance_m + {TIE_METRES}D)"
-    nearest = nearby_areas(missed, counted["misses"], boundaries, radius_m).selectExpr(
-        *POINT_KEY,
-        f"array_min({tied}.area_id) AS area_id",
-        "'buffer' AS match_type",
-        "nearby[0].distance_m AS distance_m",
+    nearest = nearby_areas(missed.select(POINT_KEY).distinct(), grid, radius_m).selectExpr(
+        *POINT_KEY, f"array_min({tied}.area_id) AS _nearest", "nearby[0].distance_m AS _metres"
     )
     if counted["misses"] <= BROADCAST_POINTS:
-        recovered = missed.join(F.broadcast(nearest), POINT_KEY, "left")
+        offered = contained.join(F.broadcast(nearest), POINT_KEY, "left")
     else:
-        recovered = salted_join(missed, nearest, POINT_KEY, unique_right=True)
-    return as_exact_matches(contained.where(f"NOT ({IS_MISS})")).unionByName(recovered)
-
-
-def as_exact_matches(contained: DataFrame) -> DataFrame:
-    """Add ``match_type`` and ``distance_m`` for rows that were matched by containment alone."""
-    return contained.selectExpr(
-        "*",
-        "IF(area_id IS NULL, NULL, 'exact') AS match_type",
-        "IF(area_id IS NULL, NULL, 0D) AS distance_m",
+        offered = salted_join(missed, nearest, POINT_KEY, unique_right=True).unionByName(
+            contained.where(f"NOT ({IS_MISS})"), allowMissingColumns=True
+        )
+    return offered.selectExpr(
+        "* EXCEPT (area_id, _nearest, _metres)",
+        "coalesce(area_id, _nearest) AS area_id",
+        """CASE WHEN area_id IS NOT NULL THEN 'exact'
+                WHEN _nearest IS NOT NULL THEN 'buffer' END AS match_type""",
+        "IF(area_id IS NOT NULL, 0D, _metres) AS distance_m",
     )

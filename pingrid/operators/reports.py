@@ -111,8 +111,12 @@ def roll_up_levels(counts: DataFrame) -> DataFrame:
 
 
 def order_report(report: DataFrame) -> DataFrame:
-    """Add ``position``: the busiest places of each month, report and level come first."""
-    return report.selectExpr(
+    """Add ``position``: the busiest places of each month, report and level come first.
+
+    Each such sheet stays in one task, so that it is written as one file, in order.
+    """
+    cores = report.sparkSession.sparkContext.defaultParallelism
+    return report.repartition(cores, "month", "report", "level").selectExpr(
         "*",
         """row_number() OVER (
                PARTITION BY month, report, level

@@ -45,13 +45,14 @@ def next_windows(
     That is the job's latest window if it is unfinished, and otherwise the one after it. A job that
     is only in ``first_starts`` begins at the time given there.
     """
-    beginnings = literal_rows(
-        ledger.sparkSession,
-        ({"job_name": name, "window_end": start} for name, start in first_starts.items()),
-        {"job_name": "string", "window_end": "timestamp"},
-    )
-    known = ledger.unionByName(beginnings, allowMissingColumns=True)
-    latest = latest_per_key(known, ["job_name"], ["status IS NOT NULL", *_LATEST])
+    if first_starts:
+        beginnings = literal_rows(
+            ledger.sparkSession,
+            ({"job_name": name, "window_end": start} for name, start in first_starts.items()),
+            {"job_name": "string", "window_end": "timestamp"},
+        )
+        ledger = ledger.unionByName(beginnings, allowMissingColumns=True)
+    latest = latest_per_key(ledger, ["job_name"], ["status IS NOT NULL", *_LATEST])
     unfinished = f"coalesce(status IN ('{RUNNING}', '{FAILED}'), false)"
     return latest.selectExpr(
         "job_name",

@@ -1,6 +1,8 @@
 """The way from the source tables to enriched rows, as DataFrames that nothing has stored yet."""
 
+from collections.abc import Callable
 from threading import Lock
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,11 +11,14 @@ from pingrid.execution import literal_rows, spread, together
 from pingrid.functions.time import Span
 from pingrid.operators import activity, enrichment
 from pingrid.operators.classification import classify_activity
-from pingrid.operators.enrichment import FALLBACK_METRES, AreaMap, Atlas
+from pingrid.operators.containment import BoundaryGrid
+from pingrid.operators.enrichment import FALLBACK_METRES, Atlas
 from pingrid.operators.extraction import text_points
 from pingrid.operators.merging import conform
 from pingrid.sources import Inputs
 
+Prepared = TypeVar("Prepared", BoundaryGrid, Atlas)
+
 
 class Dataflow:
     """Each method covers one span of event time, or all time. The map is prepared only once."""
@@ -21,7 +26,7 @@ class Dataflow:
     def __init__(self, inputs: Inputs, fallback_m: float = FALLBACK_METRES) -> None:
         self.inputs = inputs
         self.fallback_m = fallback_m
-        self._maps: dict[type, AreaMap | Atlas] = {}
+        self._built: dict[Callable, BoundaryGrid | Atlas] = {}
         self._preparing = Lock()
 
     @classmethod
@@ -30,20 +35,24 @@ class Dataflow:
         return cls(Inputs.from_folder(spark, folder))
 
     @property
-    def area_map(self) -> AreaMap:
+    def grid(self) -> BoundaryGrid:
         """Today's boundaries, for work that needs area ids but no names."""
-        return self._prepared(AreaMap)
+        return self._prepared(enrichment.current_grid)
 
     @property
     def atlas(self) -> Atlas:
         """Today's boundaries with their pincodes, districts and states."""
-        return self._prepared(Atlas)
+        return self._prepared(Atlas.build)
+
+    def map_tables(self) -> list[DataFrame]:
+        """The areas and their shapes."""
+        return self.inputs.open("admin_areas", "area_geoms")
 
-    def _prepared(self, kind: type[AreaMap] | type[Atlas]) -> AreaMap | Atlas:
+    def _prepared(self, build: Callable[[DataFrame, DataFrame], Prepared]) -> Prepared:
         with self._preparing:
-            if kind not in self._maps:
-                self._maps[kind] = kind.build(*self.inputs.open("admin_areas", "area_geoms"))
-            return self._maps[kind]
+            if build not in self._built:
+                self._built[build] = build(*self.map_tables())
+            return self._built[build]
 
     def requests(self, span: Span | None = None) -> DataFrame:
         """The requests to the configured endpoints."""

@@ -11,7 +11,7 @@ from pingrid.queries.context import read
 
 
 def _directory(flow: Dataflow) -> DataFrame:
-    return hierarchy.pincode_directory(flow.inputs["admin_areas"], flow.inputs["area_geoms"])
+    return hierarchy.pincode_directory(*flow.map_tables())
 
 
 def clean_area_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,5 +60,5 @@ def fill_from_pincode(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_subtree_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored hits rolled up the area tree by id, to areas of every level."""
     flow = Dataflow.from_folder(spark, data_dir)
-    matched = flow.area_map.match(spread(flow.stored_hits()).selectExpr(*point_key()))
+    matched = flow.grid.with_area(spread(flow.stored_hits()).selectExpr(*point_key()))
     return hierarchy.roll_up_tree(matched, flow.inputs["admin_areas"])

@@ -9,6 +9,7 @@ from pingrid.functions.points import POINT_KEY, is_valid, point_key
 from pingrid.functions.urls import is_directions_url
 from pingrid.operators import boundaries, gaps, map_review, quality
 from pingrid.operators.containment import BoundaryGrid
+from pingrid.operators.enrichment import match_areas
 from pingrid.operators.extraction import read_urls
 from pingrid.plans import Dataflow
 from pingrid.queries.context import CALENDAR
@@ -17,10 +18,6 @@ from pingrid.queries.extraction import request_texts, text_points
 SWEEP_RADII_M = (0, 100, 250, 500, 1000, 2000)
 
 
-def _map_tables(flow: Dataflow) -> tuple[DataFrame, DataFrame]:
-    return flow.inputs["admin_areas"], flow.inputs["area_geoms"]
-
-
 def _searched_points(flow: Dataflow) -> DataFrame:
     searches = spread(flow.inputs["session_activities"]).selectExpr(
         "id", "searched_latitude AS latitude", "searched_longitude AS longitude"
@@ -31,24 +28,24 @@ def _searched_points(flow: Dataflow) -> DataFrame:
 def matched_hits(flow: Dataflow) -> DataFrame:
     """The stored hits that have a valid point, with the ``area_id`` that contains it."""
     located = spread(flow.stored_hits()).where(is_valid())
-    return flow.area_map.match(located.selectExpr("latitude", "longitude", *point_key()))
+    return flow.grid.with_area(located.selectExpr("latitude", "longitude", *point_key()))
 
 
 def active_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and bounding box of every usable, current pincode boundary."""
     flow = Dataflow.from_folder(spark, data_dir)
-    return boundaries.describe_shapes(boundaries.current_shapes(*_map_tables(flow)))
+    return boundaries.describe_shapes(boundaries.current_shapes(*flow.map_tables()))
 
 
 def boundary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults in the boundary data that leave points unmatched or ambiguous."""
-    return boundaries.audit_boundaries(*_map_tables(Dataflow.from_folder(spark, data_dir)))
+    return boundaries.audit_boundaries(*Dataflow.from_folder(spark, data_dir).map_tables())
 
 
 def point_in_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pincode area that contains each searched point."""
     flow = Dataflow.from_folder(spark, data_dir)
-    matched = flow.area_map.match(_searched_points(flow))
+    matched = flow.grid.with_area(_searched_points(flow))
     return matched.select("id", "latitude", "longitude", "area_id")
 
 
@@ -58,7 +55,7 @@ def lookup_distinct_points(spark: SparkSession, data_dir: str) -> DataFrame:
     Every distinct rounded point is looked up once and the answer is joined back to its rows.
     """
     flow = Dataflow.from_folder(spark, data_dir)
-    grid = BoundaryGrid.build(boundaries.active_boundaries(*_map_tables(flow)), broadcast_bytes=0)
+    grid = BoundaryGrid.build(boundaries.active_boundaries(*flow.map_tables()), broadcast_bytes=0)
     hits = flow.stored_hits().selectExpr("created_at", "latitude", "longitude", *point_key())
     return grid.with_area(hits).drop(*POINT_KEY)
 
@@ -70,7 +67,7 @@ def approx_area_lookup(spark: SparkSession, data_dir: str, degrees: float = 0.00
     that is drawn in finer steps than that.
     """
     flow = Dataflow.from_folder(spark, data_dir)
-    thinned = boundaries.thin_boundaries(boundaries.active_boundaries(*_map_tables(flow)), degrees)
+    thinned = boundaries.thin_boundaries(boundaries.active_boundaries(*flow.map_tables()), degrees)
     return BoundaryGrid.build(thinned).with_area(_searched_points(flow)).select("id", "area_id")
 
 
@@ -78,7 +75,7 @@ def nearest_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct submission point's containing area, else the nearest within 500 m."""
     flow = Dataflow.from_folder(spark, data_dir)
     points = map_review.count_points(text_points(spark, data_dir))
-    return flow.area_map.match(points, flow.fallback_m).selectExpr(
+    return match_areas(points, flow.grid, flow.fallback_m).selectExpr(
         *POINT_KEY, "row_count", "area_id", "match_type", "round(distance_m, 3) AS distance_m"
     )
 
@@ -87,7 +84,7 @@ def match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load window, the submissions matched by containment, by distance and not at all."""
     flow = Dataflow.from_folder(spark, data_dir)
     points = flow.submission_points().selectExpr("server_created_at", *point_key())
-    return quality.match_counts(flow.area_map.match(points, flow.fallback_m), CALENDAR)
+    return quality.match_counts(match_areas(points, flow.grid, flow.fallback_m), CALENDAR)
 
 
 def fallback_radius_sweep(
@@ -95,20 +92,20 @@ def fallback_radius_sweep(
 ) -> DataFrame:
     """How many submissions each fallback radius would recover, and how many of them ambiguously."""
     points = map_review.count_points(text_points(spark, data_dir))
-    area_map = Dataflow.from_folder(spark, data_dir).area_map
-    return map_review.fallback_radius_sweep(points, area_map, radii_m)
+    grid = Dataflow.from_folder(spark, data_dir).grid
+    return map_review.fallback_radius_sweep(points, grid, radii_m)
 
 
 def contested_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping areas, with the stored hits whose area depends on the tie-break between them."""
     flow = Dataflow.from_folder(spark, data_dir)
-    return map_review.contested_areas(spread(flow.stored_hits()), flow.area_map.grid)
+    return map_review.contested_areas(spread(flow.stored_hits()), flow.grid)
 
 
 def boundary_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hits that fall in another area today than they did on their own day."""
     flow = Dataflow.from_folder(spark, data_dir)
-    dated = boundaries.dated_boundaries(*_map_tables(flow))
+    dated = boundaries.dated_boundaries(*flow.map_tables())
     return map_review.boundary_change_impact(spread(flow.stored_hits()), dated, CALENDAR)
 
 
@@ -127,4 +124,5 @@ def coverage_gap_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def propose_missing_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft outlines for the pincode areas without a boundary, from the hits that carry their code."""
     flow = Dataflow.from_folder(spark, data_dir)
-    return gaps.propose_boundaries(flow.stored_hits(), flow.atlas)
+    drawn = boundaries.active_boundaries(*flow.map_tables())
+    return gaps.propose_boundaries(flow.stored_hits(), flow.atlas, drawn)
