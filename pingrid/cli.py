@@ -33,11 +33,8 @@ STREAMS = {
 
 
 def _import_history(jobs: Jobs, _: argparse.Namespace) -> None:
-    stages = jobs.stages()
-    present = [name for name in HISTORY if stages.flow.inputs.if_present(name) is not None]
-    if not present:
+    if not jobs.stages().import_history():
         raise FileNotFoundError(f"None of the sources {list(HISTORY)} exists")
-    stages.import_history(present)
 
 
 def _export(jobs: Jobs, given: argparse.Namespace) -> None:
@@ -56,6 +53,11 @@ def _dump(jobs: Jobs, given: argparse.Namespace) -> None:
     jobs.warehouse.dump(given.table, given.folder, given.format, given.span)
 
 
+def _compact(jobs: Jobs, given: argparse.Namespace) -> None:
+    for table in (jobs.warehouse.hits, jobs.warehouse.submissions):
+        table.compact(given.span)
+
+
 def _list_superseded(jobs: Jobs, _: argparse.Namespace) -> None:
     for table in jobs.warehouse.tables.values():
         for folder in table.superseded_folders():
@@ -69,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     clock = argparse.ArgumentParser(add_help=False)
-    clock.add_argument("--now", type=datetime.fromisoformat, help="load what has ended by this time")
+    clock.add_argument("--now", type=datetime.fromisoformat, help="ISO-8601; default: the clock")
     span = argparse.ArgumentParser(add_help=False)
     span.add_argument("--start", type=datetime.fromisoformat, help="ISO-8601, included")
     span.add_argument("--end", type=datetime.fromisoformat, help="ISO-8601, excluded")
@@ -101,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     dump.add_argument("table")
     dump.add_argument("folder")
     dump.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    command("compact", "rewrite hits and submissions as few, large files", _compact, span)
     command("superseded", "list the folders that no reader needs any more", _list_superseded)
     return parser
 

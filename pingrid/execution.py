@@ -2,16 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pingrid.schemas import Schema
-
 MEGABYTE = 1 << 20
 BROADCAST_BYTES = 256 * MEGABYTE
 
@@ -43,11 +41,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def settle(rows: DataFrame, **figures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Compute ``rows`` once into the shared folder, taking the given aggregates on the way."""
     shared_folder(rows.sparkSession)
-    if not figures:
-        return rows.checkpoint(), {}
     observation = Observation()
-    aggregates = [F.expr(sql).alias(name) for name, sql in figures.items()]
-    return rows.observe(observation, *aggregates).checkpoint(), observation.get
+    if figures:
+        aggregates = (F.expr(sql).alias(name) for name, sql in figures.items())
+        rows = rows.observe(observation, *aggregates)
+    # Naming the columns anew lets Spark tell them from those of ``rows`` if the two are joined.
+    return rows.checkpoint().toDF(*rows.columns), observation.get if figures else {}
 
 
 def broadcast_within(rows: DataFrame, size: int | None, limit: int = BROADCAST_BYTES) -> DataFrame:
@@ -73,20 +72,6 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def with_evaluated(rows: DataFrame, name: str, value: Column | str) -> DataFrame:
-    """Add a costly column once, so that later filters on it do not repeat its expression."""
-    column = F.expr(value) if isinstance(value, str) else value
-    return rows.withColumn(name, F.explode(F.array(column)))
-
-
-def literal_rows(spark: SparkSession, rows: Iterable[Mapping], schema: Schema) -> DataFrame:
-    """A few records, such as settings or a run's figures, as a one-partition DataFrame."""
-    records = [F.struct(*(F.lit(row.get(name)).alias(name) for name in schema)) for row in rows]
-    fields = ", ".join(f"`{name}`: {kind}" for name, kind in schema.items())
-    table = F.array(*records).cast(f"array<struct<{fields}>>")
-    return spark.range(1 if records else 0, numPartitions=1).select(F.inline(table))
-
-
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side. All have ended when this returns or raises."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -2,4 +2,5 @@
 
 Apart from the two Arrow functions in ``bodies``, each takes and returns Spark SQL text, so that
 they nest freely inside array lambdas and go straight into ``selectExpr``, ``where`` or ``expr``.
+As text, a large expression reaches Spark in one call; as ``Column`` objects it takes hundreds.
 """

@@ -22,8 +22,8 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from pingrid.vocabulary import (
     DECIMAL,
     FAILURE_STATUSES,
-    FIELD_KEYS,
     FIELDS,
+    FIELD_KEYS,
     LATITUDE_KEYS,
     LONGITUDE_KEYS,
     NOT_FINITE,
@@ -69,7 +69,7 @@ def _refuse(constant: str):
 
 
 def _documents(bodies: pa.Array) -> Iterator:
-    """Each body parsed, or None if it is not strict JSON. Integers of any length become decimals."""
+    """Each body parsed, or None if it is not strict JSON. Integers become decimals."""
     decode = json.JSONDecoder(parse_int=Decimal, parse_constant=_refuse).raw_decode
     for body in bodies.fill_null("").to_numpy(zero_copy_only=False):
         text = body.strip(" \t\r\n")

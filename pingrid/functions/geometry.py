@@ -5,8 +5,6 @@ whole number that a double holds exactly, so a point that lies on an edge as wri
 as computed.
 """
 
-import math
-
 from pingrid.functions.text import literal, matches
 from pingrid.vocabulary import DECIMAL
 
@@ -16,9 +14,6 @@ TICKS_PER_DEGREE = 10**12
 EQUATORIAL_RADIUS_M = 6378137.0
 ECCENTRICITY_SQUARED = 0.00669437999014
 
-# A degree of latitude is nowhere shorter than this.
-LEAST_METRES_PER_DEGREE = math.radians(EQUATORIAL_RADIUS_M * (1 - ECCENTRICITY_SQUARED))
-
 
 def _list_of(item: str) -> str:
     return rf"\(\s*+{item}(?:\s*+,\s*+{item})*+\s*+\)"

@@ -33,7 +33,7 @@ def trimmed(text: str) -> str:
 
 
 def number(text: str) -> str:
-    """The text as a double: NaN if it spells a value that is not finite, null if it is no number."""
+    """A decimal text as a double; NaN if it spells a value that is not finite, else null."""
     return f"""CASE WHEN {matches(text, DECIMAL)} THEN double({text})
                     WHEN {matches(trimmed(text), DECIMAL)} THEN double({trimmed(text)})
                     WHEN {matches(trimmed(text), NOT_FINITE)} THEN double('NaN') END"""
@@ -44,9 +44,15 @@ def clean_pincode(text: str) -> str:
     return first_match(trimmed(text), rf"^{PINCODE}\z")
 
 
+def _is_placeholder(text: str) -> str:
+    """Real names are mostly too long to be one, which spares them the pattern."""
+    short = f"octet_length({text}) <= {max(map(len, PLACEHOLDERS))}"
+    return f"({short} AND {matches(text, any_case(PLACEHOLDERS))})"
+
+
 def clean_name(text: str) -> str:
     """The trimmed text; null if it is blank or a placeholder."""
-    return f"IF({matches(trimmed(text), any_case(PLACEHOLDERS))}, NULL, {trimmed(text)})"
+    return f"IF({_is_placeholder(trimmed(text))}, NULL, {trimmed(text)})"
 
 
 def clean_field(field: str, text: str) -> str:
@@ -76,4 +82,4 @@ def report_pincode(text: str) -> str:
 
 def is_report_name(text: str) -> str:
     """Whether a stored name is more than a placeholder padded with spaces. Never null."""
-    return f"({text} IS NOT NULL AND NOT {matches(text, f' *+{any_case(PLACEHOLDERS)} *+')})"
+    return f"({text} IS NOT NULL AND NOT {_is_placeholder(f'trim({text})')})"

@@ -1,9 +1,9 @@
 """Query parameters of logged URLs.
 
 Logged URLs hold raw pipes, spaces, stray percent signs and repeated keys, on which ``parse_url``
-and ``str_to_map`` give up. So a query is cut into a list of keys and an array of values, and only the
-values that are picked get decoded. Spark interprets array lambdas row by row, which is slow; each
-one here stands behind a compiled test that most rows do not pass.
+and ``str_to_map`` give up. So a query is cut into a list of keys and an array of values, and only
+the values that are picked get decoded. Spark interprets array lambdas, which is slow, so each one
+here stands behind a compiled test that most rows do not pass.
 """
 
 from collections.abc import Sequence
@@ -74,8 +74,9 @@ class Parameters:
         return self._first_value(f"try_element_at({self._spellings(words)}, -1)")
 
     def first_usable(self, field: str) -> str:
-        """The first of the keys' first values that is a usable pincode, district, state or address."""
-        texts = f"transform({self._spellings(FIELD_KEYS[field])}, key -> {self._first_value('key')})"
+        """The first usable value of a field, taking only the first value of each spelling."""
+        spellings = self._spellings(FIELD_KEYS[field])
+        texts = f"transform({spellings}, key -> {self._first_value('key')})"
         for step in (decoded("text"), clean_field(field, "text")):
             texts = f"transform({texts}, text -> {step})"
         return f"IF({self.keys} RLIKE {_ANY_FIELD}, get(array_compact({texts}), 0), NULL)"
@@ -88,7 +89,7 @@ class Parameters:
         present = " OR ".join(f"find_in_set({literal(key)}, {self.keys}) > 0" for key in keys)
         places = f"array(find_in_set(key, {self.keys}))"
         if repeats:
-            places = f"transform(split({self.keys}, ','), (other, at) -> IF(other = key, at + 1, 0))"
+            places = f"transform(split({self.keys}, ','), (name, at) -> IF(name = key, at + 1, 0))"
         texts = f"transform(array_remove({places}, 0), at -> {decoded(f'{self.values}[at - 1]')})"
         pair = f"named_struct('key', key, 'point', {route_point('text')})"
         wanted = f"array({', '.join(map(literal, keys))})"

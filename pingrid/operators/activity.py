@@ -1,10 +1,12 @@
 """Selecting the logged requests and store searches that a load is about."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from pingrid.execution import MEGABYTE, estimated_bytes
 from pingrid.functions.points import is_valid
 from pingrid.functions.text import first_match, literal
-from pingrid.functions.time import Span
+from pingrid.functions.time import Span, from_micros
 from pingrid.functions.urls import REQUEST_TEXT
 from pingrid.operators.skew import salted_join
 
@@ -68,6 +70,38 @@ def scan_sessions(sessions: DataFrame, endpoints: DataFrame, span: Span | None =
     )
 
 
+def narrow_responses(
+    responses: DataFrame, requests: DataFrame, min_bytes: int = 256 * MEGABYTE
+) -> DataFrame:
+    """Cut a long response log to the time range in which these requests have responses.
+
+    A response may come any time after its request, so no range can be assumed. It is measured
+    instead, from hashed ids and times alone, and the bodies outside it are never read. A log below
+    ``min_bytes`` is not worth that pass.
+    """
+    if estimated_bytes(responses) < min_bytes:
+        return responses
+
+    def keyed(rows: DataFrame, time: str, asked: str) -> DataFrame:
+        return rows.where("requestid IS NOT NULL").selectExpr(
+            "xxhash64(requestid) AS key", f"{time} AS at", f"{asked} AS asked"
+        )
+
+    first, last = (
+        keyed(responses, "unix_micros(created_at)", "false")
+        .union(keyed(requests, "NULL", "true"))
+        .groupBy("key")
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.max("asked").alias("asked"))
+        .where("asked")
+        .agg(F.min("first"), F.max("last"))
+        .first()
+    )
+    if first is None:
+        return responses.where("created_at IS NULL")
+    answering = Span(from_micros(first), from_micros(last + 1))
+    return responses.where(f"{answering.holds('created_at')} OR created_at IS NULL")
+
+
 def attach_responses(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Each request once per response, however late that came, and once if it has none."""
     answers = responses.selectExpr(

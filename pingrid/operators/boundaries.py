@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingrid import schemas
-from pingrid.execution import spread, with_evaluated
+from pingrid.execution import spread
+from pingrid.frames import conform, with_evaluated
 from pingrid.functions.geometry import is_usable, ticks, wkt_polygons
 from pingrid.operators.hierarchy import current, of_pincodes
-from pingrid.operators.merging import conform
 from pingrid.vocabulary import PINCODE_LEVEL
 
 

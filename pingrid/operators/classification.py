@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pingrid.execution import spread
 from pingrid.functions.points import point
 from pingrid.functions.urls import is_directions_endpoint
-from pingrid.operators.activity import union_activity
+from pingrid.operators.activity import narrow_responses, union_activity
 from pingrid.operators.extraction import read_bodies, read_urls
 from pingrid.operators.skew import HotKeys
 from pingrid.vocabulary import FIELDS
@@ -41,6 +41,8 @@ def classify_requests(
     requests are an ``incremental`` slice of the log, they are read after it instead, so that only
     the bodies of that slice are parsed.
     """
+    if incremental:
+        responses = narrow_responses(responses, requests)
     answers = responses.select("requestid", "data")
     hot = HotKeys.find(requests, answers, ["requestid"])
     asked = read_urls(spread(requests))

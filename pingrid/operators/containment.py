@@ -18,23 +18,39 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingrid.execution import BROADCAST_BYTES, broadcast_within, settle, with_evaluated
+from pingrid.execution import BROADCAST_BYTES, MEGABYTE, broadcast_within, settle
+from pingrid.frames import with_evaluated
 from pingrid.functions.geometry import TICKS_PER_DEGREE, cell_of, point_in_ticks, ray_crossings
 from pingrid.functions.points import POINT_KEY
 from pingrid.operators.boundaries import explode_edges
 from pingrid.operators.skew import salted_join
 
-# The finest grid has cells of about 550 m, and each further one is coarser by the same factor.
-FINEST_CELL_DEGREES = 0.005
-COARSENING = 8
+# Simpler polygons are treated as having this many vertices, so as not to need a grid of their own.
+_PLAIN_VERTICES = 32
 
-# A polygon takes the finest grid on which its bounding square has about this many cells at most.
-CELLS_PER_VERTEX = 2
-LEAST_CELLS = 64
 
+@dataclass(frozen=True)
+class Gridding:
+    """How finely boundaries are cut. It affects speed and memory, never a result.
+
+    Each grid is ``coarsening`` times coarser than the one before. A polygon takes the finest on
+    which its bounding square has at most ``cells_per_vertex`` cells per vertex. More cells take
+    longer to prepare and leave each point fewer edges to test, which pays off for large loads.
+    """
+
+    finest_degrees: float = 0.006
+    coarsening: int = 4
+    cells_per_vertex: int = 4
+    broadcast_megabytes: int = BROADCAST_BYTES // MEGABYTE
 
-def _cell_size(grid: str) -> str:
-    return f"({round(FINEST_CELL_DEGREES * TICKS_PER_DEGREE)}D * pow({COARSENING}, {grid}))"
+    def __post_init__(self) -> None:
+        if self.finest_degrees < 0.0005 or self.coarsening < 2 or self.cells_per_vertex < 1:
+            raise ValueError("The least values for the grid are 0.0005 degrees, 2 and 1")
+
+    def cell_size(self, grid: str) -> str:
+        """SQL for the side of a grid's cells, in ticks."""
+        finest = round(self.finest_degrees * TICKS_PER_DEGREE)
+        return f"({finest}D * pow({self.coarsening:d}, {grid}))"
 
 
 def _cell_key(grid: str, column: str, row: str) -> str:
@@ -45,24 +61,24 @@ def _cells_between(low: str, high: str, size: str) -> str:
     return f"explode(sequence({cell_of(low, size)}, {cell_of(high, size)}))"
 
 
-def _gridded_polygons(boundaries: DataFrame, label: str) -> DataFrame:
-    """One row per polygon, with the ``grid`` that it is cut along."""
+def _gridded_polygons(boundaries: DataFrame, label: str, gridding: Gridding) -> DataFrame:
+    """One row per polygon, with the ``grid`` that it is cut along and that grid's cell ``size``."""
     width, height = (
         f"array_max(flatten(rings.{axis})) - array_min(flatten(rings.{axis}))"
         for axis in ("xs", "ys")
     )
-    cells = f"greatest({CELLS_PER_VERTEX} * size(flatten(rings.xs)), {LEAST_CELLS})"
+    cells = f"{gridding.cells_per_vertex} * greatest(size(flatten(rings.xs)), {_PLAIN_VERTICES})"
     side = f"least(greatest({width}, {height}), 400D) / sqrt({cells})"
-    grid = f"int(ceil(log({COARSENING}, greatest({side} / {FINEST_CELL_DEGREES}D, 1D))))"
+    steps = f"log({gridding.coarsening}, greatest({side} / {gridding.finest_degrees}D, 1D))"
     parts = boundaries.selectExpr(
         f"{label} AS label", "shape_id", "posexplode(polygons) AS (part, rings)"
     )
-    return with_evaluated(parts, "grid", grid)
+    gridded = with_evaluated(parts, "grid", f"int(ceil({steps}))")
+    return gridded.selectExpr("*", f"{gridding.cell_size('grid')} AS size")
 
 
 def _edges_by_cell(polygons: DataFrame) -> DataFrame:
     """One row per edge and cell ``(cx, cy)`` that it passes through."""
-    size = _cell_size("grid")
 
     def height_at(column: str) -> str:
         return f"y1 + ({column} * size - x1) / (x2 - x1) * (y2 - y1)"
@@ -71,9 +87,8 @@ def _edges_by_cell(polygons: DataFrame) -> DataFrame:
         explode_edges(polygons)
         .selectExpr(
             "*",
-            f"{size} AS size",
-            f"{cell_of('x1', size)} AS first_cx",
-            f"{cell_of('x2', size)} AS last_cx",
+            f"{cell_of('x1', 'size')} AS first_cx",
+            f"{cell_of('x2', 'size')} AS last_cx",
         )
         .selectExpr("*", "explode(sequence(first_cx, last_cx)) AS cx")
         .selectExpr(
@@ -102,7 +117,7 @@ def _edges_by_cell(polygons: DataFrame) -> DataFrame:
 
 
 def _cells(edges: DataFrame) -> DataFrame:
-    """One row per cell with its ``pieces``, one for each polygon that reaches it.
+    """One row per cell: the polygons ``covering`` it whole, and ``pieces`` of those that cut it.
 
     Going south along a column, an odd number of exits passed means that the cells up to the next
     edge lie inside. All three steps work within a column, so they share one shuffle.
@@ -123,15 +138,11 @@ def _cells(edges: DataFrame) -> DataFrame:
     filled = outline.selectExpr(
         "*", "explode(sequence(IF(so_far % 2 = 1, next_cy + 1, cy), cy)) AS row"
     )
-    piece = """named_struct(
-        'label', label, 'exits_north', so_far - IF(row = cy, passed, 0),
-        'exits', IF(row = cy, exits, NULL), 'edges', IF(row = cy, edges, NULL))"""
-    return (
-        filled.groupBy("grid", "cx", "row")
-        .agg(
-            F.expr(f"collect_list({piece}) AS pieces"),
-            F.expr("sum(96 + IF(row = cy, 56 * size(edges), 0)) AS bytes"),
-        )
+    piece = "struct(label, so_far - passed AS exits_north, exits, edges)"
+    return filled.groupBy("grid", "cx", "row").agg(
+        F.expr("collect_list(IF(row != cy, label, NULL)) AS covering"),
+        F.expr(f"collect_list(IF(row = cy, {piece}, NULL)) AS pieces"),
+        F.expr("64 + sum(IF(row = cy, 96 + 56 * size(edges), 40)) AS bytes"),
     )
 
 
@@ -139,22 +150,23 @@ def _cells(edges: DataFrame) -> DataFrame:
 class BoundaryGrid:
     """Boundaries cut into cells, computed once and then joined to any number of point tables.
 
-    ``grids`` are those in use, and ``box`` is the west, south, east and north of all cells in ticks.
+    ``grids`` are those in use. ``box`` is the west, south, east and north of all cells, in ticks.
     """
 
     cells: DataFrame
+    gridding: Gridding
     grids: Sequence[int]
     box: Sequence[float]
     is_broadcast: bool
 
     @classmethod
     def build(
-        cls, boundaries: DataFrame, label: str = "area_id", broadcast_bytes: int = BROADCAST_BYTES
+        cls, boundaries: DataFrame, gridding: Gridding = Gridding(), label: str = "area_id"
     ) -> "BoundaryGrid":
         """Cut decoded boundaries into cells. ``label`` is what a lookup reports for a polygon."""
-        size = _cell_size("grid")
+        size, limit = gridding.cell_size("grid"), gridding.broadcast_megabytes * MEGABYTE
         cells, measured = settle(
-            _cells(_edges_by_cell(_gridded_polygons(boundaries, label))),
+            _cells(_edges_by_cell(_gridded_polygons(boundaries, label, gridding))),
             bytes="coalesce(sum(bytes), 0)",
             grids="collect_set(grid)",
             west=f"min(cx * {size})",
@@ -162,12 +174,14 @@ class BoundaryGrid:
             east=f"max((cx + 1) * {size})",
             north=f"max((row + 1) * {size})",
         )
-        keyed = cells.selectExpr(f"{_cell_key('grid', 'cx', 'row')} AS _cell", "pieces AS _pieces")
+        key = _cell_key("grid", "cx", "row")
+        keyed = cells.selectExpr(f"{key} AS _cell", "covering AS _covering", "pieces AS _pieces")
         return cls(
-            broadcast_within(keyed, measured["bytes"], broadcast_bytes),
+            broadcast_within(keyed, measured["bytes"], limit),
+            gridding,
             sorted(measured["grids"]) or [0],
             [measured[side] or 0.0 for side in ("west", "south", "east", "north")],
-            measured["bytes"] <= broadcast_bytes,
+            measured["bytes"] <= limit,
         )
 
     def with_labels(self, points: DataFrame) -> DataFrame:
@@ -196,7 +210,7 @@ class BoundaryGrid:
         The half sides are SQL, in ticks. An edge comes once for each cell that it shares with the
         box. Points off the map cost nothing.
         """
-        (x, y), size = point_in_ticks(), _cell_size("_grid")
+        (x, y), size = point_in_ticks(), self.gridding.cell_size("_grid")
         west, south, east, north = self.box
         return (
             points.selectExpr(
@@ -219,16 +233,16 @@ class BoundaryGrid:
     def _probe(self, points: DataFrame) -> DataFrame:
         crossings = ray_crossings("piece.edges", "_x", "_y")
         exits = "piece.exits_north + size(filter(piece.exits, y -> y > _y))"
-        inside = f"filter(_pieces, piece -> piece.edges IS NULL OR ({exits} + {crossings}) % 2 = 1)"
+        inside = f"_covering || filter(_pieces, piece -> ({exits} + {crossings}) % 2 = 1).label"
         x, y = point_in_ticks()
         rows = points.selectExpr("*", f"{x} AS _x", f"{y} AS _y")
         for grid in map(str, self.grids):
-            size = _cell_size(grid)
+            size = self.gridding.cell_size(grid)
             key = _cell_key(grid, f"floor(_x / {size})", f"floor(_y / {size})")
             rows = (
                 rows.selectExpr("*", f"{key} AS _cell")
                 .join(self.cells, "_cell", "left")
-                .selectExpr("* EXCEPT (_cell, _pieces)", f"{inside}.label AS _found{grid}")
+                .selectExpr("* EXCEPT (_cell, _covering, _pieces)", f"{inside} AS _found{grid}")
             )
         found = " || ".join(f"coalesce(_found{grid}, array())" for grid in self.grids)
         return with_evaluated(rows, "labels", found).select(*points.columns, "labels")

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 
 from pingrid import schemas
 from pingrid.execution import lookup_table, together
+from pingrid.frames import blank_to_null, conform
 from pingrid.functions.points import point_key
 from pingrid.functions.time import Calendar
 from pingrid.operators.boundaries import active_boundaries
 from pingrid.operators.classification import IS_KEPT
-from pingrid.operators.containment import BoundaryGrid
+from pingrid.operators.containment import BoundaryGrid, Gridding
 from pingrid.operators.extraction import clean_geography
 from pingrid.operators.hierarchy import PLACE_BYTES, flatten_hierarchy
-from pingrid.operators.merging import blank_to_null, conform
 from pingrid.operators.proximity import as_exact_matches, with_nearest_area
 from pingrid.vocabulary import GEOGRAPHY
 
@@ -23,9 +23,11 @@ FALLBACK_METRES = 500.0
 IS_UNRESOLVED = "coalesce(pincode, district, state) IS NULL"
 
 
-def current_grid(areas: DataFrame, shapes: DataFrame) -> BoundaryGrid:
+def current_grid(
+    areas: DataFrame, shapes: DataFrame, gridding: Gridding = Gridding()
+) -> BoundaryGrid:
     """Today's pincode boundaries, decoded and cut into cells."""
-    return BoundaryGrid.build(active_boundaries(areas, shapes))
+    return BoundaryGrid.build(active_boundaries(areas, shapes), gridding)
 
 
 def match_areas(points: DataFrame, grid: BoundaryGrid, fallback_m: float = 0) -> DataFrame:
@@ -47,11 +49,11 @@ class Atlas:
     places: DataFrame
 
     @classmethod
-    def build(cls, areas: DataFrame, shapes: DataFrame) -> "Atlas":
+    def build(cls, areas: DataFrame, shapes: DataFrame, gridding: Gridding = Gridding()) -> "Atlas":
         """Prepare the boundaries and flatten the area tree, side by side."""
         grid, places = together(
             areas.sparkSession,
-            lambda: current_grid(areas, shapes),
+            lambda: current_grid(areas, shapes, gridding),
             lambda: lookup_table(flatten_hierarchy(areas), PLACE_BYTES),
         )
         return cls(grid, places.selectExpr("area_id", "struct(pincode, district, state) AS place"))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingrid.execution import with_evaluated
+from pingrid.frames import with_evaluated
 from pingrid.functions import bodies, urls
 from pingrid.functions.points import is_valid, text_point, valid_point, wkt_point
-from pingrid.functions.text import any_case, clean_field, literal, number
+from pingrid.functions.text import any_case, clean_field, clean_name, clean_pincode, literal, number
 from pingrid.vocabulary import (
     DESTINATION_KEY,
     FAILURE_STATUSES,
@@ -25,10 +25,11 @@ def _with_query(rows: DataFrame) -> DataFrame:
 
 def explode_parameters(rows: DataFrame) -> DataFrame:
     """One row per parameter of ``request_text``: ``pos`` from 1, ``param_key``, ``param_value``."""
+    every = f"posexplode({urls.raw_parameters('_query')}) AS (_place, _param)"
     key, value = "substring_index(_param, '=', 1)", "substring(_param, instr(_param, '=') + 1)"
     return (
         _with_query(rows)
-        .selectExpr(*rows.columns, f"posexplode({urls.raw_parameters('_query')}) AS (_place, _param)")
+        .selectExpr(*rows.columns, every)
         .selectExpr(*rows.columns, "_place + 1 AS pos", f"{key} AS _key", f"{value} AS _value")
         .selectExpr(
             "* EXCEPT (_key, _value)",
@@ -127,8 +128,7 @@ def clean_geography(rows: DataFrame) -> DataFrame:
 
 def field_values(rows: DataFrame) -> DataFrame:
     """Each distinct pincode, district, state and address with its cleaned form and row count."""
-    cleaned = f"IF(field = 'pincode', {clean_field('pincode', 'raw_value')}, "
-    cleaned += f"{clean_field('address', 'raw_value')})"
+    cleaned = f"IF(field = 'pincode', {clean_pincode('raw_value')}, {clean_name('raw_value')})"
     return (
         rows.unpivot([], list(FIELDS), "field", "raw_value")
         .where("raw_value IS NOT NULL")

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingrid.execution import settle, with_evaluated
+from pingrid.execution import settle
+from pingrid.frames import tally, with_evaluated
 from pingrid.functions.points import POINT_KEY, is_valid, point_key
 from pingrid.functions.time import Calendar
 from pingrid.operators.containment import BoundaryGrid
 from pingrid.operators.enrichment import Atlas
 from pingrid.operators.proximity import IS_MISS, nearby_areas
-from pingrid.operators.quality import tally
 
 
 def count_points(rows: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def boundary_change_impact(hits: DataFrame, dated: DataFrame, calendar: Calendar
 
     All versions share one grid, so a single lookup gives both answers.
     """
-    grid = BoundaryGrid.build(dated, "struct(area_id, valid_from, valid_to)")
+    grid = BoundaryGrid.build(dated, label="struct(area_id, valid_from, valid_to)")
     points = hits.where("created_at IS NOT NULL").selectExpr(
         *point_key(), f"{calendar.day('created_at')} AS day"
     )
@@ -96,7 +96,7 @@ def fallback_radius_sweep(
 
 
 def district_flows(trips: DataFrame, atlas: Atlas) -> DataFrame:
-    """Requests per pair of districts, for rows with an ``origin_point`` and ``destination_point``."""
+    """Requests per pair of districts, from ``origin_point`` to ``destination_point``."""
     ends = with_evaluated(trips, "ends", "struct(origin_point, destination_point)")
     rows = ends.select("ends.*").dropna()
     for end in ("origin", "destination"):

@@ -6,28 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingrid.operators.skew import repeat_rows
-from pingrid.schemas import Schema
-
-
-def conform(rows: DataFrame, schema: Schema) -> DataFrame:
-    """The columns of ``schema`` in its order and types; those that the rows lack are null."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}"
-            for name, kind in schema.items()
-        )
-    )
-
-
-def blank_to_null(rows: DataFrame) -> DataFrame:
-    """The rows with null in place of every empty string."""
-    return rows.selectExpr(
-        *(
-            f"nullif({name}, '') AS {name}" if kind == "string" else name
-            for name, kind in rows.dtypes
-        )
-    )
 
 
 def missing_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:

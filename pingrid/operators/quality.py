@@ -1,11 +1,9 @@
 """Figures that show where rows, locations and responses get lost on the way to the reports."""
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pingrid.execution import settle
+from pingrid.frames import tally
 from pingrid.functions.points import POINT_KEY
 from pingrid.functions.time import Calendar
 from pingrid.operators.classification import DISPOSITION_COUNTS, IS_KEPT
@@ -28,11 +26,6 @@ MATCH_COUNTS = {
 }
 
 
-def tally(rows: DataFrame, by: Sequence[str], figures: Mapping[str, str]) -> DataFrame:
-    """One row per group, with a column for each named aggregate."""
-    return rows.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in figures.items()))
-
-
 def disposition_counts(classified: DataFrame) -> DataFrame:
     """Kept and dropped rows per endpoint."""
     on_error = f"count_if({IS_KEPT} AND was_error)"
@@ -74,7 +67,9 @@ def pincode_agreement(located: DataFrame) -> DataFrame:
     return tally(located, ["api_type"], {name: f"count_if({test})" for name, test in cases.items()})
 
 
-def window_summaries(classified: DataFrame, submissions: DataFrame, calendar: Calendar) -> DataFrame:
+def window_summaries(
+    classified: DataFrame, submissions: DataFrame, calendar: Calendar
+) -> DataFrame:
     """The dispositions and the number of located submissions of every load window."""
     forms = submissions.selectExpr("server_created_at AS created_at", "'submission' AS disposition")
     events = classified.select(forms.columns).union(forms).where("created_at IS NOT NULL")
@@ -141,10 +136,10 @@ def daily_volume_anomalies(requests: DataFrame, calendar: Calendar, factor: int
     )
     every_day = f"explode(sequence({seen['first']}, {seen['last']})) AS day"
     silent = daily.select("api_type").distinct().selectExpr("api_type", every_day, "0L AS count")
-    week_before = "OVER (PARTITION BY api_type ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)"
+    week_before = "PARTITION BY api_type ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING"
     return (
         tally(daily.union(silent), ["api_type", "day"], {"request_count": "sum(count)"})
-        .selectExpr("*", f"sort_array(collect_list(request_count) {week_before}) AS week")
+        .selectExpr("*", f"sort_array(collect_list(request_count) OVER ({week_before})) AS week")
         .where("size(week) = 7")
         .selectExpr(
             "api_type",

@@ -7,7 +7,7 @@ places, and no longer grows with traffic.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingrid.execution import with_evaluated
+from pingrid.frames import with_evaluated
 from pingrid.functions.text import is_report_name, literal, report_pincode
 from pingrid.functions.time import Calendar
 from pingrid.vocabulary import GEOGRAPHY
@@ -50,7 +50,7 @@ def monthly_counts(hits: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def assign_segments(rows: DataFrame, segments: DataFrame) -> DataFrame:
-    """Each row once per ``report``: the overall one, and each segment listing its unit or tenant."""
+    """Each row once per ``report``: overall, and every segment that lists its unit or tenant."""
     members = """coalesce(transform(bunit_ids, id -> 'unit ' || id), array())
               || coalesce(transform(tenant_ids, id -> 'tenant ' || id), array())"""
     listing = (

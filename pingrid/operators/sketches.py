@@ -5,9 +5,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pingrid.frames import tally
 from pingrid.functions.points import is_valid, microdegrees
 from pingrid.functions.time import Calendar
-from pingrid.operators.quality import tally
 from pingrid.operators.reports import reportable_rows
 
 # A rounded point as one number: latitude in the high half, longitude made positive in the low.

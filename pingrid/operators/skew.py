@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 
 from pingrid.execution import MEGABYTE, estimated_bytes, together
 
+# How often the sample is expected to hold a key that is just heavy enough to be split.
+SIGHTINGS = 20
+
 
 @dataclass(frozen=True)
 class Salting:
-    """When a key counts as hot. At most ``1 / share`` keys can, which bounds what is collected.
+    """Which keys are split: of those with ``min_rows`` rows, the ``max_keys`` heaviest.
 
-    An input below ``min_bytes`` is not examined, as even all of it would not burden one task.
+    All others are joined plainly. An input below ``min_bytes`` is not examined, as even all of it
+    would not burden one task.
     """
 
-    share: float = 0.001
     min_rows: int = 20_000
+    max_keys: int = 1_000
     min_bytes: int = 8 * MEGABYTE
 
 
@@ -30,15 +34,13 @@ def _key_hash(keys: Sequence[str]) -> str:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], salting: Salting = Salting()) -> list[int]:
-    """Hashes of the keys that hold a large share of the rows, judged by a sample of the keys."""
+    """Hashes of the heaviest keys, judged by a sample of the key columns."""
     if estimated_bytes(rows) < salting.min_bytes:
         return []
-    rate = min(1.0, 20 / salting.min_rows)
+    rate = min(1.0, SIGHTINGS / salting.min_rows)
     sample = rows.selectExpr(f"{_key_hash(keys)} AS key").sample(rate, seed=0)
-    most = round(1 / salting.share)
-    top, total = sample.selectExpr(f"approx_top_k(key, {most}, {10 * most})", "count(*)").first()
-    least = max(total * salting.share, salting.min_rows * rate)
-    return [key for key, count in top if count >= least]
+    heavy = sample.groupBy("key").count().where(f"count >= {salting.min_rows * rate}")
+    return [row.key for row in heavy.orderBy(F.desc("count"), "key").take(salting.max_keys)]
 
 
 def _is_among(keys: Sequence[str], hashes: Sequence[int]) -> str:
@@ -85,7 +87,7 @@ class HotKeys:
         return cls(keys, on_left, on_right)
 
     def join(self, left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:
-        """A left or inner join of the rows that were examined, which may have gained columns since."""
+        """A left or inner join of the examined rows, which may have gained columns since."""
         right, on = _with_key(right, self.keys), list(self.keys)
         if self.right:
             right, left = _salted(right, left, _is_among(self.keys, self.right), "_right_salt")

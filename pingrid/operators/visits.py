@@ -50,7 +50,7 @@ def partial_visits(sessions: DataFrame, pause: timedelta = LONGEST_PAUSE) -> Dat
 
 
 def unite_visits(parts: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
-    """Unite the visits of a session, partial or whole, that overlap or are at most ``pause`` apart."""
+    """Unite a session's visits, partial or whole, that overlap or are at most ``pause`` apart."""
     in_order = "PARTITION BY session_id ORDER BY started_at, first_id ROWS"
     reached = f"max(ended_at) OVER ({in_order} BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     is_new = f"unix_micros(started_at) - unix_micros({reached}) > {pause // MICROSECOND}"

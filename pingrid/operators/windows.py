@@ -6,7 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingrid.execution import literal_rows, lookup_table, settle
+from pingrid.execution import lookup_table, settle
+from pingrid.frames import literal_rows
 from pingrid.functions.text import literal
 from pingrid.functions.time import SECONDS_PER_DAY, Calendar, epoch_day, from_micros, instant
 from pingrid.operators.merging import latest_per_key

@@ -7,14 +7,14 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from pingrid import schemas
-from pingrid.execution import literal_rows, spread, together
+from pingrid.execution import spread, together
+from pingrid.frames import conform, literal_rows
 from pingrid.functions.time import Span
 from pingrid.operators import activity, enrichment
 from pingrid.operators.classification import classify_activity
-from pingrid.operators.containment import BoundaryGrid
+from pingrid.operators.containment import BoundaryGrid, Gridding
 from pingrid.operators.enrichment import FALLBACK_METRES, Atlas
 from pingrid.operators.extraction import text_points
-from pingrid.operators.merging import conform
 from pingrid.sources import Inputs
 
 Prepared = TypeVar("Prepared", BoundaryGrid, Atlas)
@@ -23,9 +23,12 @@ Prepared = TypeVar("Prepared", BoundaryGrid, Atlas)
 class Dataflow:
     """Each method covers one span of event time, or all time. The map is prepared only once."""
 
-    def __init__(self, inputs: Inputs, fallback_m: float = FALLBACK_METRES) -> None:
+    def __init__(
+        self, inputs: Inputs, fallback_m: float = FALLBACK_METRES, gridding: Gridding = Gridding()
+    ) -> None:
         self.inputs = inputs
         self.fallback_m = fallback_m
+        self._gridding = gridding
         self._built: dict[Callable, BoundaryGrid | Atlas] = {}
         self._preparing = Lock()
 
@@ -48,10 +51,10 @@ class Dataflow:
         """The areas and their shapes."""
         return self.inputs.open("admin_areas", "area_geoms")
 
-    def _prepared(self, build: Callable[[DataFrame, DataFrame], Prepared]) -> Prepared:
+    def _prepared(self, build: Callable[[DataFrame, DataFrame, Gridding], Prepared]) -> Prepared:
         with self._preparing:
             if build not in self._built:
-                self._built[build] = build(*self.map_tables())
+                self._built[build] = build(*self.map_tables(), self._gridding)
             return self._built[build]
 
     def requests(self, span: Span | None = None) -> DataFrame:

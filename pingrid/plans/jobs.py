@@ -1,4 +1,4 @@
-"""The jobs that a scheduler or an operator starts. Each ends in a summary, whether or not it works."""
+"""The jobs that a scheduler or an operator starts. Each ends in a summary, even on failure."""
 
 import logging
 import time
@@ -8,7 +8,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from pingrid.execution import literal_rows, together
+from pingrid.execution import together
+from pingrid.frames import literal_rows
 from pingrid.functions.time import Span, extent
 from pingrid.operators.classification import DISPOSITIONS
 from pingrid.operators.reports import OVERALL
@@ -38,7 +39,7 @@ class NoSuccessfulWindow(LookupError):
 
 
 class _Run:
-    """A run under way, which notes the figures of its stages and the stage that an error came from."""
+    """A run under way. It notes each stage's figures, and which stage an error came from."""
 
     def __init__(self, job_name: str, command: str) -> None:
         self.summary = RunSummary(job_name, command, datetime.now(UTC))
@@ -92,7 +93,8 @@ class Jobs:
     def stages(self) -> Stages:
         """The stages over the sources as they are now."""
         inputs = Inputs(self.warehouse.spark, self.settings.sources)
-        return Stages(Dataflow(inputs, self.settings.fallback_metres), self.warehouse)
+        flow = Dataflow(inputs, self.settings.fallback_metres, self.settings.grid)
+        return Stages(flow, self.warehouse)
 
     def next_window(self, now: datetime) -> Window:
         """The window to load next, whether or not it has ended."""
@@ -105,14 +107,14 @@ class Jobs:
         return Window(Span(start, start + calendar.window_length))
 
     def run_next_window(self, now: datetime | None = None) -> RunSummary | None:
-        """Load the next window and refresh its reports; do nothing if it has not ended by ``now``."""
+        """Load the next window and refresh its reports, provided it has ended by ``now``."""
         due = self._due_windows("run", now)
         return self._load("run", self.stages(), due[:1]) if due else None
 
     def catch_up(self, now: datetime | None = None) -> list[RunSummary]:
         """Load every window that has ended by ``now``.
 
-        Responses are matched without a time limit, so each load scans all of them. Taking several
+        Responses are matched without a time limit, so each load scans all their ids. Taking several
         windows per pass shares that scan, and the refresh of the reports, among them.
         """
         due, size = self._due_windows("catch-up", now), self.settings.windows_per_pass

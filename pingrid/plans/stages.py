@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import compress
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +15,7 @@ from pingrid.operators.quality import COMPLETENESS_COUNTS, MATCH_COUNTS
 from pingrid.operators.reports import monthly_report
 from pingrid.operators.windows import expired_months
 from pingrid.plans.dataflow import Dataflow
-from pingrid.sinks import Warehouse
+from pingrid.sinks import Table, Warehouse
 from pingrid.sinks.merges import insert_missing
 from pingrid.sinks.reports import Published, publish_reports, withdraw_reports
 
@@ -33,14 +34,22 @@ class Stages:
         self.flow = flow
         self.warehouse = warehouse
 
-    def import_history(self, sources: Sequence[str] = tuple(HISTORY)) -> None:
-        """Take over the hits, submissions and ledger of an earlier system, each at most once."""
+    def import_history(self, sources: Sequence[str] = tuple(HISTORY)) -> list[str]:
+        """Take over the hits, submissions and ledger of an earlier system, each at most once.
 
-        def take_over(source: str) -> None:
-            table = self.warehouse.tables[HISTORY[source]]
-            table.append(self.flow.inputs[source], name=f"import of {source}")
+        That system may not have made all three tables. Returns the sources that exist.
+        """
+
+        def take_over(source: str) -> bool:
+            rows = self.flow.inputs.if_present(source)
+            if rows is None:
+                log.warning("There is no %s to import", source)
+            else:
+                self.warehouse.tables[HISTORY[source]].append(rows, name=f"import of {source}")
+            return rows is not None
 
-        together(self.warehouse.spark, *(partial(take_over, source) for source in sources))
+        imports = (partial(take_over, source) for source in sources)
+        return list(compress(sources, together(self.warehouse.spark, *imports)))
 
     def load_logs(self, windows: Sequence[Span] = ()) -> Mapping:
         """Replace the hits, rejects and unresolved rows of consecutive windows, in one pass.
@@ -60,11 +69,12 @@ class Stages:
             last_ids=f"CAST(array({last_ids}) AS array<bigint>)",
         )
         outputs = self.activity_outputs(enriched).items()
-        together(self.warehouse.spark, *(partial(table.replace, rows, span) for table, rows in outputs))
+        writes = (partial(table.replace, rows, span) for table, rows in outputs)
+        together(self.warehouse.spark, *writes)
         log.info("Loaded the logs of %s: %s", span or "all time", figures)
         return figures
 
-    def activity_outputs(self, enriched: DataFrame) -> dict:
+    def activity_outputs(self, enriched: DataFrame) -> dict[Table, DataFrame]:
         """The tables that enriched activity goes to, with the rows for each."""
         warehouse = self.warehouse
         return {

@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from pingrid.execution import scratch_folder
 from pingrid.functions.time import Calendar
 from pingrid.plans import Jobs
 from pingrid.settings import Settings
+from pingrid.sinks import Table
 from pingrid.sources import Inputs, folder_sources
 
 CALENDAR = Calendar()
@@ -21,6 +22,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Inputs.from_folder(spark, data_dir)[name]
 
 
+def row_count(table: Table) -> Column:
+    """The number of rows that a table has at this moment, as a column."""
+    return table.read().selectExpr("count(*)").scalar()
+
+
 def scratch_jobs(spark: SparkSession, data_dir: str, *history: str) -> Jobs:
     """The jobs over the folder, with a new warehouse that starts from the ``history`` tables."""
     jobs = Jobs(spark, Settings(folder_sources(data_dir), scratch_folder(spark, "warehouse")))

@@ -23,7 +23,8 @@ def window_start(time: str) -> str:
 
 def valid(latitude: str, longitude: str) -> str:
     """Whether a point is on the globe and has no zero axis."""
-    return f"(abs({latitude}) <= 90 AND abs({longitude}) <= 180 AND 0 NOT IN ({latitude}, {longitude}))"
+    on_globe = f"abs({latitude}) <= 90 AND abs({longitude}) <= 180"
+    return f"({on_globe} AND 0 NOT IN ({latitude}, {longitude}))"
 
 
 def trimmed(text: str) -> str:

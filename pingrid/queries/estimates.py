@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pingrid.execution import settle
 from pingrid.functions.time import instant
-from pingrid.operators import models, sketches
+from pingrid.operators import centres, districts, forecast, sketches
 from pingrid.operators.activity import attach_responses
 from pingrid.operators.map_review import count_points
 from pingrid.plans import Dataflow
@@ -16,7 +16,7 @@ from pingrid.queries.spatial import matched_hits
 
 log = logging.getLogger(__name__)
 
-# Unless told otherwise, the models learn from the hits before these times and are judged on the rest.
+# By default, the models learn from the hits before these times and are judged on the rest.
 DISTRICT_HOLDOUT = datetime.fromisoformat("2026-10-01T00:00+05:30")
 FORECAST_START = date(2026, 10, 7)
 
@@ -41,7 +41,7 @@ def approx_hot_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty centres of the demand on the map, regardless of administrative borders."""
     matched = matched_hits(Dataflow.from_folder(spark, data_dir))
-    return models.demand_centres(matched.where("area_id IS NOT NULL"))
+    return centres.demand_centres(matched.where("area_id IS NOT NULL"))
 
 
 def predict_district(
@@ -53,9 +53,11 @@ def predict_district(
     """
     hits = Dataflow.from_folder(spark, data_dir).stored_hits()
     earlier, later = (hits.where(f"created_at {side} {instant(holdout)}") for side in ("<", ">="))
-    model = models.learn_districts(models.labelled_points(earlier, CALENDAR))
-    predictions, _ = settle(models.predict_districts(count_points(later), model))
-    accuracy = models.prediction_accuracy(predictions, models.labelled_points(later, CALENDAR))
+    model = districts.learn_districts(districts.labelled_points(earlier, CALENDAR))
+    predictions, _ = settle(districts.predict_districts(count_points(later), model))
+    accuracy = districts.prediction_accuracy(
+        predictions, districts.labelled_points(later, CALENDAR)
+    )
     log.info("District accuracy on the labelled hits from %s on: %s", holdout, accuracy)
     return predictions
 
@@ -65,4 +67,4 @@ def forecast_state_hits(
 ) -> DataFrame:
     """Each state's daily hits for two weeks from ``start``, forecast beside the actual ones."""
     hits = Dataflow.from_folder(spark, data_dir).stored_hits()
-    return models.forecast_state_hits(hits, CALENDAR, start)
+    return forecast.forecast_state_hits(hits, CALENDAR, start)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pingrid.execution import spread, with_evaluated
+from pingrid.execution import spread
+from pingrid.frames import with_evaluated
 from pingrid.functions.urls import REQUEST_TEXT, is_directions_url
 from pingrid.operators import extraction
 from pingrid.queries.context import read

@@ -3,17 +3,16 @@
 from pingrid.queries.context_sql import LOCATED_SUBMISSIONS, PLACEHOLDERS, SPACE, trimmed, utc
 
 _NUMBER = r"([-+]?\d*\.?\d+(?:e[-+]?\d+)?)"
+_POINT = rf"(?i)point{SPACE}*\({SPACE}*{_NUMBER}{SPACE}+{_NUMBER}{SPACE}*\)"
 
 TEXT_POINTS = f"""
 SELECT survey_id, {utc("server_created_at")} AS server_created_at, latitude, longitude
 FROM {LOCATED_SUBMISSIONS}"""
 
-WKT_POINTS = rf"""
+WKT_POINTS = f"""
 SELECT requestid, {utc("created_at")} AS created_at,
        TRY_CAST(found.y AS DOUBLE) AS latitude, TRY_CAST(found.x AS DOUBLE) AS longitude
-FROM (SELECT *, regexp_extract(data, '(?i)point{SPACE}*\({SPACE}*{_NUMBER}{SPACE}+{_NUMBER}{SPACE}*\)',
-                               ['x', 'y']) AS found
-      FROM response_logs)
+FROM (SELECT *, regexp_extract(data, '{_POINT}', ['x', 'y']) AS found FROM response_logs)
 WHERE found.x <> ''"""
 
 NORMALIZE_GEO_FIELDS = rf"""
@@ -23,5 +22,6 @@ SELECT field, raw_value,
        END AS clean_value,
        count(*) AS row_count
 FROM (SELECT field, raw_value, {trimmed("raw_value")} AS core
-      FROM (UNPIVOT stored_hits ON pincode, district, state, address INTO NAME field VALUE raw_value))
+      FROM (UNPIVOT stored_hits ON pincode, district, state, address
+            INTO NAME field VALUE raw_value))
 GROUP BY ALL"""

@@ -7,15 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pingrid import schemas
-from pingrid.execution import scratch_folder, spread, together
-from pingrid.functions.time import Span, instant
+from pingrid.execution import scratch_folder, settle, spread, together
+from pingrid.functions.time import Span, from_micros, instant
 from pingrid.operators import enrichment
 from pingrid.operators.classification import DISPOSITIONS
 from pingrid.operators.windows import WINDOW_KEY, count_in_windows
 from pingrid.plans import Dataflow
 from pingrid.plans.jobs import NoSuccessfulWindow
 from pingrid.plans.stages import HISTORY
-from pingrid.queries.context import AS_OF, CALENDAR, read, scratch_jobs
+from pingrid.queries.context import AS_OF, CALENDAR, read, row_count, scratch_jobs
 from pingrid.queries.reports import monthly_report
 from pingrid.sinks import Layout, Table, merges
 from pingrid.sinks.reports import publish_reports
@@ -66,7 +66,7 @@ def run_next_window(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -
         "status",
         *DISPOSITIONS,
         "submission_rows",
-        *(table.read().selectExpr("count(*)").scalar().alias(name) for name, table in sizes.items()),
+        *(row_count(table).alias(name) for name, table in sizes.items()),
         "duration_seconds",
         "report_path",
     )
@@ -123,10 +123,17 @@ def retain_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids of the dropped log rows, quarantined by reason and load window."""
+    """The ids of the dropped log rows by reason and load window, with the last window rewritten."""
     stages = scratch_jobs(spark, data_dir).stages()
-    stages.warehouse.rejects.replace(enrichment.rejects_of(stages.flow.classified(), CALENDAR))
-    return stages.warehouse.rejects.read().drop("created_at")
+    quarantine = stages.warehouse.rejects
+    rejects, seen = settle(
+        enrichment.rejects_of(stages.flow.classified(), CALENDAR),
+        latest="coalesce(max(unix_micros(window_start)), 0)",
+    )
+    quarantine.replace(rejects)
+    start = from_micros(seen["latest"])
+    quarantine.replace(rejects, Span(start, start + CALENDAR.window_length))
+    return quarantine.read().drop("created_at")
 
 
 def write_unresolved(spark: SparkSession, data_dir: str) -> DataFrame:

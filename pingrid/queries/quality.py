@@ -33,7 +33,7 @@ def orphan_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def response_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per endpoint, the requests with no response, several, or one that came too late to be loaded."""
+    """Per endpoint, the requests with no response, several, or one after their window's end."""
     flow = Dataflow.from_folder(spark, data_dir)
     return quality.response_coverage(flow.requests(), flow.inputs["response_logs"], CALENDAR)
 

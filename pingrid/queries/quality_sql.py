@@ -19,7 +19,8 @@ SELECT api_type, count(*) AS request_rows, count(*) FILTER (answers = 0) AS unan
        count(*) FILTER (answers = 1) AS single_rows, count(*) FILTER (answers > 1) AS multiple_rows,
        CAST(sum(greatest(answers, 1)) AS BIGINT) AS pair_rows, count(*) FILTER (late) AS late_rows
 FROM (SELECT id, api_type, count(a.requestid) AS answers,
-             bool_or({utc("a.created_at")} >= {window_start("q.created_at")} + INTERVAL 3 DAY) AS late
+             bool_or({utc("a.created_at")} >= {window_start("q.created_at")} + INTERVAL 3 DAY)
+                 AS late
       FROM {LISTED_REQUESTS} q LEFT JOIN response_logs a ON a.requestid = q.requestid GROUP BY ALL)
 GROUP BY ALL"""
 
@@ -31,7 +32,8 @@ calendar AS (
                 AS DATE) AS day
     FROM (SELECT DISTINCT api_type FROM logged)),
 compared AS (
-    SELECT api_type, day, count(id) AS request_count, quantile_disc(count(id), 0.5) OVER w AS baseline
+    SELECT api_type, day, count(id) AS request_count,
+           quantile_disc(count(id), 0.5) OVER w AS baseline
     FROM calendar LEFT JOIN logged USING (api_type, day) GROUP BY api_type, day
     WINDOW w AS (PARTITION BY api_type ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
     QUALIFY count(*) OVER w = 7)

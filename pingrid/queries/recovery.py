@@ -10,7 +10,7 @@ from pingrid.execution import scratch_folder
 from pingrid.operators.classification import DISPOSITIONS
 from pingrid.operators.windows import RUNNING, SUCCESS, WINDOW_KEY
 from pingrid.plans import Jobs
-from pingrid.queries.context import AS_OF, scratch_jobs
+from pingrid.queries.context import AS_OF, row_count, scratch_jobs
 from pingrid.sinks import Warehouse
 from pingrid.sources import Source
 
@@ -49,7 +49,7 @@ def _state_after(attempt: int, warehouse: Warehouse) -> DataFrame:
             "failed_stage",
             "failure_message",
             *DISPOSITIONS,
-            *(t.read().selectExpr("count(*)").scalar().alias(name) for name, t in sizes.items()),
+            *(row_count(table).alias(name) for name, table in sizes.items()),
         )
     )
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pingrid.frames import tally
 from pingrid.operators import reports, usage
-from pingrid.operators.quality import tally
 from pingrid.plans import Dataflow
 from pingrid.queries.context import CALENDAR
 

@@ -63,7 +63,8 @@ FROM (SELECT coalesce(h.month, s.month) AS month, coalesce(h.report, 'overall')
                   THEN coalesce(s.submission_count, 0) END AS submission_count
       FROM ({ROLLUP_HITS}) h FULL JOIN (SELECT *, 'overall' AS report FROM ({ROLLUP_SUBMISSIONS})) s
         ON h.month = s.month AND h.report = s.report AND h.state = s.state
-       AND h.district IS NOT DISTINCT FROM s.district AND h.pincode IS NOT DISTINCT FROM s.pincode)"""
+       AND h.district IS NOT DISTINCT FROM s.district
+       AND h.pincode IS NOT DISTINCT FROM s.pincode)"""
 
 REPORT_EXCLUSIONS = f"""
 SELECT 'hits' AS source, month, outcome, count(*) AS row_count FROM {_JUDGED_HITS} GROUP BY ALL
@@ -72,7 +73,7 @@ SELECT 'submissions', month, outcome, count(*) FROM {_JUDGED_SUBMISSIONS} GROUP
 
 TOP_PINCODES = f"""
 SELECT month, report, state,
-       CAST(row_number() OVER (w ORDER BY hit_count DESC, pincode, district) AS INTEGER) AS position,
+       CAST(row_number() OVER (w ORDER BY hit_count DESC, pincode, district) AS INT) AS position,
        pincode, district, hit_count, hit_count / sum(hit_count) OVER w AS state_share
 FROM ({ROLLUP_HITS}) WHERE level = 'pincode'
 WINDOW w AS (PARTITION BY month, report, state) QUALIFY position <= 5"""
@@ -88,7 +89,8 @@ WHERE month IN (SELECT month FROM later INTERSECT SELECT month FROM earlier)"""
 
 CUSTOMER_USAGE = f"""
 SELECT month, bunit_id, count(*) AS hit_count, count(DISTINCT api_type) AS api_count,
-       count(DISTINCT pincode) AS pincode_count, count(DISTINCT (district, state)) AS district_count,
+       count(DISTINCT pincode) AS pincode_count,
+       count(DISTINCT (district, state)) AS district_count,
        first(state ORDER BY in_state DESC, state) AS top_state, max(in_state) AS top_state_hits
 FROM (SELECT *, count(*) OVER (PARTITION BY month, bunit_id, state) AS in_state FROM {_HITS})
 GROUP BY ALL"""

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pingrid.execution import spread
 from pingrid.functions.points import POINT_KEY, is_valid, point_key
 from pingrid.functions.urls import is_directions_url
-from pingrid.operators import boundaries, gaps, map_review, quality
-from pingrid.operators.containment import BoundaryGrid
-from pingrid.operators.enrichment import match_areas
+from pingrid.operators import boundaries, drafts, gaps, map_review, quality
+from pingrid.operators.containment import BoundaryGrid, Gridding
+from pingrid.operators.enrichment import current_grid, match_areas
 from pingrid.operators.extraction import read_urls
 from pingrid.plans import Dataflow
 from pingrid.queries.context import CALENDAR
@@ -55,7 +55,7 @@ def lookup_distinct_points(spark: SparkSession, data_dir: str) -> DataFrame:
     Every distinct rounded point is looked up once and the answer is joined back to its rows.
     """
     flow = Dataflow.from_folder(spark, data_dir)
-    grid = BoundaryGrid.build(boundaries.active_boundaries(*flow.map_tables()), broadcast_bytes=0)
+    grid = current_grid(*flow.map_tables(), Gridding(broadcast_megabytes=0))
     hits = flow.stored_hits().selectExpr("created_at", "latitude", "longitude", *point_key())
     return grid.with_area(hits).drop(*POINT_KEY)
 
@@ -122,7 +122,7 @@ def coverage_gap_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def propose_missing_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draft outlines for the pincode areas without a boundary, from the hits that carry their code."""
+    """Draft outlines for the pincode areas without a boundary, from hits with their code."""
     flow = Dataflow.from_folder(spark, data_dir)
     drawn = boundaries.active_boundaries(*flow.map_tables())
-    return gaps.propose_boundaries(flow.stored_hits(), flow.atlas, drawn)
+    return drafts.propose_boundaries(flow.stored_hits(), flow.atlas, drawn)

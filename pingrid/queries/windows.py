@@ -5,8 +5,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pingrid.frames import tally
 from pingrid.operators import windows
-from pingrid.operators.quality import tally
 from pingrid.operators.windows import WINDOW_KEY
 from pingrid.plans import Dataflow
 from pingrid.queries.context import AS_OF, CALENDAR, read

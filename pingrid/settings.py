@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pingrid.functions.time import Calendar
+from pingrid.operators.containment import Gridding
 from pingrid.operators.enrichment import FALLBACK_METRES
 from pingrid.sources import Source, folder_sources
 from pingrid.sources.inputs import SCHEMAS
@@ -27,6 +28,7 @@ class Settings:
     warehouse: str
     job_name: str = DEFAULT_JOB
     calendar: Calendar = Calendar()
+    grid: Gridding = Gridding()
     start_at_first_request: bool = False
     windows_per_pass: int = 10
     fallback_metres: float = FALLBACK_METRES
@@ -44,20 +46,28 @@ class Settings:
 
     @classmethod
     def from_toml(cls, text: str) -> "Settings":
-        """Read settings; ``${NAME}`` or ``${NAME:-default}`` in a value is an environment variable."""
+        """Read settings. ``${NAME}`` and ``${NAME:-default}`` stand for environment variables."""
         try:
             given = _with_environment(tomllib.loads(text))
-            folder = given.pop("source_folder", None)
-            sources = folder_sources(folder) if folder else {}
-            for name, described in given.pop("sources", {}).items():
-                in_folder = name in sources and "table" not in described
-                sources[name] = Source(**({"path": sources[name].path} if in_folder else {}) | described)
-            calendar = Calendar(**given.pop("calendar", {}))
-            return cls(sources, calendar=calendar, **given)
+            return cls(
+                _sources(given.pop("source_folder", None), given.pop("sources", {})),
+                calendar=Calendar(**given.pop("calendar", {})),
+                grid=Gridding(**given.pop("grid", {})),
+                **given,
+            )
         except (AttributeError, KeyError, TypeError, ValueError) as error:
             raise SettingsError(f"Invalid settings: {error}") from error
 
 
+def _sources(folder: str | None, described: Mapping[str, dict]) -> dict[str, Source]:
+    """The folder's sources, amended by those that the settings describe."""
+    sources = folder_sources(folder) if folder else {}
+    for name, own in described.items():
+        usual = {"path": sources[name].path} if name in sources and "table" not in own else {}
+        sources[name] = Source(**usual | own)
+    return sources
+
+
 def _variable(mention: re.Match) -> str:
     value = os.environ.get(mention["name"], mention["default"])
     if value is None:

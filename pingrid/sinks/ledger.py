@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from pingrid import schemas
-from pingrid.execution import literal_rows
+from pingrid.frames import literal_rows
 from pingrid.functions.text import literal
 from pingrid.functions.time import Span, from_micros
 from pingrid.operators.merging import latest_per_key

@@ -5,14 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pingrid.execution import scratch_folder
+from pingrid.frames import blank_to_null, conform
 from pingrid.functions.time import Span
-from pingrid.operators.merging import (
-    as_changes,
-    blank_to_null,
-    conform,
-    fold_changes,
-    missing_rows,
-)
+from pingrid.operators.merging import as_changes, fold_changes, missing_rows
 from pingrid.schemas import Schema, ddl
 from pingrid.sinks.table import LOSSLESS_CSV, Layout, Table
 
@@ -29,7 +24,7 @@ def stage_hits(hits: DataFrame, schema: Schema, folder: str) -> None:
 
 
 def load_staged(table: Table, folder: str, batch: str) -> None:
-    """Load a folder of CSV files once per ``batch`` name. One malformed row fails the whole load."""
+    """Load a folder of CSV files once per ``batch`` name. A malformed row fails the load."""
     reader = table.spark.read.schema(ddl(table.layout.schema)).options(**LOSSLESS_CSV)
     table.append(reader.option("enforceSchema", False).csv(folder), name=batch)
 

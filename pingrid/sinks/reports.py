@@ -7,8 +7,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from pingrid.execution import literal_rows
 from pingrid.files import Folder
+from pingrid.frames import literal_rows
 from pingrid.functions.time import Span
 from pingrid.sinks.table import Table
 

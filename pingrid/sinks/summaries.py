@@ -56,7 +56,8 @@ class RunSummary:
     def to_json(self) -> str:
         """All fields, and under ``text`` a line for chat services to show."""
         outcome = f"{self.status} in {self.failed_stage}" if self.failed_stage else self.status
-        text = f"{self.job_name} {self.command}, {self.window_start} to {self.window_end}: {outcome}"
+        window = f", {self.window_start} to {self.window_end}" if self.window_start else ""
+        text = f"{self.job_name} {self.command}{window}: {outcome}"
         return json.dumps({"text": text} | vars(self), default=datetime.isoformat)
 
 

@@ -11,6 +11,7 @@ Readers go by the records. A load that replaces a time range hides the earlier r
 and leaves their files alone. Each table should have one writer at a time.
 """
 
+import hashlib
 import json
 import uuid
 from collections import defaultdict
@@ -21,10 +22,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingrid.execution import literal_rows
 from pingrid.files import Folder
+from pingrid.frames import conform, literal_rows
 from pingrid.functions.time import MICROSECOND, Calendar, Span, instant, merge_spans
-from pingrid.operators.merging import conform
 from pingrid.schemas import Schema, ddl
 
 # CSV that keeps line breaks, quotes, backslashes, outer white space and microseconds.
@@ -52,8 +52,9 @@ class Layout:
     """How a table is filed.
 
     ``time`` is SQL for a row's event time; a table that has one gets a folder per month.
-    ``folders`` names further levels and the SQL for each, which must not be null. The rows of a ``sparse`` table are few
-    compared with the input, and are gathered by folder so that not every task writes tiny files.
+    ``folders`` names further levels and the SQL for each, which must not be null. The rows of a
+    ``sparse`` table are few compared with the input, and are gathered by folder so that not every
+    task writes tiny files.
     """
 
     schema: Schema
@@ -85,6 +86,11 @@ class Load:
         return cls(**record | {"spans": [Span.parse(*bounds) for bounds in record["spans"]]})
 
 
+def _ending(name: str | None) -> str:
+    """How a record's file name ends, so that a named load is found without reading any record."""
+    return f".{hashlib.sha256(name.encode()).hexdigest()[:32]}.json" if name else ".json"
+
+
 class Table:
     """A table in a folder. Until its first load it reads as empty."""
 
@@ -115,27 +121,24 @@ class Table:
 
     def append(self, rows: DataFrame, *, name: str | None = None, span: Span | None = None) -> None:
         """Add rows, unless a load of that ``name`` is there. Give their ``span`` if it is known."""
-        if name is None or not self.has(name):
+        if not (name and self.has(name)):
             self._write(rows, name, [span] if span else [], replaces=False)
 
     def replace(self, rows: DataFrame, *spans: Span | None, name: str | None = None) -> Load:
         """Make these, even if there are none, the rows of the spans or else of the whole table."""
         return self._write(rows, name, merge_spans(filter(None, spans)), replaces=True)
 
+    def compact(self, span: Span | None = None) -> None:
+        """Rewrite the current rows as one load of large files, as after many small batches."""
+        self.replace(self.read(span).hint("rebalance"), span)
+
     def has(self, name: str) -> bool:
         """Whether a load of that name was completed."""
-        return any(load.name == name for load in self.loads())
+        return bool(self._records().names(f"*{_ending(name)}"))
 
     def loads(self) -> list[Load]:
-        """The completed loads, oldest first. Columns may have been added since, but not changed."""
-        records = self._records()
-        names = records.names("*.json")
-        for name in set(names) - set(self._known):
-            load = Load.from_json(records.read(name))
-            if lost := load.schema.items() - self.layout.schema.items():
-                raise ValueError(f"{self.path} holds columns that its layout lacks: {sorted(lost)}")
-            self._known[name] = load
-        return [self._known[name] for name in names]
+        """The completed loads, oldest first."""
+        return list(self._newest_first())[::-1]
 
     def folder_of(self, load: Load) -> str:
         """Where a load's files are."""
@@ -149,10 +152,20 @@ class Table:
     def _records(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_loads")
 
+    def _newest_first(self) -> Iterator[Load]:
+        """Records are read once, and only as far back as needed."""
+        records = self._records()
+        for name in reversed(records.names("*.json")):
+            if name not in self._known:
+                self._known[name] = Load.from_json(records.read(name))
+            if lost := self._known[name].schema.items() - self.layout.schema.items():
+                raise ValueError(f"{self.path} may gain columns, but not lose {sorted(lost)}")
+            yield self._known[name]
+
     def _visible_loads(self, wanted: Span | None) -> Iterator[tuple[Load, tuple[Span, ...]]]:
         """The loads that may hold current rows, each with the spans that later loads hide."""
         replaced: list[Span] = []
-        for load in reversed(self.loads()):
+        for load in self._newest_first():
             remaining = [
                 span
                 for span in load.spans
@@ -177,9 +190,10 @@ class Table:
             # Spark files an empty text under the same folder name as null.
             rows = rows.fillna("", in_names)
         if wanted:
-            first, last = (instant(t) for t in (wanted.start, wanted.end - MICROSECOND))
-            months = f"month >= {self.calendar.month(first)} AND month <= {self.calendar.month(last)}"
-            rows = rows.where(f"{months} AND {wanted.holds(layout.time)}")
+            ends = (wanted.start, wanted.end - MICROSECOND)
+            first, last = (self.calendar.month(instant(end)) for end in ends)
+            rows = rows.where(f"month >= {first} AND month <= {last}")
+            rows = rows.where(wanted.holds(layout.time))
         return rows.where(f"{self._within(hidden)} IS NOT TRUE") if hidden else rows
 
     def _within(self, spans: Sequence[Span]) -> str:
@@ -187,7 +201,8 @@ class Table:
 
     def _write(self, rows: DataFrame, name: str | None, spans: list[Span], replaces: bool) -> Load:
         layout = self.layout
-        load_id = f"{len(self.loads()) + 1:08d}-{uuid.uuid4().hex[:8]}"
+        number = next((int(last.id.partition("-")[0]) for last in self._newest_first()), 0) + 1
+        load_id = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         load = Load(load_id, name, spans, replaces, dict(layout.schema))
         rows = conform(rows, layout.schema)
         if spans:
@@ -199,5 +214,5 @@ class Table:
             rows = rows.hint("rebalance", *folders)
         writer = rows.write.format(layout.format).options(**file_options(layout.format))
         writer.partitionBy(*folders).save(self.folder_of(load))
-        self._records().publish(f"{load.id}.json", load.to_json())
+        self._records().publish(load.id + _ending(name), load.to_json())
         return load

@@ -49,7 +49,9 @@ class Warehouse:
         self.tables[name] = Table(self.spark, f"{self.root}/{name}", layout, self.calendar)
         return self.tables[name]
 
-    def dump(self, name: str, folder: str, format: str = "parquet", span: Span | None = None) -> None:
+    def dump(
+        self, name: str, folder: str, format: str = "parquet", span: Span | None = None
+    ) -> None:
         """Copy a table's current rows to a new folder, for tools that read plain files."""
         if name not in self.tables:
             raise LookupError(f"There is no table {name!r}, only {list(self.tables)}")

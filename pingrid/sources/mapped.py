@@ -46,7 +46,7 @@ class Source:
     def read(
         self, spark: SparkSession, schema: Schema, optional: Collection[str] = ()
     ) -> DataFrame:
-        """The roles of ``schema`` in its order and types, without the ``optional`` ones it lacks."""
+        """The roles of ``schema`` in its order and types, less any absent ``optional`` ones."""
         reader = spark.read.options(**self.options)
         if self.format == "jdbc":
             rows = reader.format("jdbc").option("dbtable", self.table).load()

@@ -48,7 +48,8 @@ def start_stream(
 
 def settle_timed(rows: DataFrame, time: str) -> tuple[DataFrame, Span | None]:
     """Compute the rows once and find the span of their times, which is None if there are none."""
-    settled, seen = settle(rows, first=f"min(unix_micros({time}))", last=f"max(unix_micros({time}))")
+    micros = f"unix_micros({time})"
+    settled, seen = settle(rows, first=f"min({micros})", last=f"max({micros})")
     if seen["first"] is None:
         return settled, None
     return settled, Span(from_micros(seen["first"]), from_micros(seen["last"] + 1))

@@ -10,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pingrid import schemas
 from pingrid.execution import spread, together
+from pingrid.frames import tally
 from pingrid.operators import activity, enrichment
-from pingrid.operators.classification import DISPOSITION_COUNTS, DISPOSITIONS, classify_requests
+from pingrid.operators.classification import DISPOSITIONS, DISPOSITION_COUNTS, classify_requests
 from pingrid.operators.extraction import text_points
 from pingrid.operators.merging import missing_rows
-from pingrid.operators.quality import tally
 from pingrid.operators.windows import assign_windows
 from pingrid.plans import Stages
 from pingrid.sinks import Layout, Table, Warehouse

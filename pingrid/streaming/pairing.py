@@ -5,9 +5,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from pingrid.frames import conform
 from pingrid.functions.time import MICROSECOND, Span, instant
 from pingrid.operators.activity import scan_requests
-from pingrid.operators.merging import conform
 from pingrid.operators.skew import salted_join
 from pingrid.plans import Stages
 from pingrid.sinks import Layout, Table, Warehouse
@@ -61,7 +61,8 @@ def stream_request_responses(stages: Stages, pace: Pace = Pace()) -> StreamingQu
             pairs.append(_new_pairs(arrived, arrivals.read(reach), patience), name=name, span=reach)
             arrivals.append(arrived, name=name, span=span)
 
-    requests = scan_requests(inputs.stream("request_logs", pace.files_per_batch), inputs["api_types"])
+    logged = inputs.stream("request_logs", pace.files_per_batch)
+    requests = scan_requests(logged, inputs["api_types"])
     responses = inputs.stream("response_logs", pace.files_per_batch)
     usable = responses.dropna(subset=["requestid", "created_at"])
     both = conform(requests, ARRIVALS).union(conform(usable, ARRIVALS))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pingrid.execution import settle
-from pingrid.operators.quality import tally
+from pingrid.frames import tally
 from pingrid.operators.reports import (
     combine_counts,
     hit_counts,
@@ -21,12 +21,11 @@ from pingrid.streaming.batches import Pace, start_stream
 
 def _stale_months(counts: DataFrame, published: DataFrame) -> list[date]:
     """The months whose totals differ from those of their published edition."""
-    measures = ["hit_count", "submission_count"]
-    shown = published.where("level = 'state'").selectExpr("month", *(f"-{n}" for n in measures))
-    balance = tally(
-        counts.select("month", *measures).union(shown), ["month"], {n: f"sum({n})" for n in measures}
-    )
-    return [row.month for row in balance.where("hit_count != 0 OR submission_count != 0").collect()]
+    states = published.where("level = 'state'")
+    shown = states.selectExpr("month", "-hit_count", "-submission_count")
+    both = counts.select("month", "hit_count", "submission_count").union(shown)
+    months = tally(both, ["month"], {"stale": "sum(hit_count) != 0 OR sum(submission_count) != 0"})
+    return [row.month for row in months.where("stale").collect()]
 
 
 def stream_reports(stages: Stages, pace: Pace = Pace()) -> StreamingQuery:
@@ -40,7 +39,7 @@ def stream_reports(stages: Stages, pace: Pace = Pace()) -> StreamingQuery:
     calendar = warehouse.calendar
     submissions, _ = settle(submission_counts(flow.stored_submissions(), calendar))
 
-    def republish(hits_so_far: DataFrame, _: str) -> None:
+    def republish(hits_so_far: DataFrame, _batch_name: str) -> None:
         counts, _ = settle(combine_counts(hits_so_far, submissions))
         if months := _stale_months(counts, warehouse.reports.read()):
             report = order_report(roll_up_levels(counts))

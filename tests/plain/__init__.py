@@ -1 +1 @@
-"""Brute-force answers in plain Python. They share no code with the library, so they can check it."""
+"""Brute-force answers in plain Python. They share no code with the library that they check."""

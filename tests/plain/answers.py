@@ -1,303 +1,39 @@
 """The rows that each query should return for a folder of tables, found by loops over all rows."""
 
 import re
-from collections import Counter, defaultdict, namedtuple
-from datetime import UTC, date, datetime, timedelta, timezone
-from functools import cache, cached_property
+from collections import Counter
+from datetime import date, timedelta
+from functools import cached_property
 from itertools import combinations, pairwise
 from math import isfinite
 from statistics import fmean
-from types import SimpleNamespace
-
-import pyarrow.parquet as pq
 
 from tests.plain import land
-from tests.plain.payloads import (
-    FIELDS,
-    NON_NAMES,
-    Body,
-    Url,
-    cleaned,
-    members,
-    rounded,
-    text_pair,
-    valid,
-    wkt_pair,
-)
-
-ZONE = timezone(timedelta(hours=5, minutes=30))
-ANCHOR = datetime(2026, 8, 1, tzinfo=ZONE)
-NOW = datetime(2026, 12, 1, tzinfo=ZONE)
-WINDOW = timedelta(days=3)
-JOB = "api_geo"
-NOWHERE = (None, None)
-DISPOSITIONS = ("kept", "dropped_error", "dropped_no_latlong")
-
-Hit = namedtuple(
-    "Hit",
-    "bunit_id tenant_id api_type api_version latitude longitude state district pincode address "
-    "created_at",
+from tests.plain.facts import (
+    ANCHOR,
+    JOB,
+    NOW,
+    NOWHERE,
+    WINDOW,
+    Facts,
+    counted,
+    day_of,
+    dispositions_of,
+    grouped,
+    local,
+    merged,
+    month_after,
+    month_of,
+    month_start,
+    months_between,
+    outcome,
+    point_of,
+    reportable,
+    text_of,
+    window_of,
+    within,
 )
-Form = namedtuple("Form", "name bunit_id latitude longitude state district pincode server_created_at")
-
-
-def local(*parts):
-    return datetime(*parts, tzinfo=ZONE)
-
-
-def window_of(time):
-    return time and (ANCHOR + (time - ANCHOR) // WINDOW * WINDOW).astimezone(UTC)
-
-
-def day_of(time):
-    return time.astimezone(ZONE).date()
-
-
-def month_of(time):
-    return time and day_of(time).replace(day=1)
-
-
-def month_after(month, steps=1):
-    year, index = divmod(month.year * 12 + month.month - 1 + steps, 12)
-    return date(year, index + 1, 1)
-
-
-def month_start(month):
-    return local(month.year, month.month, 1)
-
-
-def months_between(start, end):
-    months = [month_of(start)]
-    while month_start(months[-1]) < end:
-        months.append(month_after(months[-1]))
-    return months[:-1]
-
-
-def grouped(rows, key):
-    groups = defaultdict(list)
-    for row in rows:
-        groups[key(row)].append(row)
-    return groups
-
-
-def counted(keys):
-    return [(*key, count) for key, count in Counter(keys).items()]
-
-
-def within(rows, start, end):
-    """The hits or submissions of a time range."""
-    return [row for row in rows if row[-1] and start <= row[-1] < end]
-
-
-def point_of(row):
-    return row.latitude, row.longitude
-
-
-def text_of(row):
-    return row.path or row.query_string or ""
-
-
-def outcome(row):
-    """Whether a stored hit or submission is reported, or why not."""
-    if row[-1] is None:
-        return "no_time"
-    if not re.match(r"\s*\d{6}", row.pincode or "", re.A):
-        return "bad_pincode"
-    unnamed = [f for f in FIELDS[1:3] if (getattr(row, f) or "").strip(" ").lower() in NON_NAMES]
-    return f"bad_{unnamed[0]}" if unnamed else "reported"
-
-
-def reportable(rows):
-    return [row._replace(pincode=row.pincode.strip()[:6]) for row in rows if outcome(row) == "reported"]
-
-
-def levels_of(row):
-    return [
-        ("pincode", row.pincode, row.district, row.state),
-        ("district", None, row.district, row.state),
-        ("state", None, None, row.state),
-    ]
-
-
-def merged(stored, incoming):
-    wanted = Counter({row: n if None in row else 1 for row, n in Counter(incoming).items()})
-    return list((Counter(stored) | wanted).elements())
-
-
-def dispositions_of(rows):
-    found = Counter(row.disposition for row in rows)
-    return tuple(found[name] for name in DISPOSITIONS)
-
-
-class Facts:
-    """The tables of a folder, and what several answers derive from them."""
-
-    def __init__(self, folder):
-        self.folder = folder
-        self.table = cache(self._table)
-
-    def _table(self, name):
-        table = pq.read_table(f"{self.folder}/{name}.parquet")
-        row = namedtuple(name, table.column_names)
-        return [row(**values) for values in table.to_pylist()]
-
-    def _of_feed(self, name, feed):
-        listed = {row.api_type for row in self.table("api_types") if row.feed == feed}
-        return [row for row in self.table(name) if row.created_at and row.api_type in listed]
-
-    @cached_property
-    def listed(self):
-        return self._of_feed("request_logs", "request")
-
-    def listed_in(self, start, end):
-        return [row for row in self.listed if start <= row.created_at < end]
-
-    @cached_property
-    def urls(self):
-        return {row.id: Url(text_of(row)) for row in self.table("request_logs")}
-
-    @cached_property
-    def bodies(self):
-        return [(row, Body(row.data)) for row in self.table("response_logs")]
-
-    @cached_property
-    def responses(self):
-        keyed = (row for row in self.table("response_logs") if row.requestid is not None)
-        return grouped(keyed, lambda row: row.requestid)
-
-    @cached_property
-    def searches(self):
-        found = []
-        for row in self._of_feed("session_activities", "session"):
-            point = row.searched_latitude, row.searched_longitude
-            brands = re.findall(r"/brands/([0-9]+)(?=[/.?]|\Z)", row.path or "")
-            versions = re.findall(r"/(v[0-9]+\.[0-9]+)", row.api_type)
-            derived = {
-                "feed": "session",
-                "point": point if valid(point) else None,
-                "bunit_id": int(brands[0]) if brands and int(brands[0]) < 2**63 else None,
-                "api_version": versions[0] if versions else None,
-            }
-            absent = dict.fromkeys(("requestid", "tenant_id", "data"))
-            found += [SimpleNamespace(**row._asdict(), **derived, **absent)] * all(point)
-        return found
-
-    @cached_property
-    def activity(self):
-        rows = [
-            SimpleNamespace(**row._asdict(), feed="request", session_id=None, data=data, point=None)
-            for row in self.listed
-            for data in [answer.data for answer in self.responses[row.requestid]] or [None]
-        ]
-        for row in rows + self.searches:
-            url, body = Url(text_of(row)), Body(row.data)
-            row.was_error = body.is_error
-            body = Body(None) if body.is_error else body
-            offers = {"response": body.point, "request": url.point}
-            if row.api_type.lower().endswith("/directions.json"):
-                offers = {"origin": url.origin, "request": url.point, "response": body.point}
-            if row.feed == "session":
-                offers = {"session": row.point}
-            row.source = next((source for source in offers if offers[source]), None)
-            row.point = offers.get(row.source)
-            row.fields = tuple(a or b for a, b in zip(body.fields, url.fields))
-            row.disposition = DISPOSITIONS[0 if row.point else 1 if row.was_error else 2]
-        return rows + self.searches
-
-    @cached_property
-    def areas(self):
-        return {row.id: row for row in self.table("admin_areas")}
-
-    @cached_property
-    def chains(self):
-        starts = (a.id for a in self.areas.values() if a.aa_order == 55 and a.to_date is None)
-        return {start: land.chain_from(start, self.areas) for start in starts}
-
-    @cached_property
-    def places(self):
-        return {None: (None,) * 3} | {a: land.place_of(chain) for a, chain in self.chains.items()}
-
-    @cached_property
-    def pincode_shapes(self):
-        shapes = self.table("area_geoms")
-        owned = (s for s in shapes if s.aa_id in self.areas and self.areas[s.aa_id].aa_order == 55)
-        return [s for s in owned if s.aa_order == 55 and land.polygons_of(s.geom)]
-
-    @cached_property
-    def active(self):
-        return [s for s in self.pincode_shapes if s.to_date is None and s.aa_id in self.chains]
-
-    @cached_property
-    def map(self):
-        return land.Shapes((shape.aa_id, shape.geom) for shape in self.active)
-
-    def area_at(self, point):
-        return self.map.area(rounded(point)) if valid(point) else None
-
-    def overlaid(self, point, stated):
-        mapped = self.places[self.area_at(point)]
-        return dict(zip(FIELDS, (a or b for a, b in zip(mapped, stated))))
-
-    @cached_property
-    def kept(self):
-        """The kept activity rows, each with its ``hit``."""
-        rows = [row for row in self.activity if row.point]
-        for row in rows:
-            texts = (text or None for text in (row.tenant_id, row.api_type, row.api_version))
-            place = self.overlaid(row.point, row.fields) | {"address": row.fields[3]}
-            row.hit = Hit(row.bunit_id, *texts, *row.point, **place, created_at=row.created_at)
-        return rows
-
-    @cached_property
-    def located_hits(self):
-        return [row for row in self.table("stored_hits") if valid(point_of(row))]
-
-    @cached_property
-    def form_points(self):
-        """``(survey id, time, point)`` of the submissions with a valid point."""
-        rows = self.table("submissions")
-        found = ((row.survey_id, row.server_created_at, text_pair(row.content)) for row in rows)
-        return [row for row in found if valid(row[2])]
-
-    @cached_property
-    def forms(self):
-        """Every timed submission with a point as it would be stored, repeats included."""
-        surveys = {
-            row.id: (row.name, None if row.bunit_id is None else str(row.bunit_id))
-            for row in self.table("surveys")
-        }
-        return [
-            Form(
-                *surveys.get(survey, NOWHERE),
-                *point,
-                *self.places[self.map.match(rounded(point))[0]][::-1],
-                time,
-            )
-            for survey, time, point in self.form_points
-            if time
-        ]
-
-    def reports_of(self, row):
-        return {"overall"} | {
-            segment.name
-            for segment in self.table("report_segments")
-            if (row.bunit_id is not None and str(row.bunit_id) in (segment.bunit_ids or ()))
-            or (row.tenant_id is not None and row.tenant_id in (segment.tenant_ids or ()))
-        }
-
-    def report(self, hits, forms, months=None):
-        totals = defaultdict(lambda: [0, 0])
-        for side, rows in enumerate((hits, forms)):
-            for row in reportable(rows):
-                for name in ["overall"] if side else self.reports_of(row):
-                    for level in levels_of(row):
-                        totals[month_of(row[-1]), name, *level][side] += 1
-        rows = [(*key, *counts) for key, counts in totals.items() if not months or key[0] in months]
-        return [
-            (*row[:7], row[7] if row[1] == "overall" else None, position)
-            for sheet in grouped(rows, lambda row: row[:3]).values()
-            for position, row in enumerate(sorted(sheet, key=lambda r: (-r[6], -r[7], r[3:6])), 1)
-        ]
+from tests.plain.payloads import FIELDS, cleaned, members, rounded, valid, wkt_pair
 
 
 class PayloadAnswers(Facts):
@@ -345,8 +81,12 @@ class PayloadAnswers(Facts):
         ]
 
     def normalize_geo_fields(self):
-        raw = ((field, getattr(row, field)) for row in self.table("stored_hits") for field in FIELDS)
-        return counted((field, text, cleaned(field, text)) for field, text in raw if text is not None)
+        raw = (
+            (field, getattr(row, field)) for row in self.table("stored_hits") for field in FIELDS
+        )
+        return counted(
+            (field, text, cleaned(field, text)) for field, text in raw if text is not None
+        )
 
 
 class ActivityAnswers(Facts):
@@ -442,12 +182,16 @@ class AreaAnswers(Facts):
 
     def lookup_by_pincode(self):
         drawn = {shape.aa_id for shape in self.table("area_geoms") if shape.to_date is None}
-        named = [a for a in self.areas.values() if a.id in drawn and a.display_name and not a.to_date]
+        named = [
+            a for a in self.areas.values() if a.id in drawn and a.display_name and not a.to_date
+        ]
         rows = []
         for code in {cleaned("pincode", row.pincode) for row in self.table("stored_hits")} - {None}:
             pattern = rf"\s*{code}(\s*[-–]|\Z)"
             holders = (a for a in named if code in a.display_name)
-            start = min((a.id for a in holders if re.match(pattern, a.display_name, re.A)), default=None)
+            start = min(
+                (a.id for a in holders if re.match(pattern, a.display_name, re.A)), default=None
+            )
             rows.append((code, start, *land.names_along(land.chain_from(start, self.areas))))
         return rows
 
@@ -458,7 +202,9 @@ class AreaAnswers(Facts):
             code, *names = (cleaned(field, getattr(row, field)) for field in FIELDS[:3])
             if code and not all(names):
                 names = [own or found for own, found in zip(names, known[code])]
-                rows.append((row.bunit_id, *point_of(row), row.created_at, code, *names, all(names)))
+                rows.append(
+                    (row.bunit_id, *point_of(row), row.created_at, code, *names, all(names))
+                )
         return rows
 
     def area_subtree_hits(self):
@@ -531,12 +277,16 @@ class SpatialAnswers(Facts):
 
     def contested_boundaries(self):
         points = [rounded(point_of(row)) for row in self.located_hits]
-        claims = [(pair, p) for p in points for pair in combinations(sorted(self.map.containing(p)), 2)]
+        claims = [
+            (pair, p) for p in points for pair in combinations(sorted(self.map.containing(p)), 2)
+        ]
         by_pair = grouped(claims, lambda claim: claim[0])
         return [(*pair, len(rows), len(set(rows))) for pair, rows in by_pair.items()]
 
     def boundary_change_impact(self):
-        history = land.Shapes(((s.aa_id, s.to_date or date.max), s.geom) for s in self.pincode_shapes)
+        history = land.Shapes(
+            ((s.aa_id, s.to_date or date.max), s.geom) for s in self.pincode_shapes
+        )
         versions = grouped(self.pincode_shapes, lambda shape: shape.aa_id)
 
         def in_force(area, end, day):
@@ -633,7 +383,9 @@ class ReportAnswers(Facts):
         ]
 
     def customer_usage(self):
-        units = grouped(reportable(self.table("stored_hits")), lambda r: (month_of(r[-1]), r.bunit_id))
+        units = grouped(
+            reportable(self.table("stored_hits")), lambda r: (month_of(r[-1]), r.bunit_id)
+        )
         return [
             (
                 *key,
@@ -732,7 +484,9 @@ class QualityAnswers(Facts):
     def pincode_agreement(self):
         def case(row):
             stated, mapped = row.fields[0], self.places[self.area_at(row.point)][0]
-            return int(stated != mapped) if stated and mapped else 2 if stated else 3 if mapped else 4
+            return int(
+                stated != mapped
+            ) if stated and mapped else 2 if stated else 3 if mapped else 4
 
         endpoints = grouped(self.kept, lambda row: row.api_type)
         cases = {endpoint: list(map(case, rows)) for endpoint, rows in endpoints.items()}
@@ -775,7 +529,8 @@ class QualityAnswers(Facts):
             for day in range(min(days) + 7, max(days) + 1):
                 today = counts[endpoint, day]
                 usual = sorted(counts[endpoint, day - back] for back in range(1, 8))[3]
-                verdict = "spike" if today > 3 * usual > 0 else "drop" if 3 * today < usual else "normal"
+                spike, drop = today > 3 * usual > 0, 3 * today < usual
+                verdict = "spike" if spike else "drop" if drop else "normal"
                 rows.append((endpoint, date.fromordinal(day), today, usual, verdict))
         return rows
 
@@ -843,7 +598,9 @@ class LoadAnswers(WindowAnswers, ReportAnswers):
         return self.report(self.table("stored_hits"), forms, months_between(*window))
 
     def backfill_submissions(self):
-        return merged(self.table("stored_submissions"), within(self.forms, ANCHOR, local(2027, 1, 1)))
+        return merged(
+            self.table("stored_submissions"), within(self.forms, ANCHOR, local(2027, 1, 1))
+        )
 
     def refresh_monthly_reports(self):
         months = date(2026, 8, 1), date(2026, 9, 1)
@@ -900,7 +657,9 @@ class LoadAnswers(WindowAnswers, ReportAnswers):
         return [
             (source, month, len(rows), sum(row.pincode is not None for row in rows))
             for source in ("hits", "submissions")
-            for month, rows in grouped(self.table(f"stored_{source}"), lambda r: month_of(r[-1])).items()
+            for month, rows in grouped(
+                self.table(f"stored_{source}"), lambda r: month_of(r[-1])
+            ).items()
         ]
 
 
@@ -941,7 +700,10 @@ class StreamAnswers(LoadAnswers):
             if not same or row.created_at - visits[-1][-1].created_at > timedelta(minutes=30):
                 visits.append([])
             visits[-1].append(row)
-        return [(v[0].session_id, v[0].created_at, v[-1].created_at, len(v), *v[0].point) for v in visits]
+        return [
+            (v[0].session_id, v[0].created_at, v[-1].created_at, len(v), *v[0].point)
+            for v in visits
+        ]
 
 
 class Answers(

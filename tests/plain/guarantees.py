@@ -7,7 +7,7 @@ from datetime import date, timedelta
 import numpy as np
 
 from tests.plain import land
-from tests.plain.answers import day_of, grouped, local, month_of, point_of, reportable, text_of
+from tests.plain.facts import day_of, grouped, local, month_of, point_of, reportable, text_of
 from tests.plain.payloads import cleaned, rounded
 
 
@@ -109,7 +109,9 @@ def predict_district(rows, facts):
 
 def forecast_state_hits(rows, facts):
     start = date(2026, 10, 7)
-    daily = Counter((hit.state, day_of(hit.created_at)) for hit in reportable(facts.table("stored_hits")))
+    daily = Counter(
+        (hit.state, day_of(hit.created_at)) for hit in reportable(facts.table("stored_hits"))
+    )
     assert sorted(row[:4] for row in rows) == sorted(
         (state, day, daily[state, day], daily[state, start + timedelta(ahead % 7 - 7)])
         for state in {state for state, day in daily if day < start}
@@ -124,7 +126,9 @@ def forecast_state_hits(rows, facts):
 
 def propose_missing_boundaries(rows, facts):
     unmapped = set(facts.chains) - {shape.aa_id for shape in facts.active}
-    assert sorted(row[:2] for row in rows) == sorted((area, facts.places[area][0]) for area in unmapped)
+    assert sorted(row[:2] for row in rows) == sorted(
+        (area, facts.places[area][0]) for area in unmapped
+    )
     lost = [hit for hit in facts.located_hits if not facts.area_at(point_of(hit))]
     evidence = grouped(lost, lambda hit: cleaned("pincode", hit.pincode))
     for _, pincode, status, enclosed, _, outline in rows:
@@ -132,4 +136,6 @@ def propose_missing_boundaries(rows, facts):
         assert bool(points) == bool(outline) == (status in ("drafted", "few_points"))
         if outline:
             (rings,) = land.polygons_of(outline)
-            assert sum(land.strictly_inside(rings, x, y) for y, x in points) >= enclosed >= len(points) / 2
+            assert sum(
+                land.strictly_inside(rings, x, y) for y, x in points
+            ) >= enclosed >= len(points) / 2

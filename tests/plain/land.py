@@ -53,7 +53,9 @@ class Shapes:
     """Labelled shapes, given as ``(label, well-known text)``. Points are rounded ``(y, x)``."""
 
     def __init__(self, labelled):
-        self.parts = [(label, rings) for label, text in labelled for rings in polygons_of(text) or ()]
+        self.parts = [
+            (label, rings) for label, text in labelled for rings in polygons_of(text) or ()
+        ]
         self.edges = [
             np.array([(*a, *b) for ring in rings for a, b in pairwise(ring)], float)
             for _, rings in self.parts
@@ -65,7 +67,9 @@ class Shapes:
 
     def _around(self, y, x, pad_y, pad_x):
         west, south, east, north = self.boxes
-        near = (west - pad_x <= x) & (x <= east + pad_x) & (south - pad_y <= y) & (y <= north + pad_y)
+        near = (west - pad_x <= x) & (x <= east + pad_x) & (
+            south - pad_y <= y
+        ) & (y <= north + pad_y)
         return near.nonzero()[0]
 
     def _containing(self, point):
@@ -97,7 +101,9 @@ class Shapes:
         """``(area, match type, metres)``."""
         if self.containing(point):
             return self.area(point), "exact", 0.0
-        near = {label: metres for label, metres in self.distances(point).items() if metres <= radius}
+        near = {
+            label: metres for label, metres in self.distances(point).items() if metres <= radius
+        }
         if not near:
             return None, None, None
         least = min(near.values())

@@ -91,7 +91,9 @@ class Url:
         first = {key: self.values(key)[0] for key, _ in self.params}
         self.fields = _stated(first.items())
 
-        routes = [(k, route_pair(first.get(k, ""))) for k in ("origins", "origin", "source", "path")]
+        routes = [
+            (k, route_pair(first.get(k, ""))) for k in ("origins", "origin", "source", "path")
+        ]
         self.route = next(((key, *pair) for key, pair in routes if valid(pair)), None)
         axes = {ROLES.get(key.lower()): number(value) for key, value in first.items()}
         stated = axes.get("y"), axes.get("x")

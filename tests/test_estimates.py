@@ -8,14 +8,15 @@ import pytest
 
 from pingrid import schemas
 from pingrid.functions.time import Calendar
-from pingrid.operators import gaps, models, quality, sketches
+from pingrid.operators import boundaries, centres, drafts, forecast, quality, sketches
 from pingrid.plans import Dataflow
 from pingrid.queries import estimates, spatial
 from pingrid.queries.quality import sample_rejects
 from tests import world
 from tests.compare import assert_same_rows, rows_of
 from tests.plain import guarantees
-from tests.plain.answers import Answers, Hit, local
+from tests.plain.answers import Answers
+from tests.plain.facts import Hit, local
 from tests.plain.land import Shapes
 from tests.world import frame
 
@@ -42,14 +43,16 @@ def test_model_beats_its_baseline(spark, sample_dir, query):
     getattr(guarantees, query.__name__)(rows_of(query(spark, sample_dir)), Answers(sample_dir))
 
 
-@pytest.mark.parametrize("query", [estimates.approx_hot_locations, *LEARNED], ids=lambda q: q.__name__)
+@pytest.mark.parametrize(
+    "query", [estimates.approx_hot_locations, *LEARNED], ids=lambda q: q.__name__
+)
 def test_nothing_to_learn_from_gives_no_rows(spark, tmp_path, query):
     assert query(spark, world.write(tmp_path, {})).count() == 0
 
 
 def test_sketches_hold_when_locations_outnumber_their_counters(spark):
     hits = spark.range(300_000, numPartitions=6).selectExpr(
-        "CASE WHEN id % 3 = 0 THEN -5D WHEN id % 400 = 1 THEN 6D ELSE 10 + id / 1e5 END AS latitude",
+        "IF(id % 3 = 0, -5D, IF(id % 400 = 1, 6D, 10 + id / 1e5)) AS latitude",
         "-70.5D AS longitude",
         "'010001' AS pincode",
         "'Hill' AS district",
@@ -57,7 +60,9 @@ def test_sketches_hold_when_locations_outnumber_their_counters(spark):
         "timestamp'2026-09-15 00:00:00Z' AS created_at",
     )
     found = {row[:2]: row[2] for row in rows_of(sketches.hot_locations(hits, share=0.001))}
-    assert found == pytest.approx({(-5_000_000, -70_500_000): 100_000, (6_000_000, -70_500_000): 500}, abs=75)
+    assert found == pytest.approx(
+        {(-5_000_000, -70_500_000): 100_000, (6_000_000, -70_500_000): 500}, abs=75
+    )
     locations = [row[3] for row in rows_of(sketches.distinct_locations(hits, Calendar()))]
     assert locations == pytest.approx([199_502] * 2, rel=0.03)
 
@@ -71,23 +76,30 @@ def test_sketches_hold_when_locations_outnumber_their_counters(spark):
     ids=["fewer points than centres", "all but one in the same spot"],
 )
 def test_every_centre_has_hits(spark, points):
-    guarantees.consistent_centres(rows_of(models.demand_centres(frame(spark, POINT, points))), points)
+    guarantees.consistent_centres(
+        rows_of(centres.demand_centres(frame(spark, POINT, points))), points
+    )
 
 
 def test_later_labels_do_not_reach_the_predictions(spark, tmp_path):
     later = HIT._replace(created_at=local(2026, 10, 1), district="Leak")
     hits = [HIT, *[later] * 9, later._replace(latitude=-89.0, longitude=-179.0)]
     predicted = estimates.predict_district(spark, world.write(tmp_path, {"stored_hits": hits}))
-    assert_same_rows(predicted.select("row_count", "predicted_district"), [(9, "Hill"), (1, "Hill")])
+    assert_same_rows(
+        predicted.select("row_count", "predicted_district"), [(9, "Hill"), (1, "Hill")]
+    )
 
 
 def test_the_forecast_ignores_outliers_and_the_future(spark):
     start = date(2026, 10, 7)
     usual = {ahead: 10 if ahead % 7 in (3, 4) else 40 for ahead in range(-56, 14)}
     observed = usual | {-3: 400, -9: 0} | dict.fromkeys(range(14), 100)
-    hits = [HIT._replace(created_at=local(2026, 10, 7) + timedelta(n)) for n in Counter(observed).elements()]
-    forecast = models.forecast_state_hits(frame(spark, schemas.HITS, hits), Calendar(), start)
-    found = {(row[1] - start).days: row[4] for row in rows_of(forecast)}
+    hits = [
+        HIT._replace(created_at=local(2026, 10, 7) + timedelta(n))
+        for n in Counter(observed).elements()
+    ]
+    days = forecast.forecast_state_hits(frame(spark, schemas.HITS, hits), Calendar(), start)
+    found = {(row[1] - start).days: row[4] for row in rows_of(days)}
     assert found == pytest.approx({ahead: usual[ahead] for ahead in range(14)}, abs=1)
 
 
@@ -102,17 +114,24 @@ def test_the_sample_is_even_and_does_not_depend_on_row_order(spark):
     sample = rows_of(quality.sample_rejects(rows))
     shuffled_with_repeats = rows.union(rows.where("id < 5000")).repartition(5)
     assert_same_rows(quality.sample_rejects(shuffled_with_repeats), sample)
-    assert list(Counter(row[5] // 5000 for row in sample).values()) == pytest.approx([500] * 4, abs=70)
+    assert list(
+        Counter(row[5] // 5000 for row in sample).values()
+    ) == pytest.approx([500] * 4, abs=70)
 
 
 def test_a_drafted_boundary_covers_held_out_hits_and_no_strays(spark, world_dir):
     pick = random.Random(4)
     inside = [(13 + pick.random() / 10, 79 + pick.random() / 20) for _ in range(400)]
-    strays = [(15.0, 74.0)] * 1000 + [(pick.uniform(5, 10), pick.uniform(60, 70)) for _ in range(30)]
-    hits = [HIT._replace(latitude=y, longitude=x, pincode="010009") for y, x in inside[:200] + strays]
-    atlas = Dataflow.from_folder(spark, world_dir).atlas
-    drafts = gaps.propose_boundaries(frame(spark, schemas.HITS, hits), atlas)
-    draft = Shapes(rows_of(drafts.where("status = 'drafted'").select("area_id", "geom")))
+    strays = [(15.0, 74.0)] * 1000 + [
+        (pick.uniform(5, 10), pick.uniform(60, 70)) for _ in range(30)
+    ]
+    hits = [
+        HIT._replace(latitude=y, longitude=x, pincode="010009") for y, x in inside[:200] + strays
+    ]
+    flow = Dataflow.from_folder(spark, world_dir)
+    drawn = boundaries.active_boundaries(*flow.map_tables())
+    proposed = drafts.propose_boundaries(frame(spark, schemas.HITS, hits), flow.atlas, drawn)
+    draft = Shapes(rows_of(proposed.where("status = 'drafted'").select("area_id", "geom")))
 
     def covered(points):
         return sum(draft.area((round(y * 1e6), round(x * 1e6))) == 108 for y, x in points)

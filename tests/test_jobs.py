@@ -15,7 +15,7 @@ from pingrid.sinks import Warehouse
 from pingrid.sinks.summaries import RunSummary, webhook
 from pingrid.sources import folder_sources
 from tests.compare import assert_same_rows, rows_of
-from tests.plain.answers import ANCHOR, NOW, local, merged, months_between, within
+from tests.plain.facts import ANCHOR, NOW, local, merged, months_between, within
 
 
 @pytest.fixture
@@ -63,8 +63,12 @@ def test_catching_up_in_passes_stores_everything_once(command, warehouse, answer
     hits, forms = answers.tables_after(start, end)
     assert_same_rows(warehouse.hits.read(), hits)
     assert_same_rows(warehouse.submissions.read(), forms)
-    assert_same_rows(warehouse.reports.read(), answers.report(hits, forms, months_between(start, end)))
-    assert_same_rows(warehouse.rejects.read().drop("created_at"), within(answers.write_rejects(), start, end))
+    assert_same_rows(
+        warehouse.reports.read(), answers.report(hits, forms, months_between(start, end))
+    )
+    assert_same_rows(
+        warehouse.rejects.read().drop("created_at"), within(answers.write_rejects(), start, end)
+    )
     unresolved = warehouse.unresolved_hits.read().union(warehouse.unresolved_submissions.read())
     assert_same_rows(unresolved, within(answers.write_unresolved(), start, end))
     assert_same_rows(
@@ -115,10 +119,14 @@ def test_a_crash_while_publishing_leaves_the_window_to_be_done_again(
 
     heard, deaf = MagicMock(), MagicMock(side_effect=OSError)
     jobs = Jobs(spark, settings, [deaf, heard])
-    assert rows_of(jobs.warehouse.ledger.read().select("window_start", "status")) == [(first, "RUNNING")]
+    assert rows_of(
+        jobs.warehouse.ledger.read().select("window_start", "status")
+    ) == [(first, "RUNNING")]
     summary = jobs.run_next_window(NOW)
     heard.assert_called_once_with(summary)
-    assert (summary.status, summary.window_start, summary.window_end) == ("SUCCESS", first, window.end)
+    assert (summary.status, summary.window_start, summary.window_end) == (
+        "SUCCESS", first, window.end
+    )
     assert summary.kept == len(within(answers.enrich_api_logs(), first, window.end))
     assert jobs.warehouse.hits.read().count() == stored
     assert spark.read.parquet(summary.report_path).select("level").distinct().count() == 3

@@ -88,7 +88,9 @@ def test_generated_urls_equal_brute_force(spark):
         return "".join(pick.choices(bits, k=pick.choice([0, 1, 1, 1, 2, 3, 3, 6])))
 
     def url():
-        pairs = (pick.choice(keys) + pick.choice("====&") + value() for _ in range(pick.randint(0, 9)))
+        pairs = (
+            pick.choice(keys) + pick.choice("====&") + value() for _ in range(pick.randint(0, 9))
+        )
         path = pick.choice(["/a?", "/v2/DIRECTIONS.json//?", "/directions.json?", "/a?b?", "/a#"])
         return path + "&".join(pairs) + pick.choice(["", "", "#x&lat=1"])
 
@@ -97,7 +99,9 @@ def test_generated_urls_equal_brute_force(spark):
     points = ("request_point.*", "origin_point.*", "destination_point.*")
     assert_same_rows(
         extraction.read_urls(rows).select(
-            "request_text", "route_start.key", "route_start.point.*", *points, *(f"url_{f}" for f in FIELDS)
+            "request_text", "route_start.key", "route_start.point.*", *points, *(
+                f"url_{f}" for f in FIELDS
+            )
         ),
         [
             (text, *(u.route or (None,) * 3), *(u.point or NOWHERE), *(u.origin or NOWHERE))
@@ -113,7 +117,9 @@ def test_generated_urls_equal_brute_force(spark):
 
 def test_very_long_urls_are_read_to_the_end(spark):
     texts = ["/a?" + "k=v&" * 50_000 + "lat=1&lng=2", "/a?path=" + "7" * 200_000 + "|1,2"]
-    assert rows_of(extraction.read_urls(urls(spark, texts)).select("request_point.*")) == [(1, 2)] * 2
+    assert rows_of(
+        extraction.read_urls(urls(spark, texts)).select("request_point.*")
+    ) == [(1, 2)] * 2
 
 
 @pytest.mark.parametrize("text", BODY_POINTS, ids=lambda text: text[:50])
@@ -142,7 +148,9 @@ SCALARS = st.sampled_from(
     + ["POINT(77 12)", "multipoint (0 1)"]
 )
 DOCUMENTS = st.recursive(
-    SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(NAMES, inner), max_leaves=20
+    SCALARS, lambda inner: st.lists(
+        inner, max_size=3
+    ) | st.dictionaries(NAMES, inner), max_leaves=20
 )
 
 

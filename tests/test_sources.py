@@ -42,7 +42,9 @@ def test_json_lines_are_read_with_the_declared_types(spark, tmp_path):
 
 def test_a_qualified_table_is_read_and_a_missing_column_is_named(spark, forms):
     forms.createOrReplaceGlobalTempView("forms")
-    assert Source(table="global_temp.forms", columns=RENAMED).read(spark, schemas.SURVEYS).count() == 1
+    assert Source(
+        table="global_temp.forms", columns=RENAMED
+    ).read(spark, schemas.SURVEYS).count() == 1
     with pytest.raises(SourceError, match="no column 'label' for 'name'"):
         Source(table="global_temp.forms", columns={"name": "label"}).read(spark, schemas.SURVEYS)
     with pytest.raises(SourceError, match="unknown roles"):
@@ -142,7 +144,9 @@ def test_months_follow_the_calendar_zone_through_a_clock_change(spark):
     march = calendar.month_span(date(2026, 3, 15))
     assert march == Span.parse("2026-02-28T23:00Z", "2026-03-31T22:00Z")
     assert calendar.whole_months(Span(calendar.anchor, march.end)) == march
-    times = frame(spark, {"t": "timestamp"}, [(datetime(2026, 3, 31, h, tzinfo=UTC),) for h in (21, 22)])
+    times = frame(
+        spark, {"t": "timestamp"}, [(datetime(2026, 3, 31, h, tzinfo=UTC),) for h in (21, 22)]
+    )
     window = datetime(2026, 3, 29, 23, tzinfo=UTC)
     assert_same_rows(
         times.selectExpr(calendar.midnight(calendar.month("t")), calendar.window_start("t")),

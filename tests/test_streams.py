@@ -11,7 +11,7 @@ from pingrid.sinks import Warehouse
 from pingrid.sources import Inputs, Source, folder_sources
 from pingrid.streaming import batches, enrichment, pairing, reports, visits
 from tests.compare import assert_same_rows
-from tests.plain.answers import WINDOW, local
+from tests.plain.facts import WINDOW, local
 
 
 @pytest.fixture
@@ -27,7 +27,9 @@ def feed(spark, tmp_path, world_dir, monkeypatch):
             table = pq.read_table(f"{world_dir}/{name}.parquet")
             order = random.Random(seed).sample(range(len(table)), len(table))
             (tmp_path / name).mkdir()
-            for number, part in enumerate([*(table.take(order[n::3]) for n in range(3)), table[:0]]):
+            for number, part in enumerate(
+                [*(table.take(order[n::3]) for n in range(3)), table[:0]]
+            ):
                 pq.write_table(part, tmp_path / name / f"{number}.parquet")
         sources = folder_sources(world_dir) | {name: Source(str(tmp_path / name)) for name in names}
         flow, handled = Dataflow(Inputs(spark, sources)), []
@@ -38,7 +40,9 @@ def feed(spark, tmp_path, world_dir, monkeypatch):
                 handled.append(batch_name)
                 assert len(handled) != 2, "crash on purpose"
 
-            return batches.start_stream(stream, name, warehouse, handle_and_crash, *arguments, **options)
+            return batches.start_stream(
+                stream, name, warehouse, handle_and_crash, *arguments, **options
+            )
 
         def drain():
             warehouse = Warehouse(spark, str(tmp_path / "out"))
@@ -60,7 +64,9 @@ def test_hits(feed, answers):
     assert_same_rows(warehouse.hits.read(), answers.stream_hits())
     dropped = [row for row in answers.activity if row.feed == "request" and not row.point]
     assert warehouse.rejects.read().count() == len(dropped)
-    unresolved = [hit for hit in answers.stream_hits() if not (hit.pincode or hit.district or hit.state)]
+    unresolved = [
+        hit for hit in answers.stream_hits() if not (hit.pincode or hit.district or hit.state)
+    ]
     assert warehouse.unresolved_hits.read().count() == len(unresolved)
 
 
@@ -71,7 +77,9 @@ def test_submissions(feed, answers):
 
 def test_window_totals(feed, answers):
     warehouse = feed(enrichment, enrichment.stream_window_totals, "request_logs")
-    assert_same_rows(enrichment.window_totals(warehouse).read(), answers.stream_window_dispositions())
+    assert_same_rows(
+        enrichment.window_totals(warehouse).read(), answers.stream_window_dispositions()
+    )
 
 
 def test_request_responses(feed, answers):

@@ -10,7 +10,7 @@ from pingrid.functions.time import Calendar, Span
 from pingrid.sinks import Layout, Table, Warehouse, merges
 from pingrid.sinks.reports import publish_reports, withdraw_reports
 from tests.compare import assert_same_rows, rows_of
-from tests.plain.answers import local
+from tests.plain.facts import local
 from tests.world import frame
 
 EVENTS = {"label": "string", "created_at": "timestamp"}
@@ -38,7 +38,13 @@ def test_a_replacement_hides_exactly_its_span_and_deletes_nothing(spark, table,
     table.replace(events(spark, "empty", []), Span(day(2), day(4)))
     table.append(events(spark, "late", [2]))
 
-    kept = [("old", day(0)), ("second", day(1)), ("second", day(1)), ("late", day(2)), ("old", day(4))]
+    kept = [
+        ("old", day(0)),
+        ("second", day(1)),
+        ("second", day(1)),
+        ("late", day(2)),
+        ("old", day(4)),
+    ]
     assert_same_rows(table.read(), [("old", None), *kept])
     assert_same_rows(table.read(Span(day(1), day(4))), kept[1:4])
     assert table.superseded_folders() == [table.folder_of(first)]
@@ -63,10 +69,12 @@ def test_a_reader_keeps_its_view_while_the_table_is_replaced(spark, table):
     assert_same_rows(table.read(), [("new", day(1))])
 
 
-def test_a_named_load_happens_once(spark, table):
+def test_a_named_load_happens_once_even_across_compaction(spark, table):
     for _ in range(2):
         Table(spark, table.path, table.layout).append(events(spark, "a", [0]), name="batch 1")
-    assert table.read().count() == 1
+    table.compact()
+    table.append(events(spark, "a", [0]), name="batch 1")
+    assert table.read().count() == len(table.superseded_folders()) == 1
 
 
 def test_columns_can_be_added_but_not_dropped(spark, table):
@@ -109,8 +117,18 @@ def test_a_malformed_staged_row_fails_the_whole_load(table, tmp_path):
 
 def test_keyed_table_ignores_order_and_replays(spark, tmp_path):
     schema = {"key": "string", "a": "string", "b": "int", "at": "timestamp"}
-    newer = [("k", None, 2, day(3)), ("k", "", None, day(2)), ("t", "y", 1, day(1)), ("t", "z", 0, day(1))]
-    older = [("k", "old", 1, day(0)), ("n", None, None, day(0)), (None, "x", 1, day(0)), ("k", "x", 9, None)]
+    newer = [
+        ("k", None, 2, day(3)),
+        ("k", "", None, day(2)),
+        ("t", "y", 1, day(1)),
+        ("t", "z", 0, day(1)),
+    ]
+    older = [
+        ("k", "old", 1, day(0)),
+        ("n", None, None, day(0)),
+        (None, "x", 1, day(0)),
+        ("k", "x", 9, None),
+    ]
     keyed = merges.KeyedTable(spark, str(tmp_path), {"key": "string"}, {"a": "string", "b": "int"})
     for batch in (newer, older):
         keyed.merge(frame(spark, schema, batch), "at")
@@ -118,7 +136,11 @@ def test_keyed_table_ignores_order_and_replays(spark, tmp_path):
     keyed.merge(frame(spark, schema, newer), "at")
     assert keyed.table.read().count() == versions
 
-    expected = [("k", "", 2, day(0), day(3)), ("t", "z", 1, day(1), day(1)), ("n", None, None, day(0), day(0))]
+    expected = [
+        ("k", "", 2, day(0), day(3)),
+        ("t", "z", 1, day(1), day(1)),
+        ("n", None, None, day(0), day(0)),
+    ]
     assert_same_rows(keyed.read(), expected)
     keyed.compact()
     assert_same_rows(keyed.read(), expected)
@@ -136,7 +158,9 @@ def test_months_are_published_emptied_and_withdrawn_one_by_one(spark, tmp_path,
     reports = Warehouse(spark, str(tmp_path), report_format=report_format).reports
     published = publish_reports(reports, frame(spark, schemas.REPORT, rows))
     assert list(published) == [month.isoformat() for month in months]
-    assert list((tmp_path / published["2026-08-01"]["a/b = c%"]).glob(f"level=state/*.{report_format}"))
+    assert list(
+        (tmp_path / published["2026-08-01"]["a/b = c%"]).glob(f"level=state/*.{report_format}")
+    )
     assert_same_rows(reports.read(), rows)
 
     publish_reports(reports, frame(spark, schemas.REPORT, []), [Calendar().month_span(months[1])])

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from pingrid.sources.inputs import SCHEMAS
-from tests.plain.answers import local
+from tests.plain.facts import local
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -72,9 +72,19 @@ SHAPES = [
     (100, f"POLYGON({ring(77, 12, 77.15, 12.1)})", 55, date(2026, 8, 20)),
     (100, "POLYGON EMPTY", 55, date(2026, 9, 1)),
     (100, f"POLYGON({ring(70, 5, 85, 20)})", 55, RETIRED),
-    (101, f"polygon ( {ring(77.1, 12, 77.2, 12.1)} , {ring(77.13, 12.03, 77.17, 12.07)} )", 55, None),
+    (
+        101,
+        f"polygon ( {ring(77.1, 12, 77.2, 12.1)} , {ring(77.13, 12.03, 77.17, 12.07)} )",
+        55,
+        None,
+    ),
     (102, "POLYGON((77 12.1, 77.1 12.1, 77 12.2, 77 12.1))", 55, None),
-    (103, f"MULTIPOLYGON(({ring(77.1, 12.1, 77.15, 12.15)}),({ring(77.18, 12.18, 77.2, 12.2)}))", 55, None),
+    (
+        103,
+        f"MULTIPOLYGON(({ring(77.1, 12.1, 77.15, 12.15)}),({ring(77.18, 12.18, 77.2, 12.2)}))",
+        55,
+        None,
+    ),
     (104, f"POLYGON({ring(77.05, 12.05, 77.12, 12.12)})", 55, None),
     (104, f"POLYGON({ring(77.153, 12.1, 77.2, 12.15)})", 55, None),
     (105, f"POLYGON({ring(77.06, 12.06, 77.09, 12.19)})", 55, None),
@@ -112,7 +122,7 @@ URLS = [
     None,
 ]
 BODIES = [
-    '{"status": "ok", "data": [{"geometry": {"lat": Y, "lng": "X"}}], "address": "1, \\"A\\"\\nRoad"}',
+    '{"status": "ok", "data": [{"place": {"lat": Y, "lng": "X"}}], "address": "1, \\"A\\"\\nRoad"}',
     '{"status": " Failed ", "lat": Y, "lng": X, "state": "Ignored"}',
     '{"shape": "POINT(X Y)", "r": {"zip": 560001, "district": "none"}, "State": "Stated"}',
     '{"line": [[Y, X], [1, 2]]}',
@@ -153,7 +163,9 @@ def tables(seed=7):
         return (
             choice(["Northland"] * 6 + ["northland", "Southland ", "\t", " NA ", None]),
             choice(["Hill"] * 6 + ["Vale", "Ｈill", "\U0001d407ill", "", None]),
-            choice(["010001", "010002 - x", " 0100034", "010004", "010009", "01000", "999999", None]),
+            choice(
+                ["010001", "010002 - x", " 0100034", "010004", "010009", "01000", "999999", None]
+            ),
         )
 
     def endpoint():
@@ -167,9 +179,17 @@ def tables(seed=7):
     ]
     delays = [timedelta(seconds=s) for s in (0, 1, -60, -60.000001, 259_200, 259_200.000001)]
     responses = [
-        (row[1], placed(BODIES), row[8] and row[8] + choice(delays)) for row in pick.sample(requests, 150)
+        (
+            row[1], placed(BODIES), row[8] and row[8] + choice(delays)
+        ) for row in pick.sample(requests, 150)
+    ]
+    brands = [
+        "/brands/12/near?zip=010001",
+        "/brands/1x/brands/3",
+        f"/brands/{10**19}.json",
+        "",
+        None,
     ]
-    brands = ["/brands/12/near?zip=010001", "/brands/1x/brands/3", f"/brands/{10**19}.json", "", None]
     sessions = [
         (number, choice(["a", "a", "A", "", None]), endpoint(), choice(brands), "?state=Own")
         + (*odd_point(), time(days=5))
