@@ -92,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     command("catch-up", "load every window that has ended", until_now(Jobs.catch_up), clock)
     export = command("export", "merge the submissions of a range and report them", _export, span)
     export.add_argument("--latest", action="store_true", help="the latest successful window")
-    command("rebuild", "load a range, or everything, afresh", over_span(Jobs.rebuild), span)
+    command("rebuild", "load the logs of a range afresh", over_span(Jobs.rebuild), span)
     command("reenrich", "correct stored hits against today's map", over_span(Jobs.reenrich), span)
     command("refresh-reports", "republish monthly reports", over_span(Jobs.refresh_reports), span)
     stream = command("stream", "process files as they arrive", _stream)
@@ -119,6 +119,8 @@ def _resolve_times(given: argparse.Namespace, settings: Settings) -> None:
         raise ValueError("a range needs --start as well as --end")
     if given.command == "export" and not (given.latest or start):
         raise ValueError("export needs a range or --latest")
+    if given.command == "rebuild" and not start:
+        raise ValueError("rebuild needs a range, since it replaces hits whose logs may be gone")
     given.span = start and Span(start, end)
 
 

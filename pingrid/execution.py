@@ -54,10 +54,13 @@ def broadcast_within(rows: DataFrame, size: int | None, limit: int = BROADCAST_B
     return F.broadcast(rows) if (size or 0) <= limit else rows.hint("merge")
 
 
-def lookup_table(rows: DataFrame, row_bytes: str, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Settle a derived join side, whose size Spark cannot estimate, and broadcast it if it fits."""
+def lookup_table(rows: DataFrame, row_bytes: str) -> DataFrame:
+    """Settle a derived join side, whose size Spark cannot estimate, and broadcast it if it fits.
+
+    ``row_bytes`` is SQL for the size of one row.
+    """
     settled, measured = settle(rows, size=f"sum({row_bytes})")
-    return broadcast_within(settled, measured["size"], limit)
+    return broadcast_within(settled, measured["size"])
 
 
 def estimated_bytes(rows: DataFrame) -> int:

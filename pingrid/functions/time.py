@@ -44,6 +44,9 @@ class Span:
         if self.start >= self.end:
             raise ValueError(f"The start {self.start} is not before the end {self.end}")
 
+    def __str__(self) -> str:
+        return f"{self.start.isoformat()} to {self.end.isoformat()}"
+
     @classmethod
     def parse(cls, start: str, end: str) -> "Span":
         """The span between two ISO-8601 times."""

@@ -17,7 +17,7 @@ REQUEST_TEXT = "IF(path != '', path, coalesce(query_string, ''))"
 
 _QUERY = literal(r"^[^?#]*\?([^#]*)")
 _PARAMETER = literal("&(([^&=]*)=([^&]+))")
-_ANY_FIELD = literal(any_case(key for keys in FIELD_KEYS.values() for key in keys))
+_ANY_FIELD = literal("," + any_case(key for keys in FIELD_KEYS.values() for key in keys))
 _STRAY_PERCENT = literal("%(?![0-9A-Fa-f]{2})")
 _DIRECTIONS_URL = literal(r"^[^?#]*(?i:/directions\.json)/*+(?:[?#]|\z)")
 _DIRECTIONS_ENDPOINT = literal(r"(?i:/directions\.json)\z")
@@ -55,8 +55,8 @@ def decoded(text: str) -> str:
 
 
 def key_list(query: str) -> str:
-    """The keys of ``raw_parameters`` as one comma-separated text; their own commas become ``;``."""
-    joined = f"array_join(regexp_extract_all({query}, {_PARAMETER}, 2), '&')"
+    """The keys of ``raw_parameters`` in one text, each after a comma. Own commas become ``;``."""
+    joined = f"'&' || array_join(regexp_extract_all({query}, {_PARAMETER}, 2), '&')"
     for old, new in ((",", ";"), ("%2C", ";"), ("%2c", ";"), ("&", ",")):
         joined = f"replace({joined}, '{old}', '{new}')"
     return joined
@@ -64,7 +64,10 @@ def key_list(query: str) -> str:
 
 @dataclass(frozen=True)
 class Parameters:
-    """Lookups in the columns that hold a query's decoded ``key_list`` and its ``raw_values``."""
+    """Lookups in the columns that hold a query's decoded ``key_list`` and its ``raw_values``.
+
+    Because of the list's leading comma, ``find_in_set`` gives the key of value 0 the place 2.
+    """
 
     keys: str
     values: str
@@ -90,7 +93,7 @@ class Parameters:
         places = f"array(find_in_set(key, {self.keys}))"
         if repeats:
             places = f"transform(split({self.keys}, ','), (name, at) -> IF(name = key, at + 1, 0))"
-        texts = f"transform(array_remove({places}, 0), at -> {decoded(f'{self.values}[at - 1]')})"
+        texts = f"transform(array_remove({places}, 0), at -> {decoded(f'{self.values}[at - 2]')})"
         pair = f"named_struct('key', key, 'point', {route_point('text')})"
         wanted = f"array({', '.join(map(literal, keys))})"
         pairs = f"flatten(transform({wanted}, key -> transform({texts}, text -> {pair})))"
@@ -99,7 +102,7 @@ class Parameters:
 
     def _spellings(self, words: Sequence[str]) -> str:
         pattern = literal(f",({any_case(words)})(?![^,])")
-        return f"array_distinct(regexp_extract_all(',' || {self.keys}, {pattern}))"
+        return f"array_distinct(regexp_extract_all({self.keys}, {pattern}))"
 
     def _first_value(self, key: str) -> str:
-        return f"get({self.values}, find_in_set({key}, {self.keys}) - 1)"
+        return f"get({self.values}, find_in_set({key}, {self.keys}) - 2)"

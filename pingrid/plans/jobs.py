@@ -148,7 +148,10 @@ class Jobs:
         return run.summary
 
     def rebuild(self, span: Span | None = None) -> RunSummary:
-        """Load the logs and submissions of a span, or all, afresh. The ledger plays no part."""
+        """Load the logs and submissions of a span, or of all time, without regard to the ledger.
+
+        The span's stored hits are replaced, so its logs must still exist.
+        """
         with self._running("rebuild") as run:
             run.cover(span)
             self._load_and_report(run, self.stages(), [span] if span else [])

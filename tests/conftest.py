@@ -9,12 +9,16 @@ from tests.plain.answers import Answers
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone far from the calendar's, so that any reliance on it shows."""
+    """A session in a zone far from the calendar's, so that any reliance on it shows.
+
+    The tables are tiny, so the JVM is told not to spend time optimising code.
+    """
     settings = {
         "spark.master": "local[*]",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

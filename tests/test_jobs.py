@@ -42,6 +42,7 @@ def load_counts(warehouse):
 @pytest.mark.parametrize(
     "line",
     [
+        "rebuild",
         "export",
         "export --start 2026-08-01",
         "export --start 2026-08-02 --end 2026-08-02",
