@@ -1,13 +1,14 @@
 """Every query with an exact answer, against brute force over awkward tables and against its SQL."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
 
 from pingrid.sources.inputs import SCHEMAS
 from tests import world
-from tests.compare import OPEN_COLUMNS, assert_same_rows
+from tests.compare import OPEN_COLUMNS, assert_same_rows, rows_of
 from tests.plain.answers import Answers
 
 STATED_IN_SQL = ("activity", "extraction", "areas", "reports", "windows", "quality")
@@ -29,11 +30,25 @@ STATEMENTS = {
 }
 
 
+def run(name, spark, folder):
+    return rows_of(QUERIES[name](spark, folder).drop(*OPEN_COLUMNS.get(name, ())))
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, world_dir):
+    """The selected queries, a few at a time: on tables this small, one leaves most cores idle."""
+    tests = (test for test in request.session.items if "results" in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name, spark, world_dir) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_equals_brute_force(spark, world_dir, answers, name):
+def test_query_equals_brute_force(results, answers, name):
     expected = getattr(answers, name)()
     assert expected, "the tables should give this query something to return"
-    assert_same_rows(QUERIES[name](spark, world_dir).drop(*OPEN_COLUMNS.get(name, ())), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -51,5 +66,4 @@ def test_query_equals_its_sql(spark, sample_dir, name):
 )
 def test_query_on_empty_tables(spark, tmp_path, name):
     folder = world.write(tmp_path, {})
-    result = QUERIES[name](spark, folder).drop(*OPEN_COLUMNS.get(name, ()))
-    assert_same_rows(result, getattr(Answers(folder), name)())
+    assert_same_rows(run(name, spark, folder), getattr(Answers(folder), name)())
