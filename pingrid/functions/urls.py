@@ -19,6 +19,7 @@ _QUERY = literal(r"^[^?#]*\?([^#]*)")
 _PARAMETER = literal("&(([^&=]*)=([^&]+))")
 _ANY_FIELD = literal("," + any_case(key for keys in FIELD_KEYS.values() for key in keys))
 _STRAY_PERCENT = literal("%(?![0-9A-Fa-f]{2})")
+_SURROGATE_START = literal("%[Ee][Dd](?=%[ABab])")
 _DIRECTIONS_URL = literal(r"^[^?#]*(?i:/directions\.json)/*+(?:[?#]|\z)")
 _DIRECTIONS_ENDPOINT = literal(r"(?i:/directions\.json)\z")
 
@@ -51,7 +52,10 @@ def raw_values(query: str) -> str:
 def decoded(text: str) -> str:
     """The text with plus signs and percent escapes undone. Malformed escapes stay as they are."""
     escaped = f"contains({text}, '%') OR contains({text}, '+')"
-    return f"IF({escaped}, url_decode(regexp_replace({text}, {_STRAY_PERCENT}, '%25')), {text})"
+    repaired = f"regexp_replace({text}, {_STRAY_PERCENT}, '%25')"
+    # Java would turn the three invalid bytes of an encoded surrogate into only one U+FFFD.
+    repaired = f"regexp_replace({repaired}, {_SURROGATE_START}, '%FF')"
+    return f"IF({escaped}, url_decode({repaired}), {text})"
 
 
 def key_list(query: str) -> str:

@@ -53,5 +53,5 @@ def forecast_state_hits(
         f"date_add({first_day}, ahead) AS day",
         "hits AS actual_hits",
         "naive_hits",
-        "greatest(level * weekday_factor, 0D) AS forecast_hits",
+        "round(greatest(level * weekday_factor, 0D), 6) AS forecast_hits",
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pingrid.frames import tally
 from pingrid.operators.skew import repeat_rows
 
 
@@ -49,20 +50,33 @@ def as_changes(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     )
 
 
+def _folded(values: Sequence[str], among: str = "true") -> str:
+    only = f"FILTER (WHERE {among})"
+    newest = (
+        f"(max(struct({name}_at, {name})) {only}).{part} AS {part}"
+        for name in values
+        for part in (name, f"{name}_at")
+    )
+    times = f"min(first_seen_at) {only} AS first_seen_at, max(updated_at) {only} AS updated_at"
+    return f"struct({', '.join(newest)}, {times})"
+
+
 def fold_changes(changes: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per key with the newest non-null of each value; ties go to the greatest value.
 
     The result is itself a change, and neither order nor repeats affect it. A stored table can
     therefore be folded with any batch, in any order, any number of times.
     """
-    newest = (F.expr(f"max(struct({name}_at, {name})) AS _{name}") for name in values)
-    return (
-        changes.groupBy(*keys)
-        .agg(
-            F.expr("min(first_seen_at) AS first_seen_at"),
-            F.expr("max(updated_at) AS updated_at"),
-            *newest,
-        )
-        .select("*", *(f"_{name}.*" for name in values))
-        .select(changes.columns)
+    return tally(changes, keys, {"_row": _folded(values)}).select(*keys, "_row.*")
+
+
+def changed_rows(
+    changes: DataFrame, stored: DataFrame, keys: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """The folded rows of the keys that are new, or that the changes leave different than stored."""
+    affected = stored.join(changes.select(*keys).distinct(), list(keys), "left_semi")
+    both = changes.selectExpr("*", "false AS _stored").unionByName(
+        affected.selectExpr("*", "true AS _stored")
     )
+    versions = tally(both, keys, {"_before": _folded(values, "_stored"), "_after": _folded(values)})
+    return versions.where("NOT _before <=> _after").select(*keys, "_after.*")

@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingrid.execution import lookup_table, settle
-from pingrid.frames import literal_rows
+from pingrid.execution import broadcast_within, lookup_table, settle
+from pingrid.frames import literal_rows, tally
 from pingrid.functions.text import literal
 from pingrid.functions.time import SECONDS_PER_DAY, Calendar, epoch_day, from_micros, instant
 from pingrid.operators.merging import latest_per_key
@@ -17,6 +17,7 @@ WINDOW_KEY = ["job_name", "window_start"]
 
 _SUCCEEDED = f"status = '{SUCCESS}'"
 _LATEST = ["window_end", "window_start"]
+_BLOCK = "floor(day / 32)"
 _MONTH_NAMES = """'january', 'february', 'march', 'april', 'may', 'june', 'july', 'august',
                   'september', 'october', 'november', 'december'"""
 
@@ -140,24 +141,32 @@ def with_first_request(windows: DataFrame, requests: DataFrame) -> DataFrame:
     """Add ``first_id`` and ``first_created_at`` of the first request from each window's start on.
 
     Time is cut at every midnight and window start, and one pass finds the first request of each
-    slice. Only those slices, one row per day or window, are then scanned in order.
+    slice. The slices are then scanned backward, a block of days per task. Each block is handed the
+    first request of all later blocks, in case it has none of its own.
     """
-    starts = windows.selectExpr("window_start AS since").distinct()
-    cuts = starts.groupBy(F.expr(f"{epoch_day('since')} AS day")).agg(
-        F.expr("collect_list(since) AS cuts")
+    starts = windows.selectExpr("window_start AS since", f"{epoch_day('window_start')} AS day")
+    cuts, seen = settle(
+        tally(starts, ["day"], {"cuts": "collect_set(since)"}),
+        size="sum(48 + 8 * size(cuts))",
+        first_block=f"coalesce(min({_BLOCK}), 0)",
     )
     slice_start = f"""coalesce(array_max(filter(cuts, cut -> cut <= created_at)),
                                timestamp_seconds(day * {SECONDS_PER_DAY}L))"""
     slices = (
-        requests.where("created_at IS NOT NULL")
-        .selectExpr("id", "created_at", f"{epoch_day('created_at')} AS day")
-        .join(lookup_table(cuts, "48 + 8 * size(cuts)"), "day", "left")
-        .groupBy(F.expr(f"{slice_start} AS since"))
+        requests.selectExpr("id", "created_at", f"{epoch_day('created_at')} AS day")
+        .where(f"{_BLOCK} >= {seen['first_block']}")
+        .join(broadcast_within(cuts, seen["size"]), "day", "left")
+        .groupBy("day", F.expr(f"{slice_start} AS since"))
         .agg(F.expr("min(struct(created_at, id)) AS first"))
+        .selectExpr("*", f"explode(sequence({seen['first_block']}, {_BLOCK})) AS block")
+        .groupBy("block", F.expr(f"IF(block = {_BLOCK}, since, NULL) AS since"))
+        .agg(F.expr("min(first) AS first"))
     )
+    markers = cuts.selectExpr(f"{_BLOCK} AS block", "explode(cuts) AS since")
+    backward = "OVER (PARTITION BY block ORDER BY since DESC NULLS FIRST)"
     onward = (
-        slices.unionByName(starts, allowMissingColumns=True)
-        .selectExpr("*", "min(first) OVER (ORDER BY since DESC) AS next")
+        slices.unionByName(markers, allowMissingColumns=True)
+        .selectExpr("*", f"min(first) {backward} AS next")
         .where("first IS NULL")
         .selectExpr(
             "since AS window_start", "next.id AS first_id", "next.created_at AS first_created_at"

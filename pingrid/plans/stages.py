@@ -105,6 +105,8 @@ class Stages:
             partial(insert_missing, warehouse.submissions, enriched, span),
         )
         figures["orphan_survey_ids"] = [row.survey_id for row in lowest_orphans]
+        if figures["orphan_rows"]:
+            log.warning("%(orphan_rows)d submissions lack a survey: %(orphan_survey_ids)s", figures)
         log.info("Loaded the submissions of %s: %s", span or "all time", figures)
         return figures
 

@@ -27,15 +27,11 @@ class Window:
         return self if last_id is None else Window(self.span, last_id)
 
 
-def _latest_versions(versions: DataFrame) -> DataFrame:
-    return latest_per_key(versions, WINDOW_KEY, ["load"]).drop("load")
-
-
 def _only_window(windows: DataFrame) -> Window | None:
-    found = windows.selectExpr(
-        "unix_micros(window_start)", "unix_micros(window_end)", "last_processed_id"
-    ).collect()
-    for start, end, cursor in found:
+    """The one row that is left for a single job, if any."""
+    bounds = ("unix_micros(window_start)", "unix_micros(window_end)")
+    if found := windows.selectExpr(*bounds, "last_processed_id").first():
+        start, end, cursor = found
         return Window(Span(from_micros(start), from_micros(end)), cursor)
     return None
 
@@ -48,7 +44,7 @@ class Ledger:
 
     def read(self) -> DataFrame:
         """The latest version of every row."""
-        return _latest_versions(self.table.read(with_load=True))
+        return latest_per_key(self.table.read(with_load=True), WINDOW_KEY, ["load"]).drop("load")
 
     def record(self, job_name: str, status: str, windows: Sequence[Window]) -> None:
         """Insert or update the rows of these windows, all at once."""
@@ -70,6 +66,4 @@ class Ledger:
         return _only_window(latest_successful_windows(self._of(job_name)))
 
     def _of(self, job_name: str) -> DataFrame:
-        """One job's rows. At two versions per window, they are too few to be worth a shuffle."""
-        versions = self.table.read(with_load=True).where(f"job_name = {literal(job_name)}")
-        return _latest_versions(versions.coalesce(1))
+        return self.read().where(f"job_name = {literal(job_name)}")

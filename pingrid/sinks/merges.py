@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pingrid.execution import scratch_folder
 from pingrid.frames import blank_to_null, conform
 from pingrid.functions.time import Span
-from pingrid.operators.merging import as_changes, fold_changes, missing_rows
+from pingrid.operators.merging import as_changes, changed_rows, fold_changes, missing_rows
 from pingrid.schemas import Schema, ddl
 from pingrid.sinks.table import LOSSLESS_CSV, Layout, Table
 
@@ -54,9 +54,7 @@ class KeyedTable:
     def merge(self, rows: DataFrame, time: str) -> None:
         """Apply a batch. A null value means unchanged, and an older change never beats a newer."""
         changes = as_changes(rows.select(*self._keys, *self._values, time), self._keys, time)
-        batch = self._fold(changes)
-        stored = self.table.read().join(batch, self._keys, "left_semi")
-        self.table.append(self._fold(batch.unionByName(stored)).subtract(stored))
+        self.table.append(changed_rows(changes, self.table.read(), self._keys, self._values))
 
     def read(self) -> DataFrame:
         """Keys and values, with the times of each key's first and latest change."""

@@ -73,6 +73,7 @@ class Load:
     spans: Sequence[Span]
     replaces: bool
     schema: Schema
+    format: str
 
     def to_json(self) -> str:
         """The record as it is stored."""
@@ -113,8 +114,8 @@ class Table:
         schema = {**self.layout.schema, **({"load": "string"} if with_load else {})}
         alike = defaultdict(list)
         for load, hidden in self._visible_loads(span):
-            alike[hidden, tuple(load.schema)].append(self.folder_of(load))
-        scans = [self._scan(folders, span, hidden) for (hidden, _), folders in alike.items()]
+            alike[hidden, load.format, *load.schema].append(load)
+        scans = [self._scan(loads, span, hidden) for (hidden, *_), loads in alike.items()]
         if not scans:
             return literal_rows(self.spark, [], schema)
         return reduce(DataFrame.union, (scan.selectExpr(*schema) for scan in scans))
@@ -181,11 +182,12 @@ class Table:
             if load.replaces:
                 replaced = merge_spans([*replaced, *load.spans])
 
-    def _scan(self, folders: list[str], wanted: Span | None, hidden: Sequence[Span]) -> DataFrame:
-        layout = self.layout
-        reader = self.spark.read.options(basePath=self.path, **file_options(layout.format))
+    def _scan(self, loads: list[Load], wanted: Span | None, hidden: Sequence[Span]) -> DataFrame:
+        """One scan over loads that were written alike."""
+        layout, format, folders = self.layout, loads[0].format, list(map(self.folder_of, loads))
+        reader = self.spark.read.options(basePath=self.path, **file_options(format))
         filed_under = {"load": "string", **({"month": "date"} if layout.time else {})}
-        rows = reader.schema(ddl({**layout.schema, **filed_under})).load(folders, layout.format)
+        rows = reader.schema(ddl({**layout.schema, **filed_under})).load(folders, format)
         if in_names := [column for column in layout.folders if column in layout.schema]:
             # Spark files an empty text under the same folder name as null.
             rows = rows.fillna("", in_names)
@@ -203,7 +205,7 @@ class Table:
         layout = self.layout
         number = next((int(last.id.partition("-")[0]) for last in self._newest_first()), 0) + 1
         load_id = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        load = Load(load_id, name, spans, replaces, dict(layout.schema))
+        load = Load(load_id, name, spans, replaces, dict(layout.schema), layout.format)
         rows = conform(rows, layout.schema)
         if spans:
             rows = rows.where(self._within(spans))

@@ -32,7 +32,7 @@ class Warehouse:
         )
         unresolved = Layout(schemas.UNRESOLVED, "created_at", format="csv", sparse=True)
         submissions = Layout(schemas.LOCATED_SUBMISSIONS, "server_created_at")
-        by_report = {"report": "report", "level": "level"}
+        by_report = {"month": "month", "report": "report", "level": "level"}
         reports = Layout(schemas.REPORT, calendar.midnight("month"), by_report, report_format)
 
         self.hits = self.table("hits", Layout(schemas.HITS, "created_at"))

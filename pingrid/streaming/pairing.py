@@ -32,7 +32,8 @@ def _tables(warehouse: Warehouse) -> tuple[Table, Table]:
 
 def _new_pairs(arrived: DataFrame, waiting: DataFrame, patience: timedelta) -> DataFrame:
     """The pairs within the time limits in which at least one side has only just arrived."""
-    partners = waiting.join(arrived, "requestid", "left_semi").selectExpr("*", "false AS is_new")
+    ids = arrived.select("requestid").distinct()
+    partners = waiting.join(ids, "requestid", "left_semi").selectExpr("*", "false AS is_new")
     known = arrived.selectExpr("*", "true AS is_new").unionByName(partners)
     responses = known.where("id IS NULL").selectExpr(
         "requestid",

@@ -1,8 +1,11 @@
 """The jobs as an operator meets them: commands, exit codes, the ledger and the summaries."""
 
+import csv
 import json
+import shutil
 import urllib.request
 from datetime import timedelta
+from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
@@ -14,6 +17,7 @@ from pingrid.settings import Settings
 from pingrid.sinks import Warehouse
 from pingrid.sinks.summaries import RunSummary, webhook
 from pingrid.sources import folder_sources
+from pingrid.streaming.visits import read_visits
 from tests.compare import assert_same_rows, rows_of
 from tests.plain.facts import ANCHOR, NOW, local, merged, months_between, within
 
@@ -107,6 +111,31 @@ def test_reenriching_corrects_hits_and_their_reports(command, warehouse, answers
     assert warehouse.reports.read().count() > 0
 
 
+def test_a_rebuilt_range_is_reported_as_ordered_csv(command, warehouse, answers, tmp_path, capsys):
+    as_csv, days = "report_format = 'csv'", (local(2026, 10, 28), local(2026, 11, 1))
+    assert command("rebuild --start 2026-10-28 --end 2026-11-01", as_csv) == 0
+    assert command("compact") == command("refresh-reports", as_csv) == 0
+    hits, forms = (within(rows, *days) for rows in (answers.enrich_api_logs(), answers.forms))
+    assert_same_rows(warehouse.hits.read(), hits)
+
+    (sheet,) = tmp_path.glob("out/reports/load=00000002-*/*/report=overall/level=pincode/*.csv")
+    report = answers.report(hits, merged([], forms))
+    expected = sorted((r[8], r[3], r[6]) for r in report if r[1:3] == ("overall", "pincode"))
+    written = csv.DictReader(sheet.read_text(encoding="utf-8").splitlines())
+    assert [(int(r["position"]), r["pincode"], int(r["hit_count"])) for r in written] == expected
+
+    assert command("superseded") == 0
+    listed = [Path(line).parent.name for line in capsys.readouterr().out.splitlines()]
+    assert listed == ["hits", "submissions", "reports"]
+
+
+def test_a_stream_is_drained_from_the_command_line(command, warehouse, answers, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{answers.folder}/session_activities.parquet", tmp_path / "inbox")
+    assert command("stream visits", f"sources.session_activities.path = '{tmp_path}/inbox'") == 0
+    assert_same_rows(read_visits(warehouse), answers.stream_search_sessions())
+
+
 def test_a_crash_while_publishing_leaves_the_window_to_be_done_again(
     spark, world_dir, tmp_path, answers, monkeypatch
 ):

@@ -82,7 +82,7 @@ def test_generated_urls_equal_brute_force(spark):
     keys = """lat LAT latitude %6cat lng Long origin origins Origin source path destination zip ZIP
         pin%5Fcode state district address display_name a,b % x+y""".split() + [""]
     bits = """12.9 77.6 -3 .5 1e1 1E-1 95 0 , , %2C + %2B %20 %C2%A0 %0A | ; . - = % %4 %zz %25 %26
-        %E0%A4 %FF é nan Infinity 010001 %E2%80%93 n/a None x""".split()
+        %E0%A4 %FF %ED%A0%80 %ed %9F %B0 %F0 é nan Infinity 010001 %E2%80%93 n/a None x""".split()
 
     def value():
         return "".join(pick.choices(bits, k=pick.choice([0, 1, 1, 1, 2, 3, 3, 6])))

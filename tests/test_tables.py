@@ -161,7 +161,7 @@ def test_months_are_published_emptied_and_withdrawn_one_by_one(spark, tmp_path,
     assert list(
         (tmp_path / published["2026-08-01"]["a/b = c%"]).glob(f"level=state/*.{report_format}")
     )
-    assert_same_rows(reports.read(), rows)
+    assert_same_rows(Warehouse(spark, str(tmp_path)).reports.read(), rows)
 
     publish_reports(reports, frame(spark, schemas.REPORT, []), [Calendar().month_span(months[1])])
     withdraw_reports(reports, months[:1])
