@@ -35,11 +35,13 @@ def _join_up(tile: pd.DataFrame, side: int) -> pd.DataFrame:
         return tile
     tile = tile.sort_values("cell", ignore_index=True)
     cells = tile["cell"].to_numpy()
+    # A cell is linked to its patch's lowest cell and to its neighbours in the east and north.
     linked = np.stack([tile["patch"], *(cells + step for step in (1, _SIDE - 1, _SIDE, _SIDE + 1))])
     found = np.searchsorted(cells, linked).clip(max=len(cells) - 1)
     exists = cells[found] == linked
     ends = np.stack([exists.nonzero()[1], found[exists]])
 
+    # Hook the higher root of every link onto the lower, and shorten the paths, until all agree.
     root = np.arange(len(cells))
     while (root[ends[0]] != root[ends[1]]).any():
         np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
@@ -72,7 +74,7 @@ def cluster_points(points: DataFrame) -> DataFrame:
     cell = f"({row} + {_MIDDLE}) * {_SIDE} + {column} + {_MIDDLE}"
     totals = dict(zip(_TOTALS, ("1L", "count(*)", "sum(latitude)", "sum(longitude)")))
     cells = tally(points.selectExpr("*", f"{cell} AS cell"), ["cell"], totals).selectExpr(
-        "*", "cell + 0 AS patch", "cell >= 0 AS open"
+        "*", "cell AS patch", "true AS open"
     )
     for side in TILE_SIDES:
         cells = _join_up_tiles(cells, side)

@@ -74,6 +74,7 @@ class Load:
     replaces: bool
     schema: Schema
     format: str
+    zone: str
 
     def to_json(self) -> str:
         """The record as it is stored."""
@@ -158,11 +159,16 @@ class Table:
         records = self._records()
         for name in reversed(records.names("*.json")):
             if name not in self._known:
-                self._known[name] = Load.from_json(records.read(name))
-            if lost := self._known[name].schema.items() - self.layout.schema.items():
-                raise ValueError(f"{self.path} may gain columns, but not lose {sorted(lost)}")
+                self._known[name] = self._compatible(Load.from_json(records.read(name)))
             yield self._known[name]
 
+    def _compatible(self, load: Load) -> Load:
+        if lost := load.schema.items() - self.layout.schema.items():
+            raise ValueError(f"{self.path} may gain columns, but not lose {sorted(lost)}")
+        if load.zone != self.calendar.zone:
+            raise ValueError(f"{self.path} is filed by the months of the zone {load.zone}")
+        return load
+
     def _visible_loads(self, wanted: Span | None) -> Iterator[tuple[Load, tuple[Span, ...]]]:
         """The loads that may hold current rows, each with the spans that later loads hide."""
         replaced: list[Span] = []
@@ -205,7 +211,8 @@ class Table:
         layout = self.layout
         number = next((int(last.id.partition("-")[0]) for last in self._newest_first()), 0) + 1
         load_id = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        load = Load(load_id, name, spans, replaces, dict(layout.schema), layout.format)
+        written_as = dict(layout.schema), layout.format, self.calendar.zone
+        load = Load(load_id, name, spans, replaces, *written_as)
         rows = conform(rows, layout.schema)
         if spans:
             rows = rows.where(self._within(spans))

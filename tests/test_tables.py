@@ -87,6 +87,12 @@ def test_columns_can_be_added_but_not_dropped(spark, table):
         older.read()
 
 
+def test_a_table_cannot_be_read_by_the_months_of_another_zone(spark, table):
+    table.append(events(spark, "a", [0]))
+    with pytest.raises(ValueError, match="05:30"):
+        Table(spark, table.path, table.layout, Calendar("UTC")).read()
+
+
 def test_values_survive_the_way_through_csv(spark, tmp_path):
     pick = random.Random(2)
     bits = [*",\"'\\\n\r\t #a0\x00\x85 ﻿", "\r\n", '""', "null", "\\N", "ज़", "\U0001f30d"]
