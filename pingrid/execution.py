@@ -2,25 +2,31 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pingrid.files import Folder
+
 MEGABYTE = 1 << 20
 BROADCAST_BYTES = 256 * MEGABYTE
 
 # Inputs of this size have too few row groups to occupy every core, yet enough rows to need them.
 SPREAD_BYTES = range(MEGABYTE // 2, 512 * MEGABYTE)
 
+_staged_in_scope: ContextVar[list[Folder] | None] = ContextVar("staged_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session that names none falls back to a temporary folder.
+    Only a local session that names none falls back to a temporary folder, which ends with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -28,6 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="pingrid-")
+        Folder(spark, folder).remove_at_exit()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -38,15 +45,54 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def settle(rows: DataFrame, **figures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Compute ``rows`` once into the shared folder, taking the given aggregates on the way."""
-    shared_folder(rows.sparkSession)
+def _observed(rows: DataFrame, figures: Mapping[str, str]) -> tuple[DataFrame, Callable[[], dict]]:
+    """The rows, and a function that gives their aggregates once they have been computed."""
+    if not figures:
+        return rows, dict
     observation = Observation()
-    if figures:
-        aggregates = (F.expr(sql).alias(name) for name, sql in figures.items())
-        rows = rows.observe(observation, *aggregates)
+    aggregates = (F.expr(sql).alias(name) for name, sql in figures.items())
+    return rows.observe(observation, *aggregates), lambda: observation.get
+
+
+def settle(rows: DataFrame, /, **figures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Compute ``rows`` once into the shared folder, taking the given aggregates on the way.
+
+    This suits lookup tables and counts, which are read whole. For fact rows use ``stage``.
+    """
+    shared_folder(rows.sparkSession)
+    observed, measured = _observed(rows, figures)
     # Naming the columns anew lets Spark tell them from those of ``rows`` if the two are joined.
-    return rows.checkpoint().toDF(*rows.columns), observation.get if figures else {}
+    return observed.checkpoint().toDF(*rows.columns), measured()
+
+
+def stage(rows: DataFrame, /, *by: str, **figures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """As ``settle``, but as Parquet in folders ``by`` some columns, which then come last.
+
+    Each reader scans only its own columns and folders. The files last until the enclosing
+    ``staging_scope`` ends, or else the application.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "stage")
+    observed, measured = _observed(rows, figures)
+    observed.write.partitionBy(*by).parquet(path)
+    if (staged := _staged_in_scope.get()) is None:
+        Folder(spark, path).remove_at_exit()
+    else:
+        staged.append(Folder(spark, path))
+    return spark.read.schema(rows.schema).parquet(path), measured()
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """For work that stores its results: what it has staged is removed when it ends."""
+    staged: list[Folder] = []
+    outer = _staged_in_scope.set(staged)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(outer)
+        for folder in staged:
+            folder.remove()
 
 
 def broadcast_within(rows: DataFrame, size: int | None, limit: int = BROADCAST_BYTES) -> DataFrame:
@@ -68,6 +114,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share a small input among all cores before costly per-row work; leave a large one alone."""
     if rows.isStreaming or estimated_bytes(rows) not in SPREAD_BYTES:
@@ -78,5 +129,6 @@ def spread(rows: DataFrame) -> DataFrame:
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side. All have ended when this returns or raises."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inherit = inheritable_thread_target(spark)
+        started = [pool.submit(copy_context().run, inherit(step)) for step in steps]
     return [step.result() for step in started]

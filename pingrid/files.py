@@ -39,3 +39,11 @@ class Folder:
             stream.close()
         if not self._files.rename(draft, self._new_path(self._path, name)):
             raise OSError(f"Could not publish {name} in {self._path.toString()}")
+
+    def remove(self) -> None:
+        """Delete a scratch folder that this run has made."""
+        self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Have a scratch folder that this run has made deleted when the application ends."""
+        self._files.deleteOnExit(self._path)
