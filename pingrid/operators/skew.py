@@ -2,26 +2,28 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingrid.execution import MEGABYTE, estimated_bytes, together
+from pingrid.execution import MEGABYTE, broadcast_within, estimated_bytes, settle
+from pingrid.frames import tally
 
-# How often the sample is expected to hold a key that is just heavy enough to be split.
+# How often the sample is expected to hold a key that just fills one bucket.
 SIGHTINGS = 20
 
+_WEIGHT_BYTES = 32
+
 
 @dataclass(frozen=True)
 class Salting:
-    """Which keys are split: of those with ``min_rows`` rows, the ``max_keys`` heaviest.
+    """A key is dealt into one bucket for every ``bucket_rows`` rows that it has.
 
-    All others are joined plainly. An input below ``min_bytes`` is not examined, as even all of it
-    would not burden one task.
+    An input below ``min_bytes`` is not examined, as even all of it would not burden one task.
     """
 
-    min_rows: int = 20_000
-    max_keys: int = 1_000
+    bucket_rows: int = 20_000
     min_bytes: int = 8 * MEGABYTE
 
 
@@ -30,45 +32,18 @@ def _with_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys)})"
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str], salting: Salting = Salting()) -> list[int]:
-    """Hashes of the heaviest keys, judged by a sample of the key columns."""
-    if estimated_bytes(rows) < salting.min_bytes:
-        return []
-    rate = min(1.0, SIGHTINGS / salting.min_rows)
-    sample = rows.selectExpr(f"{_key_hash(keys)} AS key").sample(rate, seed=0)
-    heavy = sample.groupBy("key").count().where(f"count >= {salting.min_rows * rate}")
-    return [row.key for row in heavy.orderBy(F.desc("count"), "key").take(salting.max_keys)]
-
-
-def _is_among(keys: Sequence[str], hashes: Sequence[int]) -> str:
-    return f"{_key_hash(keys)} IN ({', '.join(f'{value}L' for value in hashes)})"
-
-
-def _salted(
-    crowded: DataFrame, partners: DataFrame, is_hot: str, salt: str
-) -> tuple[DataFrame, DataFrame]:
-    """Deal the hot rows of one side into buckets, and copy their partners into every bucket.
-
-    The bucket is the row's input partition. That separates even identical rows and, unlike a
-    random number, comes out the same when a lost task is run again.
-    """
-    buckets = int(crowded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        crowded.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {buckets}, 0) AS {salt}"),
-        partners.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {buckets - 1}, 0))) AS {salt}"),
-    )
+    return f"xxhash64({', '.join(keys)}) AS _key"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys of an equi-join that are hot on its left and on its right side."""
+    """The keys of an equi-join that need several buckets on its left or on its right side.
+
+    ``weights`` has the number of buckets per hashed key and side, or is None if no key is hot.
+    """
 
     keys: Sequence[str]
-    left: Sequence[int]
-    right: Sequence[int]
+    weights: DataFrame | None
 
     @classmethod
     def find(
@@ -78,29 +53,57 @@ class HotKeys:
         keys: Sequence[str],
         salting: Salting = Salting(),
     ) -> "HotKeys":
-        """Examine the key columns of both sides. Pass no ``right`` if its keys are unique."""
-        on_left, on_right = together(
-            left.sparkSession,
-            lambda: hot_keys(left, keys, salting),
-            lambda: [] if right is None else hot_keys(_with_key(right, keys), keys, salting),
-        )
-        return cls(keys, on_left, on_right)
+        """Weigh the keys by a sample of both sides. Pass no ``right`` if its keys are unique."""
+        sides = {"left": left} | ({} if right is None else {"right": _with_key(right, keys)})
+        rate = min(1.0, SIGHTINGS / salting.bucket_rows)
+        samples = [
+            rows.selectExpr(_key_hash(keys), f"'{side}' AS side").sample(rate, seed=0)
+            for side, rows in sides.items()
+            if estimated_bytes(rows) >= salting.min_bytes
+        ]
+        if not samples:
+            return cls(keys, None)
+        per_bucket = salting.bucket_rows * rate
+        buckets = {
+            f"_{side}_buckets": f"greatest(int(ceil(count_if(side = '{side}') / {per_bucket}D)), 1)"
+            for side in ("left", "right")
+        }
+        weighed = tally(reduce(DataFrame.union, samples), ["_key"], buckets)
+        hot, found = settle(weighed.where("_left_buckets + _right_buckets > 2"), keys="count(*)")
+        size = found["keys"] * _WEIGHT_BYTES
+        return cls(keys, broadcast_within(hot, size) if size else None)
 
     def join(self, left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:
         """A left or inner join of the examined rows, which may have gained columns since."""
-        right, on = _with_key(right, self.keys), list(self.keys)
-        if self.right:
-            right, left = _salted(right, left, _is_among(self.keys, self.right), "_right_salt")
-            on.append("_right_salt")
-        if self.left:
-            left, right = _salted(left, right, _is_among(self.keys, self.left), "_left_salt")
-            on.append("_left_salt")
-        if not self.right:
-            return left.join(right, on, how).drop("_left_salt")
-        # A key seen on the right has partners, so a copy that met none is not an unmatched row.
-        joined = left.join(right.withColumn("_met", F.lit(True)), on, how)
-        whole = joined.where(f"_met OR NOT {_is_among(self.keys, self.right)}")
-        return whole.drop("_met", "_left_salt", "_right_salt")
+        right = _with_key(right, self.keys)
+        if self.weights is None:
+            return left.join(right, list(self.keys), how)
+        salts = ["_left_salt", "_right_salt"]
+        left = self._salted(left, "left", "right")
+        right = self._salted(right, "right", "left").withColumnRenamed("_left_buckets", "_met")
+        # A key that is split on the right has partners, so a copy that met none is not unmatched.
+        joined = left.join(right, [*self.keys, *salts], how)
+        whole = joined.where("_met IS NOT NULL OR _right_buckets = 1")
+        return whole.drop("_met", "_right_buckets", *salts)
+
+    def _salted(self, rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Deal the rows into their own side's buckets, and copy them into the other side's.
+
+        The bucket follows from the row's values and input partition. That splits a burst within
+        one file and, unlike a random number, comes out the same when a lost task is run again.
+        """
+        values = ", ".join(f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind)
+        bucket = f"pmod(xxhash64({values}, _partition), _{own}_buckets)"
+        return (
+            rows.selectExpr("*", _key_hash(self.keys), "spark_partition_id() AS _partition")
+            .join(self.weights, "_key", "left")
+            .selectExpr(
+                *(f"`{name}`" for name in rows.columns),
+                f"IF(_{own}_buckets > 1, int({bucket}), 0) AS _{own}_salt",
+                f"coalesce(_{other}_buckets, 1) AS _{other}_buckets",
+            )
+            .selectExpr("*", f"explode(sequence(0, _{other}_buckets - 1)) AS _{other}_salt")
+        )
 
 
 def salted_join(
@@ -110,13 +113,15 @@ def salted_join(
     how: str = "left",
     *,
     unique_right: bool = False,
+    salting: Salting = Salting(),
 ) -> DataFrame:
     """A left or inner equi-join that splits the hot keys of either side over many tasks.
 
     Adaptive execution cannot split the right side of a left join, so hot keys are looked for
     beforehand. Without any, this is a plain join.
     """
-    return HotKeys.find(left, None if unique_right else right, keys).join(left, right, how)
+    hot = HotKeys.find(left, None if unique_right else right, keys, salting)
+    return hot.join(left, right, how)
 
 
 def repeat_rows(rows: DataFrame, count: str, chunk: int = 100_000) -> DataFrame:
