@@ -25,8 +25,11 @@ GROUP_PIECES = 20_000
 _REPACKINGS = 8
 
 
-def sum_of_squares(lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """The sequence, from 0, of each length when placed in turn. Ties go to the tighter gap."""
+def sum_of_squares(lengths: np.ndarray, capacity: int, closing: bool = False) -> np.ndarray:
+    """The sequence, from 0, of each length when placed in turn. Ties go to the tighter gap.
+
+    When ``closing``, a new sequence is a choice only for a piece that fits no gap.
+    """
     # Full and empty sequences have no gap to count, so the two ends of ``counts`` stay zero.
     counts = np.zeros(capacity + 1, np.int64)
     waiting: list[list[int]] = [[] for _ in counts]
@@ -36,7 +39,7 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> np.ndarray:
         if len(rests):
             changes = 2 * (counts[rests] - counts[rests + length]) + 1 + (rests > 0)
             best = changes.argmin()
-            if changes[best] <= 2 * counts[capacity - length] + 1:
+            if closing or changes[best] <= 2 * counts[capacity - length] + 1:
                 gap = int(rests[best]) + length
         if gap == capacity:
             sequence, opened = opened, opened + 1
@@ -53,8 +56,8 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> np.ndarray:
 def pack_lengths(lengths: np.ndarray, capacity: int) -> np.ndarray:
     """A sequence number for each length, longest placed first.
 
-    The rule keeps gaps open for pieces that in the end never come. So the sequences with more than
-    the median gap are emptied and their pieces placed again, for as long as that costs no sequence.
+    The rule keeps gaps open for pieces that in the end never come. So the sequences that are not
+    full are emptied and their pieces placed again, for as long as that saves a sequence.
     """
     longest_first = np.argsort(-lengths, kind="stable")
     sequences = np.empty(len(lengths), np.int64)
@@ -62,7 +65,7 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> np.ndarray:
     for _ in range(_REPACKINGS):
         gaps = capacity - np.bincount(sequences, lengths)[sequences]
         loose = longest_first[gaps[longest_first] > 0]
-        again = sum_of_squares(lengths[loose], capacity)
+        again = sum_of_squares(lengths[loose], capacity, closing=True)
         if len(np.unique(again)) >= len(np.unique(sequences[loose])):
             break
         sequences[loose] = again + sequences.max() + 1
