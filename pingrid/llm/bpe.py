@@ -162,6 +162,8 @@ class Encoder:
         cut[:-2] |= self._is_opening[pairs]
         for special in self._special_text.finditer(data.data):
             cut[max(special.start() - 1, 0) : special.end()] = False
+        # A text's last byte was paired with the first of the next text, which says nothing.
+        cut[offsets - 1] = False
         cut[offsets] = True
         return np.flatnonzero(cut)
 
