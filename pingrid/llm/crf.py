@@ -69,9 +69,9 @@ def forward_backward(
 
 
 def _features(tokens: Tokens) -> list[np.ndarray]:
-    """Where the weights of each token's word, its stems and its two neighbours are."""
-    words = tokens.hashes()
-    seen = [words, *map(tokens.hashes, STEM_LENGTHS), tokens.previous(words), tokens.following(words)]
+    """Where the weights are of each token's word, its stems, and its pair with either neighbour."""
+    pairs = tokens.pair_hashes()
+    seen = [tokens.hashes(), *map(tokens.hashes, STEM_LENGTHS), pairs, tokens.following(pairs)]
     return [bucket(values, salt, FEATURE_BITS) for salt, values in enumerate(seen)]
 
 

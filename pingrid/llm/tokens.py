@@ -77,6 +77,11 @@ class Tokens:
         ends = self.ends if prefix is None else np.minimum(self.ends, self.starts + prefix)
         return (self._sums[ends] - self._sums[self.starts]) * self._unshift
 
+    def pair_hashes(self) -> np.ndarray:
+        """A hash of each token together with the one before it."""
+        words = self.hashes()
+        return words + scramble(self.previous(words))
+
     def previous(self, values: np.ndarray) -> np.ndarray:
         """For each token the value of the one before it in its text, or zero."""
         return np.roll(values, 1) * ~self.is_first

@@ -20,6 +20,9 @@ from pingrid.llm.tokens import Tokens, scramble
 
 TOXIC_SCORE = 0.7
 
+# Smaller marginals are not summed, or any text would be toxic if only it were long enough.
+_NEGLIGIBLE = 0.05
+
 _BANDS = 4
 
 
@@ -39,8 +42,7 @@ class CueRules:
 def _fingerprint_bands(labelled: pa.RecordBatch) -> pa.RecordBatch:
     """For each text with tokens, some MinHash bands of its word pairs; near copies share one."""
     tokens = Tokens(labelled["text"])
-    words = tokens.hashes()
-    pairs, first = words + scramble(tokens.previous(words)), np.flatnonzero(tokens.is_first)
+    pairs, first = tokens.pair_hashes(), np.flatnonzero(tokens.is_first)
     lowest = [np.minimum.reduceat(scramble(pairs, salt), first) for salt in range(2 * _BANDS)]
     bands = np.concatenate(lowest[:_BANDS]) + scramble(np.concatenate(lowest[_BANDS:]))
     owners = labelled.select(["draw", "label"]).take(np.tile(tokens.owners[first], _BANDS))
@@ -117,7 +119,7 @@ def infer_spans(
 
 def _evidence(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
     """Per text: a constant, and the logarithms of its expected toxic tokens and of its length."""
-    expected = tokens.totals(marginals)
+    expected = tokens.totals(marginals * (marginals >= _NEGLIGIBLE))
     length = np.log((tokens.counts + 100) / 400)
     return np.stack([np.ones(len(expected)), np.log(expected + 0.1), length], axis=1)
 
