@@ -14,7 +14,7 @@ _TOP_LEVEL = 15
 
 
 def rotation(dimensions: int, seed: int) -> np.ndarray:
-    """A uniformly random isometry into the next multiple of 64 dimensions, applied from the right."""
+    """A uniformly random isometry into the next multiple of 64 dimensions, for row vectors."""
     width = -(-dimensions // 64) * 64
     normal = np.random.default_rng([seed, dimensions]).standard_normal((width, dimensions))
     basis, triangle = np.linalg.qr(normal)
@@ -49,7 +49,7 @@ class BinaryCodes:
 
     @classmethod
     def from_bytes(cls, rows: np.ndarray) -> "BinaryCodes":
-        """The codes in the rows of a matrix of bytes: twelve of factors and five bits per number."""
+        """The codes in rows of bytes: twelve for the factors, then five bits per number."""
         width = (rows.shape[1] - 12) * 8 // 5
         return cls(np.frombuffer(rows.tobytes(), _record_type(width)))
 

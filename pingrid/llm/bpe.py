@@ -112,7 +112,7 @@ class Encoder:
         self._words = self._word_ids = pa.array([], pa.large_binary())
 
     def merge(self, piece: bytes) -> list[int]:
-        """The ids of one piece: apply the merge of the lowest rank, leftmost first, until none fits.
+        """The ids of one piece: apply the lowest-ranked merge, leftmost first, until none fits.
 
         Symbols form a doubly linked list and their pairs wait in a priority queue. A merge spoils
         the entries of its neighbours; they are skipped when they come up, so time is O(n log n).
@@ -207,13 +207,17 @@ class CompiledEncoder(Encoder):
     def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS) -> None:
         super().__init__(definition, remembered_words)
         ranks = {token: id for id, token in _token_bytes(json.loads(definition)).items()}
-        whole = tiktoken.Encoding("piece", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+        whole = tiktoken.Encoding(
+            "piece", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}
+        )
         self._compiled = whole.encode_ordinary
         self._longest = 200 if self._merged == sorted(self._merged) else 0
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one piece. The compiled loop is quadratic, so long pieces use the queue."""
-        return self._compiled(piece.decode()) if len(piece) <= self._longest else super().merge(piece)
+        if len(piece) > self._longest:
+            return super().merge(piece)
+        return self._compiled(piece.decode())
 
 
 class Decoder:

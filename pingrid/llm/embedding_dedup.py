@@ -39,7 +39,7 @@ class CosineLinking:
     """Vectors link from a cosine of ``threshold``.
 
     A pair at the threshold fails to share a bucket with a chance of at most ``miss_rate``, whatever
-    the size of the table, and closer pairs far more rarely. The confidence bound lies ``confidence``
+    the size of the table, and closer pairs far more rarely. The upper bound lies ``confidence``
     deviations above the estimate. Buckets are meant to hold ``bucket_rows`` codes; those beyond
     ``block_rows`` are searched in tiles, which loses nothing.
     """
@@ -53,14 +53,16 @@ class CosineLinking:
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.miss_rate < 1):
-            raise ValueError("The threshold is above 0 and at most 1, the miss rate between 0 and 1")
+            raise ValueError("The threshold lies in (0, 1] and the miss rate in (0, 1)")
 
     def dealings(self, vectors: int) -> np.ndarray:
         """For each time that codes are dealt, the hyperplanes whose sides name the bucket."""
         bits = max(ceil(log2(max(vectors, 1) / self.bucket_rows)), 3)
         cut = acos(self.threshold) / pi
         agreeing = range(HYPERPLANES + 1)
-        chance = [comb(HYPERPLANES, n) * (1 - cut) ** n * cut ** (HYPERPLANES - n) for n in agreeing]
+        chance = np.array(
+            [comb(HYPERPLANES, n) * (1 - cut) ** n * cut ** (HYPERPLANES - n) for n in agreeing]
+        )
         parted = np.array([1 - comb(n, bits) / comb(HYPERPLANES, bits) for n in agreeing])
         times = next(n for n in count(1) if (chance * parted**n).sum() <= self.miss_rate)
         random = np.random.default_rng(self.seed)

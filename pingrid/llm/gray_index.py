@@ -25,7 +25,7 @@ def gray_rank(codes: np.ndarray) -> np.ndarray:
 
 
 class GrayIndex:
-    """The tree over unsigned fingerprints, as ``levels`` of patterns and masks from the root down."""
+    """The tree over unsigned fingerprints, as ``levels`` of patterns and masks from the root."""
 
     def __init__(self, fingerprints: np.ndarray) -> None:
         self._order = np.argsort(gray_rank(fingerprints), kind="stable")

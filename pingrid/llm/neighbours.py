@@ -60,7 +60,8 @@ def _search_shard(settings: TreeSearch, cell: pa.Table) -> pa.Table:
     # Ties go to the smaller id, so later copies of a vector can never be among the best.
     eligible = _first_copies(vectors, settings.k + 1)
     tree = VantageTree(shard["id"].to_numpy()[eligible], vectors[eligible], settings.leaf_rows)
-    ids, scores = tree.search(as_matrix(queries["vector"]), query_ids, settings.k, settings.relaxation)
+    asked = as_matrix(queries["vector"])
+    ids, scores = tree.search(asked, query_ids, settings.k, settings.relaxation)
     asking, place = np.nonzero(ids != NOBODY)
     return pa.table([query_ids[asking], ids[asking, place], scores[asking, place]], schema=_FOUND)
 
@@ -77,7 +78,7 @@ def nearest_neighbours(
     The score is the inner product of the original vectors in double precision; the largest comes
     first and ties go to the smaller key. A query never finds its own key, and finds all others if
     there are fewer than ``k``. Vectors that are null, empty or zero or have a null or infinite part
-    take no part, nor do rows without a key; a repeated key counts once. Only vectors of equal length
+    take no part, nor do rows without a key; a repeated key counts once. Only equally long vectors
     are compared. If either table is empty, so is the result. Other columns are ignored.
     """
 

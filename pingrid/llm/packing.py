@@ -1,7 +1,7 @@
 """Packing tokenized documents into training sequences by the sum-of-squares rule.
 
 With ``N(g)`` open sequences that have ``g`` tokens to spare, a piece goes where the sum of all
-``N(g) ** 2`` becomes smallest (Csirik and others, JACM 2006). That keeps a few gaps of every size on
+``N(g) ** 2`` becomes smallest (Csirik and others, JACM 2006). That keeps gaps of every size on
 offer, so that later pieces tend to fill one exactly.
 """
 
@@ -91,7 +91,7 @@ def document_pieces(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Each document's ids and a ``separator`` as ``key``, ``piece``, ``start``, ``length``, ``ids``.
+    """Each text's ids and a ``separator`` as ``key``, ``piece``, ``start``, ``length``, ``ids``.
 
     Only a document longer than ``capacity`` is cut, into full pieces after a first one with the
     remainder. A null or empty text is the separator alone. Every row is a document, also one that
@@ -99,7 +99,8 @@ def document_pieces(
     """
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     ended = F.concat("ids", F.lit(separator.to_bytes(ID_BYTES, "little")))
-    whole = encode_texts(texts, vocabulary, encoder=CompiledEncoder).select("key", ended.alias("ids"))
+    encoded = encode_texts(texts, vocabulary, encoder=CompiledEncoder)
+    whole = encoded.select("key", ended.alias("ids"))
     count = id_count("ids")
     ends = F.sequence((count - 1) % capacity + 1, count, F.lit(capacity).cast("bigint"))
     cut = whole.select("*", F.posexplode(ends).alias("piece", "stop"))

@@ -35,7 +35,8 @@ def _features(tokens: Tokens) -> list[np.ndarray]:
     form = (tokens.kinds[tokens.starts] * 8 + tokens.kinds[tokens.ends - 1]) + 64 * echo
     sized = form + 256 * np.minimum(tokens.ends - tokens.starts, _LONGEST_FORM)
     paired = form + 256 * tokens.previous(form)
-    return [bucket(values, salt, FEATURE_BITS) for salt, values in enumerate((words, sized, paired))]
+    seen = (words, sized, paired)
+    return [bucket(values, salt, FEATURE_BITS) for salt, values in enumerate(seen)]
 
 
 @dataclass(frozen=True)

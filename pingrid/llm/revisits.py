@@ -87,10 +87,12 @@ def _merged_headers() -> str:
     """The original's headers, with those replaced that the revisit has and may update."""
     named = "lower(concat_ws(',', filter(headers, h -> lower(h.name) = 'connection').value))"
     barred = f"array{_NEVER_UPDATED} || split(replace({named}, ' '), ',')"
-    updates = f"filter(coalesce(headers, array()), h -> NOT array_contains({barred}, lower(h.name)))"
+    permitted = f"h -> NOT array_contains({barred}, lower(h.name))"
+    updates = f"filter(coalesce(headers, array()), {permitted})"
     return f"""transform(array({updates}), updates ->
         filter(coalesce(original.headers, array()),
-               old -> NOT exists(updates, new -> lower(new.name) = lower(old.name))) || updates)[0]"""
+               old -> NOT exists(updates, new -> lower(new.name) = lower(old.name)))
+        || updates)[0]"""
 
 
 def _timeline(records: DataFrame, slices: int) -> DataFrame:

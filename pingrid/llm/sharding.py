@@ -64,7 +64,8 @@ class ShardTree:
 
     def reweighted(self, number: int, weight: float) -> "ShardTree":
         """The tree with another weight for one shard."""
-        return ShardTree([replace(s, weight=weight) if s.number == number else s for s in self.shards])
+        changed = (replace(s, weight=weight) if s.number == number else s for s in self.shards)
+        return ShardTree(list(changed))
 
     def place(self, key: Column) -> Column:
         """The ``region``, ``rack`` and ``shard`` of a key. Its text counts, not its type."""

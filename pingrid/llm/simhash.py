@@ -1,7 +1,7 @@
 """Grouping near copies by the Hamming distance of their SimHash fingerprints.
 
 Texts are read once and only ids and fingerprints move. Equal fingerprints are folded into one.
-Two that differ in at most ``d`` bits agree on one of ``d + 1`` bands, so fingerprints are dealt into
+Two that differ in at most ``d`` bits agree on one of ``d + 1`` bands, so they are dealt into
 shards by each band in turn, and each shard searches a Gray-order index of its own.
 """
 
@@ -69,7 +69,8 @@ def fingerprint(text: bytes, hashing: SimHashing = SimHashing()) -> int:
 
 def _fingerprints(hashing: SimHashing, texts: pa.Array) -> pa.Array:
     raw = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
-    return pa.array(np.array([fingerprint(text, hashing) for text in raw], np.uint64).view(np.int64))
+    unsigned = np.array([fingerprint(text, hashing) for text in raw], np.uint64)
+    return pa.array(unsigned.view(np.int64))
 
 
 def _link_tile(hashing: SimHashing, tile: pa.Table) -> pa.Table:
@@ -92,7 +93,7 @@ def _link_tile(hashing: SimHashing, tile: pa.Table) -> pa.Table:
 def _links(distinct: DataFrame, count: int, hashing: SimHashing) -> DataFrame:
     masks = np.array(hashing.band_masks(), np.uint64).view(np.int64).tolist()
     shards = max(shuffle_partitions(distinct.sparkSession), ceil(2 * count / hashing.shard_rows))
-    banded = distinct.select("node", "fingerprint", F.posexplode(F.lit(masks)).alias("band", "mask"))
+    banded = distinct.select("*", F.posexplode(F.lit(masks)).alias("band", "mask"))
     dealt = banded.selectExpr(
         "node", "fingerprint", "band", f"pmod(xxhash64(fingerprint & mask), {shards}) AS shard"
     )
@@ -102,21 +103,25 @@ def _links(distinct: DataFrame, count: int, hashing: SimHashing) -> DataFrame:
 
 
 def group_near_copies(
-    documents: DataFrame, hashing: SimHashing = SimHashing(), key: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    hashing: SimHashing = SimHashing(),
+    key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
-    """Each row's integer ``key``, its ``fingerprint`` as a signed integer, and its ``component_id``.
+    """Each row's integer ``key``, its ``fingerprint`` as a signed integer, and ``component_id``.
 
     That is the smallest key that can be reached by links, the row's own included. No link is
     missed. Null and blank texts have the fingerprint zero and are linked like any other; whole
     texts count, however long. A key stands for one text, and repeated rows stay repeated. A row
-    without a key links nothing and has no component. No rows give no rows. Other columns are ignored.
+    without a key links nothing and has no component. No rows give no rows. Other columns are
+    ignored.
     """
     digest = text_function(documents.sparkSession, partial(_fingerprints, hashing), "bigint")
     rows, _ = stage(
         documents.select(F.col(key).cast("bigint").alias("id"), digest(text).alias("fingerprint"))
     )
     distinct, found = stage(
-        tally(rows.where("id IS NOT NULL"), ["fingerprint"], {"node": "min(id)", "last": "max(id)"}),
+        tally(rows.dropna(), ["fingerprint"], {"node": "min(id)", "last": "max(id)"}),
         count="count(*)",
     )
     components = connected_components(_links(distinct, found["count"], hashing))
@@ -133,7 +138,10 @@ def group_near_copies(
 
 
 def drop_near_copies(
-    documents: DataFrame, hashing: SimHashing = SimHashing(), key: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    hashing: SimHashing = SimHashing(),
+    key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """One row of each group of ``group_near_copies``, the one with the smallest key, unchanged.
 

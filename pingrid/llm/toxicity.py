@@ -73,7 +73,9 @@ def _cue_counts(labelled: pa.RecordBatch) -> pa.RecordBatch:
     words, *stems = _cues(tokens)
     _, once = np.unique(words ^ scramble(tokens.owners).view(np.int64), return_index=True)
     found = [(words[once], once)]
-    found += [(stem[longer], longer) for stem in stems for longer in [once[stem[once] != words[once]]]]
+    for stem in stems:
+        longer = once[stem[once] != words[once]]
+        found.append((stem[longer], longer))
     cues, places = map(np.concatenate, zip(*found))
     cues, which, total = np.unique(cues, return_inverse=True, return_counts=True)
     is_toxic = labelled["label"].to_numpy()[tokens.owners[places]] > 0
@@ -101,7 +103,8 @@ def infer_spans(
         .selectExpr(
             "cue",
             f"""2 * toxic * ln(toxic / (toxic + clean) / {share}D)
-                + 2 * clean * coalesce(ln(clean / (toxic + clean) / {1 - share}D), 0) AS evidence""",
+                + 2 * clean * coalesce(ln(clean / (toxic + clean) / {1 - share}D), 0)
+                AS evidence""",
         )
         .where(f"evidence >= {rules.min_evidence}D")
         .orderBy(F.desc("evidence"), "cue")
@@ -154,10 +157,12 @@ def fit_toxicity_model(
 
     def weigh(some: pa.RecordBatch) -> pa.RecordBatch:
         tokens = Tokens(some["text"])
-        evidence = pa.array(list(_evidence(tokens, tagger.marginals(tokens))), pa.list_(pa.float64()))
+        per_text = list(_evidence(tokens, tagger.marginals(tokens)))
+        evidence = pa.array(per_text, pa.list_(pa.float64()))
         return some.drop_columns("text").append_column("evidence", evidence)
 
-    rows = examples.selectExpr("text", "xxhash64(text, label) AS draw", "label > 0 AS toxic").dropna()
+    labelled = examples.select("text", "label").dropna()
+    rows = labelled.selectExpr("text", "xxhash64(text, label) AS draw", "label > 0 AS toxic")
     weighed = map_texts(rows, weigh, "draw bigint, toxic boolean, evidence array<double>")
     sample = weighed.orderBy("draw").take(max_rows)
     evidence = np.array([row.evidence for row in sample]).reshape(-1, 3)

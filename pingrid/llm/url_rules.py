@@ -1,7 +1,7 @@
 """Judging URLs by a list of hosts and paths, and by association rules mined from labelled URLs.
 
 FP-growth finds the combinations of tokens that are frequent among blocked URLs. They are then
-counted among all labelled URLs, and those that predict blocking with enough confidence become rules.
+counted among all labelled URLs, and those that predict blocking confidently enough become rules.
 An inverted index from tokens to rules leaves each URL only a few of them to check.
 """
 
@@ -68,7 +68,7 @@ class ListedRule:
 
 @dataclass(frozen=True)
 class MinedRule:
-    """Of the labelled URLs with all the ``tokens``, ``support`` are blocked: a ``confidence`` share."""
+    """Of the URLs with all the ``tokens``, ``support`` are blocked: a ``confidence`` share."""
 
     tokens: frozenset[str]
     support: int
@@ -96,7 +96,7 @@ class Mining:
 
 
 class RuleIndex:
-    """An inverted index of token sets. Each is listed under the token that the fewest others have."""
+    """An inverted index of token sets. Each is listed under the token that fewest others have."""
 
     def __init__(self, token_sets: Sequence[frozenset[str]]) -> None:
         uses = Counter(token for tokens in token_sets for token in tokens)
@@ -157,7 +157,8 @@ def mine_rules(
         telling = F.split(F.lit(" ".join(row.token for row in frequent)), " ")
         baskets, _ = stage(tokenized.withColumn("tokens", F.array_intersect(telling, "tokens")))
 
-        items = baskets.where("blocked").select(F.slice("tokens", 1, mining.basket_tokens).alias("items"))
+        most_telling = F.slice("tokens", 1, mining.basket_tokens).alias("items")
+        items = baskets.where("blocked").select(most_telling)
         found = FPGrowth(minSupport=(least - 0.5) / total["hits"]).fit(items).freqItemsets
         short = found.where(F.size("items") <= mining.max_length).collect()
         candidates = [frozenset(row["items"]) for row in short]
@@ -185,11 +186,14 @@ def apply_list(pages: DataFrame, listed: Sequence[ListedRule], url: str = "url")
 
 
 def judge_urls(
-    pages: DataFrame, mined: Sequence[MinedRule], listed: Sequence[ListedRule] = (), url: str = "url"
+    pages: DataFrame,
+    mined: Sequence[MinedRule],
+    listed: Sequence[ListedRule] = (),
+    url: str = "url",
 ) -> DataFrame:
     """Add the first ``mined_rule`` that fits, and the columns of ``apply_list``.
 
-    The ``verdict`` is the list's if it has one, else ``block`` if a mined rule fits, else ``allow``.
+    The ``verdict`` is the list's if it has one, else to block if a mined rule fits, else to allow.
     A URL that is null or has no ``://`` has an empty host and path and is allowed. Whole URLs are
     judged, each by itself and without a shuffle, so repeated rows stay and no rows give no rows.
     """

@@ -72,7 +72,7 @@ class VantageTree:
         self.compared = 0
 
     def _grow(self, rows: np.ndarray, near: float, far: float) -> _Node:
-        """Split at the median distance from the row that is farthest from the last vantage point."""
+        """Split at the median distance from the row farthest from the last vantage point."""
         if len(rows) <= self._leaf_rows:
             return _Node(rows, near, far)
         vantage = self._lifted[rows[-1]]

@@ -50,7 +50,7 @@ def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The bytes of each ``record`` of plain or gzipped WARC files. A task holds one file at a time."""
+    """The bytes of each ``record`` of plain or gzipped WARC files, which a task holds whole."""
     limit_batches(spark)
     files = spark.read.format("binaryFile").load(path)
     return files.select("content").mapInArrow(_split_files, "record binary")

@@ -14,10 +14,13 @@ EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()
 UNUSABLE_VECTORS = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
 
 
+def arrow_table(schema: pa.Schema, rows) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
 def frame(spark, schema: pa.Schema, rows):
     """A DataFrame of the rows, spread over a few partitions."""
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    return spark.createDataFrame(table).repartition(3)
+    return spark.createDataFrame(arrow_table(schema, rows)).repartition(3)
 
 
 def words(draw: random.Random, count: int) -> list[str]:

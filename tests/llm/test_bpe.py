@@ -52,8 +52,10 @@ def test_long_pieces_with_equal_ranks_merge_from_the_left(encoder, tokenizer):
 
 def test_round_trip_of_odd_rows_keeps_other_columns(spark, tokenizer):
     long = prose(random.Random(0), 300_000)
-    rows = [(1, None), (2, ""), (None, "no id"), (4, "a<|endoftext|> b"), (5, long), *[(6, "twin")] * 2]
-    documents = frame(spark, DOCUMENTS, rows).selectExpr("*", "1 AS ids", "2 AS decoded", "3 AS `a.b`")
+    rows = [(1, None), (2, ""), (None, "no id"), (4, "a<|endoftext|> b"), (5, long)]
+    rows += [(6, "twin")] * 2
+    clashing = ("1 AS ids", "2 AS decoded", "3 AS `a.b`")
+    documents = frame(spark, DOCUMENTS, rows).selectExpr("*", *clashing)
     decoded = bpe.decode_ids(bpe.encode_texts(documents))
     assert decoded.columns == documents.columns
     assert_same_rows(

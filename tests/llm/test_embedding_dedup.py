@@ -65,8 +65,9 @@ def test_recall_at_the_threshold_with_many_buckets(spark):
 
 def test_odd_rows_link_with_nothing(spark):
     odd = list(enumerate(UNUSABLE_VECTORS * 2, start=10))
-    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 1.0]), (3, [1.0]), (None, [1.0, 0.0]), *odd]
-    embeddings = frame(spark, EMBEDDINGS, rows).selectExpr("*", "0 AS vector", "0 AS id", "0 AS kept")
+    rows = [*[(1, [1.0, 0.0])] * 2, (2, [1e300, 1.0]), (3, [1.0]), (None, [1.0, 0.0]), *odd]
+    clashing = ("0 AS vector", "0 AS id", "0 AS kept")
+    embeddings = frame(spark, EMBEDDINGS, rows).selectExpr("*", *clashing)
     expected = [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
     assert_same_rows(link_near_vectors(embeddings), expected + [(id, 0, id, True) for id, _ in odd])
     assert link_near_vectors(frame(spark, EMBEDDINGS, [])).collect() == []

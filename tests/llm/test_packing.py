@@ -15,7 +15,7 @@ from tests.llm.corpus import DOCUMENTS, frame, prose
 
 
 def expected_pieces(tokenizer, documents, capacity=1024):
-    """``doc_id``, ``piece``, ``start``, ``length`` and packed ``ids``, cut from the end backwards."""
+    """``doc_id``, ``piece``, ``start``, ``length`` and packed ``ids``, cut from the end."""
     for id, text in documents:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         for piece, stop in enumerate(range(len(ids), 0, -capacity)[::-1]):
@@ -57,7 +57,8 @@ def test_sorted_lengths_in_many_groups_come_close_to_the_lower_bound(spark):
 def test_odd_documents_are_cut_packed_and_assembled(spark, tokenizer):
     draw = random.Random(0)
     rows = [(n, prose(draw, draw.randint(1, 60))) for n in range(40)]
-    rows += [(50, None), (51, ""), (None, "no id"), (52, " a" * 63), (53, " a" * 64), *[(54, "twin")] * 2]
+    rows += [(50, None), (51, ""), (None, "no id"), (52, " a" * 63), (53, " a" * 64)]
+    rows += [(54, "twin")] * 2
     rows += [(55, prose(draw, 50_000))]
     documents = frame(spark, DOCUMENTS, rows).selectExpr("*", "0 AS ids", "0 AS key", "0 AS stop")
     pieces = packing.document_pieces(documents, capacity=64)
@@ -72,7 +73,8 @@ def test_odd_documents_are_cut_packed_and_assembled(spark, tokenizer):
 
 def test_unusable_lengths_and_empty_tables(spark):
     pieces = frame(spark, pa.schema({"length": pa.int32()}), [(None,), (0,), (2_000,)])
-    assert_same_rows(packing.pack_pieces(pieces)["length", "offset"], [(None, None), (0, None), (2_000, 0)])
+    placed = packing.pack_pieces(pieces)["length", "offset"]
+    assert_same_rows(placed, [(None, None), (0, None), (2_000, 0)])
     assert packing.pack_pieces(packing.document_pieces(frame(spark, DOCUMENTS, []))).collect() == []
 
 

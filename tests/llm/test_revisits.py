@@ -14,6 +14,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import frame
 
 PROFILES = "http://netpreserve.org/warc/1.1/revisit"
+SAME_DIGEST = f"WARC-Profile: {PROFILES}/identical-payload-digest"
 MONDAY, FRIDAY = (f"Last-Modified: {day} Jan 2026 10:00:00 GMT" for day in ("Mon, 05", "Fri, 09"))
 
 
@@ -69,7 +70,8 @@ def test_validators_decide_the_outcome(spark):
     ]
     records, expected = [], []
     for n, (stored, confirming, outcome) in enumerate(cases):
-        records += [response(f"o{n}", f"http://a/{n}", 1, stored), revisit(f"r{n}", f"http://A/{n}#x", 2, confirming)]
+        records.append(response(f"o{n}", f"http://a/{n}", 1, stored))
+        records.append(revisit(f"r{n}", f"http://A/{n}#x", 2, confirming))
         expected.append((f"r{n}", f"o{n}", outcome, b"body" if outcome == "resolved" else None))
     records += [
         response("digested", "http://d/", 1, [], b"body", "WARC-Payload-Digest: sha1:AA"),
@@ -83,10 +85,11 @@ def test_validators_decide_the_outcome(spark):
         response("error", "http://c/", 1, status=500),
         response("timeless", "http://c/", None),
         revisit("after cut", "http://c/", 2),
-        record("revisit", "other", "http://d/", 2, b"", f"WARC-Profile: {PROFILES}/identical-payload-digest"),
+        record("revisit", "other", "http://d/", 2, b"", SAME_DIGEST),
         *[None, b"", b"\xff\xfe not a record"],
     ]
-    expected += [("differs", "digested", "digest_mismatch", None), ("plain 304", "digested", "resolved", b"body")]
+    expected.append(("differs", "digested", "digest_mismatch", None))
+    expected.append(("plain 304", "digested", "resolved", b"body"))
     expected += [(id, None, "no_earlier_response", None) for id in ("same second", "after cut")]
     expected += [(id, None, "unplaceable", None) for id in ("no url", "no time")]
     resolved = resolve_revisits(parsed(spark, records))
@@ -94,10 +97,13 @@ def test_validators_decide_the_outcome(spark):
 
 
 def test_permitted_headers_are_merged_and_any_payload_restored(spark):
-    stored = ["Content-Length: 9", "Set-Cookie: a", "set-cookie: b", "X-Hop: old", "Server: caf\xe9\r\n\tbar"]
-    fresh = ["SET-COOKIE: c", "Content-Length: 0", "Connection: close, X-Hop", "X-Hop: new", "Age: 1:2"]
+    stored = ["Content-Length: 9", "Set-Cookie: a", "set-cookie: b", "X-Hop: old"]
+    stored += ["Server: caf\xe9\r\n\tbar"]
+    fresh = ["SET-COOKIE: c", "Content-Length: 0", "Connection: close, X-Hop", "X-Hop: new"]
+    fresh += ["Age: 1:2"]
     payload = bytes(range(256)) * 20_000 + b"\r\n\r\n"
-    records = [response(None, "http://a/", 1, stored, payload), revisit(None, "http://a/", 2, fresh)] * 2
+    url = "http://a/"
+    records = [response(None, url, 1, stored, payload), revisit(None, url, 2, fresh)] * 2
     clashing = parsed(spark, records).selectExpr("*", "0 AS url", "0 AS slice", "0 AS outcome")
     first, second = resolve_revisits(clashing).collect()
     assert first == second and (first.status, first.payload) == (200, payload)
@@ -126,7 +132,8 @@ def test_a_hot_url_across_slices_equals_brute_force(spark, slices):
 def test_plain_and_gzipped_files_are_read(spark, tmp_path):
     nested = response("o", "http://a/", 1, [], b"\r\nWARC/1.1\r\n")
     (tmp_path / "a.warc").write_bytes(nested + response("p", "http://b/", 1))
-    (tmp_path / "b.warc.gz").write_bytes(b"".join(gzip.compress(revisit(id, "http://a/", 2)) for id in "rs"))
+    members = (gzip.compress(revisit(id, "http://a/", 2)) for id in "rs")
+    (tmp_path / "b.warc.gz").write_bytes(b"".join(members))
     records = parse_records(read_records(spark, str(tmp_path)))
     assert sorted(rows_of(records["record_id", "status", "payload"])) == [
         ("o", 200, b"\r\nWARC/1.1\r\n"),

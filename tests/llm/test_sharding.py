@@ -65,10 +65,11 @@ def test_one_more_shard_takes_its_share_and_only_into_itself(spark, tree):
 
 
 def test_a_hot_key_is_numbered_by_many_tasks_and_alike_by_any_number(spark, configured):
-    rows = spark.range(3_000).selectExpr("id AS doc_id", "IF(id % 2 = 0, 'hot', string(id)) AS text")
+    rows = spark.range(3_000).selectExpr("id AS doc_id", "IF(id < 1500, 'hot', string(id)) AS text")
     results = []
     for partitions in ("6", "20"):
-        configured({"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.enabled": "false"})
+        configured({"spark.sql.adaptive.enabled": "false"})
+        configured({"spark.sql.shuffle.partitions": partitions})
         slotted = sharding.number_slots(sharding.assign_shards(rows, TREE, "text"), TREE)
         results.append(rows_of(slotted))
     assert_gapless(slotted)
@@ -80,9 +81,11 @@ def test_a_hot_key_is_numbered_by_many_tasks_and_alike_by_any_number(spark, conf
 
 def test_odd_rows_are_placed_and_written(spark, tmp_path):
     rows = [(None, "a"), (None, "b"), (1, None), (2, ""), (3, "x" * 3_000_000), *[(4, "twin")] * 2]
-    documents = frame(spark, DOCUMENTS, rows).selectExpr("*", "'x' AS shard", "'y' AS slot", "7 AS part")
+    clashing = ("'x' AS shard", "'y' AS slot", "7 AS part")
+    documents = frame(spark, DOCUMENTS, rows).selectExpr("*", *clashing)
     sharding.write_shards(
-        sharding.number_slots(sharding.assign_shards(documents, TREE), TREE), str(tmp_path / "shards")
+        sharding.number_slots(sharding.assign_shards(documents, TREE), TREE),
+        str(tmp_path / "shards"),
     )
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert_same_rows(written["doc_id", "text", "part"], [(*row, 7) for row in rows])
@@ -98,7 +101,8 @@ def test_impossible_trees_are_refused(shards):
 
 
 def test_the_query_lists_every_sample_document(spark, sample_dir):
-    manifest, trees = queries.shard_manifest(spark, sample_dir), (queries.SHARDS, queries.SHARDS.grown())
+    manifest = queries.shard_manifest(spark, sample_dir)
+    trees = queries.SHARDS, queries.SHARDS.grown()
     documents = rows_of(queries.read_table(spark, sample_dir, "documents")["doc_id", "text"])
     expected = [
         (id, len(raw) + 16, zlib.crc32(raw), "key", *(plain_place(tree, id)[-1] for tree in trees))

@@ -42,7 +42,8 @@ def test_marginals_equal_the_sum_over_all_taggings(transition):
         log_partition += np.log(weights.sum())
     is_first = np.concatenate([np.arange(len(chain)) == 0 for chain in chains])
     marginals, odds = forward_backward(np.concatenate(chains), transition, is_first)
-    assert marginals == pytest.approx(wanted) and np.log1p(odds).sum() == pytest.approx(log_partition)
+    assert marginals == pytest.approx(wanted)
+    assert np.log1p(odds).sum() == pytest.approx(log_partition)
 
 
 def test_labelled_spans_teach_words_that_are_toxic_only_together(spark):

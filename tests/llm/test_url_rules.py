@@ -42,13 +42,14 @@ def test_rules_equal_brute_force_and_judge_unseen_urls(spark):
     mined = url_rules.mine_rules(labelled, Mining(min_support=0, min_count=20))
 
     seen, blocked = Counter(), Counter()
-    for tokens, label in rows_of(labelled.dropna().select(url_rules.url_tokens(F.col("url")), "blocked")):
+    tokenized = labelled.dropna().select(url_rules.url_tokens(F.col("url")), "blocked")
+    for tokens, label in rows_of(tokenized):
         sets = [frozenset(some) for size in (1, 2, 3) for some in combinations(tokens, size)]
         seen.update(sets)
         blocked.update(sets * label)
     sure = {some for some, hits in blocked.items() if hits >= 20 and hits / seen[some] >= 0.9}
     shortest = [some for some in sure if not any(other < some for other in sure)]
-    assert set(mined) == {MinedRule(some, blocked[some], blocked[some] / seen[some]) for some in shortest}
+    assert set(mined) == {MinedRule(s, blocked[s], blocked[s] / seen[s]) for s in shortest}
     assert set(map(str, mined)) == {"host:casino", "host:free path:pills"}
 
     judged = url_rules.judge_urls(frame(spark, LABELLED, made_up_urls(1, 500)), mined)
@@ -58,14 +59,15 @@ def test_rules_equal_brute_force_and_judge_unseen_urls(spark):
 
 def test_a_hot_url_with_many_tokens_does_not_blow_up_the_mining(spark):
     hot = "http://spam.example/" + "/".join(f"w{n}" for n in range(60))
-    mined = url_rules.mine_rules(frame(spark, LABELLED, [(hot, True)] * 200 + [("http://a.example/", False)] * 400))
+    rows = [(hot, True)] * 200 + [("http://a.example/", False)] * 400
+    mined = url_rules.mine_rules(frame(spark, LABELLED, rows))
     assert 0 < len(mined) <= Mining.basket_tokens and all(len(rule.tokens) == 1 for rule in mined)
 
 
 def test_the_longest_listed_rule_wins_and_odd_urls_are_allowed(spark):
-    long = "/" + "a/" * 200_000 + "spam"
+    www, long = "www.example.com", "/" + "a/" * 200_000 + "spam"
     cases = {
-        "http://WWW.Example.COM/en/spam?x#y": ("www.example.com", "/en/spam", "www.example.com/en/", "allow"),
+        "http://WWW.Example.COM/en/spam?x#y": (www, "/en/spam", f"{www}/en/", "allow"),
         "http://awww.example.com/en/": ("awww.example.com", "/en/", "example.com/en/", "block"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://badexample.com/en/": ("badexample.com", "/en/", "com/", "allow"),
@@ -79,7 +81,8 @@ def test_the_longest_listed_rule_wins_and_odd_urls_are_allowed(spark):
     }
     pages = frame(spark, PAGES, [(None, url) for url in cases] * 2)
     pages = pages.selectExpr("*", "1 AS host", "2 AS verdict", "3 AS fields")
-    judged = url_rules.judge_urls(pages, [MinedRule(frozenset({"path:spam"}), 9, 1.0)], queries.URL_LIST)
+    mined = [MinedRule(frozenset({"path:spam"}), 9, 1.0)]
+    judged = url_rules.judge_urls(pages, mined, queries.URL_LIST)
     expected = [(url, *outcome, 3) for url, outcome in cases.items()] * 2
     assert_same_rows(judged["url", "host", "path", "rule", "verdict", "fields"], expected)
 
