@@ -45,7 +45,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, with Parquet in the shared folder between them."""
+    """Apply the stages to the folder's documents, with staged Parquet files between them."""
     docs = queries.read_table(spark, sf_dir, "documents")
     *filters, (_, finish) = STAGES
     for _, keep in filters:
