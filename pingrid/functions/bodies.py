@@ -9,7 +9,7 @@ import json
 import re
 import sys
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from decimal import Decimal
 from itertools import repeat
 
@@ -58,6 +58,8 @@ _ROLE_OF = (
 )
 _TYPE_NAMES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 _CONTAINERS = frozenset({dict, list})
+_OPENED_BY, _CLOSED_BY = {"{": dict, "[": list}, {dict: "}", list: "]"}
+_JSON_SPACE = re.compile(r"[ \t\r\n]*")
 _NUMBER = re.compile(f"{DECIMAL}|{NOT_FINITE}", re.ASCII)
 _WKT_POINT = re.compile(WKT_POINT, re.ASCII)
 _PINCODE = re.compile(PINCODE)
@@ -68,14 +70,50 @@ def _refuse(constant: str):
     raise ValueError(f"{constant} is not JSON")
 
 
+def _decode_deep(text: str, decode: Callable) -> tuple[object, int]:
+    """As ``decode``, but with a stack of its own, for bodies nested deeper than Python's."""
+
+    def beyond(mark: str, at: int) -> int:
+        if not text.startswith(mark, at):
+            raise ValueError(f"Expected {mark} at {at}")
+        return _JSON_SPACE.match(text, at + len(mark)).end()
+
+    document, at = [], 0
+    unclosed = [document]
+    while True:
+        if type(unclosed[-1]) is dict:
+            beyond('"', at)
+            name, at = decode(text, at)
+            at = beyond(":", beyond("", at))
+        opened = _OPENED_BY.get(text[at : at + 1])
+        value, at = (opened(), at + 1) if opened else decode(text, at)
+        at = beyond("", at)
+        if type(unclosed[-1]) is dict:
+            unclosed[-1][name] = value
+        else:
+            unclosed[-1].append(value)
+        if opened:
+            unclosed.append(value)
+            if not text.startswith(_CLOSED_BY[opened], at):
+                continue
+        while len(unclosed) > 1 and not text.startswith(",", at):
+            at = beyond(_CLOSED_BY[type(unclosed.pop())], at)
+        if len(unclosed) == 1:
+            return document[0], at
+        at = beyond(",", at)
+
+
 def _documents(bodies: pa.Array) -> Iterator:
     """Each body parsed, or None if it is not strict JSON. Integers become decimals."""
     decode = json.JSONDecoder(parse_int=Decimal, parse_constant=_refuse).raw_decode
     for body in bodies.fill_null("").to_numpy(zero_copy_only=False):
         text = body.strip(" \t\r\n")
         try:
-            document, end = decode(text)
-        except (ValueError, RecursionError):
+            try:
+                document, end = decode(text)
+            except RecursionError:
+                document, end = _decode_deep(text, decode)
+        except ValueError:
             document, end = None, 0
         yield document if end == len(text) else None
 

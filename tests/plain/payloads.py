@@ -7,20 +7,19 @@ from urllib.parse import parse_qsl
 
 BLANKS = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f")
 BLANK = f"[{BLANKS}]"
-NON_NAMES = "|yes|no|true|false|null|none|n/a|na".split("|")
+NON_NAMES = ("", "yes", "no", "true", "false", "null", "none", "n/a", "na")
 FIELDS = ("pincode", "district", "state", "address")
-ROLES = {
-    key: role
-    for role, keys in {
-        "y": "lat latitude",
-        "x": "lng lon long longitude",
-        "pincode": "pincode pin_code postal_code zip zipcode",
-        "district": "district",
-        "state": "state",
-        "address": "address formatted_address display_name",
-    }.items()
-    for key in keys.split()
+
+# The member and parameter names that stand for each axis and field.
+NAMES = {
+    "y": ("lat", "latitude"),
+    "x": ("lng", "lon", "long", "longitude"),
+    "pincode": ("pincode", "pin_code", "postal_code", "zip", "zipcode"),
+    "district": ("district",),
+    "state": ("state",),
+    "address": ("address", "formatted_address", "display_name"),
 }
+ROLES = {name: role for role, names in NAMES.items() for name in names}
 
 
 def valid(point):

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pingrid.functions.bodies import digest_bodies
+from pingrid.functions.bodies import count_members, digest_bodies
 from pingrid.operators import extraction
 from tests.compare import assert_same_rows, rows_of
 from tests.plain.payloads import FIELDS, Body, Url
@@ -162,6 +162,28 @@ def test_generated_bodies_equal_brute_force(document):
     assert tuple(digest(text).values()) == (body.is_error, *(body.point or NOWHERE), *body.fields)
 
 
+@pytest.mark.parametrize(("opening", "closing"), [("[ ", "]"), ('{"in" :', " }")])
+def test_bodies_are_read_at_any_depth(opening, closing):
+    depth, core = 50_000, '{"lat": 12.5, "lng": 77.5, "zip": 291004, "none": [{}, [], null]}'
+    text = f'{{"deep": {opening * depth}{core}{closing * depth} , "status": "error"}}'
+    assert tuple(digest(text).values()) == (True, 12.5, 77.5, "291004", None, None, None)
+    (census,) = count_members([pa.record_batch({"data": [text]})])
+    deepest = {row["member_name"]: row["max_depth"] for row in census.to_pylist()}
+    assert (deepest["status"], deepest["zip"]) == (1, depth + 2)
+
+    faults = {core: f"{core},", "null]": "null}", "null": "NaN", '"zip":': "7:", ", []": "[]"}
+    spoilt = (text.replace(*fault) for fault in faults.items())
+    for broken in (text[:-1], text[: len(text) // 2], f"{text}]", *spoilt):
+        assert not any(digest(broken).values())
+
+
+@given(DOCUMENTS)
+@settings(max_examples=30, deadline=None, derandomize=True, database=None)
+def test_depth_does_not_change_what_a_body_says(document):
+    shallow, deep = ("[" * n + json.dumps(document, indent=1) + "]" * n for n in (2, 15_000))
+    assert digest(deep) == digest(shallow)
+
+
 def test_only_a_top_level_failure_status_is_an_error(spark):
     cases = {
         '{"status":"\\u00a0FAILED\\t"}': True,
