@@ -9,15 +9,26 @@ from pingrid.frames import tally
 from pingrid.functions.time import Calendar
 from pingrid.operators.reports import reportable_rows
 
+_STATE = "OVER (PARTITION BY state)"
+_WEEKDAY = "OVER (PARTITION BY state, pmod(ahead, 7))"
+_NEARBY_WEEKS = """OVER (PARTITION BY state, pmod(ahead, 7) ORDER BY ahead
+                         RANGE BETWEEN 35 PRECEDING AND 35 FOLLOWING)"""
+
+
+def _mean(value: str, weight: str, window: str) -> str:
+    return f"try_divide(sum({weight} * {value}) {window}, sum({weight}) {window})"
+
 
 def forecast_state_hits(
-    hits: DataFrame, calendar: Calendar, start: date, days: int = 14, history_weeks: int = 8
+    hits: DataFrame, calendar: Calendar, start: date, days: int = 14, half_life_days: float = 56
 ) -> DataFrame:
-    """Each state's daily hits from ``start`` on, forecast from the weeks before it alone.
+    """Each state's daily hits from ``start`` on, forecast from all days before it and no others.
 
-    The forecast is a straight line through the weekly level times a weekday factor. A day far from
-    its weekday's median, such as a crawler's visit or an outage, is replaced by that median first.
-    ``actual_hits`` and ``naive_hits``, the same weekday of the last known week, are for comparison.
+    The forecast is a straight line times a weekday factor, fitted with weights that halve with
+    every ``half_life_days`` of age. A day far from the median of its weekday in the weeks around
+    it, such as a crawler's visit, is replaced by that median first. A day on which no state has a
+    hit says nothing about demand. ``actual_hits`` and ``naive_hits``, the same weekday of the last
+    known week, are for comparison.
     """
     first_day = f"DATE'{start.isoformat()}'"
     offsets = reportable_rows(hits, calendar).selectExpr(
@@ -25,33 +36,40 @@ def forecast_state_hits(
     )
     daily, seen = settle(
         tally(offsets.where(f"ahead < {days:d}"), ["state", "ahead"], {"hits": "count(*)"}),
-        days_before="coalesce(-min(ahead), 0)",
+        logged="collect_set(IF(ahead < 0, ahead, NULL))",
     )
-    since = -7 * max(1, min(history_weeks, seen["days_before"] // 7))
+    logged = seen["logged"] or [-1]
+    listed = ", ".join(map(str, sorted({*logged, *range(-7, days)})))
     known_states = daily.where("ahead < 0").select("state").distinct()
     series = (
-        known_states.selectExpr("state", f"explode(sequence({since}, {days - 1})) AS ahead")
+        known_states.selectExpr("state", f"explode(array({listed})) AS ahead")
         .join(daily, ["state", "ahead"], "left")
-        .selectExpr("state", "ahead", "coalesce(hits, 0) AS hits", "floor(ahead / 7) AS week")
+        .fillna({"hits": 0})
+        .selectExpr("*", f"IF(ahead IN ({', '.join(map(str, logged))}), hits, NULL) AS seen")
     )
-    state, weekday = "OVER (PARTITION BY state)", "OVER (PARTITION BY state, pmod(ahead, 7))"
-    is_outlier = "abs(hits - usual) > 3 * sqrt(usual + 1) + usual / 3"
-    line = f"regr_intercept(known, week) {state} + regr_slope(known, week) {state} * week"
+    median = "(get(near, int((size(near) - 1) / 2)) + get(near, int(size(near) / 2))) / 2"
+    is_outlier = "abs(seen - usual) > 3 * sqrt(usual + 1) + usual / 3"
+    weight = f"IF(seen IS NULL, NULL, pow(0.5D, ({max(logged)} - ahead) / {half_life_days}D))"
+    on_weekday, overall = (_mean("known", "weight", window) for window in (_WEEKDAY, _STATE))
+    spread = f"sum(weight * factor * since * since) {_STATE} + 1"
     fitted = (
         series.repartition("state")
-        .selectExpr("*", f"median(IF(ahead < 0, hits, NULL)) {weekday} AS usual")
-        .selectExpr("*", f"IF(ahead < 0, IF({is_outlier}, usual, hits), NULL) AS known")
+        .selectExpr("*", f"sort_array(collect_list(seen) {_NEARBY_WEEKS}) AS near")
+        .selectExpr("*", f"max(IF(ahead BETWEEN -7 AND -1, hits, NULL)) {_WEEKDAY} AS naive_hits")
+        .selectExpr("*", f"{median} AS usual", f"{weight} AS weight")
+        .selectExpr("*", f"IF({is_outlier}, usual, seen) AS known")
+        .selectExpr("*", f"coalesce(({on_weekday} + 1) / ({overall} + 1), 1) AS factor")
         .selectExpr(
             "*",
-            f"max(IF(week = -1, hits, NULL)) {weekday} AS naive_hits",
-            f"(avg(known) {weekday} + 1) / (avg(known) {state} + 1) AS weekday_factor",
-            f"coalesce({line}, avg(known) {state}) AS level",
+            f"{_mean('known / factor', 'weight * factor', _STATE)} AS level",
+            f"ahead - {_mean('ahead', 'weight * factor', _STATE)} AS since",
         )
+        .selectExpr("*", f"sum(weight * known * since) {_STATE} / ({spread}) AS slope")
     )
     return fitted.where("ahead >= 0").selectExpr(
         "state",
         f"date_add({first_day}, ahead) AS day",
         "hits AS actual_hits",
         "naive_hits",
-        "round(greatest(level * weekday_factor, 0D), 6) AS forecast_hits",
+        "round(greatest((level + slope * since) * factor, 0D), 6) AS forecast_hits",
     )

@@ -49,7 +49,8 @@ def predict_district(
 ) -> DataFrame:
     """District and state of the points from ``holdout`` on, learned from the hits before it.
 
-    The accuracy on those later hits is logged.
+    The accuracy on those later hits is logged, and comes with the result as ``accuracy`` in the
+    metadata of the column ``predicted_district``.
     """
     hits = Dataflow.from_folder(spark, data_dir).stored_hits()
     earlier, later = (hits.where(f"created_at {side} {instant(holdout)}") for side in ("<", ">="))
@@ -59,7 +60,7 @@ def predict_district(
         predictions, districts.labelled_points(later, CALENDAR)
     )
     log.info("District accuracy on the labelled hits from %s on: %s", holdout, accuracy)
-    return predictions
+    return predictions.withMetadata("predicted_district", {"accuracy": accuracy})
 
 
 def forecast_state_hits(

@@ -103,6 +103,25 @@ def test_the_forecast_ignores_outliers_and_the_future(spark):
     assert found == pytest.approx({ahead: usual[ahead] for ahead in range(14)}, abs=1)
 
 
+def test_the_oldest_days_count_but_a_stray_time_does_not(spark):
+    def forecast_of(daily):
+        days = Counter(daily).elements()
+        hits = [HIT._replace(created_at=local(2026, 10, 7) + timedelta(n)) for n in days]
+        rows = frame(spark, schemas.HITS, hits)
+        found = forecast.forecast_state_hits(rows, Calendar(), date(2026, 10, 7))
+        return sum(row[4] for row in rows_of(found)) / 14
+
+    level = dict.fromkeys(range(-67, 0), 40)
+    assert forecast_of(level | {-20_000: 1}) == pytest.approx(40, abs=0.01)
+    assert forecast_of(level | dict.fromkeys(range(-67, -63), 25)) > 41
+
+
+def test_the_accuracy_comes_with_the_predictions(spark, sample_dir):
+    predicted = estimates.predict_district(spark, sample_dir)
+    accuracy, _ = guarantees.predict_district(rows_of(predicted), Answers(sample_dir))
+    assert predicted.schema["predicted_district"].metadata == {"accuracy": pytest.approx(accuracy)}
+
+
 def test_the_sample_is_even_and_does_not_depend_on_row_order(spark):
     rows = spark.range(20_000).selectExpr(
         "'request' AS feed",
