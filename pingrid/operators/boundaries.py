@@ -7,12 +7,23 @@ from pingrid import schemas
 from pingrid.execution import spread
 from pingrid.frames import conform, with_evaluated
 from pingrid.functions.geometry import is_usable, ticks, wkt_polygons
+from pingrid.functions.wkb import wkb_polygons
 from pingrid.operators.hierarchy import current, of_pincodes
 from pingrid.vocabulary import PINCODE_LEVEL
 
 
+def _geom_type(shapes: DataFrame) -> str:
+    return dict(shapes.dtypes)["geom"]
+
+
 def _decoded(shapes: DataFrame) -> DataFrame:
-    return with_evaluated(shapes, "polygons", wkt_polygons("geom"))
+    """Add ``polygons`` from ``geom``, which is well-known text or well-known binary."""
+    decode = wkb_polygons if _geom_type(shapes) == "binary" else wkt_polygons
+    return with_evaluated(shapes, "polygons", decode("geom"))
+
+
+def _with_all_columns(shapes: DataFrame) -> DataFrame:
+    return conform(shapes, schemas.SHAPES | {"geom": _geom_type(shapes)})
 
 
 def current_shapes(areas: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -46,9 +57,7 @@ def dated_boundaries(areas: DataFrame, shapes: DataFrame) -> DataFrame:
     owners = conform(of_pincodes(areas), schemas.AREAS).selectExpr(
         "id AS area_id", "to_date AS area_end"
     )
-    drawn = conform(of_pincodes(shapes), schemas.SHAPES).selectExpr(
-        "aa_id AS area_id", "to_date", "geom"
-    )
+    drawn = _with_all_columns(of_pincodes(shapes)).selectExpr("aa_id AS area_id", "to_date", "geom")
     previous_end = """max(to_date) OVER (
         PARTITION BY area_id ORDER BY coalesce(bigint(unix_date(to_date)), 1L << 32)
         RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
@@ -66,7 +75,7 @@ def describe_shapes(shapes: DataFrame) -> DataFrame:
     usable = _decoded(spread(shapes)).where(is_usable("polygons"))
     xs, ys = "flatten(flatten(polygons).xs)", "flatten(flatten(polygons).ys)"
     return usable.selectExpr(
-        "area_id",
+        "* EXCEPT (geom, polygons)",
         "size(polygons) AS part_count",
         "size(flatten(polygons)) - size(polygons) AS hole_count",
         f"size({xs}) AS vertex_count",
@@ -77,22 +86,6 @@ def describe_shapes(shapes: DataFrame) -> DataFrame:
     )
 
 
-def thin_boundaries(boundaries: DataFrame, degrees: float) -> DataFrame:
-    """Drop each vertex that shares a square of the given side with the one before it.
-
-    No border moves by more than the square's diagonal, and coarsely drawn ones stay as they are.
-    """
-    moved_on = " OR ".join(
-        f"floor(ring.{axis}[i] / {degrees}D) != floor(ring.{axis}[i - 1] / {degrees}D)"
-        for axis in ("xs", "ys")
-    )
-    kept = f"i IN (0, size(ring.xs) - 1) OR {moved_on}"
-    ring = f"""named_struct('xs', filter(ring.xs, (x, i) -> {kept}),
-                            'ys', filter(ring.ys, (y, i) -> {kept}))"""
-    thinned = f"transform(polygons, rings -> transform(rings, ring -> {ring}))"
-    return with_evaluated(boundaries, "polygons", thinned)
-
-
 def explode_edges(rows: DataFrame) -> DataFrame:
     """One row per edge of ``rings``, from ``(x1, y1)`` eastward to ``(x2, y2)``, in ticks."""
     ends = ", ".join(
@@ -117,7 +110,7 @@ def audit_boundaries(areas: DataFrame, shapes: DataFrame) -> DataFrame:
     """One row per area and fault that makes points go unmatched or match ambiguously."""
     has_levels = "aa_order" in shapes.columns
     tallied = (
-        _decoded(spread(conform(current(shapes), schemas.SHAPES)))
+        _decoded(spread(_with_all_columns(current(shapes))))
         .selectExpr("aa_id AS area_id", "aa_order", f"{is_usable('polygons')} AS usable")
         .groupBy("area_id", "aa_order", "usable")
         .count()

@@ -18,12 +18,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingrid.execution import BROADCAST_BYTES, MEGABYTE, broadcast_within, settle
+from pingrid.execution import BROADCAST_BYTES, MEGABYTE, broadcast_within, settle, stage
 from pingrid.frames import with_evaluated
 from pingrid.functions.geometry import TICKS_PER_DEGREE, cell_of, point_in_ticks, ray_crossings
 from pingrid.functions.points import POINT_KEY
 from pingrid.operators.boundaries import explode_edges
-from pingrid.operators.skew import salted_join
+from pingrid.operators.skew import HotKeys, Salting, salted_join
 
 # Simpler polygons are treated as having this many vertices, so as not to need a grid of their own.
 _PLAIN_VERTICES = 32
@@ -158,6 +158,8 @@ class BoundaryGrid:
     grids: Sequence[int]
     box: Sequence[float]
     is_broadcast: bool
+    is_blank: bool
+    salting: Salting = Salting()
 
     @classmethod
     def build(
@@ -181,7 +183,8 @@ class BoundaryGrid:
             gridding,
             sorted(measured["grids"]) or [0],
             [measured[side] or 0.0 for side in ("west", "south", "east", "north")],
-            measured["bytes"] <= limit,
+            is_broadcast=measured["bytes"] <= limit,
+            is_blank=not measured["grids"],
         )
 
     def with_labels(self, points: DataFrame) -> DataFrame:
@@ -193,9 +196,10 @@ class BoundaryGrid:
 
     def with_labels_by_point(self, points: DataFrame) -> DataFrame:
         """As ``with_labels``, but only distinct points travel to their cells and back."""
-        points, _ = settle(points)
-        answers = self._probe(points.select(POINT_KEY).dropna().distinct())
-        joined = salted_join(points, answers, POINT_KEY, unique_right=True)
+        points, _ = stage(points)
+        distinct, _ = stage(points.select(POINT_KEY).dropna().distinct())
+        answers = self._probe(distinct)
+        joined = salted_join(points, answers, POINT_KEY, unique_right=True, salting=self.salting)
         return joined.selectExpr(*points.columns, "coalesce(labels, array()) AS labels")
 
     def with_area(self, points: DataFrame) -> DataFrame:
@@ -212,7 +216,7 @@ class BoundaryGrid:
         """
         (x, y), size = point_in_ticks(), self.gridding.cell_size("_grid")
         west, south, east, north = self.box
-        return (
+        reached = (
             points.selectExpr(
                 "*",
                 f"greatest({x} - {half_width}, {west}D) AS _x_from",
@@ -225,23 +229,32 @@ class BoundaryGrid:
             .selectExpr("*", f"{_cells_between('_x_from', '_x_to', size)} AS _cx")
             .selectExpr("*", f"{_cells_between('_y_from', '_y_to', size)} AS _cy")
             .selectExpr(*points.columns, f"{_cell_key('_grid', '_cx', '_cy')} AS _cell")
-            .join(self.cells, "_cell")
+        )
+        return (
+            self._crowded_cells(reached)
+            .join(reached, self.cells, "inner")
             .selectExpr(*points.columns, "explode(_pieces) AS _piece")
             .selectExpr(*points.columns, "_piece.label", "inline(_piece.edges)")
         )
 
+    def _crowded_cells(self, placed: DataFrame) -> HotKeys:
+        """The cells whose points must be split over tasks, which only a shuffle calls for."""
+        if self.is_broadcast:
+            return HotKeys(["_cell"], None)
+        return HotKeys.find(placed, None, ["_cell"], self.salting)
+
     def _probe(self, points: DataFrame) -> DataFrame:
         crossings = ray_crossings("piece.edges", "_x", "_y")
         exits = "piece.exits_north + size(filter(piece.exits, y -> y > _y))"
         inside = f"_covering || filter(_pieces, piece -> ({exits} + {crossings}) % 2 = 1).label"
         x, y = point_in_ticks()
-        rows = points.selectExpr("*", f"{x} AS _x", f"{y} AS _y")
+        rows = placed = points.selectExpr("*", f"{x} AS _x", f"{y} AS _y")
         for grid in map(str, self.grids):
             size = self.gridding.cell_size(grid)
             key = _cell_key(grid, f"floor(_x / {size})", f"floor(_y / {size})")
             rows = (
-                rows.selectExpr("*", f"{key} AS _cell")
-                .join(self.cells, "_cell", "left")
+                self._crowded_cells(placed.selectExpr(f"{key} AS _cell"))
+                .join(rows.selectExpr("*", f"{key} AS _cell"), self.cells)
                 .selectExpr("* EXCEPT (_cell, _covering, _pieces)", f"{inside} AS _found{grid}")
             )
         found = " || ".join(f"coalesce(_found{grid}, array())" for grid in self.grids)

@@ -9,7 +9,7 @@ from pingrid.execution import lookup_table, together
 from pingrid.frames import blank_to_null, conform
 from pingrid.functions.points import point_key
 from pingrid.functions.time import Calendar
-from pingrid.operators.boundaries import active_boundaries
+from pingrid.operators.boundaries import active_boundaries, current_shapes
 from pingrid.operators.classification import IS_KEPT
 from pingrid.operators.containment import BoundaryGrid, Gridding
 from pingrid.operators.extraction import clean_geography
@@ -23,6 +23,10 @@ FALLBACK_METRES = 500.0
 IS_UNRESOLVED = "coalesce(pincode, district, state) IS NULL"
 
 
+class UnusableMap(ValueError):
+    """There are boundaries, but none can be read, so every point would go unmatched."""
+
+
 def current_grid(
     areas: DataFrame, shapes: DataFrame, gridding: Gridding = Gridding()
 ) -> BoundaryGrid:
@@ -30,6 +34,16 @@ def current_grid(
     return BoundaryGrid.build(active_boundaries(areas, shapes), gridding)
 
 
+def usable_grid(
+    areas: DataFrame, shapes: DataFrame, gridding: Gridding = Gridding()
+) -> BoundaryGrid:
+    """As ``current_grid``, but an error if there are current shapes and none is usable."""
+    grid = current_grid(areas, shapes, gridding)
+    if grid.is_blank and not current_shapes(areas, shapes).isEmpty():
+        raise UnusableMap("No current shape is a polygon in well-known text or binary")
+    return grid
+
+
 def match_areas(points: DataFrame, grid: BoundaryGrid, fallback_m: float = 0) -> DataFrame:
     """Add ``area_id``, ``match_type`` and ``distance_m`` for ``(lat_e6, lng_e6)``.
 
@@ -53,7 +67,7 @@ class Atlas:
         """Prepare the boundaries and flatten the area tree, side by side."""
         grid, places = together(
             areas.sparkSession,
-            lambda: current_grid(areas, shapes, gridding),
+            lambda: usable_grid(areas, shapes, gridding),
             lambda: lookup_table(flatten_hierarchy(areas), PLACE_BYTES),
         )
         return cls(grid, places.selectExpr("area_id", "struct(pincode, district, state) AS place"))
@@ -110,7 +124,8 @@ def attach_surveys(submissions: DataFrame, surveys: DataFrame) -> DataFrame:
     forms = surveys.selectExpr(
         "id AS survey_id", "name", "string(bunit_id) AS bunit_id", "true AS survey_matched"
     )
-    return submissions.join(forms, "survey_id", "left").fillna({"survey_matched": False})
+    measured = lookup_table(forms, "80 + coalesce(octet_length(name), 0)")
+    return submissions.join(measured, "survey_id", "left").fillna({"survey_matched": False})
 
 
 def locate_submissions(

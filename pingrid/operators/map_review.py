@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from pingrid.execution import settle
 from pingrid.frames import tally, with_evaluated
 from pingrid.functions.points import POINT_KEY, is_valid, point_key
+from pingrid.functions.text import is_report_name, report_pincode
 from pingrid.functions.time import Calendar
 from pingrid.operators.containment import BoundaryGrid
 from pingrid.operators.enrichment import Atlas
 from pingrid.operators.proximity import IS_MISS, nearby_areas
+from pingrid.vocabulary import GEOGRAPHY
 
 
 def count_points(rows: DataFrame) -> DataFrame:
@@ -105,3 +107,30 @@ def district_flows(trips: DataFrame, atlas: Atlas) -> DataFrame:
             *carried, f"place.state AS {end}_state", f"place.district AS {end}_district"
         )
     return tally(rows, rows.columns, {"request_count": "count(*)"})
+
+
+def swapped_axes(kept: DataFrame, atlas: Atlas) -> DataFrame:
+    """Per endpoint and ``point_source``, how many kept rows seem to have their axes exchanged.
+
+    A row is swapped if no area contains its point but one contains the exchanged point. It is also
+    recoverable if the reports leave it out now and would count it then.
+    """
+    pincode, district, state = (f"coalesce(place.{name}, {name})" for name in GEOGRAPHY)
+    is_reported = f"""{report_pincode(pincode)} IS NOT NULL
+                      AND {is_report_name(district)} AND {is_report_name(state)}"""
+    exchanged = atlas.locate(kept).selectExpr(
+        "api_type",
+        "point_source",
+        *GEOGRAPHY,
+        "area_id IS NULL AS is_unmatched",
+        f"{is_reported} AS was_reported",
+        "IF(area_id IS NULL, longitude, NULL) AS latitude",
+        "IF(area_id IS NULL, latitude, NULL) AS longitude",
+    )
+    figures = {
+        "kept_rows": "count(*)",
+        "unmatched_rows": "count_if(is_unmatched)",
+        "swapped_rows": "count(area_id)",
+        "recoverable_rows": f"count_if(area_id IS NOT NULL AND NOT was_reported AND {is_reported})",
+    }
+    return tally(atlas.locate(exchanged), ["api_type", "point_source"], figures)

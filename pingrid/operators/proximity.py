@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingrid.execution import settle
+from pingrid.execution import stage
 from pingrid.functions.geometry import distance_to_segment, metres_per_tick, point_in_ticks
 from pingrid.functions.points import POINT_KEY
 from pingrid.operators.containment import BoundaryGrid
@@ -61,8 +61,9 @@ def with_nearest_area(contained: DataFrame, grid: BoundaryGrid, radius_m: float)
     Adds ``match_type`` (``exact``, ``buffer`` or null) and ``distance_m``. Only the distinct missed
     points are measured, and the rows that already have an area are not shuffled.
     """
-    contained, counted = settle(contained, misses=f"count_if({IS_MISS})")
-    missed = contained.where(IS_MISS)
+    flagged = contained.selectExpr("*", f"{IS_MISS} AS is_miss")
+    contained, counted = stage(flagged, "is_miss", misses="count_if(is_miss)")
+    missed = contained.where("is_miss")
     tied = f"filter(nearby, near -> near.distance_m <= nearby[0].distance_m + {TIE_METRES}D)"
     nearest = nearby_areas(missed.select(POINT_KEY).distinct(), grid, radius_m).selectExpr(
         *POINT_KEY, f"array_min({tied}.area_id) AS _nearest", "nearby[0].distance_m AS _metres"
@@ -71,10 +72,10 @@ def with_nearest_area(contained: DataFrame, grid: BoundaryGrid, radius_m: float)
         offered = contained.join(F.broadcast(nearest), POINT_KEY, "left")
     else:
         offered = salted_join(missed, nearest, POINT_KEY, unique_right=True).unionByName(
-            contained.where(f"NOT ({IS_MISS})"), allowMissingColumns=True
+            contained.where("NOT is_miss"), allowMissingColumns=True
         )
     return offered.selectExpr(
-        "* EXCEPT (area_id, _nearest, _metres)",
+        "* EXCEPT (area_id, is_miss, _nearest, _metres)",
         "coalesce(area_id, _nearest) AS area_id",
         """CASE WHEN area_id IS NOT NULL THEN 'exact'
                 WHEN _nearest IS NOT NULL THEN 'buffer' END AS match_type""",

@@ -8,9 +8,11 @@ from pingrid.execution import spread
 from pingrid.functions.points import POINT_KEY, is_valid, point_key
 from pingrid.functions.urls import is_directions_url
 from pingrid.operators import boundaries, drafts, gaps, map_review, quality
-from pingrid.operators.containment import BoundaryGrid, Gridding
+from pingrid.operators.classification import IS_KEPT
+from pingrid.operators.containment import Gridding
 from pingrid.operators.enrichment import current_grid, match_areas
 from pingrid.operators.extraction import read_urls
+from pingrid.operators.raster import AreaRaster
 from pingrid.plans import Dataflow
 from pingrid.queries.context import CALENDAR
 from pingrid.queries.extraction import request_texts, text_points
@@ -60,15 +62,11 @@ def lookup_distinct_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.with_area(hits).drop(*POINT_KEY)
 
 
-def approx_area_lookup(spark: SparkSession, data_dir: str, degrees: float = 0.001) -> DataFrame:
-    """Each searched point's area on thinned boundaries: cheaper, and exact away from borders.
-
-    With the default, an answer can differ from ``point_in_polygon`` only within 160 m of a border
-    that is drawn in finer steps than that.
-    """
+def approx_area_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each searched point's area on a raster: cheaper per point, and exact 140 m from borders."""
     flow = Dataflow.from_folder(spark, data_dir)
-    thinned = boundaries.thin_boundaries(boundaries.active_boundaries(*flow.map_tables()), degrees)
-    return BoundaryGrid.build(thinned).with_area(_searched_points(flow)).select("id", "area_id")
+    raster = AreaRaster.build(boundaries.active_boundaries(*flow.map_tables()))
+    return raster.with_area(_searched_points(flow)).select("id", "area_id")
 
 
 def nearest_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +113,12 @@ def district_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_review.district_flows(trips, Dataflow.from_folder(spark, data_dir).atlas)
 
 
+def swapped_axes_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per endpoint and source of the point, the hits that miss the map because axes are swapped."""
+    flow = Dataflow.from_folder(spark, data_dir)
+    return map_review.swapped_axes(flow.classified().where(IS_KEPT), flow.atlas)
+
+
 def coverage_gap_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected patches of stored hits that no boundary contains."""
     matched = matched_hits(Dataflow.from_folder(spark, data_dir))

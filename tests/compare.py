@@ -47,3 +47,19 @@ def assert_same_rows(actual, expected) -> None:
         len(a) == len(b) and all(map(_close, a, b)) for a, b in zip(extra, missing)
     )
     assert alike, f"{len(extra)} unexpected: {extra[:3]}; {len(missing)} missing: {missing[:3]}"
+
+
+def scanned_rows(result: DataFrame, column: str) -> int:
+    """How many rows a collected DataFrame took from files in the scans that read the column."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        if kind == "FileSourceScanExec" and column in node.requiredSchema().fieldNames():
+            return node.metrics().apply("numOutputRows").value()
+        return sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    return below(result._jdf.queryExecution().executedPlan())

@@ -1,8 +1,11 @@
 """The rows that each query should return for a folder of tables, found by loops over all rows."""
 
+import hashlib
 import re
+import struct
 from collections import Counter
 from datetime import date, timedelta
+from fractions import Fraction
 from functools import cached_property
 from itertools import combinations, pairwise
 from math import isfinite
@@ -36,6 +39,26 @@ from tests.plain.facts import (
 from tests.plain.payloads import FIELDS, cleaned, members, rounded, valid, wkt_pair
 
 
+def binary_shape(text, extended):
+    """A usable shape as well-known binary: little-endian with an SRID, or plain and big-endian."""
+    order, multiple = "<" if extended else ">", "multi" in text.lower()
+    polygons = land.polygons_of(text)
+
+    def packed(kind, *numbers):
+        return struct.pack(order + kind * len(numbers), *numbers)
+
+    def rings_of(polygon):
+        flat = ([float(Fraction(n) / 10**6) for at in ring for n in at] for ring in polygon)
+        rings = (packed("I", len(numbers) // 2) + packed("d", *numbers) for numbers in flat)
+        return packed("I", len(polygon)) + b"".join(rings)
+
+    kind = 6 if multiple else 3
+    head = bytes([extended]) + (packed("I", kind + 2**29, 4326) if extended else packed("I", kind))
+    parts = (bytes([extended]) + packed("I", 3) + rings_of(polygon) for polygon in polygons)
+    body = packed("I", len(polygons)) + b"".join(parts) if multiple else rings_of(*polygons)
+    return head + body
+
+
 class PayloadAnswers(Facts):
     def request_params(self):
         return [(i, n, *p) for i, url in self.urls.items() for n, p in enumerate(url.params, 1)]
@@ -224,6 +247,23 @@ class SpatialAnswers(Facts):
             rows.append((shape.aa_id, len(polygons), len(rings) - len(polygons), len(xs), *box))
         return rows
 
+    def import_binary_boundaries(self):
+        hits = Counter(self.area_at(point_of(hit)) for hit in self.located_hits)
+        digests = (hashlib.sha256(binary_shape(s.geom, s.aa_id % 2 == 0)) for s in self.active)
+        described = zip(self.active_boundaries(), digests)
+        return [(*row[:4], digest.hexdigest(), hits[row[0]]) for row, digest in described]
+
+    def swapped_axes_audit(self):
+        def figures(rows):
+            unmatched = [row for row in rows if self.area_at(row.point) is None]
+            swapped = [row for row in unmatched if self.area_at(row.point[::-1]) is not None]
+            lost = [row for row in swapped if outcome(row.hit) != "reported"]
+            mended = [r.hit._replace(**self.overlaid(r.point[::-1], r.fields)) for r in lost]
+            return map(len, (rows, unmatched, swapped, reportable(mended)))
+
+        groups = grouped(self.kept, lambda row: (row.api_type, row.source))
+        return [(*key, *figures(rows)) for key, rows in groups.items()]
+
     def boundary_audit(self):
         def faults(shape):
             area = self.areas.get(shape.aa_id)
@@ -653,6 +693,39 @@ class LoadAnswers(WindowAnswers, ReportAnswers):
             rows.append((*corrected, corrected[6:9] != row[6:9]))
         return rows
 
+    def extract_at_source(self):
+        start, end, cursor = self.upcoming
+        return [
+            (*row, *answer)
+            for row in self.listed_in(start, end)
+            if row.id > cursor
+            for answer in [response[1:] for response in self.responses[row.requestid]] or [NOWHERE]
+        ]
+
+    def publish_current_tables(self):
+        corrected, emptied = local(2026, 8, 31), local(2026, 9, 30)
+        stored = self.table("stored_hits")
+        hits = [row for row in stored if not within([row], corrected, local(2026, 10, 3))]
+        hits += within([row[:-1] for row in self.reenrich_stored_hits()], corrected, emptied)
+        named = [("hits", None, None if unit is None else str(unit), *rest) for unit, *rest in hits]
+        return named + [
+            ("submissions", *form[:2], None, None, None, *form[2:7], None, form[7])
+            for form in self.table("stored_submissions")
+        ]
+
+    def repair_late_responses(self):
+        rows = []
+        for start, after in grouped(self.activity, lambda row: window_of(row.created_at)).items():
+            end, then = start + WINDOW, self.as_loaded(start, start + WINDOW)
+            asked = [row.requestid for row in then.listed]
+            late = sum(self.responses[key] != then.responses[key] for key in asked)
+            old = Counter(row.hit for row in then.kept)
+            new = Counter(within(self.enrich_api_logs(), start, end))
+            hits = (counts.total() for counts in (old, new, new - old, old - new))
+            rejects = (sum(not row.point for row in some) for some in (then.activity, after))
+            rows.append((start, late, *hits, *rejects))
+        return rows
+
     def evolve_stored_schema(self):
         return [
             (source, month, len(rows), sum(row.pincode is not None for row in rows))
@@ -673,6 +746,10 @@ class StreamAnswers(LoadAnswers):
     def stream_monthly_report(self):
         return self.monthly_report()
 
+    def stream_logs_to_reports(self):
+        forms = merged(self.table("stored_submissions"), self.forms)
+        return self.report(self.table("stored_hits") + self.enrich_api_logs(), forms)
+
     def stream_window_dispositions(self):
         requests = [row for row in self.activity if row.feed == "request"]
         return [

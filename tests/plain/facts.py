@@ -131,6 +131,18 @@ class Facts:
         row = namedtuple(name, table.column_names)
         return [row(**values) for values in table.to_pylist()]
 
+    def as_loaded(self, start, end):
+        """The facts of one window, with only the responses that were there when it ended."""
+        logs = {
+            name: [row for row in self.table(name) if start <= (row.created_at or end) < end]
+            for name in ("request_logs", "session_activities")
+        }
+        responses = self.table("response_logs")
+        logs["response_logs"] = [row for row in responses if (row.created_at or start) < end]
+        then = Facts(self.folder)
+        then.table, then.map = lambda name: logs.get(name, self.table(name)), self.map
+        return then
+
     def _of_feed(self, name, feed):
         listed = {row.api_type for row in self.table("api_types") if row.feed == feed}
         return [row for row in self.table(name) if row.created_at and row.api_type in listed]

@@ -16,6 +16,7 @@ ARROW_TYPES = {
     "double": pa.float64(),
     "boolean": pa.bool_(),
     "string": pa.string(),
+    "binary": pa.binary(),
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
     "array<string>": pa.list_(pa.string()),
@@ -121,6 +122,11 @@ URLS = [
     "",
     None,
 ]
+SWAPPED_URLS = [
+    "/?lat=77.01&lng=12.01",
+    "/?lat=77.01&lng=12.01&zip=010009&district=Own&state=Own",
+    "/?lat=77.19&lng=12.19",
+]
 BODIES = [
     '{"status": "ok", "data": [{"place": {"lat": Y, "lng": "X"}}], "address": "1, \\"A\\"\\nRoad"}',
     '{"status": " Failed ", "lat": Y, "lng": X, "state": "Ignored"}',
@@ -219,8 +225,12 @@ def tables(seed=7):
             ("ahead", (12, 30), (12, 31), 0, "SUCCESS"),
         ]
     ]
+    swapped = [
+        (number, None, "/v2/lookup.json", "v2", 1, "7", url, None, local(2026, 11, 4), "ok")
+        for number, url in enumerate(SWAPPED_URLS, start=300)
+    ]
     return {
-        "request_logs": requests,
+        "request_logs": requests + swapped,
         "response_logs": responses + responses[:9] + [("stray", "{}", None)],
         "session_activities": sessions,
         "submissions": submissions + submissions[:40],
