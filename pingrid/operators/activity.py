@@ -1,18 +1,20 @@
 """Selecting the logged requests and store searches that a load is about."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pingrid.execution import MEGABYTE, estimated_bytes
+from pingrid.execution import lookup_table
 from pingrid.functions.points import is_valid
 from pingrid.functions.text import first_match, literal
-from pingrid.functions.time import Span, from_micros
+from pingrid.functions.time import Span
 from pingrid.functions.urls import REQUEST_TEXT
 from pingrid.operators.skew import salted_join
 
 _BRAND = r"/brands/([0-9]++)(?:[/.?]|\z)"
 _DOTTED_VERSION = r"/(v[0-9]++\.[0-9]++)"
 
+# Up to this many endpoints are handed to the source as a list.
+_LISTED_ENDPOINTS = 1_000
+
 
 def in_span(rows: DataFrame, time: str, span: Span | None) -> DataFrame:
     """The rows whose time lies in the span; without a span, all that have a time."""
@@ -20,20 +22,36 @@ def in_span(rows: DataFrame, time: str, span: Span | None) -> DataFrame:
 
 
 def _of_feed(rows: DataFrame, endpoints: DataFrame, feed: str) -> DataFrame:
-    listed = endpoints.where(f"feed = {literal(feed)}").select("api_type")
-    return rows.join(listed, "api_type", "left_semi")
+    listed = endpoints.where(f"feed = {literal(feed)}").select("api_type").dropna()
+    names = [literal(row.api_type) for row in listed.take(_LISTED_ENDPOINTS + 1)]
+    if len(names) > _LISTED_ENDPOINTS:
+        return rows.join(lookup_table(listed, "32 + octet_length(api_type)"), "api_type", "semi")
+    return rows.where(f"api_type IN ({', '.join(names)})" if names else "false")
 
 
-def scan_requests(
+def select_increment(
     requests: DataFrame,
     endpoints: DataFrame,
     span: Span | None = None,
     after_id: int | None = None,
 ) -> DataFrame:
-    """The requests to configured endpoints, optionally within a span and beyond a cursor."""
+    """The requests to configured endpoints, optionally within a span and beyond a cursor.
+
+    All three are plain conditions on columns, which Spark hands on to the source.
+    """
     if after_id is not None:
         requests = requests.where(f"id > {after_id:d}")
-    return _of_feed(in_span(requests, "created_at", span), endpoints, "request").selectExpr(
+    return _of_feed(in_span(requests, "created_at", span), endpoints, "request")
+
+
+def scan_requests(
+    requests: DataFrame,
+    endpoints: DataFrame,
+    span: Span | None = None,
+    after_id: int | None = None,
+) -> DataFrame:
+    """The rows of ``select_increment`` with the columns that classification needs."""
+    return select_increment(requests, endpoints, span, after_id).selectExpr(
         "'request' AS feed",
         "id",
         "requestid",
@@ -70,38 +88,6 @@ def scan_sessions(sessions: DataFrame, endpoints: DataFrame, span: Span | None =
     )
 
 
-def narrow_responses(
-    responses: DataFrame, requests: DataFrame, min_bytes: int = 256 * MEGABYTE
-) -> DataFrame:
-    """Cut a long response log to the time range in which these requests have responses.
-
-    A response may come any time after its request, so no range can be assumed. It is measured
-    instead, from hashed ids and times alone, and the bodies outside it are never read. A log below
-    ``min_bytes`` is not worth that pass.
-    """
-    if estimated_bytes(responses) < min_bytes:
-        return responses
-
-    def keyed(rows: DataFrame, time: str, asked: str) -> DataFrame:
-        return rows.where("requestid IS NOT NULL").selectExpr(
-            "xxhash64(requestid) AS key", f"{time} AS at", f"{asked} AS asked"
-        )
-
-    first, last = (
-        keyed(responses, "unix_micros(created_at)", "false")
-        .union(keyed(requests, "NULL", "true"))
-        .groupBy("key")
-        .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.max("asked").alias("asked"))
-        .where("asked")
-        .agg(F.min("first"), F.max("last"))
-        .first()
-    )
-    if first is None:
-        return responses.where("created_at IS NULL")
-    answering = Span(from_micros(first), from_micros(last + 1))
-    return responses.where(f"{answering.holds('created_at')} OR created_at IS NULL")
-
-
 def attach_responses(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Each request once per response, however late that came, and once if it has none."""
     answers = responses.selectExpr(

@@ -1,12 +1,15 @@
 """Choosing one point for every logged request and search, and deciding which rows are kept."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from pingrid.execution import spread
 from pingrid.functions.points import point
 from pingrid.functions.urls import is_directions_endpoint
-from pingrid.operators.activity import narrow_responses, union_activity
+from pingrid.operators.activity import union_activity
 from pingrid.operators.extraction import read_bodies, read_urls
+from pingrid.operators.narrowing import narrow_to_keys
 from pingrid.operators.skew import HotKeys
 from pingrid.vocabulary import FIELDS
 
@@ -29,7 +32,11 @@ def _with_disposition(rows: DataFrame) -> DataFrame:
 
 
 def classify_requests(
-    requests: DataFrame, responses: DataFrame, *, incremental: bool = False
+    requests: DataFrame,
+    responses: DataFrame,
+    *,
+    incremental: bool = False,
+    keys: Sequence[str] = ("requestid",),
 ) -> DataFrame:
     """One row per scanned request and response, with its point, stated places and disposition.
 
@@ -38,18 +45,14 @@ def classify_requests(
     reports a failure is not believed at all.
 
     Bodies are reduced to their digest before the join, so that they are never shuffled. When the
-    requests are an ``incremental`` slice of the log, they are read after it instead, so that only
-    the bodies of that slice are parsed.
+    requests are an ``incremental`` slice of the log, only the bodies that can answer it are read.
     """
     if incremental:
-        responses = narrow_responses(responses, requests)
-    answers = responses.select("requestid", "data")
-    hot = HotKeys.find(requests, answers, ["requestid"])
-    asked = read_urls(spread(requests))
-    if incremental:
-        pairs = read_bodies(hot.join(asked, answers))
+        answers = narrow_to_keys(responses, requests, keys, "created_at").select(*keys, "data")
     else:
-        pairs = hot.join(asked, read_bodies(spread(answers)))
+        answers = responses.select(*keys, "data")
+    digests = read_bodies(answers if incremental else spread(answers))
+    pairs = HotKeys.find(requests, answers, keys).join(read_urls(spread(requests)), digests)
 
     directions = is_directions_endpoint("api_type")
     sourced = pairs.selectExpr(

@@ -1,13 +1,14 @@
 """Monthly counts by pincode, district and state, overall and for each customer segment.
 
-Rows are counted before their first shuffle. Everything after it is bounded by months, reports and
-places, and no longer grows with traffic.
+Rows are counted before their first shuffle. Everything after it is bounded by months, customers
+and places, and no longer grows with traffic.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingrid.frames import with_evaluated
+from pingrid.execution import lookup_table
+from pingrid.frames import tally, with_evaluated
 from pingrid.functions.text import is_report_name, literal, report_pincode
 from pingrid.functions.time import Calendar
 from pingrid.vocabulary import GEOGRAPHY
@@ -53,11 +54,11 @@ def assign_segments(rows: DataFrame, segments: DataFrame) -> DataFrame:
     """Each row once per ``report``: overall, and every segment that lists its unit or tenant."""
     members = """coalesce(transform(bunit_ids, id -> 'unit ' || id), array())
               || coalesce(transform(tenant_ids, id -> 'tenant ' || id), array())"""
-    listing = (
-        segments.where(f"name != {literal(OVERALL)}")
-        .selectExpr("name", f"explode({members}) AS _member")
-        .groupBy("_member")
-        .agg(F.expr("collect_set(name) AS _names"))
+    named = segments.where(f"name != {literal(OVERALL)}")
+    listed = named.selectExpr("name", f"explode({members}) AS _member")
+    listing = lookup_table(
+        tally(listed, ["_member"], {"_names": "collect_set(name)"}),
+        "64 + octet_length(_member || array_join(_names, repeat(' ', 16)))",
     )
     listed_in = "array_union(coalesce(unit._names, array()), coalesce(tenant._names, array()))"
     return (
@@ -69,11 +70,8 @@ def assign_segments(rows: DataFrame, segments: DataFrame) -> DataFrame:
 
 def hit_counts(hits: DataFrame, segments: DataFrame, calendar: Calendar) -> DataFrame:
     """Reportable hits per month, report, pincode, district and state."""
-    return (
-        assign_segments(reportable_rows(hits, calendar), segments)
-        .groupBy("month", "report", *GEOGRAPHY)
-        .agg(F.expr("count(*) AS hit_count"))
-    )
+    per_customer = assign_segments(monthly_counts(hits, calendar), segments)
+    return tally(per_customer, ["month", "report", *GEOGRAPHY], {"hit_count": "sum(hit_count)"})
 
 
 def submission_counts(submissions: DataFrame, calendar: Calendar) -> DataFrame:
@@ -125,15 +123,15 @@ def order_report(report: DataFrame) -> DataFrame:
     )
 
 
-def report_from_counts(hits: DataFrame, submissions: DataFrame) -> DataFrame:
-    """The finished reports from ``hit_counts`` and ``submission_counts``."""
-    return order_report(roll_up_levels(combine_counts(hits, submissions)))
+def report_from_counts(hits: DataFrame, submissions: DataFrame, segments: DataFrame) -> DataFrame:
+    """The finished reports from ``monthly_counts`` and ``submission_counts``."""
+    per_report = assign_segments(hits, segments).select("month", "report", *GEOGRAPHY, "hit_count")
+    return order_report(roll_up_levels(combine_counts(per_report, submissions)))
 
 
 def monthly_report(
     hits: DataFrame, submissions: DataFrame, segments: DataFrame, calendar: Calendar
 ) -> DataFrame:
     """The finished reports of every month in the stored hits and submissions."""
-    return report_from_counts(
-        hit_counts(hits, segments, calendar), submission_counts(submissions, calendar)
-    )
+    counts = monthly_counts(hits, calendar), submission_counts(submissions, calendar)
+    return report_from_counts(*counts, segments)

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pingrid import schemas
 from pingrid.functions.points import verdict
+from pingrid.functions.time import Span, from_micros
 from pingrid.operators import activity, enrichment
 from pingrid.operators.classification import IS_KEPT
-from pingrid.operators.windows import assign_windows
+from pingrid.operators.windows import assign_windows, next_windows
 from pingrid.plans import Dataflow
-from pingrid.queries.context import CALENDAR, read
+from pingrid.queries.context import AS_OF, CALENDAR, read
+from pingrid.settings import DEFAULT_JOB
 from pingrid.sources import Source, folder_sources
 from pingrid.vocabulary import FIELDS
 
@@ -19,25 +21,65 @@ REQUEST_ROLES = {
     "request_status": "status",
 }
 
+# A source that does the pairing itself. The names in braces are the folder's tables.
+ANSWERED_REQUESTS = """
+    SELECT asked.*, answer.data AS response_data, answer.created_at AS response_created_at
+    FROM {request_logs} AS asked
+    LEFT JOIN {response_logs} AS answer ON asked.requestid = answer.requestid"""
+
+
+def _request_schema(roles: dict[str, str]) -> dict[str, str]:
+    role_of = {column: role for role, column in roles.items()}
+    schema = {role_of.get(column, column): kind for column, kind in schemas.REQUESTS.items()}
+    return schema | {role: "string" for role in roles if role not in schema}
+
 
 def read_mapped_requests(
     spark: SparkSession, data_dir: str, roles: dict[str, str] = REQUEST_ROLES
 ) -> DataFrame:
     """The request log, unfiltered, with its columns renamed to the roles that they play."""
-    role_of = {column: role for role, column in roles.items()}
-    schema = {role_of.get(column, column): kind for column, kind in schemas.REQUESTS.items()}
-    schema |= {role: "string" for role in roles if role not in schema}
-    return Source(folder_sources(data_dir)["request_logs"].path, columns=roles).read(spark, schema)
+    source = Source(folder_sources(data_dir)["request_logs"].path, columns=roles)
+    return source.read(spark, _request_schema(roles))
+
+
+def extract_at_source(
+    spark: SparkSession,
+    data_dir: str,
+    query: str = ANSWERED_REQUESTS,
+    roles: dict[str, str] = REQUEST_ROLES,
+    job_name: str = DEFAULT_JOB,
+) -> DataFrame:
+    """A job's next increment of requests with their responses, from a source that is a query.
+
+    The window, the endpoint list and the cursor reach the scans inside that query.
+    """
+    tables = {name: f"parquet.`{source.path}`" for name, source in folder_sources(data_dir).items()}
+    answers = {"response_data": "string", "response_created_at": "timestamp"}
+    source = Source(query=query.format_map(tables), columns=roles)
+    pairs = source.read(spark, _request_schema(roles) | answers)
+
+    ledger = read(spark, data_dir, "run_ledger")
+    upcoming = next_windows(ledger, {job_name: CALENDAR.anchor}, CALENDAR, AS_OF)
+    start, end, cursor = (
+        upcoming.where(upcoming.job_name == job_name)
+        .selectExpr("unix_micros(window_start)", "unix_micros(window_end)", "last_processed_id")
+        .first()
+    )
+    if start >= end:
+        return pairs.where("false")
+    window = Span(from_micros(start), from_micros(end))
+    return activity.select_increment(pairs, read(spark, data_dir, "api_types"), window, cursor)
 
 
-def scan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests to configured endpoints, each with the load window that picks it up."""
-    return assign_windows(Dataflow.from_folder(spark, data_dir).requests(), CALENDAR).drop("feed")
+def scan_requests(spark: SparkSession, data_dir: str, span: Span | None = None) -> DataFrame:
+    """A span's requests to configured endpoints, or all, each with the window that picks it up."""
+    requests = Dataflow.from_folder(spark, data_dir).requests(span)
+    return assign_windows(requests, CALENDAR).drop("feed")
 
 
-def scan_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The submissions that have a time, each with the load window that picks it up."""
-    timed = Dataflow.from_folder(spark, data_dir).submissions()
+def scan_submissions(spark: SparkSession, data_dir: str, span: Span | None = None) -> DataFrame:
+    """A span's submissions, or all that have a time, each with the window that picks it up."""
+    timed = Dataflow.from_folder(spark, data_dir).submissions(span)
     return assign_windows(timed, CALENDAR, "server_created_at")
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pingrid.execution import together
 from pingrid.frames import tally
 from pingrid.operators import reports, usage
 from pingrid.plans import Dataflow
@@ -46,7 +47,10 @@ def rollup_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits and submissions side by side in the ordered monthly reports."""
     flow = Dataflow.from_folder(spark, data_dir)
-    return reports.report_from_counts(_hit_counts(flow), _submission_counts(flow))
+    tables = together(
+        spark, flow.stored_hits, flow.stored_submissions, lambda: flow.inputs["report_segments"]
+    )
+    return reports.monthly_report(*tables, CALENDAR)
 
 
 def report_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:

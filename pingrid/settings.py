@@ -12,6 +12,7 @@ from pingrid.operators.containment import Gridding
 from pingrid.operators.enrichment import FALLBACK_METRES
 from pingrid.sources import Source, folder_sources
 from pingrid.sources.inputs import SCHEMAS
+from pingrid.sources.mapped import QUALIFIED_NAME
 
 DEFAULT_JOB = "api_geo"
 
@@ -34,6 +35,7 @@ class Settings:
     fallback_metres: float = FALLBACK_METRES
     report_format: str = "parquet"
     expire_reports: bool = False
+    publish: Mapping[str, str] = field(default_factory=dict)
     webhook_url: str | None = field(default=None, repr=False)
 
     def __post_init__(self) -> None:
@@ -41,6 +43,9 @@ class Settings:
             raise SettingsError(f"Unknown sources {unknown}; the known ones are {list(SCHEMAS)}")
         if self.report_format not in ("parquet", "csv"):
             raise SettingsError("report_format is either 'parquet' or 'csv'")
+        for table, view in self.publish.items():
+            if table not in ("hits", "submissions") or not re.fullmatch(QUALIFIED_NAME, view):
+                raise SettingsError("publish gives catalog names to 'hits' and 'submissions'")
         if self.windows_per_pass < 1 or self.fallback_metres < 0:
             raise SettingsError("windows_per_pass is at least 1 and fallback_metres at least 0")
 
@@ -63,8 +68,8 @@ def _sources(folder: str | None, described: Mapping[str, dict]) -> dict[str, Sou
     """The folder's sources, amended by those that the settings describe."""
     sources = folder_sources(folder) if folder else {}
     for name, own in described.items():
-        usual = {"path": sources[name].path} if name in sources and "table" not in own else {}
-        sources[name] = Source(**usual | own)
+        in_folder = name in sources and not own.keys() & {"table", "query"}
+        sources[name] = Source(**({"path": sources[name].path} if in_folder else {}) | own)
     return sources
 
 

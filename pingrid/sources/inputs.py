@@ -72,8 +72,10 @@ class Inputs:
             return None
         if source.path:
             present = Folder(self.spark, source.path).exists()
+        elif source.table and source.format != "jdbc":
+            present = self.spark.catalog.tableExists(source.table)
         else:
-            present = source.format == "jdbc" or self.spark.catalog.tableExists(source.table)
+            present = True
         return self[name] if present else None
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:

@@ -4,12 +4,16 @@ import re
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pingrid.schemas import Schema, ddl
 
 _NAME = r"[A-Za-z_][A-Za-z0-9_]*"
-_QUALIFIED_NAME = rf"{_NAME}(\.{_NAME})*"
+QUALIFIED_NAME = rf"{_NAME}(\.{_NAME})*"
+
+# The role that may come as text or as bytes, and keeps its type.
+_SHAPE = "geom"
 
 
 class SourceError(ValueError):
@@ -23,23 +27,26 @@ def _check(name: object, pattern: str, kind: str) -> None:
 
 @dataclass(frozen=True)
 class Source:
-    """Files at ``path``, or a ``table`` of the catalog or, with the format ``jdbc``, a database.
+    """Files at ``path``, a ``table`` or a ``query``.
 
+    Tables and queries are Spark's own or, with the format ``jdbc``, those of a database. Either
+    way a job's conditions on time, endpoint and id are handed on to the source.
     ``columns`` maps a role to the source's name for it; other roles go by their own names.
     ``options`` are passed to Spark's reader, and may hold credentials.
     """
 
     path: str | None = None
     table: str | None = None
+    query: str | None = None
     format: str = "parquet"
     columns: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
-        if bool(self.path) == bool(self.table):
-            raise SourceError("A source needs either a path or a table")
+        if sum(map(bool, (self.path, self.table, self.query))) != 1:
+            raise SourceError("A source needs exactly one of a path, a table and a query")
         if self.table:
-            _check(self.table, _QUALIFIED_NAME, "table")
+            _check(self.table, QUALIFIED_NAME, "table")
         for name in (*self.columns, *self.columns.values()):
             _check(name, _NAME, "column")
 
@@ -48,8 +55,15 @@ class Source:
     ) -> DataFrame:
         """The roles of ``schema`` in its order and types, less any absent ``optional`` ones."""
         reader = spark.read.options(**self.options)
+        # As a subquery, a statement that would change something is malformed.
+        relation = self.table or f"({self.query}\n) AS given"
         if self.format == "jdbc":
-            rows = reader.format("jdbc").option("dbtable", self.table).load()
+            rows = reader.format("jdbc").option("dbtable", relation).load()
+        elif self.query:
+            try:
+                rows = spark.sql(f"SELECT * FROM {relation}")
+            except AnalysisException as error:
+                raise SourceError(f"The source query cannot be run: {error}") from error
         elif self.table:
             rows = reader.table(self.table)
         elif self.format == "json":
@@ -61,7 +75,7 @@ class Source:
     def read_stream(self, spark: SparkSession, schema: Schema, files_per_batch: int) -> DataFrame:
         """The files that arrive at ``path`` as a stream of bounded batches."""
         if not self.path:
-            raise SourceError(f"A stream needs a path, not the table {self.table}")
+            raise SourceError(f"A stream needs a path, not {self.table or 'a query'}")
         reader = spark.readStream.schema(self._source_ddl(schema)).format(self.format)
         reader = reader.option("maxFilesPerTrigger", files_per_batch).options(**self.options)
         return self._as_roles(reader.load(self.path), schema, ())
@@ -70,14 +84,16 @@ class Source:
         return ddl({self.columns.get(role, role): kind for role, kind in schema.items()})
 
     def _as_roles(self, rows: DataFrame, schema: Schema, optional: Collection[str]) -> DataFrame:
-        where = self.path or self.table
+        where = self.path or self.table or "The source query"
         if unknown := sorted(set(self.columns) - set(schema)):
             raise SourceError(f"{where}: unknown roles {unknown}; the roles are {list(schema)}")
-        present = {name.lower() for name in rows.columns}
+        present = {name.lower(): kind for name, kind in rows.dtypes}
         selected = []
         for role, kind in schema.items():
             name = self.columns.get(role, role)
-            if name.lower() in present:
+            if role == _SHAPE and present.get(name.lower()) == "binary":
+                selected.append(f"`{name}` AS `{role}`")
+            elif name.lower() in present:
                 selected.append(f"CAST(`{name}` AS {kind}) AS `{role}`")
             elif role in self.columns or role not in optional:
                 raise SourceError(f"{where} has no column {name!r} for {role!r}: {rows.columns}")

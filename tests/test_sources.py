@@ -51,6 +51,17 @@ def test_a_qualified_table_is_read_and_a_missing_column_is_named(spark, forms):
         Source(table="global_temp.forms", columns={"nmae": "title"}).read(spark, schemas.SURVEYS)
 
 
+def test_a_query_is_read_and_a_malformed_one_refused(spark, forms):
+    forms.createOrReplaceTempView("forms")
+    source = Source(query="SELECT * FROM forms -- all of them", columns=RENAMED)
+    assert_same_rows(source.read(spark, schemas.SURVEYS), [(1, "007", 21)])
+    for query in ("SELECT FROM WHERE (", "SELECT * FROM absent", "DROP VIEW forms"):
+        with pytest.raises(SourceError, match="cannot be run"):
+            Source(query=query).read(spark, schemas.SURVEYS)
+    with pytest.raises(SourceError, match="no column 'name'"):
+        Source(query="SELECT id FROM forms").read(spark, schemas.SURVEYS)
+
+
 def test_a_database_table_is_handed_to_the_jdbc_reader(forms):
     session = MagicMock()
     jdbc = session.read.options.return_value.format.return_value
@@ -69,6 +80,7 @@ def test_a_database_table_is_handed_to_the_jdbc_reader(forms):
     [
         {},
         {"path": "a", "table": "b"},
+        {"table": "a", "query": "SELECT 1"},
         {"table": "logs; DROP TABLE logs"},
         {"table": "a..b"},
         {"table": "a", "columns": {"id": "x`y"}},
@@ -132,6 +144,8 @@ def test_a_source_may_override_only_its_columns():
         "sources.request_log.path = 'typo'",
         "calendar.zone = 'Nowhere/Land'",
         "calendar.window_days = 0",
+        "publish.rejects = 'geo.rejects'",
+        "publish.hits = 'two words'",
     ],
 )
 def test_wrong_settings_are_rejected(line):
