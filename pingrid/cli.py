@@ -23,6 +23,7 @@ from pingrid.streaming.batches import Pace
 log = logging.getLogger(__name__)
 
 STREAMS = {
+    "all": enrichment.stream_to_reports,
     "hits": enrichment.stream_hits,
     "submissions": enrichment.stream_submissions,
     "window-totals": enrichment.stream_window_totals,
@@ -93,6 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     export = command("export", "merge the submissions of a range and report them", _export, span)
     export.add_argument("--latest", action="store_true", help="the latest successful window")
     command("rebuild", "load the logs of a range afresh", over_span(Jobs.rebuild), span)
+    command("repair", "correct a loaded range for late responses", over_span(Jobs.repair), span)
     command("reenrich", "correct stored hits against today's map", over_span(Jobs.reenrich), span)
     command("refresh-reports", "republish monthly reports", over_span(Jobs.refresh_reports), span)
     stream = command("stream", "process files as they arrive", _stream)
@@ -121,6 +123,8 @@ def _resolve_times(given: argparse.Namespace, settings: Settings) -> None:
         raise ValueError("export needs a range or --latest")
     if given.command == "rebuild" and not start:
         raise ValueError("rebuild needs a range, since it replaces hits whose logs may be gone")
+    if given.command == "repair" and not start:
+        raise ValueError("repair needs the range that has been loaded")
     given.span = start and Span(start, end)
 
 

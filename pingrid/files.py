@@ -1,5 +1,7 @@
 """Small text files on any file system that Spark can write to."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -11,10 +13,19 @@ class Folder:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def address(self) -> str:
+        """The full path with its file system, which means the same in every session."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is at the path, which may be a glob."""
         return bool(self._files.globStatus(self._path))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a file of that name. This lists nothing."""
+        return self._files.exists(self._new_path(self._path, name))
+
     def names(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a glob; none if the folder does not exist."""
         found = self._files.globStatus(self._new_path(self._path, pattern)) or ()
@@ -31,13 +42,13 @@ class Folder:
 
     def publish(self, name: str, text: str) -> None:
         """Write a new file that appears under its name only once it is complete."""
-        draft = self._new_path(self._path, f"{name}.draft")
+        draft = self._new_path(self._path, f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._new_path(self._path, name)):
+        if self.has(name) or not self._files.rename(draft, self._new_path(self._path, name)):
             raise OSError(f"Could not publish {name} in {self._path.toString()}")
 
     def remove(self) -> None:

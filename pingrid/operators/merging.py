@@ -28,6 +28,12 @@ def missing_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return repeat_rows(shortfall, "_copies")
 
 
+def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each distinct row whose number of copies differs, with the ``change``; null equals null."""
+    both = before.selectExpr("*", "-1 AS change").unionByName(after.selectExpr("*", "1 AS change"))
+    return tally(both, before.columns, {"change": "sum(change)"}).where("change != 0")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The whole row that comes last in ``order_by`` for each key."""
     others = ", ".join(name for name in rows.columns if name not in keys)

@@ -1,13 +1,16 @@
 """Figures that show where rows, locations and responses get lost on the way to the reports."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
-from pingrid.execution import settle
+from pingrid.execution import settle, stage
 from pingrid.frames import tally
 from pingrid.functions.points import POINT_KEY
 from pingrid.functions.time import Calendar
 from pingrid.operators.classification import DISPOSITION_COUNTS, IS_KEPT
 from pingrid.operators.enrichment import IS_UNRESOLVED
+from pingrid.operators.merging import count_changes
 from pingrid.operators.skew import salted_join
 from pingrid.operators.windows import assign_windows
 
@@ -105,21 +108,55 @@ def orphan_submissions(
     )
 
 
+def _with_answers(requests: DataFrame, responses: DataFrame, calendar: Calendar) -> DataFrame:
+    """Add each request's window, its number of ``answers``, and whether one ``is_late`` for it."""
+    answers = tally(responses, ["requestid"], {"answers": "count(*)", "last": "max(created_at)"})
+    answered = salted_join(requests, answers, ["requestid"], unique_right=True)
+    return assign_windows(answered, calendar).selectExpr("*", "last >= window_end AS is_late")
+
+
+def late_windows(requests: DataFrame, responses: DataFrame, calendar: Calendar) -> DataFrame:
+    """The load windows with ``late_requests``, which have a response from after their end."""
+    late = _with_answers(requests, responses, calendar).where("is_late")
+    return tally(late, ["window_start"], {"late_requests": "count(*)"})
+
+
+def repair_summary(
+    late: DataFrame,
+    hits: tuple[DataFrame, DataFrame],
+    rejects: tuple[DataFrame, DataFrame],
+    calendar: Calendar,
+) -> DataFrame:
+    """Per load window, its ``late_windows`` count, and its hits and rejects before and after."""
+    changes = count_changes(*hits)
+    amounts = {
+        "late_requests": (late.withColumnRenamed("window_start", "created_at"), "late_requests"),
+        "hits_before": (hits[0], "1L"),
+        "hits_after": (hits[1], "1L"),
+        "hits_added": (changes, "greatest(change, 0)"),
+        "hits_removed": (changes, "greatest(-change, 0)"),
+        "rejects_before": (rejects[0], "1L"),
+        "rejects_after": (rejects[1], "1L"),
+    }
+    entries = (
+        rows.selectExpr("created_at", f"'{name}' AS figure", f"{amount} AS amount")
+        for name, (rows, amount) in amounts.items()
+    )
+    sums = {name: f"sum(IF(figure = '{name}', amount, 0))" for name in amounts}
+    return tally(assign_windows(reduce(DataFrame.union, entries), calendar), ["window_start"], sums)
+
+
 def response_coverage(requests: DataFrame, responses: DataFrame, calendar: Calendar) -> DataFrame:
     """Per endpoint, the requests with no response, several, or one after their window had ended."""
-    answers = tally(
-        responses, ["requestid"], {"answers": "count(*)", "last_answered_at": "max(created_at)"}
-    )
-    answered = salted_join(requests, answers, ["requestid"], unique_right=True)
     figures = {
         "request_rows": "count(*)",
         "unanswered_rows": "count_if(answers IS NULL)",
         "single_rows": "count_if(answers = 1)",
         "multiple_rows": "count_if(answers > 1)",
         "pair_rows": "sum(coalesce(answers, 1))",
-        "late_rows": "count_if(last_answered_at >= window_end)",
+        "late_rows": "count_if(is_late)",
     }
-    return tally(assign_windows(answered, calendar), ["api_type"], figures)
+    return tally(_with_answers(requests, responses, calendar), ["api_type"], figures)
 
 
 def daily_volume_anomalies(requests: DataFrame, calendar: Calendar, factor: int = 3) -> DataFrame:
@@ -161,7 +198,7 @@ def sample_rejects(classified: DataFrame, size: int = 20, seed: int = 0) -> Data
     before it shuffles, so a dominant group costs no more than any other.
     """
     group = ["feed", "api_type", "disposition"]
-    members, _ = settle(
+    members, _ = stage(
         classified.where(f"NOT {IS_KEPT}").select(*group, "id", "request_text").distinct()
     )
     keys = ", ".join(group)

@@ -80,12 +80,17 @@ class Jobs:
     """The jobs of one deployment. All that they remember between runs is in the warehouse."""
 
     def __init__(
-        self, spark: SparkSession, settings: Settings, notifiers: Sequence[Notifier] = ()
+        self,
+        spark: SparkSession,
+        settings: Settings,
+        notifiers: Sequence[Notifier] = (),
+        stages: type[Stages] = Stages,
     ) -> None:
         self.settings = settings
         self.warehouse = Warehouse(
-            spark, settings.warehouse, settings.calendar, settings.report_format
+            spark, settings.warehouse, settings.calendar, settings.report_format, settings.publish
         )
+        self._stages = stages
         self._notifiers = [self._store_summary, *notifiers]
         if settings.webhook_url:
             self._notifiers.append(webhook(settings.webhook_url))
@@ -94,7 +99,7 @@ class Jobs:
         """The stages over the sources as they are now."""
         inputs = Inputs(self.warehouse.spark, self.settings.sources)
         flow = Dataflow(inputs, self.settings.fallback_metres, self.settings.grid)
-        return Stages(flow, self.warehouse)
+        return self._stages(flow, self.warehouse)
 
     def next_window(self, now: datetime) -> Window:
         """The window to load next, whether or not it has ended."""
@@ -157,6 +162,18 @@ class Jobs:
             self._load_and_report(run, self.stages(), [span] if span else [])
         return run.summary
 
+    def repair(self, span: Span | None = None) -> RunSummary:
+        """Correct the loaded windows of a span for responses that came after they had ended.
+
+        Other windows are left alone, as are the reports of the months that do not change.
+        """
+        with self._running("repair") as run:
+            run.cover(span)
+            stages = self.stages()
+            run.do(CORRECTION_STAGE, stages.reload_late_windows, span)
+            run.do(REPORTS_STAGE, stages.refresh_changed_reports, span)
+        return run.summary
+
     def reenrich(self, span: Span | None = None) -> RunSummary:
         """Correct stored hits after the map has changed, and republish their months."""
         with self._running("reenrich") as run:

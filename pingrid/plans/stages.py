@@ -7,16 +7,20 @@ from itertools import compress
 
 from pyspark.sql import DataFrame
 
-from pingrid.execution import settle, together
-from pingrid.functions.time import Span, extent
+from pingrid import schemas
+from pingrid.execution import settle, stage, staging_scope, together
+from pingrid.frames import conform
+from pingrid.functions.time import Span, extent, from_micros, merge_spans
 from pingrid.operators import enrichment
-from pingrid.operators.classification import DISPOSITION_COUNTS
-from pingrid.operators.quality import COMPLETENESS_COUNTS, MATCH_COUNTS
+from pingrid.operators.classification import DISPOSITION_COUNTS, IS_KEPT
+from pingrid.operators.enrichment import IS_UNRESOLVED
+from pingrid.operators.merging import count_changes
+from pingrid.operators.quality import COMPLETENESS_COUNTS, MATCH_COUNTS, late_windows
 from pingrid.operators.reports import monthly_report
 from pingrid.operators.windows import expired_months
 from pingrid.plans.dataflow import Dataflow
 from pingrid.sinks import Table, Warehouse
-from pingrid.sinks.merges import insert_missing
+from pingrid.sinks.merges import prepare_missing
 from pingrid.sinks.reports import Published, publish_reports, withdraw_reports
 
 log = logging.getLogger(__name__)
@@ -26,6 +30,14 @@ HISTORY = {"stored_hits": "hits", "stored_submissions": "submissions", "run_ledg
 
 ORPHANS_SHOWN = 10
 
+_OUTCOME = f"""CASE WHEN NOT {IS_KEPT} THEN 'dropped'
+                    WHEN {IS_UNRESOLVED} THEN 'unresolved' ELSE 'placed' END AS outcome"""
+
+
+def import_name(source: str) -> str:
+    """The name of the load that takes over a source of earlier results."""
+    return f"import of {source}"
+
 
 class Stages:
     """Moves rows from a dataflow into a warehouse. Without a span, a stage covers all time."""
@@ -45,12 +57,13 @@ class Stages:
             if rows is None:
                 log.warning("There is no %s to import", source)
             else:
-                self.warehouse.tables[HISTORY[source]].append(rows, name=f"import of {source}")
+                self.warehouse.tables[HISTORY[source]].append(rows, name=import_name(source))
             return rows is not None
 
         imports = (partial(take_over, source) for source in sources)
         return list(compress(sources, together(self.warehouse.spark, *imports)))
 
+    @staging_scope()
     def load_logs(self, windows: Sequence[Span] = ()) -> Mapping:
         """Replace the hits, rejects and unresolved rows of consecutive windows, in one pass.
 
@@ -62,65 +75,115 @@ class Stages:
             f"max(IF(feed = 'request' AND {window.holds('created_at')}, id, NULL))"
             for window in windows
         )
-        enriched, figures = settle(
+        outputs, figures = self.stage_activity(
             self.flow.enriched_activity(span),
             **DISPOSITION_COUNTS,
             **COMPLETENESS_COUNTS,
             last_ids=f"CAST(array({last_ids}) AS array<bigint>)",
         )
-        outputs = self.activity_outputs(enriched).items()
-        writes = (partial(table.replace, rows, span) for table, rows in outputs)
+        writes = (partial(table.replace, rows, span) for table, rows in outputs.items())
         together(self.warehouse.spark, *writes)
         log.info("Loaded the logs of %s: %s", span or "all time", figures)
         return figures
 
-    def activity_outputs(self, enriched: DataFrame) -> dict[Table, DataFrame]:
-        """The tables that enriched activity goes to, with the rows for each."""
+    def stage_activity(
+        self, enriched: DataFrame, **figures: str
+    ) -> tuple[dict[Table, DataFrame], dict]:
+        """Compute enriched activity once: each table's rows, filed apart, and the figures."""
         warehouse = self.warehouse
-        return {
-            warehouse.hits: enrichment.hits_of(enriched),
-            warehouse.rejects: enrichment.rejects_of(enriched, warehouse.calendar),
-            warehouse.unresolved_hits: enrichment.unresolved_of(enriched),
+        staged, measured = stage(enriched.selectExpr("*", _OUTCOME), "outcome", **figures)
+        dropped = staged.where("outcome = 'dropped'")
+        unresolved = staged.where("outcome = 'unresolved'")
+        outputs = {
+            warehouse.hits: enrichment.hits_of(staged.where("outcome != 'dropped'")),
+            warehouse.rejects: enrichment.rejects_of(dropped, warehouse.calendar),
+            warehouse.unresolved_hits: enrichment.unresolved_of(unresolved),
         }
-
+        return outputs, measured
+
+    @staticmethod
+    def stage_submissions(
+        located: DataFrame, surveys: DataFrame, **figures: str
+    ) -> tuple[DataFrame, DataFrame, dict]:
+        """Compute submissions with their surveys once: all, the unresolved ones, and figures."""
+        enriched = enrichment.attach_surveys(located, surveys)
+        flagged = enriched.selectExpr("*", f"{IS_UNRESOLVED} AS unresolved")
+        staged, measured = stage(flagged, "unresolved", **figures)
+        unresolved = enrichment.unresolved_of(staged.where("unresolved"), "server_created_at")
+        return staged, unresolved, measured
+
+    @staging_scope()
     def load_submissions(self, span: Span | None = None) -> Mapping:
-        """Insert the span's submissions that are not stored yet, and export the unresolved ones.
+        """Export the span's unresolved submissions, and insert those that are not stored yet.
 
-        Returns how many there were, how they were matched, and how many have no survey.
+        The insert is committed last, so after an error the table is as it was. Returns how many
+        submissions there were, how they were matched, and how many have no survey.
         """
-        warehouse = self.warehouse
-        surveys = self.flow.inputs["surveys"]
-        enriched, figures = settle(
-            enrichment.attach_surveys(self.flow.located_submissions(span), surveys),
+        warehouse, surveys = self.warehouse, self.flow.inputs["surveys"]
+        enriched, unresolved, figures = self.stage_submissions(
+            self.flow.located_submissions(span),
+            surveys,
             submission_rows="count(*)",
             **MATCH_COUNTS,
             orphan_rows="count_if(NOT survey_matched)",
         )
         orphans = enriched.where("NOT survey_matched").select("survey_id").dropna()
-        unresolved = enrichment.unresolved_of(enriched, "server_created_at")
-        lowest_orphans, _, _ = together(
+        lowest_orphans, _, insert = together(
             warehouse.spark,
             partial(orphans.orderBy("survey_id").take, ORPHANS_SHOWN),
             partial(warehouse.unresolved_submissions.replace, unresolved, span),
-            partial(insert_missing, warehouse.submissions, enriched, span),
+            partial(prepare_missing, warehouse.submissions, enriched, span),
         )
+        warehouse.submissions.commit(insert)
         figures["orphan_survey_ids"] = [row.survey_id for row in lowest_orphans]
         if figures["orphan_rows"]:
             log.warning("%(orphan_rows)d submissions lack a survey: %(orphan_survey_ids)s", figures)
         log.info("Loaded the submissions of %s: %s", span or "all time", figures)
         return figures
 
+    def reload_late_windows(self, span: Span | None = None) -> Mapping:
+        """Load those parts of the span again whose window has requests that were answered after it.
+
+        Returns how many such requests there are, and the ranges that were replaced.
+        """
+        flow, calendar = self.flow, self.warehouse.calendar
+        late = late_windows(flow.requests(span), flow.inputs["response_logs"], calendar)
+        found = late.selectExpr("unix_micros(window_start)", "late_requests").collect()
+        starts = (from_micros(start) for start, _ in found)
+        ranges = merge_spans(Span(start, start + calendar.window_length) for start in starts)
+        if span:
+            ranges = [Span(max(part.start, span.start), min(part.end, span.end)) for part in ranges]
+        for part in ranges:
+            self.load_logs([part])
+        return {"late_requests": sum(count for _, count in found), "ranges": list(map(str, ranges))}
+
     def refresh_reports(self, span: Span | None = None) -> Published:
         """Recompute from all their stored rows, and republish, the months that the span touches."""
+        months = [self.warehouse.calendar.whole_months(span)] if span else []
+        return publish_reports(self.warehouse.reports, self._report(*months), months)
+
+    def refresh_changed_reports(self, span: Span | None = None) -> Published:
+        """As ``refresh_reports``, but a month that comes out as published keeps its edition."""
+        reports, calendar = self.warehouse.reports, self.warehouse.calendar
+        months = span and calendar.whole_months(span)
+        fresh, _ = settle(conform(self._report(months), schemas.REPORT))
+        changed = count_changes(reports.read(months), fresh).select("month").distinct().collect()
+        if not changed:
+            return {}
+        sheets = ["month", "report", "level"]
+        ordered = fresh.repartition(*sheets).sortWithinPartitions(*sheets, "position")
+        stale = [calendar.month_span(row.month) for row in changed]
+        return publish_reports(reports, ordered, stale)
+
+    def _report(self, months: Span | None = None) -> DataFrame:
         warehouse = self.warehouse
-        months = [warehouse.calendar.whole_months(span)] if span else []
-        report = monthly_report(
-            warehouse.hits.read(*months),
-            warehouse.submissions.read(*months),
-            self.flow.inputs["report_segments"],
-            warehouse.calendar,
+        tables = together(
+            warehouse.spark,
+            partial(warehouse.hits.read, months),
+            partial(warehouse.submissions.read, months),
+            lambda: self.flow.inputs["report_segments"],
         )
-        return publish_reports(warehouse.reports, report, months)
+        return monthly_report(*tables, warehouse.calendar)
 
     def expire_reports(self, job_name: str) -> None:
         """Withdraw each month whose successor the job has loaded to its end and published."""
@@ -130,10 +193,11 @@ class Stages:
         )
         withdraw_reports(warehouse.reports, [row.month for row in expired.collect()])
 
+    @staging_scope()
     def reenrich_hits(self, span: Span | None = None) -> Mapping:
         """Correct the stored hits against today's map. Returns how many there are and changed."""
         hits = self.warehouse.hits
-        corrected, figures = settle(
+        corrected, figures = stage(
             enrichment.reenrich_hits(hits.read(span), self.flow.atlas),
             hit_rows="count(*)",
             changed_rows="count_if(changed)",

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pingrid import schemas
-from pingrid.execution import scratch_folder, settle, spread, together
+from pingrid.execution import scratch_folder, spread, stage, together
 from pingrid.functions.time import Span, from_micros, instant
 from pingrid.operators import enrichment
 from pingrid.operators.classification import DISPOSITIONS
@@ -126,7 +126,7 @@ def write_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of the dropped log rows by reason and load window, with the last window rewritten."""
     stages = scratch_jobs(spark, data_dir).stages()
     quarantine = stages.warehouse.rejects
-    rejects, seen = settle(
+    rejects, seen = stage(
         enrichment.rejects_of(stages.flow.classified(), CALENDAR),
         latest="coalesce(max(unix_micros(window_start)), 0)",
     )

@@ -1,5 +1,6 @@
 """Recovery drills: rehearse a crash and a failure on scratch tables, and show what is left."""
 
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from dataclasses import replace
 
@@ -7,31 +8,87 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pingrid.execution import scratch_folder
+from pingrid.functions.time import Span
 from pingrid.operators.classification import DISPOSITIONS
-from pingrid.operators.windows import RUNNING, SUCCESS, WINDOW_KEY
-from pingrid.plans import Jobs
+from pingrid.operators.enrichment import reenrich_hits
+from pingrid.operators.windows import WINDOW_KEY
+from pingrid.plans import Jobs, Stages
 from pingrid.queries.context import AS_OF, row_count, scratch_jobs
 from pingrid.sinks import Warehouse
 from pingrid.sources import Source
 
+# Default arguments: the views of the drill, and the ranges it corrects, empties and abandons.
+DRILL_VIEWS = {"hits": "pingrid_drill_hits", "submissions": "pingrid_drill_submissions"}
+DRILL_RANGES = (
+    Span.parse("2026-08-31T00:00+05:30", "2026-09-30T00:00+05:30"),
+    Span.parse("2026-09-30T00:00+05:30", "2026-10-03T00:00+05:30"),
+    Span.parse("2026-10-03T00:00+05:30", "2026-10-06T00:00+05:30"),
+)
+
+
+class _Killed(BaseException):
+    """Stands for the end of the process, so no handler of the job gets to record it."""
+
+
+class _LogsOnly(Stages):
+    """The stages of a deployment that has neither submissions nor reports."""
+
+    def load_submissions(self, span: Span | None = None) -> Mapping:
+        return {}
+
+    def refresh_reports(self, span: Span | None = None) -> dict:
+        return {}
+
+
+class _KilledAfterLogs(_LogsOnly):
+    def load_logs(self, windows: Sequence[Span] = ()) -> Mapping:
+        super().load_logs(windows)
+        raise _Killed
+
 
 def resume_interrupted_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hit table after a load stopped between storing hits and recording that, and restarted.
+    """The hit table after the job died between storing hits and recording that, and was restarted.
 
     The restart shares nothing with the first attempt but the warehouse. It finds the window still
     running and loads it again, which replaces the hits of the first attempt.
     """
-    stopped = scratch_jobs(spark, data_dir, "run_ledger")
-    job_name = stopped.settings.job_name
-    window = stopped.next_window(AS_OF)
-    stopped.warehouse.ledger.record(job_name, RUNNING, [window])
-    stopped.stages().load_logs([window.span])
-
-    restarted = Jobs(spark, stopped.settings)
-    window = restarted.next_window(AS_OF)
-    (last_id,) = restarted.stages().load_logs([window.span])["last_ids"]
-    restarted.warehouse.ledger.record(job_name, SUCCESS, [window.advanced_to(last_id)])
-    return restarted.warehouse.hits.read()
+    jobs = scratch_jobs(spark, data_dir, "run_ledger")
+    window_end = jobs.next_window(AS_OF).span.end
+    with suppress(_Killed):
+        Jobs(spark, jobs.settings, stages=_KilledAfterLogs).run_next_window(window_end)
+    Jobs(spark, jobs.settings, stages=_LogsOnly).run_next_window(window_end)
+    return jobs.warehouse.hits.read()
+
+
+def publish_current_tables(
+    spark: SparkSession,
+    data_dir: str,
+    views: Mapping[str, str] = DRILL_VIEWS,
+    ranges: Sequence[Span] = DRILL_RANGES,
+) -> DataFrame:
+    """What plain SQL reads of hits and submissions after two changes and one that broke off.
+
+    The hits of the first range are corrected and those of the second withdrawn. The correction of
+    the third is written but never committed.
+    """
+    settings = replace(scratch_jobs(spark, data_dir).settings, publish=views)
+    stages = Jobs(spark, settings).stages()
+    stages.import_history(["stored_hits", "stored_submissions"])
+    hits, (corrected, emptied, abandoned) = stages.warehouse.hits, ranges
+    stages.reenrich_hits(corrected)
+    hits.replace(hits.read(emptied).where("false"), emptied)
+    hits.prepare(reenrich_hits(hits.read(abandoned), stages.flow.atlas), abandoned, replaces=True)
+    return spark.sql(
+        f"""
+        SELECT 'hits' AS source, string(NULL) AS name, string(bunit_id) AS bunit_id, tenant_id,
+               api_type, api_version, latitude, longitude, state, district, pincode, address,
+               created_at AS event_time
+        FROM {views["hits"]}
+        UNION ALL
+        SELECT 'submissions', name, bunit_id, NULL, NULL, NULL, latitude, longitude, state,
+               district, pincode, NULL, server_created_at
+        FROM {views["submissions"]}"""
+    )
 
 
 def _state_after(attempt: int, warehouse: Warehouse) -> DataFrame:

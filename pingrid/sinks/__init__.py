@@ -1,6 +1,6 @@
 """The tables that the jobs write. A write is seen whole or not at all, and deletes nothing."""
 
-from pingrid.sinks.table import Layout, Table
+from pingrid.sinks.table import Batch, Layout, Table
 from pingrid.sinks.warehouse import Warehouse
 
-__all__ = ["Layout", "Table", "Warehouse"]
+__all__ = ["Batch", "Layout", "Table", "Warehouse"]

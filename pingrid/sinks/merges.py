@@ -8,13 +8,15 @@ from pingrid.execution import scratch_folder
 from pingrid.frames import blank_to_null, conform
 from pingrid.functions.time import Span
 from pingrid.operators.merging import as_changes, changed_rows, fold_changes, missing_rows
+from pingrid.operators.narrowing import narrow_to_keys
 from pingrid.schemas import Schema, ddl
-from pingrid.sinks.table import LOSSLESS_CSV, Layout, Table
+from pingrid.sinks.table import LOSSLESS_CSV, Layout, Load, Table
 
 
-def insert_missing(table: Table, rows: DataFrame, span: Span | None = None) -> None:
-    """Insert what the table lacks of the rows. Only the stored rows of their span are compared."""
-    table.append(missing_rows(conform(rows, table.layout.schema), table.read(span)), span=span)
+def prepare_missing(table: Table, rows: DataFrame, span: Span | None = None) -> Load:
+    """A load, yet to be committed, of what the table lacks of the rows within their span."""
+    missing = missing_rows(conform(rows, table.layout.schema), table.read(span))
+    return table.prepare(missing, span, replaces=False)
 
 
 def stage_hits(hits: DataFrame, schema: Schema, folder: str) -> None:
@@ -40,8 +42,9 @@ def bulk_load_hits(table: Table, hits: DataFrame, batch: str) -> None:
 class KeyedTable:
     """One row per key, kept current by timed inserts and partial updates.
 
-    A merge writes only the keys that it changes, so its cost follows the batch and not the table.
-    Reading folds the versions of a key; ``compact`` stores that result as the only version.
+    A merge scans the stored keys, reads values only from the files that hold its own, and writes
+    only the keys that it changes. Reading folds the versions of a key; ``compact`` stores that
+    result as the only version.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Schema, values: Schema) -> None:
@@ -54,7 +57,8 @@ class KeyedTable:
     def merge(self, rows: DataFrame, time: str) -> None:
         """Apply a batch. A null value means unchanged, and an older change never beats a newer."""
         changes = as_changes(rows.select(*self._keys, *self._values, time), self._keys, time)
-        self.table.append(changed_rows(changes, self.table.read(), self._keys, self._values))
+        stored = narrow_to_keys(self.table.read(), changes, self._keys, "updated_at")
+        self.table.append(changed_rows(changes, stored, self._keys, self._values))
 
     def read(self) -> DataFrame:
         """Keys and values, with the times of each key's first and latest change."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pingrid.files import Folder
 from pingrid.frames import literal_rows
 from pingrid.functions.time import Span
-from pingrid.sinks.table import Table
+from pingrid.sinks.table import Batch, Table
 
 log = logging.getLogger(__name__)
 
@@ -18,9 +18,11 @@ log = logging.getLogger(__name__)
 Published = dict[str, dict[str, str]]
 
 
-def publish_reports(table: Table, report: DataFrame, months: Sequence[Span] = ()) -> Published:
+def publish_reports(
+    table: Table, report: DataFrame, months: Sequence[Span] = (), batch: Batch | None = None
+) -> Published:
     """Replace the given months, or all, in one step. A month without rows becomes empty."""
-    edition = table.folder_of(table.replace(report, *months))
+    edition = table.folder_of(table.replace(report, *months, name=batch))
     published: Published = {}
     for folder in Folder(table.spark, edition).names("month=*/report=*"):
         month, name = (unquote(part.partition("=")[2]) for part in folder.split("/"))

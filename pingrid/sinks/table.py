@@ -5,25 +5,27 @@ retried doubles them. So Spark writes each load to a new folder, and only then i
 it added::
 
     hits/load=00000007-1f3a9c2e/month=2026-10-01/part-....parquet
-    hits/_loads/00000007-1f3a9c2e.json
+    hits/_loads/00000007.json
 
 Readers go by the records. A load that replaces a time range hides the earlier rows of that range
-and leaves their files alone. Each table should have one writer at a time.
+and leaves their files alone. Every tenth record lists all loads that still matter, so nobody reads
+further back. Each table should have one writer at a time.
 """
 
-import hashlib
 import json
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cached_property, reduce
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingrid.files import Folder
 from pingrid.frames import conform, literal_rows
+from pingrid.functions.text import literal
 from pingrid.functions.time import MICROSECOND, Calendar, Span, instant, merge_spans
 from pingrid.schemas import Schema, ddl
 
@@ -41,6 +43,8 @@ LOSSLESS_CSV = {
     "mode": "FAILFAST",
 }
 
+MANIFEST_EVERY = 10
+
 
 def file_options(format: str) -> Mapping[str, str]:
     """The options for Spark's reader and writer of a format."""
@@ -64,103 +68,203 @@ class Layout:
     sparse: bool = False
 
 
+class Batch(NamedTuple):
+    """The name of a load from a stream. Batches come in order, so only the last is remembered."""
+
+    stream: str
+    number: int
+
+
 @dataclass(frozen=True)
 class Load:
     """The record of one write. Its rows lie within ``spans``, or anywhere if there are none."""
 
     id: str
-    name: str | None
     spans: Sequence[Span]
     replaces: bool
     schema: Schema
     format: str
     zone: str
+    note: Any = None
+
+    @property
+    def number(self) -> int:
+        """The version of the table that this load made."""
+        return int(self.id.partition("-")[0])
 
-    def to_json(self) -> str:
+    def to_record(self) -> dict:
         """The record as it is stored."""
         spans = [[span.start.isoformat(), span.end.isoformat()] for span in self.spans]
-        return json.dumps(vars(self) | {"spans": spans})
+        return vars(self) | {"spans": spans}
 
     @classmethod
-    def from_json(cls, text: str) -> "Load":
+    def from_record(cls, record: dict) -> "Load":
         """A stored record."""
-        record = json.loads(text)
         return cls(**record | {"spans": [Span.parse(*bounds) for bounds in record["spans"]]})
 
 
-def _ending(name: str | None) -> str:
-    """How a record's file name ends, so that a named load is found without reading any record."""
-    return f".{hashlib.sha256(name.encode()).hexdigest()[:32]}.json" if name else ".json"
+@dataclass(frozen=True)
+class _Manifest:
+    """A table after ``version`` loads: those that matter, newest first, and the names ``done``."""
+
+    version: int = 0
+    loads: Sequence[Load] = ()
+    done: Mapping[str, int] = field(default_factory=dict)
+
+
+def _as_batch(name: str | Batch) -> Batch:
+    return name if isinstance(name, Batch) else Batch(name, 0)
+
+
+def _record_name(number: int) -> str:
+    return f"{number:08d}.json"
+
+
+def _last_record(records: Folder, known: int) -> int:
+    """Records are numbered without gaps, so doubling and halving finds the last with no listing."""
+    step = 1
+    while records.has(_record_name(known + step)):
+        known, step = known + step, step * 2
+    while step := step // 2:
+        known += step * records.has(_record_name(known + step))
+    return known
 
 
 class Table:
-    """A table in a folder. Until its first load it reads as empty."""
+    """A table in a folder. Until its first load it reads as empty.
+
+    If it has a ``view``, every write renews a view of that name in the catalog, through which plain
+    SQL reads the current rows.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, layout: Layout, calendar: Calendar = Calendar()
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout,
+        calendar: Calendar = Calendar(),
+        view: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.layout = layout
         self.calendar = calendar
-        self._known: dict[str, Load] = {}
+        self.view = view
+        self._known = _Manifest()
 
-    def read(self, span: Span | None = None, *, with_load: bool = False) -> DataFrame:
-        """The current rows, optionally only those of a span and with the ``load`` of each.
+    @property
+    def version(self) -> int:
+        """How many loads have been completed."""
+        return self._manifest().version
+
+    def read(
+        self, span: Span | None = None, *, with_load: bool = False, after: int = 0
+    ) -> DataFrame:
+        """The current rows, optionally only those of a span or of the loads ``after`` a version.
 
         A column that was added after a load is null in that load's rows.
         """
         if span and not self.layout.time:
             raise ValueError(f"{self.path} has no event time to select a range by")
         schema = {**self.layout.schema, **({"load": "string"} if with_load else {})}
-        alike = defaultdict(list)
-        for load, hidden in self._visible_loads(span):
-            alike[hidden, load.format, *load.schema].append(load)
-        scans = [self._scan(loads, span, hidden) for (hidden, *_), loads in alike.items()]
+        scans = [self._scan(loads, span, hidden) for loads, hidden in self._alike(span, after)]
         if not scans:
             return literal_rows(self.spark, [], schema)
         return reduce(DataFrame.union, (scan.selectExpr(*schema) for scan in scans))
 
-    def append(self, rows: DataFrame, *, name: str | None = None, span: Span | None = None) -> None:
+    def append(
+        self, rows: DataFrame, *, name: str | Batch | None = None, span: Span | None = None
+    ) -> None:
         """Add rows, unless a load of that ``name`` is there. Give their ``span`` if it is known."""
-        if not (name and self.has(name)):
-            self._write(rows, name, [span] if span else [], replaces=False)
-
-    def replace(self, rows: DataFrame, *spans: Span | None, name: str | None = None) -> Load:
+        if name and self.has(name):
+            self._renew_view()
+        else:
+            self.commit(self.prepare(rows, span, replaces=False), name)
+
+    def replace(
+        self,
+        rows: DataFrame,
+        *spans: Span | None,
+        name: str | Batch | None = None,
+        note: Any = None,
+    ) -> Load:
         """Make these, even if there are none, the rows of the spans or else of the whole table."""
-        return self._write(rows, name, merge_spans(filter(None, spans)), replaces=True)
+        load = self.prepare(rows, *spans, replaces=True, note=note)
+        self.commit(load, name)
+        return load
+
+    def prepare(
+        self, rows: DataFrame, *spans: Span | None, replaces: bool, note: Any = None
+    ) -> Load:
+        """Write the files of the next load. No reader sees them until it is committed."""
+        layout, spans = self.layout, merge_spans(filter(None, spans))
+        load_id = f"{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        written_as = dict(layout.schema), layout.format, self.calendar.zone
+        load = Load(load_id, spans, replaces, *written_as, note)
+        rows = conform(rows, layout.schema)
+        if spans:
+            rows = rows.where(self._within(spans))
+        folders = {"month": self.calendar.month(layout.time)} if layout.time else {}
+        folders |= layout.folders
+        rows = rows.withColumns({column: F.expr(sql) for column, sql in folders.items()})
+        if layout.sparse:
+            rows = rows.hint("rebalance", *folders)
+        writer = rows.write.format(layout.format).options(**file_options(layout.format))
+        writer.partitionBy(*folders).save(self.folder_of(load))
+        return load
+
+    def commit(self, load: Load, name: str | Batch | None = None) -> None:
+        """Make a prepared load part of the table; an error if another got in since."""
+        loads, done = [load], dict([_as_batch(name)] if name else [])
+        if load.number % MANIFEST_EVERY == 0:
+            loads, done = [load, *self.loads()[::-1]], {**self._manifest().done, **done}
+        record = {"loads": [load.to_record() for load in loads], "done": done}
+        self._records.publish(_record_name(load.number), json.dumps(record))
+        self._renew_view()
 
     def compact(self, span: Span | None = None) -> None:
         """Rewrite the current rows as one load of large files, as after many small batches."""
         self.replace(self.read(span).hint("rebalance"), span)
 
-    def has(self, name: str) -> bool:
+    def has(self, name: str | Batch) -> bool:
         """Whether a load of that name was completed."""
-        return bool(self._records().names(f"*{_ending(name)}"))
+        stream, number = _as_batch(name)
+        return self._manifest().done.get(stream, -1) >= number
 
-    def loads(self) -> list[Load]:
-        """The completed loads, oldest first."""
-        return list(self._newest_first())[::-1]
+    def loads(self, span: Span | None = None) -> list[Load]:
+        """The loads that decide the current rows, or those of a span, oldest first."""
+        return [load for load, _ in self._visible_loads(span)][::-1]
 
     def folder_of(self, load: Load) -> str:
         """Where a load's files are."""
         return f"{self.path}/load={load.id}"
 
     def superseded_folders(self) -> list[str]:
-        """The folders that readers no longer need, for the storage's own clean-up to expire."""
-        visible = {load.id for load, _ in self._visible_loads(None)}
-        return [self.folder_of(load) for load in self.loads() if load.id not in visible]
+        """The folders of replaced and failed loads, for the storage's own clean-up to expire."""
+        under_way = f"load={self.version + 1:08d}"
+        names = Folder(self.spark, self.path).names("load=*")
+        earlier = {f"{self.path}/{name}" for name in names if name < under_way}
+        return sorted(earlier - set(map(self.folder_of, self.loads())))
 
+    @cached_property
     def _records(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_loads")
 
-    def _newest_first(self) -> Iterator[Load]:
-        """Records are read once, and only as far back as needed."""
-        records = self._records()
-        for name in reversed(records.names("*.json")):
-            if name not in self._known:
-                self._known[name] = self._compatible(Load.from_json(records.read(name)))
-            yield self._known[name]
+    def _manifest(self) -> _Manifest:
+        """Catch up with the records, going back no further than the last complete list."""
+        known, loads, done = self._known, [], {}
+        version = _last_record(self._records, known.version)
+        if not version and self._records.names("*.json"):
+            raise ValueError(f"{self.path} has records, but not {_record_name(1)}")
+        for number in range(version, known.version, -1):
+            record = json.loads(self._records.read(_record_name(number)))
+            loads += (self._compatible(Load.from_record(load)) for load in record["loads"])
+            done = record["done"] | done
+            if number % MANIFEST_EVERY == 0:
+                known = _Manifest()
+                break
+        self._known = _Manifest(version, [*loads, *known.loads], {**known.done, **done})
+        return self._known
 
     def _compatible(self, load: Load) -> Load:
         if lost := load.schema.items() - self.layout.schema.items():
@@ -172,7 +276,7 @@ class Table:
     def _visible_loads(self, wanted: Span | None) -> Iterator[tuple[Load, tuple[Span, ...]]]:
         """The loads that may hold current rows, each with the spans that later loads hide."""
         replaced: list[Span] = []
-        for load in self._newest_first():
+        for load in self._manifest().loads:
             remaining = [
                 span
                 for span in load.spans
@@ -188,6 +292,14 @@ class Table:
             if load.replaces:
                 replaced = merge_spans([*replaced, *load.spans])
 
+    def _alike(self, span: Span | None, after: int = 0) -> list[tuple[list[Load], Sequence[Span]]]:
+        """The visible loads in groups that one scan can read, each with its hidden spans."""
+        groups = defaultdict(list)
+        for load, hidden in self._visible_loads(span):
+            if load.number > after:
+                groups[hidden, load.format, *load.schema].append(load)
+        return [(loads, hidden) for (hidden, *_), loads in groups.items()]
+
     def _scan(self, loads: list[Load], wanted: Span | None, hidden: Sequence[Span]) -> DataFrame:
         """One scan over loads that were written alike."""
         layout, format, folders = self.layout, loads[0].format, list(map(self.folder_of, loads))
@@ -207,21 +319,23 @@ class Table:
     def _within(self, spans: Sequence[Span]) -> str:
         return "(" + " OR ".join(span.holds(self.layout.time) for span in spans) + ")"
 
-    def _write(self, rows: DataFrame, name: str | None, spans: list[Span], replaces: bool) -> Load:
-        layout = self.layout
-        number = next((int(last.id.partition("-")[0]) for last in self._newest_first()), 0) + 1
-        load_id = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        written_as = dict(layout.schema), layout.format, self.calendar.zone
-        load = Load(load_id, name, spans, replaces, *written_as)
-        rows = conform(rows, layout.schema)
-        if spans:
-            rows = rows.where(self._within(spans))
-        folders = {"month": self.calendar.month(layout.time)} if layout.time else {}
-        folders |= layout.folders
-        rows = rows.withColumns({column: F.expr(sql) for column, sql in folders.items()})
-        if layout.sparse:
-            rows = rows.hint("rebalance", *folders)
-        writer = rows.write.format(layout.format).options(**file_options(layout.format))
-        writer.partitionBy(*folders).save(self.folder_of(load))
-        self._records().publish(load.id + _ending(name), load.to_json())
-        return load
+    def _renew_view(self) -> None:
+        """Point the view at the current loads. A catalog replaces a view in one step."""
+        if not self.view:
+            return
+
+        def columns(stored: Schema) -> str:
+            return ", ".join(
+                f"CAST({name if name in stored else 'NULL'} AS {kind}) AS {name}"
+                for name, kind in self.layout.schema.items()
+            )
+
+        root, selects = Folder(self.spark, self.path).address, [f"SELECT {columns({})} WHERE false"]
+        for loads, hidden in self._alike(None):
+            folders = f"{root}/load={{{','.join(load.id for load in loads)}}}"
+            if Folder(self.spark, f"{folders}/{{month=,part-}}*").exists():
+                files = f"parquet.`{folders}` WITH ('basePath' = {literal(root)})"
+                shown = f"{self._within(hidden)} IS NOT TRUE" if hidden else "true"
+                stored = f"SELECT {columns(loads[0].schema)} FROM {files}"
+                selects.append(f"SELECT * FROM ({stored}) WHERE {shown}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {' UNION ALL '.join(selects)}")

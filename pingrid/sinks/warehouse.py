@@ -1,5 +1,7 @@
 """The output tables of one deployment."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 from pingrid import schemas
@@ -10,7 +12,10 @@ from pingrid.sinks.table import Layout, Table, file_options
 
 
 class Warehouse:
-    """All output tables, each in a folder of its name under ``root``."""
+    """All output tables, each in a folder of its name under ``root``.
+
+    ``views`` gives ``hits`` and ``submissions`` the names under which plain SQL reads them.
+    """
 
     def __init__(
         self,
@@ -18,11 +23,13 @@ class Warehouse:
         root: str,
         calendar: Calendar = Calendar(),
         report_format: str = "parquet",
+        views: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.calendar = calendar
         self.tables: dict[str, Table] = {}
+        self._views = views or {}
 
         rejects = Layout(
             schemas.REJECTS,
@@ -46,7 +53,8 @@ class Warehouse:
 
     def table(self, name: str, layout: Layout) -> Table:
         """Open the table of that name, which need not exist yet."""
-        self.tables[name] = Table(self.spark, f"{self.root}/{name}", layout, self.calendar)
+        path, view = f"{self.root}/{name}", self._views.get(name)
+        self.tables[name] = Table(self.spark, path, layout, self.calendar, view)
         return self.tables[name]
 
     def dump(

@@ -1,14 +1,14 @@
 """Starting a stream whose batches are handled as ordinary DataFrames."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pingrid.execution import settle
+from pingrid.execution import stage, staging_scope
 from pingrid.functions.time import Span, from_micros
-from pingrid.sinks import Warehouse
+from pingrid.sinks import Batch, Warehouse
 
 
 @dataclass(frozen=True)
@@ -23,9 +23,8 @@ def start_stream(
     stream: DataFrame,
     name: str,
     warehouse: Warehouse,
-    handle: Callable[[DataFrame, str], None],
+    handle: Callable[[DataFrame, Batch], None],
     pace: Pace,
-    mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle`` with each batch and a name for it that is the same when it is replayed.
 
@@ -34,22 +33,31 @@ def start_stream(
 
     def handle_named(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"batch {number} of {name} {query_id}")
+        with staging_scope():
+            handle(batch, Batch(f"{name} {query_id}", number))
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+        stream.writeStream.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
         .trigger(**trigger)
         .foreachBatch(handle_named)
         .start()
     )
 
 
-def settle_timed(rows: DataFrame, time: str) -> tuple[DataFrame, Span | None]:
-    """Compute the rows once and find the span of their times, which is None if there are none."""
-    micros = f"unix_micros({time})"
-    settled, seen = settle(rows, first=f"min({micros})", last=f"max({micros})")
-    if seen["first"] is None:
-        return settled, None
-    return settled, Span(from_micros(seen["first"]), from_micros(seen["last"] + 1))
+def time_bounds(time: str) -> dict[str, str]:
+    """The aggregates from which ``span_of`` makes the span of a time column."""
+    return {"first": f"min(unix_micros({time}))", "last": f"max(unix_micros({time}))"}
+
+
+def span_of(bounds: Mapping) -> Span | None:
+    """The span that holds all the times, or None if there were none."""
+    if bounds["first"] is None:
+        return None
+    return Span(from_micros(bounds["first"]), from_micros(bounds["last"] + 1))
+
+
+def stage_timed(rows: DataFrame, time: str) -> tuple[DataFrame, Span | None]:
+    """Compute the rows once and find the span of their times."""
+    staged, bounds = stage(rows, **time_bounds(time))
+    return staged, span_of(bounds)

@@ -1,25 +1,36 @@
-"""Enriching requests and submissions as they arrive.
+"""Enriching requests, searches and submissions as they arrive, and reporting them.
 
 The map is prepared when a stream starts. Responses and surveys are read anew for each batch.
 """
 
-from functools import partial
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pingrid import schemas
-from pingrid.execution import spread, together
+from pingrid.execution import spread, stage, together
 from pingrid.frames import tally
 from pingrid.operators import activity, enrichment
-from pingrid.operators.classification import DISPOSITIONS, DISPOSITION_COUNTS, classify_requests
+from pingrid.operators.classification import (
+    DISPOSITIONS,
+    DISPOSITION_COUNTS,
+    IS_KEPT,
+    classify_requests,
+    classify_sessions,
+)
 from pingrid.operators.extraction import text_points
 from pingrid.operators.merging import missing_rows
 from pingrid.operators.windows import assign_windows
 from pingrid.plans import Stages
-from pingrid.sinks import Layout, Table, Warehouse
+from pingrid.sinks import Batch, Layout, Table, Warehouse
 from pingrid.sources import Inputs
-from pingrid.streaming.batches import Pace, settle_timed, start_stream
+from pingrid.streaming.batches import Pace, span_of, start_stream, time_bounds
+from pingrid.streaming.reports import republish
+
+_FEEDS = ("request_logs", "session_activities", "submissions")
+_HOLDS_NULL = " OR ".join(f"{name} IS NULL" for name in schemas.LOCATED_SUBMISSIONS)
 
 _WINDOW = ["window_start", "window_end"]
 WINDOW_TOTALS = dict.fromkeys(_WINDOW, "timestamp") | dict.fromkeys(
@@ -32,47 +43,99 @@ def _classify(batch: DataFrame, inputs: Inputs) -> DataFrame:
     return classify_requests(requests, inputs.latest("response_logs"), incremental=True)
 
 
+def _store_activity(stages: Stages, classified: DataFrame, name: Batch) -> list[date]:
+    """Append hits, rejects and unresolved rows. Returns the months of the hits."""
+    month = stages.warehouse.calendar.month("created_at")
+    outputs, seen = stages.stage_activity(
+        enrichment.enrich_activity(classified, stages.flow.atlas),
+        **time_bounds("created_at"),
+        months=f"collect_set(IF({IS_KEPT}, {month}, NULL))",
+    )
+    if span := span_of(seen):
+        writes = (partial(table.append, outputs[table], name=name, span=span) for table in outputs)
+        together(stages.warehouse.spark, *writes)
+    return seen["months"]
+
+
+def _store_submissions(stages: Stages, batch: DataFrame, name: Batch) -> list[date]:
+    """Merge submissions as if all so far had come in one run. Returns their months.
+
+    Rows with a null count as often as they have arrived, so those are remembered between batches.
+    """
+    flow, warehouse, time = stages.flow, stages.warehouse, "server_created_at"
+    points = text_points(spread(batch.where(f"{time} IS NOT NULL")))
+    enriched, unresolved, seen = stages.stage_submissions(
+        enrichment.locate_submissions(points, flow.atlas, flow.fallback_m),
+        flow.inputs.latest("surveys"),
+        **time_bounds(time),
+        months=f"collect_set({warehouse.calendar.month(time)})",
+    )
+    if span := span_of(seen):
+        table, arrived = warehouse.submissions, enriched.select(*schemas.LOCATED_SUBMISSIONS)
+        incomplete = warehouse.table("incomplete_arrivals", table.layout)
+        new = missing_rows(arrived.union(incomplete.read(span)), table.read(span))
+        together(
+            warehouse.spark,
+            partial(table.append, new, name=name, span=span),
+            partial(warehouse.unresolved_submissions.append, unresolved, name=name, span=span),
+        )
+        # Only now, or a replay of the batch would count its rows twice.
+        incomplete.append(arrived.where(_HOLDS_NULL), name=name, span=span)
+    return seen["months"]
+
+
 def stream_hits(stages: Stages, pace: Pace = Pace()) -> StreamingQuery:
     """Append the hits, rejects and unresolved rows of arriving requests."""
-    inputs, atlas = stages.flow.inputs, stages.flow.atlas
+    inputs = stages.flow.inputs
 
-    def load(batch: DataFrame, name: str) -> None:
-        enriched = enrichment.enrich_activity(_classify(batch, inputs), atlas)
-        enriched, span = settle_timed(enriched, "created_at")
-        if span:
-            outputs = stages.activity_outputs(enriched).items()
-            writes = (partial(table.append, rows, name=name, span=span) for table, rows in outputs)
-            together(inputs.spark, *writes)
+    def load(batch: DataFrame, name: Batch) -> None:
+        classified, _ = together(
+            inputs.spark, partial(_classify, batch, inputs), lambda: stages.flow.atlas
+        )
+        _store_activity(stages, classified, name)
 
     requests = inputs.stream("request_logs", pace.files_per_batch)
     return start_stream(requests, "hits", stages.warehouse, load, pace)
 
 
 def stream_submissions(stages: Stages, pace: Pace = Pace()) -> StreamingQuery:
-    """Insert arriving submissions, except complete ones that the table already holds.
+    """Insert the arriving submissions that the table does not hold yet."""
+    submissions = stages.flow.inputs.stream("submissions", pace.files_per_batch)
+    load = partial(_store_submissions, stages)
+    return start_stream(submissions, "submissions", stages.warehouse, load, pace)
+
+
+def stream_to_reports(stages: Stages, pace: Pace = Pace()) -> StreamingQuery:
+    """The whole job as one stream: store what arrives, and republish the months that it touches.
 
-    A stream sees each submission once, so a row with a null is a new event even if it looks like a
-    stored one. Only stored rows without nulls are therefore compared.
+    The three feeds share each batch, so every table has one writer.
     """
-    flow, warehouse, atlas = stages.flow, stages.warehouse, stages.flow.atlas
-
-    def load(batch: DataFrame, name: str) -> None:
-        points = text_points(spread(batch.where("server_created_at IS NOT NULL")))
-        located = enrichment.locate_submissions(points, atlas, flow.fallback_m)
-        enriched = enrichment.attach_surveys(located, flow.inputs.latest("surveys"))
-        enriched, span = settle_timed(enriched, "server_created_at")
-        if span:
-            stored = warehouse.submissions.read(span).dropna()
-            new = missing_rows(enriched.select(*schemas.LOCATED_SUBMISSIONS), stored)
-            unresolved = enrichment.unresolved_of(enriched, "server_created_at")
-            together(
-                warehouse.spark,
-                partial(warehouse.submissions.append, new, name=name, span=span),
-                partial(warehouse.unresolved_submissions.append, unresolved, name=name, span=span),
-            )
-
-    submissions = flow.inputs.stream("submissions", pace.files_per_batch)
-    return start_stream(submissions, "submissions", warehouse, load, pace)
+    inputs = stages.flow.inputs
+
+    def load(batch: DataFrame, name: Batch) -> None:
+        arrived, _ = stage(batch, "feed")
+        requests, searches, submissions = (
+            arrived.where(f"feed = '{feed}'").select(f"{feed}.*") for feed in _FEEDS
+        )
+
+        def store_logs() -> list[date]:
+            sessions = classify_sessions(activity.scan_sessions(searches, inputs["api_types"]))
+            classified = activity.union_activity(_classify(requests, inputs), sessions)
+            return _store_activity(stages, classified, name)
+
+        of_hits, of_submissions = together(
+            inputs.spark, store_logs, partial(_store_submissions, stages, submissions, name)
+        )
+        republish(stages, {*of_hits, *of_submissions}, name)
+
+    feeds = (
+        inputs.stream(feed, pace.files_per_batch).selectExpr(
+            f"struct(*) AS {feed}", f"'{feed}' AS feed"
+        )
+        for feed in _FEEDS
+    )
+    arrivals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds)
+    return start_stream(arrivals, "all", stages.warehouse, load, pace)
 
 
 def window_totals(warehouse: Warehouse) -> Table:
@@ -85,7 +148,7 @@ def stream_window_totals(stages: Stages, pace: Pace = Pace()) -> StreamingQuery:
     inputs, warehouse = stages.flow.inputs, stages.warehouse
     totals = window_totals(warehouse)
 
-    def add(batch: DataFrame, name: str) -> None:
+    def add(batch: DataFrame, name: Batch) -> None:
         if not totals.has(name):
             classified = assign_windows(_classify(batch, inputs), warehouse.calendar)
             new = tally(classified, _WINDOW, DISPOSITION_COUNTS | {"last_processed_id": "max(id)"})

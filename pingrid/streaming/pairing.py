@@ -5,13 +5,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from pingrid.execution import stage
 from pingrid.frames import conform
 from pingrid.functions.time import MICROSECOND, Span, instant
 from pingrid.operators.activity import scan_requests
+from pingrid.operators.narrowing import narrow_to_keys
 from pingrid.operators.skew import salted_join
 from pingrid.plans import Stages
-from pingrid.sinks import Layout, Table, Warehouse
-from pingrid.streaming.batches import Pace, settle_timed, start_stream
+from pingrid.sinks import Batch, Layout, Table, Warehouse
+from pingrid.streaming.batches import Pace, stage_timed, start_stream
 
 # How much earlier than its request a response may be logged, since clocks differ.
 CLOCK_SKEW = timedelta(minutes=1)
@@ -23,44 +25,51 @@ PAIRS = _REQUEST | {"response_data": "string", "response_created_at": "timestamp
 ARRIVALS = _REQUEST | {"data": "string"}
 
 
-def _tables(warehouse: Warehouse) -> tuple[Table, Table]:
+def _tables(warehouse: Warehouse) -> tuple[Table, Table, Table]:
     return (
         warehouse.table("pairing_arrivals", Layout(ARRIVALS, "created_at")),
         warehouse.table("request_responses", Layout(PAIRS, "created_at")),
+        warehouse.table("unanswered_requests", Layout(_REQUEST, "created_at")),
     )
 
 
-def _new_pairs(arrived: DataFrame, waiting: DataFrame, patience: timedelta) -> DataFrame:
-    """The pairs within the time limits in which at least one side has only just arrived."""
-    ids = arrived.select("requestid").distinct()
-    partners = waiting.join(ids, "requestid", "left_semi").selectExpr("*", "false AS is_new")
-    known = arrived.selectExpr("*", "true AS is_new").unionByName(partners)
-    responses = known.where("id IS NULL").selectExpr(
-        "requestid",
-        "data AS response_data",
-        "created_at AS response_created_at",
-        "is_new AS response_is_new",
+def _pairs(asking: DataFrame, answering: DataFrame, patience: timedelta) -> DataFrame:
+    """The requests among some arrivals with their timely responses among others."""
+    responses = answering.where("id IS NULL").selectExpr(
+        "requestid", "data AS response_data", "created_at AS response_created_at"
     )
     delay = "unix_micros(response_created_at) - unix_micros(created_at)"
-    return salted_join(known.where("id IS NOT NULL"), responses, ["requestid"], "inner").where(
-        f"""(is_new OR response_is_new)
-            AND {delay} BETWEEN {-CLOCK_SKEW // MICROSECOND} AND {patience // MICROSECOND}"""
+    return salted_join(asking.where("id IS NOT NULL"), responses, ["requestid"], "inner").where(
+        f"{delay} BETWEEN {-CLOCK_SKEW // MICROSECOND} AND {patience // MICROSECOND}"
     )
 
 
+def new_pairs(arrived: DataFrame, waiting: DataFrame, patience: timedelta) -> DataFrame:
+    """The pairs in which a side has only just arrived. Waiting rows never meet each other again."""
+    partners = narrow_to_keys(waiting, arrived, ["requestid"], "created_at")
+    of_new_requests = _pairs(arrived, arrived.union(partners), patience)
+    return of_new_requests.union(_pairs(partners, arrived, patience))
+
+
 def stream_request_responses(stages: Stages, pace: Pace = Pace()) -> StreamingQuery:
     """Store each request with every response logged within one window length after it."""
     inputs, warehouse = stages.flow.inputs, stages.warehouse
-    arrivals, pairs = _tables(warehouse)
+    arrivals, pairs, unanswered = _tables(warehouse)
     patience = warehouse.calendar.window_length
 
-    def pair(batch: DataFrame, name: str) -> None:
-        arrived, span = settle_timed(batch, "created_at")
-        if span:
-            reach = Span(span.start - patience, span.end + patience)
-            # Pairs go first: were the batch already among the waiting rows, it would meet itself.
-            pairs.append(_new_pairs(arrived, arrivals.read(reach), patience), name=name, span=reach)
-            arrivals.append(arrived, name=name, span=span)
+    def pair(batch: DataFrame, name: Batch) -> None:
+        arrived, span = stage_timed(batch, "created_at")
+        if not span or arrivals.has(name):
+            return
+        reach = Span(span.start - patience, span.end + patience)
+        found, _ = stage(new_pairs(arrived, arrivals.read(reach), patience))
+        pairs.append(found, name=name, span=reach)
+        if not unanswered.has(name):
+            asking = unanswered.read(reach).union(arrived.where("id IS NOT NULL").select(*_REQUEST))
+            answered = found.select("id").distinct()
+            unanswered.replace(asking.join(answered, "id", "anti"), reach, name=name)
+        # This comes last: were the batch already among the waiting rows, it would meet itself.
+        arrivals.append(arrived, name=name, span=span)
 
     logged = inputs.stream("request_logs", pace.files_per_batch)
     requests = scan_requests(logged, inputs["api_types"])
@@ -76,8 +85,8 @@ def read_request_responses(warehouse: Warehouse, now: datetime | None = None) ->
     A request is given up one window length before ``now``; without ``now``, the streams have ended
     and none is waiting any more.
     """
-    arrivals, pairs = (table.read() for table in _tables(warehouse))
-    requests = arrivals.where("id IS NOT NULL")
+    _, pairs, unanswered = _tables(warehouse)
+    requests = unanswered.read()
     if now:
         requests = requests.where(f"created_at < {instant(now - warehouse.calendar.window_length)}")
-    return pairs.union(conform(requests.join(pairs.select("id").distinct(), "id", "anti"), PAIRS))
+    return pairs.read().union(conform(requests, PAIRS))

@@ -1,50 +1,105 @@
-"""Keeping the published reports current as enriched hits arrive."""
+"""Keeping the published reports current as hits and submissions are stored.
 
+A report always shows all that the warehouse holds of its month, whichever job stored it. To spare
+each batch a scan of the whole month, its counts are kept, with a note of the versions of the two
+tables that they reflect.
+"""
+
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pingrid.execution import settle
-from pingrid.frames import tally
-from pingrid.operators.reports import (
-    combine_counts,
-    hit_counts,
-    order_report,
-    roll_up_levels,
-    submission_counts,
-)
+from pingrid.execution import stage
+from pingrid.frames import conform, tally
+from pingrid.functions.time import Span, extent
+from pingrid.operators.reports import monthly_counts, report_from_counts, submission_counts
 from pingrid.plans import Stages
+from pingrid.plans.stages import import_name
+from pingrid.sinks import Batch, Layout, Table, Warehouse
 from pingrid.sinks.reports import publish_reports
 from pingrid.streaming.batches import Pace, start_stream
+from pingrid.vocabulary import GEOGRAPHY
+
+_CUSTOMER = {"bunit_id": "bigint", "tenant_id": "string"}
+_KEY = {"month": "date", **dict.fromkeys(GEOGRAPHY, "string"), **_CUSTOMER}
+_COUNTS = _KEY | {"hit_count": "bigint", "submission_count": "bigint"}
+
+
+def _counts_table(warehouse: Warehouse) -> Table:
+    layout = Layout(_COUNTS, warehouse.calendar.midnight("month"), {"month": "month"})
+    return warehouse.table("report_counts", layout)
+
+
+def _counted_versions(warehouse: Warehouse, counts: Table, month: Span) -> tuple[int, ...] | None:
+    """The versions that a month's counts reflect, provided rows have only been added since."""
+    editions = counts.loads(month)
+    if not editions:
+        return None
+    versions = tuple(editions[-1].note)
+    for table, version in zip((warehouse.hits, warehouse.submissions), versions):
+        if any(load.replaces and load.number > version for load in table.loads(month)):
+            return None
+    return versions
 
 
-def _stale_months(counts: DataFrame, published: DataFrame) -> list[date]:
-    """The months whose totals differ from those of their published edition."""
-    states = published.where("level = 'state'")
-    shown = states.selectExpr("month", "-hit_count", "-submission_count")
-    both = counts.select("month", "hit_count", "submission_count").union(shown)
-    months = tally(both, ["month"], {"stale": "sum(hit_count) != 0 OR sum(submission_count) != 0"})
-    return [row.month for row in months.where("stale").collect()]
+def _addends(
+    warehouse: Warehouse, counts: Table, months: Sequence[Span], versions: tuple[int, ...] | None
+) -> DataFrame:
+    """Rows that sum to the months' counts: the kept ones, if usable, and those of newer rows."""
+    span, calendar = extent(months), warehouse.calendar
+    of_hits, of_submissions = versions or (0, 0)
+    parts = [
+        monthly_counts(warehouse.hits.read(span, after=of_hits), calendar),
+        submission_counts(warehouse.submissions.read(span, after=of_submissions), calendar),
+        *([counts.read(span)] if versions else []),
+    ]
+    rows = reduce(DataFrame.union, (conform(part, _COUNTS) for part in parts))
+    return rows.where(" OR ".join(month.holds(counts.layout.time) for month in months))
+
+
+def republish(stages: Stages, months: Collection[date], batch: Batch) -> None:
+    """Publish these months anew, and no others, unless that has been done for the batch."""
+    warehouse = stages.warehouse
+    if not months or warehouse.reports.has(batch):
+        return
+    counts, spans = _counts_table(warehouse), list(map(warehouse.calendar.month_span, months))
+    alike = defaultdict(list)
+    for month in spans:
+        alike[_counted_versions(warehouse, counts, month)].append(month)
+    addends = (_addends(warehouse, counts, some, versions) for versions, some in alike.items())
+    sums = {name: f"sum({name})" for name in _COUNTS if name not in _KEY}
+    versions = [warehouse.hits.version, warehouse.submissions.version]
+    counts.replace(tally(reduce(DataFrame.union, addends), list(_KEY), sums), *spans, note=versions)
+
+    current = counts.read(extent(spans))
+    report = report_from_counts(
+        current.where("hit_count > 0").drop("submission_count"),
+        current.where("submission_count > 0").drop("hit_count", *_CUSTOMER),
+        stages.flow.inputs.latest("report_segments"),
+    )
+    publish_reports(warehouse.reports, report, spans, batch)
 
 
 def stream_reports(stages: Stages, pace: Pace = Pace()) -> StreamingQuery:
-    """Count the hits that arrive in ``stored_hits`` and republish the months that they change.
+    """Store the hits that another system delivers to ``stored_hits``, and republish their months.
 
-    The running counts are Spark's own streaming state: one row per month, report and place. Which
-    months to publish follows from comparing them with what is published, so a replayed batch
-    publishes only what the interrupted one did not.
+    Its ``stored_submissions`` are taken over once, and published if nothing has been yet.
     """
-    flow, warehouse = stages.flow, stages.warehouse
-    calendar = warehouse.calendar
-    submissions, _ = settle(submission_counts(flow.stored_submissions(), calendar))
-
-    def republish(hits_so_far: DataFrame, _batch_name: str) -> None:
-        counts, _ = settle(combine_counts(hits_so_far, submissions))
-        if months := _stale_months(counts, warehouse.reports.read()):
-            report = order_report(roll_up_levels(counts))
-            publish_reports(warehouse.reports, report, [calendar.month_span(m) for m in months])
-
-    hits = flow.inputs.stream("stored_hits", pace.files_per_batch)
-    running = hit_counts(hits, flow.inputs["report_segments"], calendar)
-    return start_stream(running, "reports", warehouse, republish, pace, mode="complete")
+    warehouse = stages.warehouse
+    if warehouse.hits.has(import_name("stored_hits")):
+        raise ValueError("stored_hits has been imported, so streaming it would count it twice")
+    stages.import_history(["stored_submissions"])
+    if not warehouse.reports.version:
+        stages.refresh_reports()
+
+    def load(batch: DataFrame, name: Batch) -> None:
+        hits, seen = stage(batch, months=f"collect_set({warehouse.calendar.month('created_at')})")
+        warehouse.hits.append(hits, name=name)
+        republish(stages, seen["months"], name)
+
+    arriving = stages.flow.inputs.stream("stored_hits", pace.files_per_batch)
+    return start_stream(arriving, "reports", warehouse, load, pace)

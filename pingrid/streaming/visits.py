@@ -11,8 +11,8 @@ from pingrid.operators.activity import scan_sessions
 from pingrid.operators.merging import latest_per_key
 from pingrid.operators.visits import LONGEST_PAUSE, VISITS, partial_visits, unite_visits
 from pingrid.plans import Stages
-from pingrid.sinks import Layout, Table, Warehouse
-from pingrid.streaming.batches import Pace, settle_timed, start_stream
+from pingrid.sinks import Batch, Layout, Table, Warehouse
+from pingrid.streaming.batches import Pace, stage_timed, start_stream
 
 _VISIT_KEY = ["session_id", "started_at"]
 _FAR_FUTURE = datetime(9999, 1, 1, tzinfo=UTC)
@@ -36,15 +36,15 @@ def stream_visits(stages: Stages, pace: Pace = Pace()) -> StreamingQuery:
     """
     inputs, versions = stages.flow.inputs, _versions(stages.warehouse)
 
-    def fold(batch: DataFrame, name: str) -> None:
+    def fold(batch: DataFrame, name: Batch) -> None:
         searches = scan_sessions(batch, inputs["api_types"])
-        parts, span = settle_timed(partial_visits(searches), "started_at")
+        parts, span = stage_timed(partial_visits(searches), "started_at")
         if span and not versions.has(name):
             recent = versions.read(Span(span.start - LONGEST_PAUSE, _FAR_FUTURE), with_load=True)
             affected = _current(recent.join(parts, "session_id", "left_semi"))
             withdrawn = affected.withColumn("search_count", F.lit(0))
             changes = unite_visits(parts.union(affected)).union(withdrawn)
-            changes, ends = settle_timed(changes, "ended_at")
+            changes, ends = stage_timed(changes, "ended_at")
             versions.append(changes, name=name, span=ends)
 
     sessions = inputs.stream("session_activities", pace.files_per_batch)

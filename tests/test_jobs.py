@@ -4,13 +4,17 @@ import csv
 import json
 import shutil
 import urllib.request
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 from unittest.mock import MagicMock
 
+import pyarrow.parquet as pq
 import pytest
 
-from pingrid import cli
+from pingrid import cli, schemas
+from pingrid.execution import shared_folder
+from pingrid.files import Folder
 from pingrid.functions.time import Span
 from pingrid.plans import Jobs, Stages
 from pingrid.settings import Settings
@@ -18,8 +22,11 @@ from pingrid.sinks import Warehouse
 from pingrid.sinks.summaries import RunSummary, webhook
 from pingrid.sources import folder_sources
 from pingrid.streaming.visits import read_visits
+from tests import world
 from tests.compare import assert_same_rows, rows_of
+from tests.plain.answers import binary_shape
 from tests.plain.facts import ANCHOR, NOW, local, merged, months_between, within
+from tests.plain.payloads import rounded
 
 
 @pytest.fixture
@@ -40,13 +47,14 @@ def warehouse(spark, tmp_path):
 
 
 def load_counts(warehouse):
-    return {name: len(table.loads()) for name, table in warehouse.tables.items() if name != "runs"}
+    return {name: table.version for name, table in warehouse.tables.items() if name != "runs"}
 
 
 @pytest.mark.parametrize(
     "line",
     [
         "rebuild",
+        "repair",
         "export",
         "export --start 2026-08-01",
         "export --start 2026-08-02 --end 2026-08-02",
@@ -105,6 +113,89 @@ def test_a_backfill_fails_cleanly_and_can_be_repeated(command, warehouse, answer
     assert_same_rows(warehouse.submissions.read(), expected)
 
 
+@pytest.mark.parametrize("which", ["--latest", "--start 2026-10-27 --end 2026-10-30"])
+def test_a_failing_side_output_leaves_the_submissions_unchanged(
+    command, warehouse, answers, tmp_path, which
+):
+    assert command("import-history") == 0
+    (blocker := tmp_path / "out" / "unresolved_submissions").write_text("a file in the way")
+    assert command(f"export {which}") == 1
+    stored = answers.table("stored_submissions")
+    assert_same_rows(warehouse.submissions.read(), stored)
+
+    blocker.unlink()
+    assert command(f"export {which}") == 0
+    arrived = within(answers.forms, local(2026, 10, 27), local(2026, 10, 30))
+    assert_same_rows(warehouse.submissions.read(), merged(stored, arrived))
+
+
+def test_a_run_reports_its_figures_and_leaves_nothing_staged(spark, answers, tmp_path):
+    scratch = Folder(spark, shared_folder(spark))
+    staged_before = scratch.names("stage-*")
+    summary = Jobs(spark, Settings(folder_sources(answers.folder), str(tmp_path))).rebuild()
+    assert scratch.names("stage-*") == staged_before
+
+    places = Counter(sum(map(bool, hit[6:9])) for hit in answers.enrich_api_logs())
+    assert summary.details["API logs processing"] == {
+        **Counter(row.disposition for row in answers.activity),
+        "complete_rows": places[3],
+        "partial_rows": places[1] + places[2],
+        "unresolved_rows": places[0],
+        "last_ids": [],
+    }
+    timed = [(survey, point) for survey, time, point in answers.form_points if time]
+    matches = Counter(answers.map.match(rounded(point))[1] for _, point in timed)
+    orphans = [survey for survey, _ in timed if survey not in (1, 2, 3)]
+    assert summary.details["submissions geo-enrichment"] == {
+        "submission_rows": len(timed),
+        "exact_rows": matches["exact"],
+        "buffer_rows": matches["buffer"],
+        "unmatched_rows": matches[None],
+        "orphan_rows": len(orphans),
+        "orphan_survey_ids": sorted(filter(None, orphans))[:10],
+    }
+
+
+def test_a_binary_map_is_used_and_an_unusable_one_refused(command, warehouse, answers, tmp_path):
+    def rebuild_with(encode):
+        shapes = [shape._replace(geom=encode(shape.geom)) for shape in answers.active]
+        binary = world.arrow_table(schemas.SHAPES | {"geom": "binary"}, shapes)
+        pq.write_table(binary, path := tmp_path / "shapes.parquet")
+        line = "rebuild --start 2026-10-28 --end 2026-11-01"
+        return command(line, f"sources.area_geoms.path = '{path}'")
+
+    assert rebuild_with(str.encode) == 1
+    assert not any(load_counts(warehouse).values())
+    assert rebuild_with(lambda text: binary_shape(text, extended=True)) == 0
+    expected = within(answers.enrich_api_logs(), local(2026, 10, 28), local(2026, 11, 1))
+    assert_same_rows(warehouse.hits.read(), expected)
+
+
+def test_late_responses_are_repaired_where_they_matter(
+    spark, command, warehouse, answers, tmp_path
+):
+    days, view = "--start 2026-10-24 --end 2026-11-05", "publish.hits = 'repaired_hits'"
+    (request,) = (row for row in answers.table("request_logs") if row.id == 300)
+    earlier = request._replace(id=1, created_at=local(2026, 10, 28))
+    requests = [earlier, request._replace(requestid="late")]
+    answer = ("late", '{"lat": 12.01, "lng": 77.01}', local(2026, 11, 5))
+    logs = ("request_logs", "response_logs")
+    sources = [f"sources.{log}.path = '{tmp_path}/{log}'" for log in logs]
+    pq.write_table(world.arrow_table(schemas.REQUESTS, requests), tmp_path / "request_logs")
+    pq.write_table(world.arrow_table(schemas.RESPONSES, []), tmp_path / "response_logs")
+    assert command(f"rebuild {days}", view, *sources) == 0
+    october, before = warehouse.calendar.month_span(local(2026, 10, 1)), warehouse.hits.read()
+
+    pq.write_table(world.arrow_table(schemas.RESPONSES, [answer]), tmp_path / "response_logs")
+    assert command(f"repair {days}", view, *sources) == command(f"repair {days}", *sources) == 0
+    after = spark.table("repaired_hits")
+    assert_same_rows(after.exceptAll(before)["latitude", "pincode"], [(12.01, "010001")])
+    gone = before.exceptAll(warehouse.hits.read())
+    assert_same_rows(gone["latitude", "pincode"], [(77.01, None)])
+    assert warehouse.hits.loads()[-1].spans == [Span(local(2026, 11, 2), local(2026, 11, 5))]
+    assert warehouse.reports.version == 2 and warehouse.reports.loads(october)[-1].number == 1
+
+
 def test_reenriching_corrects_hits_and_their_reports(command, warehouse, answers):
     assert command("import-history") == command("reenrich") == 0
     assert_same_rows(warehouse.hits.read(), [row[:-1] for row in answers.reenrich_stored_hits()])

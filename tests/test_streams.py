@@ -1,17 +1,21 @@
 """Streams must end with the batch answer, whatever the order of arrival and despite a crash."""
 
 import random
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pingrid import schemas
+from pingrid.functions.time import Span
 from pingrid.plans import Dataflow, Stages
-from pingrid.sinks import Warehouse
+from pingrid.sinks import Batch, Warehouse
 from pingrid.sources import Inputs, Source, folder_sources
 from pingrid.streaming import batches, enrichment, pairing, reports, visits
-from tests.compare import assert_same_rows
-from tests.plain.facts import WINDOW, local
+from tests.compare import assert_same_rows, rows_of
+from tests.plain.facts import WINDOW, local, within
+from tests.world import frame
 
 
 @pytest.fixture
@@ -53,7 +57,7 @@ def feed(spark, tmp_path, world_dir, monkeypatch):
         with pytest.raises(StreamingQueryException, match="crash on purpose"):
             drain()
         warehouse = drain()
-        assert len(handled) == 5 and handled[1] == handled[2] and "None" not in handled[0]
+        assert len(handled) == 5 and handled[1] == handled[2] and "None" not in handled[0].stream
         return warehouse
 
     return run
@@ -99,4 +103,50 @@ def test_visits(feed, answers):
 def test_reports(feed, answers):
     warehouse = feed(reports, reports.stream_reports, "stored_hits")
     assert_same_rows(warehouse.reports.read(), answers.stream_monthly_report())
-    assert len(warehouse.reports.loads()) <= 4, "a replayed batch publishes nothing"
+    assert warehouse.reports.version == 4, "once at the start, and not again for a replayed batch"
+
+
+@pytest.fixture
+def stages(spark, tmp_path, world_dir):
+    """A warehouse in which the scheduled jobs have stored and published the earlier months."""
+    stages = Stages(Dataflow.from_folder(spark, world_dir), Warehouse(spark, str(tmp_path / "out")))
+    stages.import_history()
+    stages.refresh_reports()
+    return stages
+
+
+def test_from_arriving_rows_to_published_reports(feed, stages, answers):
+    feeds = "request_logs", "session_activities", "submissions"
+    warehouse = feed(enrichment, enrichment.stream_to_reports, *feeds)
+    assert_same_rows(warehouse.reports.read(), answers.stream_logs_to_reports())
+    assert_same_rows(warehouse.rejects.read().drop("created_at"), answers.write_rejects())
+    september = warehouse.calendar.month_span(date(2026, 9, 1))
+    assert [load.number for load in warehouse.reports.loads(september)] == [1]
+
+
+def test_a_batch_counts_what_other_jobs_stored_and_spares_other_months(spark, stages, answers):
+    warehouse, october = stages.warehouse, date(2026, 10, 1)
+    hits, forms = answers.table("stored_hits"), answers.table("stored_submissions")
+    week = Span(local(2026, 10, 1), local(2026, 10, 8))
+    again = within(hits, week.start, week.end)
+    changes = [
+        (lambda rows: warehouse.hits.append(rows), hits + again),
+        (lambda rows: warehouse.hits.append(rows, span=week), hits + again * 2),
+        (lambda rows: warehouse.hits.replace(rows, week), hits),
+    ]
+    for number, (change, stored) in enumerate(changes):
+        change(frame(spark, schemas.HITS, again))
+        reports.republish(stages, [october], Batch("test", number))
+        assert_same_rows(warehouse.reports.read(), answers.report(stored, forms))
+    with pytest.raises(ValueError, match="twice"):
+        reports.stream_reports(stages)
+
+
+def test_waiting_rows_meet_only_new_ones(spark):
+    def arrivals(id, data):
+        noon = local(2026, 11, 1, 12)
+        rows = [(id, "same", "/a", noon, None), (None, "same", None, noon, data)]
+        return frame(spark, pairing.ARRIVALS, rows)
+
+    pairs = pairing.new_pairs(arrivals(2, "new"), arrivals(1, "old"), WINDOW)
+    assert sorted(rows_of(pairs["id", "response_data"])) == [(1, "new"), (2, "new"), (2, "old")]

@@ -1,15 +1,19 @@
 """Output tables: loads are whole or absent, repeatable, and never delete anything."""
 
 import random
+from dataclasses import replace
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import pytest
 
 from pingrid import schemas
+from pingrid.files import Folder
 from pingrid.functions.time import Calendar, Span
-from pingrid.sinks import Layout, Table, Warehouse, merges
+from pingrid.sinks import Batch, Layout, Table, Warehouse, merges
 from pingrid.sinks.reports import publish_reports, withdraw_reports
-from tests.compare import assert_same_rows, rows_of
+from pingrid.sinks.table import MANIFEST_EVERY
+from tests.compare import assert_same_rows, rows_of, scanned_rows
 from tests.plain.facts import local
 from tests.world import frame
 
@@ -77,6 +81,50 @@ def test_a_named_load_happens_once_even_across_compaction(spark, table):
     assert table.read().count() == len(table.superseded_folders()) == 1
 
 
+def test_a_long_history_is_neither_listed_nor_read(spark, table):
+    first = table.prepare(events(spark, "a", [0]), Span(day(0), day(1)), replaces=True)
+    for number in range(1, 296):
+        table.commit(replace(first, id=f"{number:08d}-0"), Batch("feed", number))
+    table.replace(events(spark, "b", [0]), Span(day(0), day(1)))
+
+    opened = Table(spark, table.path, table.layout)
+    with (
+        patch.object(Folder, "read", autospec=True, side_effect=Folder.read) as reads,
+        patch.object(Folder, "names", side_effect=AssertionError),
+    ):
+        for number in (3, 295, 296):
+            opened.append(events(spark, "c", [1]), name=Batch("feed", number))
+        assert_same_rows(opened.read(), [("b", day(0)), ("c", day(1))])
+    assert reads.call_count <= MANIFEST_EVERY and opened.version == 297
+
+
+def test_of_two_writers_the_second_fails(spark, table):
+    slower = table.prepare(events(spark, "slower", [0]), replaces=False)
+    Table(spark, table.path, table.layout).append(events(spark, "faster", [0]))
+    with pytest.raises(OSError, match="Could not publish"):
+        table.commit(slower)
+    assert_same_rows(table.read(), [("faster", day(0))])
+    assert table.superseded_folders() == [table.folder_of(slower)]
+
+
+def test_plain_sql_reads_exactly_the_current_rows(spark, table):
+    Table(spark, table.path, Layout({"label": "string"})).append(events(spark, "older", [0]))
+    named = Table(spark, table.path, table.layout, view="current_events")
+    changes = [
+        lambda: named.append(events(spark, "old", [None, 0, 1, 2, 40])),
+        lambda: named.replace(events(spark, "new", [1, 1]), Span(day(1), day(3))),
+        lambda: named.replace(events(spark, "none", []), Span(day(40), day(41))),
+        lambda: named.prepare(events(spark, "failed", [0]), replaces=True),
+        lambda: named.append(events(spark, "late", [2])),
+        lambda: named.replace(events(spark, "none", [])),
+    ]
+    for change, rows in zip(changes, (6, 6, 5, 5, 6, 0)):
+        change()
+        seen = spark.newSession().sql("SELECT * FROM current_events")
+        assert seen.count() == rows and dict(seen.dtypes) == EVENTS
+        assert_same_rows(seen, named.read())
+
+
 def test_columns_can_be_added_but_not_dropped(spark, table):
     older = Table(spark, table.path, Layout({"label": "string"}))
     older.append(events(spark, "timeless", [0]))
@@ -153,6 +201,19 @@ def test_keyed_table_ignores_order_and_replays(spark, tmp_path):
     assert keyed.table.read().count() == 3
 
 
+def test_a_small_merge_reads_only_the_values_of_its_own_files(spark, tmp_path):
+    schema = {"key": "string", "body": "string", "at": "timestamp"}
+    keyed = merges.KeyedTable(spark, str(tmp_path), {"key": "string"}, {"body": "string"})
+    for batch in range(3):
+        rows = [(f"{batch}-{n}", "old", day(0)) for n in range(50)]
+        keyed.merge(frame(spark, schema, rows), "at")
+    with patch.object(merges, "changed_rows", side_effect=merges.changed_rows) as compared:
+        keyed.merge(frame(spark, schema, [("1-7", "new", day(1))]), "at")
+    stored = compared.call_args.args[1]
+    assert len(rows_of(stored)) == 1 and scanned_rows(stored, "body") <= 50
+    assert_same_rows(keyed.read().groupBy("body").count(), [("old", 149), ("new", 1)])
+
+
 @pytest.mark.parametrize("report_format", ["parquet", "csv"])
 def test_months_are_published_emptied_and_withdrawn_one_by_one(spark, tmp_path, report_format):
     months = [date(2026, month, 1) for month in (8, 9, 10)]
