@@ -5,13 +5,16 @@ by random hyperplanes and several times over. Within a bucket, a pair is a candi
 confidence bound of its estimated cosine reaches the threshold. The vectors are then fetched for
 just the rows that have a candidate, and those pairs are computed exactly. No pair ever becomes a
 row: a task reports each vector's number of links, and one link that keeps it connected.
+
+A crowd of near copies would still take quadratic time. But vectors within half the threshold's
+angle of one centre are all linked, so such a clique is counted, and compared only with outsiders.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
-from math import acos, ceil, comb, log2, pi
+from math import acos, ceil, comb, cos, log2, pi
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,7 @@ HYPERPLANES = 256
 _TILE = ["dimensions", "dealing", "bucket", "tile"]
 _DIGEST = ["digest_a", "digest_b"]
 _ROWS_AT_ONCE = 256
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -41,7 +45,8 @@ class CosineLinking:
     A pair at the threshold fails to share a bucket with a chance of at most ``miss_rate``, whatever
     the size of the table, and closer pairs far more rarely. The upper bound lies ``confidence``
     deviations above the estimate. Buckets are meant to hold ``bucket_rows`` codes; those beyond
-    ``block_rows`` are searched in tiles, which loses nothing.
+    ``block_rows`` are searched in tiles. The centres of crowds of that size are looked for among
+    about ``sample_rows`` vectors. Neither of these two settings can lose a link.
     """
 
     threshold: float = 0.95
@@ -49,6 +54,7 @@ class CosineLinking:
     confidence: float = 5.0
     bucket_rows: int = 512
     block_rows: int = 2_048
+    sample_rows: int = 2_048
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -85,10 +91,38 @@ def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
     return byte_view(column.combine_chunks())[0].reshape(len(column), -1)
 
 
+def _crowd_centres(vectors: DataFrame, total: int, linking: CosineLinking) -> list[np.ndarray]:
+    """The mean direction of each group of near copies that seems to fill more than a block."""
+    drawn = vectors.where(f"pmod(xxhash64(id), {max(total, 1)}) < {linking.sample_rows}")
+    sample = drawn.select("id", "vector").toArrow().sort_by("id")["vector"].combine_chunks()
+    lengths, centres = sample.value_lengths().to_numpy(), []
+    for length in np.unique(lengths):
+        units = unit_rows(as_matrix(sample.filter(lengths == length)))
+        near = units @ units.T >= linking.threshold
+        sizes = near.sum(axis=0)
+        while sizes.max() > max(linking.block_rows * len(sample) / total, 2):
+            crowd = near[sizes.argmax()] & (sizes > 0)
+            centres.append(unit_rows(units[crowd].sum(axis=0, keepdims=True))[0])
+            sizes = np.where(crowd, 0, sizes - near[crowd].sum(axis=0))
+    return centres
+
+
+def _cliques(units: np.ndarray, centres: Sequence[np.ndarray], threshold: float) -> pa.Array:
+    """The number of a centre that each vector is within half the threshold's angle of, or null."""
+    cliques = np.full(len(units), -1, np.int32)
+    for number, centre in enumerate(centres):
+        if len(centre) == units.shape[1]:
+            cliques[units @ centre > cos(acos(threshold) / 2) + _ROUNDING] = number
+    return pa.array(cliques, mask=cliques < 0)
+
+
 def _encode(
-    linking: CosineLinking, dealings: np.ndarray, batches: Iterator[pa.RecordBatch]
+    linking: CosineLinking,
+    dealings: np.ndarray,
+    centres: Sequence[np.ndarray],
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Add each vector's ``code``, its ``sides`` of the hyperplanes and its ``buckets``."""
+    """Add each vector's ``code``, ``sides`` of the hyperplanes, ``buckets`` and ``clique``."""
     spaces: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for batch in batches:
         lengths = batch["dimensions"].to_numpy()
@@ -106,6 +140,7 @@ def _encode(
                 rows.append_column("code", _packed(codes.to_bytes()))
                 .append_column("sides", _packed(np.packbits(sides, axis=1)))
                 .append_column("buckets", buckets)
+                .append_column("clique", _cliques(units, centres, linking.threshold))
             )
 
 
@@ -114,11 +149,12 @@ def _candidates(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of the pairs of rows that the codes cannot rule out, ordered by their first row.
 
-    A pair that shared a bucket in an earlier dealing is left to that one, so each counts once.
+    A pair that shares a clique, or a bucket in an earlier dealing, is counted there and not here.
     """
     codes = BinaryCodes.from_bytes(_unpacked(tile["code"]))
     sides = np.unpackbits(_unpacked(tile["sides"]), axis=1)
     earlier = _buckets(sides, dealings[: tile["dealing"][0].as_py()])
+    cliques = tile["clique"].fill_null(pa.array(~np.arange(len(tile), dtype=np.int32))).to_numpy()
     first, second = tile_sides(tile)
     for start in range(0, len(first), _ROWS_AT_ONCE):
         rows = first[start : start + _ROWS_AT_ONCE]
@@ -128,8 +164,8 @@ def _candidates(
         possible = ours.estimate(theirs) + margin >= linking.threshold
         at_row, at_other = np.nonzero(np.triu(possible, 1) if first is second else possible)
         left, right = rows[at_row], others[at_other]
-        for buckets in earlier.T:
-            new = buckets[left] != buckets[right]
+        for groups in (cliques, *earlier.T):
+            new = groups[left] != groups[right]
             left, right = left[new], right[new]
         if len(left):
             yield left, right
@@ -162,15 +198,22 @@ def _verify_tile(linking: CosineLinking, dealings: np.ndarray, tile: pa.Table) -
 
 
 def _links(coded: DataFrame, linking: CosineLinking, dealings: np.ndarray) -> DataFrame:
+    """For each node and each tile or clique, its ``links`` there and a ``root`` that it reaches."""
+    coding = ["code", "sides", "clique"]
     dealt = coded.selectExpr(
-        "node", "dimensions", "code", "sides", "posexplode(buckets) AS (dealing, bucket)"
+        "node", "dimensions", *coding, "posexplode(buckets) AS (dealing, bucket)"
     )
-    tiled = with_tiles(dealt, _TILE[:-1], "node", linking.block_rows)
+    tiled = with_tiles(dealt, _TILE[:-1], "node", linking.block_rows, "clique")
     wanted_schema = tiled.select(*_TILE, "second", "node").schema.simpleString()
     wanted = map_groups(tiled, _TILE, partial(_screen_tile, linking, dealings), wanted_schema)
-    fetched = wanted.join(coded.select("node", "copies", "vector", "code", "sides"), "node")
+    fetched = wanted.join(coded.select("node", "copies", "vector", *coding), "node")
     verify = partial(_verify_tile, linking, dealings)
-    return stage(map_groups(fetched, _TILE, verify, "node bigint, root bigint, links bigint"))[0]
+    compared = map_groups(fetched, _TILE, verify, "node bigint, root bigint, links bigint")
+
+    # There are fewer cliques than sampled vectors.
+    cliques = F.broadcast(tally(coded, ["clique"], {"root": "min(node)", "size": "sum(copies)"}))
+    counted = coded.join(cliques, "clique").selectExpr("node", "root", "size - copies")
+    return stage(compared.union(counted))[0]
 
 
 def link_near_vectors(
@@ -192,12 +235,13 @@ def link_near_vectors(
     rows, found = stage(
         one_vector_per_id(embeddings, key, vector).selectExpr("*", *digests), usable="count(vector)"
     )
-    dealings = linking.dealings(found["usable"])
+    usable, total = rows.where("vector IS NOT NULL"), found["usable"]
+    dealings, centres = linking.dealings(total), _crowd_centres(usable, total, linking)
     folded = {"node": "min(id)", "copies": "count(*)", "vector": "any_value(vector)"}
-    distinct = tally(rows.where("vector IS NOT NULL"), _DIGEST, folded)
-    distinct = distinct.selectExpr("*", "size(vector) AS dimensions")
-    schema = f"{distinct.schema.toDDL()}, code binary, sides binary, buckets array<bigint>"
-    coded, _ = stage(distinct.mapInArrow(partial(_encode, linking, dealings), schema))
+    distinct = tally(usable, _DIGEST, folded).selectExpr("*", "size(vector) AS dimensions")
+    added = "code binary, sides binary, buckets array<bigint>, clique int"
+    encode = partial(_encode, linking, dealings, centres)
+    coded, _ = stage(distinct.mapInArrow(encode, f"{distinct.schema.toDDL()}, {added}"))
 
     links = _links(coded, linking, dealings)
     shared = (

@@ -10,19 +10,40 @@ from pingrid.execution import lookup_table
 from pingrid.frames import tally
 
 
-def with_tiles(rows: DataFrame, bucket: Sequence[str], member: str, block_rows: int) -> DataFrame:
+def with_tiles(
+    rows: DataFrame, bucket: Sequence[str], member: str, block_rows: int, clique: str = "NULL"
+) -> DataFrame:
     """Add ``tile`` and ``second``, so that any two rows of a bucket meet in one of its tiles.
 
     A bucket of up to ``block_rows`` rows is one tile. A larger one is dealt by its unique
     ``member`` column into blocks of about that size, and has a tile for each block and each two
     blocks. In a tile of two, ``second`` marks the rows of the later block.
+
+    Rows with the same number in ``clique`` need not meet. The largest clique of a crowded bucket
+    therefore gets blocks of its own, which share tiles only with the blocks of the other rows.
     """
-    sizes = tally(rows, bucket, {"blocks": f"ceil(count(*) / {block_rows})"}).where("blocks > 1")
-    sized = rows.join(lookup_table(sizes, str(16 + 8 * len(bucket))), list(bucket), "left")
-    paired = sized.selectExpr(
-        "*",
-        f"pmod(xxhash64({member}), coalesce(blocks, 1)) AS block",
-        "explode(sequence(0L, coalesce(blocks, 1) - 1)) AS partner",
+    marked = rows.selectExpr(*bucket, f"int({clique}) AS apart")
+    largest = "max(struct(IF(apart IS NULL, 0, count) AS count, apart))"
+    sizes = (
+        tally(marked.groupBy(*marked.columns).count(), bucket, {"n": "sum(count)", "top": largest})
+        .where(f"n > {block_rows}")
+        .selectExpr(
+            *bucket,
+            "top.apart",
+            f"ceil((n - top.count) / {block_rows}) AS mixed",
+            f"ceil(top.count / {block_rows}) AS pure",
+        )
+    )
+    is_apart, draw = f"{clique} = apart", f"xxhash64({member})"
+    paired = (
+        rows.join(lookup_table(sizes, str(40 + 8 * len(bucket))), list(bucket), "left")
+        .selectExpr(
+            *rows.columns,
+            f"IF({is_apart}, mixed + pmod({draw}, pure), pmod({draw}, nvl(mixed, 1))) AS block",
+            f"IF({is_apart}, mixed, nvl(mixed + pure, 1)) AS partners",
+        )
+        .where("partners > 0")
+        .selectExpr("*", "explode(sequence(0L, partners - 1)) AS partner")
     )
     tile = "shiftleft(least(block, partner), 32) + greatest(block, partner)"
     return paired.selectExpr(*rows.columns, f"{tile} AS tile", "block > partner AS second")

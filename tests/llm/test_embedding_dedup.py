@@ -1,11 +1,14 @@
 """Binary codes estimate cosines without bias, and the links equal those of all pairs."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
-from pingrid.llm import queries
+from pingrid.llm import embedding_dedup, queries
 from pingrid.llm.binary_codes import BinaryCodes, rotation
 from pingrid.llm.embedding_dedup import CosineLinking, link_near_vectors
+from pingrid.llm.tiles import with_tiles
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import EMBEDDINGS, UNUSABLE_VECTORS, at_cosine, components, frame
 
@@ -54,6 +57,19 @@ def test_links_equal_brute_force(spark, block_rows):
     assert_same_rows(found, brute_force(ids, vectors))
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    draw = np.random.default_rng(3)
+    others = draw.standard_normal((100, 32))
+    crowd = at_cosine(draw, np.repeat(others[:1], 4_000, axis=0), 0.995)
+    embeddings = frame(spark, EMBEDDINGS, enumerate(np.vstack([others, crowd]).tolist()))
+    linking = CosineLinking(block_rows=100)
+    with patch.object(embedding_dedup, "with_tiles", side_effect=with_tiles) as tiling:
+        found = link_near_vectors(embeddings, linking)
+    alone = [(id, 0, id, True) for id in range(1, 100)]
+    assert_same_rows(found, alone + [(id, 4_000, 0, id == 0) for id in (0, *range(100, 4_100))])
+    assert with_tiles(*tiling.call_args.args).count() <= 2 * 4_100 * len(linking.dealings(4_100))
+
+
 def test_recall_at_the_threshold_with_many_buckets(spark):
     draw = np.random.default_rng(2)
     first = draw.standard_normal((1500, 64))
