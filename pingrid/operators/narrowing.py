@@ -1,7 +1,8 @@
 """Cutting a long, wide table down to the rows of some keys, without shuffling it or reading it all.
 
-The keys become a Bloom filter of bounded size. A first scan of the table's keys alone finds the
-files and days in which they occur, and the other columns are then read from those only.
+The keys become a Bloom filter of bounded size. A first scan of the table's keys alone goes through
+it, and the few that are left are checked exactly. That gives the files and days in which the keys
+occur, and the other columns are then read from those only.
 """
 
 from collections.abc import Sequence
@@ -11,23 +12,26 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pingrid.execution import settle
+from pingrid.execution import broadcast_within, settle
 from pingrid.frames import tally
 from pingrid.functions.text import literal
 from pingrid.functions.time import SECONDS_PER_DAY, Span, epoch_day, from_micros, merge_spans
 
-# The filter has at most this many words of 64 bits. With forty million keys, it lets two in a
+# The filter has at most this many words of 64 bits. With twenty million keys it lets one in a
 # hundred others pass; with more keys it lets more pass, and never grows.
-FILTER_WORDS = 1 << 23
+FILTER_WORDS = 1 << 22
 
 _FILE = "_metadata.file_path"
 
 
-def _word_and_bits(keys: Sequence[str]) -> tuple[str, str]:
-    """SQL for a key's word of the filter and its four bits there. Shifts count modulo 64."""
-    hashed = f"xxhash64({', '.join(keys)})"
+def _word(hashed: str) -> str:
+    return f"pmod({hashed}, {FILTER_WORDS})"
+
+
+def _bits(hashed: str) -> str:
+    """SQL for a hash's four bits in its word of the filter. Shifts count modulo 64."""
     bits = (f"shiftleft(1L, int(shiftright({hashed}, {at})))" for at in (34, 40, 46, 52))
-    return f"pmod({hashed}, {FILTER_WORDS})", f"({' | '.join(bits)})"
+    return f"({' | '.join(bits)})"
 
 
 def _file_of(rows: DataFrame) -> str:
@@ -51,16 +55,23 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], time
     Nothing is assumed about where a key's rows are. A stray ``time`` adds only its own day, and a
     null one only its own file.
     """
-    word, bits = _word_and_bits(keys)
-    words = wanted.dropna(subset=list(keys)).selectExpr(f"{word} AS _word", f"{bits} AS _bits")
-    bloom, _ = settle(tally(words, ["_word"], {"_bits": "bit_or(_bits)"}))
+    hashed = f"xxhash64({', '.join(keys)})"
+    hashes = wanted.dropna(subset=list(keys)).selectExpr(f"{hashed} AS _hash")
+    per_word = {"_bits": f"bit_or({_bits('_hash')})", "_hashes": "collect_set(_hash)"}
+    words, measured = settle(
+        tally(hashes.selectExpr("*", f"{_word('_hash')} AS _word"), ["_word"], per_word),
+        size="sum(80 + 8 * size(_hashes))",
+    )
 
     def passing(some: DataFrame) -> DataFrame:
-        test = F.expr(f"_word = {word} AND (_bits & {bits}) = {bits}")
-        return some.join(F.broadcast(bloom), test, "left_semi")
+        test = f"_word = {_word(hashed)} AND (_bits & {_bits(hashed)}) = {_bits(hashed)}"
+        return some.join(F.broadcast(words.drop("_hashes")), F.expr(test), "left_semi")
 
     file = _file_of(rows)
-    seen = passing(rows.selectExpr(*keys, f"{file} AS file", f"{epoch_day(time)} AS day"))
+    placed = rows.selectExpr(*keys, f"{file} AS file", f"{epoch_day(time)} AS day")
+    suspects = passing(placed).selectExpr(f"{hashed} AS _hash", "file", "day").distinct()
+    is_wanted = F.expr(f"_word = {_word('_hash')} AND array_contains(_hashes, _hash)")
+    seen = suspects.join(broadcast_within(words, measured["size"]), is_wanted, "left_semi")
     found = tally(seen, ["file"], {"days": "collect_set(day)", "timeless": "any(day IS NULL)"})
     places = found.collect()
     if not places:
