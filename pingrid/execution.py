@@ -114,6 +114,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def dimension(rows: DataFrame, row_bytes: str) -> DataFrame:
+    """A source table as a join side: broadcast if its files are tiny, and else measured first."""
+    is_tiny = estimated_bytes(rows) <= MEGABYTE
+    return F.broadcast(rows) if is_tiny else lookup_table(rows, row_bytes)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from pingrid import schemas
-from pingrid.execution import lookup_table, together
+from pingrid.execution import dimension, lookup_table, together
 from pingrid.frames import blank_to_null, conform
 from pingrid.functions.points import point_key
 from pingrid.functions.time import Calendar
@@ -124,7 +124,7 @@ def attach_surveys(submissions: DataFrame, surveys: DataFrame) -> DataFrame:
     forms = surveys.selectExpr(
         "id AS survey_id", "name", "string(bunit_id) AS bunit_id", "true AS survey_matched"
     )
-    measured = lookup_table(forms, "80 + coalesce(octet_length(name), 0)")
+    measured = dimension(forms, "80 + coalesce(octet_length(name), 0)")
     return submissions.join(measured, "survey_id", "left").fillna({"survey_matched": False})
 
 

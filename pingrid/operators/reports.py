@@ -7,7 +7,7 @@ and places, and no longer grows with traffic.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingrid.execution import lookup_table
+from pingrid.execution import dimension
 from pingrid.frames import tally, with_evaluated
 from pingrid.functions.text import is_report_name, literal, report_pincode
 from pingrid.functions.time import Calendar
@@ -56,7 +56,7 @@ def assign_segments(rows: DataFrame, segments: DataFrame) -> DataFrame:
               || coalesce(transform(tenant_ids, id -> 'tenant ' || id), array())"""
     named = segments.where(f"name != {literal(OVERALL)}")
     listed = named.selectExpr("name", f"explode({members}) AS _member")
-    listing = lookup_table(
+    listing = dimension(
         tally(listed, ["_member"], {"_names": "collect_set(name)"}),
         "64 + octet_length(_member || array_join(_names, repeat(' ', 16)))",
     )
