@@ -74,11 +74,13 @@ def stage(rows: DataFrame, /, *by: str, **figures: str) -> tuple[DataFrame, dict
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")
     observed, measured = _observed(rows, figures)
-    observed.write.partitionBy(*by).parquet(path)
-    if (staged := _staged_in_scope.get()) is None:
-        Folder(spark, path).remove_at_exit()
-    else:
-        staged.append(Folder(spark, path))
+    try:
+        observed.write.partitionBy(*by).parquet(path)
+    finally:
+        if (staged := _staged_in_scope.get()) is None:
+            Folder(spark, path).remove_at_exit()
+        else:
+            staged.append(Folder(spark, path))
     return spark.read.schema(rows.schema).parquet(path), measured()
 
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from pingrid.execution import spread
+from pingrid.execution import spread, together
 from pingrid.functions.points import point
 from pingrid.functions.urls import is_directions_endpoint
 from pingrid.operators.activity import union_activity
@@ -47,12 +47,17 @@ def classify_requests(
     Bodies are reduced to their digest before the join, so that they are never shuffled. When the
     requests are an ``incremental`` slice of the log, only the bodies that can answer it are read.
     """
-    if incremental:
-        answers = narrow_to_keys(responses, requests, keys, "created_at").select(*keys, "data")
-    else:
-        answers = responses.select(*keys, "data")
-    digests = read_bodies(answers if incremental else spread(answers))
-    pairs = HotKeys.find(requests, answers, keys).join(read_urls(spread(requests)), digests)
+
+    def digested() -> tuple[HotKeys, DataFrame]:
+        log = narrow_to_keys(responses, requests, keys, "created_at") if incremental else responses
+        answers = log.select(*keys, "data")
+        hot = HotKeys.find(requests, answers, keys)
+        return hot, read_bodies(answers if incremental else spread(answers))
+
+    (hot, digests), asked = together(
+        requests.sparkSession, digested, lambda: read_urls(spread(requests))
+    )
+    pairs = hot.join(asked, digests)
 
     directions = is_directions_endpoint("api_type")
     sourced = pairs.selectExpr(
