@@ -8,13 +8,12 @@ from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 from unittest.mock import MagicMock
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 
-from pingrid import cli, schemas
-from pingrid.execution import shared_folder
-from pingrid.files import Folder
+from pingrid import cli, execution, schemas
 from pingrid.functions.time import Span
 from pingrid.plans import Jobs, Stages
 from pingrid.settings import Settings
@@ -129,11 +128,11 @@ def test_a_failing_side_output_leaves_the_submissions_unchanged(
     assert_same_rows(warehouse.submissions.read(), merged(stored, arrived))
 
 
-def test_a_run_reports_its_figures_and_leaves_nothing_staged(spark, answers, tmp_path):
-    scratch = Folder(spark, shared_folder(spark))
-    staged_before = scratch.names("stage-*")
+def test_a_run_reports_its_figures_and_leaves_nothing_staged(spark, answers, tmp_path, monkeypatch):
+    scratch = tmp_path / "scratch"
+    monkeypatch.setattr(execution, "scratch_folder", lambda *_: f"{scratch}/{uuid4()}")
     summary = Jobs(spark, Settings(folder_sources(answers.folder), str(tmp_path))).rebuild()
-    assert scratch.names("stage-*") == staged_before
+    assert not list(scratch.iterdir())
 
     places = Counter(sum(map(bool, hit[6:9])) for hit in answers.enrich_api_logs())
     assert summary.details["API logs processing"] == {
