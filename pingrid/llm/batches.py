@@ -40,7 +40,10 @@ def text_function(
     """A column function that gives ``compute`` one slice of texts at a time."""
 
     def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slices(texts, limit)])
+        results = pa.concat_arrays([compute(texts[part]) for part in slices(texts, limit)])
+        # Workers are reused, and each would otherwise hold on to the most that it ever needed.
+        pa.default_memory_pool().release_unused()
+        return results
 
     limit_batches(spark)
     # Without the mark, Spark would run the function a second time for a filter on its result.
