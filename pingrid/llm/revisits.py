@@ -167,6 +167,7 @@ def resolve_revisits(records: DataFrame, slices: int | None = None) -> DataFrame
     revisits, carried = _with_originals(timeline)
 
     # A response goes once to each later slice that it is carried into, so none gathers them all.
+    # There is at most one such response per slice, which bounds the broadcast.
     key = ["original_captured_at", "capture", "lane"]
     lanes = carried.groupBy("carried.captured_at", "carried.capture").agg(
         F.collect_list("slice").alias("lanes")

@@ -25,12 +25,18 @@ _RANGES_PER_TASK = 8
 
 @dataclass(frozen=True)
 class Shard:
-    """Where a shard is, and its share of the rows relative to the others."""
+    """Where a shard is, its share of the rows relative to the others, and when it was added."""
 
     region: int
     rack: int
     number: int
     weight: float = 1.0
+    generation: int = 0
+
+    @property
+    def path(self) -> tuple[str, ...]:
+        """The names of the nodes down to it. Each generation of a region draws its own straw."""
+        return f"{self.region}.{self.generation}", str(self.rack), str(self.number)
 
 
 @dataclass(frozen=True)
@@ -52,15 +58,15 @@ class ShardTree:
         numbers = range(regions * racks * shards)
         return cls([Shard(n // (racks * shards), n // shards % racks, n) for n in numbers])
 
-    def grown(self, weight: float = 1.0) -> "ShardTree":
-        """The tree with one more shard that takes rows only into itself.
+    def grown(self, region: int = 0, rack: int = 0, weight: float = 1.0) -> "ShardTree":
+        """The tree with one more shard, in any rack, that takes rows only into itself.
 
-        It opens a region for that. In an existing one it would raise the region's weight, and the
-        rows that the region gains would spread over its other shards as well.
+        It starts a generation for that. Merely raising its region's weight would spread the rows
+        that the region gains over its other shards as well.
         """
-        region = max(shard.region for shard in self.shards) + 1
         number = max(shard.number for shard in self.shards) + 1
-        return ShardTree([*self.shards, Shard(region, 0, number, weight)])
+        generation = max(shard.generation for shard in self.shards) + 1
+        return ShardTree([*self.shards, Shard(region, rack, number, weight, generation)])
 
     def reweighted(self, number: int, weight: float) -> "ShardTree":
         """The tree with another weight for one shard."""
@@ -72,14 +78,15 @@ class ShardTree:
         weights: dict[tuple, float] = defaultdict(float)
         for shard in filter(lambda shard: shard.weight, self.shards):
             for depth in range(len(LEVELS) + 1):
-                weights[(shard.region, shard.rack, shard.number)[:depth]] += shard.weight
+                weights[shard.path[:depth]] += shard.weight
         nodes = {path: node for node, path in enumerate(weights)}
         below: list[list[dict]] = [[] for _ in nodes]
         for path, node in list(nodes.items())[1:]:
-            name = "/".join(map(str, path))
+            name = "/".join(path)
             below[nodes[path[:-1]]].append({"node": node, "name": name, "weight": weights[path]})
         children = _constant(below, "array<struct<node: int, name: string, weight: double>>")
-        places = [dict(zip(LEVELS, path)) for path in nodes]
+        leaves = {s.path: dict(zip(LEVELS, (s.region, s.rack, s.number))) for s in self.shards}
+        places = [leaves.get(path, {}) for path in nodes]
 
         def straw(child: Column) -> Column:
             draw = F.shiftrightunsigned(F.xxhash64(key.cast("string"), child["name"]), 11)

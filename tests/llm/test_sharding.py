@@ -22,11 +22,11 @@ def plain_place(tree, key):
     for depth in (1, 2, 3):
         weights = Counter()
         for shard in tree.shards:
-            child = (shard.region, shard.rack, shard.number)[:depth]
+            child = shard.path[:depth]
             weights[child] += shard.weight * (child[:-1] == path)
-        draws = {c: xxhash.xxh64_intdigest("/".join(map(str, c)).encode(), seed) for c in +weights}
+        draws = {c: xxhash.xxh64_intdigest("/".join(c).encode(), seed) for c in +weights}
         _, path = max((math.log(((draws[c] >> 11) + 1) / 2**53) / weights[c], c) for c in draws)
-    return path
+    return next((s.region, s.rack, s.number) for s in tree.shards if s.path == path)
 
 
 def moves(spark, before, after, count=24_000):
@@ -59,8 +59,8 @@ def test_a_change_of_weight_moves_rows_only_towards_the_changed_subtree(spark):
 
 @pytest.mark.parametrize("tree", [TREE, TREE.grown(), queries.SHARDS])
 def test_one_more_shard_takes_its_share_and_only_into_itself(spark, tree):
-    moved, count = moves(spark, tree, tree.grown()), len(tree.shards)
-    assert {new.shard for _, new in moved} == {count}
+    moved, count = moves(spark, tree, tree.grown(region=2, rack=1)), len(tree.shards)
+    assert {tuple(new) for _, new in moved} == {(2, 1, count)}
     assert len(moved) == pytest.approx(24_000 / (count + 1), rel=0.15)
 
 
