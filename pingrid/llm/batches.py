@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
+from math import ceil
 from typing import TypeVar
 
 import numpy as np
@@ -78,6 +79,15 @@ def map_groups(
     return dealt.groupBy(*keys).applyInArrow(over_group, schema)
 
 
+def in_few_tasks(rows: DataFrame, count: int, per_task: int) -> DataFrame:
+    """Merge partitions, down to one per core, until each has ``per_task`` of ``count`` rows.
+
+    Shuffles are sized for whole texts. Ids and samples would else be staged as many tiny files.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, ceil(count / per_task)))
+
+
 def per_worker(spark: SparkSession, build: Callable[..., Built], *plain) -> Callable[[], Built]:
     """For use in tasks: a function that returns ``build(*plain)``, built once per Python worker."""
     shared = spark.sparkContext.broadcast({"plain": plain})

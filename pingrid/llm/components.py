@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from pingrid.execution import shuffle_partitions, stage
 from pingrid.frames import tally
-from pingrid.llm.batches import map_groups
+from pingrid.llm.batches import in_few_tasks, map_groups
 from pingrid.operators.skew import salted_join
 
 SLICE_LINKS = 1_000_000
@@ -48,14 +48,16 @@ def connected_components(links: DataFrame, slice_links: int = SLICE_LINKS) -> Da
     edges = links.where(f"{left} != {right}").selectExpr(
         f"bigint(greatest({left}, {right})) AS node", f"bigint(least({left}, {right})) AS root"
     )
-    slices = max(shuffle_partitions(links.sparkSession), ceil(edges.count() / slice_links))
+    count = edges.count()
+    slices = max(shuffle_partitions(links.sparkSession), ceil(count / slice_links))
     while True:
         dealt = edges.selectExpr("*", f"pmod(xxhash64(node), {slices}) AS slice")
-        stars, _ = stage(map_groups(dealt, ["slice"], _stars, "node bigint, root bigint"))
+        reduced = map_groups(dealt, ["slice"], _stars, "node bigint, root bigint")
+        stars, _ = stage(in_few_tasks(reduced, count, slice_links))
         claims = stars.union(stars.select("root", "root"))
+        extremes = tally(claims, ["node"], {"component": "min(root)", "highest": "max(root)"})
         lowest, found = stage(
-            tally(claims, ["node"], {"component": "min(root)", "highest": "max(root)"}),
-            disputed="count_if(component != highest)",
+            in_few_tasks(extremes, count, slice_links), disputed="count_if(component != highest)"
         )
         if not found["disputed"]:
             return lowest.drop("highest")

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingrid.execution import stage
+from pingrid.llm.batches import in_few_tasks
 
 SAMPLE_ROWS = 20_000
+TEXTS_PER_TASK = 5_000
 
 
 def labelled_sample(
@@ -29,8 +31,9 @@ def labelled_sample(
     one_each = given.groupBy("key").agg(F.max("label").alias("label"))
     drawn = one_each.orderBy(F.xxhash64("key"), "key").limit(max_rows)
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).dropna()
-    sample = texts.join(F.broadcast(drawn), "key").groupBy("key", "label")
-    return stage(sample.agg(F.max("text").alias("text")).select("text", "label"))[0]
+    matched = texts.join(F.broadcast(drawn), "key")
+    sample = matched.groupBy("key", "label").agg(F.max("text").alias("text"))
+    return stage(in_few_tasks(sample.select("text", "label"), max_rows, TEXTS_PER_TASK))[0]
 
 
 def log_sigmoid(values: np.ndarray) -> np.ndarray:

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from pingrid.execution import lookup_table, shuffle_partitions, stage
 from pingrid.frames import tally
+from pingrid.llm.batches import in_few_tasks
 
 RESOLVED = "resolved"
 
+_CAPTURES_PER_TASK = 250_000
+
 # Query parameters that tell where a visitor came from, and never which page is meant.
 _TRACKING = r"(?i)^(utm_[a-z]+|gclid|fbclid|msclkid)(=|\z)"
 
@@ -116,10 +119,11 @@ def _timeline(records: DataFrame, slices: int) -> DataFrame:
         F.expr("IF(lower(record_type) = 'response' AND status = 304, NULL, lower(payload_digest))")
         .alias("digest"),
     )
-    captures, _ = stage(captures)
+    captures, found = stage(captures, count="count(*)")
     usable = captures.where("NOT is_full OR url IS NOT NULL AND captured_at IS NOT NULL")
     cut = usable.repartitionByRange(slices, "url", "captured_at", "is_full", "capture", "row")
-    return stage(cut.withColumn("slice", F.spark_partition_id()))[0]
+    sliced = cut.withColumn("slice", F.spark_partition_id())
+    return stage(in_few_tasks(sliced, found["count"], _CAPTURES_PER_TASK))[0]
 
 
 def _with_originals(timeline: DataFrame) -> tuple[DataFrame, DataFrame]:

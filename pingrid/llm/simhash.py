@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pingrid.execution import broadcast_within, shuffle_partitions, stage
 from pingrid.frames import tally
-from pingrid.llm.batches import free_name, map_groups, text_function
+from pingrid.llm.batches import free_name, in_few_tasks, map_groups, text_function
 from pingrid.llm.components import connected_components, join_sets
 from pingrid.llm.gray_index import GrayIndex
 from pingrid.llm.tiles import tile_sides, with_tiles
@@ -26,6 +26,7 @@ from pingrid.operators.skew import salted_join
 
 _SHINGLES_AT_ONCE = 2**16 - 1
 _ID_BYTES = 64
+_TASK_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -99,7 +100,26 @@ def _links(distinct: DataFrame, count: int, hashing: SimHashing) -> DataFrame:
     )
     tiled = with_tiles(dealt, ["band", "shard"], "fingerprint", hashing.shard_rows)
     link = partial(_link_tile, hashing)
-    return stage(map_groups(tiled, ["band", "shard", "tile"], link, "node bigint, root bigint"))[0]
+    forests = map_groups(tiled, ["band", "shard", "tile"], link, "node bigint, root bigint")
+    return stage(in_few_tasks(forests, count * len(masks), _TASK_ROWS))[0]
+
+
+def _groups(texts: DataFrame, hashing: SimHashing) -> tuple[DataFrame, int]:
+    """``id``, ``fingerprint`` and ``component_id`` for ``id`` and ``text``, and their number."""
+    digest = text_function(texts.sparkSession, partial(_fingerprints, hashing), "bigint")
+    digested = texts.select(texts["id"].cast("bigint"), digest("text").alias("fingerprint"))
+    rows, found = stage(digested, count="count(*)")
+    folded = tally(rows.dropna(), ["fingerprint"], {"node": "min(id)", "last": "max(id)"})
+    distinct, _ = stage(in_few_tasks(folded, found["count"], _TASK_ROWS))
+    components = connected_components(_links(distinct, found["count"], hashing))
+    shared = (
+        distinct.join(components, "node", "left")
+        .selectExpr("fingerprint", "last", "coalesce(component, node) AS component")
+        .where("component < last")
+    )
+    joined = salted_join(rows, shared.drop("last"), ["fingerprint"], unique_right=True)
+    component = "IF(id IS NULL, NULL, coalesce(component, id)) AS component_id"
+    return joined.selectExpr("id", "fingerprint", component), found["count"]
 
 
 def group_near_copies(
@@ -116,25 +136,8 @@ def group_near_copies(
     without a key links nothing and has no component. No rows give no rows. Other columns are
     ignored.
     """
-    digest = text_function(documents.sparkSession, partial(_fingerprints, hashing), "bigint")
-    rows, _ = stage(
-        documents.select(F.col(key).cast("bigint").alias("id"), digest(text).alias("fingerprint"))
-    )
-    distinct, found = stage(
-        tally(rows.dropna(), ["fingerprint"], {"node": "min(id)", "last": "max(id)"}),
-        count="count(*)",
-    )
-    components = connected_components(_links(distinct, found["count"], hashing))
-    shared = (
-        distinct.join(components, "node", "left")
-        .selectExpr("fingerprint", "last", "coalesce(component, node) AS component")
-        .where("component < last")
-    )
-    return salted_join(rows, shared.drop("last"), ["fingerprint"], unique_right=True).select(
-        F.col("id").alias(key),
-        "fingerprint",
-        F.expr("IF(id IS NULL, NULL, coalesce(component, id)) AS component_id"),
-    )
+    groups, _ = _groups(documents.select(key, text).toDF("id", "text"), hashing)
+    return groups.withColumnRenamed("id", key)
 
 
 def drop_near_copies(
@@ -148,10 +151,11 @@ def drop_near_copies(
     Of a repeated row one stays. Rows without a key are in no group and all stay. The texts are
     shuffled only if the list of keys to drop is too large to broadcast.
     """
-    groups = group_near_copies(documents, hashing, key, text).toDF("id", "fingerprint", "first")
-    per_key = tally(groups.dropna(), ["id"], {"stays": "min(first) = id", "copies": "count(*)"})
+    groups, rows = _groups(documents.select(key, text).toDF("id", "text"), hashing)
+    figures = {"stays": "min(component_id) = id", "copies": "count(*)"}
+    affected = tally(groups.dropna(), ["id"], figures).where("NOT stays OR copies > 1")
     listed, found = stage(
-        per_key.where("NOT stays OR copies > 1"), keys="count(*)", repeated="count_if(stays)"
+        in_few_tasks(affected, rows, _TASK_ROWS), keys="count(*)", repeated="count_if(stays)"
     )
     other = free_name(documents, "listed")
 

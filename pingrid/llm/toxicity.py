@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingrid.execution import stage
-from pingrid.llm.batches import free_name, map_texts, text_function, with_fields
+from pingrid.llm.batches import free_name, in_few_tasks, map_texts, text_function, with_fields
 from pingrid.llm.crf import SAMPLE_PASSAGES, STEM_LENGTHS, SpanTagger, fit_span_tagger, spans_of
-from pingrid.llm.fitting import SAMPLE_ROWS, log_sigmoid, minimise, sigmoid
+from pingrid.llm.fitting import SAMPLE_ROWS, TEXTS_PER_TASK, log_sigmoid, minimise, sigmoid
 from pingrid.llm.tokens import Tokens, scramble
 
 TOXIC_SCORE = 0.7
@@ -57,7 +57,7 @@ def _independent(labelled: DataFrame, max_rows: int) -> DataFrame:
     leaders = bands.groupBy("band", "label").agg(F.min("draw").alias("draw"))
     unrivalled = leaders.groupBy("draw").count().where(f"count = {_BANDS}")
     drawn = unrivalled.select("draw").orderBy("draw").limit(max_rows)
-    return rows.join(F.broadcast(drawn), "draw").distinct()
+    return in_few_tasks(rows.join(F.broadcast(drawn), "draw").distinct(), max_rows, TEXTS_PER_TASK)
 
 
 def _cues(tokens: Tokens) -> list[np.ndarray]:
