@@ -136,7 +136,8 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side. All have ended when this returns or raises."""
+    # A query hands its settings to its tasks as local properties, so each step needs its own copy.
+    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        inherit = inheritable_thread_target(spark)
-        started = [pool.submit(copy_context().run, inherit(step)) for step in steps]
+        started = [pool.submit(copy_context().run, step) for step in inheriting]
     return [step.result() for step in started]
