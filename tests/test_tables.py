@@ -3,6 +3,7 @@
 import random
 from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -83,8 +84,12 @@ def test_a_named_load_happens_once_even_across_compaction(spark, table):
 
 def test_a_long_history_is_neither_listed_nor_read(spark, table):
     first = table.prepare(events(spark, "a", [0]), Span(day(0), day(1)), replaces=True)
-    for number in range(1, 296):
-        table.commit(replace(first, id=f"{number:08d}-0"), Batch("feed", number))
+    records = Path(table.path, "_loads")
+    records.mkdir()
+    # Plain files, since Hadoop would start two processes for each of them.
+    with patch.object(Folder, "publish", lambda _, name, text: (records / name).write_text(text)):
+        for number in range(1, 3006):
+            table.commit(replace(first, id=f"{number:08d}-0"), Batch("feed", number))
     table.replace(events(spark, "b", [0]), Span(day(0), day(1)))
 
     opened = Table(spark, table.path, table.layout)
@@ -92,10 +97,10 @@ def test_a_long_history_is_neither_listed_nor_read(spark, table):
         patch.object(Folder, "read", autospec=True, side_effect=Folder.read) as reads,
         patch.object(Folder, "names", side_effect=AssertionError),
     ):
-        for number in (3, 295, 296):
+        for number in (3, 3005, 3006):
             opened.append(events(spark, "c", [1]), name=Batch("feed", number))
         assert_same_rows(opened.read(), [("b", day(0)), ("c", day(1))])
-    assert reads.call_count <= MANIFEST_EVERY and opened.version == 297
+    assert reads.call_count <= MANIFEST_EVERY and opened.version == 3007
 
 
 def test_of_two_writers_the_second_fails(spark, table):
