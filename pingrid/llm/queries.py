@@ -7,6 +7,7 @@ reported as digests, which makes runs cheap to compare.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pingrid.execution import spread
 from pingrid.llm import bpe, packing, quality, sharding, simhash, toxicity, url_rules
 from pingrid.llm.embedding_dedup import link_near_vectors
 from pingrid.llm.fitting import labelled_sample
@@ -38,6 +39,17 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents, for costly work on each text.
+
+    A row group is read by one task, so a small corpus with fewer files than there are cores is
+    dealt among them first. Any other is processed where it is read.
+    """
+    documents = read_table(spark, sf_dir, "documents")
+    has_few_files = len(documents.inputFiles()) < spark.sparkContext.defaultParallelism
+    return spread(documents) if has_few_files else documents
+
+
 def labelled_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
     """URLs with whether they are ``blocked``: by the list, else by the labels of their document.
 
@@ -68,7 +80,7 @@ def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
-    encoded = bpe.encode_texts(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    encoded = bpe.encode_texts(read_texts(spark, sf_dir).select("doc_id", "text"))
     return bpe.decode_ids(encoded.drop("text")).select(
         "doc_id",
         bpe.id_count("ids").alias("n_tokens"),
@@ -92,7 +104,7 @@ def toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's toxicity and offending spans, and whether it was held out of training."""
-    documents = read_table(spark, sf_dir, "documents")
+    documents = read_texts(spark, sf_dir)
     return toxicity.score_toxicity(documents, toxicity_model(spark, sf_dir)).selectExpr(
         "doc_id",
         f"{IS_HELD_OUT} AS held_out",
@@ -111,14 +123,13 @@ def quality_model(spark: SparkSession, sf_dir: str) -> quality.QualityModel:
 
 def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's expected grade, its chance of being better than junk, and the selection."""
-    documents = read_table(spark, sf_dir, "documents")
-    graded = quality.grade_documents(documents, quality_model(spark, sf_dir))
+    graded = quality.grade_documents(read_texts(spark, sf_dir), quality_model(spark, sf_dir))
     return graded.select("doc_id", "expected_grade", "tail_probability", "selected")
 
 
 def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash, and the group that links of at most two differing bits form."""
-    return simhash.group_near_copies(read_table(spark, sf_dir, "documents")).selectExpr(
+    return simhash.group_near_copies(read_texts(spark, sf_dir)).selectExpr(
         "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
     )
 
@@ -130,7 +141,7 @@ def checksummed_pieces(documents: DataFrame) -> DataFrame:
 
 def packing_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
-    pieces = checksummed_pieces(read_table(spark, sf_dir, "documents"))
+    pieces = checksummed_pieces(read_texts(spark, sf_dir))
     return packing.pack_pieces(pieces.drop("ids"))
 
 

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from pingrid.llm import queries
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import arrow_table, insulting, junk, prose
 from tests.llm.test_packing import expected_pieces, sequence_fills
@@ -63,5 +64,17 @@ def test_the_whole_run_packs_the_clean_documents(spark, corpus, tokenizer):
     sequence_fills(packed)
 
 
+def test_a_corpus_is_dealt_among_the_cores_only_if_its_files_are_too_few(spark, tmp_path):
+    draw, cores = random.Random(0), spark.sparkContext.defaultParallelism
+    documents = [(n, draw.randbytes(1_000).hex()) for n in range(1_000)]
+    dealt = queries.read_texts(spark, write(tmp_path, documents, []))
+    assert dealt.selectExpr("spark_partition_id()").distinct().count() == cores
+    assert_same_rows(dealt["doc_id", "text"], documents)
+
+    dealt.write.parquet(str(tmp_path / "many" / "documents.parquet"))
+    in_place = queries.read_texts(spark, str(tmp_path / "many"))
+    assert in_place.sameSemantics(queries.read_table(spark, str(tmp_path / "many"), "documents"))
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write(tmp_path, [], []))) == []
