@@ -46,7 +46,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, with staged Parquet files between them."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    docs = queries.read_texts(spark, sf_dir)
     *filters, (_, finish) = STAGES
     for _, keep in filters:
         docs, _ = stage(keep(spark, docs, sf_dir))
