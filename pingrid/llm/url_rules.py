@@ -3,6 +3,9 @@
 FP-growth finds the combinations of tokens that are frequent among blocked URLs. They are then
 counted among all labelled URLs, and those that predict blocking confidently enough become rules.
 An inverted index from tokens to rules leaves each URL only a few of them to check.
+
+FP-growth lists combinations of every length, exponentially many for a long URL that is repeated.
+Those of long URLs are therefore grown one token at a time, and no further than a rule can be long.
 """
 
 import string
@@ -27,6 +30,9 @@ ALLOW, BLOCK = "allow", "block"
 _PARTS = r"://([^/?#]*+)([^?#]*+)([^#]*+)"
 _TOKEN = r"[\p{L}\p{N}]++"
 
+_COUNTS = {"hits": "count_if(blocked)", "urls": "count(*)"}
+_SUMS = {"hits": "sum(hits)", "urls": "sum(urls)"}
+
 
 def _part(url: Column, number: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, number), F.lit(""))
@@ -84,8 +90,8 @@ class Mining:
 
     A rule has up to ``max_length`` tokens. It fits a ``min_support`` share of the blocked URLs and
     at least ``min_count`` of them, and a ``min_confidence`` share of those it fits are blocked.
-    Combinations are formed from the ``basket_tokens`` most telling tokens of each blocked URL, so
-    there are at most ``2 ** basket_tokens / min_support`` of them however long or alike URLs are.
+    A URL is long if it has more than ``basket_tokens`` frequent tokens to combine. That keeps
+    FP-growth within ``2 ** basket_tokens / min_support`` combinations, and never changes a result.
     """
 
     min_support: float = 0.005
@@ -94,6 +100,14 @@ class Mining:
     max_length: int = 3
     basket_tokens: int = 10
 
+    def least_support(self, blocked_urls: int) -> int:
+        """How many of so many blocked URLs a rule must fit."""
+        return max(self.min_count, ceil(self.min_support * blocked_urls), 1)
+
+    def is_sure(self, rule: MinedRule) -> bool:
+        """Whether enough of the URLs that it fits are blocked."""
+        return rule.confidence >= self.min_confidence
+
 
 class RuleIndex:
     """An inverted index of token sets. Each is listed under the token that fewest others have."""
@@ -111,17 +125,64 @@ class RuleIndex:
         return [number for number, tokens in listed if tokens <= held]
 
 
-def _count_candidates(baskets: DataFrame, candidates: Sequence[frozenset[str]]) -> list[MinedRule]:
-    """The exact support and confidence of each candidate, from baskets that have been counted."""
+def _with_fitting(baskets: DataFrame, candidates: Sequence[frozenset[str]]) -> DataFrame:
+    """Each basket once for the ``number`` of every candidate that lies within its tokens."""
     index = RuleIndex(candidates)
 
     def fitting(spaced: pa.Array) -> pa.Array:
         return pa.array(map(index.matches, spaced.to_pylist()), pa.list_(pa.int32()))
 
     fits = text_function(baskets.sparkSession, fitting, "array<int>")(F.array_join("tokens", " "))
-    fitted = baskets.withColumn("fits", fits).selectExpr("explode(fits) AS number", "hits", "urls")
-    counts = tally(fitted, ["number"], {"hits": "sum(hits)", "urls": "sum(urls)"}).collect()
-    return [MinedRule(candidates[number], hits, hits / urls) for number, hits, urls in counts]
+    return baskets.withColumn("number", fits).withColumn("number", F.explode("number"))
+
+
+def _count_candidates(baskets: DataFrame, candidates: Sequence[frozenset[str]]) -> set[MinedRule]:
+    """The exact support and confidence of each candidate, from baskets that have been counted."""
+    counts = tally(_with_fitting(baskets, candidates), ["number"], _SUMS).collect()
+    return {MinedRule(candidates[number], hits, hits / urls) for number, hits, urls in counts}
+
+
+def _lengthen(baskets: DataFrame, stems: Sequence[frozenset[str]], least: int) -> set[MinedRule]:
+    """The frequent combinations of a stem and one more token that a long blocked URL holds.
+
+    A token that all of a stem's URLs have is passed over: no rule could need it beside that stem.
+    """
+    pairs = _with_fitting(baskets, stems).withColumn("token", F.explode("tokens"))
+    counts = (
+        tally(pairs, ["number", "token"], _SUMS | {"in_long": "bool_or(is_long AND hits > 0)"})
+        .where(f"in_long AND hits >= {least}")
+        .selectExpr("*", "urls < max(urls) OVER (PARTITION BY number) AS narrows")
+        .where("narrows")
+    )
+    return {
+        MinedRule(stems[row.number] | {row.token}, row.hits, row.hits / row.urls)
+        for row in counts.collect()
+    }
+
+
+def _combine(
+    tokenized: DataFrame, tokens: Sequence[str], blocked_urls: int, mining: Mining
+) -> set[MinedRule]:
+    """The frequent combinations of the tokens that a rule can consist of, counted in all URLs."""
+    least = mining.least_support(blocked_urls)
+    held = F.array_intersect(F.split(F.lit(" ".join(tokens)), " "), "tokens")
+    sized = tokenized.withColumn("tokens", held).withColumn(
+        "is_long", F.size("tokens") > mining.basket_tokens
+    )
+    urls, found = stage(sized, long="count_if(blocked AND is_long)")
+    baskets = tally(urls, ["tokens", "is_long"], _COUNTS)
+
+    items = urls.where("blocked").selectExpr("IF(is_long, array(), tokens) AS items")
+    frequent = FPGrowth(minSupport=(least - 0.5) / blocked_urls).fit(items).freqItemsets
+    short = frequent.where(F.size("items").between(2, mining.max_length)).collect()
+    combined = _count_candidates(baskets, [frozenset(row["items"]) for row in short])
+
+    stems = [frozenset({token}) for token in tokens] if found["long"] else []
+    while stems and len(stems[0]) < mining.max_length:
+        longer = _lengthen(baskets, stems, least)
+        stems = [rule.tokens for rule in longer if not mining.is_sure(rule)]
+        combined |= longer
+    return combined
 
 
 def _without_redundant(rules: Sequence[MinedRule]) -> list[MinedRule]:
@@ -140,30 +201,20 @@ def mine_rules(
 ) -> list[MinedRule]:
     """The rules for blocking that all the labelled URLs support, the surest first.
 
-    Every row counts, repeated ones too, except those with a null URL or label. Without blocked URLs
-    there are no rules.
+    Every token of every row counts, of repeated rows too, except where the URL or label is null.
+    Only the rules that hold a shorter rule are left out. Without blocked URLs there are no rules.
     """
     rows = labelled.select(F.col(url).alias("url"), F.col(blocked).cast("boolean").alias("blocked"))
-    counts = {"hits": "count_if(blocked)", "urls": "count(*)"}
     with staging_scope():
         tokenized = rows.dropna().select(url_tokens(F.col("url")).alias("tokens"), "blocked")
-        tokenized, total = stage(tokenized, **counts)
-        least = max(mining.min_count, ceil(mining.min_support * total["hits"]), 1)
-        per_token = tally(tokenized.selectExpr("explode(tokens) AS token", "*"), ["token"], counts)
-        frequent = per_token.where(f"hits >= {least}").collect()
-        if not frequent:
-            return []
-        frequent.sort(key=lambda row: (-row.hits / row.urls, row.token))
-        telling = F.split(F.lit(" ".join(row.token for row in frequent)), " ")
-        baskets, _ = stage(tokenized.withColumn("tokens", F.array_intersect(telling, "tokens")))
-
-        most_telling = F.slice("tokens", 1, mining.basket_tokens).alias("items")
-        items = baskets.where("blocked").select(most_telling)
-        found = FPGrowth(minSupport=(least - 0.5) / total["hits"]).fit(items).freqItemsets
-        short = found.where(F.size("items") <= mining.max_length).collect()
-        candidates = [frozenset(row["items"]) for row in short]
-        rules = _count_candidates(tally(baskets, ["tokens"], counts), candidates)
-    return _without_redundant([rule for rule in rules if rule.confidence >= mining.min_confidence])
+        tokenized, total = stage(tokenized, **_COUNTS)
+        per_token = tally(tokenized.selectExpr("explode(tokens) AS token", "*"), ["token"], _COUNTS)
+        frequent = per_token.where(f"hits >= {mining.least_support(total['hits'])}").collect()
+        rules = {MinedRule(frozenset({token}), hits, hits / urls) for token, hits, urls in frequent}
+        # A token that is a rule by itself needs no company.
+        if unsure := sorted(str(rule) for rule in rules if not mining.is_sure(rule)):
+            rules |= _combine(tokenized, unsure, total["hits"], mining)
+    return _without_redundant(list(filter(mining.is_sure, rules)))
 
 
 def apply_list(pages: DataFrame, listed: Sequence[ListedRule], url: str = "url") -> DataFrame:

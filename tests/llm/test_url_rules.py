@@ -6,6 +6,7 @@ from itertools import combinations
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from pingrid.llm import queries, url_rules
@@ -29,6 +30,19 @@ def made_up_urls(seed, count):
         yield url, blocked != (draw.random() < 0.02)
 
 
+def rules_by_counting(labelled, least):
+    """The shortest sure rules, from every combination of up to three tokens of every URL."""
+    seen, blocked = Counter(), Counter()
+    tokenized = labelled.dropna().select(url_rules.url_tokens(F.col("url")), "blocked")
+    for tokens, label in rows_of(tokenized):
+        sets = [frozenset(some) for size in (1, 2, 3) for some in combinations(tokens, size)]
+        seen.update(sets)
+        blocked.update(sets * label)
+    sure = {some for some, hits in blocked.items() if hits >= least and hits / seen[some] >= 0.9}
+    shortest = [some for some in sure if not any(other < some for other in sure)]
+    return {MinedRule(some, blocked[some], blocked[some] / seen[some]) for some in shortest}
+
+
 def test_tokens_say_where_a_word_stands(spark):
     urls = [(1, "https://WWW.Win-big.example.com:81/En/x9.html?q=é+b#not"), (2, "plain"), (3, None)]
     tokens = frame(spark, PAGES, urls).select(F.sort_array(url_rules.url_tokens(F.col("url"))))
@@ -40,16 +54,7 @@ def test_tokens_say_where_a_word_stands(spark):
 def test_rules_equal_brute_force_and_judge_unseen_urls(spark):
     labelled = frame(spark, LABELLED, [*made_up_urls(0, 1500), (None, True), ("http://a/", None)])
     mined = url_rules.mine_rules(labelled, Mining(min_support=0, min_count=20))
-
-    seen, blocked = Counter(), Counter()
-    tokenized = labelled.dropna().select(url_rules.url_tokens(F.col("url")), "blocked")
-    for tokens, label in rows_of(tokenized):
-        sets = [frozenset(some) for size in (1, 2, 3) for some in combinations(tokens, size)]
-        seen.update(sets)
-        blocked.update(sets * label)
-    sure = {some for some, hits in blocked.items() if hits >= 20 and hits / seen[some] >= 0.9}
-    shortest = [some for some in sure if not any(other < some for other in sure)]
-    assert set(mined) == {MinedRule(s, blocked[s], blocked[s] / seen[s]) for s in shortest}
+    assert set(mined) == rules_by_counting(labelled, least=20)
     assert set(map(str, mined)) == {"host:casino", "host:free path:pills"}
 
     judged = url_rules.judge_urls(frame(spark, LABELLED, made_up_urls(1, 500)), mined)
@@ -57,11 +62,26 @@ def test_rules_equal_brute_force_and_judge_unseen_urls(spark):
     assert "Exchange hashpartitioning" not in judged._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("basket_tokens", [0, 10])
+def test_no_rule_is_lost_in_long_urls(spark, basket_tokens):
+    draw, rows = random.Random(0), []
+    for _ in range(600):
+        words = draw.sample(range(18), draw.randint(1, 16))
+        blocked = {0, 1, 2} <= set(words) or {3, 4} <= set(words)
+        rows.append(("http://a/" + "/".join(f"w{n}" for n in words), blocked))
+    labelled = frame(spark, LABELLED, rows)
+    mined = url_rules.mine_rules(labelled, Mining(min_count=20, basket_tokens=basket_tokens))
+    assert set(mined) == rules_by_counting(labelled, least=20)
+    assert {"path:w0 path:w1 path:w2", "path:w3 path:w4"} <= set(map(str, mined))
+
+
 def test_a_hot_url_with_many_tokens_does_not_blow_up_the_mining(spark):
-    hot = "http://spam.example/" + "/".join(f"w{n}" for n in range(60))
+    words = [f"w{n}" for n in range(300)]
+    hot = "http://spam.example/" + "/".join(words)
     rows = [(hot, True)] * 200 + [("http://a.example/", False)] * 400
     mined = url_rules.mine_rules(frame(spark, LABELLED, rows))
-    assert 0 < len(mined) <= Mining.basket_tokens and all(len(rule.tokens) == 1 for rule in mined)
+    assert set(map(str, mined)) == {"host:spam", *(f"path:{word}" for word in words)}
+    assert url_rules.mine_rules(frame(spark, LABELLED, rows + [(hot, False)] * 200)) == []
 
 
 def test_the_longest_listed_rule_wins_and_odd_urls_are_allowed(spark):
