@@ -79,6 +79,18 @@ def test_a_hot_key_is_numbered_by_many_tasks_and_alike_by_any_number(spark, conf
     assert max(Counter(task for _, task, _ in hot).values()) < 500
 
 
+@pytest.mark.parametrize("crowded", ["7", "NULL"])
+def test_a_third_of_the_rows_with_one_id_are_numbered_by_many_tasks(spark, configured, crowded):
+    configured({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "20"})
+    rows = spark.range(3_000).selectExpr(f"IF(id < 1000, {crowded}, id) AS doc_id", "5 AS draw")
+    placed = sharding.assign_shards(rows, TREE)
+    slotted = sharding.number_slots(placed, TREE, max_repeats=100)
+    assert_gapless(slotted)
+    assert_same_rows(slotted.drop("slot"), rows_of(placed))
+    tasks = Counter(task for task, _ in rows_of(slotted.selectExpr("spark_partition_id()", "slot")))
+    assert max(tasks.values()) < 500
+
+
 def test_odd_rows_are_placed_and_written(spark, tmp_path):
     rows = [(None, "a"), (None, "b"), (1, None), (2, ""), (3, "x" * 3_000_000), *[(4, "twin")] * 2]
     clashing = ("'x' AS shard", "'y' AS slot", "7 AS part")
