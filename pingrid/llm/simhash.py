@@ -13,7 +13,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingrid.execution import broadcast_within, shuffle_partitions, stage
@@ -74,10 +74,15 @@ def _fingerprints(hashing: SimHashing, texts: pa.Array) -> pa.Array:
     return pa.array(unsigned.view(np.int64))
 
 
+def _fingerprint_column(rows: DataFrame, hashing: SimHashing, text: str) -> Column:
+    return text_function(rows.sparkSession, partial(_fingerprints, hashing), "bigint")(text)
+
+
 def _link_tile(hashing: SimHashing, tile: pa.Table) -> pa.Table:
     """A spanning forest of the near pairs that agree on the tile's band, never the pairs."""
-    tile = tile.sort_by("node")
-    nodes, prints = tile["node"].to_numpy(), tile["fingerprint"].to_numpy().view(np.uint64)
+    tile = tile.sort_by("fingerprint")
+    nodes = tile["fingerprint"].to_numpy()
+    prints = nodes.view(np.uint64)
     # With the band rotated to the top, Gray order keeps the fingerprints that share it together.
     mask = hashing.band_masks()[tile["band"][0].as_py()]
     turn = 64 - mask.bit_length()
@@ -96,7 +101,7 @@ def _links(distinct: DataFrame, count: int, hashing: SimHashing) -> DataFrame:
     shards = max(shuffle_partitions(distinct.sparkSession), ceil(2 * count / hashing.shard_rows))
     banded = distinct.select("*", F.posexplode(F.lit(masks)).alias("band", "mask"))
     dealt = banded.selectExpr(
-        "node", "fingerprint", "band", f"pmod(xxhash64(fingerprint & mask), {shards}) AS shard"
+        "fingerprint", "band", f"pmod(xxhash64(fingerprint & mask), {shards}) AS shard"
     )
     tiled = with_tiles(dealt, ["band", "shard"], "fingerprint", hashing.shard_rows)
     link = partial(_link_tile, hashing)
@@ -105,21 +110,29 @@ def _links(distinct: DataFrame, count: int, hashing: SimHashing) -> DataFrame:
 
 
 def _groups(texts: DataFrame, hashing: SimHashing) -> tuple[DataFrame, int]:
-    """``id``, ``fingerprint`` and ``component_id`` for ``id`` and ``text``, and their number."""
-    digest = text_function(texts.sparkSession, partial(_fingerprints, hashing), "bigint")
-    digested = texts.select(texts["id"].cast("bigint"), digest("text").alias("fingerprint"))
-    rows, found = stage(digested, count="count(*)")
-    folded = tally(rows.dropna(), ["fingerprint"], {"node": "min(id)", "last": "max(id)"})
+    """``id``, ``fingerprint`` and ``leader`` for each ``id`` and ``text``, and their number.
+
+    The leader is the smallest ``(id, fingerprint)`` of the group. Fingerprints are linked and not
+    ids, so an id that two texts share does not join their groups.
+    """
+    digest = _fingerprint_column(texts, hashing, "text").alias("fingerprint")
+    rows, found = stage(texts.select(texts["id"].cast("bigint"), digest), count="count(*)")
+    folded = tally(rows.dropna(), ["fingerprint"], {"id": "min(id)", "last": "max(id)"})
     distinct, _ = stage(in_few_tasks(folded, found["count"], _TASK_ROWS))
-    components = connected_components(_links(distinct, found["count"], hashing))
+    links = _links(distinct, found["count"], hashing)
+    members = connected_components(links).withColumnRenamed("node", "fingerprint")
+
+    own = "struct(id, fingerprint)"
+    leader = f"coalesce(leader, {own}) AS leader"
+    leaders = tally(distinct.join(members, "fingerprint"), ["component"], {"leader": f"min({own})"})
+    led = salted_join(members, leaders, ["component"], "inner", unique_right=True)
     shared = (
-        distinct.join(components, "node", "left")
-        .selectExpr("fingerprint", "last", "coalesce(component, node) AS component")
-        .where("component < last")
+        distinct.join(led, "fingerprint", "left")
+        .where("leader IS NOT NULL OR id < last")
+        .selectExpr("fingerprint", leader)
     )
-    joined = salted_join(rows, shared.drop("last"), ["fingerprint"], unique_right=True)
-    component = "IF(id IS NULL, NULL, coalesce(component, id)) AS component_id"
-    return joined.selectExpr("id", "fingerprint", component), found["count"]
+    joined = salted_join(rows, shared, ["fingerprint"], unique_right=True)
+    return joined.selectExpr("id", "fingerprint", leader), found["count"]
 
 
 def group_near_copies(
@@ -132,12 +145,13 @@ def group_near_copies(
 
     That is the smallest key that can be reached by links, the row's own included. No link is
     missed. Null and blank texts have the fingerprint zero and are linked like any other; whole
-    texts count, however long. A key stands for one text, and repeated rows stay repeated. A row
-    without a key links nothing and has no component. No rows give no rows. Other columns are
-    ignored.
+    texts count, however long. Repeated rows stay repeated, and rows are not linked by sharing a
+    key. A row without a key links nothing and has no component. No rows give no rows. Other columns
+    are ignored.
     """
     groups, _ = _groups(documents.select(key, text).toDF("id", "text"), hashing)
-    return groups.withColumnRenamed("id", key)
+    component = F.expr("IF(id IS NULL, NULL, leader.id) AS component_id")
+    return groups.select(F.col("id").alias(key), "fingerprint", component)
 
 
 def drop_near_copies(
@@ -148,16 +162,18 @@ def drop_near_copies(
 ) -> DataFrame:
     """One row of each group of ``group_near_copies``, the one with the smallest key, unchanged.
 
-    Of a repeated row one stays. Rows without a key are in no group and all stay. The texts are
-    shuffled only if the list of keys to drop is too large to broadcast.
+    Of a repeated row one stays, and of unlike texts under one key each that leads its own group.
+    Rows without a key are in no group and all stay. Texts are shuffled only if their key is
+    repeated or the list of keys to drop is too large to broadcast.
     """
     groups, rows = _groups(documents.select(key, text).toDF("id", "text"), hashing)
-    figures = {"stays": "min(component_id) = id", "copies": "count(*)"}
+    leads = "leader = struct(id, fingerprint)"
+    figures = {"stays": f"bool_or({leads})", "copies": "count(*)"}
     affected = tally(groups.dropna(), ["id"], figures).where("NOT stays OR copies > 1")
     listed, found = stage(
         in_few_tasks(affected, rows, _TASK_ROWS), keys="count(*)", repeated="count_if(stays)"
     )
-    other = free_name(documents, "listed")
+    other, own = free_name(documents, "listed"), free_name(documents, "own")
 
     def matching(keys: DataFrame, count: int, how: str) -> DataFrame:
         side = broadcast_within(keys.select(F.col("id").alias(other)), count * _ID_BYTES)
@@ -167,4 +183,8 @@ def drop_near_copies(
     if not found["repeated"]:
         return single
     repeated = matching(listed.where("stays"), found["repeated"], "left_semi")
-    return single.union(repeated.dropDuplicates([key]))
+    digest = _fingerprint_column(documents, hashing, text).alias("fingerprint")
+    named = repeated.withColumn(own, F.struct(F.col(key).cast("bigint").alias("id"), digest))
+    leaders = groups.where(leads).select(F.col("leader").alias(own)).distinct()
+    chosen = named.dropDuplicates([own]).join(leaders, own)
+    return single.union(chosen.drop(own))
