@@ -23,9 +23,32 @@ _BLANK_LINE = r"'\r\n\r\n'"
 _GZIP_MAGIC = b"\x1f\x8b"
 
 
+class _Inflated(io.RawIOBase):
+    """The contents of a gzipped file, which like a plain one just ends where it was cut off."""
+
+    def __init__(self, packed: io.BytesIO) -> None:
+        self._file = gzip.GzipFile(fileobj=packed)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            return self._file.readinto1(buffer)
+        except EOFError:
+            return 0
+
+
+def _block(stream: io.BufferedIOBase, claimed: int) -> Iterator[bytes]:
+    """Up to ``claimed`` bytes, in parts, so that a false claim reserves no memory."""
+    while part := stream.read(min(claimed, BATCH_BYTES)):
+        claimed -= len(part)
+        yield part
+
+
 def _records_in(content: bytes) -> Iterator[bytes]:
     stream = io.BytesIO(content)
-    stream = gzip.GzipFile(fileobj=stream) if content.startswith(_GZIP_MAGIC) else stream
+    stream = io.BufferedReader(_Inflated(stream)) if content.startswith(_GZIP_MAGIC) else stream
     for line in stream:
         if line.startswith(b"WARC/"):
             head, length = [line], 0
@@ -34,7 +57,7 @@ def _records_in(content: bytes) -> Iterator[bytes]:
                 name, _, value = head[-1].partition(b":")
                 if name.lower() == b"content-length" and value.strip().isdigit():
                     length = int(value)
-            yield b"".join(head) + stream.read(length)
+            yield b"".join([*head, *_block(stream, length)])
 
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +73,10 @@ def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The bytes of each ``record`` of plain or gzipped WARC files, which a task holds whole."""
+    """The bytes of each ``record`` of plain or gzipped WARC files, which a task holds whole.
+
+    A file that was cut off gives all that it holds; ``parse_records`` marks its last record.
+    """
     limit_batches(spark)
     files = spark.read.format("binaryFile").load(path)
     return files.select("content").mapInArrow(_split_files, "record binary")
@@ -70,8 +96,9 @@ def parse_records(raw: DataFrame, record: str = "record") -> DataFrame:
     """
     rows = raw.select(F.col(record).cast("binary").alias("record"))
     rows = with_evaluated(rows, "head", f"substring_index(string(record), {_BLANK_LINE}, 1)")
-    rows = with_evaluated(rows, "claimed", f"try_cast({_field('Content-Length')} AS int)")
-    rows = with_evaluated(rows, "block", "substring(record, octet_length(head) + 5, claimed)")
+    rows = with_evaluated(rows, "claimed", f"try_cast({_field('Content-Length')} AS bigint)")
+    held = "int(IF(claimed >= 0, least(claimed, octet_length(record)), NULL))"
+    rows = with_evaluated(rows, "block", f"substring(record, octet_length(head) + 5, {held})")
     rows = with_evaluated(
         rows.drop("record"),
         "http",

@@ -143,5 +143,18 @@ def test_plain_and_gzipped_files_are_read(spark, tmp_path):
     ]
 
 
+def test_cut_off_files_and_false_lengths_give_truncated_records(spark, tmp_path):
+    # The damage to these files is made up for the test.
+    noise = random.Random(0).randbytes(50_000)
+    whole, cut, plain = (response(id, "http://a/", 1, [], noise) for id in "wcp")
+    boastful = response("b", "http://a/", 1).replace(b"Length: ", b"Length: 999999999999999")
+    (tmp_path / "a.warc.gz").write_bytes((gzip.compress(whole) + gzip.compress(cut))[:-500])
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(boastful))
+    (tmp_path / "c.warc").write_bytes(plain[:-500])
+    records = parse_records(read_records(spark, str(tmp_path)))
+    expected = [("w", False), ("c", True), ("b", True), ("p", True)]
+    assert_same_rows(records["record_id", "truncated"], expected)
+
+
 def test_no_records_give_no_rows(spark):
     assert resolve_revisits(parsed(spark, [])).collect() == []
