@@ -131,6 +131,8 @@ def _groups(texts: DataFrame, hashing: SimHashing) -> tuple[DataFrame, int]:
         .where("leader IS NOT NULL OR id < last")
         .selectExpr("fingerprint", leader)
     )
+    # Staged, it has a known size and a join of its own, which Spark can broadcast or split.
+    shared, _ = stage(in_few_tasks(shared, found["count"], _TASK_ROWS))
     joined = salted_join(rows, shared, ["fingerprint"], unique_right=True)
     return joined.selectExpr("id", "fingerprint", leader), found["count"]
 
