@@ -25,9 +25,10 @@ _FOUND = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float6
 class TreeSearch:
     """How the ``k`` nearest are looked for.
 
-    With a ``relaxation`` of one the search is exact. A larger one skips the subtrees that cannot be
-    that many times nearer than the ``k``-th best so far. A shard holds about ``shard_numbers``
-    vector components at most and a block of queries ``block_numbers``.
+    With a ``relaxation`` of one the search is exact. A larger one may skip rows that barely beat
+    the ``k``-th best so far: at 1.25, those in the last fifth of the way from the best to it. The
+    very best is always found. A shard holds about ``shard_numbers`` vector components at most and a
+    block of queries ``block_numbers``.
     """
 
     k: int = 20

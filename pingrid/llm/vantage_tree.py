@@ -58,6 +58,18 @@ class _Search:
         for old, merged in zip(held, (ids, scores, cosines)):
             old[touched] = merged[best]
 
+    def reach(self, asking: np.ndarray, node: _Node, relaxation: float) -> np.ndarray:
+        """How near a node must be able to come to each query to be entered.
+
+        Rows that bunch, as all do beside a much longer vector, are almost equally far from a query,
+        and relaxing that whole distance would skip them all. So only a part that tells rows apart
+        is relaxed: the depth of the node or the spread of the best so far, whichever is less.
+        """
+        first, last = (_distances(self.cosines[asking, place]) for place in (0, -1))
+        # No distance exceeds two, but that of a place still empty is infinite.
+        telling = np.minimum(last - np.minimum(first, 2), node.far - node.near)
+        return last - telling * (1 - 1 / relaxation)
+
 
 class VantageTree:
     """A tree over one or more non-zero vectors. ``compared`` counts the pairs scored in leaves."""
@@ -87,7 +99,7 @@ class VantageTree:
         """Ids and inner products of each query's ``k`` best rows but its own, padded with NOBODY.
 
         Each query first tries the leaf that it falls into. It then enters only the nodes that the
-        triangle inequality puts within its ``k``-th best distance divided by ``relaxation``.
+        triangle inequality puts within its ``k``-th best distance, shortened by ``relaxation``.
         """
         search, everyone = _Search(queries, own_ids, k), np.arange(len(queries))
         for leaf, asking in self._home_leaves(self._root, search, everyone):
@@ -114,7 +126,7 @@ class VantageTree:
             distances = _distances(search.lifted[asking] @ node.vantage)
             for half in node.halves:
                 gap = np.maximum(half.near - distances, distances - half.far) - _DISTANCE_SLACK
-                reach = _distances(search.cosines[asking, -1]) / relaxation
+                reach = search.reach(asking, half, relaxation)
                 self._visit(half, search, asking[gap <= reach], relaxation)
 
     def _scan(self, leaf: _Node, search: _Search, asking: np.ndarray) -> None:
