@@ -5,7 +5,7 @@ counted among all labelled URLs, and those that predict blocking confidently eno
 An inverted index from tokens to rules leaves each URL only a few of them to check.
 
 FP-growth lists combinations of every length, exponentially many for a long URL that is repeated.
-Those of long URLs are therefore grown one token at a time, and no further than a rule can be long.
+Those of long URLs are therefore grown one token at a time, for as long as a rule can come of them.
 """
 
 import string
@@ -88,7 +88,7 @@ class MinedRule:
 class Mining:
     """Which combinations of tokens become rules.
 
-    A rule has up to ``max_length`` tokens. It fits a ``min_support`` share of the blocked URLs and
+    A rule has any number of tokens. It fits a ``min_support`` share of the blocked URLs and
     at least ``min_count`` of them, and a ``min_confidence`` share of those it fits are blocked.
     A URL is long if it has more than ``basket_tokens`` frequent tokens to combine. That keeps
     FP-growth within ``2 ** basket_tokens / min_support`` combinations, and never changes a result.
@@ -97,7 +97,6 @@ class Mining:
     min_support: float = 0.005
     min_count: int = 5
     min_confidence: float = 0.9
-    max_length: int = 3
     basket_tokens: int = 10
 
     def least_support(self, blocked_urls: int) -> int:
@@ -142,21 +141,32 @@ def _count_candidates(baskets: DataFrame, candidates: Sequence[frozenset[str]])
     return {MinedRule(candidates[number], hits, hits / urls) for number, hits, urls in counts}
 
 
-def _lengthen(baskets: DataFrame, stems: Sequence[frozenset[str]], least: int) -> set[MinedRule]:
+def _lengthen(
+    baskets: DataFrame, stems: Sequence[frozenset[str]], least: int, min_confidence: float
+) -> set[MinedRule]:
     """The frequent combinations of a stem and one more token that a long blocked URL holds.
 
-    A token that all of a stem's URLs have is passed over: no rule could need it beside that stem.
+    Those that cannot be part of a shortest rule are passed over. In such a part, each token rules
+    out some allowed URL that the others fit, and those others are a stem. It also fits a basket
+    that is sure by itself, since no rule is surer than the surest of its baskets.
     """
     pairs = _with_fitting(baskets, stems).withColumn("token", F.explode("tokens"))
+    prospects = {"in_long": "bool_or(is_long AND hits > 0)", "surest": "max(hits / urls)"}
     counts = (
-        tally(pairs, ["number", "token"], _SUMS | {"in_long": "bool_or(is_long AND hits > 0)"})
+        tally(pairs, ["number", "token"], _SUMS | prospects)
         .where(f"in_long AND hits >= {least}")
-        .selectExpr("*", "urls < max(urls) OVER (PARTITION BY number) AS narrows")
+        .where(F.col("surest") >= min_confidence)
+        .selectExpr("*", "urls - hits < max(urls - hits) OVER (PARTITION BY number) AS narrows")
         .where("narrows")
     )
+    numbered = pa.table({"number": range(len(stems)), "stem": list(map(list, stems))})
+    longer = counts.join(baskets.sparkSession.createDataFrame(numbered), "number").selectExpr(
+        "sort_array(array_append(stem, token)) AS tokens", "hits", "urls"
+    )
+    promising = tally(longer, longer.columns, {"ways": "count(*)"}).where("ways = size(tokens)")
     return {
-        MinedRule(stems[row.number] | {row.token}, row.hits, row.hits / row.urls)
-        for row in counts.collect()
+        MinedRule(frozenset(row.tokens), row.hits, row.hits / row.urls)
+        for row in promising.collect()
     }
 
 
@@ -174,12 +184,12 @@ def _combine(
 
     items = urls.where("blocked").selectExpr("IF(is_long, array(), tokens) AS items")
     frequent = FPGrowth(minSupport=(least - 0.5) / blocked_urls).fit(items).freqItemsets
-    short = frequent.where(F.size("items").between(2, mining.max_length)).collect()
+    short = frequent.where(F.size("items") > 1).collect()
     combined = _count_candidates(baskets, [frozenset(row["items"]) for row in short])
 
     stems = [frozenset({token}) for token in tokens] if found["long"] else []
-    while stems and len(stems[0]) < mining.max_length:
-        longer = _lengthen(baskets, stems, least)
+    while stems:
+        longer = _lengthen(baskets, stems, least, mining.min_confidence)
         stems = [rule.tokens for rule in longer if not mining.is_sure(rule)]
         combined |= longer
     return combined

@@ -1,10 +1,10 @@
 """Mined rules equal those of counting all combinations, and the list overrules them."""
 
 import random
-from collections import Counter
-from itertools import combinations
+from itertools import combinations, compress
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -31,16 +31,32 @@ def made_up_urls(seed, count):
 
 
 def rules_by_counting(labelled, least):
-    """The shortest sure rules, from every combination of up to three tokens of every URL."""
-    seen, blocked = Counter(), Counter()
-    tokenized = labelled.dropna().select(url_rules.url_tokens(F.col("url")), "blocked")
-    for tokens, label in rows_of(tokenized):
-        sets = [frozenset(some) for size in (1, 2, 3) for some in combinations(tokens, size)]
-        seen.update(sets)
-        blocked.update(sets * label)
-    sure = {some for some, hits in blocked.items() if hits >= least and hits / seen[some] >= 0.9}
-    shortest = [some for some in sure if not any(other < some for other in sure)]
-    return {MinedRule(some, blocked[some], blocked[some] / seen[some]) for some in shortest}
+    """The shortest sure rules, from a table of all combinations that has one axis per token."""
+    rows = rows_of(labelled.dropna().select(url_rules.url_tokens(F.col("url")), "blocked"))
+    names = sorted({token for tokens, _ in rows for token in tokens})
+    seen, blocked = np.zeros((2,) * (1 + len(names)), int)
+    for tokens, label in rows:
+        cell = tuple(int(name in tokens) for name in names)
+        seen[cell] += 1
+        blocked[cell] += label
+    for axis in range(len(names)):
+        seen, blocked = (np.flip(np.flip(counts).cumsum(axis)) for counts in (seen, blocked))
+    confidence = blocked / np.maximum(seen, 1)
+    sure = sure_parts = (blocked >= least) & (confidence >= 0.9)
+    sure.flat[0] = False
+    for axis in range(len(names)):
+        sure_parts = sure_parts.cumsum(axis)
+    shortest = map(tuple, np.argwhere(sure & (sure_parts == 1)))
+    return {
+        MinedRule(frozenset(compress(names, cell)), blocked[cell], confidence[cell])
+        for cell in shortest
+    }
+
+
+def url_and_near_misses(length):
+    """A URL of so many words, and those that lack one of them."""
+    words = [f"w{n}" for n in range(length)]
+    return ["http://a/" + "/".join(some) for some in (words, *combinations(words, length - 1))]
 
 
 def test_tokens_say_where_a_word_stands(spark):
@@ -75,6 +91,22 @@ def test_no_rule_is_lost_in_long_urls(spark, basket_tokens):
     assert {"path:w0 path:w1 path:w2", "path:w3 path:w4"} <= set(map(str, mined))
 
 
+@pytest.mark.parametrize(("length", "basket_tokens"), [(4, 10), (4, 0), (9, 10), (12, 10)])
+def test_a_rule_has_as_many_tokens_as_it_needs(spark, length, basket_tokens):
+    whole, *others = url_and_near_misses(length)
+    labelled = frame(spark, LABELLED, [(url, url == whole) for url in (whole, *others)] * 10)
+    mined = url_rules.mine_rules(labelled, Mining(basket_tokens=basket_tokens))
+    assert mined == [MinedRule(frozenset(f"path:w{n}" for n in range(length)), 10, 1.0)]
+    judged = url_rules.judge_urls(labelled, mined)
+    assert judged.where("blocked != (verdict = 'block')").count() == 0
+
+
+def test_combinations_that_can_never_be_sure_are_not_grown(spark):
+    whole, *others = url_and_near_misses(40)
+    rows = [(whole, True), (whole, False)] * 10 + [(url, False) for url in others]
+    assert url_rules.mine_rules(frame(spark, LABELLED, rows)) == []
+
+
 def test_a_hot_url_with_many_tokens_does_not_blow_up_the_mining(spark):
     words = [f"w{n}" for n in range(300)]
     hot = "http://spam.example/" + "/".join(words)
