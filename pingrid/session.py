@@ -15,6 +15,8 @@ STARTUP_SETTINGS = {
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Bodies and documents can be long, and a Python worker holds a whole batch of them.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Parquet keeps no statistics for the legacy timestamp type, so time filters would skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
