@@ -15,17 +15,11 @@ from pingrid.execution import MEGABYTE, shuffle_partitions
 
 Built = TypeVar("Built")
 
-_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * MEGABYTE
+SLICE_BYTES = MEGABYTE // 2
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Have Spark hand Python a few megabytes at a time, unless the session has its own limit."""
-    if spark.conf.get(_BATCH_LIMIT, None) is None:
-        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
-
-
-def slices(texts: pa.Array, limit: int = MEGABYTE // 2) -> Iterator[slice]:
+def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``limit`` bytes, plus at most one longer text."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // limit)) + 1
@@ -33,10 +27,7 @@ def slices(texts: pa.Array, limit: int = MEGABYTE // 2) -> Iterator[slice]:
 
 
 def text_function(
-    spark: SparkSession,
-    compute: Callable[[pa.Array], pa.Array],
-    result_type: str,
-    limit: int = MEGABYTE // 2,
+    compute: Callable[[pa.Array], pa.Array], result_type: str, limit: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
     """A column function that gives ``compute`` one slice of texts at a time."""
 
@@ -46,26 +37,32 @@ def text_function(
         pa.default_memory_pool().release_unused()
         return results
 
-    limit_batches(spark)
     # Without the mark, Spark would run the function a second time for a filter on its result.
     return F.arrow_udf(over_slices, result_type).asNondeterministic()
 
 
 def map_texts(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    limit: int = SLICE_BYTES,
 ) -> DataFrame:
     """Turn each slice of rows that have a ``text`` into any number of other rows."""
 
     def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (compute(batch[part]) for part in slices(batch["text"]))
+            yield from (compute(batch[part]) for part in slices(batch["text"], limit))
+        pa.default_memory_pool().release_unused()
 
-    limit_batches(rows.sparkSession)
     return rows.mapInArrow(over_slices, schema)
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], pa.Table], schema: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[pa.Table], pa.Table],
+    schema: str,
+    min_tasks: int = 1,
 ) -> DataFrame:
     """Apply ``compute`` to each group; the caller has made sure that groups are of bounded size.
 
@@ -75,7 +72,7 @@ def map_groups(
     def over_group(group: pa.Table) -> pa.Table:
         return compute(group)
 
-    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    dealt = rows.repartition(max(shuffle_partitions(rows.sparkSession), min_tasks), *keys)
     return dealt.groupBy(*keys).applyInArrow(over_group, schema)
 
 

@@ -253,7 +253,7 @@ def encode_texts(
     """
     spark = documents.sparkSession
     built = per_worker(spark, encoder, _definition(vocabulary))
-    encode = text_function(spark, lambda texts: built().encode(texts), "binary", BATCH_BYTES * 2)
+    encode = text_function(lambda texts: built().encode(texts), "binary", BATCH_BYTES * 2)
     return documents.withColumn("ids", encode(text))
 
 
@@ -266,7 +266,7 @@ def decode_ids(
     """
     spark = rows.sparkSession
     decoder = per_worker(spark, Decoder, _definition(vocabulary))
-    decode = text_function(spark, lambda packed: decoder().decode(packed), "string")
+    decode = text_function(lambda packed: decoder().decode(packed), "string")
     return rows.withColumn("decoded", decode(ids))
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pingrid.execution import stage
 from pingrid.frames import tally
-from pingrid.llm.batches import byte_view, from_byte_view, limit_batches, map_groups
+from pingrid.llm.batches import byte_view, from_byte_view, map_groups
 from pingrid.llm.binary_codes import BinaryCodes, rotation
 from pingrid.llm.components import connected_components, join_sets
 from pingrid.llm.tiles import tile_sides, with_tiles
@@ -230,7 +230,6 @@ def link_near_vectors(
     nothing, nor do vectors of different lengths. A repeated key counts once and rows without one
     are left out. No rows give no rows. Other columns are ignored.
     """
-    limit_batches(embeddings.sparkSession)
     digests = (f"xxhash64({salt}, vector) AS {name}" for salt, name in enumerate(_DIGEST))
     rows, found = stage(
         one_vector_per_id(embeddings, key, vector).selectExpr("*", *digests), usable="count(vector)"

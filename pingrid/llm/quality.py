@@ -132,9 +132,7 @@ def fit_quality_model(
     return QualityModel(best[:width], grades, _thresholds(best[width:]))
 
 
-def _grading(
-    documents: DataFrame, model: QualityModel, min_grade: int, min_probability: float, text: str
-) -> Column:
+def _grading(model: QualityModel, min_grade: int, min_probability: float, text: str) -> Column:
     def grade(texts: pa.Array) -> pa.Array:
         probabilities = model.grade_probabilities(texts)
         tail = probabilities[:, model.grades >= min_grade].sum(axis=1).clip(0, 1)
@@ -143,7 +141,7 @@ def _grading(
         return pa.StructArray.from_arrays([expected, tail, tail >= min_probability], names)
 
     result = "struct<expected_grade: double, tail_probability: double, selected: boolean>"
-    return text_function(documents.sparkSession, grade, result)(text)
+    return text_function(grade, result)(text)
 
 
 def grade_documents(
@@ -159,7 +157,7 @@ def grade_documents(
     and no rows give no rows. A null or blank text has the lowest grade for certain. A probability
     equal to ``min_probability`` selects.
     """
-    return with_fields(documents, _grading(documents, model, min_grade, min_probability, text))
+    return with_fields(documents, _grading(model, min_grade, min_probability, text))
 
 
 def drop_low_quality(
@@ -171,5 +169,5 @@ def drop_low_quality(
 ) -> DataFrame:
     """The documents that ``grade_documents`` selects, with all their own columns unchanged."""
     selected = free_name(documents, "selected")
-    verdict = _grading(documents, model, min_grade, min_probability, text)["selected"]
+    verdict = _grading(model, min_grade, min_probability, text)["selected"]
     return documents.withColumn(selected, verdict).where(selected).drop(selected)

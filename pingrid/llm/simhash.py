@@ -74,8 +74,8 @@ def _fingerprints(hashing: SimHashing, texts: pa.Array) -> pa.Array:
     return pa.array(unsigned.view(np.int64))
 
 
-def _fingerprint_column(rows: DataFrame, hashing: SimHashing, text: str) -> Column:
-    return text_function(rows.sparkSession, partial(_fingerprints, hashing), "bigint")(text)
+def _fingerprint_column(hashing: SimHashing, text: str) -> Column:
+    return text_function(partial(_fingerprints, hashing), "bigint")(text)
 
 
 def _link_tile(hashing: SimHashing, tile: pa.Table) -> pa.Table:
@@ -115,7 +115,7 @@ def _groups(texts: DataFrame, hashing: SimHashing) -> tuple[DataFrame, int]:
     The leader is the smallest ``(id, fingerprint)`` of the group. Fingerprints are linked and not
     ids, so an id that two texts share does not join their groups.
     """
-    digest = _fingerprint_column(texts, hashing, "text").alias("fingerprint")
+    digest = _fingerprint_column(hashing, "text").alias("fingerprint")
     rows, found = stage(texts.select(texts["id"].cast("bigint"), digest), count="count(*)")
     folded = tally(rows.dropna(), ["fingerprint"], {"id": "min(id)", "last": "max(id)"})
     distinct, _ = stage(in_few_tasks(folded, found["count"], _TASK_ROWS))
@@ -185,7 +185,7 @@ def drop_near_copies(
     if not found["repeated"]:
         return single
     repeated = matching(listed.where("stays"), found["repeated"], "left_semi")
-    digest = _fingerprint_column(documents, hashing, text).alias("fingerprint")
+    digest = _fingerprint_column(hashing, text).alias("fingerprint")
     named = repeated.withColumn(own, F.struct(F.col(key).cast("bigint").alias("id"), digest))
     leaders = groups.where(leads).select(F.col("leader").alias(own)).distinct()
     chosen = named.dropDuplicates([own]).join(leaders, own)

@@ -115,7 +115,7 @@ def infer_spans(
         tokens = Tokens(texts)
         return spans_of(tokens, np.isin(_cues(tokens), known).any(axis=0))
 
-    spans = text_function(rows.sparkSession, cue_spans, "array<struct<start: int, end: int>>")
+    spans = text_function(cue_spans, "array<struct<start: int, end: int>>")
     blamed = spans(F.expr("IF(label = 1, text, NULL)"))
     return stage(rows.select("text", "label", blamed.alias("spans")))[0]
 
@@ -179,10 +179,10 @@ def fit_toxicity_model(
     return ToxicityModel(tagger, minimise(objective, prior))
 
 
-def _judgement(documents: DataFrame, model: ToxicityModel, text: str) -> Column:
+def _judgement(model: ToxicityModel, text: str) -> Column:
     spans = "array<struct<start: int, end: int, probability: double>>"
     result = f"struct<toxicity: double, toxic_spans: {spans}>"
-    return text_function(documents.sparkSession, model.judge, result)(text)
+    return text_function(model.judge, result)(text)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -192,7 +192,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
     from 0 and exclude the end. Whole texts are scored, each by itself and without a shuffle, so
     repeated rows stay repeated and no rows give no rows. A null or blank text scores 0.
     """
-    return with_fields(documents, _judgement(documents, model, text))
+    return with_fields(documents, _judgement(model, text))
 
 
 def drop_toxic(
@@ -200,5 +200,5 @@ def drop_toxic(
 ) -> DataFrame:
     """The documents that score below the threshold, with all their own columns unchanged."""
     clean = free_name(documents, "clean")
-    verdict = _judgement(documents, model, text)["toxicity"] < threshold
+    verdict = _judgement(model, text)["toxicity"] < threshold
     return documents.withColumn(clean, verdict).where(clean).drop(clean)

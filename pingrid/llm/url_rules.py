@@ -131,7 +131,7 @@ def _with_fitting(baskets: DataFrame, candidates: Sequence[frozenset[str]]) -> D
     def fitting(spaced: pa.Array) -> pa.Array:
         return pa.array(map(index.matches, spaced.to_pylist()), pa.list_(pa.int32()))
 
-    fits = text_function(baskets.sparkSession, fitting, "array<int>")(F.array_join("tokens", " "))
+    fits = text_function(fitting, "array<int>")(F.array_join("tokens", " "))
     return baskets.withColumn("number", fits).withColumn("number", F.explode("number"))
 
 
@@ -264,7 +264,7 @@ def judge_urls(
         fits = map(index.matches, spaced.to_pylist())
         return pa.array([names[min(fit)] if fit else None for fit in fits], pa.string())
 
-    match = text_function(pages.sparkSession, first_fitting, "string")
+    match = text_function(first_fitting, "string")
     matched = pages.withColumn("mined_rule", match(F.array_join(url_tokens(F.col(url)), " ")))
     learned = F.when(F.col("mined_rule").isNull(), ALLOW).otherwise(BLOCK)
     return apply_list(matched, listed, url).withColumn("verdict", F.coalesce("verdict", learned))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingrid.frames import with_evaluated
-from pingrid.llm.batches import BATCH_BYTES, limit_batches
+from pingrid.llm.batches import BATCH_BYTES
 
 # The column for each field of a record's own header.
 _FIELDS = {
@@ -77,7 +77,6 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     A file that was cut off gives all that it holds; ``parse_records`` marks its last record.
     """
-    limit_batches(spark)
     files = spark.read.format("binaryFile").load(path)
     return files.select("content").mapInArrow(_split_files, "record binary")
 
