@@ -1,16 +1,18 @@
 """The operators applied to a folder that holds each corpus table as ``<name>.parquet``.
 
-The tables are ``documents``, ``labels``, ``embeddings`` and ``pages``. Token ids and texts are
-reported as digests, which makes runs cheap to compare.
+The tables are ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages``. Token ids and
+decoded texts are reported as digests, which makes runs cheap to compare.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingrid.execution import spread
-from pingrid.llm import bpe, packing, quality, sharding, simhash, toxicity, url_rules
+from pingrid.llm import bpe, packing, quality, resampling, sharding, simhash, toxicity, url_rules
+from pingrid.llm.collocations import mine_collocations
 from pingrid.llm.embedding_dedup import link_near_vectors
 from pingrid.llm.fitting import labelled_sample
+from pingrid.llm.main_text import extract_main_text
 from pingrid.llm.neighbours import nearest_neighbours
 from pingrid.llm.url_rules import ALLOW, BLOCK, ListedRule
 from pingrid.operators.skew import salted_join
@@ -39,15 +41,15 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The documents, for costly work on each text.
+def read_texts(spark: SparkSession, sf_dir: str, name: str = "documents") -> DataFrame:
+    """The documents or pages, for costly work on each text.
 
     A row group is read by one task, so a small corpus with fewer files than there are cores is
     dealt among them first. Any other is processed where it is read.
     """
-    documents = read_table(spark, sf_dir, "documents")
-    has_few_files = len(documents.inputFiles()) < spark.sparkContext.defaultParallelism
-    return spread(documents) if has_few_files else documents
+    texts = read_table(spark, sf_dir, name)
+    has_few_files = len(texts.inputFiles()) < spark.sparkContext.defaultParallelism
+    return spread(texts) if has_few_files else texts
 
 
 def labelled_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -156,3 +158,22 @@ def shard_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     slotted = sharding.number_slots(sharding.assign_shards(described, SHARDS), SHARDS)
     grown = SHARDS.grown().place(F.col("doc_id"))["shard"].alias("grown_shard")
     return slotted.select(*described.columns, "shard", "slot", grown, "region", "rack")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each page as plain text, and its length."""
+    pages = extract_main_text(read_texts(spark, sf_dir, "pages"))
+    return pages.select("page_id", "url", "text", "n_chars")
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that hold together most strongly."""
+    return mine_collocations(read_texts(spark, sf_dir))
+
+
+def importance_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank if it is in the tenth drawn."""
+    documents = read_texts(spark, sf_dir)
+    model = resampling.fit_importance(documents, read_table(spark, sf_dir, "benchmark"))
+    weighed = resampling.weigh_documents(documents.select("doc_id", "text"), model)
+    return resampling.draw_documents(weighed.drop("text")).drop("n_words")
