@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,6 +22,7 @@ BROADCAST_BYTES = 256 * MEGABYTE
 SPREAD_BYTES = range(MEGABYTE // 2, 512 * MEGABYTE)
 
 _staged_in_scope: ContextVar[list[Folder] | None] = ContextVar("staged_in_scope", default=None)
+_staged_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,8 +70,8 @@ def settle(rows: DataFrame, /, **figures: str) -> tuple[DataFrame, dict[str, Any
 def stage(rows: DataFrame, /, *by: str, **figures: str) -> tuple[DataFrame, dict[str, Any]]:
     """As ``settle``, but as Parquet in folders ``by`` some columns, which then come last.
 
-    Each reader scans only its own columns and folders. The files last until the enclosing
-    ``staging_scope`` ends, or else the application.
+    Each reader scans only its own columns and folders. The files last until ``release``, the end of
+    the enclosing ``staging_scope``, or else that of the application.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")
@@ -81,7 +83,16 @@ def stage(rows: DataFrame, /, *by: str, **figures: str) -> tuple[DataFrame, dict
             Folder(spark, path).remove_at_exit()
         else:
             staged.append(Folder(spark, path))
-    return spark.read.schema(rows.schema).parquet(path), measured()
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _staged_folders[stored] = Folder(spark, path)
+    return stored, measured()
+
+
+def release(*staged: DataFrame) -> None:
+    """Remove the files of results of ``stage`` that are done with. Other rows are left alone."""
+    for rows in staged:
+        if folder := _staged_folders.pop(rows, None):
+            folder.remove()
 
 
 @contextmanager

@@ -1,11 +1,13 @@
-"""Steps that run side by side inherit their caller's settings and do not disturb each other."""
+"""Steps that run side by side do not disturb each other, and staged files go when done with."""
 
 from functools import partial
+from pathlib import Path
 from threading import Barrier
+from urllib.parse import urlparse
 
 import pytest
 
-from pingrid.execution import together
+from pingrid.execution import release, stage, together
 
 
 def test_each_step_has_local_properties_of_its_own(spark):
@@ -32,3 +34,12 @@ def test_a_failure_is_raised_only_after_the_other_steps_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         together(spark, lambda: 1 / 0, lambda: counts.append(spark.range(5).count()))
     assert counts == [5]
+
+
+def test_only_what_was_staged_is_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "own"))
+    own = spark.read.parquet(str(tmp_path / "own"))
+    staged, _ = stage(own)
+    release(own, staged)
+    assert own.count() == 3
+    assert not any(Path(urlparse(file).path).exists() for file in staged.inputFiles())
