@@ -7,7 +7,8 @@ or the settings are wrong.
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -17,7 +18,8 @@ from pingrid.plans import Jobs
 from pingrid.plans.stages import HISTORY
 from pingrid.session import build_session
 from pingrid.settings import Settings
-from pingrid.streaming import enrichment, pairing, reports, visits
+from pingrid.sinks import Table, Warehouse
+from pingrid.streaming import enrichment, pairing, reports, totals, visits
 from pingrid.streaming.batches import Pace
 
 log = logging.getLogger(__name__)
@@ -26,7 +28,7 @@ STREAMS = {
     "all": enrichment.stream_to_reports,
     "hits": enrichment.stream_hits,
     "submissions": enrichment.stream_submissions,
-    "window-totals": enrichment.stream_window_totals,
+    "window-totals": totals.stream_window_totals,
     "request-responses": pairing.stream_request_responses,
     "visits": visits.stream_visits,
     "reports": reports.stream_reports,
@@ -38,6 +40,10 @@ def _import_history(jobs: Jobs, _: argparse.Namespace) -> None:
         raise FileNotFoundError(f"None of the sources {list(HISTORY)} exists")
 
 
+def _archive(jobs: Jobs, given: argparse.Namespace) -> None:
+    jobs.archive_logs(given.delivery)
+
+
 def _export(jobs: Jobs, given: argparse.Namespace) -> None:
     if given.latest:
         jobs.export_submissions()
@@ -47,20 +53,32 @@ def _export(jobs: Jobs, given: argparse.Namespace) -> None:
 
 def _stream(jobs: Jobs, given: argparse.Namespace) -> None:
     pace = Pace(given.files_per_batch, given.interval)
-    STREAMS[given.stream](jobs.stages(), pace).awaitTermination()
+    options = {}
+    if given.max_delay_days is not None:
+        options["waiting"] = pairing.Waiting(timedelta(given.max_delay_days))
+    STREAMS[given.stream](jobs.stages(), pace, **options).awaitTermination()
 
 
 def _dump(jobs: Jobs, given: argparse.Namespace) -> None:
     jobs.warehouse.dump(given.table, given.folder, given.format, given.span)
 
 
+def _all_tables(warehouse: Warehouse) -> list[Table]:
+    """The tables of the loads, and those that only streams write."""
+    for open_tables in (enrichment.incomplete_arrivals, pairing.tables, visits.visit_versions):
+        open_tables(warehouse)
+    return list(warehouse.tables.values())
+
+
 def _compact(jobs: Jobs, given: argparse.Namespace) -> None:
-    for table in (jobs.warehouse.hits, jobs.warehouse.submissions):
+    for table in _all_tables(jobs.warehouse):
         table.compact(given.span)
+    if not given.span:
+        jobs.response_index.compact()
 
 
 def _list_superseded(jobs: Jobs, _: argparse.Namespace) -> None:
-    for table in jobs.warehouse.tables.values():
+    for table in (*_all_tables(jobs.warehouse), jobs.warehouse.reports):
         for folder in table.superseded_folders():
             print(folder)
 
@@ -68,7 +86,8 @@ def _list_superseded(jobs: Jobs, _: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pingrid", description=__doc__)
     parser.add_argument("--settings", type=Path, default=Path("pingrid.toml"), help="a TOML file")
-    parser.set_defaults(now=None, start=None, end=None, latest=False)
+    parser.add_argument("--job", help="whose rows of the ledger to use; default: the settings'")
+    parser.set_defaults(now=None, start=None, end=None, latest=False, max_delay_days=None)
     commands = parser.add_subparsers(dest="command", required=True)
 
     clock = argparse.ArgumentParser(add_help=False)
@@ -89,23 +108,27 @@ def _parser() -> argparse.ArgumentParser:
         return lambda jobs, given: job(jobs, given.now)
 
     command("import-history", "take over earlier hits, submissions and ledger", _import_history)
+    archive = command("archive", "add the delivered logs to the archive", _archive)
+    archive.add_argument("delivery", help="a name under which they are archived only once")
     command("run", "load the next window if it has ended", until_now(Jobs.run_next_window), clock)
     command("catch-up", "load every window that has ended", until_now(Jobs.catch_up), clock)
+    command("backfill-gaps", "load what the ledger lacks", lambda jobs, _: jobs.backfill_gaps())
     export = command("export", "merge the submissions of a range and report them", _export, span)
     export.add_argument("--latest", action="store_true", help="the latest successful window")
     command("rebuild", "load the logs of a range afresh", over_span(Jobs.rebuild), span)
-    command("repair", "correct a loaded range for late responses", over_span(Jobs.repair), span)
+    command("repair", "reload what has gained late responses", over_span(Jobs.repair), span)
     command("reenrich", "correct stored hits against today's map", over_span(Jobs.reenrich), span)
     command("refresh-reports", "republish monthly reports", over_span(Jobs.refresh_reports), span)
     stream = command("stream", "process files as they arrive", _stream)
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
     stream.add_argument("--interval", help="keep running, with a batch per interval: '5 minutes'")
+    stream.add_argument("--max-delay-days", type=float, help="how late a row may come to be paired")
     dump = command("dump", "copy a table's current rows to a new plain folder", _dump, span)
     dump.add_argument("table")
     dump.add_argument("folder")
     dump.add_argument("--format", choices=("parquet", "csv"), default="parquet")
-    command("compact", "rewrite hits and submissions as few, large files", _compact, span)
+    command("compact", "rewrite the tables as few, large files", _compact, span)
     command("superseded", "list the folders that no reader needs any more", _list_superseded)
     return parser
 
@@ -123,8 +146,8 @@ def _resolve_times(given: argparse.Namespace, settings: Settings) -> None:
         raise ValueError("export needs a range or --latest")
     if given.command == "rebuild" and not start:
         raise ValueError("rebuild needs a range, since it replaces hits whose logs may be gone")
-    if given.command == "repair" and not start:
-        raise ValueError("repair needs the range that has been loaded")
+    if given.max_delay_days is not None and given.stream != "request-responses":
+        raise ValueError("only request-responses has rows that wait and can be forgotten")
     given.span = start and Span(start, end)
 
 
@@ -134,6 +157,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     given = parser.parse_args(arguments)
     try:
         settings = Settings.from_toml(given.settings.read_text(encoding="utf-8"))
+        settings = replace(settings, job_name=given.job or settings.job_name)
         _resolve_times(given, settings)
     except (OSError, ValueError) as error:
         parser.error(str(error))

@@ -1,6 +1,6 @@
-"""Small text files on any file system that Spark can write to."""
+"""Folders on any file system that Spark can write to."""
 
-import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -22,34 +22,36 @@ class Folder:
         """Whether anything is at the path, which may be a glob."""
         return bool(self._files.globStatus(self._path))
 
-    def has(self, name: str) -> bool:
-        """Whether the folder holds a file of that name. This lists nothing."""
-        return self._files.exists(self._new_path(self._path, name))
-
     def names(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a glob; none if the folder does not exist."""
         found = self._files.globStatus(self._new_path(self._path, pattern)) or ()
         depth = pattern.count("/") + 1
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
-    def read(self, name: str) -> str:
-        """The text of a file."""
-        stream = self._files.open(self._new_path(self._path, name))
+    def lines(self, name: str) -> list[str]:
+        """The lines of a small text file; none if it does not exist."""
+        path = self._new_path(self._path, name)
+        if not self._files.exists(path):
+            return []
+        stream = self._files.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes()).decode().splitlines()
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str) -> None:
-        """Write a new file that appears under its name only once it is complete."""
-        draft = self._new_path(self._path, f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+    def write_lines(self, name: str, lines: Iterable[str]) -> None:
+        """Write a small text file."""
+        stream = self._files.create(self._new_path(self._path, name))
         try:
-            stream.write(text.encode())
+            stream.write("".join(f"{line}\n" for line in lines).encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._new_path(self._path, name)):
-            raise OSError(f"Could not publish {name} in {self._path.toString()}")
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give something another relative path within the folder."""
+        old, new = (self._new_path(self._path, path) for path in (name, new_name))
+        if not (self._files.mkdirs(new.getParent()) and self._files.rename(old, new)):
+            raise OSError(f"Could not move {name} to {new_name} in {self.address}")
 
     def remove(self) -> None:
         """Delete a scratch folder that this run has made."""

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pingrid.functions.time import Span, from_micros
 from pingrid.schemas import Schema
 
 
@@ -46,3 +47,10 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping], schema: Schema) -
     fields = ", ".join(f"`{name}`: {kind}" for name, kind in schema.items())
     table = F.array(*records).cast(f"array<struct<{fields}>>")
     return spark.range(1 if records else 0, numPartitions=1).select(F.inline(table))
+
+
+def collect_spans(windows: DataFrame, *others: str) -> list[tuple]:
+    """A few rows in order of time, each as the span of its window followed by other values."""
+    bounds = ("unix_micros(window_start)", "unix_micros(window_end)")
+    rows = sorted(windows.selectExpr(*bounds, *others).collect(), key=lambda row: row[:2])
+    return [(Span(from_micros(start), from_micros(end)), *rest) for start, end, *rest in rows]

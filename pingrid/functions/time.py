@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta, tzinfo
+from itertools import pairwise
 from zoneinfo import ZoneInfo
 
 from pingrid.functions.text import literal
@@ -56,13 +57,11 @@ class Span:
         """SQL for whether a timestamp lies in the span, in a form that sources can push down."""
         return f"({time} >= {instant(self.start)} AND {time} < {instant(self.end)})"
 
-    def overlaps(self, other: "Span") -> bool:
-        """Whether some instant lies in both spans."""
-        return self.start < other.end and other.start < self.end
 
-    def covers(self, other: "Span") -> bool:
-        """Whether all of the other span lies in this one."""
-        return self.start <= other.start and other.end <= self.end
+def cut_at(span: Span, moments: Iterable[datetime]) -> list[Span]:
+    """The span in consecutive pieces, cut at those of the moments that lie inside it."""
+    inside = {moment for moment in moments if span.start < moment < span.end}
+    return [Span(*bounds) for bounds in pairwise([span.start, *sorted(inside), span.end])]
 
 
 def extent(spans: Sequence[Span]) -> Span | None:
@@ -135,6 +134,25 @@ class Calendar:
         """SQL for the end of the load window that starts at a timestamp."""
         return f"timestamp_micros(unix_micros({start}) + {self.window_length // MICROSECOND}L)"
 
+    def date_of(self, moment: datetime) -> date:
+        """The local date of an instant."""
+        return moment.astimezone(self.timezone).date()
+
+    def window_of(self, moment: datetime) -> Span:
+        """The load window that holds an instant."""
+        start = self.anchor + (moment - self.anchor) // self.window_length * self.window_length
+        return Span(start, start + self.window_length)
+
+    def months(self, *spans: Span) -> list[date]:
+        """The first days of the local months that the spans touch, in order."""
+        touched = set()
+        for span in spans:
+            moment = span.start
+            while moment < span.end:
+                touched.add(month := self.date_of(moment).replace(day=1))
+                moment = self.month_span(month).end
+        return sorted(touched)
+
     def month_span(self, day: date) -> Span:
         """The local month that holds a date."""
         first = datetime(day.year, day.month, 1)

@@ -64,17 +64,20 @@ def scan_requests(
     )
 
 
+def select_searches(sessions: DataFrame, endpoints: DataFrame, span: Span | None) -> DataFrame:
+    """The searches at configured endpoints that were made with coordinates, unchanged."""
+    located = sessions.where("searched_latitude != 0 AND searched_longitude != 0")
+    return _of_feed(in_span(located, "created_at", span), endpoints, "session")
+
+
 def scan_sessions(sessions: DataFrame, endpoints: DataFrame, span: Span | None = None) -> DataFrame:
     """The store searches that were made with coordinates, with their business unit and version.
 
     A search without coordinates is ordinary and is left out. One with impossible coordinates is a
     fault: it stays, with a null point, to be counted as a reject.
     """
-    located = in_span(sessions, "created_at", span).where(
-        "searched_latitude != 0 AND searched_longitude != 0"
-    )
     usable = is_valid("searched_latitude", "searched_longitude")
-    return _of_feed(located, endpoints, "session").selectExpr(
+    return select_searches(sessions, endpoints, span).selectExpr(
         "'session' AS feed",
         "id",
         "session_id",

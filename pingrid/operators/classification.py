@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pingrid.execution import spread, together
 from pingrid.functions.points import point
 from pingrid.functions.urls import is_directions_endpoint
-from pingrid.operators.activity import union_activity
 from pingrid.operators.extraction import read_bodies, read_urls
 from pingrid.operators.narrowing import narrow_to_keys
 from pingrid.operators.skew import HotKeys
@@ -36,6 +35,7 @@ def classify_requests(
     responses: DataFrame,
     *,
     incremental: bool = False,
+    index: DataFrame | None = None,
     keys: Sequence[str] = ("requestid",),
 ) -> DataFrame:
     """One row per scanned request and response, with its point, stated places and disposition.
@@ -45,11 +45,14 @@ def classify_requests(
     reports a failure is not believed at all.
 
     Bodies are reduced to their digest before the join, so that they are never shuffled. When the
-    requests are an ``incremental`` slice of the log, only the bodies that can answer it are read.
+    requests are an ``incremental`` slice of the log, only the bodies that can answer it are read,
+    and the log's stored ``index``, if there is one, says where they are.
     """
 
     def digested() -> tuple[HotKeys, DataFrame]:
-        log = narrow_to_keys(responses, requests, keys, "created_at") if incremental else responses
+        log = responses
+        if incremental:
+            log = narrow_to_keys(responses, requests, keys, "created_at", index)
         answers = log.select(*keys, "data")
         hot = HotKeys.find(requests, answers, keys)
         return hot, read_bodies(answers if incremental else spread(answers))
@@ -77,6 +80,7 @@ def classify_requests(
         "requestid",
         "tenant_id",
         "string(NULL) AS session_id",
+        "body IS NOT NULL AS answered",
         "was_error",
         "point_source",
         f"({chosen}).latitude AS latitude",
@@ -100,11 +104,3 @@ def classify_sessions(sessions: DataFrame) -> DataFrame:
         )
         .transform(_with_disposition)
     )
-
-
-def classify_activity(
-    requests: DataFrame, responses: DataFrame, sessions: DataFrame, *, incremental: bool = False
-) -> DataFrame:
-    """The classified rows of both feeds."""
-    answered = classify_requests(requests, responses, incremental=incremental)
-    return union_activity(answered, classify_sessions(sessions))

@@ -94,7 +94,8 @@ def enrich_activity(classified: DataFrame, atlas: Atlas) -> DataFrame:
     followed_up = f"NOT {IS_KEPT} OR {IS_UNRESOLVED}"
     ids = (f"IF({followed_up}, {name}, NULL) AS {name}" for name in ("requestid", "session_id"))
     enriched = overlay_geography(atlas.locate(classified))
-    return blank_to_null(enriched.selectExpr(*schemas.HITS, "feed", "id", *ids, "disposition"))
+    needed = (*schemas.HITS, "feed", "id", *ids, "answered", "disposition")
+    return blank_to_null(enriched.selectExpr(*needed))
 
 
 def hits_of(enriched: DataFrame) -> DataFrame:

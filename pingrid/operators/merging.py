@@ -79,10 +79,12 @@ def fold_changes(changes: DataFrame, keys: Sequence[str], values: Sequence[str])
 def changed_rows(
     changes: DataFrame, stored: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
-    """The folded rows of the keys that are new, or that the changes leave different than stored."""
-    affected = stored.join(changes.select(*keys).distinct(), list(keys), "left_semi")
+    """The folded rows of the keys that are new, or that the changes leave different than stored.
+
+    Only the stored rows of the changes' own keys need be given.
+    """
     both = changes.selectExpr("*", "false AS _stored").unionByName(
-        affected.selectExpr("*", "true AS _stored")
+        stored.selectExpr("*", "true AS _stored")
     )
     versions = tally(both, keys, {"_before": _folded(values, "_stored"), "_after": _folded(values)})
     return versions.where("NOT _before <=> _after").select(*keys, "_after.*")

@@ -1,11 +1,11 @@
 """Cutting a long, wide table down to the rows of some keys, without shuffling it or reading it all.
 
-The keys become a Bloom filter of bounded size. A first scan of the table's keys alone goes through
-it, and the few that are left are checked exactly. That gives the files and days in which the keys
-occur, and the other columns are then read from those only.
+The keys become a Bloom filter of bounded size. The table's hashed keys go through it, from a stored
+index or else from a first scan, and the few that are left are checked exactly. That gives the files
+and days in which the keys occur, and the other columns are then read from those only.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -21,9 +21,15 @@ from pingrid.functions.time import SECONDS_PER_DAY, Span, epoch_day, from_micros
 # hundred others pass; with more keys it lets more pass, and never grows.
 FILTER_WORDS = 1 << 22
 
+PLACES = {"key_hash": "bigint", "file": "string", "day": "int"}
+
 _FILE = "_metadata.file_path"
 
 
+def _hashed(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
 def _word(hashed: str) -> str:
     return f"pmod({hashed}, {FILTER_WORDS})"
 
@@ -49,13 +55,31 @@ def _on_days(time: str, days: set[int]) -> Column:
     return F.expr(" OR ".join(span.holds(time) for span in spans) or "false")
 
 
-def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+def in_files(files: Iterable[str], file: str = _FILE) -> str:
+    """SQL for whether a row is from one of some files. Spark then opens no others."""
+    return f"{file} IN ({', '.join(map(literal, files))})"
+
+
+def key_places(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """The ``PLACES`` of the rows that have a key. Days are counted from the epoch, in UTC."""
+    places = (_hashed(keys), _file_of(rows), epoch_day(time))
+    return rows.dropna(subset=list(keys)).selectExpr(*places).toDF(*PLACES)
+
+
+def narrow_to_keys(
+    rows: DataFrame,
+    wanted: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    index: DataFrame | None = None,
+) -> DataFrame:
     """All rows whose keys are among those of ``wanted``, and by chance a few others.
 
     Nothing is assumed about where a key's rows are. A stray ``time`` adds only its own day, and a
-    null one only its own file.
+    null one only its own file. With the stored ``key_places`` of the rows as an ``index``, no other
+    file is opened at all.
     """
-    hashed = f"xxhash64({', '.join(keys)})"
+    hashed = _hashed(keys)
     hashes = wanted.dropna(subset=list(keys)).selectExpr(f"{hashed} AS _hash")
     per_word = {"_bits": f"bit_or({_bits('_hash')})", "_hashes": "collect_set(_hash)"}
     words, measured = settle(
@@ -63,14 +87,14 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], time
         size="sum(80 + 8 * size(_hashes))",
     )
 
-    def passing(some: DataFrame) -> DataFrame:
+    def passing(some: DataFrame, hashed: str = hashed) -> DataFrame:
         test = f"_word = {_word(hashed)} AND (_bits & {_bits(hashed)}) = {_bits(hashed)}"
         return some.join(F.broadcast(words.drop("_hashes")), F.expr(test), "left_semi")
 
     file = _file_of(rows)
-    placed = rows.selectExpr(*keys, f"{file} AS file", f"{epoch_day(time)} AS day")
-    suspects = passing(placed).selectExpr(f"{hashed} AS _hash", "file", "day").distinct()
-    is_wanted = F.expr(f"_word = {_word('_hash')} AND array_contains(_hashes, _hash)")
+    placed = key_places(rows, keys, time) if index is None else index.select(*PLACES)
+    suspects = passing(placed, "key_hash").distinct()
+    is_wanted = F.expr(f"_word = {_word('key_hash')} AND array_contains(_hashes, key_hash)")
     seen = suspects.join(broadcast_within(words, measured["size"]), is_wanted, "left_semi")
     found = tally(seen, ["file"], {"days": "collect_set(day)", "timeless": "any(day IS NULL)"})
     places = found.collect()
@@ -84,6 +108,6 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], time
     for timeless in {place.timeless for place in places}:
         alike = [place for place in places if place.timeless == timeless]
         dated = _on_days(time, {day for place in alike for day in place.days})
-        in_files = rows.where(f"{file} IN ({', '.join(literal(place.file) for place in alike)})")
-        scans.append(in_files.where(dated | F.isnull(time) if timeless else dated))
+        chosen = rows.where(in_files((place.file for place in alike), file))
+        scans.append(chosen.where(dated | F.isnull(time) if timeless else dated))
     return passing(reduce(DataFrame.union, scans))

@@ -1,34 +1,52 @@
 """The way from the source tables to enriched rows, as DataFrames that nothing has stored yet."""
 
 from collections.abc import Callable
+from functools import partial
 from threading import Lock
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pingrid import schemas
-from pingrid.execution import spread, together
+from pingrid.execution import spread, stage, together
 from pingrid.frames import conform, literal_rows
-from pingrid.functions.time import Span
+from pingrid.functions.time import Calendar, Span, cut_at, from_micros
 from pingrid.operators import activity, enrichment
-from pingrid.operators.classification import classify_activity
+from pingrid.operators.classification import classify_requests, classify_sessions
 from pingrid.operators.containment import BoundaryGrid, Gridding
 from pingrid.operators.enrichment import FALLBACK_METRES, Atlas
 from pingrid.operators.extraction import text_points
+from pingrid.operators.narrowing import narrow_to_keys
+from pingrid.operators.pieces import bounded_ranges
+from pingrid.sinks.response_index import ResponseIndex
 from pingrid.sources import Inputs
+from pingrid.sources.inputs import EVENT_TIMES
+
+# The rows per read of a log that is read in time ranges, unless its source says otherwise.
+PIECE_ROWS = {"request_logs": 500_000, "session_activities": 500_000, "submissions": 5_000}
 
 Prepared = TypeVar("Prepared", BoundaryGrid, Atlas)
 
 
 class Dataflow:
-    """Each method covers one span of event time, or all time. The map is prepared only once."""
+    """Each method covers one span of event time, or all time. The map is prepared only once.
+
+    With a ``response_index``, a span's responses are found without opening the rest of their files.
+    """
 
     def __init__(
-        self, inputs: Inputs, fallback_m: float = FALLBACK_METRES, gridding: Gridding = Gridding()
+        self,
+        inputs: Inputs,
+        fallback_m: float = FALLBACK_METRES,
+        gridding: Gridding = Gridding(),
+        calendar: Calendar = Calendar(),
+        response_index: ResponseIndex | None = None,
     ) -> None:
         self.inputs = inputs
         self.fallback_m = fallback_m
         self._gridding = gridding
+        self._calendar = calendar
+        self._response_index = response_index
         self._built: dict[Callable, BoundaryGrid | Atlas] = {}
         self._preparing = Lock()
 
@@ -57,23 +75,62 @@ class Dataflow:
                 self._built[build] = build(*self.map_tables(), self._gridding)
             return self._built[build]
 
+    def _selected(
+        self, name: str, span: Span | None, select: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Apply a selection within a span to as little of a log as its source allows.
+
+        A remote log is first asked for just the times of the selected rows, in ranges of equal
+        length. They give the ranges of equal size in which the rows are then fetched, once.
+        """
+        inputs, source = self.inputs, self.inputs.source(name)
+        if not (span and (reads := source.parallel_reads)):
+            return select(inputs.around(name, span))
+        steps = (span.start + (span.end - span.start) * step / reads for step in range(reads))
+        times = select(inputs.in_ranges(name, cut_at(span, steps)))
+        size = source.piece_rows or PIECE_ROWS[name]
+        ranges = bounded_ranges(times, EVENT_TIMES[name], size, self._calendar)
+        starts = ranges.selectExpr("unix_micros(range_start)").collect()
+        pieces = cut_at(span, (from_micros(start) for (start,) in starts))
+        return stage(select(inputs.in_ranges(name, pieces)))[0]
+
     def requests(self, span: Span | None = None) -> DataFrame:
         """The requests to the configured endpoints."""
-        return activity.scan_requests(*self.inputs.open("request_logs", "api_types"), span)
+        select = partial(activity.scan_requests, endpoints=self.inputs["api_types"], span=span)
+        return self._selected("request_logs", span, select)
 
     def sessions(self, span: Span | None = None) -> DataFrame:
         """The store searches that were made with coordinates."""
-        return activity.scan_sessions(*self.inputs.open("session_activities", "api_types"), span)
+        select = partial(activity.scan_sessions, endpoints=self.inputs["api_types"], span=span)
+        return self._selected("session_activities", span, select)
+
+    def _response_log(self) -> tuple[DataFrame, DataFrame | None]:
+        """The responses as they are now, and their index if they are files and it is kept."""
+        index = self._response_index
+        if index and self.inputs.source("response_logs").path:
+            return index.extend(self.inputs), index.entries.read()
+        return self.inputs.latest("response_logs"), None
+
+    def responses_to(self, requests: DataFrame) -> DataFrame:
+        """All responses to some requests, whatever their time, and by chance a few others."""
+        responses, index = self._response_log()
+        return narrow_to_keys(responses, requests, ["requestid"], "created_at", index)
+
+    def classified_increment(self, requests: DataFrame) -> DataFrame:
+        """A few of the log's requests, classified with the responses that it has by now."""
+        responses, index = self._response_log()
+        return classify_requests(requests, responses, incremental=True, index=index)
 
     def classified(self, span: Span | None = None) -> DataFrame:
         """Requests, once per response, and searches, each with its point and disposition."""
-        feeds = together(
+        requests, (responses, index), sessions = together(
             self.inputs.spark,
             lambda: self.requests(span),
-            lambda: self.inputs["response_logs"],
-            lambda: self.sessions(span),
+            lambda: self._response_log() if span else (self.inputs["response_logs"], None),
+            lambda: classify_sessions(self.sessions(span)),
         )
-        return classify_activity(*feeds, incremental=span is not None)
+        answered = classify_requests(requests, responses, incremental=bool(span), index=index)
+        return activity.union_activity(answered, sessions)
 
     def enriched_activity(self, span: Span | None = None) -> DataFrame:
         """The classified rows with their final geography: the source of hits and rejects."""
@@ -82,7 +139,8 @@ class Dataflow:
 
     def submissions(self, span: Span | None = None) -> DataFrame:
         """The submissions that have a time."""
-        return activity.in_span(self.inputs["submissions"], "server_created_at", span)
+        select = partial(activity.in_span, time="server_created_at", span=span)
+        return self._selected("submissions", span, select)
 
     def submission_points(self, span: Span | None = None) -> DataFrame:
         """The submissions that have a time and a valid point."""

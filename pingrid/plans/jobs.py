@@ -6,25 +6,28 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pingrid.execution import together
-from pingrid.frames import literal_rows
-from pingrid.functions.time import Span, extent
+from pingrid.frames import collect_spans
+from pingrid.functions.time import Span, extent, merge_spans
 from pingrid.operators.classification import DISPOSITIONS
+from pingrid.operators.repair import LOADED, gap_outcomes
 from pingrid.operators.reports import OVERALL
 from pingrid.operators.windows import FAILED, RUNNING, SUCCESS, first_start
 from pingrid.plans.dataflow import Dataflow
 from pingrid.plans.stages import Stages
 from pingrid.settings import Settings
 from pingrid.sinks import Warehouse
+from pingrid.sinks.archive import Archive
 from pingrid.sinks.ledger import Window
-from pingrid.sinks.summaries import RUNS, Notifier, RunSummary, webhook
+from pingrid.sinks.summaries import Notifier, RunSummary, webhook
 from pingrid.sources import Inputs
 
 log = logging.getLogger(__name__)
 
 # The stages that a summary reports figures for, or names as the one that failed.
+ARCHIVE_STAGE = "log archiving"
 WINDOW_STAGE = "window selection"
 LOGS_STAGE = "API logs processing"
 SUBMISSIONS_STAGE = "submissions geo-enrichment"
@@ -90,17 +93,40 @@ class Jobs:
         self.warehouse = Warehouse(
             spark, settings.warehouse, settings.calendar, settings.report_format, settings.publish
         )
+        self.archive = settings.archive and Archive(spark, settings.archive, settings.calendar)
+        self.response_index = (self.archive or self.warehouse).response_index
         self._stages = stages
         self._notifiers = [self._store_summary, *notifiers]
         if settings.webhook_url:
             self._notifiers.append(webhook(settings.webhook_url))
 
     def stages(self) -> Stages:
-        """The stages over the sources as they are now."""
-        inputs = Inputs(self.warehouse.spark, self.settings.sources)
-        flow = Dataflow(inputs, self.settings.fallback_metres, self.settings.grid)
+        """The stages over the sources as they are now. An archive stands in for the logs."""
+        settings = self.settings
+        sources = {**settings.sources, **(self.archive.sources if self.archive else {})}
+        flow = Dataflow(
+            Inputs(self.warehouse.spark, sources),
+            settings.fallback_metres,
+            settings.grid,
+            settings.calendar,
+            self.response_index,
+        )
         return self._stages(flow, self.warehouse)
 
+    def archive_logs(self, delivery: str) -> RunSummary:
+        """Add what the sources of the logs now hold to the archive, once per ``delivery`` name."""
+
+        def take() -> Mapping:
+            if not self.archive:
+                raise LookupError("The settings name no archive")
+            if not (logs := Inputs(self.warehouse.spark, self.settings.sources).logs()):
+                raise FileNotFoundError("None of the logs has been delivered")
+            return {"logs": list(logs), "is_new": self.archive.take(delivery, logs)}
+
+        with self._running("archive") as run:
+            run.do(ARCHIVE_STAGE, take)
+        return run.summary
+
     def next_window(self, now: datetime) -> Window:
         """The window to load next, whether or not it has ended."""
         calendar = self.settings.calendar
@@ -119,8 +145,8 @@ class Jobs:
     def catch_up(self, now: datetime | None = None) -> list[RunSummary]:
         """Load every window that has ended by ``now``.
 
-        Responses are matched without a time limit, so each load scans all their ids. Taking several
-        windows per pass shares that scan, and the refresh of the reports, among them.
+        Taking several windows per pass shares the search for their responses, and the refresh of
+        the reports, among them.
         """
         due, size = self._due_windows("catch-up", now), self.settings.windows_per_pass
         stages = self.stages()
@@ -163,17 +189,48 @@ class Jobs:
         return run.summary
 
     def repair(self, span: Span | None = None) -> RunSummary:
-        """Correct the loaded windows of a span for responses that came after they had ended.
+        """Correct the loaded ranges, or those in a span, for the responses that came since.
 
-        Other windows are left alone, as are the reports of the months that do not change.
+        Other ranges are left alone, as are the reports of the months that do not change. The new
+        marks are stored last, so a repair that breaks off is done again and a finished one is not.
         """
+
+        def reload() -> Mapping:
+            for part in ranges:
+                stages.load_logs([part], mark=False)
+            return {"late_responses": sum(gains.values()), "ranges": list(map(str, ranges))}
+
         with self._running("repair") as run:
             run.cover(span)
             stages = self.stages()
-            run.do(CORRECTION_STAGE, stages.reload_late_windows, span)
-            run.do(REPORTS_STAGE, stages.refresh_changed_reports, span)
+            marks = stages.outgrown_marks(span)
+            gains = dict(collect_spans(marks, "gained"))
+            if ranges := merge_spans(gains):
+                run.do(CORRECTION_STAGE, reload)
+                run.do(REPORTS_STAGE, stages.refresh_changed_reports, ranges)
+                run.do(LEDGER_STAGE, self.warehouse.response_marks.add, marks)
         return run.summary
 
+    def gaps(self) -> DataFrame:
+        """The ranges that the job's ledger lacks, and what ``backfill_gaps`` would do with each."""
+        ledger = self.warehouse.ledger.read(self.settings.job_name)
+        return gap_outcomes(ledger, self.stages().flow.requests())
+
+    def backfill_gaps(self) -> list[RunSummary]:
+        """Load, report and record each gap that the schedule has left and the logs cover."""
+        stages, ledger, summaries = self.stages(), self.warehouse.ledger, []
+        for gap, outcome in collect_spans(self.gaps(), "outcome"):
+            if outcome != LOADED:
+                log.info("The gap from %s is left: %s", gap, outcome)
+                continue
+            with self._running("backfill-gaps") as run:
+                run.cover(gap)
+                (last_id,) = self._load_and_report(run, stages, [gap])["last_ids"]
+                closed = Window(gap).advanced_to(last_id)
+                run.do(LEDGER_STAGE, ledger.close_gap, self.settings.job_name, closed)
+            summaries.append(run.summary)
+        return summaries
+
     def reenrich(self, span: Span | None = None) -> RunSummary:
         """Correct stored hits after the map has changed, and republish their months."""
         with self._running("reenrich") as run:
@@ -251,7 +308,7 @@ class Jobs:
                 notify(summary)
 
     def _store_summary(self, summary: RunSummary) -> None:
-        self.warehouse.runs.append(literal_rows(self.warehouse.spark, [summary.as_row()], RUNS))
+        self.warehouse.runs.add([summary.as_row()])
 
 
 @contextmanager

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 from functools import partial
 from itertools import compress
 
@@ -9,19 +10,19 @@ from pyspark.sql import DataFrame
 
 from pingrid import schemas
 from pingrid.execution import settle, stage, staging_scope, together
-from pingrid.frames import conform
-from pingrid.functions.time import Span, extent, from_micros, merge_spans
-from pingrid.operators import enrichment
+from pingrid.frames import collect_spans, conform
+from pingrid.functions.time import Span, extent, instant
+from pingrid.operators import enrichment, repair
 from pingrid.operators.classification import DISPOSITION_COUNTS, IS_KEPT
 from pingrid.operators.enrichment import IS_UNRESOLVED
-from pingrid.operators.merging import count_changes
-from pingrid.operators.quality import COMPLETENESS_COUNTS, MATCH_COUNTS, late_windows
+from pingrid.operators.merging import count_changes, latest_per_key
+from pingrid.operators.quality import COMPLETENESS_COUNTS, MATCH_COUNTS
 from pingrid.operators.reports import monthly_report
 from pingrid.operators.windows import expired_months
 from pingrid.plans.dataflow import Dataflow
-from pingrid.sinks import Table, Warehouse
-from pingrid.sinks.merges import prepare_missing
-from pingrid.sinks.reports import Published, publish_reports, withdraw_reports
+from pingrid.sinks import Batch, Table, Warehouse
+from pingrid.sinks.merges import insert_missing
+from pingrid.sinks.reports import Published
 
 log = logging.getLogger(__name__)
 
@@ -34,11 +35,6 @@ _OUTCOME = f"""CASE WHEN NOT {IS_KEPT} THEN 'dropped'
                     WHEN {IS_UNRESOLVED} THEN 'unresolved' ELSE 'placed' END AS outcome"""
 
 
-def import_name(source: str) -> str:
-    """The name of the load that takes over a source of earlier results."""
-    return f"import of {source}"
-
-
 class Stages:
     """Moves rows from a dataflow into a warehouse. Without a span, a stage covers all time."""
 
@@ -51,22 +47,28 @@ class Stages:
 
         That system may not have made all three tables. Returns the sources that exist.
         """
+        warehouse = self.warehouse
 
         def take_over(source: str) -> bool:
             rows = self.flow.inputs.if_present(source)
             if rows is None:
                 log.warning("There is no %s to import", source)
-            else:
-                self.warehouse.tables[HISTORY[source]].append(rows, name=import_name(source))
+            elif source not in warehouse.imports.entries():
+                if table := warehouse.tables.get(HISTORY[source]):
+                    table.append(rows, Batch(source))
+                else:
+                    warehouse.ledger.take_over(rows)
+                warehouse.imports.add([{"imported_at": datetime.now(UTC)}], source)
             return rows is not None
 
         imports = (partial(take_over, source) for source in sources)
-        return list(compress(sources, together(self.warehouse.spark, *imports)))
+        return list(compress(sources, together(warehouse.spark, *imports)))
 
     @staging_scope()
-    def load_logs(self, windows: Sequence[Span] = ()) -> Mapping:
+    def load_logs(self, windows: Sequence[Span] = (), *, mark: bool = True) -> Mapping:
         """Replace the hits, rejects and unresolved rows of consecutive windows, in one pass.
 
+        With ``mark``, it is then noted how many responses the load saw, for ``outgrown_marks``.
         Returns the counts of kept, dropped, complete, partial and unresolved rows, and under
         ``last_ids`` each window's greatest request id.
         """
@@ -75,31 +77,36 @@ class Stages:
             f"max(IF(feed = 'request' AND {window.holds('created_at')}, id, NULL))"
             for window in windows
         )
-        outputs, figures = self.stage_activity(
+        staged, figures = self.stage_activity(
             self.flow.enriched_activity(span),
             **DISPOSITION_COUNTS,
             **COMPLETENESS_COUNTS,
             last_ids=f"CAST(array({last_ids}) AS array<bigint>)",
         )
+        outputs = self.outputs_of(staged)
         writes = (partial(table.replace, rows, span) for table, rows in outputs.items())
-        together(self.warehouse.spark, *writes)
+        marks = repair.response_marks(staged, self.warehouse.calendar, span)
+        (seen, _), *_ = together(self.warehouse.spark, partial(settle, marks), *writes)
+        if mark:
+            self.warehouse.response_marks.add(seen)
         log.info("Loaded the logs of %s: %s", span or "all time", figures)
         return figures
 
-    def stage_activity(
-        self, enriched: DataFrame, **figures: str
-    ) -> tuple[dict[Table, DataFrame], dict]:
-        """Compute enriched activity once: each table's rows, filed apart, and the figures."""
+    @staticmethod
+    def stage_activity(enriched: DataFrame, **figures: str) -> tuple[DataFrame, dict]:
+        """Compute enriched activity once, filed by the outputs that it goes to, and the figures."""
+        return stage(enriched.selectExpr("*", _OUTCOME), "outcome", **figures)
+
+    def outputs_of(self, staged: DataFrame) -> dict[Table, DataFrame]:
+        """Each table's share of staged activity."""
         warehouse = self.warehouse
-        staged, measured = stage(enriched.selectExpr("*", _OUTCOME), "outcome", **figures)
         dropped = staged.where("outcome = 'dropped'")
         unresolved = staged.where("outcome = 'unresolved'")
-        outputs = {
+        return {
             warehouse.hits: enrichment.hits_of(staged.where("outcome != 'dropped'")),
             warehouse.rejects: enrichment.rejects_of(dropped, warehouse.calendar),
             warehouse.unresolved_hits: enrichment.unresolved_of(unresolved),
         }
-        return outputs, measured
 
     @staticmethod
     def stage_submissions(
@@ -116,7 +123,7 @@ class Stages:
     def load_submissions(self, span: Span | None = None) -> Mapping:
         """Export the span's unresolved submissions, and insert those that are not stored yet.
 
-        The insert is committed last, so after an error the table is as it was. Returns how many
+        The insert comes last, so after an error the table is as it was. Returns how many
         submissions there were, how they were matched, and how many have no survey.
         """
         warehouse, surveys = self.warehouse, self.flow.inputs["surveys"]
@@ -128,52 +135,53 @@ class Stages:
             orphan_rows="count_if(NOT survey_matched)",
         )
         orphans = enriched.where("NOT survey_matched").select("survey_id").dropna()
-        lowest_orphans, _, insert = together(
+        lowest_orphans, _ = together(
             warehouse.spark,
             partial(orphans.orderBy("survey_id").take, ORPHANS_SHOWN),
             partial(warehouse.unresolved_submissions.replace, unresolved, span),
-            partial(prepare_missing, warehouse.submissions, enriched, span),
         )
-        warehouse.submissions.commit(insert)
+        insert_missing(warehouse.submissions, enriched, span)
         figures["orphan_survey_ids"] = [row.survey_id for row in lowest_orphans]
         if figures["orphan_rows"]:
             log.warning("%(orphan_rows)d submissions lack a survey: %(orphan_survey_ids)s", figures)
         log.info("Loaded the submissions of %s: %s", span or "all time", figures)
         return figures
 
-    def reload_late_windows(self, span: Span | None = None) -> Mapping:
-        """Load those parts of the span again whose window has requests that were answered after it.
+    @staging_scope()
+    def outgrown_marks(self, span: Span | None = None) -> DataFrame:
+        """The new marks of the loaded ranges, in or across a span, that have gained responses.
 
-        Returns how many such requests there are, and the ranges that were replaced.
+        Only ids and times are read. A range that was never loaded has no mark, and so is not found.
         """
-        flow, calendar = self.flow, self.warehouse.calendar
-        late = late_windows(flow.requests(span), flow.inputs["response_logs"], calendar)
-        found = late.selectExpr("unix_micros(window_start)", "late_requests").collect()
-        starts = (from_micros(start) for start, _ in found)
-        ranges = merge_spans(Span(start, start + calendar.window_length) for start in starts)
+        versions = self.warehouse.response_marks.read(with_entry=True)
+        marks = latest_per_key(versions, repair.RANGE, ["entry"]).drop("entry")
         if span:
-            ranges = [Span(max(part.start, span.start), min(part.end, span.end)) for part in ranges]
-        for part in ranges:
-            self.load_logs([part])
-        return {"late_requests": sum(count for _, count in found), "ranges": list(map(str, ranges))}
+            start, end = instant(span.start), instant(span.end)
+            marks = marks.where(f"window_start < {end} AND window_end > {start}")
+        loaded = extent([window for (window,) in collect_spans(marks)])
+        if not loaded:
+            return marks.selectExpr("*", "0L AS gained")
+        requests = self.flow.requests(loaded)
+        return settle(repair.outgrown_marks(marks, requests, self.flow.responses_to(requests)))[0]
 
     def refresh_reports(self, span: Span | None = None) -> Published:
         """Recompute from all their stored rows, and republish, the months that the span touches."""
-        months = [self.warehouse.calendar.whole_months(span)] if span else []
-        return publish_reports(self.warehouse.reports, self._report(*months), months)
+        calendar = self.warehouse.calendar
+        report = self._report(span and calendar.whole_months(span))
+        return self.warehouse.reports.publish(report, span and calendar.months(span))
 
-    def refresh_changed_reports(self, span: Span | None = None) -> Published:
+    def refresh_changed_reports(self, spans: Sequence[Span]) -> Published:
         """As ``refresh_reports``, but a month that comes out as published keeps its edition."""
         reports, calendar = self.warehouse.reports, self.warehouse.calendar
-        months = span and calendar.whole_months(span)
+        months = calendar.whole_months(extent(spans))
         fresh, _ = settle(conform(self._report(months), schemas.REPORT))
         changed = count_changes(reports.read(months), fresh).select("month").distinct().collect()
-        if not changed:
+        stale = {row.month for row in changed}.intersection(calendar.months(*spans))
+        if not stale:
             return {}
         sheets = ["month", "report", "level"]
         ordered = fresh.repartition(*sheets).sortWithinPartitions(*sheets, "position")
-        stale = [calendar.month_span(row.month) for row in changed]
-        return publish_reports(reports, ordered, stale)
+        return reports.publish(ordered, stale)
 
     def _report(self, months: Span | None = None) -> DataFrame:
         warehouse = self.warehouse
@@ -191,14 +199,14 @@ class Stages:
         expired = expired_months(
             warehouse.reports.read(), warehouse.ledger.read(), job_name, warehouse.calendar
         )
-        withdraw_reports(warehouse.reports, [row.month for row in expired.collect()])
+        warehouse.reports.withdraw([row.month for row in expired.collect()])
 
     @staging_scope()
     def reenrich_hits(self, span: Span | None = None) -> Mapping:
         """Correct the stored hits against today's map. Returns how many there are and changed."""
         hits = self.warehouse.hits
         corrected, figures = stage(
-            enrichment.reenrich_hits(hits.read(span), self.flow.atlas),
+            enrichment.reenrich_hits(hits.read(span, with_batch=True), self.flow.atlas),
             hit_rows="count(*)",
             changed_rows="count_if(changed)",
         )

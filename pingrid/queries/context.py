@@ -9,6 +9,7 @@ from pingrid.functions.time import Calendar
 from pingrid.plans import Jobs
 from pingrid.settings import Settings
 from pingrid.sinks import Table
+from pingrid.sinks.reports import Reports
 from pingrid.sources import Inputs, folder_sources
 
 CALENDAR = Calendar()
@@ -22,14 +23,15 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Inputs.from_folder(spark, data_dir)[name]
 
 
-def row_count(table: Table) -> Column:
+def row_count(table: Table | Reports) -> Column:
     """The number of rows that a table has at this moment, as a column."""
     return table.read().selectExpr("count(*)").scalar()
 
 
-def scratch_jobs(spark: SparkSession, data_dir: str, *history: str) -> Jobs:
+def scratch_jobs(spark: SparkSession, data_dir: str, *history: str, **settings) -> Jobs:
     """The jobs over the folder, with a new warehouse that starts from the ``history`` tables."""
-    jobs = Jobs(spark, Settings(folder_sources(data_dir), scratch_folder(spark, "warehouse")))
+    warehouse = scratch_folder(spark, "warehouse")
+    jobs = Jobs(spark, Settings(folder_sources(data_dir), warehouse, **settings))
     if history:
         jobs.stages().import_history(history)
     return jobs

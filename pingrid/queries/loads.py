@@ -7,25 +7,28 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pingrid import schemas
-from pingrid.execution import scratch_folder, spread, stage, together
+from pingrid.execution import scratch_folder, settle, spread, stage, together
+from pingrid.frames import tally
 from pingrid.functions.time import Span, from_micros, instant
 from pingrid.operators import enrichment
 from pingrid.operators.classification import DISPOSITIONS
-from pingrid.operators.windows import WINDOW_KEY, count_in_windows
+from pingrid.operators.reports import OVERALL
+from pingrid.operators.windows import WINDOW_KEY, count_in_windows, touched_months
 from pingrid.plans import Dataflow
 from pingrid.plans.jobs import NoSuccessfulWindow
 from pingrid.plans.stages import HISTORY
 from pingrid.queries.context import AS_OF, CALENDAR, read, row_count, scratch_jobs
 from pingrid.queries.reports import monthly_report
-from pingrid.sinks import Layout, Table, merges
-from pingrid.sinks.reports import publish_reports
+from pingrid.sinks import Layout, Table, Warehouse, merges
 
-# Default arguments: overlapping backfills, a window across a month's end, and the end of a batch.
+# Default arguments: overlapping backfills, a window across a month's end, the end of a batch, and
+# the job whose gaps are filled.
 _EARLY_BACKFILL = Span.parse("2026-08-01T00:00+05:30", "2026-11-15T00:00+05:30")
 _LATE_BACKFILL = Span.parse("2026-11-01T00:00+05:30", "2027-01-01T00:00+05:30")
 BACKFILLS = (_EARLY_BACKFILL, _LATE_BACKFILL, _EARLY_BACKFILL)
 REFRESHED_WINDOW = Span.parse("2026-08-31T00:00+05:30", "2026-09-03T00:00+05:30")
 FIRST_BATCH_END = datetime.fromisoformat("2026-11-10T00:00+05:30")
+BACKFILLED_JOB = "api_geo_daily"
 
 
 def enrich_api_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +79,49 @@ def catch_up_windows(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
     """The ledger after loading every window that has ended, with the rows stored for each."""
     jobs = scratch_jobs(spark, data_dir, *HISTORY)
     jobs.catch_up(now)
+    return _with_stored_rows(jobs.warehouse.ledger.read(), jobs.warehouse)
+
+
+def _with_stored_rows(
+    windows: DataFrame,
+    warehouse: Warehouse,
+    hits: str = "hit_rows",
+    submissions: str = "submission_rows",
+) -> DataFrame:
+    """Add under the given names how many hits and submissions are stored for each window."""
+    stored = warehouse.hits.read().selectExpr("created_at", "true AS is_hit")
+    stored = stored.union(warehouse.submissions.read().selectExpr("server_created_at", "false"))
+    return count_in_windows(windows, stored, **{hits: "is_hit", submissions: "NOT is_hit"})
+
+
+def backfill_ledger_gaps(
+    spark: SparkSession, data_dir: str, job_name: str = BACKFILLED_JOB
+) -> DataFrame:
+    """Each gap in a job's ledger: what a backfill did about it, and its rows before and after.
+
+    ``reported_hits`` is what the overall report then shows for the months that the gap touches.
+    """
+    jobs = scratch_jobs(spark, data_dir, *HISTORY, job_name=job_name)
     warehouse = jobs.warehouse
-    hits = warehouse.hits.read().selectExpr("created_at", "true AS is_hit")
-    stored = hits.union(warehouse.submissions.read().selectExpr("server_created_at", "false"))
-    ledger = warehouse.ledger.read()
-    return count_in_windows(ledger, stored, hit_rows="is_hit", submission_rows="NOT is_hit")
+
+    def gaps_before() -> DataFrame:
+        gaps, _ = settle(jobs.gaps())
+        return settle(_with_stored_rows(gaps, warehouse, "hits_before", "submissions_before"))[0]
+
+    before, _ = together(spark, gaps_before, jobs.stages().refresh_reports)
+    jobs.backfill_gaps()
+
+    states = warehouse.reports.read().where(f"report = '{OVERALL}' AND level = 'state'")
+    months = touched_months(before, CALENDAR).join(states, "month", "left")
+    reported = tally(months, WINDOW_KEY, {"reported_hits": "coalesce(sum(hit_count), 0)"})
+    after = _with_stored_rows(before, warehouse, "hits_after", "submissions_after")
+    return after.join(reported, WINDOW_KEY).selectExpr(
+        "window_start AS gap_start",
+        "window_end AS gap_end",
+        "outcome",
+        *(f"{rows}_{when}" for rows in ("hits", "submissions") for when in ("before", "after")),
+        "reported_hits",
+    )
 
 
 def export_latest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +158,7 @@ def refresh_monthly_reports(
 def retain_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that remain once every month with a complete, published successor has expired."""
     jobs = scratch_jobs(spark, data_dir, "run_ledger")
-    publish_reports(jobs.warehouse.reports, monthly_report(spark, data_dir))
+    jobs.warehouse.reports.publish(monthly_report(spark, data_dir))
     jobs.stages().expire_reports(jobs.settings.job_name)
     return jobs.warehouse.reports.read()
 

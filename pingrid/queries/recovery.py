@@ -4,11 +4,12 @@ from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from dataclasses import replace
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from pingrid.execution import scratch_folder
-from pingrid.functions.time import Span
+from pingrid.execution import scratch_folder, settle
+from pingrid.functions.time import Span, instant
 from pingrid.operators.classification import DISPOSITIONS
 from pingrid.operators.enrichment import reenrich_hits
 from pingrid.operators.windows import WINDOW_KEY
@@ -25,6 +26,8 @@ DRILL_RANGES = (
     Span.parse("2026-10-03T00:00+05:30", "2026-10-06T00:00+05:30"),
 )
 
+_DRILL = "This write fails on purpose, as a drill"
+
 
 class _Killed(BaseException):
     """Stands for the end of the process, so no handler of the job gets to record it."""
@@ -69,15 +72,26 @@ def publish_current_tables(
     """What plain SQL reads of hits and submissions after two changes and one that broke off.
 
     The hits of the first range are corrected and those of the second withdrawn. The correction of
-    the third is written but never committed.
+    the third fails in its last task, which cannot start before others have written their files.
     """
-    settings = replace(scratch_jobs(spark, data_dir).settings, publish=views)
-    stages = Jobs(spark, settings).stages()
-    stages.import_history(["stored_hits", "stored_submissions"])
+    stages = scratch_jobs(
+        spark, data_dir, "stored_hits", "stored_submissions", publish=views
+    ).stages()
     hits, (corrected, emptied, abandoned) = stages.warehouse.hits, ranges
     stages.reenrich_hits(corrected)
     hits.replace(hits.read(emptied).where("false"), emptied)
-    hits.prepare(reenrich_hits(hits.read(abandoned), stages.flow.atlas), abandoned, replaces=True)
+
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    correction = reenrich_hits(hits.read(abandoned), stages.flow.atlas).repartition(tasks)
+    failing = spark.range(1, numPartitions=1).selectExpr(
+        f"IF(id = 0, raise_error('{_DRILL}'), '') AS address",
+        f"{instant(abandoned.start)} AS created_at",
+    )
+    try:
+        hits.replace(correction.unionByName(failing, allowMissingColumns=True), abandoned)
+    except (Py4JJavaError, PySparkException) as error:
+        if _DRILL not in str(error):
+            raise
     return spark.sql(
         f"""
         SELECT 'hits' AS source, string(NULL) AS name, string(bunit_id) AS bunit_id, tenant_id,
@@ -118,6 +132,6 @@ def retry_failed_window(spark: SparkSession, data_dir: str) -> DataFrame:
     unreadable = {**jobs.settings.sources, "submissions": Source(scratch_folder(spark, "absent"))}
     with suppress(AnalysisException):
         Jobs(spark, replace(jobs.settings, sources=unreadable)).run_next_window(window_end)
-    failure = _state_after(1, jobs.warehouse)
+    failure, _ = settle(_state_after(1, jobs.warehouse))
     jobs.run_next_window(window_end)
     return failure.union(_state_after(2, jobs.warehouse))

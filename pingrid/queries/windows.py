@@ -11,6 +11,7 @@ from pingrid.operators.windows import WINDOW_KEY
 from pingrid.plans import Dataflow
 from pingrid.queries.context import AS_OF, CALENDAR, read
 from pingrid.settings import DEFAULT_JOB
+from pingrid.sources.inputs import EVENT_TIMES
 
 # Jobs that have a next window even before their first run, and when that begins. None stands for
 # the time of the earliest request.
@@ -20,13 +21,6 @@ CONFIGURED_JOBS = {
     "fresh_undated": None,
 }
 
-EVENT_TIMES = {
-    "request_logs": "created_at",
-    "response_logs": "created_at",
-    "session_activities": "created_at",
-    "submissions": "server_created_at",
-}
-
 
 def next_window(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The window that each job loads next: an unfinished one, the following one or its first."""

@@ -84,6 +84,12 @@ LEDGER = {
     "status": "string",
     "updated_at": "timestamp",
 }
+RESPONSE_MARKS = {
+    "window_start": "timestamp",
+    "window_end": "timestamp",
+    "requests": "bigint",
+    "answered_rows": "bigint",
+}
 REPORT = {
     "month": "date",
     "report": "string",

@@ -19,6 +19,11 @@ SQL_DEFAULTS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Parquet keeps no statistics for the legacy timestamp type, so time filters would skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Rows that wait in a stream are kept on disk and not on the heap, and only changes are saved.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -36,6 +36,7 @@ class Settings:
     report_format: str = "parquet"
     expire_reports: bool = False
     publish: Mapping[str, str] = field(default_factory=dict)
+    archive: str | None = None
     webhook_url: str | None = field(default=None, repr=False)
 
     def __post_init__(self) -> None:

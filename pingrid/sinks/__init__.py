@@ -1,4 +1,4 @@
-"""The tables that the jobs write. A write is seen whole or not at all, and deletes nothing."""
+"""The tables that the jobs write: plain partitioned folders, which any tool can read."""
 
 from pingrid.sinks.table import Batch, Layout, Table
 from pingrid.sinks.warehouse import Warehouse

@@ -7,12 +7,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from pingrid import schemas
-from pingrid.frames import literal_rows
+from pingrid.frames import collect_spans
 from pingrid.functions.text import literal
-from pingrid.functions.time import Span, from_micros
+from pingrid.functions.time import MICROSECOND, Calendar, Span, cut_at
 from pingrid.operators.merging import latest_per_key
-from pingrid.operators.windows import WINDOW_KEY, latest_successful_windows, next_windows
-from pingrid.sinks.table import Table
+from pingrid.operators.windows import SUCCESS, WINDOW_KEY, latest_successful_windows, next_windows
+from pingrid.sinks.partitions import Journal
+
+# The entry of an earlier system's rows, which sorts before every update.
+_IMPORTED = "0-imported"
 
 
 @dataclass(frozen=True)
@@ -29,22 +32,25 @@ class Window:
 
 def _only_window(windows: DataFrame) -> Window | None:
     """The one row that is left for a single job, if any."""
-    bounds = ("unix_micros(window_start)", "unix_micros(window_end)")
-    if found := windows.selectExpr(*bounds, "last_processed_id").first():
-        start, end, cursor = found
-        return Window(Span(from_micros(start), from_micros(end)), cursor)
-    return None
+    return next((Window(*row) for row in collect_spans(windows, "last_processed_id")), None)
 
 
 class Ledger:
     """An update is appended as a new version of its row, so a crash cannot damage the ledger."""
 
-    def __init__(self, table: Table) -> None:
-        self.table = table
+    def __init__(self, versions: Journal, calendar: Calendar) -> None:
+        self._versions, self._calendar = versions, calendar
+
+    def read(self, job_name: str | None = None) -> DataFrame:
+        """The latest version of every row, or of one job's."""
+        versions = self._versions.read(with_entry=True)
+        if job_name is not None:
+            versions = versions.where(f"job_name = {literal(job_name)}")
+        return latest_per_key(versions, WINDOW_KEY, ["entry"]).drop("entry")
 
-    def read(self) -> DataFrame:
-        """The latest version of every row."""
-        return latest_per_key(self.table.read(with_load=True), WINDOW_KEY, ["load"]).drop("load")
+    def take_over(self, rows: DataFrame) -> None:
+        """Start from the ledger of an earlier system."""
+        self._versions.add(rows, _IMPORTED)
 
     def record(self, job_name: str, status: str, windows: Sequence[Window]) -> None:
         """Insert or update the rows of these windows, all at once."""
@@ -53,17 +59,29 @@ class Ledger:
             (job_name, window.span.start, window.span.end, window.last_processed_id, status, now)
             for window in windows
         )
-        records = (dict(zip(schemas.LEDGER, row)) for row in rows)
-        self.table.append(literal_rows(self.table.spark, records, schemas.LEDGER))
+        self._versions.add([dict(zip(schemas.LEDGER, row)) for row in rows])
 
     def next_window(self, job_name: str) -> Window | None:
         """The job's unfinished window, else the one after its latest; None for a new job."""
-        upcoming = next_windows(self._of(job_name), {}, self.table.calendar, datetime.now(UTC))
+        upcoming = next_windows(self.read(job_name), {}, self._calendar, datetime.now(UTC))
         return _only_window(upcoming)
 
     def latest_successful_window(self, job_name: str) -> Window | None:
         """The last window that the job loaded to the end, if there is one."""
-        return _only_window(latest_successful_windows(self._of(job_name)))
-
-    def _of(self, job_name: str) -> DataFrame:
-        return self.read().where(f"job_name = {literal(job_name)}")
+        return _only_window(latest_successful_windows(self.read(job_name)))
+
+    def close_gap(self, job_name: str, gap: Window) -> None:
+        """Record a gap as loaded, along with each unfinished window that lies within it.
+
+        A window that reaches beyond the gap keeps its row, since it may be the job's next. If that
+        row has the gap's own start as its key, the gap is recorded from a microsecond earlier.
+        """
+        span = gap.span
+        proper = self.read(job_name).where("window_start < window_end")
+        begun = [window for (window,) in collect_spans(proper.where(span.holds("window_start")))]
+        taken = {window.start for window in begun if window.end > span.end}
+        if span.start in taken:
+            span = Span(span.start - MICROSECOND, span.end)
+        cuts = {bound for window in begun for bound in (window.start, window.end)} - taken
+        pieces = [Window(piece, gap.last_processed_id) for piece in cut_at(span, cuts)]
+        self.record(job_name, SUCCESS, pieces)

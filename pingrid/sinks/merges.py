@@ -4,19 +4,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pingrid.execution import scratch_folder
+from pingrid.execution import broadcast_within, scratch_folder, stage, staging_scope
 from pingrid.frames import blank_to_null, conform
 from pingrid.functions.time import Span
 from pingrid.operators.merging import as_changes, changed_rows, fold_changes, missing_rows
-from pingrid.operators.narrowing import narrow_to_keys
 from pingrid.schemas import Schema, ddl
-from pingrid.sinks.table import LOSSLESS_CSV, Layout, Load, Table
+from pingrid.sinks.partitions import LOSSLESS_CSV, Partitions
+from pingrid.sinks.table import Batch, Table
 
+BUCKETS = 32
 
-def prepare_missing(table: Table, rows: DataFrame, span: Span | None = None) -> Load:
-    """A load, yet to be committed, of what the table lacks of the rows within their span."""
-    missing = missing_rows(conform(rows, table.layout.schema), table.read(span))
-    return table.prepare(missing, span, replaces=False)
+
+def insert_missing(table: Table, rows: DataFrame, span: Span | None = None) -> None:
+    """Add what the table lacks of some rows, all of which lie within the span."""
+    table.append(missing_rows(conform(rows, table.layout.schema), table.read(span)))
 
 
 def stage_hits(hits: DataFrame, schema: Schema, folder: str) -> None:
@@ -26,47 +27,67 @@ def stage_hits(hits: DataFrame, schema: Schema, folder: str) -> None:
 
 
 def load_staged(table: Table, folder: str, batch: str) -> None:
-    """Load a folder of CSV files once per ``batch`` name. A malformed row fails the load."""
+    """Load a folder of CSV files as a named ``batch``. A malformed row fails the load."""
     reader = table.spark.read.schema(ddl(table.layout.schema)).options(**LOSSLESS_CSV)
-    table.append(reader.option("enforceSchema", False).csv(folder), name=batch)
+    table.append(reader.option("enforceSchema", False).csv(folder), Batch(batch))
 
 
 def bulk_load_hits(table: Table, hits: DataFrame, batch: str) -> None:
-    """Stage a batch of hits in the shared folder and load it, unless it has been loaded before."""
-    if not table.has(batch):
-        folder = scratch_folder(table.spark, "staging")
-        stage_hits(hits, table.layout.schema, folder)
-        load_staged(table, folder, batch)
+    """Stage a batch of hits in the shared folder and load it, in place of an earlier attempt."""
+    folder = scratch_folder(table.spark, "staging")
+    stage_hits(hits, table.layout.schema, folder)
+    load_staged(table, folder, batch)
 
 
 class KeyedTable:
     """One row per key, kept current by timed inserts and partial updates.
 
-    A merge scans the stored keys, reads values only from the files that hold its own, and writes
-    only the keys that it changes. Reading folds the versions of a key; ``compact`` stores that
-    result as the only version.
+    Keys are hashed into a fixed number of ``buckets``, each a folder of current rows, so reading is
+    a plain scan. A merge reads only the buckets of its keys and rewrites only those that it
+    changes. Choose enough buckets for each to stay within a gigabyte or so.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Schema, values: Schema) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Schema, values: Schema, buckets: int = BUCKETS
+    ) -> None:
         self._keys: Sequence[str] = list(keys)
         self._values: Sequence[str] = list(values)
-        self._value_times = [f"{name}_at" for name in values]
-        times = dict.fromkeys(["first_seen_at", "updated_at", *self._value_times], "timestamp")
-        self.table = Table(spark, path, Layout({**keys, **values, **times}))
-
+        self._shown = [*keys, *values, "first_seen_at", "updated_at"]
+        times = ["first_seen_at", "updated_at", *(f"{name}_at" for name in values)]
+        self._columns = {**keys, **values, **dict.fromkeys(times, "timestamp")}
+        self._bucket = f"int(pmod(xxhash64({', '.join(keys)}), {buckets:d}))"
+        stored = self._columns | {"bucket": "int"}
+        self._files = Partitions(spark, path, stored, ["bucket"], self._bucket)
+
+    @staging_scope()
     def merge(self, rows: DataFrame, time: str) -> None:
-        """Apply a batch. A null value means unchanged, and an older change never beats a newer."""
-        changes = as_changes(rows.select(*self._keys, *self._values, time), self._keys, time)
-        stored = narrow_to_keys(self.table.read(), changes, self._keys, "updated_at")
-        self.table.append(changed_rows(changes, stored, self._keys, self._values))
+        """Apply a batch. A null value means unchanged, and an older change never beats a newer.
+
+        A batch that changes nothing writes nothing, and one that broke off is simply sent again.
+        """
+        keys, values = self._keys, self._values
+        given = conform(as_changes(rows.select(*keys, *values, time), keys, time), self._columns)
+        changes, wanted, buckets = self._staged(fold_changes(given, keys, values))
+        stored = self._files.read(buckets).join(wanted, keys, "semi")
+        changed, outdated, buckets = self._staged(changed_rows(changes, stored, keys, values))
+        if buckets:
+            others = self._files.read(buckets).join(outdated, keys, "anti")
+            self._files.overwrite(others.unionByName(changed.hint("rebalance", "bucket")))
 
     def read(self) -> DataFrame:
         """Keys and values, with the times of each key's first and latest change."""
-        return self._fold(self.table.read()).drop(*self._value_times)
+        return self._files.read().select(*self._shown)
 
     def compact(self) -> None:
-        """Replace all versions by the current rows."""
-        self.table.replace(self._fold(self.table.read()))
-
-    def _fold(self, changes: DataFrame) -> DataFrame:
-        return fold_changes(changes, self._keys, self._values)
+        """Rewrite each bucket as few, large files."""
+        self._files.compact()
+
+    def _staged(self, rows: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Rows of distinct keys computed once, their keys as a join side, and their buckets."""
+        key_bytes = " + ".join(f"24 + octet_length(string({key}))" for key in self._keys)
+        staged, found = stage(
+            rows.selectExpr("*", f"{self._bucket} AS bucket"),
+            size=f"sum({key_bytes})",
+            buckets="collect_set(string(bucket))",
+        )
+        return staged, broadcast_within(staged.select(*self._keys), found["size"]), found["buckets"]

@@ -1,39 +1,101 @@
-"""Publishing and withdrawing the monthly reports, a whole month at a time."""
+"""Publishing and withdrawing the monthly reports, a whole month at a time.
+
+A month is many folders, one per report and level, and people keep links to them. So each
+publication is a new edition that is never changed, and a table of one row per month names the
+current one::
+
+    reports/edition=20261102T013000000000-1f3a9c2e/month=2026-10-01/report=overall/level=state/
+    report_editions/month=2026-10-01/
+"""
 
 import logging
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 from datetime import date
+from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pingrid import schemas
 from pingrid.files import Folder
-from pingrid.frames import literal_rows
-from pingrid.functions.time import Span
-from pingrid.sinks.table import Batch, Table
+from pingrid.frames import conform, literal_rows
+from pingrid.functions.time import Calendar, Span
+from pingrid.sinks.partitions import Partitions, file_options, timed_name
 
 log = logging.getLogger(__name__)
 
 # The folder of each report, by month (as its first day, oldest first) and report name.
 Published = dict[str, dict[str, str]]
 
+_EDITIONS = {"edition": "string", "format": "string", "month": "date"}
+
+
+class Reports:
+    """The published reports under ``root``. New editions are written in the given ``format``."""
+
+    def __init__(self, spark: SparkSession, root: str, calendar: Calendar, format: str) -> None:
+        self.spark, self.path = spark, f"{root}/reports"
+        self._calendar, self._format = calendar, format
+        rule = f"months at {calendar.zone}"
+        self.editions = Partitions(spark, f"{root}/report_editions", _EDITIONS, ["month"], rule)
+
+    def publish(self, report: DataFrame, months: Collection[date] | None = None) -> Published:
+        """Replace the given months, or all. A month without rows becomes empty."""
+        edition, rows = timed_name(), conform(report, schemas.REPORT)
+        folder = f"{self.path}/edition={edition}"
+        if months is not None:
+            rows = rows.where(F.col("month").isin(list(months)))
+        writer = rows.write.format(self._format).options(**file_options(self._format))
+        writer.partitionBy("month", "report", "level").save(folder)
+
+        published: Published = {}
+        for written in Folder(self.spark, folder).names("month=*/report=*"):
+            month, name = (unquote(part.partition("=")[2]) for part in written.split("/"))
+            published.setdefault(month, {})[name] = f"{folder}/{written}"
+        replaced = self.editions.names() if months is None else map(str, months)
+        self._name(dict.fromkeys(replaced) | dict.fromkeys(published, edition))
+        log.info("Published %s", published)
+        return published
+
+    def withdraw(self, months: Collection[date]) -> None:
+        """Take months out of the published reports. Their files stay where they are."""
+        if months:
+            self._name(dict.fromkeys(map(str, months)))
+            log.info("Withdrew the reports of %s", ", ".join(f"{month:%B %Y}" for month in months))
+
+    def read(self, span: Span | None = None) -> DataFrame:
+        """The current rows of all months, or of those that a span touches."""
+        months = span and list(map(str, self._calendar.months(span)))
+        folders = defaultdict(list)
+        for edition, format, month in self.editions.read(months).dropna().collect():
+            folders[format].append(f"{self.path}/edition={edition}/month={month}")
+        scans = (
+            self.spark.read.options(basePath=self.path, **file_options(format))
+            .schema(schemas.ddl(schemas.REPORT))
+            .load(alike, format)
+            .select(*schemas.REPORT)
+            for format, alike in folders.items()
+        )
+        rows = reduce(DataFrame.union, scans, literal_rows(self.spark, [], schemas.REPORT))
+        # Spark files an empty text under the same folder name as null.
+        return rows.fillna("", ["report"])
+
+    def superseded_folders(self) -> list[str]:
+        """The months of earlier and unfinished editions, for the storage's own rules to expire."""
+        named = {f"month={row.month}": row.edition for row in self.editions.read().collect()}
+        newest = f"edition={max(filter(None, named.values()), default='')}"
+        written = Folder(self.spark, self.path).names("edition=*/month=*")
+        return [
+            f"{self.path}/{edition}/{month}"
+            for edition, month in (name.split("/") for name in written)
+            if edition <= newest and edition != f"edition={named.get(month)}"
+        ]
 
-def publish_reports(
-    table: Table, report: DataFrame, months: Sequence[Span] = (), batch: Batch | None = None
-) -> Published:
-    """Replace the given months, or all, in one step. A month without rows becomes empty."""
-    edition = table.folder_of(table.replace(report, *months, name=batch))
-    published: Published = {}
-    for folder in Folder(table.spark, edition).names("month=*/report=*"):
-        month, name = (unquote(part.partition("=")[2]) for part in folder.split("/"))
-        published.setdefault(month, {})[name] = f"{edition}/{folder}"
-    log.info("Published %s", published)
-    return published
-
-
-def withdraw_reports(table: Table, months: Sequence[date]) -> None:
-    """Take months out of the published reports. Their files stay where they are."""
-    if months:
-        nothing = literal_rows(table.spark, [], table.layout.schema)
-        table.replace(nothing, *map(table.calendar.month_span, months))
-        log.info("Withdrew the reports of %s", ", ".join(f"{month:%B %Y}" for month in months))
+    def _name(self, editions: Mapping[str, str | None]) -> None:
+        rows = (
+            {"edition": edition, "format": self._format, "month": month}
+            for month, edition in editions.items()
+        )
+        self.editions.overwrite(literal_rows(self.spark, rows, _EDITIONS))

@@ -1,140 +1,64 @@
-"""An output table as a series of loads.
+"""An output table with one plain folder per load window::
 
-Plain files have no transactions: an overwrite that fails half-way loses rows, and an append that is
-retried doubles them. So Spark writes each load to a new folder, and only then is a small record of
-it added::
+    hits/load_window=2026-10-30/part-....parquet
 
-    hits/load=00000007-1f3a9c2e/month=2026-10-01/part-....parquet
-    hits/_loads/00000007.json
-
-Readers go by the records. A load that replaces a time range hides the earlier rows of that range
-and leaves their files alone. Every tenth record lists all loads that still matter, so nobody reads
-further back. Each table should have one writer at a time.
+Loading a window again overwrites its folder. Every row also names the ``batch`` that brought it, so
+a batch that is sent again takes the place of whatever it had stored before.
 """
 
-import json
-import uuid
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import cached_property, reduce
-from typing import Any, NamedTuple
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pingrid.files import Folder
-from pingrid.frames import conform, literal_rows
+from pingrid.frames import conform
 from pingrid.functions.text import literal
-from pingrid.functions.time import MICROSECOND, Calendar, Span, instant, merge_spans
-from pingrid.schemas import Schema, ddl
-
-# CSV that keeps line breaks, quotes, backslashes, outer white space and microseconds.
-LOSSLESS_CSV = {
-    "header": "true",
-    "multiLine": "true",
-    "lineSep": "\n",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "mode": "FAILFAST",
-}
+from pingrid.functions.time import MICROSECOND, Calendar, Span
+from pingrid.schemas import Schema
+from pingrid.sinks.partitions import Partitions
 
-MANIFEST_EVERY = 10
+WINDOW, BATCH = "load_window", "batch"
 
-
-def file_options(format: str) -> Mapping[str, str]:
-    """The options for Spark's reader and writer of a format."""
-    return LOSSLESS_CSV if format == "csv" else {}
+# The batch of the rows that were written without one.
+_UNNAMED = "load"
 
 
 @dataclass(frozen=True)
 class Layout:
     """How a table is filed.
 
-    ``time`` is SQL for a row's event time; a table that has one gets a folder per month.
-    ``folders`` names further levels and the SQL for each, which must not be null. The rows of a
+    ``time`` is the column of a row's event time, which decides its window; rows without one share a
+    folder. ``folders`` names columns, never null or empty, that give further levels. The rows of a
     ``sparse`` table are few compared with the input, and are gathered by folder so that not every
     task writes tiny files.
     """
 
     schema: Schema
     time: str | None = None
-    folders: Mapping[str, str] = field(default_factory=dict)
+    folders: Sequence[str] = ()
     format: str = "parquet"
     sparse: bool = False
 
 
-class Batch(NamedTuple):
-    """The name of a load from a stream. Batches come in order, so only the last is remembered."""
-
-    stream: str
-    number: int
-
-
 @dataclass(frozen=True)
-class Load:
-    """The record of one write. Its rows lie within ``spans``, or anywhere if there are none."""
+class Batch:
+    """The name of some rows that are added together, and whether they may have come before."""
 
-    id: str
-    spans: Sequence[Span]
-    replaces: bool
-    schema: Schema
-    format: str
-    zone: str
-    note: Any = None
+    name: str
+    may_repeat: bool = field(default=True, compare=False)
 
     @property
-    def number(self) -> int:
-        """The version of the table that this load made."""
-        return int(self.id.partition("-")[0])
-
-    def to_record(self) -> dict:
-        """The record as it is stored."""
-        spans = [[span.start.isoformat(), span.end.isoformat()] for span in self.spans]
-        return vars(self) | {"spans": spans}
-
-    @classmethod
-    def from_record(cls, record: dict) -> "Load":
-        """A stored record."""
-        return cls(**record | {"spans": [Span.parse(*bounds) for bounds in record["spans"]]})
-
-
-@dataclass(frozen=True)
-class _Manifest:
-    """A table after ``version`` loads: those that matter, newest first, and the names ``done``."""
-
-    version: int = 0
-    loads: Sequence[Load] = ()
-    done: Mapping[str, int] = field(default_factory=dict)
-
-
-def _as_batch(name: str | Batch) -> Batch:
-    return name if isinstance(name, Batch) else Batch(name, 0)
-
-
-def _record_name(number: int) -> str:
-    return f"{number:08d}.json"
-
-
-def _last_record(records: Folder, known: int) -> int:
-    """Records are numbered without gaps, so doubling and halving finds the last with no listing."""
-    step = 1
-    while records.has(_record_name(known + step)):
-        known, step = known + step, step * 2
-    while step := step // 2:
-        known += step * records.has(_record_name(known + step))
-    return known
+    def owns(self) -> str:
+        """SQL for whether a stored row came with this batch."""
+        return f"{BATCH} = {literal(self.name)}"
 
 
 class Table:
-    """A table in a folder. Until its first load it reads as empty.
+    """A table in a folder, with one writer at a time. Until its first load it reads as empty.
 
-    If it has a ``view``, every write renews a view of that name in the catalog, through which plain
-    SQL reads the current rows.
+    If it has a ``view``, plain SQL reads its own columns and current rows under that name.
     """
 
     def __init__(
@@ -150,192 +74,98 @@ class Table:
         self.layout = layout
         self.calendar = calendar
         self.view = view
-        self._known = _Manifest()
-
-    @property
-    def version(self) -> int:
-        """How many loads have been completed."""
-        return self._manifest().version
+        self._time = layout.time or "timestamp(NULL)"
+        # CSV files keep just their own columns, so there the batch is a folder.
+        by = [WINDOW, *layout.folders, *[BATCH] * (layout.format == "csv")]
+        columns = {**layout.schema, BATCH: "string", WINDOW: "date"}
+        rule = f"{calendar.window_days} days from {calendar.anchor}, dated at {calendar.zone}"
+        self._files = Partitions(spark, self.path, columns, by, rule, layout.format)
+        self._name_view()
+
+    def read(self, span: Span | None = None, *, with_batch: bool = False) -> DataFrame:
+        """The rows, or those of a span. A column that was added later is null in earlier rows.
+
+        The result names the files as they are now, so compute it before they are replaced.
+        """
+        rows = self._files.read(self._windows(span))
+        if span:
+            rows = rows.where(span.holds(self._time))
+        return rows.select(*self.layout.schema, *[BATCH] * with_batch)
 
-    def read(
-        self, span: Span | None = None, *, with_load: bool = False, after: int = 0
-    ) -> DataFrame:
-        """The current rows, optionally only those of a span or of the loads ``after`` a version.
+    def append(self, rows: DataFrame, batch: Batch | None = None, span: Span | None = None) -> None:
+        """Add rows, in place of all or part of the same ``batch`` that may have been stored.
 
-        A column that was added after a load is null in that load's rows.
+        If every attempt at the batch lies within a known ``span``, only that is searched.
         """
-        if span and not self.layout.time:
-            raise ValueError(f"{self.path} has no event time to select a range by")
-        schema = {**self.layout.schema, **({"load": "string"} if with_load else {})}
-        scans = [self._scan(loads, span, hidden) for loads, hidden in self._alike(span, after)]
-        if not scans:
-            return literal_rows(self.spark, [], schema)
-        return reduce(DataFrame.union, (scan.selectExpr(*schema) for scan in scans))
-
-    def append(
-        self, rows: DataFrame, *, name: str | Batch | None = None, span: Span | None = None
-    ) -> None:
-        """Add rows, unless a load of that ``name`` is there. Give their ``span`` if it is known."""
-        if name and self.has(name):
-            self._renew_view()
-        else:
-            self.commit(self.prepare(rows, span, replaces=False), name)
-
-    def replace(
-        self,
-        rows: DataFrame,
-        *spans: Span | None,
-        name: str | Batch | None = None,
-        note: Any = None,
-    ) -> Load:
-        """Make these, even if there are none, the rows of the spans or else of the whole table."""
-        load = self.prepare(rows, *spans, replaces=True, note=note)
-        self.commit(load, name)
-        return load
-
-    def prepare(
-        self, rows: DataFrame, *spans: Span | None, replaces: bool, note: Any = None
-    ) -> Load:
-        """Write the files of the next load. No reader sees them until it is committed."""
-        layout, spans = self.layout, merge_spans(filter(None, spans))
-        load_id = f"{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        written_as = dict(layout.schema), layout.format, self.calendar.zone
-        load = Load(load_id, spans, replaces, *written_as, note)
-        rows = conform(rows, layout.schema)
-        if spans:
-            rows = rows.where(self._within(spans))
-        folders = {"month": self.calendar.month(layout.time)} if layout.time else {}
-        folders |= layout.folders
-        rows = rows.withColumns({column: F.expr(sql) for column, sql in folders.items()})
-        if layout.sparse:
-            rows = rows.hint("rebalance", *folders)
-        writer = rows.write.format(layout.format).options(**file_options(layout.format))
-        writer.partitionBy(*folders).save(self.folder_of(load))
-        return load
-
-    def commit(self, load: Load, name: str | Batch | None = None) -> None:
-        """Make a prepared load part of the table; an error if another got in since."""
-        loads, done = [load], dict([_as_batch(name)] if name else [])
-        if load.number % MANIFEST_EVERY == 0:
-            loads, done = [load, *self.loads()[::-1]], {**self._manifest().done, **done}
-        record = {"loads": [load.to_record() for load in loads], "done": done}
-        self._records.publish(_record_name(load.number), json.dumps(record))
-        self._renew_view()
+        files, new = self._files, self._filed(rows.drop(BATCH), batch.name if batch else _UNNAMED)
+        if batch and batch.may_repeat and (windows := self._windows(span)):
+            if begun := files.names_in(files.read(windows).where(batch.owns)):
+                others = files.read(begun).where(f"NOT {batch.owns}")
+                files.overwrite(self._gathered(new.where(files.among(begun)).union(others)), begun)
+                new = new.where(~files.among(begun))
+        files.append(self._gathered(new))
+        self._name_view()
+
+    def replace(self, rows: DataFrame, span: Span | None = None) -> None:
+        """Make these, even if there are none, the rows of the span or else of the whole table.
+
+        Only the span's windows are written. One that it covers in part keeps its other rows.
+        """
+        windows, new = self._windows(span), self._filed(rows)
+        if span:
+            new = new.where(span.holds(self._time))
+            beyond = {self._window_at(span.start - MICROSECOND), self._window_at(span.end)}
+            if shared := beyond.intersection(windows):
+                new = new.union(self._files.read(shared).where(f"NOT {span.holds(self._time)}"))
+        self._files.overwrite(self._gathered(new), windows)
+        self._name_view()
+
+    def replace_windows(self, rows: DataFrame) -> None:
+        """Make these the rows of whichever windows they lie in."""
+        self._files.overwrite(self._gathered(self._filed(rows)))
+        self._name_view()
 
     def compact(self, span: Span | None = None) -> None:
-        """Rewrite the current rows as one load of large files, as after many small batches."""
-        self.replace(self.read(span).hint("rebalance"), span)
-
-    def has(self, name: str | Batch) -> bool:
-        """Whether a load of that name was completed."""
-        stream, number = _as_batch(name)
-        return self._manifest().done.get(stream, -1) >= number
-
-    def loads(self, span: Span | None = None) -> list[Load]:
-        """The loads that decide the current rows, or those of a span, oldest first."""
-        return [load for load, _ in self._visible_loads(span)][::-1]
-
-    def folder_of(self, load: Load) -> str:
-        """Where a load's files are."""
-        return f"{self.path}/load={load.id}"
+        """Rewrite the span's windows as few, large files, as is due after many small batches."""
+        self._files.compact(self._windows(span))
 
     def superseded_folders(self) -> list[str]:
-        """The folders of replaced and failed loads, for the storage's own clean-up to expire."""
-        under_way = f"load={self.version + 1:08d}"
-        names = Folder(self.spark, self.path).names("load=*")
-        earlier = {f"{self.path}/{name}" for name in names if name < under_way}
-        return sorted(earlier - set(map(self.folder_of, self.loads())))
-
-    @cached_property
-    def _records(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_loads")
-
-    def _manifest(self) -> _Manifest:
-        """Catch up with the records, going back no further than the last complete list."""
-        known, loads, done = self._known, [], {}
-        version = _last_record(self._records, known.version)
-        if not version and self._records.names("*.json"):
-            raise ValueError(f"{self.path} has records, but not {_record_name(1)}")
-        for number in range(version, known.version, -1):
-            record = json.loads(self._records.read(_record_name(number)))
-            loads += (self._compatible(Load.from_record(load)) for load in record["loads"])
-            done = record["done"] | done
-            if number % MANIFEST_EVERY == 0:
-                known = _Manifest()
-                break
-        self._known = _Manifest(version, [*loads, *known.loads], {**known.done, **done})
-        return self._known
-
-    def _compatible(self, load: Load) -> Load:
-        if lost := load.schema.items() - self.layout.schema.items():
-            raise ValueError(f"{self.path} may gain columns, but not lose {sorted(lost)}")
-        if load.zone != self.calendar.zone:
-            raise ValueError(f"{self.path} is filed by the months of the zone {load.zone}")
-        return load
-
-    def _visible_loads(self, wanted: Span | None) -> Iterator[tuple[Load, tuple[Span, ...]]]:
-        """The loads that may hold current rows, each with the spans that later loads hide."""
-        replaced: list[Span] = []
-        for load in self._manifest().loads:
-            remaining = [
-                span
-                for span in load.spans
-                if (not wanted or span.overlaps(wanted))
-                and not any(later.covers(span) for later in replaced)
-            ]
-            if not load.spans:
-                yield load, tuple(replaced)
-            elif remaining:
-                yield load, tuple(s for s in replaced if any(map(s.overlaps, remaining)))
-            if load.replaces and not load.spans:
-                return
-            if load.replaces:
-                replaced = merge_spans([*replaced, *load.spans])
-
-    def _alike(self, span: Span | None, after: int = 0) -> list[tuple[list[Load], Sequence[Span]]]:
-        """The visible loads in groups that one scan can read, each with its hidden spans."""
-        groups = defaultdict(list)
-        for load, hidden in self._visible_loads(span):
-            if load.number > after:
-                groups[hidden, load.format, *load.schema].append(load)
-        return [(loads, hidden) for (hidden, *_), loads in groups.items()]
-
-    def _scan(self, loads: list[Load], wanted: Span | None, hidden: Sequence[Span]) -> DataFrame:
-        """One scan over loads that were written alike."""
-        layout, format, folders = self.layout, loads[0].format, list(map(self.folder_of, loads))
-        reader = self.spark.read.options(basePath=self.path, **file_options(format))
-        filed_under = {"load": "string", **({"month": "date"} if layout.time else {})}
-        rows = reader.schema(ddl({**layout.schema, **filed_under})).load(folders, format)
-        if in_names := [column for column in layout.folders if column in layout.schema]:
-            # Spark files an empty text under the same folder name as null.
-            rows = rows.fillna("", in_names)
-        if wanted:
-            ends = (wanted.start, wanted.end - MICROSECOND)
-            first, last = (self.calendar.month(instant(end)) for end in ends)
-            rows = rows.where(f"month >= {first} AND month <= {last}")
-            rows = rows.where(wanted.holds(layout.time))
-        return rows.where(f"{self._within(hidden)} IS NOT TRUE") if hidden else rows
-
-    def _within(self, spans: Sequence[Span]) -> str:
-        return "(" + " OR ".join(span.holds(self.layout.time) for span in spans) + ")"
-
-    def _renew_view(self) -> None:
-        """Point the view at the current loads. A catalog replaces a view in one step."""
+        """The kept files of rows that were replaced by none."""
+        return self._files.superseded_folders()
+
+    def _window_at(self, moment: datetime) -> str:
+        return self.calendar.date_of(self.calendar.window_of(moment).start).isoformat()
+
+    def _windows(self, span: Span | None) -> list[str]:
+        """The stored windows that the span reaches into."""
+        if not span:
+            return self._files.names()
+        first, last = self._window_at(span.start), self._window_at(span.end - MICROSECOND)
+        return [name for name in self._files.names() if first <= name <= last]
+
+    def _filed(self, rows: DataFrame, batch: str = _UNNAMED) -> DataFrame:
+        """The rows as they are stored. Those that were read with their batch stay in it."""
+        return conform(rows, {**self.layout.schema, BATCH: "string"}).selectExpr(
+            *self.layout.schema,
+            f"coalesce({BATCH}, {literal(batch)}) AS {BATCH}",
+            f"{self.calendar.day(self.calendar.window_start(self._time))} AS {WINDOW}",
+        )
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self._files.by) if self.layout.sparse else rows
+
+    def _name_view(self) -> None:
+        """The view lists the folder anew for each query, so it changes only when columns do."""
         if not self.view:
             return
-
-        def columns(stored: Schema) -> str:
-            return ", ".join(
-                f"CAST({name if name in stored else 'NULL'} AS {kind}) AS {name}"
-                for name, kind in self.layout.schema.items()
-            )
-
-        root, selects = Folder(self.spark, self.path).address, [f"SELECT {columns({})} WHERE false"]
-        for loads, hidden in self._alike(None):
-            folders = f"{root}/load={{{','.join(load.id for load in loads)}}}"
-            if Folder(self.spark, f"{folders}/{{month=,part-}}*").exists():
-                files = f"parquet.`{folders}` WITH ('basePath' = {literal(root)})"
-                shown = f"{self._within(hidden)} IS NOT TRUE" if hidden else "true"
-                stored = f"SELECT {columns(loads[0].schema)} FROM {files}"
-                selects.append(f"SELECT * FROM ({stored}) WHERE {shown}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {' UNION ALL '.join(selects)}")
+        schema, stored, source = self.layout.schema, [], "range(0)"
+        if self._files.names():
+            source = f"parquet.`{Folder(self.spark, self.path).address}`"
+            if schema.keys() - set(stored := self.spark.sql(f"SELECT * FROM {source}").columns):
+                source += " WITH ('mergeSchema' = 'true')"
+                stored = self.spark.sql(f"SELECT * FROM {source}").columns
+        columns = ", ".join(
+            f"CAST({name if name in stored else 'NULL'} AS {kind}) AS {name}"
+            for name, kind in schema.items()
+        )
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS SELECT {columns} FROM {source}")

@@ -7,14 +7,18 @@ from pyspark.sql import SparkSession
 from pingrid import schemas
 from pingrid.functions.time import Calendar, Span
 from pingrid.sinks.ledger import Ledger
+from pingrid.sinks.partitions import Journal, file_options
+from pingrid.sinks.reports import Reports
+from pingrid.sinks.response_index import ResponseIndex
 from pingrid.sinks.summaries import RUNS
-from pingrid.sinks.table import Layout, Table, file_options
+from pingrid.sinks.table import Layout, Table
 
 
 class Warehouse:
     """All output tables, each in a folder of its name under ``root``.
 
-    ``views`` gives ``hits`` and ``submissions`` the names under which plain SQL reads them.
+    ``views`` gives ``hits`` and ``submissions`` the names under which plain SQL reads them. Opening
+    the warehouse registers those, so they need no metastore to be there in the next process.
     """
 
     def __init__(
@@ -26,30 +30,27 @@ class Warehouse:
         views: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = root = root.rstrip("/")
         self.calendar = calendar
         self.tables: dict[str, Table] = {}
         self._views = views or {}
 
-        rejects = Layout(
-            schemas.REJECTS,
-            "created_at",
-            {"window": calendar.day("window_start"), "reason": "reason"},
-            sparse=True,
-        )
+        rejects = Layout(schemas.REJECTS, "created_at", ["reason"], sparse=True)
         unresolved = Layout(schemas.UNRESOLVED, "created_at", format="csv", sparse=True)
         submissions = Layout(schemas.LOCATED_SUBMISSIONS, "server_created_at")
-        by_report = {"month": "month", "report": "report", "level": "level"}
-        reports = Layout(schemas.REPORT, calendar.midnight("month"), by_report, report_format)
 
         self.hits = self.table("hits", Layout(schemas.HITS, "created_at"))
         self.submissions = self.table("submissions", submissions)
         self.rejects = self.table("rejects", rejects)
         self.unresolved_hits = self.table("unresolved_hits", unresolved)
         self.unresolved_submissions = self.table("unresolved_submissions", unresolved)
-        self.reports = self.table("reports", reports)
-        self.runs = self.table("runs", Layout(RUNS))
-        self.ledger = Ledger(self.table("ledger", Layout(schemas.LEDGER)))
+        self.reports = Reports(spark, root, calendar, report_format)
+
+        self.ledger = Ledger(Journal(spark, f"{root}/ledger", schemas.LEDGER), calendar)
+        self.runs = Journal(spark, f"{root}/runs", RUNS)
+        self.imports = Journal(spark, f"{root}/imports", {"imported_at": "timestamp"})
+        self.response_marks = Journal(spark, f"{root}/response_marks", schemas.RESPONSE_MARKS)
+        self.response_index = ResponseIndex(spark, f"{root}/response_index")
 
     def table(self, name: str, layout: Layout) -> Table:
         """Open the table of that name, which need not exist yet."""
@@ -60,10 +61,10 @@ class Warehouse:
     def dump(
         self, name: str, folder: str, format: str = "parquet", span: Span | None = None
     ) -> None:
-        """Copy a table's current rows to a new folder, for tools that read plain files."""
-        if name not in self.tables:
-            raise LookupError(f"There is no table {name!r}, only {list(self.tables)}")
-        rows = self.tables[name].read(span)
-        if self.tables[name] is self.ledger.table:
-            rows = self.ledger.read()
+        """Copy a table's current rows, or those of a span, to a new folder without subfolders."""
+        timed = self.tables | {"reports": self.reports}
+        known = timed if span else timed | {"ledger": self.ledger, "runs": self.runs}
+        if name not in known:
+            raise LookupError(f"There is no such table {name!r}, only {list(known)}")
+        rows = known[name].read(span) if span else known[name].read()
         rows.write.format(format).options(**file_options(format)).save(folder)

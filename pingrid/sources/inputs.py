@@ -1,6 +1,6 @@
 """All tables that the jobs read, each opened when it is first asked for."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pingrid import schemas
 from pingrid.execution import together
 from pingrid.files import Folder
+from pingrid.functions.time import Span
 from pingrid.sources.mapped import Source, SourceError
 
 SCHEMAS = {
@@ -25,6 +26,14 @@ SCHEMAS = {
     "run_ledger": schemas.LEDGER,
 }
 
+# The logs, which grow without end, and the event time of each.
+EVENT_TIMES = {
+    "request_logs": "created_at",
+    "response_logs": "created_at",
+    "session_activities": "created_at",
+    "submissions": "server_created_at",
+}
+
 # Columns that older or simpler deployments do not have.
 OPTIONAL_COLUMNS = {
     "admin_areas": ("to_date",),
@@ -63,7 +72,23 @@ class Inputs:
 
     def latest(self, name: str) -> DataFrame:
         """The table as it is now, for a stream that outlives any one state of it."""
-        return self._source(name).read(self.spark, SCHEMAS[name], OPTIONAL_COLUMNS.get(name, ()))
+        return self.source(name).read(self.spark, SCHEMAS[name], OPTIONAL_COLUMNS.get(name, ()))
+
+    def around(self, name: str, span: Span | None) -> DataFrame:
+        """All of a log that may lie in a span: if it is partitioned by day, only those days."""
+        source = self.source(name)
+        if span and source.day_column:
+            return source.read(self.spark, SCHEMAS[name], around=span)
+        return self[name]
+
+    def in_ranges(self, name: str, ranges: Sequence[Span]) -> DataFrame:
+        """Consecutive ranges of a log, each handed to its source as a separate read."""
+        return self.source(name).read_ranges(self.spark, SCHEMAS[name], EVENT_TIMES[name], ranges)
+
+    def logs(self) -> dict[str, DataFrame]:
+        """The logs that are present, with the columns that no job needs too."""
+        present = (name for name in EVENT_TIMES if self.if_present(name) is not None)
+        return {name: self.source(name).read_whole(self.spark, SCHEMAS[name]) for name in present}
 
     def if_present(self, name: str) -> DataFrame | None:
         """The table, or None if it is not configured or does not exist yet."""
@@ -80,9 +105,10 @@ class Inputs:
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of the files that arrive in it."""
-        return self._source(name).read_stream(self.spark, SCHEMAS[name], files_per_batch)
+        return self.source(name).read_stream(self.spark, SCHEMAS[name], files_per_batch)
 
-    def _source(self, name: str) -> Source:
+    def source(self, name: str) -> Source:
+        """How a table is configured."""
         if name not in self._sources:
             raise SourceError(f"No source is configured for {name}")
         return self._sources[name]

@@ -1,12 +1,16 @@
 """One source table, and the mapping from its columns to the roles that they play."""
 
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from pingrid.files import Folder
+from pingrid.functions.time import MICROSECOND, Calendar, Span, extent
 from pingrid.schemas import Schema, ddl
 
 _NAME = r"[A-Za-z_][A-Za-z0-9_]*"
@@ -15,6 +19,9 @@ QUALIFIED_NAME = rf"{_NAME}(\.{_NAME})*"
 # The role that may come as text or as bytes, and keeps its type.
 _SHAPE = "geom"
 
+# How many reads a database gets at a time, unless its source says otherwise.
+CONNECTIONS = 8
+
 
 class SourceError(ValueError):
     """A source is described wrongly or does not have the columns that it should."""
@@ -29,10 +36,16 @@ def _check(name: object, pattern: str, kind: str) -> None:
 class Source:
     """Files at ``path``, a ``table`` or a ``query``.
 
-    Tables and queries are Spark's own or, with the format ``jdbc``, those of a database. Either
-    way a job's conditions on time, endpoint and id are handed on to the source.
-    ``columns`` maps a role to the source's name for it; other roles go by their own names.
-    ``options`` are passed to Spark's reader, and may hold credentials.
+    Tables and queries are Spark's own or, with the format ``jdbc``, those of a database. Either way
+    a job's conditions on time, endpoint and id are handed on to the source. ``columns`` maps a role
+    to the source's name for it; other roles go by their own names. ``options`` are passed to
+    Spark's reader, and may hold credentials. With ``declared_types``, files are known to have the
+    roles' own types, so none is opened to find out and there need be none.
+
+    A log that is partitioned by the date of its event time names that ``day_column``, and a load
+    then lists and reads only its own days. A log in a database, or any other that is given a number
+    of ``connections``, is read in time ranges of about ``piece_rows`` rows, so many at a time.
+    ``zone`` is that of the days, and of a database's clock.
     """
 
     path: str | None = None
@@ -41,36 +54,72 @@ class Source:
     format: str = "parquet"
     columns: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    declared_types: bool = False
+    day_column: str | None = None
+    zone: str = "UTC"
+    connections: int | None = None
+    piece_rows: int | None = None
 
     def __post_init__(self) -> None:
         if sum(map(bool, (self.path, self.table, self.query))) != 1:
             raise SourceError("A source needs exactly one of a path, a table and a query")
         if self.table:
             _check(self.table, QUALIFIED_NAME, "table")
-        for name in (*self.columns, *self.columns.values()):
+        for name in (*self.columns, *self.columns.values(), *filter(None, [self.day_column])):
             _check(name, _NAME, "column")
+        if any(size is not None and size < 1 for size in (self.connections, self.piece_rows)):
+            raise SourceError("connections and piece_rows are at least 1")
+        Calendar(self.zone)
+
+    @property
+    def parallel_reads(self) -> int | None:
+        """How many time ranges are read at once; None if Spark divides the source by itself."""
+        is_divided = self.format != "jdbc" or "partitioncolumn" in map(str.lower, self.options)
+        return self.connections or (None if is_divided else CONNECTIONS)
 
     def read(
-        self, spark: SparkSession, schema: Schema, optional: Collection[str] = ()
+        self,
+        spark: SparkSession,
+        schema: Schema,
+        optional: Collection[str] = (),
+        around: Span | None = None,
     ) -> DataFrame:
-        """The roles of ``schema`` in its order and types, less any absent ``optional`` ones."""
-        reader = spark.read.options(**self.options)
-        # As a subquery, a statement that would change something is malformed.
-        relation = self.table or f"({self.query}\n) AS given"
+        """The roles of ``schema`` in its order and types, less any absent ``optional`` ones.
+
+        A source with a ``day_column`` gives only the days ``around`` a span.
+        """
+        return self._as_roles(self._rows(spark, schema, around), schema, optional)
+
+    def read_whole(self, spark: SparkSession, schema: Schema) -> DataFrame:
+        """The roles, followed by the source's other columns as they are."""
+        rows = self._rows(spark, schema, None)
+        used = {name.lower() for name in (*schema, *self.columns.values())}
+        return self._as_roles(rows, schema, (), [c for c in rows.columns if c.lower() not in used])
+
+    def read_ranges(
+        self, spark: SparkSession, schema: Schema, time: str, ranges: Sequence[Span]
+    ) -> DataFrame:
+        """The rows of consecutive ranges of the role ``time``, each from a read of its own."""
         if self.format == "jdbc":
-            rows = reader.format("jdbc").option("dbtable", relation).load()
-        elif self.query:
-            try:
-                rows = spark.sql(f"SELECT * FROM {relation}")
-            except AnalysisException as error:
-                raise SourceError(f"The source query cannot be run: {error}") from error
-        elif self.table:
-            rows = reader.table(self.table)
-        elif self.format == "json":
-            rows = reader.schema(self._source_ddl(schema)).json(self.path)
+            properties = {name: str(value) for name, value in self.options.items()}
+            conditions = self._conditions(self.columns.get(time, time), ranges)
+            rows = spark.read.jdbc(
+                properties.pop("url"), self._relation, predicates=conditions, properties=properties
+            )
+            rows = self._as_roles(self._on_days(rows, extent(ranges)), schema, ())
         else:
-            rows = reader.format(self.format).load(self.path)
-        return self._as_roles(rows, schema, optional)
+            whole = self.read(spark, schema, around=extent(ranges))
+            rows = reduce(DataFrame.union, (whole.where(part.holds(time)) for part in ranges))
+        return rows.where(extent(ranges).holds(time)).coalesce(self.parallel_reads or len(ranges))
+
+    def files(self, spark: SparkSession) -> DataFrame:
+        """Each ``file`` at ``path``, unopened, with a ``stamp`` that changes if it is rewritten."""
+        listed = spark.read.options(**self.options).load(self.path, "binaryFile")
+        facts = "file_path, file_size, unix_millis(file_modification_time)"
+        described = listed.select("_metadata.*").selectExpr(
+            "file_path AS file", f"concat_ws(' ', {facts}) AS stamp"
+        )
+        return described.coalesce(spark.sparkContext.defaultParallelism)
 
     def read_stream(self, spark: SparkSession, schema: Schema, files_per_batch: int) -> DataFrame:
         """The files that arrive at ``path`` as a stream of bounded batches."""
@@ -80,10 +129,73 @@ class Source:
         reader = reader.option("maxFilesPerTrigger", files_per_batch).options(**self.options)
         return self._as_roles(reader.load(self.path), schema, ())
 
+    @property
+    def _relation(self) -> str:
+        # As a subquery, a statement that would change something is malformed.
+        return self.table or f"({self.query}\n) AS given"
+
+    def _rows(self, spark: SparkSession, schema: Schema, around: Span | None) -> DataFrame:
+        reader = spark.read.options(**self.options)
+        if self.format == "jdbc":
+            rows = reader.format("jdbc").option("dbtable", self._relation).load()
+        elif self.query:
+            try:
+                rows = spark.sql(f"SELECT * FROM {self._relation}")
+            except AnalysisException as error:
+                raise SourceError(f"The source query cannot be run: {error}") from error
+        elif self.table:
+            rows = reader.table(self.table)
+        else:
+            if self.declared_types or self.format == "json":
+                reader = reader.schema(self._source_ddl(schema))
+            rows = self._load(spark, reader.format(self.format), around)
+        return self._on_days(rows, around)
+
+    def _days(self, span: Span) -> list[str]:
+        calendar = Calendar(self.zone)
+        return [str(calendar.date_of(moment)) for moment in (span.start, span.end - MICROSECOND)]
+
+    def _load(self, spark: SparkSession, reader: DataFrameReader, around: Span | None) -> DataFrame:
+        """Spark lists every file before it prunes, so it is given only the folders that matter."""
+        if around and self.day_column:
+            first, last = (f"{self.day_column}={day}" for day in self._days(around))
+            if days := Folder(spark, self.path).names(f"{self.day_column}=????-??-??"):
+                # With none of its own, a span takes its columns from another day and no rows.
+                chosen = [day for day in days if first <= day <= last] or days[-1:]
+                folders = [f"{self.path}/{day}" for day in chosen]
+                return reader.option("basePath", self.path).load(folders)
+        return reader.load(self.path)
+
+    def _on_days(self, rows: DataFrame, around: Span | None) -> DataFrame:
+        if not (around and self.day_column):
+            return rows
+        if self.day_column.lower() not in map(str.lower, rows.columns):
+            if self.path and not rows.inputFiles():
+                return rows
+            raise SourceError(f"There is no day column {self.day_column!r} among {rows.columns}")
+        day, (first, last) = f"date(`{self.day_column}`)", self._days(around)
+        return rows.where(f"{day} >= DATE '{first}' AND {day} <= DATE '{last}'")
+
+    def _conditions(self, column: str, ranges: Sequence[Span]) -> list[str]:
+        """Standard SQL for each range.
+
+        The first and last are left open, and Spark adds the outer bounds to every read. So each row
+        meets exactly one condition, whichever zone the database takes the cuts to be in.
+        """
+        zone = Calendar(self.zone).timezone
+        starts = (part.start.astimezone(zone) for part in ranges[1:])
+        cuts = sorted({f"TIMESTAMP '{start:%Y-%m-%d %H:%M:%S.%f}'" for start in starts})
+        if not cuts:
+            return [f"{column} IS NOT NULL"]
+        inner = (f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts))
+        return [f"{column} < {cuts[0]}", *inner, f"{column} >= {cuts[-1]}"]
+
     def _source_ddl(self, schema: Schema) -> str:
         return ddl({self.columns.get(role, role): kind for role, kind in schema.items()})
 
-    def _as_roles(self, rows: DataFrame, schema: Schema, optional: Collection[str]) -> DataFrame:
+    def _as_roles(
+        self, rows: DataFrame, schema: Schema, optional: Collection[str], others: Sequence[str] = ()
+    ) -> DataFrame:
         where = self.path or self.table or "The source query"
         if unknown := sorted(set(self.columns) - set(schema)):
             raise SourceError(f"{where}: unknown roles {unknown}; the roles are {list(schema)}")
@@ -97,4 +209,4 @@ class Source:
                 selected.append(f"CAST(`{name}` AS {kind}) AS `{role}`")
             elif role in self.columns or role not in optional:
                 raise SourceError(f"{where} has no column {name!r} for {role!r}: {rows.columns}")
-        return rows.selectExpr(*selected)
+        return rows.selectExpr(*selected, *(f"`{name}`" for name in others))

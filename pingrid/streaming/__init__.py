@@ -1,6 +1,6 @@
 """The jobs as Structured Streaming queries over files that keep arriving.
 
-Logs come days late and no row may be dropped for that, so these streams set no watermark. What
-they must remember is either small by nature or kept in tables, of which a batch reads only the
-time range that it can affect. Every write is named after its batch, and so happens once.
+Logs come days late and no row may be dropped for that, so these streams set no watermark unless
+they are told to. Waiting rows and running totals are kept in Spark's state store. Every write
+carries the name of its batch, so a batch that is replayed after a crash replaces its own rows.
 """

@@ -25,20 +25,26 @@ def start_stream(
     warehouse: Warehouse,
     handle: Callable[[DataFrame, Batch], None],
     pace: Pace,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle`` with each batch and a name for it that is the same when it is replayed.
 
-    Progress is kept in the warehouse, beside the tables that it describes.
+    Progress is kept in the warehouse, beside the tables that it describes. Spark replays at most
+    the batch that was under way, so only the first one after a start may repeat.
     """
+    is_first = True
 
     def handle_named(batch: DataFrame, number: int) -> None:
+        nonlocal is_first
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with staging_scope():
-            handle(batch, Batch(f"{name} {query_id}", number))
+            handle(batch, Batch(f"{name}-{query_id}-{number:010d}", may_repeat=is_first))
+        is_first = False
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
         stream.writeStream.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+        .outputMode(output_mode)
         .trigger(**trigger)
         .foreachBatch(handle_named)
         .start()

@@ -11,48 +11,39 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pingrid import schemas
 from pingrid.execution import spread, stage, together
-from pingrid.frames import tally
 from pingrid.operators import activity, enrichment
-from pingrid.operators.classification import (
-    DISPOSITIONS,
-    DISPOSITION_COUNTS,
-    IS_KEPT,
-    classify_requests,
-    classify_sessions,
-)
+from pingrid.operators.classification import IS_KEPT, classify_sessions
 from pingrid.operators.extraction import text_points
-from pingrid.operators.merging import missing_rows
-from pingrid.operators.windows import assign_windows
-from pingrid.plans import Stages
-from pingrid.sinks import Batch, Layout, Table, Warehouse
-from pingrid.sources import Inputs
+from pingrid.plans import Dataflow, Stages
+from pingrid.sinks import Batch, Table, Warehouse
+from pingrid.sinks.merges import insert_missing
 from pingrid.streaming.batches import Pace, span_of, start_stream, time_bounds
 from pingrid.streaming.reports import republish
 
 _FEEDS = ("request_logs", "session_activities", "submissions")
 _HOLDS_NULL = " OR ".join(f"{name} IS NULL" for name in schemas.LOCATED_SUBMISSIONS)
 
-_WINDOW = ["window_start", "window_end"]
-WINDOW_TOTALS = dict.fromkeys(_WINDOW, "timestamp") | dict.fromkeys(
-    [*DISPOSITIONS, "last_processed_id"], "bigint"
-)
 
+def incomplete_arrivals(warehouse: Warehouse) -> Table:
+    """The streamed submissions that hold a null, each as often as it has arrived."""
+    return warehouse.table("incomplete_arrivals", warehouse.submissions.layout)
 
-def _classify(batch: DataFrame, inputs: Inputs) -> DataFrame:
-    requests = activity.scan_requests(batch, inputs["api_types"])
-    return classify_requests(requests, inputs.latest("response_logs"), incremental=True)
+
+def _classify(batch: DataFrame, flow: Dataflow) -> DataFrame:
+    return flow.classified_increment(activity.scan_requests(batch, flow.inputs["api_types"]))
 
 
 def _store_activity(stages: Stages, classified: DataFrame, name: Batch) -> list[date]:
     """Append hits, rejects and unresolved rows. Returns the months of the hits."""
     month = stages.warehouse.calendar.month("created_at")
-    outputs, seen = stages.stage_activity(
+    staged, seen = stages.stage_activity(
         enrichment.enrich_activity(classified, stages.flow.atlas),
         **time_bounds("created_at"),
         months=f"collect_set(IF({IS_KEPT}, {month}, NULL))",
     )
     if span := span_of(seen):
-        writes = (partial(table.append, outputs[table], name=name, span=span) for table in outputs)
+        outputs = stages.outputs_of(staged)
+        writes = (partial(table.append, rows, name, span) for table, rows in outputs.items())
         together(stages.warehouse.spark, *writes)
     return seen["months"]
 
@@ -71,16 +62,15 @@ def _store_submissions(stages: Stages, batch: DataFrame, name: Batch) -> list[da
         months=f"collect_set({warehouse.calendar.month(time)})",
     )
     if span := span_of(seen):
-        table, arrived = warehouse.submissions, enriched.select(*schemas.LOCATED_SUBMISSIONS)
-        incomplete = warehouse.table("incomplete_arrivals", table.layout)
-        new = missing_rows(arrived.union(incomplete.read(span)), table.read(span))
+        arrived = enriched.select(*schemas.LOCATED_SUBMISSIONS)
+        incomplete = incomplete_arrivals(warehouse)
+        earlier = incomplete.read(span, with_batch=True).where(f"NOT {name.owns}").drop("batch")
         together(
             warehouse.spark,
-            partial(table.append, new, name=name, span=span),
-            partial(warehouse.unresolved_submissions.append, unresolved, name=name, span=span),
+            partial(insert_missing, warehouse.submissions, arrived.union(earlier), span),
+            partial(warehouse.unresolved_submissions.append, unresolved, name, span),
         )
-        # Only now, or a replay of the batch would count its rows twice.
-        incomplete.append(arrived.where(_HOLDS_NULL), name=name, span=span)
+        incomplete.append(arrived.where(_HOLDS_NULL), name, span)
     return seen["months"]
 
 
@@ -90,7 +80,7 @@ def stream_hits(stages: Stages, pace: Pace = Pace()) -> StreamingQuery:
 
     def load(batch: DataFrame, name: Batch) -> None:
         classified, _ = together(
-            inputs.spark, partial(_classify, batch, inputs), lambda: stages.flow.atlas
+            inputs.spark, partial(_classify, batch, stages.flow), lambda: stages.flow.atlas
         )
         _store_activity(stages, classified, name)
 
@@ -120,13 +110,13 @@ def stream_to_reports(stages: Stages, pace: Pace = Pace()) -> StreamingQuery:
 
         def store_logs() -> list[date]:
             sessions = classify_sessions(activity.scan_sessions(searches, inputs["api_types"]))
-            classified = activity.union_activity(_classify(requests, inputs), sessions)
+            classified = activity.union_activity(_classify(requests, stages.flow), sessions)
             return _store_activity(stages, classified, name)
 
         of_hits, of_submissions = together(
             inputs.spark, store_logs, partial(_store_submissions, stages, submissions, name)
         )
-        republish(stages, {*of_hits, *of_submissions}, name)
+        republish(stages, {*of_hits, *of_submissions})
 
     feeds = (
         inputs.stream(feed, pace.files_per_batch).selectExpr(
@@ -136,25 +126,3 @@ def stream_to_reports(stages: Stages, pace: Pace = Pace()) -> StreamingQuery:
     )
     arrivals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds)
     return start_stream(arrivals, "all", stages.warehouse, load, pace)
-
-
-def window_totals(warehouse: Warehouse) -> Table:
-    """The table that ``stream_window_totals`` keeps: one row per load window."""
-    return warehouse.table("window_totals", Layout(WINDOW_TOTALS))
-
-
-def stream_window_totals(stages: Stages, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep each load window's kept and dropped requests, and greatest request id, up to date."""
-    inputs, warehouse = stages.flow.inputs, stages.warehouse
-    totals = window_totals(warehouse)
-
-    def add(batch: DataFrame, name: Batch) -> None:
-        if not totals.has(name):
-            classified = assign_windows(_classify(batch, inputs), warehouse.calendar)
-            new = tally(classified, _WINDOW, DISPOSITION_COUNTS | {"last_processed_id": "max(id)"})
-            sums = {count: f"sum({count})" for count in DISPOSITIONS}
-            sums["last_processed_id"] = "max(last_processed_id)"
-            totals.replace(tally(new.unionByName(totals.read()), _WINDOW, sums), name=name)
-
-    requests = inputs.stream("request_logs", pace.files_per_batch)
-    return start_stream(requests, "window_totals", warehouse, add, pace)

@@ -1,19 +1,25 @@
-"""Pairing requests with responses when both arrive as streams, in any order."""
+"""Pairing requests with responses when both arrive as streams, in any order.
 
+This is a join of the two streams. Whichever side comes first waits in Spark's state store under its
+request id, so a batch costs lookups for its own rows and reads nothing that was stored before.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pingrid.execution import stage
+from pingrid.execution import stage, together
 from pingrid.frames import conform
 from pingrid.functions.time import MICROSECOND, Span, instant
 from pingrid.operators.activity import scan_requests
-from pingrid.operators.narrowing import narrow_to_keys
-from pingrid.operators.skew import salted_join
 from pingrid.plans import Stages
 from pingrid.sinks import Batch, Layout, Table, Warehouse
-from pingrid.streaming.batches import Pace, stage_timed, start_stream
+from pingrid.streaming.batches import Pace, span_of, start_stream, time_bounds
 
 # How much earlier than its request a response may be logged, since clocks differ.
 CLOCK_SKEW = timedelta(minutes=1)
@@ -21,72 +27,91 @@ CLOCK_SKEW = timedelta(minutes=1)
 _REQUEST = {"id": "bigint", "requestid": "string", "api_type": "string", "created_at": "timestamp"}
 PAIRS = _REQUEST | {"response_data": "string", "response_created_at": "timestamp"}
 
-# Requests and responses in one layout; only a request has an id.
-ARRIVALS = _REQUEST | {"data": "string"}
 
+@dataclass(frozen=True)
+class Waiting:
+    """How rows wait for their partners. This is fixed once a stream has stored progress.
 
-def _tables(warehouse: Warehouse) -> tuple[Table, Table, Table]:
-    return (
-        warehouse.table("pairing_arrivals", Layout(ARRIVALS, "created_at")),
-        warehouse.table("request_responses", Layout(PAIRS, "created_at")),
-        warehouse.table("unanswered_requests", Layout(_REQUEST, "created_at")),
-    )
+    Rows wait for ever, so that none is lost for being late, and the state grows with the logs.
+    Where no row can arrive more than ``max_delay`` behind the newest, Spark forgets those that can
+    meet no partner any more. The requests of ``shared_ids``, which many callers send, are dealt
+    into ``lanes`` that each get a copy of the responses.
+    """
 
+    max_delay: timedelta | None = None
+    shared_ids: Sequence[str] = ("",)
+    lanes: int = 16
 
-def _pairs(asking: DataFrame, answering: DataFrame, patience: timedelta) -> DataFrame:
-    """The requests among some arrivals with their timely responses among others."""
-    responses = answering.where("id IS NULL").selectExpr(
-        "requestid", "data AS response_data", "created_at AS response_created_at"
-    )
-    delay = "unix_micros(response_created_at) - unix_micros(created_at)"
-    return salted_join(asking.where("id IS NOT NULL"), responses, ["requestid"], "inner").where(
-        f"{delay} BETWEEN {-CLOCK_SKEW // MICROSECOND} AND {patience // MICROSECOND}"
+
+def tables(warehouse: Warehouse) -> tuple[Table, Table]:
+    """What the stream stores: every pair, and every request."""
+    return (
+        warehouse.table("request_responses", Layout(PAIRS, "created_at")),
+        warehouse.table("streamed_requests", Layout(_REQUEST, "created_at")),
     )
 
 
-def new_pairs(arrived: DataFrame, waiting: DataFrame, patience: timedelta) -> DataFrame:
-    """The pairs in which a side has only just arrived. Waiting rows never meet each other again."""
-    partners = narrow_to_keys(waiting, arrived, ["requestid"], "created_at")
-    of_new_requests = _pairs(arrived, arrived.union(partners), patience)
-    return of_new_requests.union(_pairs(partners, arrived, patience))
+def _elapsed(length: timedelta) -> str:
+    """SQL for a length of time that, unlike an interval of days, ignores changes of the clocks."""
+    return f"make_interval(0, 0, 0, 0, 0, 0, {length.total_seconds():.6f})"
 
 
-def stream_request_responses(stages: Stages, pace: Pace = Pace()) -> StreamingQuery:
-    """Store each request with every response logged within one window length after it."""
+def timely_pairs(
+    requests: DataFrame, responses: DataFrame, patience: timedelta, waiting: Waiting = Waiting()
+) -> DataFrame:
+    """Each request with every response that was logged at most ``patience`` after it."""
+    lanes = F.when(F.col("requestid").isin(list(waiting.shared_ids)), waiting.lanes).otherwise(1)
+    asking = requests.select(*_REQUEST, F.pmod(F.hash("id"), lanes).alias("lane"))
+    answering = responses.dropna(subset=["created_at"]).select(
+        F.col("requestid").alias("answers"),
+        F.col("data").alias("response_data"),
+        F.col("created_at").alias("response_created_at"),
+        F.explode(F.sequence(F.lit(0), lanes - 1)).alias("copy"),
+    )
+    if waiting.max_delay is not None:
+        delay = f"{waiting.max_delay // MICROSECOND} microseconds"
+        asking = asking.withWatermark("created_at", delay)
+        answering = answering.withWatermark("response_created_at", delay)
+    matches = f"""requestid = answers AND lane = copy
+        AND response_created_at >= created_at - {_elapsed(CLOCK_SKEW)}
+        AND response_created_at <= created_at + {_elapsed(patience)}"""
+    return asking.join(answering, F.expr(matches)).select(*PAIRS)
+
+
+def stream_request_responses(
+    stages: Stages, pace: Pace = Pace(), waiting: Waiting = Waiting()
+) -> StreamingQuery:
+    """Store each request, and its pairs with the responses logged within one window length."""
     inputs, warehouse = stages.flow.inputs, stages.warehouse
-    arrivals, pairs, unanswered = _tables(warehouse)
-    patience = warehouse.calendar.window_length
-
-    def pair(batch: DataFrame, name: Batch) -> None:
-        arrived, span = stage_timed(batch, "created_at")
-        if not span or arrivals.has(name):
-            return
-        reach = Span(span.start - patience, span.end + patience)
-        found, _ = stage(new_pairs(arrived, arrivals.read(reach), patience))
-        pairs.append(found, name=name, span=reach)
-        if not unanswered.has(name):
-            asking = unanswered.read(reach).union(arrived.where("id IS NOT NULL").select(*_REQUEST))
-            answered = found.select("id").distinct()
-            unanswered.replace(asking.join(answered, "id", "anti"), reach, name=name)
-        # This comes last: were the batch already among the waiting rows, it would meet itself.
-        arrivals.append(arrived, name=name, span=span)
+    pairs, asked = tables(warehouse)
+
+    def store(batch: DataFrame, name: Batch) -> None:
+        marked = batch.selectExpr("*", "response_created_at IS NOT NULL AS is_pair")
+        rows, seen = stage(marked, "is_pair", **time_bounds("created_at"))
+        if span := span_of(seen):
+            together(
+                warehouse.spark,
+                partial(pairs.append, rows.where("is_pair"), name, span),
+                partial(asked.append, rows.where("NOT is_pair"), name, span),
+            )
 
     logged = inputs.stream("request_logs", pace.files_per_batch)
     requests = scan_requests(logged, inputs["api_types"])
     responses = inputs.stream("response_logs", pace.files_per_batch)
-    usable = responses.dropna(subset=["requestid", "created_at"])
-    both = conform(requests, ARRIVALS).union(conform(usable, ARRIVALS))
-    return start_stream(both, "request_responses", warehouse, pair, pace)
+    found = timely_pairs(requests, responses, warehouse.calendar.window_length, waiting)
+    both = conform(requests, PAIRS).union(found)
+    return start_stream(both, "request_responses", warehouse, store, pace)
 
 
-def read_request_responses(warehouse: Warehouse, now: datetime | None = None) -> DataFrame:
+def read_request_responses(
+    warehouse: Warehouse, now: datetime | None = None, span: Span | None = None
+) -> DataFrame:
     """The pairs so far, and with a null response each request that has waited in vain.
 
     A request is given up one window length before ``now``; without ``now``, the streams have ended
-    and none is waiting any more.
+    and none is waiting any more. With a ``span``, only the requests made in it are read.
     """
-    _, pairs, unanswered = _tables(warehouse)
-    requests = unanswered.read()
+    pairs, asked = (table.read(span) for table in tables(warehouse))
     if now:
-        requests = requests.where(f"created_at < {instant(now - warehouse.calendar.window_length)}")
-    return pairs.read().union(conform(requests, PAIRS))
+        asked = asked.where(f"created_at < {instant(now - warehouse.calendar.window_length)}")
+    return pairs.union(conform(asked.join(pairs.select("id").distinct(), "id", "anti"), PAIRS))

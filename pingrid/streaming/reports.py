@@ -1,87 +1,83 @@
 """Keeping the published reports current as hits and submissions are stored.
 
 A report always shows all that the warehouse holds of its month, whichever job stored it. To spare
-each batch a scan of the whole month, its counts are kept, with a note of the versions of the two
-tables that they reflect.
+each batch a scan of the whole month, its counts are kept together with the names of the files that
+they come from. Only new files are then counted, unless some job has replaced an old one.
 """
 
-from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator
 from datetime import date
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pingrid.execution import stage
 from pingrid.frames import conform, tally
-from pingrid.functions.time import Span, extent
+from pingrid.functions.text import literal
 from pingrid.operators.reports import monthly_counts, report_from_counts, submission_counts
 from pingrid.plans import Stages
-from pingrid.plans.stages import import_name
-from pingrid.sinks import Batch, Layout, Table, Warehouse
-from pingrid.sinks.reports import publish_reports
+from pingrid.sinks import Batch, Warehouse
+from pingrid.sinks.partitions import Partitions
 from pingrid.streaming.batches import Pace, start_stream
 from pingrid.vocabulary import GEOGRAPHY
 
 _CUSTOMER = {"bunit_id": "bigint", "tenant_id": "string"}
-_KEY = {"month": "date", **dict.fromkeys(GEOGRAPHY, "string"), **_CUSTOMER}
-_COUNTS = _KEY | {"hit_count": "bigint", "submission_count": "bigint"}
+_KEY = {"month": "date", "file": "string", **dict.fromkeys(GEOGRAPHY, "string"), **_CUSTOMER}
+_SUMS = {name: f"sum({name})" for name in ("hit_count", "submission_count")}
+_COUNTS = _KEY | dict.fromkeys(_SUMS, "bigint")
 
+# A file goes by its table, window and name, which stay the same if the warehouse is moved.
+_NAME_PARTS = 3
+_FILE = f"substring_index(_metadata.file_path, '/', -{_NAME_PARTS})"
 
-def _counts_table(warehouse: Warehouse) -> Table:
-    layout = Layout(_COUNTS, warehouse.calendar.midnight("month"), {"month": "month"})
-    return warehouse.table("report_counts", layout)
 
-
-def _counted_versions(warehouse: Warehouse, counts: Table, month: Span) -> tuple[int, ...] | None:
-    """The versions that a month's counts reflect, provided rows have only been added since."""
-    editions = counts.loads(month)
-    if not editions:
-        return None
-    versions = tuple(editions[-1].note)
-    for table, version in zip((warehouse.hits, warehouse.submissions), versions):
-        if any(load.replaces and load.number > version for load in table.loads(month)):
-            return None
-    return versions
+def _files_of(rows: DataFrame) -> set[str]:
+    return {"/".join(path.split("/")[-_NAME_PARTS:]) for path in rows.inputFiles()}
 
 
 def _addends(
-    warehouse: Warehouse, counts: Table, months: Sequence[Span], versions: tuple[int, ...] | None
-) -> DataFrame:
-    """Rows that sum to the months' counts: the kept ones, if usable, and those of newer rows."""
-    span, calendar = extent(months), warehouse.calendar
-    of_hits, of_submissions = versions or (0, 0)
-    parts = [
-        monthly_counts(warehouse.hits.read(span, after=of_hits), calendar),
-        submission_counts(warehouse.submissions.read(span, after=of_submissions), calendar),
-        *([counts.read(span)] if versions else []),
-    ]
-    rows = reduce(DataFrame.union, (conform(part, _COUNTS) for part in parts))
-    return rows.where(" OR ".join(month.holds(counts.layout.time) for month in months))
-
-
-def republish(stages: Stages, months: Collection[date], batch: Batch) -> None:
-    """Publish these months anew, and no others, unless that has been done for the batch."""
-    warehouse = stages.warehouse
-    if not months or warehouse.reports.has(batch):
+    warehouse: Warehouse, kept: Partitions, month: date, counted: set[str]
+) -> Iterator[DataFrame]:
+    """Rows that sum to a month's counts, and a row for each file that they then reflect."""
+    span = warehouse.calendar.month_span(month)
+    tables = [table.read(span) for table in (warehouse.hits, warehouse.submissions)]
+    files = list(map(_files_of, tables))
+    present = set.union(*files)
+    if counted <= present:
+        yield kept.read([str(month)])
+    else:
+        counted = set()
+    for rows, own, count in zip(tables, files, (monthly_counts, submission_counts)):
+        if new := ", ".join(map(literal, own - counted)):
+            yield count(rows.where(f"{_FILE} IN ({new})") if counted else rows, warehouse.calendar)
+    names = pa.table({"file": pa.array(present - counted, pa.string())})
+    yield warehouse.spark.createDataFrame(names).selectExpr("file", f"DATE '{month}' AS month")
+
+
+def republish(stages: Stages, months: Collection[date]) -> None:
+    """Bring the counts of these months up to date, and publish them anew and no others."""
+    if not months:
         return
-    counts, spans = _counts_table(warehouse), list(map(warehouse.calendar.month_span, months))
-    alike = defaultdict(list)
-    for month in spans:
-        alike[_counted_versions(warehouse, counts, month)].append(month)
-    addends = (_addends(warehouse, counts, some, versions) for versions, some in alike.items())
-    sums = {name: f"sum({name})" for name in _COUNTS if name not in _KEY}
-    versions = [warehouse.hits.version, warehouse.submissions.version]
-    counts.replace(tally(reduce(DataFrame.union, addends), list(_KEY), sums), *spans, note=versions)
-
-    current = counts.read(extent(spans))
+    warehouse, names = stages.warehouse, list(map(str, months))
+    path, rule = f"{warehouse.root}/report_counts", f"months at {warehouse.calendar.zone}"
+    kept = Partitions(warehouse.spark, path, _COUNTS, ["month"], rule)
+    counted = kept.read(names).select("month", "file").dropna().collect()
+    addends = (
+        conform(rows, _COUNTS)
+        for month in months
+        for rows in _addends(warehouse, kept, month, {file for m, file in counted if m == month})
+    )
+    kept.overwrite(tally(reduce(DataFrame.union, addends), list(_KEY), _SUMS), names)
+
+    current = kept.read(names).drop("file")
     report = report_from_counts(
         current.where("hit_count > 0").drop("submission_count"),
         current.where("submission_count > 0").drop("hit_count", *_CUSTOMER),
         stages.flow.inputs.latest("report_segments"),
     )
-    publish_reports(warehouse.reports, report, spans, batch)
+    warehouse.reports.publish(report, months)
 
 
 def stream_reports(stages: Stages, pace: Pace = Pace()) -> StreamingQuery:
@@ -90,16 +86,16 @@ def stream_reports(stages: Stages, pace: Pace = Pace()) -> StreamingQuery:
     Its ``stored_submissions`` are taken over once, and published if nothing has been yet.
     """
     warehouse = stages.warehouse
-    if warehouse.hits.has(import_name("stored_hits")):
+    if "stored_hits" in warehouse.imports.entries():
         raise ValueError("stored_hits has been imported, so streaming it would count it twice")
     stages.import_history(["stored_submissions"])
-    if not warehouse.reports.version:
+    if not warehouse.reports.editions.names():
         stages.refresh_reports()
 
     def load(batch: DataFrame, name: Batch) -> None:
         hits, seen = stage(batch, months=f"collect_set({warehouse.calendar.month('created_at')})")
-        warehouse.hits.append(hits, name=name)
-        republish(stages, seen["months"], name)
+        warehouse.hits.append(hits, name)
+        republish(stages, seen["months"])
 
     arriving = stages.flow.inputs.stream("stored_hits", pace.files_per_batch)
     return start_stream(arriving, "reports", warehouse, load, pace)

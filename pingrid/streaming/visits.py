@@ -18,13 +18,13 @@ _VISIT_KEY = ["session_id", "started_at"]
 _FAR_FUTURE = datetime(9999, 1, 1, tzinfo=UTC)
 
 
-def _versions(warehouse: Warehouse) -> Table:
+def visit_versions(warehouse: Warehouse) -> Table:
     """Every version of every visit. One with a ``search_count`` of 0 withdraws the visit."""
     return warehouse.table("visits", Layout(VISITS, "ended_at"))
 
 
 def _current(versions: DataFrame) -> DataFrame:
-    latest = latest_per_key(versions, _VISIT_KEY, ["load", "search_count"])
+    latest = latest_per_key(versions, _VISIT_KEY, ["batch", "search_count"])
     return latest.where("search_count > 0").select(*VISITS)
 
 
@@ -32,20 +32,21 @@ def stream_visits(stages: Stages, pace: Pace = Pace()) -> StreamingQuery:
     """Fold arriving searches into the stored visits. A late one may extend a visit or unite two.
 
     A batch reads only the visits of its own sessions that end late enough to be affected. It
-    withdraws those and stores what has become of them in the same load.
+    withdraws those and stores what has become of them in the same write.
     """
-    inputs, versions = stages.flow.inputs, _versions(stages.warehouse)
+    inputs, versions = stages.flow.inputs, visit_versions(stages.warehouse)
 
     def fold(batch: DataFrame, name: Batch) -> None:
         searches = scan_sessions(batch, inputs["api_types"])
         parts, span = stage_timed(partial_visits(searches), "started_at")
-        if span and not versions.has(name):
-            recent = versions.read(Span(span.start - LONGEST_PAUSE, _FAR_FUTURE), with_load=True)
-            affected = _current(recent.join(parts, "session_id", "left_semi"))
+        if span:
+            recent = versions.read(Span(span.start - LONGEST_PAUSE, _FAR_FUTURE), with_batch=True)
+            earlier = recent.where(f"NOT {name.owns}")
+            affected = _current(earlier.join(parts, "session_id", "left_semi"))
             withdrawn = affected.withColumn("search_count", F.lit(0))
             changes = unite_visits(parts.union(affected)).union(withdrawn)
             changes, ends = stage_timed(changes, "ended_at")
-            versions.append(changes, name=name, span=ends)
+            versions.append(changes, name, ends)
 
     sessions = inputs.stream("session_activities", pace.files_per_batch)
     return start_stream(sessions, "visits", stages.warehouse, fold, pace)
@@ -53,4 +54,4 @@ def stream_visits(stages: Stages, pace: Pace = Pace()) -> StreamingQuery:
 
 def read_visits(warehouse: Warehouse) -> DataFrame:
     """One row per visit so far, including those that may still go on."""
-    return _current(_versions(warehouse).read(with_load=True)).drop("first_id")
+    return _current(visit_versions(warehouse).read(with_batch=True)).drop("first_id")

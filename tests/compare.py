@@ -1,8 +1,11 @@
-"""Comparing results as bags of rows."""
+"""Comparing results as bags of rows, and seeing which files a job reads and writes."""
 
 import math
+import os
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -63,3 +66,27 @@ def scanned_rows(result: DataFrame, column: str) -> int:
         return sum(below(node.children().apply(n)) for n in range(node.children().size()))
 
     return below(result._jdf.queryExecution().executedPlan())
+
+
+def stored_files(folder) -> set[Path]:
+    """The data files under a folder. Spark gives every file that it writes a new name."""
+    return set(Path(folder).rglob("part-*"))
+
+
+@contextmanager
+def unreadable(files):
+    """Fill files with zeros for a while, keeping size and time, so that opening one fails a job."""
+
+    def fill(file: Path, content: bytes) -> None:
+        before = file.stat()
+        file.write_bytes(content)
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    contents = {file: file.read_bytes() for file in files}
+    for file, content in contents.items():
+        fill(file, bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            fill(file, content)

@@ -618,6 +618,72 @@ class LoadAnswers(WindowAnswers, ReportAnswers):
         tables = self.tables_after(self.upcoming[0], start)
         return [(*row, *(len(within(t, *row[1:3])) for t in tables)) for row in ledger.values()]
 
+    def gaps_of(self, job):
+        """Each gap's bounds and outcome."""
+        proper = [r for r in self.table("run_ledger") if r.job_name == job and r[1] < r[2]]
+        gaps = []
+        for _, start, end, requests in (gap for gap in self.ledger_gaps() if gap[0] == job):
+            if end == max(row.window_end for row in proper):
+                gaps.append((start, end, "scheduled"))
+            elif not requests or all(start < row.created_at for row in self.listed):
+                gaps.append((start, end, "no_logs"))
+            else:
+                gaps.append((start, end, "loaded"))
+        return gaps
+
+    def backfilled(self, job):
+        """The hits and submissions once the job's gaps have been loaded."""
+        hits, forms = self.table("stored_hits"), self.table("stored_submissions")
+        for start, end, outcome in self.gaps_of(job):
+            if outcome == "loaded":
+                hits = [row for row in hits if not within([row], start, end)]
+                hits += within(self.enrich_api_logs(), start, end)
+                forms = merged(forms, within(self.forms, start, end))
+        return hits, forms
+
+    def backfill_ledger_gaps(self):
+        hits, forms = self.backfilled("api_geo_daily")
+        tables = self.table("stored_hits"), hits, self.table("stored_submissions"), forms
+        states = [row for row in self.report(hits, forms) if row[1:3] == ("overall", "state")]
+        return [
+            (*gap, outcome, *(len(within(rows, *gap)) for rows in tables))
+            + (sum(row[6] for row in states if row[0] in months_between(*gap)),)
+            for *gap, outcome in self.gaps_of("api_geo_daily")
+        ]
+
+    def archive_and_seek_logs(self):
+        start, end, _ = self.upcoming
+        requests = self.listed_in(start, end)
+        asked = {row.requestid for row in requests} - {None}
+        searched = {row.id for row in self.searches if start <= row.created_at < end}
+        logs = {
+            "request_logs": ("created_at", "path", set(requests).__contains__),
+            "response_logs": ("created_at", "data", lambda row: row.requestid in asked),
+            "session_activities": ("created_at", "path", lambda row: row.id in searched),
+            "submissions": ("server_created_at", "content", lambda row: within([row], start, end)),
+        }
+        rows = []
+        for name, (time, payload, is_fetched) in logs.items():
+            days = grouped(self.table(name), lambda row: day_of(getattr(row, time)))
+            for day, archived in days.items():
+                texts = [getattr(row, payload) or "" for row in archived if is_fetched(row)]
+                rows.append((name, day, len(archived), len(texts), len("".join(texts).encode())))
+        return rows
+
+    def plan_bounded_reads(self, size=100):
+        logs = {
+            "request_logs": [row.created_at for row in self.listed],
+            "submissions": [row[-1] for row in self.table("submissions") if row[-1]],
+        }
+        rows = []
+        for name, all_times in logs.items():
+            for start, times in grouped(sorted(all_times), window_of).items():
+                cuts = sorted(set(times[size::size]) - {times[0]})
+                for piece, (since, until) in enumerate(pairwise([start, *cuts, start + WINDOW]), 1):
+                    held = sum(since <= time < until for time in times)
+                    rows.append((name, start, piece, since, until, held))
+        return rows
+
     def resume_interrupted_window(self):
         return within(self.enrich_api_logs(), *self.upcoming[:2])
 

@@ -38,7 +38,7 @@ def window_of(time):
 
 
 def day_of(time):
-    return time.astimezone(ZONE).date()
+    return time and time.astimezone(ZONE).date()
 
 
 def month_of(time):

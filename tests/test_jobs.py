@@ -15,17 +15,21 @@ import pytest
 
 from pingrid import cli, execution, schemas
 from pingrid.functions.time import Span
+from pingrid.operators.repair import outgrown_marks
+from pingrid.operators.windows import unloaded_windows
 from pingrid.plans import Jobs, Stages
 from pingrid.settings import Settings
 from pingrid.sinks import Warehouse
+from pingrid.sinks.ledger import Window
 from pingrid.sinks.summaries import RunSummary, webhook
 from pingrid.sources import folder_sources
 from pingrid.streaming.visits import read_visits
 from tests import world
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, rows_of, stored_files
 from tests.plain.answers import binary_shape
 from tests.plain.facts import ANCHOR, NOW, local, merged, months_between, within
 from tests.plain.payloads import rounded
+from tests.world import frame
 
 
 @pytest.fixture
@@ -45,15 +49,18 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, f"{tmp_path}/out")
 
 
-def load_counts(warehouse):
-    return {name: table.version for name, table in warehouse.tables.items() if name != "runs"}
+def written(warehouse):
+    """The files of all results; the summaries of runs and the index of the logs are none."""
+    aside = (stored_files(f"{warehouse.root}/{name}") for name in ("runs", "response_index"))
+    return stored_files(warehouse.root).difference(*aside)
 
 
 @pytest.mark.parametrize(
     "line",
     [
         "rebuild",
-        "repair",
+        "repair --end 2026-08-01",
+        "stream hits --max-delay-days 5",
         "export",
         "export --start 2026-08-01",
         "export --start 2026-08-02 --end 2026-08-02",
@@ -88,9 +95,9 @@ def test_catching_up_in_passes_stores_everything_once(command, warehouse, answer
         [(start, local(2026, 11, 5), "SUCCESS"), (local(2026, 11, 5), end, "SUCCESS")],
     )
 
-    before = load_counts(warehouse)
+    before = written(warehouse)
     assert command("import-history") == command("run --now 2026-11-08T12:00") == 0
-    assert load_counts(warehouse) == before
+    assert written(warehouse) == before
     assert command(f"dump hits {tmp_path}/copy --start 2026-10-30 --end 2026-11-08") == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/copy"), within(hits, start, end))
     assert command(f"dump hits {tmp_path}/copy") == 1, "an existing folder is never overwritten"
@@ -98,7 +105,7 @@ def test_catching_up_in_passes_stores_everything_once(command, warehouse, answer
 
 def test_export_fails_without_a_successful_window(command, warehouse):
     assert command("export --latest") == 1
-    assert not any(load_counts(warehouse).values())
+    assert not written(warehouse)
     summaries = warehouse.runs.read().select("status", "failed_stage")
     assert_same_rows(summaries, [("FAILED", "window selection")])
 
@@ -106,7 +113,7 @@ def test_export_fails_without_a_successful_window(command, warehouse):
 def test_a_backfill_fails_cleanly_and_can_be_repeated(command, warehouse, answers):
     line = "export --start 2026-10-28T00:00+05:30 --end 2026-11-03"
     assert command(line, "sources.submissions.columns.content = 'body'") == 1
-    assert not any(load_counts(warehouse).values())
+    assert not written(warehouse)
     assert command(line) == command(line) == 0
     expected = merged([], within(answers.forms, local(2026, 10, 28), local(2026, 11, 3)))
     assert_same_rows(warehouse.submissions.read(), expected)
@@ -164,35 +171,95 @@ def test_a_binary_map_is_used_and_an_unusable_one_refused(command, warehouse, an
         return command(line, f"sources.area_geoms.path = '{path}'")
 
     assert rebuild_with(str.encode) == 1
-    assert not any(load_counts(warehouse).values())
+    assert not written(warehouse)
     assert rebuild_with(lambda text: binary_shape(text, extended=True)) == 0
     expected = within(answers.enrich_api_logs(), local(2026, 10, 28), local(2026, 11, 1))
     assert_same_rows(warehouse.hits.read(), expected)
 
 
 def test_late_responses_are_repaired_where_they_matter(
-    spark, command, warehouse, answers, tmp_path
+    spark, command, warehouse, answers, tmp_path, monkeypatch
 ):
-    days, view = "--start 2026-10-24 --end 2026-11-05", "publish.hits = 'repaired_hits'"
     (request,) = (row for row in answers.table("request_logs") if row.id == 300)
-    earlier = request._replace(id=1, created_at=local(2026, 10, 28))
-    requests = [earlier, request._replace(requestid="late")]
-    answer = ("late", '{"lat": 12.01, "lng": 77.01}', local(2026, 11, 5))
-    logs = ("request_logs", "response_logs")
-    sources = [f"sources.{log}.path = '{tmp_path}/{log}'" for log in logs]
+    days = {"seen": (10, 28), "unloaded": (11, 1), "late": (11, 4)}
+    times = {name: local(2026, *day) for name, day in days.items()}
+    requests = [
+        request._replace(id=id, requestid=name, created_at=time)
+        for id, (name, time) in enumerate(times.items())
+    ]
+    logs = ("request_logs", "response_logs", "session_activities")
+    settings = [f"sources.{log}.path = '{tmp_path}/{log}'" for log in logs]
+    settings.append("publish.hits = 'repaired_hits'")
+    pq.write_table(world.arrow_table(schemas.SESSIONS, []), tmp_path / "session_activities")
+
+    def answer(*names):
+        rows = [(name, '{"lat": 12.01, "lng": 77.01}', local(2026, 11, 5)) for name in names]
+        pq.write_table(world.arrow_table(schemas.RESPONSES, rows), tmp_path / "response_logs")
+
     pq.write_table(world.arrow_table(schemas.REQUESTS, requests), tmp_path / "request_logs")
-    pq.write_table(world.arrow_table(schemas.RESPONSES, []), tmp_path / "response_logs")
-    assert command(f"rebuild {days}", view, *sources) == 0
-    october, before = warehouse.calendar.month_span(local(2026, 10, 1)), warehouse.hits.read()
+    answer("seen")
+    assert command("repair", *settings) == 0 and not written(warehouse)
+    for span in ("--start 2026-10-27 --end 2026-10-30", "--start 2026-11-03 --end 2026-11-05"):
+        assert command(f"rebuild {span}", *settings) == 0
+    assert_same_rows(warehouse.hits.read()[["latitude"]], [(12.01,), (77.01,)])
+    before = written(warehouse)
+
+    answer(*times)
+    with monkeypatch.context() as patched:
+        patched.setattr(Stages, "refresh_changed_reports", MagicMock(side_effect=OSError))
+        assert command("repair", *settings) == 1
+    assert command("repair --start 2026-10-24 --end 2026-11-05", *settings) == 0
+    repaired = [(12.01, "010001", times[name]) for name in ("seen", "late")]
+    assert_same_rows(spark.table("repaired_hits")["latitude", "pincode", "created_at"], repaired)
+    assert warehouse.reports.read().select("month").distinct().count() == 2
+    after = written(warehouse)
+    assert not any("=2026-10-" in str(file) for file in before ^ after)
+    assert command("repair", *settings) == 0 and written(warehouse) == after
+
+
+def test_a_range_whose_requests_have_expired_is_not_repaired(spark):
+    days = [local(2026, 11, day) for day in range(1, 5)]
+    seen = [(days[0], days[1], 2, 0), (days[1], days[2], 1, 1), (days[2], days[3], 1, 2)]
+    requests = frame(spark, {"requestid": "string", "created_at": "timestamp"}, zip("aaa", days))
+    responses = frame(spark, {"requestid": "string"}, [("a",), ("a",), (None,)])
+    outgrown = outgrown_marks(frame(spark, schemas.RESPONSE_MARKS, seen), requests, responses)
+    assert_same_rows(outgrown, [(days[1], days[2], 1, 2, 1)])
+
+
+def test_gaps_are_backfilled_once_and_nothing_else_changes(command, warehouse, answers):
+    job, ledger = "api_geo_daily", warehouse.ledger
+    ((start, end),) = (gap for *gap, outcome in answers.gaps_of(job) if outcome == "loaded")
+    assert command("import-history") == 0
+    rows, upcoming = rows_of(ledger.read()), ledger.next_window(job)
+    assert command(f"--job {job} backfill-gaps", "sources.submissions.columns.content = 'x'") == 1
+    assert_same_rows(ledger.read(), rows)
 
-    pq.write_table(world.arrow_table(schemas.RESPONSES, [answer]), tmp_path / "response_logs")
-    assert command(f"repair {days}", view, *sources) == command(f"repair {days}", *sources) == 0
-    after = spark.table("repaired_hits")
-    assert_same_rows(after.exceptAll(before)["latitude", "pincode"], [(12.01, "010001")])
-    gone = before.exceptAll(warehouse.hits.read())
-    assert_same_rows(gone["latitude", "pincode"], [(77.01, None)])
-    assert warehouse.hits.loads()[-1].spans == [Span(local(2026, 11, 2), local(2026, 11, 5))]
-    assert warehouse.reports.version == 2 and warehouse.reports.loads(october)[-1].number == 1
+    assert command(f"--job {job} backfill-gaps") == 0
+    hits, forms = answers.backfilled(job)
+    assert_same_rows(warehouse.hits.read(), hits)
+    assert_same_rows(warehouse.submissions.read(), forms)
+    reported = answers.report(hits, forms, months_between(start, end))
+    assert_same_rows(warehouse.reports.read(), reported)
+    dropped = [(row.created_at,) for row in answers.activity if not row.point]
+    assert_same_rows(warehouse.rejects.read().select("created_at"), within(dropped, start, end))
+    in_gap = f"job_name = '{job}' AND {Span(start, end).holds('window_start')}"
+    others = [row for row in rows if row[0] != job or not start <= row[1] < end]
+    assert_same_rows(ledger.read().where(f"NOT ({in_gap})"), others)
+    assert_same_rows(ledger.read().where(in_gap).select("status").distinct(), [("SUCCESS",)])
+    assert ledger.next_window(job) == upcoming
+
+    files = written(warehouse)
+    assert command(f"--job {job} backfill-gaps") == 0 and written(warehouse) == files
+
+
+def test_closing_a_gap_spares_a_longer_window_with_the_same_start(warehouse):
+    days, ledger = [local(2026, 11, day) for day in (1, 3, 5, 9)], warehouse.ledger
+    failed = Window(Span(days[0], days[3]), 7)
+    ledger.record("job", "FAILED", [failed])
+    ledger.record("job", "SUCCESS", [Window(Span(days[1], days[2]))])
+    ledger.close_gap("job", Window(Span(days[0], days[1])))
+    assert ledger.next_window("job") == failed
+    assert_same_rows(unloaded_windows(ledger.read()), [("job", days[2], days[3])])
 
 
 def test_reenriching_corrects_hits_and_their_reports(command, warehouse, answers):
@@ -208,15 +275,14 @@ def test_a_rebuilt_range_is_reported_as_ordered_csv(command, warehouse, answers,
     hits, forms = (within(rows, *days) for rows in (answers.enrich_api_logs(), answers.forms))
     assert_same_rows(warehouse.hits.read(), hits)
 
-    (sheet,) = tmp_path.glob("out/reports/load=00000002-*/*/report=overall/level=pincode/*.csv")
+    first, sheet = sorted(tmp_path.glob("out/reports/*/*/report=overall/level=pincode/*.csv"))
     report = answers.report(hits, merged([], forms))
     expected = sorted((r[8], r[3], r[6]) for r in report if r[1:3] == ("overall", "pincode"))
     written = csv.DictReader(sheet.read_text(encoding="utf-8").splitlines())
     assert [(int(r["position"]), r["pincode"], int(r["hit_count"])) for r in written] == expected
 
     assert command("superseded") == 0
-    listed = [Path(line).parent.name for line in capsys.readouterr().out.splitlines()]
-    assert listed == ["hits", "submissions", "reports"]
+    assert list(map(Path, capsys.readouterr().out.splitlines())) == [first.parents[2]]
 
 
 def test_a_stream_is_drained_from_the_command_line(command, warehouse, answers, tmp_path):

@@ -11,7 +11,7 @@ from tests import world
 from tests.compare import OPEN_COLUMNS, assert_same_rows, rows_of
 from tests.plain.answers import Answers
 
-STATED_IN_SQL = ("activity", "extraction", "areas", "reports", "windows", "quality")
+STATED_IN_SQL = ("activity", "extraction", "areas", "reports", "windows", "quality", "seeking")
 MODULES = {
     name: importlib.import_module(f"pingrid.queries.{name}")
     for name in (*STATED_IN_SQL, "spatial", "loads", "recovery")

@@ -1,7 +1,9 @@
 """Streams must end with the batch answer, whatever the order of arrival and despite a crash."""
 
+import os
 import random
-from datetime import date
+import re
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,24 +11,25 @@ from pyspark.errors import StreamingQueryException
 
 from pingrid import schemas
 from pingrid.functions.time import Span
-from pingrid.plans import Dataflow, Stages
-from pingrid.sinks import Batch, Warehouse
-from pingrid.sources import Inputs, Source, folder_sources
-from pingrid.streaming import batches, enrichment, pairing, reports, visits
-from tests.compare import assert_same_rows, rows_of
+from pingrid.plans import Dataflow, Jobs, Stages
+from pingrid.settings import Settings
+from pingrid.sinks import Warehouse
+from pingrid.sources import Source, folder_sources
+from pingrid.streaming import batches, enrichment, pairing, reports, totals, visits
+from tests.compare import assert_same_rows, stored_files, unreadable
 from tests.plain.facts import WINDOW, local, within
-from tests.world import frame
+from tests.world import arrow_table, frame
 
 
 @pytest.fixture
 def feed(spark, tmp_path, world_dir, monkeypatch):
     """Deliver tables shuffled, in three files and an empty one, and drain a stream of them.
 
-    The first run dies after it has handled its second batch but before Spark has recorded that, so
+    Each stream dies after it has handled its second batch but before Spark has recorded that, so
     the restart is given that batch again.
     """
 
-    def run(module, start, *names):
+    def run(module, start, *names, streams=1):
         for seed, name in enumerate(names):
             table = pq.read_table(f"{world_dir}/{name}.parquet")
             order = random.Random(seed).sample(range(len(table)), len(table))
@@ -36,9 +39,11 @@ def feed(spark, tmp_path, world_dir, monkeypatch):
             ):
                 pq.write_table(part, tmp_path / name / f"{number}.parquet")
         sources = folder_sources(world_dir) | {name: Source(str(tmp_path / name)) for name in names}
-        flow, handled = Dataflow(Inputs(spark, sources)), []
+        flow, seen = Jobs(spark, Settings(sources, str(tmp_path / "out"))).stages().flow, {}
 
         def start_crashing(stream, name, warehouse, handle, *arguments, **options):
+            handled = seen.setdefault(name, [])
+
             def handle_and_crash(batch, batch_name):
                 handle(batch, batch_name)
                 handled.append(batch_name)
@@ -54,10 +59,14 @@ def feed(spark, tmp_path, world_dir, monkeypatch):
             return warehouse
 
         monkeypatch.setattr(module, "start_stream", start_crashing)
-        with pytest.raises(StreamingQueryException, match="crash on purpose"):
-            drain()
+        for _ in range(streams):
+            with pytest.raises(StreamingQueryException, match="crash on purpose"):
+                drain()
         warehouse = drain()
-        assert len(handled) == 5 and handled[1] == handled[2] and "None" not in handled[0].stream
+        assert len(next(iter(seen.values()))) == 5
+        for handled in seen.values():
+            assert handled[1] == handled[2] and handled[2].may_repeat
+            assert "None" not in handled[0].name
         return warehouse
 
     return run
@@ -79,11 +88,12 @@ def test_submissions(feed, answers):
     assert_same_rows(warehouse.submissions.read(), answers.stream_submissions())
 
 
-def test_window_totals(feed, answers):
-    warehouse = feed(enrichment, enrichment.stream_window_totals, "request_logs")
-    assert_same_rows(
-        enrichment.window_totals(warehouse).read(), answers.stream_window_dispositions()
-    )
+def test_window_totals(spark, feed, answers):
+    warehouse = feed(totals, totals.stream_window_totals, "request_logs", streams=2)
+    expected = answers.stream_window_dispositions()
+    assert_same_rows(totals.window_totals(warehouse).read(), expected)
+    state = spark.read.load(f"{warehouse.root}/checkpoints/window_totals", "statestore")
+    assert_same_rows(state.select("key.window.*"), [row[:2] for row in expected])
 
 
 def test_request_responses(feed, answers):
@@ -103,7 +113,8 @@ def test_visits(feed, answers):
 def test_reports(feed, answers):
     warehouse = feed(reports, reports.stream_reports, "stored_hits")
     assert_same_rows(warehouse.reports.read(), answers.stream_monthly_report())
-    assert warehouse.reports.version == 4, "once at the start, and not again for a replayed batch"
+    editions = os.listdir(warehouse.reports.path)
+    assert len(editions) == 5, "at the start and after each batch with rows, the replayed one too"
 
 
 @pytest.fixture
@@ -117,11 +128,12 @@ def stages(spark, tmp_path, world_dir):
 
 def test_from_arriving_rows_to_published_reports(feed, stages, answers):
     feeds = "request_logs", "session_activities", "submissions"
+    september = stages.warehouse.calendar.month_span(date(2026, 9, 1))
+    first_edition = stages.warehouse.reports.read(september).inputFiles()
     warehouse = feed(enrichment, enrichment.stream_to_reports, *feeds)
     assert_same_rows(warehouse.reports.read(), answers.stream_logs_to_reports())
     assert_same_rows(warehouse.rejects.read().drop("created_at"), answers.write_rejects())
-    september = warehouse.calendar.month_span(date(2026, 9, 1))
-    assert [load.number for load in warehouse.reports.loads(september)] == [1]
+    assert sorted(warehouse.reports.read(september).inputFiles()) == sorted(first_edition) != []
 
 
 def test_a_batch_counts_what_other_jobs_stored_and_spares_other_months(spark, stages, answers):
@@ -129,24 +141,72 @@ def test_a_batch_counts_what_other_jobs_stored_and_spares_other_months(spark, st
     hits, forms = answers.table("stored_hits"), answers.table("stored_submissions")
     week = Span(local(2026, 10, 1), local(2026, 10, 8))
     again = within(hits, week.start, week.end)
-    changes = [
-        (lambda rows: warehouse.hits.append(rows), hits + again),
-        (lambda rows: warehouse.hits.append(rows, span=week), hits + again * 2),
-        (lambda rows: warehouse.hits.replace(rows, week), hits),
-    ]
-    for number, (change, stored) in enumerate(changes):
-        change(frame(spark, schemas.HITS, again))
-        reports.republish(stages, [october], Batch("test", number))
-        assert_same_rows(warehouse.reports.read(), answers.report(stored, forms))
+    rows = frame(spark, schemas.HITS, again)
+    for copies in (1, 2):
+        counted = stored_files(warehouse.hits.path) if copies > 1 else ()
+        warehouse.hits.append(rows)
+        with unreadable(counted):
+            reports.republish(stages, [october])
+        assert_same_rows(warehouse.reports.read(), answers.report(hits + again * copies, forms))
+    warehouse.hits.replace(rows, week)
+    reports.republish(stages, [october])
+    assert_same_rows(warehouse.reports.read(), answers.report(hits, forms))
     with pytest.raises(ValueError, match="twice"):
         reports.stream_reports(stages)
 
 
-def test_waiting_rows_meet_only_new_ones(spark):
-    def arrivals(id, data):
-        noon = local(2026, 11, 1, 12)
-        rows = [(id, "same", "/a", noon, None), (None, "same", None, noon, data)]
-        return frame(spark, pairing.ARRIVALS, rows)
+@pytest.fixture
+def pair_up(spark, tmp_path, world_dir, configured):
+    """Deliver a file of requests and one of responses per step, and drain the pairing stream.
+
+    Each row is a request id and a time in days.
+    """
+    configured({"spark.sql.shuffle.partitions": "2"})
+    inboxes = {name: Source(str(tmp_path / name)) for name in ("request_logs", "response_logs")}
+    jobs = Jobs(spark, Settings(folder_sources(world_dir) | inboxes, str(tmp_path / "out")))
+
+    def deliver(name, schema, rows):
+        (inbox := tmp_path / name).mkdir(exist_ok=True)
+        number = len(os.listdir(inbox))
+        pq.write_table(arrow_table(schema, rows), inbox / f"{number}.parquet")
+        os.utime(inbox / f"{number}.parquet", (number, number))
+
+    def at(days):
+        return local(2026, 10, 28) + timedelta(days)
+
+    def run(steps, waiting=pairing.Waiting()):
+        for asked, answered in steps:
+            blanks = [None] * 5
+            requests = [(day, key, "/v2/lookup.json", *blanks, at(day), None) for key, day in asked]
+            deliver("request_logs", schemas.REQUESTS, requests)
+            deliver("response_logs", schemas.RESPONSES, [(k, k, at(day)) for k, day in answered])
+        query = pairing.stream_request_responses(jobs.stages(), batches.Pace(1), waiting)
+        query.awaitTermination()
+        return query, pairing.read_request_responses(jobs.warehouse)["id", "response_data"]
+
+    return run
+
+
+def answered_a_day_later(days):
+    return [([(f"r{day}", day)], [(f"r{day - 1}", day)]) for day in days]
+
+
+def test_waiting_rows_live_in_the_state_store_and_the_plan_does_not_grow(pair_up, capsys):
+    def operators(query):
+        query.explain()
+        return re.findall(r"- (?:\*\(\d+\) )?(\w+)", capsys.readouterr().out)
+
+    query, _ = pair_up([([("slow", -9)], [("early", 20)]), *answered_a_day_later([0])])
+    first_plan = operators(query)
+    very_late = [("early", 19)], [("slow", -8)]
+    query, pairs = pair_up([*answered_a_day_later(range(1, 12)), very_late])
+    assert "StreamingSymmetricHashJoin" in first_plan and operators(query) == first_plan
+    in_order = [(day, f"r{day}") for day in range(11)]
+    assert_same_rows(pairs, [(-9, "slow"), (19, "early"), *in_order, (11, None)])
+
 
-    pairs = pairing.new_pairs(arrivals(2, "new"), arrivals(1, "old"), WINDOW)
-    assert sorted(rows_of(pairs["id", "response_data"])) == [(1, "new"), (2, "new"), (2, "old")]
+def test_a_bound_on_lateness_bounds_the_state(pair_up):
+    steps = [([(f"r{day}", day)], [(f"r{day}", day + 3)]) for day in range(0, 40, 10)]
+    query, pairs = pair_up(steps, pairing.Waiting(max_delay=timedelta(1)))
+    assert_same_rows(pairs, [(day, f"r{day}") for day in range(0, 40, 10)])
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2

@@ -1,21 +1,20 @@
-"""Output tables: loads are whole or absent, repeatable, and never delete anything."""
+"""Output tables: plain folders of current rows, whose loads are whole or absent and repeatable."""
 
 import random
-from dataclasses import replace
+import shutil
+import subprocess
+import sys
 from datetime import date, timedelta
 from pathlib import Path
-from unittest.mock import patch
 
+import duckdb
 import pytest
 
 from pingrid import schemas
-from pingrid.files import Folder
 from pingrid.functions.time import Calendar, Span
 from pingrid.sinks import Batch, Layout, Table, Warehouse, merges
-from pingrid.sinks.reports import publish_reports, withdraw_reports
-from pingrid.sinks.table import MANIFEST_EVERY
-from tests.compare import assert_same_rows, rows_of, scanned_rows
-from tests.plain.facts import local
+from tests.compare import assert_same_rows, rows_of, stored_files, unreadable
+from tests.plain.facts import local, within
 from tests.world import frame
 
 EVENTS = {"label": "string", "created_at": "timestamp"}
@@ -34,11 +33,11 @@ def table(spark, tmp_path):
     return Table(spark, str(tmp_path / "events"), Layout(EVENTS, "created_at"))
 
 
-def test_a_replacement_hides_exactly_its_span_and_deletes_nothing(spark, table, tmp_path):
+def test_a_replacement_changes_exactly_its_span_and_writes_only_its_windows(spark, table):
     assert table.read().count() == 0
     table.append(events(spark, "old", [None, 0, 1, 2, 3, 4]))
-    files = set(tmp_path.rglob("*.parquet"))
-    first = table.replace(events(spark, "first", [1, 2]), Span(day(1), day(3)))
+    files = stored_files(table.path)
+    table.replace(events(spark, "first", [1, 2]), Span(day(1), day(3)))
     table.replace(events(spark, "second", [1, 1, 2, 9]), Span(day(1), day(3)))
     table.replace(events(spark, "empty", []), Span(day(2), day(4)))
     table.append(events(spark, "late", [2]))
@@ -52,8 +51,42 @@ def test_a_replacement_hides_exactly_its_span_and_deletes_nothing(spark, table,
     ]
     assert_same_rows(table.read(), [("old", None), *kept])
     assert_same_rows(table.read(Span(day(1), day(4))), kept[1:4])
-    assert table.superseded_folders() == [table.folder_of(first)]
-    assert files <= set(tmp_path.rglob("*.parquet"))
+    changed = {file.parent.name for file in files ^ stored_files(table.path)}
+    assert changed == {"load_window=2026-08-31"}
+
+
+def test_rows_that_are_replaced_by_none_are_kept_out_of_sight(spark, table):
+    table.append(events(spark, "old", [0, 1]))
+    table.replace(events(spark, "none", []), Span(day(1), day(4)))
+    assert_same_rows(spark.read.parquet(table.path).select(*EVENTS), [("old", day(0))])
+    (shelf,) = table.superseded_folders()
+    assert duckdb.sql(f"SELECT label FROM '{shelf}/*/*.parquet'").fetchall() == [("old",)]
+
+
+@pytest.mark.parametrize(
+    "layout, calendar",
+    [
+        (Layout(EVENTS, "created_at", ["label"], sparse=True), Calendar()),
+        (Layout(EVENTS, "created_at", format="csv"), Calendar()),
+        (Layout(EVENTS, "created_at"), Calendar("America/Santiago", day(0).replace(hour=9), 1)),
+    ],
+    ids=["nested folders", "csv", "clock change"],
+)
+def test_any_series_of_changes_equals_a_list_of_rows(spark, tmp_path, layout, calendar):
+    table, pick, expected = Table(spark, str(tmp_path), layout, calendar), random.Random(4), []
+    for step in range(8):
+        days = [pick.randrange(48) / 4 for _ in range(pick.choice([2, 12]))]
+        batch, label = pick.choice(["a b", "c/d"]), f"step {step}"
+        if step % 2:
+            start, end = (day(n / 2) for n in sorted(pick.sample(range(24), 2)))
+            table.replace(events(spark, label, days), Span(start, end))
+            expected = [row for row in expected if not within([row], start, end)]
+            expected += within([(None, label, day(n)) for n in days], start, end)
+        else:
+            table.append(events(spark, label, [None, *days]), Batch(batch))
+            expected = [row for row in expected if row[0] != batch]
+            expected += [(batch, label, None), *((batch, label, day(n)) for n in days)]
+        assert_same_rows(table.read(), [row[1:] for row in expected])
 
 
 def test_a_failed_load_leaves_the_table_as_it_was(spark, table):
@@ -66,70 +99,63 @@ def test_a_failed_load_leaves_the_table_as_it_was(spark, table):
     assert_same_rows(table.read(), [("old", day(0))])
 
 
-def test_a_reader_keeps_its_view_while_the_table_is_replaced(spark, table):
-    table.append(events(spark, "old", [0, None]))
-    before = table.read()
-    table.replace(events(spark, "new", [1]))
-    assert before.count() == 2
-    assert_same_rows(table.read(), [("new", day(1))])
+def test_what_a_killed_append_left_never_becomes_part_of_the_table(spark, table):
+    table.append(events(spark, "old", [1]))
+    # This is where the finished task of a killed job has its files.
+    left = Path(table.path, "_temporary/0/task_0_0000_m_000000/load_window=2026-09-03")
+    shutil.copytree(Path(table.path, "load_window=2026-08-31"), left)
+    table.append(events(spark, "new", [1]))
+    assert_same_rows(table.read(), [("old", day(1)), ("new", day(1))])
 
 
-def test_a_named_load_happens_once_even_across_compaction(spark, table):
-    for _ in range(2):
-        Table(spark, table.path, table.layout).append(events(spark, "a", [0]), name="batch 1")
+def test_a_batch_replaces_its_half_stored_attempt_even_after_compaction(spark, table):
+    table.append(events(spark, "other", [1, 1]).repartition(2), Batch("other"))
+    table.append(events(spark, "broke off", [1, 20]), Batch("again"))
     table.compact()
-    table.append(events(spark, "a", [0]), name="batch 1")
-    assert table.read().count() == len(table.superseded_folders()) == 1
-
-
-def test_a_long_history_is_neither_listed_nor_read(spark, table):
-    first = table.prepare(events(spark, "a", [0]), Span(day(0), day(1)), replaces=True)
-    records = Path(table.path, "_loads")
-    records.mkdir()
-    # Plain files, since Hadoop would start two processes for each of them.
-    with patch.object(Folder, "publish", lambda _, name, text: (records / name).write_text(text)):
-        for number in range(1, 3006):
-            table.commit(replace(first, id=f"{number:08d}-0"), Batch("feed", number))
-    table.replace(events(spark, "b", [0]), Span(day(0), day(1)))
-
-    opened = Table(spark, table.path, table.layout)
-    with (
-        patch.object(Folder, "read", autospec=True, side_effect=Folder.read) as reads,
-        patch.object(Folder, "names", side_effect=AssertionError),
-    ):
-        for number in (3, 3005, 3006):
-            opened.append(events(spark, "c", [1]), name=Batch("feed", number))
-        assert_same_rows(opened.read(), [("b", day(0)), ("c", day(1))])
-    assert reads.call_count <= MANIFEST_EVERY and opened.version == 3007
-
-
-def test_of_two_writers_the_second_fails(spark, table):
-    slower = table.prepare(events(spark, "slower", [0]), replaces=False)
-    Table(spark, table.path, table.layout).append(events(spark, "faster", [0]))
-    with pytest.raises(OSError, match="Could not publish"):
-        table.commit(slower)
-    assert_same_rows(table.read(), [("faster", day(0))])
-    assert table.superseded_folders() == [table.folder_of(slower)]
+    assert len(stored_files(table.path)) == 2
+    for _ in range(2):
+        table.append(events(spark, "whole", [1, 9]), Batch("again"))
+    assert_same_rows(table.read(), [*[("other", day(1))] * 2, ("whole", day(1)), ("whole", day(9))])
+
+
+def test_another_process_reads_the_current_rows_with_plain_spark(spark, table, tmp_path):
+    table.append(events(spark, "old", [None, 1, 5]))
+    table.replace(events(spark, "new", [2]), Span(day(1), day(7)))
+    program = f"""
+from pyspark.sql import SparkSession
+spark = SparkSession.builder.master("local").config("spark.ui.enabled", False).getOrCreate()
+print(sorted(row.label for row in spark.read.parquet({table.path!r}).collect()))"""
+    printed = subprocess.check_output([sys.executable, "-c", program], cwd=tmp_path, timeout=300)
+    assert printed.decode().splitlines()[-1] == "['new', 'old']"
 
 
 def test_plain_sql_reads_exactly_the_current_rows(spark, table):
     Table(spark, table.path, Layout({"label": "string"})).append(events(spark, "older", [0]))
     named = Table(spark, table.path, table.layout, view="current_events")
+    reader = spark.newSession()
     changes = [
+        lambda: None,
         lambda: named.append(events(spark, "old", [None, 0, 1, 2, 40])),
         lambda: named.replace(events(spark, "new", [1, 1]), Span(day(1), day(3))),
         lambda: named.replace(events(spark, "none", []), Span(day(40), day(41))),
-        lambda: named.prepare(events(spark, "failed", [0]), replaces=True),
-        lambda: named.append(events(spark, "late", [2])),
+        lambda: table.append(events(spark, "by a job that knows no view", [2])),
         lambda: named.replace(events(spark, "none", [])),
     ]
-    for change, rows in zip(changes, (6, 6, 5, 5, 6, 0)):
+    for change, rows in zip(changes, (1, 6, 6, 5, 6, 0)):
         change()
-        seen = spark.newSession().sql("SELECT * FROM current_events")
+        seen = reader.sql("SELECT * FROM current_events")
         assert seen.count() == rows and dict(seen.dtypes) == EVENTS
         assert_same_rows(seen, named.read())
 
 
+def test_a_folder_of_other_files_is_never_overwritten(spark, table):
+    events(spark, "not ours", [1]).write.parquet(f"{table.path}/load_window=2026-08-31")
+    files = stored_files(table.path)
+    with pytest.raises(ValueError, match="not written as this table"):
+        table.replace(events(spark, "new", [1]))
+    assert stored_files(table.path) == files
+
+
 def test_columns_can_be_added_but_not_dropped(spark, table):
     older = Table(spark, table.path, Layout({"label": "string"}))
     older.append(events(spark, "timeless", [0]))
@@ -140,10 +166,11 @@ def test_columns_can_be_added_but_not_dropped(spark, table):
         older.read()
 
 
-def test_a_table_cannot_be_read_by_the_months_of_another_zone(spark, table):
+@pytest.mark.parametrize("calendar", [Calendar("UTC"), Calendar(window_days=1)])
+def test_a_table_cannot_be_read_by_the_windows_of_another_calendar(spark, table, calendar):
     table.append(events(spark, "a", [0]))
-    with pytest.raises(ValueError, match="05:30"):
-        Table(spark, table.path, table.layout, Calendar("UTC")).read()
+    with pytest.raises(ValueError, match="3 days .*05:30"):
+        Table(spark, table.path, table.layout, calendar).read()
 
 
 def test_values_survive_the_way_through_csv(spark, tmp_path):
@@ -171,7 +198,7 @@ def test_a_malformed_staged_row_fails_the_whole_load(table, tmp_path):
     (tmp_path / "staged.csv").write_text("label,created_at\ngood,\nbad,yesterday-ish\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         merges.load_staged(table, str(tmp_path / "staged.csv"), "batch")
-    assert table.loads() == []
+    assert not stored_files(table.path)
 
 
 def test_keyed_table_ignores_order_and_replays(spark, tmp_path):
@@ -191,9 +218,9 @@ def test_keyed_table_ignores_order_and_replays(spark, tmp_path):
     keyed = merges.KeyedTable(spark, str(tmp_path), {"key": "string"}, {"a": "string", "b": "int"})
     for batch in (newer, older):
         keyed.merge(frame(spark, schema, batch), "at")
-    versions = keyed.table.read().count()
+    files = stored_files(tmp_path)
     keyed.merge(frame(spark, schema, newer), "at")
-    assert keyed.table.read().count() == versions
+    assert stored_files(tmp_path) == files
 
     expected = [
         ("k", "", 2, day(0), day(3)),
@@ -203,21 +230,25 @@ def test_keyed_table_ignores_order_and_replays(spark, tmp_path):
     assert_same_rows(keyed.read(), expected)
     keyed.compact()
     assert_same_rows(keyed.read(), expected)
-    assert keyed.table.read().count() == 3
 
 
-def test_a_small_merge_reads_only_the_values_of_its_own_files(spark, tmp_path):
+def test_a_merge_touches_only_its_buckets_and_a_read_is_a_scan(spark, tmp_path, capsys):
     schema = {"key": "string", "body": "string", "at": "timestamp"}
-    keyed = merges.KeyedTable(spark, str(tmp_path), {"key": "string"}, {"body": "string"})
-    for batch in range(3):
-        rows = [(f"{batch}-{n}", "old", day(0)) for n in range(50)]
-        keyed.merge(frame(spark, schema, rows), "at")
-    with patch.object(merges, "changed_rows", side_effect=merges.changed_rows) as compared:
-        keyed.merge(frame(spark, schema, [("1-7", "new", day(1))]), "at")
-    stored = compared.call_args.args[1]
-    assert len(rows_of(stored)) == 1 and scanned_rows(stored, "body") <= 50
+    columns = {"key": "string"}, {"body": "string"}
+    keyed = merges.KeyedTable(spark, str(tmp_path), *columns, buckets=8)
+    keyed.merge(frame(spark, schema, [(str(n), "old", day(0)) for n in range(150)]), "at")
+    (own,) = spark.read.parquet(str(tmp_path)).where("key = '7'").select("bucket").first()
+    others = {file for file in stored_files(tmp_path) if file.parent.name != f"bucket={own}"}
+    with unreadable(others):
+        keyed.merge(frame(spark, schema, [("7", "new", day(1))]), "at")
+    assert len(others) == 7 and others < stored_files(tmp_path)
     assert_same_rows(keyed.read().groupBy("body").count(), [("old", 149), ("new", 1)])
 
+    keyed.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+    with pytest.raises(ValueError, match="bucket"):
+        merges.KeyedTable(spark, str(tmp_path), *columns, buckets=9).read()
+
 
 @pytest.mark.parametrize("report_format", ["parquet", "csv"])
 def test_months_are_published_emptied_and_withdrawn_one_by_one(spark, tmp_path, report_format):
@@ -228,13 +259,20 @@ def test_months_are_published_emptied_and_withdrawn_one_by_one(spark, tmp_path,
         for name in ("overall", "a/b = c%", "007", "")
     ]
     reports = Warehouse(spark, str(tmp_path), report_format=report_format).reports
-    published = publish_reports(reports, frame(spark, schemas.REPORT, rows))
+    published = reports.publish(frame(spark, schemas.REPORT, rows))
     assert list(published) == [month.isoformat() for month in months]
     assert list(
         (tmp_path / published["2026-08-01"]["a/b = c%"]).glob(f"level=state/*.{report_format}")
     )
     assert_same_rows(Warehouse(spark, str(tmp_path)).reports.read(), rows)
 
-    publish_reports(reports, frame(spark, schemas.REPORT, []), [Calendar().month_span(months[1])])
-    withdraw_reports(reports, months[:1])
+    failing = frame(spark, schemas.REPORT, rows).where("report != '007' OR raise_error('lost')")
+    with pytest.raises(Exception, match="lost"):
+        reports.publish(failing)
+    before = reports.read()
+    reports.publish(frame(spark, schemas.REPORT, []), months[1:2])
+    reports.withdraw(months[:1])
     assert {row[0] for row in rows_of(reports.read())} == {months[2]}
+    assert_same_rows(before, rows)
+    expired = [Path(folder).name for folder in reports.superseded_folders()]
+    assert expired == ["month=2026-08-01", "month=2026-09-01"]

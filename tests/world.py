@@ -221,6 +221,13 @@ def tables(seed=7):
             ("api_geo", (10, 30), (11, 2), 100, "RUNNING"),
             ("API_GEO", (8, 15), (11, 1), 200, "SUCCESS"),
             ("API_GEO", (10, 29), (11, 1), 7, "success"),
+            ("api_geo_daily", (9, 1), (9, 5), 0, "FAILED"),
+            ("api_geo_daily", (9, 5), (10, 26), 0, "SUCCESS"),
+            ("api_geo_daily", (10, 28), (10, 29), 0, "SUCCESS"),
+            ("api_geo_daily", (10, 29), (10, 30), 9, "FAILED"),
+            ("api_geo_daily", (10, 31), (11, 1), 0, "RUNNING"),
+            ("api_geo_daily", (11, 3), (11, 4), 0, "SUCCESS"),
+            ("api_geo_daily", (11, 4), (11, 5), 0, "FAILED"),
             ("reversed", (11, 9), (11, 5), 0, "FAILED"),
             ("ahead", (12, 30), (12, 31), 0, "SUCCESS"),
         ]
