@@ -119,10 +119,15 @@ def _tags(tokens: Tokens, spans: pa.Array) -> np.ndarray:
     return np.cumsum(np.subtract(*steps))[:-1] > 0
 
 
+def _word_places(tokens: Tokens) -> np.ndarray:
+    """Words as the field tells them apart, of which there are no more than it has weights."""
+    return bucket(tokens.hashes(), 0, FEATURE_BITS)
+
+
 def _tagged_words(examples: pa.RecordBatch) -> pa.RecordBatch:
     tokens = Tokens(examples["text"])
-    words = np.unique(tokens.hashes()[_tags(tokens, examples["spans"])])
-    return pa.record_batch({"word": words.view(np.int64)})
+    words = _word_places(tokens)[_tags(tokens, examples["spans"])]
+    return pa.record_batch({"word": np.unique(words)})
 
 
 def _passages(examples: pa.RecordBatch, tagged_words: np.ndarray) -> pa.RecordBatch:
@@ -132,7 +137,7 @@ def _passages(examples: pa.RecordBatch, tagged_words: np.ndarray) -> pa.RecordBa
     position = np.arange(len(tokens)) - (np.cumsum(tokens.counts) - tokens.counts)[tokens.owners]
     first = np.flatnonzero((position % PASSAGE_TOKENS == 0) & ~(tags & tokens.previous(tags)))
     offsets = np.append(first, len(tokens))
-    contrary = np.isin(tokens.hashes().view(np.int64), tagged_words)
+    contrary = np.isin(_word_places(tokens), tagged_words)
     strata = np.where(tags, _TAGGED, np.where(contrary, _CONTRARY, _PLAIN))
     bounds = zip(tokens.starts[first].tolist(), tokens.ends[offsets[1:] - 1].tolist())
     return pa.record_batch(
@@ -146,9 +151,8 @@ def _passages(examples: pa.RecordBatch, tagged_words: np.ndarray) -> pa.RecordBa
 
 def _training_passages(examples: DataFrame, max_passages: int) -> pa.Table:
     """A stratified sample of passages, each with the ``weight`` of those that it stands for."""
-    counted = map_texts(examples, _tagged_words, "word bigint").groupBy("word").count()
-    commonest = counted.orderBy(counted["count"].desc(), "word").take(max_passages)
-    words = np.array([row.word for row in commonest], np.int64)
+    distinct = map_texts(examples, _tagged_words, "word bigint").distinct()
+    words = distinct.toArrow()["word"].to_numpy()
     schema = "text string, tags array<boolean>, stratum bigint"
     cut = map_texts(examples, lambda some: _passages(some, words), schema)
     sizes = ", ".join(f"count_if(stratum = {stratum})" for stratum in _STRATA)

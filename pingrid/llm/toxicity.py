@@ -31,12 +31,11 @@ class CueRules:
     """Which words and stems are taken to make a document toxic.
 
     A cue is ``min_ratio`` times likelier in toxic text than in clean, and its likelihood-ratio
-    statistic is at least ``min_evidence``. The ``max_cues`` with the most evidence are used.
+    statistic is at least ``min_evidence``. Every cue of the sampled texts is used.
     """
 
     min_ratio: float = 15.0
     min_evidence: float = 20.0
-    max_cues: int = 50_000
 
 
 def _fingerprint_bands(labelled: pa.RecordBatch) -> pa.RecordBatch:
@@ -96,7 +95,7 @@ def infer_spans(
     )
     share = ((chars["toxic"] or 0) + 1) / ((chars["all"] or 0) + 2)
     counts = map_texts(rows, _cue_counts, "cue bigint, toxic bigint, clean bigint")
-    strongest = (
+    cues = (
         counts.groupBy("cue")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where(f"toxic / {share}D >= {rules.min_ratio}D * clean / {1 - share}D")
@@ -107,9 +106,8 @@ def infer_spans(
                 AS evidence""",
         )
         .where(f"evidence >= {rules.min_evidence}D")
-        .orderBy(F.desc("evidence"), "cue")
     )
-    known = np.array([row.cue for row in strongest.take(rules.max_cues)], np.int64)
+    known = cues.select("cue").toArrow()["cue"].to_numpy()
 
     def cue_spans(texts: pa.Array) -> pa.Array:
         tokens = Tokens(texts)
@@ -190,7 +188,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
 
     A span is a run of tokens that are each likelier toxic than not. Its offsets count characters
     from 0 and exclude the end. Whole texts are scored, each by itself and without a shuffle, so
-    repeated rows stay repeated and no rows give no rows. A null or blank text scores 0.
+    repeated rows stay repeated and no rows give no rows. A null or blank text scores 0. A task
+    needs about 45 bytes per character of its longest text.
     """
     return with_fields(documents, _judgement(model, text))
 
@@ -198,7 +197,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
 def drop_toxic(
     documents: DataFrame, model: ToxicityModel, threshold: float = TOXIC_SCORE, text: str = "text"
 ) -> DataFrame:
-    """The documents that score below the threshold, with all their own columns unchanged."""
+    """The documents that score below the threshold, with all their own columns unchanged.
+
+    A score that equals the threshold is toxic.
+    """
     clean = free_name(documents, "clean")
     verdict = _judgement(model, text)["toxicity"] < threshold
     return documents.withColumn(clean, verdict).where(clean).drop(clean)

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 SYLLABLES = ("ba", "ke", "li", "mo", "nu", "ra", "se", "ti", "vo", "zu", "ché", "üm")
 INSULTS = ("grobnik", "snarfwit", "dullard")
@@ -61,3 +62,13 @@ def at_cosine(draw: np.random.Generator, vectors: np.ndarray, cosine) -> np.ndar
     aside -= (aside * units).sum(axis=1, keepdims=True) * units
     aside /= np.linalg.norm(aside, axis=1, keepdims=True)
     return cosine * units + np.sqrt(1 - cosine**2) * aside
+
+
+def assert_same_objective(objective, plain_loss, point: np.ndarray, axes) -> None:
+    """At a point, the loss is the plain one, and the gradient its slope along each of the axes."""
+    loss, gradient = objective(point)
+    assert loss == pytest.approx(plain_loss(point))
+    for axis in axes:
+        step = np.where(np.arange(len(point)) == axis, 1e-5, 0)
+        slope = (plain_loss(point + step) - plain_loss(point - step)) / 2e-5
+        assert gradient[axis] == pytest.approx(slope, abs=1e-6)

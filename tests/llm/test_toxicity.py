@@ -1,18 +1,23 @@
 """The field's marginals equal enumeration, and unseen toxic texts are found with their spans."""
 
+import inspect
+import math
 import random
 import re
-from itertools import pairwise, product
+import shutil
+from itertools import compress, islice, pairwise, product
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from pingrid.llm import queries, toxicity
+from pingrid.llm import crf, queries, toxicity
 from pingrid.llm.crf import fit_span_tagger, forward_backward, spans_of
 from pingrid.llm.tokens import Tokens
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import DOCUMENTS, INSULTS, frame, insulting, prose
+from tests.llm.corpus import DOCUMENTS, INSULTS, assert_same_objective, frame, insulting, prose
 
 LABELLED = pa.schema({"text": pa.string(), "label": pa.int32()})
 SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
@@ -46,6 +51,66 @@ def test_marginals_equal_the_sum_over_all_taggings(transition):
     assert np.log1p(odds).sum() == pytest.approx(log_partition)
 
 
+def plain_chain(weights, bias, transition, text):
+    """Every tagging of a text, and its unnormalised probability."""
+    features = crf._features(Tokens(pa.array([text])))
+    emissions = [bias + sum(weights[place] for place in places) for places in zip(*features)]
+    return {
+        tags: math.exp(
+            sum(compress(emissions, tags)) + transition * sum(a * b for a, b in pairwise(tags))
+        )
+        for tags in product([0, 1], repeat=len(emissions))
+    }
+
+
+def test_the_loss_and_its_gradient_equal_those_of_enumeration(spark):
+    tagged = {"ba wet sock ke": (0, 1, 1, 0), "wet li sock": (0, 0, 0), "mo": (0,)}
+    rows = [(text, [{"start": 3, "end": 11}] * any(tags)) for text, tags in tagged.items()]
+    with patch.object(crf, "minimise", side_effect=lambda _, start, **__: start) as minimise:
+        fit_span_tagger(frame(spark, pa.schema({"text": pa.string(), "spans": SPANS}), rows))
+    objective = inspect.getclosurevars(minimise.call_args.args[0]).nonlocals["objective"]
+    places = np.unique(crf._features(Tokens(pa.array(list(tagged)))))
+
+    def plain_loss(point):
+        weights = dict(zip(places, point[2:], strict=True))
+        chains = ((plain_chain(weights, *point[:2], text), tags) for text, tags in tagged.items())
+        surprise = sum(math.log(sum(chain.values()) / chain[tags]) for chain, tags in chains)
+        return surprise + 0.1 / 2 * sum(value**2 for value in point[1:])
+
+    point = np.random.default_rng(0).normal(0, 0.5, 2 + len(places))
+    assert_same_objective(objective, plain_loss, point, range(len(point)))
+
+
+def test_a_document_s_score_equals_that_of_enumerated_marginals(model):
+    text, tagger = f"ba {INSULTS[0]} {INSULTS[1]} ke li", model.tagger
+    chain = plain_chain(tagger.weights.astype(float), tagger.bias, tagger.transition, text)
+    marginals = sum(np.array(tags) * p for tags, p in chain.items()) / sum(chain.values())
+    evidence = 1, math.log(sum(p for p in marginals if p >= 0.05) + 0.1), math.log(105 / 400)
+    score = model.judge(pa.array([text]))[0]["toxicity"].as_py()
+    assert math.log(score / (1 - score)) == pytest.approx(np.dot(evidence, model.calibration))
+
+
+def test_no_cue_and_no_tagged_word_is_lost_among_very_many(spark):
+    # Made-up words of five letters, which are their own stems.
+    words = ["".join(letters) for letters in islice(product("abcdefghijkl", repeat=5), 60_000)]
+    toxic = [(" ".join(words[n::60]), 1) for n in range(60)]
+    labelled = frame(spark, LABELLED, [*toxic, ("z " * 400_000, 0)])
+    examples = toxicity.infer_spans(labelled, toxicity.CueRules(min_evidence=1))
+    assert all(spans == [(0, len(text))] * label for text, label, spans in examples.collect())
+
+    untagged = frame(spark, LABELLED, [(word, 0) for word in words[::600]])
+    both = examples.where("label = 1").unionByName(untagged, allowMissingColumns=True)
+    passages = crf._training_passages(both, max_passages=10).to_pylist()
+    assert [row["weight"] for row in passages if not any(row["tags"])] == [10.0] * 10
+
+
+def test_a_score_that_equals_the_threshold_is_toxic(spark, model):
+    documents = frame(spark, DOCUMENTS, [(1, "ba ke li")])
+    score = toxicity.score_toxicity(documents, model).first().toxicity
+    thresholds = score, math.nextafter(score, 1)
+    assert [toxicity.drop_toxic(documents, model, limit).count() for limit in thresholds] == [0, 1]
+
+
 def test_labelled_spans_teach_words_that_are_toxic_only_together(spark):
     draw, rows = random.Random(1), [("no spans given", None), (None, [])]
     for _ in range(60):
@@ -91,7 +156,7 @@ def test_without_toxic_examples_nothing_is_toxic(spark, rows):
     assert model.judge(pa.array([" ".join(INSULTS)]))[0]["toxicity"].as_py() < 0.1
 
 
-def test_the_query_is_accurate_on_held_out_sample_documents(spark, sample_dir):
+def test_the_query_is_accurate_on_held_out_labels_and_blind_to_them(spark, sample_dir, tmp_path):
     folder = sample_dir.replace("sf0.001", "sf0.01")
     scores = queries.toxicity_scores(spark, folder)
     labelled = scores.join(queries.read_table(spark, folder, "labels"), "doc_id", "left")
@@ -99,3 +164,10 @@ def test_the_query_is_accurate_on_held_out_sample_documents(spark, sample_dir):
     assert len(rows) == queries.read_table(spark, folder, "documents").count()
     assert np.mean([found for held_out, label, found in rows if held_out and label == 1]) >= 0.8
     assert np.mean([found for held_out, label, found in rows if held_out and label == 0]) <= 0.02
+
+    shutil.copy(f"{folder}/documents.parquet", tmp_path)
+    flipped = F.expr(f"IF({queries.IS_HELD_OUT}, 1 - toxic, toxic)")
+    labels = queries.read_table(spark, folder, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    again = queries.toxicity_scores(spark, str(tmp_path))
+    assert_same_rows(again["doc_id", "score"], scores["doc_id", "score"])
