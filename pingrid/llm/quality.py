@@ -155,7 +155,8 @@ def grade_documents(
 
     Whole texts are scored, each by itself and without a shuffle, so repeated rows get equal results
     and no rows give no rows. A null or blank text has the lowest grade for certain. A probability
-    equal to ``min_probability`` selects.
+    equal to ``min_probability`` selects. A task needs about 45 bytes per character of its longest
+    text.
     """
     return with_fields(documents, _grading(model, min_grade, min_probability, text))
 
