@@ -22,8 +22,6 @@ CAPACITY = 1_024
 SEPARATOR = 2
 GROUP_PIECES = 20_000
 
-_REPACKINGS = 8
-
 
 def sum_of_squares(lengths: np.ndarray, capacity: int, closing: bool = False) -> np.ndarray:
     """The sequence, from 0, of each length when placed in turn. Ties go to the tighter gap.
@@ -62,14 +60,13 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> np.ndarray:
     longest_first = np.argsort(-lengths, kind="stable")
     sequences = np.empty(len(lengths), np.int64)
     sequences[longest_first] = sum_of_squares(lengths[longest_first], capacity)
-    for _ in range(_REPACKINGS):
+    while True:
         gaps = capacity - np.bincount(sequences, lengths)[sequences]
         loose = longest_first[gaps[longest_first] > 0]
         again = sum_of_squares(lengths[loose], capacity, closing=True)
         if len(np.unique(again)) >= len(np.unique(sequences[loose])):
-            break
+            return sequences
         sequences[loose] = again + sequences.max() + 1
-    return sequences
 
 
 def _pack_group(capacity: int, group: pa.Table) -> pa.Table:
@@ -144,7 +141,11 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` with its ``ids`` and the ``lengths`` of its pieces, in order."""
+    """One row per ``sequence_id`` with its ``ids`` and the ``lengths`` of its pieces, in order.
+
+    Pieces that are in no sequence are left out, no rows give no rows, and other columns are
+    ignored.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("parts")
     return (
         packed.where("sequence_id IS NOT NULL")
