@@ -155,7 +155,7 @@ def shard_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
         "crc32(binary(coalesce(text, ''))) AS text_crc32",
         "'key' AS law",
     )
-    slotted = sharding.number_slots(sharding.assign_shards(described, SHARDS), SHARDS)
+    slotted = sharding.number_slots(sharding.assign_shards(described, SHARDS))
     grown = SHARDS.grown().place(F.col("doc_id"))["shard"].alias("grown_shard")
     return slotted.select(*described.columns, "shard", "slot", grown, "region", "rack")
 

@@ -18,10 +18,6 @@ from pingrid.execution import shuffle_partitions, stage
 from pingrid.llm.batches import free_name, with_fields
 
 LEVELS = ("region", "rack", "shard")
-MAX_REPEATS = 20_000
-
-# How many ranges of slots are numbered by each task, so that the tasks come out about even.
-_RANGES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -114,51 +110,40 @@ def assign_shards(rows: DataFrame, tree: ShardTree, key: str = "doc_id") -> Data
     return with_fields(rows, tree.place(F.col(key)))
 
 
-def _with_order(placed: DataFrame, identity: str, order: str, max_repeats: int) -> DataFrame:
-    """Add a hash of the identity, or one of its own to each row of an identity that is crowded.
-
-    Only as many identities as there are tasks can have more rows than a task's fair share.
-    """
-    hashed = placed.withColumn(order, F.xxhash64(F.col(identity).cast("string")))
-    repeated = hashed.groupBy(order).count().where(f"count > {max_repeats}")
-    crowds = repeated.orderBy(F.desc("count"), order).take(shuffle_partitions(placed.sparkSession))
-    if not crowds:
-        return hashed
-    is_crowded = F.col(order).isin([crowd[order] for crowd in crowds])
-    own = F.xxhash64(order, F.monotonically_increasing_id())
-    # Once stored, these hashes are the same for every reader and for a task that is run again.
-    scattered, _ = stage(hashed.where(is_crowded).withColumn(order, own))
-    return hashed.where(~is_crowded).union(scattered)
-
-
-def number_slots(
-    placed: DataFrame, tree: ShardTree, identity: str = "doc_id", max_repeats: int = MAX_REPEATS
-) -> DataFrame:
+def number_slots(placed: DataFrame, identity: str = "doc_id") -> DataFrame:
     """Add each row's ``slot`` in its ``shard``: from 0 without gaps, in the order of a hash.
 
-    No shard is gathered in one task. Its hashes are cut into ranges, and a row's slot is its place
-    in its range after the rows of the earlier ones. The counts of those ranges are broadcast; their
-    number follows from the shards and tasks and not from the rows. Rows with an equal or a null
-    ``identity`` get consecutive slots, but more than ``max_repeats`` of them that would burden one
-    task are scattered over their shard. The input is read once whole and twice for its keys alone.
+    Rows with an equal or a null ``identity`` get consecutive slots, however many they are. No shard
+    and no identity is gathered in one task. All rows are sorted into ranges of about equal size and
+    staged, and a row's slot is its place in its range after the shard's rows in the earlier ones.
+    Those counts are broadcast; there are no more of them than ranges and shards together.
     """
-    wanted = _RANGES_PER_TASK * shuffle_partitions(placed.sparkSession) // len(tree.shards)
-    order, part, earlier = (free_name(placed, name) for name in ("draw", "part", "earlier"))
-    top_bits = F.shiftright(order, 64 - max(wanted.bit_length(), 1))
-    ranged = _with_order(placed, identity, order, max_repeats).withColumn(
-        part, F.struct("shard", top_bits.alias("top_bits"))
+    names = ("draw", "origin", "stretch", "position", "shift")
+    draw, origin, stretch, position, shift = (free_name(placed, name) for name in names)
+    order = ["shard", draw, identity, origin]
+    drawn = placed.withColumns(
+        {draw: F.xxhash64(F.col(identity).cast("string")), origin: F.spark_partition_id()}
     )
-
-    in_shard = Window.partitionBy(F.col(part)["shard"]).orderBy(F.col(part)["top_bits"])
-    before = F.sum("count").over(in_shard) - F.col("count")
-    starts = ranged.groupBy(part).count().select(part, before.alias(earlier))
-    place = F.row_number().over(Window.partitionBy(part).orderBy(order, identity)) - 1
-    started = ranged.join(F.broadcast(starts), part, "left")
-    return started.withColumn("slot", F.col(earlier) + place).drop(order, part, earlier)
+    ranged, _ = stage(
+        drawn.repartitionByRange(shuffle_partitions(placed.sparkSession), *order)
+        .sortWithinPartitions(*order)
+        .withColumns({stretch: F.spark_partition_id(), position: F.monotonically_increasing_id()})
+        .drop(draw, origin)
+    )
+    size = F.count("*")
+    earlier = F.sum(size).over(Window.partitionBy("shard").orderBy(stretch)) - size
+    shifts = ranged.groupBy("shard", stretch).agg((earlier - F.min(position)).alias(shift))
+    shifted = ranged.join(F.broadcast(shifts), ["shard", stretch], "left")
+    slotted = shifted.withColumn("slot", F.col(position) + F.col(shift))
+    return slotted.select(*(f"`{name}`" for name in dict.fromkeys([*placed.columns, "slot"])))
 
 
 def write_shards(slotted: DataFrame, folder: str) -> None:
-    """Write a new Parquet folder per region, rack and shard, whose files hold runs of slots."""
+    """Write a new Parquet folder per region, rack and shard, whose files hold runs of slots.
+
+    Every row and column is written as it is. No rows give an empty folder, and one that exists is
+    refused.
+    """
     order = [*LEVELS, "slot"]
     runs = slotted.repartitionByRange(*order).sortWithinPartitions(*order)
     runs.write.partitionBy(*LEVELS).parquet(folder)

@@ -1,10 +1,22 @@
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from pingrid.llm.bpe import vocabulary_file
+from tests.llm.corpus import DOCUMENTS, arrow_table
 
 
 @pytest.fixture(scope="session")
 def tokenizer():
     """The library whose ids the encoder must reproduce."""
     return Tokenizer.from_file(str(vocabulary_file()))
+
+
+@pytest.fixture
+def blank_sample_dir(sample_dir, tmp_path):
+    """A folder with the ids and texts of the sample documents, and a null and an empty text."""
+    sample = pq.read_table(f"{sample_dir}/documents.parquet", schema=DOCUMENTS)
+    blank = arrow_table(DOCUMENTS, [(-1, None), (-2, "")])
+    pq.write_table(pa.concat_tables([sample, blank]), tmp_path / "documents.parquet")
+    return str(tmp_path)

@@ -77,10 +77,10 @@ def test_other_kinds_of_tokenizer_are_refused(spark):
         bpe.encode_texts(frame(spark, DOCUMENTS, []), bpe.vocabulary_file("word_bpe_49k.json"))
 
 
-def test_the_query_digests_every_sample_document(spark, tokenizer, sample_dir):
+def test_the_query_digests_every_sample_document(spark, tokenizer, blank_sample_dir):
     wanted = []
-    for id, text in rows_of(queries.read_table(spark, sample_dir, "documents")["doc_id", "text"]):
+    for id, text in rows_of(queries.read_table(spark, blank_sample_dir, "documents").fillna("")):
         ids = np.array(expected(tokenizer, text), "<u4")
         digests = (hashlib.sha256(data).hexdigest() for data in (ids.tobytes(), text.encode()))
         wanted.append((id, len(ids), *digests))
-    assert_same_rows(queries.token_round_trip(spark, sample_dir), wanted)
+    assert_same_rows(queries.token_round_trip(spark, blank_sample_dir), wanted)

@@ -3,7 +3,9 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -41,6 +43,11 @@ def assert_gapless(rows):
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
 
 
+def most_rows_of_a_task(slotted):
+    """Each task that sorts rows stages them as one file."""
+    return max(pq.read_metadata(urlparse(file).path).num_rows for file in slotted.inputFiles())
+
+
 def test_places_equal_a_plain_descent_and_follow_the_weights(spark):
     tree = TREE.reweighted(0, 3.0).reweighted(7, 0.0)
     placed = rows_of(sharding.assign_shards(spark.range(13_000), tree, "id"))
@@ -70,13 +77,12 @@ def test_a_hot_key_is_numbered_by_many_tasks_and_alike_by_any_number(spark, conf
     for partitions in ("6", "20"):
         configured({"spark.sql.adaptive.enabled": "false"})
         configured({"spark.sql.shuffle.partitions": partitions})
-        slotted = sharding.number_slots(sharding.assign_shards(rows, TREE, "text"), TREE)
+        slotted = sharding.number_slots(sharding.assign_shards(rows, TREE, "text"))
         results.append(rows_of(slotted))
     assert_gapless(slotted)
     assert_same_rows(*results)
-    hot = rows_of(slotted.selectExpr("shard", "spark_partition_id()", "slot").where("text = 'hot'"))
-    assert len({shard for shard, *_ in hot}) == 1
-    assert max(Counter(task for _, task, _ in hot).values()) < 500
+    assert slotted.where("text = 'hot'").select("shard").distinct().count() == 1
+    assert most_rows_of_a_task(slotted) < 500
 
 
 @pytest.mark.parametrize("crowded", ["7", "NULL"])
@@ -84,26 +90,26 @@ def test_a_third_of_the_rows_with_one_id_are_numbered_by_many_tasks(spark, confi
     configured({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "20"})
     rows = spark.range(3_000).selectExpr(f"IF(id < 1000, {crowded}, id) AS doc_id", "5 AS draw")
     placed = sharding.assign_shards(rows, TREE)
-    slotted = sharding.number_slots(placed, TREE, max_repeats=100)
+    slotted = sharding.number_slots(placed.repartition(30))
     assert_gapless(slotted)
     assert_same_rows(slotted.drop("slot"), rows_of(placed))
-    tasks = Counter(task for task, _ in rows_of(slotted.selectExpr("spark_partition_id()", "slot")))
-    assert max(tasks.values()) < 500
+    assert most_rows_of_a_task(slotted) < 500
+    assert_same_rows(slotted, sharding.number_slots(placed.coalesce(1)))
+    slots = sorted(slot for (slot,) in rows_of(slotted.where(f"doc_id <=> {crowded}")[["slot"]]))
+    assert slots == list(range(slots[0], slots[0] + 1000))
 
 
 def test_odd_rows_are_placed_and_written(spark, tmp_path):
     rows = [(None, "a"), (None, "b"), (1, None), (2, ""), (3, "x" * 3_000_000), *[(4, "twin")] * 2]
     clashing = ("'x' AS shard", "'y' AS slot", "7 AS part")
     documents = frame(spark, DOCUMENTS, rows).selectExpr("*", *clashing)
-    sharding.write_shards(
-        sharding.number_slots(sharding.assign_shards(documents, TREE), TREE),
-        str(tmp_path / "shards"),
-    )
+    slotted = sharding.number_slots(sharding.assign_shards(documents, TREE))
+    sharding.write_shards(slotted, str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert_same_rows(written["doc_id", "text", "part"], [(*row, 7) for row in rows])
     assert_gapless(written)
     empty = sharding.assign_shards(frame(spark, DOCUMENTS, []), TREE)
-    assert sharding.number_slots(empty, TREE).collect() == []
+    assert sharding.number_slots(empty).collect() == []
 
 
 @pytest.mark.parametrize("shards", [[], [Shard(0, 0, 0, -1.0)], [Shard(0, 0, 0), Shard(1, 0, 0)]])
@@ -112,13 +118,13 @@ def test_impossible_trees_are_refused(shards):
         ShardTree(shards)
 
 
-def test_the_query_lists_every_sample_document(spark, sample_dir):
-    manifest = queries.shard_manifest(spark, sample_dir)
+def test_the_query_lists_every_sample_document(spark, blank_sample_dir):
+    manifest = queries.shard_manifest(spark, blank_sample_dir)
     trees = queries.SHARDS, queries.SHARDS.grown()
-    documents = rows_of(queries.read_table(spark, sample_dir, "documents")["doc_id", "text"])
+    documents = rows_of(queries.read_table(spark, blank_sample_dir, "documents")["doc_id", "text"])
     expected = [
         (id, len(raw) + 16, zlib.crc32(raw), "key", *(plain_place(tree, id)[-1] for tree in trees))
-        for id, raw in ((id, text.encode()) for id, text in documents)
+        for id, raw in ((id, (text or "").encode()) for id, text in documents)
     ]
     assert_same_rows(manifest.drop("slot", "region", "rack"), expected)
     assert_gapless(manifest)
