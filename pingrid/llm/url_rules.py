@@ -4,15 +4,16 @@ FP-growth finds the combinations of tokens that are frequent among blocked URLs.
 counted among all labelled URLs, and those that predict blocking confidently enough become rules.
 An inverted index from tokens to rules leaves each URL only a few of them to check.
 
-FP-growth lists combinations of every length, exponentially many for a long URL that is repeated.
-Those of long URLs are therefore grown one token at a time, for as long as a rule can come of them.
+Tokens that no blocked URL has apart form one item, since the labels give no reason to block a URL
+that has only some of them. That also keeps a long URL that is repeated from giving exponentially
+many combinations.
 """
 
+import json
 import string
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
 from math import ceil
 
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pingrid.execution import stage, staging_scope
 from pingrid.frames import tally
 from pingrid.llm.batches import text_function, with_fields
+from pingrid.operators.skew import salted_join
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -31,7 +33,9 @@ _PARTS = r"://([^/?#]*+)([^?#]*+)([^#]*+)"
 _TOKEN = r"[\p{L}\p{N}]++"
 
 _COUNTS = {"hits": "count_if(blocked)", "urls": "count(*)"}
-_SUMS = {"hits": "sum(hits)", "urls": "sum(urls)"}
+
+# This is the same for two tokens if just the same blocked URLs have them.
+_COMPANY = "sum(CAST(xxhash64(tokens) AS decimal(20))) FILTER (WHERE blocked)"
 
 
 def _part(url: Column, number: int) -> Column:
@@ -90,23 +94,16 @@ class Mining:
 
     A rule has any number of tokens. It fits a ``min_support`` share of the blocked URLs and
     at least ``min_count`` of them, and a ``min_confidence`` share of those it fits are blocked.
-    A URL is long if it has more than ``basket_tokens`` frequent tokens to combine. That keeps
-    FP-growth within ``2 ** basket_tokens / min_support`` combinations, and never changes a result.
     """
 
     min_support: float = 0.005
     min_count: int = 5
     min_confidence: float = 0.9
-    basket_tokens: int = 10
 
     def least_support(self, blocked_urls: int) -> int:
         """How many of so many blocked URLs a rule must fit."""
         return max(self.min_count, ceil(self.min_support * blocked_urls), 1)
 
-    def is_sure(self, rule: MinedRule) -> bool:
-        """Whether enough of the URLs that it fits are blocked."""
-        return rule.confidence >= self.min_confidence
-
 
 class RuleIndex:
     """An inverted index of token sets. Each is listed under the token that fewest others have."""
@@ -124,86 +121,55 @@ class RuleIndex:
         return [number for number, tokens in listed if tokens <= held]
 
 
-def _with_fitting(baskets: DataFrame, candidates: Sequence[frozenset[str]]) -> DataFrame:
-    """Each basket once for the ``number`` of every candidate that lies within its tokens."""
-    index = RuleIndex(candidates)
-
-    def fitting(spaced: pa.Array) -> pa.Array:
-        return pa.array(map(index.matches, spaced.to_pylist()), pa.list_(pa.int32()))
-
-    fits = text_function(fitting, "array<int>")(F.array_join("tokens", " "))
-    return baskets.withColumn("number", fits).withColumn("number", F.explode("number"))
-
-
-def _count_candidates(baskets: DataFrame, candidates: Sequence[frozenset[str]]) -> set[MinedRule]:
-    """The exact support and confidence of each candidate, from baskets that have been counted."""
-    counts = tally(_with_fitting(baskets, candidates), ["number"], _SUMS).collect()
-    return {MinedRule(candidates[number], hits, hits / urls) for number, hits, urls in counts}
-
+def _sure_itemsets(baskets: DataFrame, blocked_urls: int, mining: Mining) -> DataFrame:
+    """``items``, ``hits`` and ``urls`` of the frequent combinations that are mostly blocked.
 
-def _lengthen(
-    baskets: DataFrame, stems: Sequence[frozenset[str]], least: int, min_confidence: float
-) -> set[MinedRule]:
-    """The frequent combinations of a stem and one more token that a long blocked URL holds.
-
-    Those that cannot be part of a shortest rule are passed over. In such a part, each token rules
-    out some allowed URL that the others fit, and those others are a stem. It also fits a basket
-    that is sure by itself, since no rule is surer than the surest of its baskets.
+    Items are numbered from the one that fewest allowed URLs have, and a combination is listed under
+    its first. So it meets only the allowed baskets that have the rarest of its items.
     """
-    pairs = _with_fitting(baskets, stems).withColumn("token", F.explode("tokens"))
-    prospects = {"in_long": "bool_or(is_long AND hits > 0)", "surest": "max(hits / urls)"}
-    counts = (
-        tally(pairs, ["number", "token"], _SUMS | prospects)
-        .where(f"in_long AND hits >= {least}")
-        .where(F.col("surest") >= min_confidence)
-        .selectExpr("*", "urls - hits < max(urls - hits) OVER (PARTITION BY number) AS narrows")
-        .where("narrows")
-    )
-    numbered = pa.table({"number": range(len(stems)), "stem": list(map(list, stems))})
-    longer = counts.join(baskets.sparkSession.createDataFrame(numbered), "number").selectExpr(
-        "sort_array(array_append(stem, token)) AS tokens", "hits", "urls"
+    support = (mining.least_support(blocked_urls) - 0.5) / blocked_urls
+    grown = FPGrowth(minSupport=support).fit(baskets.where("blocked")).freqItemsets
+    frequent, _ = stage(grown.selectExpr("sort_array(items) AS items", "freq AS hits"))
+
+    allowed = tally(baskets.where("NOT blocked"), ["items"], {"alike": "count(*)"})
+    postings = frequent.selectExpr("items", "items[0] AS item")
+    holders = allowed.selectExpr("items AS basket", "alike", "explode(items) AS item")
+    met = salted_join(holders, postings, ["item"], "inner")
+    fitting = met.where("size(array_except(items, basket)) = 0")
+    return (
+        frequent.join(tally(fitting, ["items"], {"misses": "sum(alike)"}), "items", "left")
+        .selectExpr("items", "hits", "hits + coalesce(misses, 0) AS urls")
+        .where(F.expr("hits / urls") >= mining.min_confidence)
     )
-    promising = tally(longer, longer.columns, {"ways": "count(*)"}).where("ways = size(tokens)")
-    return {
-        MinedRule(frozenset(row.tokens), row.hits, row.hits / row.urls)
-        for row in promising.collect()
-    }
 
 
 def _combine(
-    tokenized: DataFrame, tokens: Sequence[str], blocked_urls: int, mining: Mining
-) -> set[MinedRule]:
-    """The frequent combinations of the tokens that a rule can consist of, counted in all URLs."""
-    least = mining.least_support(blocked_urls)
-    held = F.array_intersect(F.split(F.lit(" ".join(tokens)), " "), "tokens")
-    sized = tokenized.withColumn("tokens", held).withColumn(
-        "is_long", F.size("tokens") > mining.basket_tokens
+    tokenized: DataFrame, items: Sequence[Sequence[str]], blocked_urls: int, mining: Mining
+) -> list[MinedRule]:
+    """The sure combinations of some items, bar those that stay sure with one item fewer."""
+    listed = F.from_json(F.lit(json.dumps(items)), "array<array<string>>")
+    leaders = F.split(F.lit(" ".join(item[0] for item in items)), " ")
+    begun = F.transform(
+        F.array_intersect(leaders, "tokens"), lambda token: F.array_position(leaders, token) - 1
     )
-    urls, found = stage(sized, long="count_if(blocked AND is_long)")
-    baskets = tally(urls, ["tokens", "is_long"], _COUNTS)
+    held = F.filter(begun, lambda item: F.size(F.array_except(listed[item], "tokens")) == 0)
+    baskets, _ = stage(tokenized.select(held.cast("array<int>").alias("items"), "blocked"))
 
-    items = urls.where("blocked").selectExpr("IF(is_long, array(), tokens) AS items")
-    frequent = FPGrowth(minSupport=(least - 0.5) / blocked_urls).fit(items).freqItemsets
-    short = frequent.where(F.size("items") > 1).collect()
-    combined = _count_candidates(baskets, [frozenset(row["items"]) for row in short])
-
-    stems = [frozenset({token}) for token in tokens] if found["long"] else []
-    while stems:
-        longer = _lengthen(baskets, stems, least, mining.min_confidence)
-        stems = [rule.tokens for rule in longer if not mining.is_sure(rule)]
-        combined |= longer
-    return combined
+    sure, _ = stage(_sure_itemsets(baskets, blocked_urls, mining))
+    shorter = "transform(items, item -> array_remove(items, item))"
+    parts = sure.selectExpr("items", f"explode({shorter}) AS part")
+    needless = parts.join(sure.selectExpr("items AS part"), "part", "semi")
+    return [
+        MinedRule(frozenset(token for n in numbers for token in items[n]), hits, hits / urls)
+        for numbers, hits, urls in sure.join(needless, "items", "anti").collect()
+    ]
 
 
 def _without_redundant(rules: Sequence[MinedRule]) -> list[MinedRule]:
     """The rules that hold no shorter rule, which would block the same URLs; the surest first."""
-    known = {rule.tokens for rule in rules}
-
-    def is_shortest(rule: MinedRule) -> bool:
-        parts = (combinations(rule.tokens, size) for size in range(1, len(rule.tokens)))
-        return not any(frozenset(part) in known for sized in parts for part in sized)
-
-    return sorted(filter(is_shortest, rules), key=lambda r: (-r.confidence, -r.support, str(r)))
+    index = RuleIndex([rule.tokens for rule in rules])
+    shortest = (rule for rule in rules if len(index.matches(str(rule))) == 1)
+    return sorted(shortest, key=lambda rule: (-rule.confidence, -rule.support, str(rule)))
 
 
 def mine_rules(
@@ -213,18 +179,25 @@ def mine_rules(
 
     Every token of every row counts, of repeated rows too, except where the URL or label is null.
     Only the rules that hold a shorter rule are left out. Without blocked URLs there are no rules.
+    The combinations are counted and pruned by tasks; only frequent tokens and rules are collected.
     """
     rows = labelled.select(F.col(url).alias("url"), F.col(blocked).cast("boolean").alias("blocked"))
     with staging_scope():
         tokenized = rows.dropna().select(url_tokens(F.col("url")).alias("tokens"), "blocked")
         tokenized, total = stage(tokenized, **_COUNTS)
-        per_token = tally(tokenized.selectExpr("explode(tokens) AS token", "*"), ["token"], _COUNTS)
-        frequent = per_token.where(f"hits >= {mining.least_support(total['hits'])}").collect()
-        rules = {MinedRule(frozenset({token}), hits, hits / urls) for token, hits, urls in frequent}
-        # A token that is a rule by itself needs no company.
-        if unsure := sorted(str(rule) for rule in rules if not mining.is_sure(rule)):
-            rules |= _combine(tokenized, unsure, total["hits"], mining)
-    return _without_redundant(list(filter(mining.is_sure, rules)))
+        tokens = tokenized.selectExpr("explode(tokens) AS token", "*")
+        counted = tally(tokens, ["token"], _COUNTS | {"company": _COMPANY})
+        frequent = counted.where(f"hits >= {mining.least_support(total['hits'])}").collect()
+        rules, items = [], defaultdict(list)
+        for token, hits, urls, company in sorted(frequent, key=lambda row: row.urls - row.hits):
+            # A token that is a rule by itself needs no company.
+            if hits / urls >= mining.min_confidence:
+                rules.append(MinedRule(frozenset({token}), hits, hits / urls))
+            else:
+                items[hits, company].append(token)
+        if items:
+            rules += _combine(tokenized, list(items.values()), total["hits"], mining)
+    return _without_redundant(rules)
 
 
 def apply_list(pages: DataFrame, listed: Sequence[ListedRule], url: str = "url") -> DataFrame:

@@ -1,6 +1,7 @@
 """Mined rules equal those of counting all combinations, and the list overrules them."""
 
 import random
+from collections import Counter, defaultdict
 from itertools import combinations, compress
 
 import duckdb
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pingrid.llm import queries, url_rules
 from pingrid.llm.queries_sql import LISTED_URL_VERDICTS
-from pingrid.llm.url_rules import MinedRule, Mining
+from pingrid.llm.url_rules import ListedRule, MinedRule, Mining
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import frame
 
@@ -30,13 +31,23 @@ def made_up_urls(seed, count):
         yield url, blocked != (draw.random() < 0.02)
 
 
+def items_of(rows):
+    """Each token that is sure by itself, and the others by the blocked URLs that have them."""
+    items = defaultdict(set)
+    for token in {token for tokens, _ in rows for token in tokens}:
+        labels = {n: label for n, (tokens, label) in enumerate(rows) if token in tokens}
+        is_sure = sum(labels.values()) / len(labels) >= 0.9
+        items[token if is_sure else tuple(compress(labels, labels.values()))].add(token)
+    return list(map(frozenset, items.values()))
+
+
 def rules_by_counting(labelled, least):
-    """The shortest sure rules, from a table of all combinations that has one axis per token."""
+    """The shortest sure rules, from a table of all combinations that has one axis per item."""
     rows = rows_of(labelled.dropna().select(url_rules.url_tokens(F.col("url")), "blocked"))
-    names = sorted({token for tokens, _ in rows for token in tokens})
+    names = items_of(rows)
     seen, blocked = np.zeros((2,) * (1 + len(names)), int)
     for tokens, label in rows:
-        cell = tuple(int(name in tokens) for name in names)
+        cell = tuple(int(name.issubset(tokens)) for name in names)
         seen[cell] += 1
         blocked[cell] += label
     for axis in range(len(names)):
@@ -48,7 +59,7 @@ def rules_by_counting(labelled, least):
         sure_parts = sure_parts.cumsum(axis)
     shortest = map(tuple, np.argwhere(sure & (sure_parts == 1)))
     return {
-        MinedRule(frozenset(compress(names, cell)), blocked[cell], confidence[cell])
+        MinedRule(frozenset().union(*compress(names, cell)), blocked[cell], confidence[cell])
         for cell in shortest
     }
 
@@ -78,25 +89,25 @@ def test_rules_equal_brute_force_and_judge_unseen_urls(spark):
     assert "Exchange hashpartitioning" not in judged._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("basket_tokens", [0, 10])
-def test_no_rule_is_lost_in_long_urls(spark, basket_tokens):
+def test_no_rule_is_lost_in_long_urls(spark):
     draw, rows = random.Random(0), []
     for _ in range(600):
         words = draw.sample(range(18), draw.randint(1, 16))
         blocked = {0, 1, 2} <= set(words) or {3, 4} <= set(words)
         rows.append(("http://a/" + "/".join(f"w{n}" for n in words), blocked))
     labelled = frame(spark, LABELLED, rows)
-    mined = url_rules.mine_rules(labelled, Mining(min_count=20, basket_tokens=basket_tokens))
+    mined = url_rules.mine_rules(labelled, Mining(min_count=20))
     assert set(mined) == rules_by_counting(labelled, least=20)
     assert {"path:w0 path:w1 path:w2", "path:w3 path:w4"} <= set(map(str, mined))
 
 
-@pytest.mark.parametrize(("length", "basket_tokens"), [(4, 10), (4, 0), (9, 10), (12, 10)])
-def test_a_rule_has_as_many_tokens_as_it_needs(spark, length, basket_tokens):
+@pytest.mark.parametrize("length", [4, 12, 30, 200])
+def test_a_rule_has_as_many_tokens_as_it_needs(spark, length):
     whole, *others = url_and_near_misses(length)
-    labelled = frame(spark, LABELLED, [(url, url == whole) for url in (whole, *others)] * 10)
-    mined = url_rules.mine_rules(labelled, Mining(basket_tokens=basket_tokens))
-    assert mined == [MinedRule(frozenset(f"path:w{n}" for n in range(length)), 10, 1.0)]
+    labelled = frame(spark, LABELLED, [(url, url == whole) for url in (*[whole] * 5, *others)])
+    mined = url_rules.mine_rules(labelled)
+    tokens = frozenset({"host:a", *(f"path:w{n}" for n in range(length))})
+    assert mined == [MinedRule(tokens, 5, 1.0)]
     judged = url_rules.judge_urls(labelled, mined)
     assert judged.where("blocked != (verdict = 'block')").count() == 0
 
@@ -139,6 +150,13 @@ def test_the_longest_listed_rule_wins_and_odd_urls_are_allowed(spark):
     assert_same_rows(judged["url", "host", "path", "rule", "verdict", "fields"], expected)
 
 
+def test_of_equally_long_listed_rules_the_first_wins(spark):
+    pages = frame(spark, PAGES, [(1, "http://a.com/ab")])
+    listed = [ListedRule("allow", "a.com", "/"), ListedRule("block", "com", "/ab")]
+    for rules in (listed, listed[::-1]):
+        assert url_rules.apply_list(pages, rules).first().verdict == rules[0].verdict
+
+
 def test_empty_tables(spark):
     assert url_rules.mine_rules(frame(spark, LABELLED, [])) == []
     assert url_rules.judge_urls(frame(spark, PAGES, []), []).collect() == []
@@ -150,3 +168,24 @@ def test_the_query_follows_the_list_as_sql_states_it(spark, sample_dir):
     judged = queries.url_verdicts(spark, sample_dir)
     listed = judged.selectExpr("page_id", "host", "path", "rule", "IF(rule IS NULL, NULL, verdict)")
     assert_same_rows(listed, database.sql(LISTED_URL_VERDICTS).fetchall())
+
+
+def test_the_query_blocks_an_unlisted_url_just_if_some_of_its_items_are_sure(spark, sample_dir):
+    folder, tokens = sample_dir.replace("sf0.001", "sf0.1"), url_rules.url_tokens(F.col("url"))
+    rows = rows_of(queries.labelled_urls(spark, folder).dropna().select(tokens, "blocked"))
+    least = Mining().least_support(sum(label for _, label in rows))
+    hits = Counter(token for held, label in rows if label for token in held)
+    items = [item for item in items_of(rows) if hits[min(item)] >= least]
+
+    def subsets(held):
+        own = [item for item in items if item.issubset(held)]
+        return [some for size in range(len(own)) for some in combinations(own, size + 1)]
+
+    seen = Counter(some for held, _ in rows for some in subsets(held))
+    blocked = Counter(some for held, label in rows if label for some in subsets(held))
+    sure = {some for some, count in blocked.items() if count >= least and count / seen[some] >= 0.9}
+    judged = queries.url_verdicts(spark, folder).where("rule IS NULL")
+    pages = judged.join(queries.read_table(spark, folder, "pages"), "page_id")
+    verdicts = rows_of(pages.select(tokens, "verdict"))
+    assert {verdict for _, verdict in verdicts} == {"allow", "block"}
+    assert all(sure.isdisjoint(subsets(held)) == (verdict == "allow") for held, verdict in verdicts)
