@@ -1,39 +1,46 @@
 """Nearest neighbours by inner product, from one vantage-point tree per shard.
 
-Vectors are dealt by their id into shards of bounded size and queries into blocks. One task searches
-one shard for one block, and the best of all shards are merged for each query.
+Vectors are dealt by their id into shards of bounded size, each to one shard only. A task builds its
+shard's tree once, and the queries stream past it in blocks. The best of all shards are then merged
+for each query.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
 from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingrid.execution import stage, together
-from pingrid.llm.batches import map_groups
-from pingrid.llm.vantage_tree import NOBODY, VantageTree
+from pingrid.execution import shuffle_partitions, stage, together
+from pingrid.llm.vantage_tree import LEAF_ROWS, NOBODY, VantageTree
 from pingrid.llm.vectors import as_matrix, one_vector_per_id
 
 _FOUND = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
 
+# Sorted by these, the vectors of each shard are followed by its queries.
+_ORDER = ("shard", "dimensions", "is_query")
+
 
 @dataclass(frozen=True)
 class TreeSearch:
     """How the ``k`` nearest are looked for.
 
-    With a ``relaxation`` of one the search is exact. A larger one may skip rows that barely beat
-    the ``k``-th best so far: at 1.25, those in the last fifth of the way from the best to it. The
-    very best is always found. A shard holds about ``shard_numbers`` vector components at most and a
-    block of queries ``block_numbers``.
+    With a ``relaxation`` of one the search is exact. A larger one skips more nodes, and finds fewer
+    of the true neighbours. The default loses next to none in any data. The more dimensions the
+    vectors really fill, the larger a factor it takes to save work: about 8 for 64 of them. A shard
+    holds about ``shard_numbers`` vector components at most and a block of queries
+    ``block_numbers``.
     """
 
     k: int = 20
     relaxation: float = 1.25
-    leaf_rows: int = 256
+    leaf_rows: int = LEAF_ROWS
     min_shards: int = 8
     shard_numbers: int = 4_000_000
     block_numbers: int = 1_000_000
@@ -51,20 +58,37 @@ def _first_copies(vectors: np.ndarray, count: int) -> np.ndarray:
     return np.delete(np.arange(len(rows)), surplus)
 
 
-def _search_shard(settings: TreeSearch, cell: pa.Table) -> pa.Table:
-    cell = cell.sort_by("id")
-    is_query = cell["is_query"].to_numpy()
-    queries, shard = cell.filter(is_query), cell.filter(~is_query)
-    if not (queries and shard):
-        return _FOUND.empty_table()
-    vectors, query_ids = as_matrix(shard["vector"]), queries["id"].to_numpy()
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Sorted rows, cut wherever a column of their order changes, with the values of those."""
+    for batch in batches:
+        keys = np.stack([batch[name].to_numpy(zero_copy_only=False) for name in _ORDER], axis=1)
+        starts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1)).tolist()
+        for start, end in pairwise([*starts, len(batch)]):
+            yield tuple(keys[start].tolist()), batch[start:end]
+
+
+def _grown(shard: pa.Table, settings: TreeSearch) -> VantageTree:
+    vectors = as_matrix(shard["vector"])
     # Ties go to the smaller id, so later copies of a vector can never be among the best.
     eligible = _first_copies(vectors, settings.k + 1)
-    tree = VantageTree(shard["id"].to_numpy()[eligible], vectors[eligible], settings.leaf_rows)
-    asked = as_matrix(queries["vector"])
-    ids, scores = tree.search(asked, query_ids, settings.k, settings.relaxation)
-    asking, place = np.nonzero(ids != NOBODY)
-    return pa.table([query_ids[asking], ids[asking, place], scores[asking, place]], schema=_FOUND)
+    return VantageTree(shard["id"].to_numpy()[eligible], vectors[eligible], settings.leaf_rows)
+
+
+def _search_shards(
+    settings: TreeSearch, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    grown_for = tree = None
+    for (shard, dimensions, is_query), runs in groupby(_runs(batches), itemgetter(0)):
+        rows = map(itemgetter(1), runs)
+        if not is_query:
+            grown_for, tree = (shard, dimensions), _grown(pa.Table.from_batches(rows), settings)
+        elif grown_for == (shard, dimensions):
+            size = ceil(settings.block_numbers / dimensions)
+            for block in (run[at : at + size] for run in rows for at in range(0, len(run), size)):
+                asking, asked = block["id"].to_numpy(), as_matrix(block["vector"])
+                ids, scores = tree.search(asked, asking, settings.k, settings.relaxation)
+                found = np.nonzero(ids != NOBODY)
+                yield pa.record_batch([asking[found[0]], ids[found], scores[found]], schema=_FOUND)
 
 
 def nearest_neighbours(
@@ -85,27 +109,19 @@ def nearest_neighbours(
 
     def staged(rows: DataFrame) -> tuple[DataFrame, dict]:
         usable = one_vector_per_id(rows, key, vector).where("vector IS NOT NULL")
-        return stage(usable, numbers="coalesce(sum(size(vector)), 1)")
+        sized = usable.selectExpr("*", "size(vector) AS dimensions")
+        return stage(sized, numbers="coalesce(sum(dimensions), 0)")
 
-    (indexed, size), (asking, asked) = together(
-        embeddings.sparkSession, partial(staged, embeddings), partial(staged, queries)
+    spark = embeddings.sparkSession
+    (indexed, size), (asking, _) = together(
+        spark, partial(staged, embeddings), partial(staged, queries)
     )
     shards = max(ceil(size["numbers"] / settings.shard_numbers), settings.min_shards)
-    blocks = ceil(asked["numbers"] / settings.block_numbers)
-
-    def dealt(rows: DataFrame, own: tuple[str, int], every: tuple[str, int]) -> DataFrame:
-        return rows.selectExpr(
-            "*",
-            "size(vector) AS dimensions",
-            f"{rows is asking} AS is_query",
-            f"int(pmod(xxhash64(id), {own[1]})) AS {own[0]}",
-            f"explode(sequence(0, {every[1] - 1})) AS {every[0]}",
-        )
-
-    by_shard, by_block = ("shard", shards), ("block", blocks)
-    cells = dealt(indexed, by_shard, by_block).unionByName(dealt(asking, by_block, by_shard))
-    search, schema = partial(_search_shard, settings), "query_id bigint, id bigint, score double"
-    found = map_groups(cells, ["dimensions", "shard", "block"], search, schema)
+    own = indexed.selectExpr("*", f"pmod(hash(id), {shards}) AS shard", "false AS is_query")
+    passing = asking.selectExpr("*", f"explode(sequence(0, {shards - 1}))", "true")
+    dealt = own.union(passing).repartitionById(min(shards, shuffle_partitions(spark)), "shard")
+    search, schema = partial(_search_shards, settings), "query_id bigint, id bigint, score double"
+    found = dealt.sortWithinPartitions(*_ORDER, "id").mapInArrow(search, schema)
     rank = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY score DESC, id) AS rank")
     ranked = found.select("query_id", rank, F.col("id").alias(key), "score")
     return ranked.where(f"rank <= {settings.k}")

@@ -13,6 +13,7 @@ import numpy as np
 from pingrid.llm.vectors import unit_rows
 
 NOBODY = np.iinfo(np.int64).max
+LEAF_ROWS = 32
 
 # Room for rounding in lifted distances and cosines, so that no tie is ever pruned.
 _DISTANCE_SLACK = 1e-6
@@ -58,23 +59,27 @@ class _Search:
         for old, merged in zip(held, (ids, scores, cosines)):
             old[touched] = merged[best]
 
-    def reach(self, asking: np.ndarray, node: _Node, relaxation: float) -> np.ndarray:
-        """How near a node must be able to come to each query to be entered.
+    def may_gain(
+        self, asking: np.ndarray, node: _Node, to_vantage: np.ndarray, relaxation: float
+    ) -> np.ndarray:
+        """Which queries enter a node: those whose stretched gap to it is within their last best.
 
-        Rows that bunch, as all do beside a much longer vector, are almost equally far from a query,
-        and relaxing that whole distance would skip them all. So only a part that tells rows apart
-        is relaxed: the depth of the node or the spread of the best so far, whichever is less.
+        The triangle inequality gives the gap, and ``relaxation`` multiplies it. But rows that
+        bunch, as all do beside a much longer vector, are almost equally far from a query, and
+        multiplying that whole distance would skip them all. So no more of it is stretched than
+        tells rows apart: the depth of the node or the spread of the best so far, whichever is less.
         """
+        gap = np.maximum(node.near - to_vantage, to_vantage - node.far).clip(0)
         first, last = (_distances(self.cosines[asking, place]) for place in (0, -1))
         # No distance exceeds two, but that of a place still empty is infinite.
-        telling = np.minimum(last - np.minimum(first, 2), node.far - node.near)
-        return last - telling * (1 - 1 / relaxation)
+        telling = np.minimum(gap, last - np.minimum(first, 2)).clip(0, node.far - node.near)
+        return gap + (relaxation - 1) * telling <= last + _DISTANCE_SLACK
 
 
 class VantageTree:
     """A tree over one or more non-zero vectors. ``compared`` counts the pairs scored in leaves."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_rows: int = 256) -> None:
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_rows: int = LEAF_ROWS) -> None:
         self._ids, self._vectors, self._leaf_rows = ids, vectors, leaf_rows
         inside = vectors / np.abs(vectors).max()
         inside /= np.linalg.norm(inside, axis=1).max()
@@ -99,7 +104,7 @@ class VantageTree:
         """Ids and inner products of each query's ``k`` best rows but its own, padded with NOBODY.
 
         Each query first tries the leaf that it falls into. It then enters only the nodes that the
-        triangle inequality puts within its ``k``-th best distance, shortened by ``relaxation``.
+        triangle inequality, stretched by ``relaxation``, puts within its ``k``-th best distance.
         """
         search, everyone = _Search(queries, own_ids, k), np.arange(len(queries))
         for leaf, asking in self._home_leaves(self._root, search, everyone):
@@ -125,9 +130,8 @@ class VantageTree:
         elif len(asking):
             distances = _distances(search.lifted[asking] @ node.vantage)
             for half in node.halves:
-                gap = np.maximum(half.near - distances, distances - half.far) - _DISTANCE_SLACK
-                reach = search.reach(asking, half, relaxation)
-                self._visit(half, search, asking[gap <= reach], relaxation)
+                entering = asking[search.may_gain(asking, half, distances, relaxation)]
+                self._visit(half, search, entering, relaxation)
 
     def _scan(self, leaf: _Node, search: _Search, asking: np.ndarray) -> None:
         """Screen a leaf by one matrix product, and score the promising pairs one by one.
