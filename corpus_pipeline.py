@@ -2,22 +2,29 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all of ``docs``. The two classifiers learn
 from the labelled documents of the folder. The filtering stages return the rows that they keep with
-every column unchanged, whatever its name; no rows give no rows.
+every column unchanged, whatever its name; no rows give no rows. Texts of any length are taken
+whole, for which a task needs up to 45 bytes per character of the longest.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pingrid.execution import stage
+from pingrid.execution import release, stage
 from pingrid.llm import packing, quality, queries, simhash, toxicity
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are likelier junk than not, null and blank texts among them."""
+    """Drop the documents that are likelier junk than not, null and blank texts among them.
+
+    An even chance keeps a document. Repeated rows all stay or all go.
+    """
     return quality.drop_low_quality(docs, queries.quality_model(spark, sf_dir))
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose toxicity is 0.7 or more. Null and blank texts are not toxic."""
+    """Drop the documents whose toxicity is 0.7 or more. Null and blank texts are not toxic.
+
+    Repeated rows all stay or all go.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
@@ -45,9 +52,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, with staged Parquet files between them."""
+    """Apply the stages to the folder's documents, with staged Parquet files between them.
+
+    Each staged copy of the corpus is removed once the next is written, so at most two exist.
+    """
     docs = queries.read_texts(spark, sf_dir)
     *filters, (_, finish) = STAGES
     for _, keep in filters:
-        docs, _ = stage(keep(spark, docs, sf_dir))
+        kept, _ = stage(keep(spark, docs, sf_dir))
+        release(docs)
+        docs = kept
     return finish(spark, docs, sf_dir)

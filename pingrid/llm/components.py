@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pingrid.execution import shuffle_partitions, stage
+from pingrid.execution import release, shuffle_partitions, stage
 from pingrid.frames import tally
 from pingrid.llm.batches import in_few_tasks, map_groups
 from pingrid.operators.skew import salted_join
@@ -50,10 +50,12 @@ def connected_components(links: DataFrame, slice_links: int = SLICE_LINKS) -> Da
     )
     count = edges.count()
     slices = max(shuffle_partitions(links.sparkSession), ceil(count / slice_links))
+    last_pass: list[DataFrame] = []
     while True:
         dealt = edges.selectExpr("*", f"pmod(xxhash64(node), {slices}) AS slice")
         reduced = map_groups(dealt, ["slice"], _stars, "node bigint, root bigint")
         stars, _ = stage(in_few_tasks(reduced, count, slice_links))
+        release(*last_pass)
         claims = stars.union(stars.select("root", "root"))
         extremes = tally(claims, ["node"], {"component": "min(root)", "highest": "max(root)"})
         lowest, found = stage(
@@ -63,4 +65,4 @@ def connected_components(links: DataFrame, slice_links: int = SLICE_LINKS) -> Da
             return lowest.drop("highest")
         onward = lowest.selectExpr("node AS root", "component")
         moved = salted_join(stars, onward, ["root"], "inner", unique_right=True)
-        edges = moved.selectExpr("node", "component AS root")
+        edges, last_pass = moved.selectExpr("node", "component AS root"), [stars, lowest]

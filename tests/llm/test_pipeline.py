@@ -1,12 +1,15 @@
 """Each stage of the pipeline removes what it should, and only that."""
 
+import os
 import random
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from pingrid.execution import stage
 from pingrid.llm import queries
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import arrow_table, insulting, junk, prose
@@ -56,9 +59,21 @@ def test_a_filtering_stage_keeps_exactly_the_rest(spark, corpus, number):
     assert_same_rows(kept, inputs[number + 1])
 
 
-def test_the_whole_run_packs_the_clean_documents(spark, corpus, tokenizer):
-    folder, inputs = corpus
-    packed = corpus_pipeline.run(spark, folder)
+def test_the_whole_run_packs_the_clean_documents(spark, corpus, tokenizer, monkeypatch):
+    (folder, inputs), copies = corpus, []
+
+    def stage_beside_one_copy(rows):
+        assert sum(map(os.path.exists, copies)) <= 1
+        staged, figures = stage(rows)
+        copies.append(urlparse(staged.inputFiles()[0]).path)
+        return staged, figures
+
+    monkeypatch.setattr(corpus_pipeline, "stage", stage_beside_one_copy)
+    session = spark.newSession()
+    settings = session.conf.getAll
+    packed = corpus_pipeline.run(session, folder)
+    assert list(map(os.path.exists, copies)) == [False, False, True]
+    assert session.conf.getAll == settings
     wanted = list(expected_pieces(tokenizer, [row[:2] for row in inputs[-1]]))
     assert_same_rows(packed["doc_id", "piece", "start", "length", "ids"], wanted)
     sequence_fills(packed)
