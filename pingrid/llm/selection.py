@@ -69,6 +69,6 @@ def with_ranks(
     stored, _ = stage(in_order.withColumn(position, F.monotonically_increasing_id()))
     task = F.shiftright(position, _ROW_BITS).cast("int")
     sizes = dict(stored.groupBy(task.alias("task")).count().collect())
-    firsts = accumulate((sizes.get(number, 0) for number in range(tasks)), initial=1)
+    firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
     first = F.from_json(F.lit(str(list(firsts))), "array<bigint>")[task]
     return stored.withColumn("rank", first + F.col(position) % (1 << _ROW_BITS)).drop(position)
