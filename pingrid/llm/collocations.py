@@ -74,12 +74,13 @@ def _merge_range(entries: pa.Table) -> pa.Table:
 def _merge_in_order(counts: DataFrame, key: str, ranges: int) -> DataFrame:
     keyed = counts.selectExpr("lang", f"{key} AS key", "phrase", "size", "count")
     # Ranges are cut by a sample. Once stored, they are the same for every reader and every retry.
-    stream, _ = stage(
+    stream, seen = stage(
         keyed.repartitionByRange(ranges, "lang", "key")
         .sortWithinPartitions("lang", "key")
-        .selectExpr("*", "spark_partition_id() AS stretch", "true AS own")
+        .selectExpr("*", "spark_partition_id() AS stretch", "true AS own"),
+        last="coalesce(max(stretch), 0)",
     )
-    following = f"lead(stretch, 1, {ranges - 1}) OVER (PARTITION BY size ORDER BY stretch)"
+    following = f"lead(stretch, 1, {seen['last']}) OVER (PARTITION BY size ORDER BY stretch)"
     handed_on = (
         tally(stream, ["stretch", "size"], {"last": "max(struct(lang, key, phrase, count))"})
         .selectExpr("*", f"{following} AS until")

@@ -2,11 +2,11 @@
 
 Most phrases occur once, yet each has to meet its like before that is known. So a task counts each
 few megabytes of text first, which leaves one entry of however common a phrase, and ships the
-entries packed into one row per language, size and bucket. The buckets multiply as the corpus grows.
+entries packed into one row per language, size and bucket. They are unpacked and summed where they
+arrive, by an aggregation that spills if it must.
 """
 
 from functools import partial
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingrid.execution import MEGABYTE
-from pingrid.llm.batches import map_groups, map_texts
+from pingrid.execution import MEGABYTE, estimated_bytes, shuffle_partitions
+from pingrid.frames import tally
+from pingrid.llm.batches import map_texts
 from pingrid.llm.tokens import scramble
 from pingrid.llm.words import Words, checksums
 
@@ -25,12 +26,11 @@ UNKNOWN_LANGUAGE = "und"
 SPACES = b" \t"
 BREAKS = b".,;:!?\n\v\f\r"
 
-# There is a bucket for every so many bytes of text.
-BUCKET_BYTES = 2 * MEGABYTE
-
 _SLICE_BYTES = 2 * MEGABYTE
-_BUCKETS_PER_TASK = 8
-_PACKED = "bucket bigint, lang string, size int, phrases binary, counts array<int>"
+
+# A text has phrases of several times its size, so a shuffle partition may need several tasks.
+_BUCKETS_PER_PARTITION = 16
+_PACKED = "bucket int, lang string, size int, phrases binary, counts array<int>"
 
 
 def _count_slice(max_words: int, buckets: int, rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -50,7 +50,7 @@ def _count_slice(max_words: int, buckets: int, rows: pa.RecordBatch) -> pa.Recor
         phrases = words.phrases(places[order], size).cast(pa.binary())
         return pa.record_batch(
             {
-                "bucket": bucket,
+                "bucket": bucket.astype(np.int32),
                 "lang": languages.dictionary.take(language),
                 "size": np.full(len(firsts), size, np.int32),
                 "phrases": pc.binary_join(in_packs(phrases), b"\n"),
@@ -72,38 +72,8 @@ def _count_slice(max_words: int, buckets: int, rows: pa.RecordBatch) -> pa.Recor
     return pa.concat_batches(found)
 
 
-def _sum_bucket(min_count: int, packs: pa.Table) -> pa.Table:
-    counts = packs["counts"].combine_chunks()
-    pack = counts.value_parent_indices()
-    languages = packs["lang"].combine_chunks().dictionary_encode()
-    entries = pa.table(
-        {
-            "lang": languages.indices.take(pack),
-            "phrase": pc.list_flatten(pc.split_pattern(packs["phrases"], b"\n")),
-            "size": packs["size"].take(pack),
-            "count": counts.flatten(),
-        }
-    )
-    alike = entries.group_by(["lang", "phrase", "size"], use_threads=False)
-    frequent = alike.aggregate([("count", "sum")])
-    frequent = frequent.filter(pc.greater_equal(frequent["count_sum"], min_count))
-    return pa.table(
-        {
-            "lang": languages.dictionary.take(frequent["lang"]),
-            "phrase": frequent["phrase"].cast(pa.string()),
-            "size": frequent["size"],
-            "count": frequent["count_sum"],
-        }
-    )
-
-
 def count_phrases(
-    documents: DataFrame,
-    max_words: int,
-    min_count: int,
-    text: str = "text",
-    lang: str = "lang",
-    bucket_bytes: int = BUCKET_BYTES,
+    documents: DataFrame, max_words: int, min_count: int, text: str = "text", lang: str = "lang"
 ) -> DataFrame:
     """``lang``, ``phrase``, ``size`` and ``count`` of all phrases that occur ``min_count`` times.
 
@@ -115,17 +85,17 @@ def count_phrases(
     """
     rows = documents.select(
         F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
-        F.col(text).alias("text"),
+        F.make_valid_utf8(text).alias("text"),
     )
-    (text_bytes,) = rows.selectExpr("sum(octet_length(text))").first()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    buckets = max(ceil((text_bytes or 0) / bucket_bytes), _BUCKETS_PER_TASK * cores)
-    valid = rows.withColumn("text", F.make_valid_utf8("text"))
-    packs = map_texts(valid, partial(_count_slice, max_words, buckets), _PACKED, _SLICE_BYTES)
-    return map_groups(
-        packs,
-        ["bucket"],
-        partial(_sum_bucket, min_count),
-        "lang string, phrase string, size int, count bigint",
-        min_tasks=ceil(buckets / _BUCKETS_PER_TASK),
+    partitions = shuffle_partitions(rows.sparkSession)
+    buckets = _BUCKETS_PER_PARTITION * partitions
+    tasks = min(max(estimated_bytes(documents) // _SLICE_BYTES, partitions), buckets)
+    packs = map_texts(rows, partial(_count_slice, max_words, buckets), _PACKED, _SLICE_BYTES)
+    entries = packs.repartitionById(tasks, "bucket").selectExpr(
+        "bucket",
+        "lang",
+        "size",
+        r"inline(arrays_zip(split(string(phrases), '\n'), counts)) AS (phrase, count)",
     )
+    summed = tally(entries, ["bucket", "lang", "phrase", "size"], {"count": "sum(count)"})
+    return summed.where(f"count >= {min_count:d}").drop("bucket")

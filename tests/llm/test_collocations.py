@@ -83,14 +83,14 @@ def test_collocations_equal_brute_force(spark, settings):
     assert_same_rows(mine_collocations(frame(spark, TEXTS, rows), settings), expected)
 
 
-def test_every_phrase_is_counted_whatever_the_buckets(spark):
+def test_every_phrase_is_counted_within_its_own_text(spark):
     rows = awkward_rows()[:40] + [("en", "ends"), ("en", "begins")]
     expected = [
         (lang, " ".join(words), len(words), count)
         for lang, counts in plain_counts(rows, 3).items()
         for words, count in counts.items()
     ]
-    assert_same_rows(count_phrases(frame(spark, TEXTS, rows), 3, 1, bucket_bytes=100), expected)
+    assert_same_rows(count_phrases(frame(spark, TEXTS, rows), 3, 1), expected)
 
 
 def test_products_beyond_64_bits_are_exact_and_equal_cuts_go_to_the_first(spark):
