@@ -1,11 +1,12 @@
 """Exact counts of the frequent phrases of a corpus, per language.
 
 Most phrases occur once, yet each has to meet its like before that is known. So a task counts each
-few megabytes of text first, which leaves one entry of however common a phrase, and ships the
-entries packed into one row per language, size and bucket. They are unpacked and summed where they
-arrive, by an aggregation that spills if it must.
+few megabytes of text first, which leaves one entry of however common a phrase. It gathers entries
+until it has full packs of them for every receiving task, since a row for each would double the
+shuffle. They are unpacked and summed where they arrive, by an aggregation that spills if it must.
 """
 
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pingrid.execution import MEGABYTE, estimated_bytes, shuffle_partitions
 from pingrid.frames import tally
-from pingrid.llm.batches import map_texts
+from pingrid.llm.batches import slices
 from pingrid.llm.tokens import scramble
 from pingrid.llm.words import Words, checksums
 
@@ -29,47 +30,73 @@ BREAKS = b".,;:!?\n\v\f\r"
 _SLICE_BYTES = 2 * MEGABYTE
 
 # A text has phrases of several times its size, so a shuffle partition may need several tasks.
-_BUCKETS_PER_PARTITION = 16
-_PACKED = "bucket int, lang string, size int, phrases binary, counts array<int>"
+_TASKS_PER_PARTITION = 16
 
+# The entries of a pack, the packs to gather per receiving task, and the most entries to hold.
+_PACK_ENTRIES = 128
+_PACKS_PER_TASK = 16
+_HELD_ENTRIES = 3_000_000
 
-def _count_slice(max_words: int, buckets: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+_PACKED = "task int, lang string, phrases binary, counts array<int>"
+
+
+def _entries(rows: pa.RecordBatch, max_words: int, tasks: int) -> Iterator[pa.RecordBatch]:
+    """Each distinct phrase of some texts with its count, and the task that is to sum it."""
     words, languages = Words(rows["text"], SPACES, BREAKS), rows["lang"].dictionary_encode()
-    language_at = languages.indices.to_numpy()[words.owners].astype(np.int64)
     codes = checksums(words.vocabulary)[words.ids]
 
-    def packed(size: int, places: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        mixed = np.zeros(len(places), np.uint64)
-        for word in range(size):
-            mixed = scramble(mixed + codes[places + word])
-        packs = language_at[places] * buckets + ((mixed >> 16) % buckets).astype(np.int64)
-        order = np.argsort(packs * len(packs) + np.arange(len(packs)))
-        firsts = np.flatnonzero(np.diff(packs[order], prepend=-1))
-        language, bucket = np.divmod(packs[order[firsts]], buckets)
-        in_packs = partial(pa.ListArray.from_arrays, np.append(firsts, len(packs)))
-        phrases = words.phrases(places[order], size).cast(pa.binary())
-        return pa.record_batch(
-            {
-                "bucket": bucket.astype(np.int32),
-                "lang": languages.dictionary.take(language),
-                "size": np.full(len(firsts), size, np.int32),
-                "phrases": pc.binary_join(in_packs(phrases), b"\n"),
-                "counts": in_packs(counts[order].astype(np.int32)),
-            }
-        )
-
     # Equal phrases share a number, and a phrase's number and its next word number the longer one.
-    numbers, found = language_at.copy(), []
+    numbers = languages.indices.to_numpy()[words.owners].astype(np.int64)
     for size in range(max_words + 1):
         places = words.runs(max(size, 1))
         keys = numbers[places] * len(words.vocabulary)
         if size:
             keys += words.ids[places + size - 1]
         _, numbers[places], counts = np.unique(keys, return_inverse=True, return_counts=True)
-        examples = np.empty(len(counts), np.int64)
+        examples, mixed = np.empty(len(counts), np.int64), np.zeros(len(counts), np.uint64)
         examples[numbers[places]] = places
-        found.append(packed(size, examples, counts))
-    return pa.concat_batches(found)
+        for word in range(size):
+            mixed = scramble(mixed + codes[examples + word])
+        yield pa.record_batch(
+            {
+                "task": ((mixed >> 16) % tasks).astype(np.int32),
+                "lang": languages.take(words.owners[examples]),
+                "phrase": words.phrases(examples, size).cast(pa.binary()),
+                "count": counts.astype(np.int32),
+            }
+        )
+
+
+def _packs(held: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+    entries = pa.concat_batches(held)
+    groups = entries["lang"].indices.to_numpy().astype(np.int64) << 32 | entries["task"].to_numpy()
+    order = np.argsort(groups, kind="stable")
+    starts = np.flatnonzero(np.diff(groups[order], prepend=-1))
+    in_group = np.arange(len(order)) - np.repeat(starts, np.diff(starts, append=len(order)))
+    firsts = np.flatnonzero(in_group % _PACK_ENTRIES == 0)
+    in_packs = partial(pa.ListArray.from_arrays, np.append(firsts, len(order)))
+    return pa.record_batch(
+        {
+            "task": entries["task"].take(order[firsts]),
+            "lang": entries["lang"].take(order[firsts]).dictionary_decode(),
+            "phrases": pc.binary_join(in_packs(entries["phrase"].take(order)), b"\n"),
+            "counts": in_packs(entries["count"].take(order)),
+        }
+    )
+
+
+def _count_and_pack(
+    max_words: int, tasks: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    held, enough = [], min(tasks * _PACKS_PER_TASK * _PACK_ENTRIES, _HELD_ENTRIES)
+    for batch in batches:
+        for part in slices(batch["text"], _SLICE_BYTES):
+            held += _entries(batch[part], max_words, tasks)
+            if sum(map(len, held)) >= enough:
+                yield _packs(held)
+                held.clear()
+    if held:
+        yield _packs(held)
 
 
 def count_phrases(
@@ -88,14 +115,14 @@ def count_phrases(
         F.make_valid_utf8(text).alias("text"),
     )
     partitions = shuffle_partitions(rows.sparkSession)
-    buckets = _BUCKETS_PER_PARTITION * partitions
-    tasks = min(max(estimated_bytes(documents) // _SLICE_BYTES, partitions), buckets)
-    packs = map_texts(rows, partial(_count_slice, max_words, buckets), _PACKED, _SLICE_BYTES)
-    entries = packs.repartitionById(tasks, "bucket").selectExpr(
-        "bucket",
-        "lang",
-        "size",
-        r"inline(arrays_zip(split(string(phrases), '\n'), counts)) AS (phrase, count)",
+    wanted = estimated_bytes(documents) // _SLICE_BYTES
+    tasks = min(max(wanted, partitions), _TASKS_PER_PARTITION * partitions)
+    packs = rows.mapInArrow(partial(_count_and_pack, max_words, tasks), _PACKED)
+    unpacked = r"inline(arrays_zip(split(string(phrases), '\n'), counts)) AS (phrase, count)"
+    entries = packs.repartitionById(tasks, "task").selectExpr("task", "lang", unpacked)
+    size = "IF(phrase = '', 0, size(split(phrase, ' '))) AS size"
+    return (
+        tally(entries, ["task", "lang", "phrase"], {"count": "sum(count)"})
+        .where(f"count >= {min_count:d}")
+        .selectExpr("lang", "phrase", size, "count")
     )
-    summed = tally(entries, ["bucket", "lang", "phrase", "size"], {"count": "sum(count)"})
-    return summed.where(f"count >= {min_count:d}").drop("bucket")
