@@ -37,7 +37,8 @@ _DESCRIPTION = re.compile(r"(?<![a-z])(?:has|no|with|tag|category)[-_]\S*")
 _WORD = re.compile(r"(?<![a-z0-9])[a-z]++(?=[0-9]*+(?![a-z]))")
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
-# So many links, with so large a share of an element's text, are a menu whatever it is called.
+# So many links, with so large a share of an element's text, are a menu whatever it is called. In a
+# box of its own, one link is enough.
 _MENU_LINKS, _MENU_SHARE = 3, 0.8
 
 # An unrelated part joins the article if its density sum is this share of the article's.
@@ -140,7 +141,8 @@ def _weighed(page: Page) -> list[_Node]:
         # A form or a misnamed wrapper around the whole article is not furniture.
         is_bulk = node.plain_chars > half and node.paragraphs > 1
         wraps = node.has_main or (is_bulk and (node.has_title or node.tag == "form"))
-        is_menu = node.link_tags >= _MENU_LINKS and node.link_chars >= _MENU_SHARE * node.chars
+        links = 1 if node.tag == "div" else _MENU_LINKS
+        is_menu = node.link_tags >= links and node.link_chars >= _MENU_SHARE * node.chars
         is_menu = is_menu and not (node.paragraphs or node.has_title)
         node.is_furniture = node.parent.is_furniture or is_menu or (node.is_furniture and not wraps)
     for node in nodes:
@@ -179,24 +181,26 @@ def _article(nodes: list[_Node]) -> set[_Node]:
     while core.tag not in CONTAINERS:
         core = core.parent
     core = core.article or core
+    titles = set() if core.has_title else {n for n in nodes if n.tag == "h1" and not n.is_furniture}
+    titled = {title.parent for title in titles} - {body}
 
     def continues(node: _Node) -> bool:
-        is_beside = node.parent is core.parent
-        if (node.tag, node.style) == (core.tag, core.style):
-            if node.style or (is_beside and (node.tag == "section" or core.own_chars)):
+        """Whether a dense node is of the core's kind, under the same title, or as weighty."""
+        is_alike = (node.tag, node.style) == (core.tag, core.style)
+        if node.parent is core.parent:
+            if core.parent in titled or (is_alike and (node.tag == "section" or core.own_chars)):
                 return True
-        if is_beside and node.tag in TEXT_BLOCKS and node.parent is not body:
-            return True
-        is_rival = node.density_sum >= _RIVAL_SHARE * densest.density_sum
-        return node.plain_chars > core.plain_chars or (is_rival and node.paragraphs > 1)
+            if node.tag in TEXT_BLOCKS and core.parent is not body:
+                return True
+        is_rival = node.density_sum >= _RIVAL_SHARE * densest.density_sum and node.paragraphs > 1
+        is_longer = node.plain_chars > core.plain_chars
+        return node in titled or is_rival or is_longer or (is_alike and bool(node.style))
 
     dense, kept = set(path), {core}
     for node in nodes[1:]:
         if node.is_furniture:
             continue
-        if node.parent in kept:
-            kept.add(node)
-        elif node.tag == "h1" and node.parent is core.parent and not core.has_title:
+        if node.parent in kept or (node in titles and node.parent is core.parent):
             kept.add(node)
         elif node.parent in dense and node not in path and node.density >= threshold:
             (kept if not core.article and continues(node) else dense).add(node)
@@ -222,7 +226,7 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add each page's article as ``text``, and its number of code points as ``n_chars``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments
-    are left out. Character references are decoded, and white space within a block, a ``br``
+    are left out. Character references are decoded, and white space within a block, a lone ``br``
     included, becomes one space. A page that is null, empty or all furniture gives an empty text. Of
     equally dense elements the first is the article. Pages of any length and depth are read whole,
     each by itself and without a shuffle, so repeated rows stay repeated and no rows give no rows.

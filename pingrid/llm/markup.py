@@ -38,6 +38,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_ANOTHER_BREAK = re.compile(r"\s*+<br[\s/>]", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
 
 
@@ -61,8 +62,8 @@ class Run(NamedTuple):
 class Page:
     """The ``elements`` of a page, the body first and parents before children, and its ``runs``.
 
-    Omitted end tags are supplied and stray ones ignored. Time and memory are linear in the length,
-    at any depth of nesting.
+    Omitted end tags are supplied and stray ones ignored. Two ``br`` in a row end a block. Time and
+    memory are linear in the length, at any depth of nesting.
     """
 
     def __init__(self, source: str) -> None:
@@ -77,6 +78,7 @@ class Page:
             self._block += tag in BLOCKS
             if tag == "br":
                 self._add_text(" ")
+                self._block += bool(_ANOTHER_BREAK.match(source, done))
             elif is_end:
                 self._end(HEADINGS if tag in HEADINGS else (tag,))
             else:

@@ -74,8 +74,9 @@ def test_a_further_part_must_reach_the_threshold_of_the_path_to_the_body():
     draw = random.Random(1)
     first, second = ([prose(draw, 80) for _ in range(count)] for count in (6, 1))
     teasers = (f'<a href="/">{prose(draw, 8)}</a> {prose(draw, 3)}' for _ in range(5))
-    parts = (f'<div class="part">{paragraphs(some)}</div>' for some in (first, teasers, second))
-    page = f"{menu(draw)}<div><h1>Title</h1>{''.join(parts)}</div>"
+    parts = (f"<div>{paragraphs(some)}</div>" for some in (first, teasers, second))
+    advert = '<div><a href="/">Buy now</a></div>'
+    page = f"{menu(draw)}<div><h1>Title</h1>{advert.join(parts)}</div>"
     assert main_text(page).split("\n\n") == ["Title", *first, *second]
 
 
@@ -86,6 +87,7 @@ def test_a_further_part_must_reach_the_threshold_of_the_path_to_the_body():
         ("\ufeff<p> a&nbsp;\t&amp;lt;\r\n&#233;&#x1F30D;&eacute &#0; </p>", "a &lt; é🌍é �"),
         (f"<p>a&#{'9' * 5000};&#{'0' * 5000}98;</p>", "a�b"),
         ("<p><b>one<br>two<br><p>three</i></div><hr>four", "one two\n\nthree\n\nfour"),
+        ("<div>one<br>two<BR/> <br>three</div>", "one two\n\nthree"),
         ('<script>a("</p>")</script><!-- <p>no</p> --><p>yes<style>never closed', "yes"),
         ('<p>seen</p><p hidden>not this</p><p style="display: none">nor this</p>', "seen"),
         ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
