@@ -14,7 +14,9 @@ from pingrid.llm.embedding_dedup import link_near_vectors
 from pingrid.llm.fitting import labelled_sample
 from pingrid.llm.main_text import extract_main_text
 from pingrid.llm.neighbours import nearest_neighbours
+from pingrid.llm.revisits import resolve_revisits
 from pingrid.llm.url_rules import ALLOW, BLOCK, ListedRule
+from pingrid.llm.warc import parse_records
 from pingrid.operators.skew import salted_join
 
 URL_LIST = (
@@ -147,6 +149,16 @@ def packing_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing.pack_pieces(pieces.drop("ids"))
 
 
+def revisit_digests(records: DataFrame) -> DataFrame:
+    """Each revisit among WARC records, with its outcome, merged headers and payload digest."""
+    return resolve_revisits(parse_records(records)).selectExpr(
+        "* EXCEPT (headers, payload)",
+        r"array_join(transform(headers, h -> h.name || ': ' || h.value), '\n') AS headers",
+        "bigint(octet_length(payload)) AS payload_bytes",
+        "sha2(payload, 256) AS payload_sha256",
+    )
+
+
 def shard_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place among forty shards, and its shard once there is one more."""
     described = read_table(spark, sf_dir, "documents").selectExpr(

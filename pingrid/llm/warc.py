@@ -2,9 +2,14 @@
 
 import gzip
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import chain
+from typing import Any
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +31,7 @@ _GZIP_MAGIC = b"\x1f\x8b"
 class _Inflated(io.RawIOBase):
     """The contents of a gzipped file, which like a plain one just ends where it was cut off."""
 
-    def __init__(self, packed: io.BytesIO) -> None:
+    def __init__(self, packed: io.BufferedReader) -> None:
         self._file = gzip.GzipFile(fileobj=packed)
 
     def readable(self) -> bool:
@@ -46,9 +51,10 @@ def _block(stream: io.BufferedIOBase, claimed: int) -> Iterator[bytes]:
         yield part
 
 
-def _records_in(content: bytes) -> Iterator[bytes]:
-    stream = io.BytesIO(content)
-    stream = io.BufferedReader(_Inflated(stream)) if content.startswith(_GZIP_MAGIC) else stream
+def _records_in(file: pa.NativeFile) -> Iterator[bytes]:
+    stream = io.BufferedReader(file, BATCH_BYTES)
+    if stream.peek().startswith(_GZIP_MAGIC):
+        stream = io.BufferedReader(_Inflated(stream))
     for line in stream:
         if line.startswith(b"WARC/"):
             head, length = [line], 0
@@ -60,11 +66,13 @@ def _records_in(content: bytes) -> Iterator[bytes]:
             yield b"".join([*head, *_block(stream, length)])
 
 
-def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split_files(
+    opened: Callable[[Any], pa.NativeFile], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     records, size = [], 0
-    for batch in batches:
-        for content in batch["content"]:
-            for record in _records_in(content.as_py()):
+    for value in chain.from_iterable(batch[0] for batch in batches):
+        with opened(value.as_py()) as file:
+            for record in _records_in(file):
                 records.append(record)
                 if (size := size + len(record)) >= BATCH_BYTES:
                     yield pa.record_batch({"record": records})
@@ -72,13 +80,22 @@ def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"record": pa.array(records, pa.binary())})
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The bytes of each ``record`` of plain or gzipped WARC files, which a task holds whole.
+def _streamed(address: str) -> pa.NativeFile:
+    system, path = FileSystem.from_uri(quote(address, safe="%/:=").replace("s3a://", "s3://", 1))
+    return system.open_input_stream(path, compression=None)
 
-    A file that was cut off gives all that it holds; ``parse_records`` marks its last record.
+
+def read_records(spark: SparkSession, path: str, *, stream: bool = True) -> DataFrame:
+    """The bytes of each ``record`` of plain or gzipped WARC files of any size.
+
+    Spark lists the files and deals them to tasks, which ``stream`` them through Arrow's file
+    systems. For storage that only Spark can open, turn that off; a task then holds each file whole,
+    up to 2 GB. A file that was cut off gives all that it holds, and ``parse_records`` marks its
+    last record.
     """
-    files = spark.read.format("binaryFile").load(path)
-    return files.select("content").mapInArrow(_split_files, "record binary")
+    column, opened = ("_metadata.file_path", _streamed) if stream else ("content", pa.BufferReader)
+    files = spark.read.format("binaryFile").load(path).select(column)
+    return files.mapInArrow(partial(_split_files, opened), "record binary")
 
 
 def _field(name: str) -> str:

@@ -1,6 +1,8 @@
 """Revisits get the payload of the latest earlier response that they confirm. All are made up."""
 
 import gzip
+import hashlib
+import os
 import random
 from datetime import UTC, datetime
 
@@ -8,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from pingrid.llm.queries import revisit_digests
 from pingrid.llm.revisits import canonical_url, resolve_revisits
 from pingrid.llm.warc import parse_records, read_records
 from tests.compare import assert_same_rows, rows_of
@@ -129,12 +132,52 @@ def test_a_hot_url_across_slices_equals_brute_force(spark, slices):
     assert_same_rows(resolved["record_id", "payload"], [(id, answer(*at)) for id, *at in asking])
 
 
-def test_plain_and_gzipped_files_are_read(spark, tmp_path):
+def test_the_digests_of_archived_files_name_the_latest_earlier_response(spark, tmp_path):
+    draw = random.Random(1)
+    captures = [(f"c{second}", f"http://a/{draw.randrange(6)}", second) for second in range(200)]
+    full = draw.sample(captures, 30)
+    records = [response(*capture, [], capture[0].encode()) for capture in full]
+    records += [revisit(*capture) for capture in captures]
+    for n in range(3):
+        (tmp_path / f"{n}.warc.gz").write_bytes(b"".join(map(gzip.compress, records[n::3])))
+
+    def answer(url, second):
+        earlier = [(at, id) for id, other, at in full if other == url and at < second]
+        _, latest = max(earlier, default=(0, None))
+        return latest, latest and hashlib.sha256(latest.encode()).hexdigest()
+
+    digests = revisit_digests(read_records(spark, str(tmp_path)))
+    found = digests["record_id", "original_record_id", "payload_sha256"]
+    assert_same_rows(found, [(id, *answer(*at)) for id, *at in captures])
+
+
+def test_of_responses_at_one_time_the_same_is_always_chosen(spark):
+    records = [response(id, "http://a/", 1, [], id.encode()) for id in "abcd"]
+    records += [revisit("r", "http://a/", 2)] * 2
+    results = (resolve_revisits(parsed(spark, records[::way]), 2 + way) for way in (1, -1))
+    rows = [row for result in results for row in rows_of(result["original_record_id", "payload"])]
+    assert rows == [(rows[0][0], rows[0][0].encode())] * 4
+
+
+def test_a_file_of_over_two_gigabytes_is_streamed(spark, tmp_path):
+    payload = 64 << 20
+    head = response("o", "http://a/", 1, [], bytes(payload))[: -payload - 4]
+    # The payloads are holes in the file, so it takes next to no disk.
+    with open(tmp_path / "large.warc", "wb") as file:
+        for _ in range(33):
+            file.write(head)
+            file.seek(payload, os.SEEK_CUR)
+            file.write(b"\r\n\r\n")
+    assert read_records(spark, str(tmp_path)).count() == 33
+
+
+@pytest.mark.parametrize("stream", [True, False])
+def test_plain_and_gzipped_files_are_read(spark, tmp_path, stream):
     nested = response("o", "http://a/", 1, [], b"\r\nWARC/1.1\r\n")
-    (tmp_path / "a.warc").write_bytes(nested + response("p", "http://b/", 1))
+    (tmp_path / "it's 100% é.warc").write_bytes(nested + response("p", "http://b/", 1))
     members = (gzip.compress(revisit(id, "http://a/", 2)) for id in "rs")
     (tmp_path / "b.warc.gz").write_bytes(b"".join(members))
-    records = parse_records(read_records(spark, str(tmp_path)))
+    records = parse_records(read_records(spark, str(tmp_path), stream=stream))
     assert sorted(rows_of(records["record_id", "status", "payload"])) == [
         ("o", 200, b"\r\nWARC/1.1\r\n"),
         ("p", 200, b"body"),
