@@ -107,7 +107,7 @@ class Dataflow:
     def _response_log(self) -> tuple[DataFrame, DataFrame | None]:
         """The responses as they are now, and their index if they are files and it is kept."""
         index = self._response_index
-        if index and self.inputs.source("response_logs").path:
+        if index and self.inputs.source("response_logs").is_plain_files:
             return index.extend(self.inputs), index.entries.read()
         return self.inputs.latest("response_logs"), None
 

@@ -9,6 +9,7 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,9 @@ LOSSLESS_CSV = {
 _NULL = "__HIVE_DEFAULT_PARTITION__"
 _DESCRIPTION, _SET_ASIDE = "_LAYOUT", "_set_aside"
 
+# Steps that run side by side must not read a description that another has half written.
+_describing = Lock()
+
 
 def file_options(format: str) -> Mapping[str, str]:
     """The options for Spark's reader and writer of a format."""
@@ -127,17 +131,18 @@ class Partitions:
     def _description(self) -> list[str]:
         return [f"{self.by[0]}: {self.rule}", *map(" ".join, self.schema.items())]
 
-    def _check_description(self) -> list[str]:
-        stored = self._folder.lines(_DESCRIPTION)
-        if lost := [line for line in stored if line not in self._description]:
-            raise ValueError(f"{self.path} may gain columns, but it was written with {lost}")
-        if not stored and self._folder.names("[^._]*"):
-            raise ValueError(f"{self.path} holds files that were not written as this table")
-        return stored
+    def _check_description(self, *, renew: bool = False) -> None:
+        with _describing:
+            stored = self._folder.lines(_DESCRIPTION)
+            if lost := [line for line in stored if line not in self._description]:
+                raise ValueError(f"{self.path} may gain columns, but it was written with {lost}")
+            if not stored and self._folder.names("[^._]*"):
+                raise ValueError(f"{self.path} holds files that were not written as this table")
+            if renew and stored != self._description:
+                self._folder.write_lines(_DESCRIPTION, self._description)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if self._check_description() != self._description:
-            self._folder.write_lines(_DESCRIPTION, self._description)
+        self._check_description(renew=True)
         writer = rows.write.partitionBy(*self.by)
         return writer.format(self.format).options(**file_options(self.format))
 

@@ -71,6 +71,11 @@ class Source:
             raise SourceError("connections and piece_rows are at least 1")
         Calendar(self.zone)
 
+    @property
+    def is_plain_files(self) -> bool:
+        """Whether the table is just the files at ``path``, each of which can be read by itself."""
+        return bool(self.path) and self.format in ("avro", "csv", "json", "orc", "parquet")
+
     @property
     def parallel_reads(self) -> int | None:
         """How many time ranges are read at once; None if Spark divides the source by itself."""
