@@ -11,10 +11,10 @@ from tests import world
 from tests.compare import OPEN_COLUMNS, assert_same_rows, rows_of
 from tests.plain.answers import Answers
 
-STATED_IN_SQL = ("activity", "extraction", "areas", "reports", "windows", "quality", "seeking")
+STATED_IN_SQL = "activity extraction areas reports windows quality seeking loads".split()
 MODULES = {
     name: importlib.import_module(f"pingrid.queries.{name}")
-    for name in (*STATED_IN_SQL, "spatial", "loads", "recovery")
+    for name in (*STATED_IN_SQL, "spatial", "recovery")
 }
 QUERIES = {
     name: function
