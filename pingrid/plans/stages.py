@@ -205,6 +205,7 @@ class Stages:
     def reenrich_hits(self, span: Span | None = None) -> Mapping:
         """Correct the stored hits against today's map. Returns how many there are and changed."""
         hits = self.warehouse.hits
+        hits.recover()
         corrected, figures = stage(
             enrichment.reenrich_hits(hits.read(span, with_batch=True), self.flow.atlas),
             hit_rows="count(*)",

@@ -17,6 +17,7 @@ BUCKETS = 32
 
 def insert_missing(table: Table, rows: DataFrame, span: Span | None = None) -> None:
     """Add what the table lacks of some rows, all of which lie within the span."""
+    table.recover()
     table.append(missing_rows(conform(rows, table.layout.schema), table.read(span)))
 
 
@@ -65,6 +66,7 @@ class KeyedTable:
 
         A batch that changes nothing writes nothing, and one that broke off is simply sent again.
         """
+        self._files.recover()
         keys, values = self._keys, self._values
         given = conform(as_changes(rows.select(*keys, *values, time), keys, time), self._columns)
         changes, wanted, buckets = self._staged(fold_changes(given, keys, values))

@@ -1,7 +1,8 @@
 """Folders of plain files that Spark's own committer adds to and overwrites, partition by partition.
 
 Tasks write into a hidden folder, and their files are moved into place only once all have succeeded.
-So any tool can read such a folder as it stands, and a write that fails leaves it as it was.
+So any tool can read such a folder as it stands, and a write that fails leaves it as it was. One
+that is killed while its files are being moved is completed by the next writer.
 """
 
 import secrets
@@ -36,6 +37,13 @@ LOSSLESS_CSV = {
 _NULL = "__HIVE_DEFAULT_PARTITION__"
 _DESCRIPTION, _SET_ASIDE = "_LAYOUT", "_set_aside"
 
+# Spark leaves this mark in its hidden folder once all the files of an overwrite are there.
+_FULLY_STAGED = ".spark-staging-*/_SUCCESS"
+_OVERWRITING = {
+    "partitionOverwriteMode": "dynamic",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 # Steps that run side by side must not read a description that another has half written.
 _describing = Lock()
 
@@ -103,20 +111,36 @@ class Partitions:
         below = "/*=*" * (len(self.by) - 1)
         files = f"{self.by[0]}={{{','.join(wholly)}}}{below}/part-*"
         earlier = set(self._folder.names(files)) if wholly else set()
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.path)
+        self._writer(rows).options(**_OVERWRITING).mode("overwrite").save(self.path)
         if earlier:
             shelf, left = timed_name(), earlier.intersection(self._folder.names(files))
             for subfolder in {file.rpartition("/")[0] for file in left}:
                 self._folder.move(subfolder, f"{_SET_ASIDE}/{shelf}/{subfolder}")
 
+    def recover(self) -> None:
+        """Complete an overwrite whose job was killed while Spark was swapping its subfolders in.
+
+        Spark drops a subfolder before it moves the new one, so the hidden folder may hold the only
+        copy of some rows. What the new subfolders replace here is kept out of sight. This suits
+        only a folder with one writer, which must call it before every change.
+        """
+        levels = "/".join(["*=*"] * len(self.by))
+        for mark in self._folder.names(_FULLY_STAGED):
+            shelf, present = timed_name(), set(self._folder.names(levels))
+            for staged in self._folder.names(f"{mark.partition('/')[0]}/{levels}"):
+                subfolder = staged.partition("/")[2]
+                if subfolder in present:
+                    self._folder.move(subfolder, f"{_SET_ASIDE}/{shelf}/{subfolder}")
+                self._folder.move(staged, subfolder)
+
     def compact(self, names: Collection[str] | None = None) -> None:
         """Rewrite partitions as few, large files with the same rows."""
+        self.recover()
         if self.names():
             self.overwrite(self.read(names).hint("rebalance", *self.by))
 
     def superseded_folders(self) -> list[str]:
-        """What ``overwrite`` has moved out of sight."""
+        """What ``overwrite`` and ``recover`` have moved out of sight."""
         return [f"{self.path}/{name}" for name in self._folder.names(f"{_SET_ASIDE}/*")]
 
     @cached_property

@@ -34,6 +34,8 @@ class ResponseIndex:
         Files count as indexed only after their entries are stored. Entries that a crash doubles, or
         whose file has changed or gone, can at worst have a file searched in vain.
         """
+        self.entries.recover()
+        self.files.recover()
         listed = inputs.source(_LOG).files(inputs.spark)
         # Opened only now, the log has every file of that list.
         responses = inputs.latest(_LOG)

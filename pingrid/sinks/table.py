@@ -92,11 +92,19 @@ class Table:
             rows = rows.where(span.holds(self._time))
         return rows.select(*self.layout.schema, *[BATCH] * with_batch)
 
+    def recover(self) -> None:
+        """Complete a change whose job was killed in its commit. Every write begins with this.
+
+        A job that reads the table in order to change it calls this first; other readers never do.
+        """
+        self._files.recover()
+
     def append(self, rows: DataFrame, batch: Batch | None = None, span: Span | None = None) -> None:
         """Add rows, in place of all or part of the same ``batch`` that may have been stored.
 
         If every attempt at the batch lies within a known ``span``, only that is searched.
         """
+        self.recover()
         files, new = self._files, self._filed(rows.drop(BATCH), batch.name if batch else _UNNAMED)
         if batch and batch.may_repeat and (windows := self._windows(span)):
             if begun := files.names_in(files.read(windows).where(batch.owns)):
@@ -111,6 +119,7 @@ class Table:
 
         Only the span's windows are written. One that it covers in part keeps its other rows.
         """
+        self.recover()
         windows, new = self._windows(span), self._filed(rows)
         if span:
             new = new.where(span.holds(self._time))
@@ -122,6 +131,7 @@ class Table:
 
     def replace_windows(self, rows: DataFrame) -> None:
         """Make these the rows of whichever windows they lie in."""
+        self.recover()
         self._files.overwrite(self._gathered(self._filed(rows)))
         self._name_view()
 
@@ -130,7 +140,7 @@ class Table:
         self._files.compact(self._windows(span))
 
     def superseded_folders(self) -> list[str]:
-        """The kept files of rows that were replaced by none."""
+        """The kept files of rows that were replaced by none, or in a recovery."""
         return self._files.superseded_folders()
 
     def _window_at(self, moment: datetime) -> str:

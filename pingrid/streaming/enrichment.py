@@ -64,6 +64,7 @@ def _store_submissions(stages: Stages, batch: DataFrame, name: Batch) -> list[da
     if span := span_of(seen):
         arrived = enriched.select(*schemas.LOCATED_SUBMISSIONS)
         incomplete = incomplete_arrivals(warehouse)
+        incomplete.recover()
         earlier = incomplete.read(span, with_batch=True).where(f"NOT {name.owns}").drop("batch")
         together(
             warehouse.spark,

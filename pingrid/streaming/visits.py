@@ -35,6 +35,7 @@ def stream_visits(stages: Stages, pace: Pace = Pace()) -> StreamingQuery:
     withdraws those and stores what has become of them in the same write.
     """
     inputs, versions = stages.flow.inputs, visit_versions(stages.warehouse)
+    versions.recover()
 
     def fold(batch: DataFrame, name: Batch) -> None:
         searches = scan_sessions(batch, inputs["api_types"])

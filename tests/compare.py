@@ -2,6 +2,7 @@
 
 import math
 import os
+import shutil
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -90,3 +91,20 @@ def unreadable(files):
     finally:
         for file, content in contents.items():
             fill(file, content)
+
+
+def killed_in_commit(table, intended, swapped=0):
+    """Leave a table as Spark does if it dies while overwriting it with the ``intended`` folders.
+
+    It has ``swapped`` in so many of them, and has dropped what the next one is to replace.
+    """
+    table, intended = Path(table), Path(intended)
+    staging = table / ".spark-staging-killed"
+    leaves = sorted({file.parent.relative_to(intended) for file in intended.rglob("part-*")})
+    for leaf in leaves:
+        shutil.copytree(intended / leaf, staging / leaf)
+    (staging / "_SUCCESS").touch()
+    for leaf in leaves[: swapped + 1]:
+        shutil.rmtree(table / leaf)
+    for leaf in leaves[:swapped]:
+        (staging / leaf).rename(table / leaf)

@@ -17,7 +17,7 @@ from pingrid.sinks import Warehouse, response_index
 from pingrid.sinks.archive import Archive
 from pingrid.sinks.response_index import ResponseIndex
 from pingrid.sources import Inputs, Source, SourceError, folder_sources
-from tests.compare import assert_same_rows, rows_of, stored_files, unreadable
+from tests.compare import assert_same_rows, killed_in_commit, rows_of, stored_files, unreadable
 from tests.plain.facts import ZONE, local, merged, within
 from tests.world import arrow_table, frame
 
@@ -92,6 +92,9 @@ def test_the_index_follows_rewritten_and_expired_files_and_survives_a_crash(logg
     files = stored_files(tmp_path / "index")
     assert found() == ["1-0", "2-0"] and stored_files(tmp_path / "index") == files
 
+    killed_in_commit(entries := tmp_path / "index" / "entries", entries)
+    assert found() == ["1-0", "2-0"]
+
 
 @pytest.mark.parametrize(
     "zone, days",

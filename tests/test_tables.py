@@ -13,7 +13,7 @@ import pytest
 from pingrid import schemas
 from pingrid.functions.time import Calendar, Span
 from pingrid.sinks import Batch, Layout, Table, Warehouse, merges
-from tests.compare import assert_same_rows, rows_of, stored_files, unreadable
+from tests.compare import assert_same_rows, killed_in_commit, rows_of, stored_files, unreadable
 from tests.plain.facts import local, within
 from tests.world import frame
 
@@ -108,6 +108,45 @@ def test_what_a_killed_append_left_never_becomes_part_of_the_table(spark, table)
     assert_same_rows(table.read(), [("old", day(1)), ("new", day(1))])
 
 
+@pytest.mark.parametrize("folders", [(), ["label"]], ids=["flat", "nested"])
+def test_the_next_writer_completes_an_overwrite_that_was_killed_in_its_commit(
+    spark, tmp_path, folders
+):
+    layout = Layout(EVENTS, "created_at", folders)
+    table, intended = (Table(spark, str(tmp_path / name), layout) for name in ("table", "new"))
+    table.append(events(spark, "a/b", [0, 3, 6, 9]))
+    intended.append(events(spark, "a/b", [0, 0, 3, 3, 6, 6]))
+    killed_in_commit(table.path, intended.path, swapped=1)
+    assert_same_rows(table.read(), events(spark, "a/b", [0, 0, 6, 9]))
+
+    merges.insert_missing(table, events(spark, "a/b", [3, 12]))
+    assert_same_rows(table.read(), events(spark, "a/b", [0, 0, 3, 3, 6, 6, 9, 12]))
+    (shelf,) = table.superseded_folders()
+    assert_same_rows(spark.read.parquet(shelf).select(*EVENTS), events(spark, "a/b", [6]))
+
+    table.replace(events(spark, "none", []), Span(day(1), day(7)))
+    table.compact()
+    assert_same_rows(table.read(), events(spark, "a/b", [0, 0, 9, 12]))
+
+
+def test_an_overwrite_that_was_killed_before_its_commit_is_never_completed(spark, table, tmp_path):
+    table.append(events(spark, "old", [0]))
+    intended = Table(spark, str(tmp_path / "new"), table.layout)
+    intended.append(events(spark, "half", [0, 3]))
+    unmarked = shutil.ignore_patterns("*_SUCCESS*")
+    shutil.copytree(intended.path, f"{table.path}/.spark-staging-killed", ignore=unmarked)
+    table.compact()
+    assert_same_rows(table.read(), [("old", day(0))])
+
+
+def test_a_killed_compaction_of_a_keyed_table_loses_no_key(spark, tmp_path):
+    keyed = merges.KeyedTable(spark, str(tmp_path), {"label": "string"}, {"n": "int"}, buckets=1)
+    keyed.merge(events(spark, "first", [0]).selectExpr("*", "1 AS n"), "created_at")
+    killed_in_commit(tmp_path, tmp_path)
+    keyed.merge(events(spark, "second", [1]).selectExpr("*", "2 AS n"), "created_at")
+    assert_same_rows(keyed.read().select("label", "n"), [("first", 1), ("second", 2)])
+
+
 def test_a_batch_replaces_its_half_stored_attempt_even_after_compaction(spark, table):
     table.append(events(spark, "other", [1, 1]).repartition(2), Batch("other"))
     table.append(events(spark, "broke off", [1, 20]), Batch("again"))
