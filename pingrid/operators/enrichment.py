@@ -1,5 +1,6 @@
 """From points to pincodes, districts and states, and on to the rows that are stored."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -98,26 +99,29 @@ def enrich_activity(classified: DataFrame, atlas: Atlas) -> DataFrame:
     return blank_to_null(enriched.selectExpr(*needed))
 
 
-def hits_of(enriched: DataFrame) -> DataFrame:
+def hits_of(enriched: DataFrame, *, also: Sequence[str] = ()) -> DataFrame:
     """One hit per kept row. Identical hits are separate calls and all stay."""
-    return enriched.where(IS_KEPT).select(*schemas.HITS)
+    return enriched.where(IS_KEPT).select(*schemas.HITS, *also)
 
 
-def rejects_of(classified: DataFrame, calendar: Calendar) -> DataFrame:
+def rejects_of(classified: DataFrame, calendar: Calendar, *, also: Sequence[str] = ()) -> DataFrame:
     """The most telling id of each dropped row, with the reason and its load window."""
     return classified.where(f"NOT {IS_KEPT}").selectExpr(
         "coalesce(nullif(session_id, ''), nullif(requestid, ''), string(id)) AS reject_id",
         "disposition AS reason",
         f"{calendar.window_start('created_at')} AS window_start",
         "created_at",
+        *also,
     )
 
 
-def unresolved_of(enriched: DataFrame, time: str = "created_at") -> DataFrame:
+def unresolved_of(
+    enriched: DataFrame, time: str = "created_at", *, also: Sequence[str] = ()
+) -> DataFrame:
     """The hits or submissions that have a point but no pincode, district or state."""
     lost = enriched.where(f"latitude IS NOT NULL AND {IS_UNRESOLVED}")
     renamed = lost.withColumnsRenamed({"latitude": "lat", "longitude": "lng", time: "created_at"})
-    return conform(renamed, schemas.UNRESOLVED)
+    return conform(renamed, schemas.UNRESOLVED | {name: dict(lost.dtypes)[name] for name in also})
 
 
 def attach_surveys(submissions: DataFrame, surveys: DataFrame) -> DataFrame:

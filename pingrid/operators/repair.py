@@ -1,4 +1,4 @@
-"""Finding what has to be loaded again: ranges that gained responses, and gaps in the ledger."""
+"""Finding what to load again: ranges and batches that gained responses, and ledger gaps."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from pingrid.operators.windows import (
 )
 
 RANGE = ["window_start", "window_end"]
+ARRIVAL_KEY = ["feed", "id"]
+PART = ["window_start", "batch"]
 SCHEDULED, NO_LOGS, LOADED = "scheduled", "no_logs", "loaded"
 
 
@@ -32,14 +34,19 @@ def response_marks(classified: DataFrame, calendar: Calendar, span: Span | None)
     return tally(rows, RANGE, seen)
 
 
+def _with_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each request's id and time with its number of ``answers``, or null for none."""
+    answers = tally(responses, ["requestid"], {"answers": "count(*)"})
+    asked = requests.select("requestid", "id", "created_at")
+    return salted_join(asked, answers, ["requestid"], unique_right=True)
+
+
 def outgrown_marks(marks: DataFrame, requests: DataFrame, responses: DataFrame) -> DataFrame:
     """The new marks of the ranges that have ``gained`` responses since they were loaded.
 
     A range that has lost requests is left out, as loading it again would lose their hits.
     """
-    answers = tally(responses, ["requestid"], {"answers": "count(*)"})
-    asked = requests.select("requestid", "created_at")
-    answered = salted_join(asked, answers, ["requestid"], unique_right=True)
+    answered = _with_answers(requests, responses)
     now = tally(
         join_windows(answered, marks.selectExpr(*RANGE, "'' AS job_name")),
         RANGE,
@@ -53,6 +60,40 @@ def outgrown_marks(marks: DataFrame, requests: DataFrame, responses: DataFrame)
     )
 
 
+def arrivals_of(classified: DataFrame) -> DataFrame:
+    """Which requests and searches a stream's batch held, and how many ``answers`` each had.
+
+    Counts per window would not do here, since the log also has rows that are still to be streamed.
+    """
+    return tally(classified, [*ARRIVAL_KEY, "created_at"], {"answers": "count_if(answered)"})
+
+
+def recount_arrivals(
+    arrivals: DataFrame, requests: DataFrame, responses: DataFrame, sessions: DataFrame | None
+) -> DataFrame:
+    """The arrivals with the ``answers`` that they have now and the number that they ``gained``.
+
+    Both are null for a row that is no longer in its log.
+    """
+    logged = _with_answers(requests, responses).selectExpr(
+        "'request' AS feed", "id", "coalesce(answers, 0) AS answers"
+    )
+    if sessions is not None:
+        logged = logged.union(sessions.selectExpr("feed", "id", "0L"))
+    recounted = arrivals.withColumnRenamed("answers", "seen").join(logged, ARRIVAL_KEY, "left")
+    return recounted.selectExpr("* EXCEPT (seen)", "answers - seen AS gained")
+
+
+def outgrown_parts(recounted: DataFrame) -> DataFrame:
+    """Each batch's share of a window that has ``gained`` responses.
+
+    One that has lost a row or a response is left out, as loading it again would lose hits.
+    """
+    figures = {"gained": "sum(gained)", "has_lost": "any(gained IS NULL OR gained < 0)"}
+    parts = tally(recounted, [*PART, "window_end"], figures)
+    return parts.where("gained > 0 AND NOT has_lost").drop("has_lost")
+
+
 def gap_outcomes(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     """Each job's ``unloaded_windows`` with the ``outcome`` that a backfill has for them.
 

@@ -8,13 +8,14 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pingrid.execution import together
+from pingrid.execution import staging_scope, together
 from pingrid.frames import collect_spans
 from pingrid.functions.time import Span, extent, merge_spans
 from pingrid.operators.classification import DISPOSITIONS
 from pingrid.operators.repair import LOADED, gap_outcomes
 from pingrid.operators.reports import OVERALL
 from pingrid.operators.windows import FAILED, RUNNING, SUCCESS, first_start
+from pingrid.plans.batch_repair import BatchRepair
 from pingrid.plans.dataflow import Dataflow
 from pingrid.plans.stages import Stages
 from pingrid.settings import Settings
@@ -32,6 +33,7 @@ WINDOW_STAGE = "window selection"
 LOGS_STAGE = "API logs processing"
 SUBMISSIONS_STAGE = "submissions geo-enrichment"
 CORRECTION_STAGE = "hit correction"
+BATCH_CORRECTION_STAGE = "streamed hit correction"
 REPORTS_STAGE = "monthly report refresh"
 LEDGER_STAGE = "ledger update"
 RETENTION_STAGE = "report retention"
@@ -189,10 +191,11 @@ class Jobs:
         return run.summary
 
     def repair(self, span: Span | None = None) -> RunSummary:
-        """Correct the loaded ranges, or those in a span, for the responses that came since.
+        """Correct what was loaded or streamed, in a span or ever, for responses that came since.
 
         Other ranges are left alone, as are the reports of the months that do not change. The new
         marks are stored last, so a repair that breaks off is done again and a finished one is not.
+        A stream that writes hits must be stopped meanwhile.
         """
 
         def reload() -> Mapping:
@@ -200,7 +203,7 @@ class Jobs:
                 stages.load_logs([part], mark=False)
             return {"late_responses": sum(gains.values()), "ranges": list(map(str, ranges))}
 
-        with self._running("repair") as run:
+        with self._running("repair") as run, staging_scope():
             run.cover(span)
             stages = self.stages()
             marks = stages.outgrown_marks(span)
@@ -209,6 +212,10 @@ class Jobs:
                 run.do(CORRECTION_STAGE, reload)
                 run.do(REPORTS_STAGE, stages.refresh_changed_reports, ranges)
                 run.do(LEDGER_STAGE, self.warehouse.response_marks.add, marks)
+            if batches := BatchRepair.find(stages, span):
+                run.do(BATCH_CORRECTION_STAGE, batches.reload)
+                run.do(REPORTS_STAGE, stages.refresh_changed_reports, batches.ranges)
+                run.do(LEDGER_STAGE, batches.mark_done)
         return run.summary
 
     def gaps(self) -> DataFrame:

@@ -83,6 +83,8 @@ class Stages:
             **COMPLETENESS_COUNTS,
             last_ids=f"CAST(array({last_ids}) AS array<bigint>)",
         )
+        # The batches that a stream has stored here are replaced too, and must not be repaired.
+        self.warehouse.arrivals.clear(span)
         outputs = self.outputs_of(staged)
         writes = (partial(table.replace, rows, span) for table, rows in outputs.items())
         marks = repair.response_marks(staged, self.warehouse.calendar, span)
@@ -97,15 +99,15 @@ class Stages:
         """Compute enriched activity once, filed by the outputs that it goes to, and the figures."""
         return stage(enriched.selectExpr("*", _OUTCOME), "outcome", **figures)
 
-    def outputs_of(self, staged: DataFrame) -> dict[Table, DataFrame]:
-        """Each table's share of staged activity."""
+    def outputs_of(self, staged: DataFrame, *also: str) -> dict[Table, DataFrame]:
+        """Each table's share of staged activity, in its own columns and ``also`` some others."""
         warehouse = self.warehouse
         dropped = staged.where("outcome = 'dropped'")
         unresolved = staged.where("outcome = 'unresolved'")
         return {
-            warehouse.hits: enrichment.hits_of(staged.where("outcome != 'dropped'")),
-            warehouse.rejects: enrichment.rejects_of(dropped, warehouse.calendar),
-            warehouse.unresolved_hits: enrichment.unresolved_of(unresolved),
+            warehouse.hits: enrichment.hits_of(staged.where("outcome != 'dropped'"), also=also),
+            warehouse.rejects: enrichment.rejects_of(dropped, warehouse.calendar, also=also),
+            warehouse.unresolved_hits: enrichment.unresolved_of(unresolved, also=also),
         }
 
     @staticmethod

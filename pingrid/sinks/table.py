@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pingrid.files import Folder
-from pingrid.frames import conform
+from pingrid.frames import conform, literal_rows
 from pingrid.functions.text import literal
 from pingrid.functions.time import MICROSECOND, Calendar, Span
 from pingrid.schemas import Schema
@@ -92,6 +92,14 @@ class Table:
             rows = rows.where(span.holds(self._time))
         return rows.select(*self.layout.schema, *[BATCH] * with_batch)
 
+    def read_windows(self, span: Span | None = None) -> DataFrame:
+        """All rows, with their batch, of the windows that the span reaches into."""
+        return self._files.read(self._windows(span)).drop(WINDOW)
+
+    def has_windows(self, span: Span | None = None) -> bool:
+        """Whether anything is stored in the windows that the span reaches into. Opens no file."""
+        return bool(self._windows(span))
+
     def recover(self) -> None:
         """Complete a change whose job was killed in its commit. Every write begins with this.
 
@@ -129,6 +137,23 @@ class Table:
         self._files.overwrite(self._gathered(new), windows)
         self._name_view()
 
+    def replace_batches(self, rows: DataFrame, parts: DataFrame, span: Span) -> None:
+        """Within a span, make these the rows of some ``parts``, and keep all others.
+
+        A part is what one ``batch`` brought to the window from ``window_start``. The rows name
+        their batch, which can therefore still be sent again.
+        """
+        self.recover()
+        named = parts.selectExpr(BATCH, f"{self.calendar.day('window_start')} AS {WINDOW}")
+        others = self._filed(self.read(span, with_batch=True)).join(named, [BATCH, WINDOW], "anti")
+        self.replace(others.unionByName(self._filed(rows)), span)
+
+    def clear(self, span: Span | None = None) -> None:
+        """Replace the rows of the span, or all, by none."""
+        self.recover()
+        if self.has_windows(span):
+            self.replace(literal_rows(self.spark, [], self.layout.schema), span)
+
     def replace_windows(self, rows: DataFrame) -> None:
         """Make these the rows of whichever windows they lie in."""
         self.recover()

@@ -1,6 +1,7 @@
 """Enriching requests, searches and submissions as they arrive, and reporting them.
 
-The map is prepared when a stream starts. Responses and surveys are read anew for each batch.
+The map is prepared when a stream starts. Responses and surveys are read anew for each batch, and
+``Jobs.repair`` corrects a batch for the responses that come after it.
 """
 
 from datetime import date
@@ -14,6 +15,7 @@ from pingrid.execution import spread, stage, together
 from pingrid.operators import activity, enrichment
 from pingrid.operators.classification import IS_KEPT, classify_sessions
 from pingrid.operators.extraction import text_points
+from pingrid.operators.repair import arrivals_of
 from pingrid.plans import Dataflow, Stages
 from pingrid.sinks import Batch, Table, Warehouse
 from pingrid.sinks.merges import insert_missing
@@ -34,7 +36,7 @@ def _classify(batch: DataFrame, flow: Dataflow) -> DataFrame:
 
 
 def _store_activity(stages: Stages, classified: DataFrame, name: Batch) -> list[date]:
-    """Append hits, rejects and unresolved rows. Returns the months of the hits."""
+    """Append hits, rejects, unresolved rows and arrivals. Returns the months of the hits."""
     month = stages.warehouse.calendar.month("created_at")
     staged, seen = stages.stage_activity(
         enrichment.enrich_activity(classified, stages.flow.atlas),
@@ -42,7 +44,7 @@ def _store_activity(stages: Stages, classified: DataFrame, name: Batch) -> list[
         months=f"collect_set(IF({IS_KEPT}, {month}, NULL))",
     )
     if span := span_of(seen):
-        outputs = stages.outputs_of(staged)
+        outputs = stages.outputs_of(staged) | {stages.warehouse.arrivals: arrivals_of(staged)}
         writes = (partial(table.append, rows, name, span) for table, rows in outputs.items())
         together(stages.warehouse.spark, *writes)
     return seen["months"]
