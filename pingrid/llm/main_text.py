@@ -3,13 +3,15 @@
 An element's density is its characters per tag, scaled down the more of both belong to links. The
 article is the element whose children's densities have the greatest sum. The lowest density on the
 path from there to the body is the threshold that any further part of the article must reach. What
-the markup itself calls a menu, advert or the like counts as links and is never extracted.
+the markup itself calls a menu, advert or the like counts as links and is never extracted, and so
+does what has the shape of a menu or of a thread of reader comments.
 """
 
 import math
 import re
+from collections import defaultdict
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import dropwhile, groupby
 from operator import attrgetter
 
 import pyarrow as pa
@@ -41,6 +43,12 @@ _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # box of its own, one link is enough.
 _MENU_LINKS, _MENU_SHARE = 3, 0.8
 
+# A byline is at most so long, and holds a link, a ``time``, a date or words like "Ann wrote".
+_BYLINE_CHARS = 80
+_SIGNATURE = re.compile(
+    r"\d[-/.]\d\d?[-/.]\d|\d:\d\d|\b\d\d?,? (?:\w+\.? )?\d{4}\b|\b(?:ago|says|wrote)\W*$"
+)
+
 # An unrelated part joins the article if its density sum is this share of the article's.
 _RIVAL_SHARE = 0.5
 
@@ -133,6 +141,53 @@ def _counted(page: Page) -> list[_Node]:
     return nodes
 
 
+def _signed(page: Page, nodes: list[_Node]) -> set[_Node]:
+    """The nodes whose first block is a byline."""
+    opens_with_byline = {}
+    for _, block in groupby((run for run in page.runs if run.text.strip()), attrgetter("block")):
+        holders, texts = zip(*((nodes[run.element], run.text) for run in block))
+        node, line = holders[0], " ".join(" ".join(texts).split())
+        is_heading = any(n and n.tag in ("h1", "h2", "h3") for n in (node, node.parent))
+        is_byline = len(line) <= _BYLINE_CHARS and not is_heading
+        is_byline = is_byline and bool(
+            _SIGNATURE.search(line) or any(n.in_link or n.tag == "time" for n in holders)
+        )
+        while node and node not in opens_with_byline:
+            opens_with_byline[node], node = is_byline, node.parent
+    return {node for node, is_signed in opens_with_byline.items() if is_signed}
+
+
+def _comment_threads(page: Page, nodes: list[_Node]) -> set[_Node]:
+    """Alike boxes that each open with a byline, and a parent that adds no more than a caption.
+
+    They must follow the box of the first paragraph below the title. Within it, such entries are
+    the article's own, as in a diary or an interview.
+    """
+    shown = (node for node in nodes if node.chars and not node.is_furniture)
+    below_title = dropwhile(lambda node: node.tag != "h1", shown)
+    lead = next((node for node in below_title if node.tag == "p"), None)
+    if not lead:
+        return set()
+    own, alike = {lead.article or lead.parent} - {nodes[0]}, defaultdict(list)
+    for node in nodes:
+        if node.parent in own:
+            own.add(node)
+    for node in below_title:
+        if node.tags and node not in own and node.tag in ("article", "div", "li", "section"):
+            alike[node.parent, node.tag, node.style].append(node)
+    # The lead may itself lie in the first of a series of entries.
+    while lead := lead.parent:
+        if not lead.has_title:
+            alike.pop((lead.parent, lead.tag, lead.style), None)
+    series = [boxes for boxes in alike.values() if len(boxes) > 1]
+    signed, comments = _signed(page, nodes) if series else set(), set()
+    for boxes in filter(signed.issuperset, series):
+        thread = boxes[0].parent
+        rest = thread.chars - sum(box.chars for box in boxes)
+        comments.update([thread] if rest <= _BYLINE_CHARS and not thread.has_title else boxes)
+    return comments
+
+
 def _weighed(page: Page) -> list[_Node]:
     """The nodes with their densities, once it is settled which are furniture."""
     body, *others = nodes = _counted(page)
@@ -145,6 +200,9 @@ def _weighed(page: Page) -> list[_Node]:
         is_menu = node.link_tags >= links and node.link_chars >= _MENU_SHARE * node.chars
         is_menu = is_menu and not (node.paragraphs or node.has_title)
         node.is_furniture = node.parent.is_furniture or is_menu or (node.is_furniture and not wraps)
+    comments = _comment_threads(page, nodes)
+    for node in others:
+        node.is_furniture |= node.parent.is_furniture or node in comments
     for node in nodes:
         node.link_chars = node.own_chars * (node.in_link or node.is_furniture)
     for node in reversed(others):

@@ -61,6 +61,35 @@ def test_the_article_is_found_in_every_layout(layout):
         assert main_text(page).split("\n\n") == [title, *blocks, short, "xy"]
 
 
+BYLINES = ['<a href="/u">{}</a>', "{} wrote:", "<b>{}</b> 3 May 2026", "{} <time>noon</time>"]
+
+
+@pytest.mark.parametrize("byline", BYLINES)
+@pytest.mark.parametrize("thread, box", [("div", "div"), ("ol", "li"), ("section", "article")])
+def test_comments_that_no_name_gives_away_never_outweigh_a_short_article(byline, thread, box):
+    for seed in range(30):
+        draw = random.Random(seed)
+        blocks = [prose(draw, draw.randint(15, 60)) for _ in range(draw.randint(1, 3))]
+        comments = "".join(
+            f"<{box}><div>{byline.format(*words(draw, 1))}</div>"
+            f"{paragraphs(prose(draw, 70) for _ in range(draw.randint(1, 4)))}</{box}>"
+            for _ in range(draw.randint(2, 9))
+        )
+        page = f"""{menu(draw)}<div><div><h1>Title</h1>{paragraphs(blocks)}</div>
+            <{thread}><h3>What you think</h3>{comments}</{thread}></div>"""
+        assert main_text(page).split("\n\n") == ["Title", *blocks]
+
+
+@pytest.mark.parametrize("has_lead", [True, False])
+def test_the_dated_entries_of_an_article_are_no_comments(has_lead):
+    draw = random.Random(2)
+    lead = [prose(draw, 60)] * has_lead
+    entries = [[f"{day} May 2026", prose(draw, 60), prose(draw, 60)] for day in range(1, 5)]
+    boxes = "".join(f"<div>{paragraphs(entry)}</div>" for entry in entries)
+    page = f"{menu(draw)}<div><h1>Diary</h1>{paragraphs(lead)}{boxes}</div>"
+    assert main_text(page).split("\n\n") == sum(entries, ["Diary", *lead])
+
+
 def test_density_follows_its_formula_and_falls_with_links():
     base = math.log(400 / 360 * 40 + 0.2 * 400 + math.e)
     expected = 400 / 5 * math.log(400 / 40 * 5 / 2) / math.log(base)
