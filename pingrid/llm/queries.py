@@ -16,7 +16,7 @@ from pingrid.llm.main_text import extract_main_text
 from pingrid.llm.neighbours import nearest_neighbours
 from pingrid.llm.revisits import resolve_revisits
 from pingrid.llm.url_rules import ALLOW, BLOCK, ListedRule
-from pingrid.llm.warc import parse_records
+from pingrid.llm.warc import parse_records, read_records
 from pingrid.operators.skew import salted_join
 
 URL_LIST = (
@@ -149,9 +149,9 @@ def packing_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing.pack_pieces(pieces.drop("ids"))
 
 
-def revisit_digests(records: DataFrame) -> DataFrame:
-    """Each revisit among WARC records, with its outcome, merged headers and payload digest."""
-    return resolve_revisits(parse_records(records)).selectExpr(
+def revisit_digests(spark: SparkSession, archive: str) -> DataFrame:
+    """Each revisit in a folder of WARC files: its outcome, merged headers and payload digest."""
+    return resolve_revisits(parse_records(read_records(spark, archive))).selectExpr(
         "* EXCEPT (headers, payload)",
         r"array_join(transform(headers, h -> h.name || ': ' || h.value), '\n') AS headers",
         "bigint(octet_length(payload)) AS payload_bytes",

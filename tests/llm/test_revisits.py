@@ -146,7 +146,7 @@ def test_the_digests_of_archived_files_name_the_latest_earlier_response(spark, t
         _, latest = max(earlier, default=(0, None))
         return latest, latest and hashlib.sha256(latest.encode()).hexdigest()
 
-    digests = revisit_digests(read_records(spark, str(tmp_path)))
+    digests = revisit_digests(spark, str(tmp_path))
     found = digests["record_id", "original_record_id", "payload_sha256"]
     assert_same_rows(found, [(id, *answer(*at)) for id, *at in captures])
 
