@@ -15,15 +15,15 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
+from zlib import crc32
 
-import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingrid.execution import stage, staging_scope
 from pingrid.frames import tally
-from pingrid.llm.batches import text_function, with_fields
+from pingrid.llm.batches import with_fields
 from pingrid.operators.skew import salted_join
 
 ALLOW, BLOCK = "allow", "block"
@@ -32,6 +32,7 @@ ALLOW, BLOCK = "allow", "block"
 _PARTS = r"://([^/?#]*+)([^?#]*+)([^#]*+)"
 _TOKEN = r"[\p{L}\p{N}]++"
 
+_POSTING = "struct<number: int, tokens: array<string>>"
 _COUNTS = {"hits": "count_if(blocked)", "urls": "count(*)"}
 
 # This is the same for two tokens if just the same blocked URLs have them.
@@ -114,12 +115,29 @@ class RuleIndex:
         for number, tokens in enumerate(token_sets):
             self._postings[min(tokens, key=uses.get)].append((number, tokens))
 
-    def matches(self, spaced_tokens: str) -> list[int]:
-        """The numbers of the sets that lie wholly within the space-separated tokens."""
-        held = set(spaced_tokens.split(" "))
+    def matches(self, held: frozenset[str]) -> list[int]:
+        """The numbers of the sets that lie wholly within some tokens."""
         listed = (posting for token in held for posting in self._postings.get(token, ()))
         return [number for number, tokens in listed if tokens <= held]
 
+    def first_match(self, held: Column) -> Column:
+        """The sorted tokens of the first set that lies wholly within an array of tokens, or null.
+
+        Spark searches a map from end to end, so the postings go into the plan as an array in which
+        a token's checksum gives its place.
+        """
+        slots = [[] for _ in range(2 * len(self._postings) + 1)]
+        for token, postings in self._postings.items():
+            entries = ({"number": number, "tokens": sorted(tokens)} for number, tokens in postings)
+            slots[crc32(token.encode()) % len(slots)].extend(entries)
+        table = F.from_json(F.lit(json.dumps(slots)), f"array<array<{_POSTING}>>")
+        listed = F.transform(held, lambda token: table[(F.crc32(token) % len(slots)).cast("int")])
+        fitting = F.filter(
+            F.flatten(listed),
+            lambda entry: F.forall(entry["tokens"], lambda token: F.array_contains(held, token)),
+        )
+        return F.array_min(fitting)["tokens"]
+
 
 def _sure_itemsets(baskets: DataFrame, blocked_urls: int, mining: Mining) -> DataFrame:
     """``items``, ``hits`` and ``urls`` of the frequent combinations that are mostly blocked.
@@ -168,7 +186,7 @@ def _combine(
 def _without_redundant(rules: Sequence[MinedRule]) -> list[MinedRule]:
     """The rules that hold no shorter rule, which would block the same URLs; the surest first."""
     index = RuleIndex([rule.tokens for rule in rules])
-    shortest = (rule for rule in rules if len(index.matches(str(rule))) == 1)
+    shortest = (rule for rule in rules if len(index.matches(rule.tokens)) == 1)
     return sorted(shortest, key=lambda rule: (-rule.confidence, -rule.support, str(rule)))
 
 
@@ -231,13 +249,9 @@ def judge_urls(
     A URL that is null or has no ``://`` has an empty host and path and is allowed. Whole URLs are
     judged, each by itself and without a shuffle, so repeated rows stay and no rows give no rows.
     """
-    index, names = RuleIndex([rule.tokens for rule in mined]), list(map(str, mined))
-
-    def first_fitting(spaced: pa.Array) -> pa.Array:
-        fits = map(index.matches, spaced.to_pylist())
-        return pa.array([names[min(fit)] if fit else None for fit in fits], pa.string())
-
-    match = text_function(first_fitting, "string")
-    matched = pages.withColumn("mined_rule", match(F.array_join(url_tokens(F.col(url)), " ")))
+    index = RuleIndex([rule.tokens for rule in mined])
+    # As the argument of a lambda, the tokens are found once and not again for every posting.
+    fitting = F.transform(F.array(url_tokens(F.col(url))), index.first_match)[0]
+    matched = pages.withColumn("mined_rule", F.array_join(fitting, " "))
     learned = F.when(F.col("mined_rule").isNull(), ALLOW).otherwise(BLOCK)
     return apply_list(matched, listed, url).withColumn("verdict", F.coalesce("verdict", learned))

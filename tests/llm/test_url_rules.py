@@ -157,6 +157,26 @@ def test_of_equally_long_listed_rules_the_first_wins(spark):
         assert url_rules.apply_list(pages, rules).first().verdict == rules[0].verdict
 
 
+def test_thousands_of_rules_are_matched_in_the_jvm_as_by_trying_each(spark, capsys):
+    draw, vocabulary = random.Random(5), [f"{stem}{n}" for stem in "wé語" for n in range(100)]
+    token_sets = (draw.sample(vocabulary, draw.randint(2, 3)) for _ in range(3000))
+    mined = [MinedRule(frozenset(f"path:{word}" for word in some), 9, 1.0) for some in token_sets]
+    paths = [draw.sample(vocabulary, draw.randint(0, 15)) for _ in range(400)]
+    expected = [(None, None)]
+    for path in paths:
+        held = {f"path:{word}" for word in path}
+        first = next((str(rule) for rule in mined if rule.tokens <= held), None)
+        expected.append((f"https://example.org/{'/'.join(path)}", first))
+    assert 100 < sum(first is None for _, first in expected) < 300
+
+    pages = frame(spark, pa.schema({"url": pa.string()}), [row[:1] for row in expected])
+    judged = url_rules.judge_urls(pages.repartition(2), mined).select("url", "mined_rule")
+    assert_same_rows(judged, expected)
+    judged.explain()
+    plan = capsys.readouterr().out
+    assert "EvalPython" not in plan and "from_json" not in plan
+
+
 def test_empty_tables(spark):
     assert url_rules.mine_rules(frame(spark, LABELLED, [])) == []
     assert url_rules.judge_urls(frame(spark, PAGES, []), []).collect() == []
