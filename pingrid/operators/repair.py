@@ -35,10 +35,9 @@ def response_marks(classified: DataFrame, calendar: Calendar, span: Span | None)
 
 
 def _with_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each request's id and time with its number of ``answers``, or null for none."""
+    """Each request with its number of ``answers``, or null for none."""
     answers = tally(responses, ["requestid"], {"answers": "count(*)"})
-    asked = requests.select("requestid", "id", "created_at")
-    return salted_join(asked, answers, ["requestid"], unique_right=True)
+    return salted_join(requests, answers, ["requestid"], unique_right=True)
 
 
 def outgrown_marks(marks: DataFrame, requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -46,7 +45,7 @@ def outgrown_marks(marks: DataFrame, requests: DataFrame, responses: DataFrame)
 
     A range that has lost requests is left out, as loading it again would lose their hits.
     """
-    answered = _with_answers(requests, responses)
+    answered = _with_answers(requests.select("requestid", "created_at"), responses)
     now = tally(
         join_windows(answered, marks.selectExpr(*RANGE, "'' AS job_name")),
         RANGE,
@@ -75,7 +74,7 @@ def recount_arrivals(
 
     Both are null for a row that is no longer in its log.
     """
-    logged = _with_answers(requests, responses).selectExpr(
+    logged = _with_answers(requests.select("requestid", "id"), responses).selectExpr(
         "'request' AS feed", "id", "coalesce(answers, 0) AS answers"
     )
     if sessions is not None:
