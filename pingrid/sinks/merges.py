@@ -58,7 +58,7 @@ class KeyedTable:
         self._columns = {**keys, **values, **dict.fromkeys(times, "timestamp")}
         self._bucket = f"int(pmod(xxhash64({', '.join(keys)}), {buckets:d}))"
         stored = self._columns | {"bucket": "int"}
-        self._files = Partitions(spark, path, stored, ["bucket"], self._bucket)
+        self._files = Partitions(spark, path, stored, ["bucket"], self._bucket, one_writer=True)
 
     @staging_scope()
     def merge(self, rows: DataFrame, time: str) -> None:

@@ -2,14 +2,16 @@
 
 Tasks write into a hidden folder, and their files are moved into place only once all have succeeded.
 So any tool can read such a folder as it stands, and a write that fails leaves it as it was. One
-that is killed while its files are being moved is completed by the next writer.
+that is killed while its files are being moved is completed by the next writer, and until then this
+module reads it as if it were complete.
 """
 
 import secrets
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cached_property, reduce
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -58,6 +60,10 @@ def timed_name() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{secrets.token_hex(4)}"
 
 
+def _partition_of(subfolder: str) -> str:
+    return subfolder.partition("/")[0].partition("=")[2]
+
+
 @dataclass(frozen=True, eq=False)
 class Partitions:
     """A folder with one level of subfolders for each column ``by``, which ``schema`` includes.
@@ -65,6 +71,9 @@ class Partitions:
     A partition is named by the value of the first of them, as text. ``rule`` says in words how rows
     get that value. A folder that was written by another rule, with other columns or by another
     program is refused, since overwriting part of it would lose rows.
+
+    With ``one_writer``, which must call ``recover`` before every change, an overwrite counts as
+    soon as all its files are written, whether or not its job lives to move them into place.
     """
 
     spark: SparkSession
@@ -73,10 +82,11 @@ class Partitions:
     by: Sequence[str]
     rule: str
     format: str = "parquet"
+    one_writer: bool = False
 
     def names(self) -> list[str]:
         """The partitions that exist, in order."""
-        return [name.partition("=")[2] for name in self._folder.names(f"{self.by[0]}=*")]
+        return sorted(set(map(_partition_of, self._subfolders())))
 
     def names_in(self, rows: DataFrame) -> list[str]:
         """The partitions that some rows belong to."""
@@ -89,12 +99,13 @@ class Partitions:
     def read(self, names: Collection[str] | None = None) -> DataFrame:
         """The rows of all partitions, or of some; the files of the others are not even listed."""
         self._check_description()
-        chosen = [name for name in self.names() if names is None or name in names]
+        chosen = defaultdict(list)
+        for subfolder, base in self._subfolders().items():
+            if names is None or _partition_of(subfolder) in names:
+                chosen[base].append(f"{base}/{subfolder}")
         if not chosen:
             return literal_rows(self.spark, [], self.schema)
-        reader = self.spark.read.options(basePath=self.path, **file_options(self.format))
-        folders = [f"{self.path}/{self.by[0]}={name}" for name in chosen]
-        return reader.schema(ddl(self.schema)).load(folders, self.format).select(*self.schema)
+        return reduce(DataFrame.union, (self._scan(*place) for place in chosen.items()))
 
     def append(self, rows: DataFrame) -> None:
         """Add files to the rows' partitions. Only one job at a time may do so."""
@@ -121,17 +132,15 @@ class Partitions:
         """Complete an overwrite whose job was killed while Spark was swapping its subfolders in.
 
         Spark drops a subfolder before it moves the new one, so the hidden folder may hold the only
-        copy of some rows. What the new subfolders replace here is kept out of sight. This suits
-        only a folder with one writer, which must call it before every change.
+        copy of some rows. What the new subfolders replace here is kept out of sight. Without
+        ``one_writer`` nothing is done, as the hidden folder may belong to a job that is running.
         """
-        levels = "/".join(["*=*"] * len(self.by))
-        for mark in self._folder.names(_FULLY_STAGED):
-            shelf, present = timed_name(), set(self._folder.names(levels))
-            for staged in self._folder.names(f"{mark.partition('/')[0]}/{levels}"):
-                subfolder = staged.partition("/")[2]
+        if waiting := self._waiting():
+            shelf, present = timed_name(), set(self._folder.names(self._levels))
+            for subfolder, hidden in waiting.items():
                 if subfolder in present:
                     self._folder.move(subfolder, f"{_SET_ASIDE}/{shelf}/{subfolder}")
-                self._folder.move(staged, subfolder)
+                self._folder.move(f"{hidden}/{subfolder}", subfolder)
 
     def compact(self, names: Collection[str] | None = None) -> None:
         """Rewrite partitions as few, large files with the same rows."""
@@ -147,6 +156,29 @@ class Partitions:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
+    @property
+    def _levels(self) -> str:
+        return "/".join(f"{column}=*" for column in self.by)
+
+    def _waiting(self) -> dict[str, str]:
+        """Each subfolder that a fully written overwrite has yet to move, and where it hides."""
+        marks = self._folder.names(_FULLY_STAGED) if self.one_writer else []
+        return {
+            staged.removeprefix(f"{hidden}/"): hidden
+            for hidden in (mark.partition("/")[0] for mark in marks)
+            for staged in self._folder.names(f"{hidden}/{self._levels}")
+        }
+
+    def _subfolders(self) -> dict[str, str]:
+        """The subfolders of the current rows, each with the path that it lies under."""
+        waiting = {name: f"{self.path}/{hidden}" for name, hidden in self._waiting().items()}
+        placed = self._folder.names(self._levels if waiting else f"{self.by[0]}=*")
+        return dict.fromkeys(placed, self.path) | waiting
+
+    def _scan(self, base: str, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.options(basePath=base, **file_options(self.format))
+        return reader.schema(ddl(self.schema)).load(folders, self.format).select(*self.schema)
+
     @property
     def _name(self) -> Column:
         return F.coalesce(F.col(self.by[0]).cast("string"), F.lit(_NULL))

@@ -39,7 +39,9 @@ class Reports:
         self.spark, self.path = spark, f"{root}/reports"
         self._calendar, self._format = calendar, format
         rule = f"months at {calendar.zone}"
-        self.editions = Partitions(spark, f"{root}/report_editions", _EDITIONS, ["month"], rule)
+        self.editions = Partitions(
+            spark, f"{root}/report_editions", _EDITIONS, ["month"], rule, one_writer=True
+        )
 
     def publish(self, report: DataFrame, months: Collection[date] | None = None) -> Published:
         """Replace the given months, or all. A month without rows becomes empty."""
@@ -98,4 +100,5 @@ class Reports:
             {"edition": edition, "format": self._format, "month": month}
             for month, edition in editions.items()
         )
+        self.editions.recover()
         self.editions.overwrite(literal_rows(self.spark, rows, _EDITIONS))

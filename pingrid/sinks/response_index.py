@@ -23,8 +23,9 @@ class ResponseIndex:
     """The ``entries`` of a response log's files, and which ``files`` have been indexed."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        by, rule = list(_ADDED), "day of indexing"
         self.entries, self.files = (
-            Partitions(spark, f"{path}/{name}", columns | _ADDED, list(_ADDED), "day of indexing")
+            Partitions(spark, f"{path}/{name}", columns | _ADDED, by, rule, one_writer=True)
             for name, columns in (("entries", PLACES), ("files", {"stamp": "string"}))
         )
 

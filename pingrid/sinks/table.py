@@ -79,7 +79,9 @@ class Table:
         by = [WINDOW, *layout.folders, *[BATCH] * (layout.format == "csv")]
         columns = {**layout.schema, BATCH: "string", WINDOW: "date"}
         rule = f"{calendar.window_days} days from {calendar.anchor}, dated at {calendar.zone}"
-        self._files = Partitions(spark, self.path, columns, by, rule, layout.format)
+        self._files = Partitions(
+            spark, self.path, columns, by, rule, layout.format, one_writer=True
+        )
         self._name_view()
 
     def read(self, span: Span | None = None, *, with_batch: bool = False) -> DataFrame:
@@ -103,7 +105,8 @@ class Table:
     def recover(self) -> None:
         """Complete a change whose job was killed in its commit. Every write begins with this.
 
-        A job that reads the table in order to change it calls this first; other readers never do.
+        A job that reads the table in order to change it calls this first. Other readers see the
+        whole change without it, and so need no right to write.
         """
         self._files.recover()
 
@@ -194,8 +197,9 @@ class Table:
         if not self.view:
             return
         schema, stored, source = self.layout.schema, [], "range(0)"
-        if self._files.names():
-            source = f"parquet.`{Folder(self.spark, self.path).address}`"
+        folder = Folder(self.spark, self.path)
+        if folder.names(f"{WINDOW}=*"):
+            source = f"parquet.`{folder.address}`"
             if schema.keys() - set(stored := self.spark.sql(f"SELECT * FROM {source}").columns):
                 source += " WITH ('mergeSchema' = 'true')"
                 stored = self.spark.sql(f"SELECT * FROM {source}").columns

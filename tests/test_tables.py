@@ -117,7 +117,11 @@ def test_the_next_writer_completes_an_overwrite_that_was_killed_in_its_commit(
     table.append(events(spark, "a/b", [0, 3, 6, 9]))
     intended.append(events(spark, "a/b", [0, 0, 3, 3, 6, 6]))
     killed_in_commit(table.path, intended.path, swapped=1)
-    assert_same_rows(table.read(), events(spark, "a/b", [0, 0, 6, 9]))
+    files, half_swapped = stored_files(table.path), spark.read.parquet(table.path).select(*EVENTS)
+    assert_same_rows(half_swapped, events(spark, "a/b", [0, 0, 6, 9]))
+    assert_same_rows(table.read(), events(spark, "a/b", [0, 0, 3, 3, 6, 6, 9]))
+    assert_same_rows(table.read(Span(day(3), day(4))), events(spark, "a/b", [3, 3]))
+    assert stored_files(table.path) == files, "a reader moves nothing"
 
     merges.insert_missing(table, events(spark, "a/b", [3, 12]))
     assert_same_rows(table.read(), events(spark, "a/b", [0, 0, 3, 3, 6, 6, 9, 12]))
@@ -315,3 +319,21 @@ def test_months_are_published_emptied_and_withdrawn_one_by_one(spark, tmp_path,
     assert_same_rows(before, rows)
     expired = [Path(folder).name for folder in reports.superseded_folders()]
     assert expired == ["month=2026-08-01", "month=2026-09-01"]
+
+
+def test_a_publication_that_was_killed_in_its_commit_shows_in_all_its_months(spark, tmp_path):
+    def report(hits):
+        months = (date(2026, month, 1) for month in (8, 9, 10))
+        return [(month, "overall", "state", None, None, "A", hits, 0, 1) for month in months]
+
+    reports = Warehouse(spark, str(tmp_path)).reports
+    reports.publish(frame(spark, schemas.REPORT, report(2)))
+    shutil.copytree(reports.editions.path, intended := tmp_path / "intended")
+    reports.publish(frame(spark, schemas.REPORT, report(1)))
+    killed_in_commit(reports.editions.path, intended, swapped=1)
+    assert_same_rows(reports.read(), report(2))
+    needed = " ".join(reports.read().inputFiles())
+    assert not [folder for folder in reports.superseded_folders() if folder in needed]
+
+    reports.publish(frame(spark, schemas.REPORT, report(3)), [date(2026, 9, 1)])
+    assert_same_rows(reports.read(), [report(2)[0], report(3)[1], report(2)[2]])
