@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingrid.execution import broadcast_within, settle
+from pingrid.execution import BROADCAST_BYTES, settle
 from pingrid.frames import tally, with_evaluated
 from pingrid.functions.geometry import TICKS_PER_DEGREE
 from pingrid.operators.boundaries import explode_edges
+from pingrid.operators.skew import HotKeys, Salting
 
 # In millionths of a degree: the largest polygon of each scale, the width of its columns, and the
 # height of the blocks by which runs are looked up. Small polygons get narrow columns.
@@ -105,25 +106,41 @@ def _runs(crossings: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class AreaRaster:
-    """The ``runs`` of all columns, and the ``scales`` that have any."""
+    """The ``runs`` of all columns, the ``scales`` that have any, and whether all may be broadcast.
+
+    A raster too large for that is joined by block, and a crowded block is split over many tasks.
+    """
 
     runs: DataFrame
     scales: Sequence[int]
+    is_small: bool
 
     @classmethod
-    def build(cls, boundaries: DataFrame) -> "AreaRaster":
+    def build(cls, boundaries: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> "AreaRaster":
         """Scan decoded boundaries once, for any number of point tables."""
         scanned = _runs(_crossings(boundaries))
         runs, seen = settle(scanned, count="count(*)", scales="collect_set(scale)")
-        return cls(broadcast_within(runs.drop("scale"), seen["count"] * _RUN_BYTES), seen["scales"])
+        is_small = seen["count"] * _RUN_BYTES <= broadcast_bytes
+        return cls(runs.drop("scale"), seen["scales"], is_small)
 
-    def with_area(self, points: DataFrame) -> DataFrame:
+    def with_area(self, points: DataFrame, salting: Salting = Salting()) -> DataFrame:
         """Add the ``area_id`` of ``(lat_e6, lng_e6)``, exact beyond 140 m of any border."""
         rows = points.selectExpr("*", "bigint(NULL) AS area_id")
         for scale in sorted(self.scales):
             _, width, height = _SCALES[scale]
             block = _block_key(scale, f"floor(lng_e6 / {width} + 0.5)", f"floor(lat_e6 / {height})")
-            beside = F.expr(f"_block = {block} AND _south <= lat_e6 AND lat_e6 < _north")
-            rows = rows.join(self.runs, beside, "left")
+            if self.is_small:
+                beside = F.expr(f"_block = {block} AND _south <= lat_e6 AND lat_e6 < _north")
+                rows = rows.join(F.broadcast(self.runs), beside, "left")
+            else:
+                key = f"{block} AS _block"
+                crowded = HotKeys.find(points.selectExpr(key), None, ["_block"], salting)
+                rows = self._joined_by_block(rows.selectExpr("*", key), crowded)
             rows = rows.selectExpr(*points.columns, "least(area_id, _area) AS area_id")
         return rows
+
+    def _joined_by_block(self, rows: DataFrame, crowded: HotKeys) -> DataFrame:
+        listed = {"_runs": "collect_list(struct(_south, _north, _area))"}
+        beside = "filter(_runs, run -> run._south <= lat_e6 AND lat_e6 < run._north)"
+        joined = crowded.join(rows, tally(self.runs, ["_block"], listed).hint("merge"))
+        return joined.selectExpr("*", f"array_min({beside}._area) AS _area")
