@@ -4,15 +4,16 @@ An element's density is its characters per tag, scaled down the more of both bel
 article is the element whose children's densities have the greatest sum. The lowest density on the
 path from there to the body is the threshold that any further part of the article must reach. What
 the markup itself calls a menu, advert or the like counts as links and is never extracted, and so
-does what has the shape of a menu or of a thread of reader comments.
+does what has the shape or the caption of a menu or of reader comments.
 """
 
 import math
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from itertools import dropwhile, groupby
+from itertools import dropwhile, groupby, pairwise
 from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,6 +35,17 @@ FURNITURE_WORDS = frozenset(
     "topbar widget".split()
 )
 
+# Whole captions of reader comments and of pointers to other pages, in English, German, French and
+# Spanish. A count may stand before or after them.
+CAPTIONS = frozenset(
+    "comment, comments, reader comments, replies, responses, leave a comment, leave a reply, "
+    "join the discussion, related articles, related posts, related stories, you may also like, "
+    "most read, kommentar, kommentare, leserkommentare, ähnliche artikel, commentaire, "
+    "commentaires, articles similaires, à lire aussi, comentario, comentarios, "
+    "artículos relacionados".split(", ")
+)
+_AROUND_CAPTION = " 0123456789():"
+
 # A name like "has-sidebar" or "tag-social" says what an element comes with, not what it is.
 _DESCRIPTION = re.compile(r"(?<![a-z])(?:has|no|with|tag|category)[-_]\S*")
 _WORD = re.compile(r"(?<![a-z0-9])[a-z]++(?=[0-9]*+(?![a-z]))")
@@ -48,6 +60,9 @@ _BYLINE_CHARS = 80
 _SIGNATURE = re.compile(
     r"\d[-/.]\d\d?[-/.]\d|\d:\d\d|\b\d\d?,? (?:\w+\.? )?\d{4}\b|\b(?:ago|says|wrote)\W*$"
 )
+_BARE_NAME = re.compile(r"@?[\w'.-]++(?: [\w'.-]++){0,2}:?")
+
+_BOXES = ("article", "div", "li", "section")
 
 # An unrelated part joins the article if its density sum is this share of the article's.
 _RIVAL_SHARE = 0.5
@@ -103,7 +118,8 @@ def _is_marked(element: Element, parent: _Node) -> bool:
         if "hidden" in given or _UNSEEN.search(given.get("style", "")):
             return True
         names = " ".join(given.get(name, "") for name in ("class", "id", "role"))
-        words = set(_WORD.findall(_DESCRIPTION.sub("", names)))
+        parts = _WORD.findall(_DESCRIPTION.sub("", names))
+        words = {*parts, *map("".join, pairwise(parts))}
         if tag not in HEADINGS and not parent.in_code:
             marks |= words & FURNITURE_WORDS
         if words & {"article", "entry", "post"}:
@@ -141,27 +157,39 @@ def _counted(page: Page) -> list[_Node]:
     return nodes
 
 
-def _signed(page: Page, nodes: list[_Node]) -> set[_Node]:
-    """The nodes whose first block is a byline."""
-    opens_with_byline = {}
+class _Opening(NamedTuple):
+    """What a first block is: a byline, what may be a bare name, or the caption of furniture."""
+
+    is_byline: bool
+    is_name: bool
+    is_caption: bool
+
+
+def _openings(page: Page, nodes: list[_Node]) -> dict[_Node, _Opening]:
+    """How each node that has text begins."""
+    openings = {}
     for _, block in groupby((run for run in page.runs if run.text.strip()), attrgetter("block")):
         holders, texts = zip(*((nodes[run.element], run.text) for run in block))
         node, line = holders[0], " ".join(" ".join(texts).split())
         is_heading = any(n and n.tag in ("h1", "h2", "h3") for n in (node, node.parent))
-        is_byline = len(line) <= _BYLINE_CHARS and not is_heading
-        is_byline = is_byline and bool(
-            _SIGNATURE.search(line) or any(n.in_link or n.tag == "time" for n in holders)
+        is_label = len(line) <= _BYLINE_CHARS and not is_heading
+        is_stamped = any(n.in_link or n.tag == "time" for n in holders)
+        opening = _Opening(
+            is_label and (is_stamped or bool(_SIGNATURE.search(line))),
+            is_label and node.tag not in HEADINGS and bool(_BARE_NAME.fullmatch(line)),
+            line.strip(_AROUND_CAPTION).lower() in CAPTIONS,
         )
-        while node and node not in opens_with_byline:
-            opens_with_byline[node], node = is_byline, node.parent
-    return {node for node, is_signed in opens_with_byline.items() if is_signed}
+        while node and node not in openings:
+            openings[node], node = opening, node.parent
+    return openings
 
 
 def _comment_threads(page: Page, nodes: list[_Node]) -> set[_Node]:
-    """Alike boxes that each open with a byline, and a parent that adds no more than a caption.
+    """Boxes with a telling caption, and series of alike boxes that each open with a byline.
 
-    They must follow the box of the first paragraph below the title. Within it, such entries are
-    the article's own, as in a diary or an interview.
+    A series takes along a parent that adds no more than a caption, and in such a parent bare names
+    are bylines enough. All must follow the box of the first paragraph below the title. Within it,
+    such entries are the article's own, as in a diary or an interview.
     """
     shown = (node for node in nodes if node.chars and not node.is_furniture)
     below_title = dropwhile(lambda node: node.tag != "h1", shown)
@@ -173,18 +201,21 @@ def _comment_threads(page: Page, nodes: list[_Node]) -> set[_Node]:
         if node.parent in own:
             own.add(node)
     for node in below_title:
-        if node.tags and node not in own and node.tag in ("article", "div", "li", "section"):
+        if node.tags and node not in own and node.tag in _BOXES:
             alike[node.parent, node.tag, node.style].append(node)
     # The lead may itself lie in the first of a series of entries.
     while lead := lead.parent:
         if not lead.has_title:
             alike.pop((lead.parent, lead.tag, lead.style), None)
-    series = [boxes for boxes in alike.values() if len(boxes) > 1]
-    signed, comments = _signed(page, nodes) if series else set(), set()
-    for boxes in filter(signed.issuperset, series):
-        thread = boxes[0].parent
+    openings, comments = _openings(page, nodes) if alike else {}, set()
+    for (thread, tag, _), boxes in alike.items():
+        comments.update(box for box in boxes if openings[box].is_caption)
         rest = thread.chars - sum(box.chars for box in boxes)
-        comments.update([thread] if rest <= _BYLINE_CHARS and not thread.has_title else boxes)
+        is_apart = rest <= _BYLINE_CHARS and not thread.has_title
+        takes_names = is_apart and tag != "section"
+        firsts = (openings[box] for box in boxes)
+        if len(boxes) > 1 and all(f.is_byline or (takes_names and f.is_name) for f in firsts):
+            comments.update([thread] if is_apart else boxes)
     return comments
 
 

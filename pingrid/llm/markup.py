@@ -38,13 +38,17 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_HUMP = re.compile(r"(?<=[a-z0-9])(?=[A-Z][a-z])")
 _ANOTHER_BREAK = re.compile(r"\s*+<br[\s/>]", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
 
 
 @dataclass(slots=True)
 class Element:
-    """An element, and the number of its ``parent`` in page order."""
+    """An element, and the number of its ``parent`` in page order.
+
+    Attributes are in lower case, and a name like ``cookieBanner`` reads ``cookie-banner``.
+    """
 
     tag: str
     parent: int
@@ -98,7 +102,8 @@ class Page:
             self._end(*_ENDS[tag])
         if tag in _VOID or attributes == "/" or attributes.endswith((" /", '"/', "'/")):
             return
-        named = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+        given = _ATTRIBUTE.findall(_HUMP.sub("-", attributes).lower())
+        named = {name: value.strip("\"'") for name, value in given}
         self.elements.append(Element(tag, self._open[-1], named))
         self._depths[tag].append(len(self._open))
         self._open.append(len(self.elements) - 1)

@@ -64,7 +64,7 @@ def test_the_article_is_found_in_every_layout(layout):
 BYLINES = ['<a href="/u">{}</a>', "{} wrote:", "<b>{}</b> 3 May 2026", "{} <time>noon</time>"]
 
 
-@pytest.mark.parametrize("byline", BYLINES)
+@pytest.mark.parametrize("byline", [*BYLINES, "{}", "<b>@{}_77</b>"])
 @pytest.mark.parametrize("thread, box", [("div", "div"), ("ol", "li"), ("section", "article")])
 def test_comments_that_no_name_gives_away_never_outweigh_a_short_article(byline, thread, box):
     for seed in range(30):
@@ -80,6 +80,35 @@ def test_comments_that_no_name_gives_away_never_outweigh_a_short_article(byline,
         assert main_text(page).split("\n\n") == ["Title", *blocks]
 
 
+@pytest.mark.parametrize("caption", ["1 Comment", "Kommentare (1)", "À lire aussi:", "COMENTARIO"])
+def test_a_caption_gives_away_a_single_long_comment(caption):
+    for seed in range(30):
+        draw = random.Random(seed)
+        blocks = [prose(draw, draw.randint(15, 60)) for _ in range(draw.randint(1, 3))]
+        comment = paragraphs(prose(draw, 90) for _ in range(draw.randint(1, 6)))
+        page = f"""{menu(draw)}<div><div><h1>Title</h1>{paragraphs(blocks)}</div>
+            <div><h2>{caption}</h2><div>{comment}</div></div></div>"""
+        assert main_text(page).split("\n\n") == ["Title", *blocks]
+
+
+@pytest.mark.parametrize("heading", ["h2", "h4"])
+def test_sections_under_short_headings_are_no_comments(heading):
+    draw = random.Random(3)
+    lead = prose(draw, 30)
+    parts = [[name, prose(draw, 80), prose(draw, 80)] for name in ("Method", "Comments in code")]
+    boxes = "".join(f"<div><{heading}>{p[0]}</{heading}>{paragraphs(p[1:])}</div>" for p in parts)
+    page = f"{menu(draw)}<div><div><h1>Title</h1><p>{lead}</div><div>{boxes}</div></div>"
+    assert set(main_text(page).split("\n\n")) >= set(sum(parts, []))
+
+
+@pytest.mark.parametrize("name", ["cookieBanner", "SideBar", "side-bar", "Story_adSlot__x1Yz"])
+def test_furniture_is_known_by_compound_names(name):
+    draw = random.Random(4)
+    first, notice, second = (prose(draw, 50) for _ in range(3))
+    page = f'<div class="loadMore"><p>{first}<div class="{name}"><p>{notice}</div><p>{second}</div>'
+    assert main_text(page).split("\n\n") == [first, second]
+
+
 @pytest.mark.parametrize("has_lead", [True, False])
 def test_the_dated_entries_of_an_article_are_no_comments(has_lead):
     draw = random.Random(2)
