@@ -54,7 +54,12 @@ FROM scored JOIN totals USING (lang)
 QUALIFY rank <= 2000
 """
 
-# DuckDB has no CRC-32, so this needs a function ``crc32`` from text to an unsigned number.
+# DuckDB has no CRC-32. This divides a word's bits, each byte's lowest first, by its polynomial.
+_CRC32_OF_WORD = f"""xor({0xFFFFFFFF}, list_reduce(
+    [get_bit(encode(word)::BIT, xor(place, 7)::INT)::BIGINT for place in range(bit_length(word))],
+    lambda rest, digit: xor(rest >> 1, (xor(rest, digit) & 1) * {0xEDB88320}),
+    {0xFFFFFFFF}))"""
+
 IMPORTANCE_SAMPLE = rf"""
 WITH texts AS (
     SELECT doc_id, text, false AS wanted FROM documents
@@ -63,7 +68,7 @@ words AS (
     SELECT doc_id, wanted,
            unnest(regexp_extract_all({_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word
     FROM texts),
-hashed AS (SELECT word, crc32(word) % 10000 AS bucket FROM (SELECT DISTINCT word FROM words)),
+hashed AS (SELECT word, {_CRC32_OF_WORD} % 10000 AS bucket FROM (SELECT DISTINCT word FROM words)),
 features AS (FROM words JOIN hashed USING (word)),
 counts AS (
     SELECT bucket, count_if(NOT wanted)::DOUBLE AS s, count_if(wanted)::DOUBLE AS t

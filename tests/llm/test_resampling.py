@@ -119,7 +119,6 @@ def test_empty_tables_draw_nothing(spark):
 
 def test_the_query_equals_its_sql(spark, sample_dir):
     with duckdb.connect() as database:
-        database.create_function("crc32", lambda word: zlib.crc32(word.encode()), [str], int)
         for table in ("documents", "benchmark"):
             database.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
         stated = database.sql(queries_sql.IMPORTANCE_SAMPLE)
