@@ -21,12 +21,21 @@ def in_span(rows: DataFrame, time: str, span: Span | None) -> DataFrame:
     return rows.where(span.holds(time) if span else f"{time} IS NOT NULL")
 
 
+def _listed(endpoints: DataFrame, feed: str) -> DataFrame:
+    return endpoints.where(f"feed = {literal(feed)}").select("api_type").dropna()
+
+
+def endpoint_names(endpoints: DataFrame, feed: str) -> list[str] | None:
+    """The endpoints of a feed, or None if they are too many to hand to a source."""
+    names = [row.api_type for row in _listed(endpoints, feed).take(_LISTED_ENDPOINTS + 1)]
+    return names if len(names) <= _LISTED_ENDPOINTS else None
+
+
 def _of_feed(rows: DataFrame, endpoints: DataFrame, feed: str) -> DataFrame:
-    listed = endpoints.where(f"feed = {literal(feed)}").select("api_type").dropna()
-    names = [literal(row.api_type) for row in listed.take(_LISTED_ENDPOINTS + 1)]
-    if len(names) > _LISTED_ENDPOINTS:
-        return rows.join(lookup_table(listed, "32 + octet_length(api_type)"), "api_type", "semi")
-    return rows.where(f"api_type IN ({', '.join(names)})" if names else "false")
+    if (names := endpoint_names(endpoints, feed)) is None:
+        listed = lookup_table(_listed(endpoints, feed), "32 + octet_length(api_type)")
+        return rows.join(listed, "api_type", "semi")
+    return rows.where(f"api_type IN ({', '.join(map(literal, names))})" if names else "false")
 
 
 def select_increment(

@@ -32,6 +32,7 @@ class Dataflow:
     """Each method covers one span of event time, or all time. The map is prepared only once.
 
     With a ``response_index``, a span's responses are found without opening the rest of their files.
+    A database that holds both logs finds them itself.
     """
 
     def __init__(
@@ -88,12 +89,14 @@ class Dataflow:
             return select(inputs.around(name, span))
         steps = (span.start + (span.end - span.start) * step / reads for step in range(reads))
         times = select(inputs.in_ranges(name, cut_at(span, steps)))
-        size = source.piece_rows or PIECE_ROWS[name]
-        ranges = bounded_ranges(times, EVENT_TIMES[name], size, self._calendar)
-        starts = ranges.selectExpr("unix_micros(range_start)").collect()
-        pieces = cut_at(span, (from_micros(start) for (start,) in starts))
+        pieces = self._pieces(times, EVENT_TIMES[name], span, source.piece_rows or PIECE_ROWS[name])
         return stage(select(inputs.in_ranges(name, pieces)))[0]
 
+    def _pieces(self, rows: DataFrame, time: str, span: Span, size: int) -> list[Span]:
+        ranges = bounded_ranges(rows, time, size, self._calendar)
+        starts = ranges.selectExpr("unix_micros(range_start)").collect()
+        return cut_at(span, (from_micros(start) for (start,) in starts))
+
     def requests(self, span: Span | None = None) -> DataFrame:
         """The requests to the configured endpoints."""
         select = partial(activity.scan_requests, endpoints=self.inputs["api_types"], span=span)
@@ -104,33 +107,56 @@ class Dataflow:
         select = partial(activity.scan_sessions, endpoints=self.inputs["api_types"], span=span)
         return self._selected("session_activities", span, select)
 
-    def _response_log(self) -> tuple[DataFrame, DataFrame | None]:
-        """The responses as they are now, and their index if they are files and it is kept."""
-        index = self._response_index
-        if index and self.inputs.source("response_logs").is_plain_files:
+    def _fetched_responses(self, requests: DataFrame) -> DataFrame:
+        """What the database pairs with the requests from the times of these, fetched once.
+
+        A read covers a range of equally many requests. An id that recurs in several ranges is asked
+        for in the first alone, so no response comes twice and none has to be told from its repeat.
+        """
+        spark, log = self.inputs.spark, self.inputs.source("response_logs")
+        size = log.piece_rows or PIECE_ROWS["request_logs"]
+        time = "unix_micros(created_at)"
+        first, last = requests.selectExpr(f"min({time})", f"max({time})").first()
+        if first is None:
+            return stage(literal_rows(spark, [], schemas.RESPONSES))[0]
+        span = Span(from_micros(first), from_micros(last + 1))
+        selections = self.inputs.source("request_logs").keys_by_range(
+            "requestid",
+            "created_at",
+            self._pieces(requests, "created_at", span, size),
+            api_type=activity.endpoint_names(self.inputs["api_types"], "request"),
+        )
+        return stage(log.read_keys(spark, schemas.RESPONSES, "requestid", selections))[0]
+
+    def _response_log(self, requests: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The responses, as they are now, that may answer some requests, and any index of them."""
+        index, log = self._response_index, self.inputs.source("response_logs")
+        if index and log.is_plain_files:
             return index.extend(self.inputs), index.entries.read()
+        if log.shares_database(self.inputs.source("request_logs")):
+            return self._fetched_responses(requests), None
         return self.inputs.latest("response_logs"), None
 
     def responses_to(self, requests: DataFrame) -> DataFrame:
         """All responses to some requests, whatever their time, and by chance a few others."""
-        responses, index = self._response_log()
+        responses, index = self._response_log(requests)
         return narrow_to_keys(responses, requests, ["requestid"], "created_at", index)
 
     def classified_increment(self, requests: DataFrame) -> DataFrame:
         """A few of the log's requests, classified with the responses that it has by now."""
-        responses, index = self._response_log()
+        responses, index = self._response_log(requests)
         return classify_requests(requests, responses, incremental=True, index=index)
 
     def classified(self, span: Span | None = None) -> DataFrame:
         """Requests, once per response, and searches, each with its point and disposition."""
-        requests, (responses, index), sessions = together(
-            self.inputs.spark,
-            lambda: self.requests(span),
-            lambda: self._response_log() if span else (self.inputs["response_logs"], None),
-            lambda: classify_sessions(self.sessions(span)),
-        )
-        answered = classify_requests(requests, responses, incremental=bool(span), index=index)
-        return activity.union_activity(answered, sessions)
+
+        def answered() -> DataFrame:
+            if span:
+                return self.classified_increment(self.requests(span))
+            return classify_requests(self.requests(), self.inputs["response_logs"])
+
+        both = together(self.inputs.spark, answered, lambda: classify_sessions(self.sessions(span)))
+        return activity.union_activity(*both)
 
     def enriched_activity(self, span: Span | None = None) -> DataFrame:
         """The classified rows with their final geography: the source of hits and rejects."""

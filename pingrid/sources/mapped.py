@@ -1,8 +1,9 @@
 """One source table, and the mapping from its columns to the roles that they play."""
 
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime, timedelta
 from functools import reduce
 from itertools import pairwise
 
@@ -22,6 +23,12 @@ _SHAPE = "geom"
 # How many reads a database gets at a time, unless its source says otherwise.
 CONNECTIONS = 8
 
+# No two time zones are further apart.
+_ZONES_APART_HOURS = 26
+
+# Text that every database reads alike between single quotes.
+_PLAIN_TEXT = re.compile(r"[\w ./:-]*", re.ASCII)
+
 
 class SourceError(ValueError):
     """A source is described wrongly or does not have the columns that it should."""
@@ -45,7 +52,9 @@ class Source:
     A log that is partitioned by the date of its event time names that ``day_column``, and a load
     then lists and reads only its own days. A log in a database, or any other that is given a number
     of ``connections``, is read in time ranges of about ``piece_rows`` rows, so many at a time.
-    ``zone`` is that of the days, and of a database's clock.
+    ``zone`` is that of the days, and of a database's clock. Where the database picks rows by the
+    times of this log, it is given ``clock_margin_hours`` on either side, by default enough for any
+    wrong zone.
     """
 
     path: str | None = None
@@ -59,6 +68,7 @@ class Source:
     zone: str = "UTC"
     connections: int | None = None
     piece_rows: int | None = None
+    clock_margin_hours: float = _ZONES_APART_HOURS
 
     def __post_init__(self) -> None:
         if sum(map(bool, (self.path, self.table, self.query))) != 1:
@@ -69,6 +79,8 @@ class Source:
             _check(name, _NAME, "column")
         if any(size is not None and size < 1 for size in (self.connections, self.piece_rows)):
             raise SourceError("connections and piece_rows are at least 1")
+        if self.clock_margin_hours < 0:
+            raise SourceError("clock_margin_hours cannot be negative")
         Calendar(self.zone)
 
     @property
@@ -82,6 +94,11 @@ class Source:
         is_divided = self.format != "jdbc" or "partitioncolumn" in map(str.lower, self.options)
         return self.connections or (None if is_divided else CONNECTIONS)
 
+    def shares_database(self, other: "Source") -> bool:
+        """Whether one login to one database reads both, so that it can join them."""
+        same_login = all(self.options.get(n) == other.options.get(n) for n in ("url", "user"))
+        return self.format == other.format == "jdbc" and same_login
+
     def read(
         self,
         spark: SparkSession,
@@ -106,17 +123,54 @@ class Source:
     ) -> DataFrame:
         """The rows of consecutive ranges of the role ``time``, each from a read of its own."""
         if self.format == "jdbc":
-            properties = {name: str(value) for name, value in self.options.items()}
-            conditions = self._conditions(self.columns.get(time, time), ranges)
-            rows = spark.read.jdbc(
-                properties.pop("url"), self._relation, predicates=conditions, properties=properties
-            )
+            rows = self._fetch(spark, self._conditions(self.columns.get(time, time), ranges))
             rows = self._as_roles(self._on_days(rows, extent(ranges)), schema, ())
         else:
             whole = self.read(spark, schema, around=extent(ranges))
             rows = reduce(DataFrame.union, (whole.where(part.holds(time)) for part in ranges))
         return rows.where(extent(ranges).holds(time)).coalesce(self.parallel_reads or len(ranges))
 
+    def keys_by_range(
+        self, key: str, time: str, ranges: Sequence[Span], **among: Collection[str] | None
+    ) -> list[str]:
+        """Standard SQL for the keys that first occur in each of some consecutive ranges.
+
+        So every key of the ranges comes from exactly one statement. Rows are held to the values
+        that their roles must be ``among``, where those are known and need no escaping.
+        """
+        key, time = (self.columns.get(role, role) for role in (key, time))
+        lists = {
+            self.columns.get(role, role): ", ".join(f"'{value}'" for value in sorted(values))
+            for role, values in among.items()
+            if values and all(map(_PLAIN_TEXT.fullmatch, values))
+        }
+
+        def rows(alias: str, start: str, end: str) -> str:
+            tests = [f"{time} >= {start}", f"{time} < {end}"]
+            tests += (f"{column} IN ({values})" for column, values in lists.items())
+            relation = self.table or f"({self.query}\n)"
+            return f"{relation} AS {alias} WHERE " + " AND ".join(f"{alias}.{t}" for t in tests)
+
+        margin, whole = timedelta(hours=self.clock_margin_hours), extent(ranges)
+        starts = (part.start for part in ranges[1:])
+        cuts = self._clock_times([whole.start - margin, *starts, whole.end + margin])
+        return [
+            f"SELECT own.{key} FROM {rows('own', start, end)} AND NOT EXISTS "
+            f"(SELECT 1 FROM {rows('earlier', cuts[0], start)} AND earlier.{key} = own.{key})"
+            for start, end in pairwise(cuts)
+        ]
+
+    def read_keys(
+        self, spark: SparkSession, schema: Schema, key: str, selections: Sequence[str]
+    ) -> DataFrame:
+        """The rows whose role ``key`` is in one of the database's disjoint ``selections``.
+
+        Each is a read of its own, which the database can answer from an index on that column.
+        """
+        conditions = [f"{self.columns.get(key, key)} IN ({keys})" for keys in selections]
+        rows = self._as_roles(self._fetch(spark, conditions), schema, ())
+        return rows.coalesce(self.connections or CONNECTIONS)
+
     def files(self, spark: SparkSession) -> DataFrame:
         """Each ``file`` at ``path``, unopened, with a ``stamp`` that changes if it is rewritten."""
         listed = spark.read.options(**self.options).load(self.path, "binaryFile")
@@ -156,6 +210,12 @@ class Source:
             rows = self._load(spark, reader.format(self.format), around)
         return self._on_days(rows, around)
 
+    def _fetch(self, spark: SparkSession, conditions: list[str]) -> DataFrame:
+        properties = {name: str(value) for name, value in self.options.items()}
+        return spark.read.jdbc(
+            properties.pop("url"), self._relation, predicates=conditions, properties=properties
+        )
+
     def _days(self, span: Span) -> list[str]:
         calendar = Calendar(self.zone)
         return [str(calendar.date_of(moment)) for moment in (span.start, span.end - MICROSECOND)]
@@ -181,15 +241,18 @@ class Source:
         day, (first, last) = f"date(`{self.day_column}`)", self._days(around)
         return rows.where(f"{day} >= DATE '{first}' AND {day} <= DATE '{last}'")
 
+    def _clock_times(self, moments: Iterable[datetime]) -> list[str]:
+        """Standard SQL for what the database's clock shows at some moments, in its order."""
+        zone = Calendar(self.zone).timezone
+        return sorted({f"TIMESTAMP '{at.astimezone(zone):%Y-%m-%d %H:%M:%S.%f}'" for at in moments})
+
     def _conditions(self, column: str, ranges: Sequence[Span]) -> list[str]:
         """Standard SQL for each range.
 
         The first and last are left open, and Spark adds the outer bounds to every read. So each row
         meets exactly one condition, whichever zone the database takes the cuts to be in.
         """
-        zone = Calendar(self.zone).timezone
-        starts = (part.start.astimezone(zone) for part in ranges[1:])
-        cuts = sorted({f"TIMESTAMP '{start:%Y-%m-%d %H:%M:%S.%f}'" for start in starts})
+        cuts = self._clock_times(part.start for part in ranges[1:])
         if not cuts:
             return [f"{column} IS NOT NULL"]
         inner = (f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts))
