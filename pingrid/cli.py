@@ -51,6 +51,12 @@ def _export(jobs: Jobs, given: argparse.Namespace) -> None:
         jobs.backfill_submissions([given.span])
 
 
+def _repair(jobs: Jobs, given: argparse.Namespace) -> None:
+    jobs.repair(given.span)
+    if gained := totals.repair_window_totals(jobs.stages(), given.span):
+        log.info("Corrected the window totals for %d late responses", gained)
+
+
 def _stream(jobs: Jobs, given: argparse.Namespace) -> None:
     pace = Pace(given.files_per_batch, given.interval)
     options = {}
@@ -65,20 +71,23 @@ def _dump(jobs: Jobs, given: argparse.Namespace) -> None:
 
 def _all_tables(warehouse: Warehouse) -> list[Table]:
     """The tables of the loads, and those that only streams write."""
-    for open_tables in (enrichment.incomplete_arrivals, pairing.tables, visits.visit_versions):
-        open_tables(warehouse)
+    enrichment.incomplete_arrivals(warehouse)
+    pairing.tables(warehouse)
+    totals.counted_arrivals(warehouse)
+    visits.visit_versions(warehouse)
     return list(warehouse.tables.values())
 
 
 def _compact(jobs: Jobs, given: argparse.Namespace) -> None:
+    visits.drop_old_versions(jobs.warehouse, given.span)
     for table in _all_tables(jobs.warehouse):
         table.compact(given.span)
     if not given.span:
-        jobs.response_index.compact()
+        jobs.response_index.compact(jobs.stages().flow.inputs)
 
 
 def _list_superseded(jobs: Jobs, _: argparse.Namespace) -> None:
-    for table in (*_all_tables(jobs.warehouse), jobs.warehouse.reports):
+    for table in (*_all_tables(jobs.warehouse), jobs.warehouse.reports, jobs.response_index):
         for folder in table.superseded_folders():
             print(folder)
 
@@ -116,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     export = command("export", "merge the submissions of a range and report them", _export, span)
     export.add_argument("--latest", action="store_true", help="the latest successful window")
     command("rebuild", "load the logs of a range afresh", over_span(Jobs.rebuild), span)
-    command("repair", "reload what has gained late responses", over_span(Jobs.repair), span)
+    command("repair", "reload what has gained late responses", _repair, span)
     command("reenrich", "correct stored hits against today's map", over_span(Jobs.reenrich), span)
     command("refresh-reports", "republish monthly reports", over_span(Jobs.refresh_reports), span)
     stream = command("stream", "process files as they arrive", _stream)

@@ -87,7 +87,7 @@ def overlay_geography(located: DataFrame) -> DataFrame:
     )
 
 
-def enrich_activity(classified: DataFrame, atlas: Atlas) -> DataFrame:
+def enrich_activity(classified: DataFrame, atlas: Atlas, *, also: Sequence[str] = ()) -> DataFrame:
     """Classified rows with their final geography, cut down to what the outputs need.
 
     Only the rows that will be followed up, as rejects or as unresolved, keep their bulky ids.
@@ -95,7 +95,7 @@ def enrich_activity(classified: DataFrame, atlas: Atlas) -> DataFrame:
     followed_up = f"NOT {IS_KEPT} OR {IS_UNRESOLVED}"
     ids = (f"IF({followed_up}, {name}, NULL) AS {name}" for name in ("requestid", "session_id"))
     enriched = overlay_geography(atlas.locate(classified))
-    needed = (*schemas.HITS, "feed", "id", *ids, "answered", "disposition")
+    needed = (*schemas.HITS, "feed", "id", *ids, "answered", "disposition", *also)
     return blank_to_null(enriched.selectExpr(*needed))
 
 

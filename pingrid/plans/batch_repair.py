@@ -18,6 +18,7 @@ from pingrid.operators.classification import classify_sessions
 from pingrid.operators.repair import ARRIVAL_KEY, PART, RANGE
 from pingrid.operators.windows import assign_windows
 from pingrid.plans.stages import Stages
+from pingrid.sinks import Table
 
 
 @dataclass(frozen=True)
@@ -25,18 +26,20 @@ class BatchRepair:
     """The ``parts`` of batches that have gained responses, and the ``gains`` per window.
 
     Their recounted ``arrivals`` are staged, so it lasts as long as the enclosing staging scope.
+    ``table`` is where the stream has noted them.
     """
 
     stages: Stages
+    table: Table
     parts: DataFrame
     arrivals: DataFrame
     gains: dict[Span, int]
     has_searches: bool
 
     @classmethod
-    def find(cls, stages: Stages, span: Span | None = None) -> "BatchRepair | None":
+    def find(cls, stages: Stages, table: Table, span: Span | None = None) -> "BatchRepair | None":
         """What is to be corrected in the windows that a span reaches into, from ids and times."""
-        flow, table, calendar = stages.flow, stages.warehouse.arrivals, stages.warehouse.calendar
+        flow, calendar = stages.flow, stages.warehouse.calendar
         table.recover()
         if not table.has_windows(span):
             return None
@@ -52,7 +55,7 @@ class BatchRepair:
         gains = dict(collect_spans(tally(parts, RANGE, {"gained": "sum(gained)"}), "gained"))
         if not gains:
             return None
-        return cls(stages, parts, recounted.join(parts, PART, "semi"), gains, has_searches)
+        return cls(stages, table, parts, recounted.join(parts, PART, "semi"), gains, has_searches)
 
     @property
     def ranges(self) -> list[Span]:
@@ -68,19 +71,24 @@ class BatchRepair:
     def mark_done(self) -> None:
         """Store the new numbers of answers. Until then the same parts are found again."""
         for span in self.ranges:
-            self.stages.warehouse.arrivals.replace_batches(self.arrivals, self.parts, span)
+            self.table.replace_batches(self.arrivals, self.parts, span)
 
-    @staging_scope()
-    def _reload(self, span: Span) -> None:
-        stages, flow = self.stages, self.stages.flow
+    def classified(self, span: Span) -> DataFrame:
+        """The parts' rows in a span with their ``batch``, classified with today's responses."""
+        flow = self.stages.flow
         batches = self.arrivals.where(span.holds("created_at")).select(*ARRIVAL_KEY, "batch")
         requests, _ = stage(flow.requests(span).join(batches, ARRIVAL_KEY, "semi"))
         classified = flow.classified_increment(requests)
         if self.has_searches:
             searches = flow.sessions(span).join(batches, ARRIVAL_KEY, "semi")
             classified = activity.union_activity(classified, classify_sessions(searches))
-        enriched = enrichment.enrich_activity(classified, flow.atlas)
-        staged, _ = stages.stage_activity(enriched.join(batches, ARRIVAL_KEY))
+        return classified.join(batches, ARRIVAL_KEY)
+
+    @staging_scope()
+    def _reload(self, span: Span) -> None:
+        stages, classified = self.stages, self.classified(span)
+        enriched = enrichment.enrich_activity(classified, stages.flow.atlas, also=["batch"])
+        staged, _ = stages.stage_activity(enriched)
         outputs = stages.outputs_of(staged, "batch").items()
         writes = (partial(table.replace_batches, rows, self.parts, span) for table, rows in outputs)
         together(stages.warehouse.spark, *writes)

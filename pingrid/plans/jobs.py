@@ -212,7 +212,7 @@ class Jobs:
                 run.do(CORRECTION_STAGE, reload)
                 run.do(REPORTS_STAGE, stages.refresh_changed_reports, ranges)
                 run.do(LEDGER_STAGE, self.warehouse.response_marks.add, marks)
-            if batches := BatchRepair.find(stages, span):
+            if batches := BatchRepair.find(stages, stages.warehouse.arrivals, span):
                 run.do(BATCH_CORRECTION_STAGE, batches.reload)
                 run.do(REPORTS_STAGE, stages.refresh_changed_reports, batches.ranges)
                 run.do(LEDGER_STAGE, batches.mark_done)

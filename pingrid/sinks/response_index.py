@@ -7,6 +7,7 @@ entry is the id's hash, which takes about eight bytes once file and day are run-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pingrid.execution import lookup_table
 from pingrid.functions.text import literal
 from pingrid.operators.narrowing import PLACES, in_files, key_places
 from pingrid.sinks.partitions import Partitions
@@ -52,7 +53,21 @@ class ResponseIndex:
             if len(new) < FILES_PER_STEP:
                 return responses
 
-    def compact(self) -> None:
-        """Merge the small files that frequent extensions leave."""
-        self.entries.compact()
-        self.files.compact()
+    def compact(self, inputs: Inputs) -> None:
+        """Merge the small files that extensions leave, and forget the files that the log has lost.
+
+        So the index is as long as the log that is kept. Files stop counting as indexed before their
+        entries go, and one that is restored is indexed again even if this broke off.
+        """
+        if not (self.entries.names() and inputs.source(_LOG).is_plain_files):
+            return
+        listed = inputs.source(_LOG).files(inputs.spark)
+        present = lookup_table(listed, "64 + 2 * octet_length(stamp)")
+        for table, key in ((self.files, "stamp"), (self.entries, "file")):
+            table.recover()
+            kept = table.read().join(present, key, "semi").select(*table.schema)
+            table.overwrite(kept.hint("rebalance", *_ADDED), table.names())
+
+    def superseded_folders(self) -> list[str]:
+        """The kept entries of days all of whose files are gone."""
+        return self.entries.superseded_folders() + self.files.superseded_folders()

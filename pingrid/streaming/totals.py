@@ -3,25 +3,31 @@
 It takes two streams. The first classifies each batch of requests as an ordinary DataFrame, since
 only that can seek their responses through the index, and logs its counts. The second sums that log
 by window in Spark's state store, and stores the rows that have changed.
+
+A batch that is counted again, in a replay or for its late responses, logs only how its counts
+differ from those in the log. So either may be repeated, and the sum needs no memory of batches.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pingrid.execution import lookup_table, staging_scope
 from pingrid.frames import tally
-from pingrid.functions.time import MICROSECOND, Calendar, from_micros
+from pingrid.functions.time import MICROSECOND, Calendar, Span, from_micros
 from pingrid.operators.activity import scan_requests
 from pingrid.operators.classification import DISPOSITION_COUNTS, DISPOSITIONS
+from pingrid.operators.repair import ARRIVAL_KEY, PART, arrivals_of
 from pingrid.operators.windows import assign_windows
 from pingrid.plans import Stages
+from pingrid.plans.batch_repair import BatchRepair
 from pingrid.schemas import ddl
 from pingrid.sinks import Batch, Layout, Table, Warehouse
 from pingrid.sinks.partitions import Partitions
-from pingrid.streaming.batches import Pace, start_stream
+from pingrid.streaming.batches import Pace, stage_timed, start_stream
 
 _FIGURES = dict.fromkeys([*DISPOSITIONS, "last_processed_id"], "bigint")
-_COUNTED = {"batch": "string", "first_at": "timestamp", **_FIGURES, "counted_on": "date"}
+_COUNTED = {"window_start": "timestamp", "batch": "string", "first_at": "timestamp", **_FIGURES}
 WINDOW_TOTALS = {"window_start": "timestamp", "window_end": "timestamp", **_FIGURES}
 
 
@@ -30,8 +36,13 @@ def window_totals(warehouse: Warehouse) -> Table:
     return warehouse.table("window_totals", Layout(WINDOW_TOTALS, "window_start"))
 
 
+def counted_arrivals(warehouse: Warehouse) -> Table:
+    """The requests of each counted batch, and how many responses each had."""
+    return warehouse.table("counted_arrivals", warehouse.arrivals.layout)
+
+
 def running_totals(counts: DataFrame, calendar: Calendar) -> DataFrame:
-    """Sum the counts of batches by window. A batch that was logged again counts once.
+    """Sum logged counts and their corrections by window.
 
     There is no watermark, so a window stays open for its late requests, at one row of state.
     """
@@ -39,34 +50,86 @@ def running_totals(counts: DataFrame, calendar: Calendar) -> DataFrame:
     length, start = (f"{t // MICROSECOND} microseconds" for t in (calendar.window_length, offset))
     sums = (F.sum(name).alias(name) for name in DISPOSITIONS)
     return (
-        counts.dropDuplicates(["batch", "first_at"])
-        .groupBy(F.window("first_at", length, length, start))
+        counts.groupBy(F.window("first_at", length, length, start))
         .agg(*sums, F.max("last_processed_id").alias("last_processed_id"))
         .selectExpr("window.start AS window_start", "window.end AS window_end", *_FIGURES)
     )
 
 
-def stream_window_totals(stages: Stages, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep each load window's kept and dropped requests, and greatest request id, up to date."""
-    flow, warehouse = stages.flow, stages.warehouse
-    spark, calendar, totals = warehouse.spark, warehouse.calendar, window_totals(warehouse)
-    path = f"{warehouse.root}/batch_counts"
-    log = Partitions(spark, path, _COUNTED, ["counted_on"], "day of counting")
+def unlogged_counts(counts: DataFrame, logged: DataFrame) -> DataFrame:
+    """What a log lacks for each batch's share of a window to sum up to its given counts."""
+    counts = lookup_table(counts, "120 + octet_length(batch)")
+    taken_back = logged.join(counts, PART, "semi").withColumns({n: -F.col(n) for n in DISPOSITIONS})
+    figures = {
+        "first_at": "min(first_at)",
+        **{name: f"sum({name})" for name in DISPOSITIONS},
+        "last_processed_id": "max(last_processed_id)",
+    }
+    differences = tally(counts.unionByName(taken_back.select(*_COUNTED)), PART, figures)
+    return differences.where(" OR ".join(f"{name} != 0" for name in DISPOSITIONS))
 
-    def store(changed: DataFrame, _name: Batch) -> None:
-        totals.replace_windows(changed)
 
-    def count(batch: DataFrame, name: Batch) -> None:
-        classified = flow.classified_increment(scan_requests(batch, flow.inputs["api_types"]))
+class _CountLog:
+    """The counts of batches, and the stream that sums them."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self._warehouse, self._totals = warehouse, window_totals(warehouse)
+        path, columns = f"{warehouse.root}/batch_counts", _COUNTED | {"counted_on": "date"}
+        self._files = Partitions(warehouse.spark, path, columns, ["counted_on"], "day of counting")
+
+    def add(self, classified: DataFrame, *, may_repeat: bool) -> None:
+        """Log the counts of all the rows that some batches have in some windows."""
         figures = {"first_at": "min(created_at)", "last_processed_id": "max(id)"}
-        windowed = assign_windows(classified, calendar)
-        counts = tally(windowed, ["window_start"], DISPOSITION_COUNTS | figures)
-        named = counts.withColumns({"batch": F.lit(name.name), "counted_on": F.current_date()})
-        log.append(named.select(*_COUNTED))
+        windowed = assign_windows(classified, self._warehouse.calendar)
+        counts = tally(windowed, PART, DISPOSITION_COUNTS | figures)
+        if may_repeat:
+            counts = unlogged_counts(counts, self._files.read())
+        self._files.append(counts.select(*_COUNTED, F.current_date().alias("counted_on")))
+
+    def sum_up(self) -> None:
+        """Add what is new in the log to the stored totals."""
+
+        def store(changed: DataFrame, _name: Batch) -> None:
+            self._totals.replace_windows(changed)
 
-        running = running_totals(spark.readStream.schema(ddl(_COUNTED)).parquet(path), calendar)
+        warehouse, files = self._warehouse, self._files
+        logged = warehouse.spark.readStream.schema(ddl(files.schema)).parquet(files.path)
+        running = running_totals(logged, warehouse.calendar)
         summing = start_stream(running, "window_totals", warehouse, store, Pace(), "update")
         summing.awaitTermination()
 
+
+def stream_window_totals(stages: Stages, pace: Pace = Pace()) -> StreamingQuery:
+    """Keep each load window's kept and dropped requests, and greatest request id, up to date."""
+    flow, warehouse = stages.flow, stages.warehouse
+    log, arrivals = _CountLog(warehouse), counted_arrivals(warehouse)
+
+    def count(batch: DataFrame, name: Batch) -> None:
+        classified = flow.classified_increment(scan_requests(batch, flow.inputs["api_types"]))
+        needed = classified.select(*ARRIVAL_KEY, "created_at", "answered", "disposition")
+        rows, span = stage_timed(needed, "created_at")
+        if span:
+            arrivals.append(arrivals_of(rows), name, span)
+            log.add(rows.withColumn("batch", F.lit(name.name)), may_repeat=name.may_repeat)
+            log.sum_up()
+
     requests = flow.inputs.stream("request_logs", pace.files_per_batch)
     return start_stream(requests, "batch_counts", warehouse, count, pace)
+
+
+@staging_scope()
+def repair_window_totals(stages: Stages, span: Span | None = None) -> int:
+    """Correct the totals for the responses that came after their batch. Returns how many did.
+
+    Only the batches' shares of windows that have gained are classified again, and the requests that
+    the stream has yet to reach stay uncounted. The stream must be stopped meanwhile.
+    """
+    outgrown = BatchRepair.find(stages, counted_arrivals(stages.warehouse), span)
+    if not outgrown:
+        return 0
+    log = _CountLog(stages.warehouse)
+    for windows in outgrown.ranges:
+        log.add(outgrown.classified(windows), may_repeat=True)
+    log.sum_up()
+    outgrown.mark_done()
+    return sum(outgrown.gains.values())

@@ -23,9 +23,9 @@ def visit_versions(warehouse: Warehouse) -> Table:
     return warehouse.table("visits", Layout(VISITS, "ended_at"))
 
 
-def _current(versions: DataFrame) -> DataFrame:
+def _current(versions: DataFrame, *also: str) -> DataFrame:
     latest = latest_per_key(versions, _VISIT_KEY, ["batch", "search_count"])
-    return latest.where("search_count > 0").select(*VISITS)
+    return latest.where("search_count > 0").select(*VISITS, *also)
 
 
 def stream_visits(stages: Stages, pace: Pace = Pace()) -> StreamingQuery:
@@ -53,6 +53,21 @@ def stream_visits(stages: Stages, pace: Pace = Pace()) -> StreamingQuery:
     return start_stream(sessions, "visits", stages.warehouse, fold, pace)
 
 
+def drop_old_versions(warehouse: Warehouse, span: Span | None = None) -> None:
+    """Leave one row per visit, so that the table grows with visits and not with their changes.
+
+    A version and its withdrawal end at the same time, so any span can be folded by itself. The last
+    batch may still be replayed, and so it stays as it is, with the versions that it withdrew.
+    """
+    versions = visit_versions(warehouse)
+    versions.recover()
+    if versions.has_windows(span):
+        (last,) = versions.read(with_batch=True).selectExpr("max(batch)").first()
+        rows, is_last = versions.read(span, with_batch=True), Batch(last).owns
+        settled = _current(rows.where(f"NOT {is_last}"), "batch")
+        versions.replace(settled.union(rows.where(is_last)), span)
+
+
 def read_visits(warehouse: Warehouse) -> DataFrame:
     """One row per visit so far, including those that may still go on."""
     return _current(visit_versions(warehouse).read(with_batch=True)).drop("first_id")

@@ -1,7 +1,7 @@
 """A window costs only its window: the response index, day partitions, ranges and the archive."""
 
 import os
-from datetime import timedelta
+from datetime import UTC, timedelta
 from unittest.mock import patch
 
 import duckdb
@@ -96,6 +96,25 @@ def test_the_index_follows_rewritten_and_expired_files_and_survives_a_crash(logg
     assert found() == ["1-0", "2-0"]
 
 
+def test_a_compacted_index_forgets_expired_files_and_learns_a_restored_one(logged, tmp_path):
+    flow, log = logged
+    index = ResponseIndex(flow.inputs.spark, str(tmp_path / "index"))
+    files = [log(day, [(f"{day}-{n}", BODY, noon(day)) for n in range(3)]) for day in range(4)]
+    index.compact(flow.inputs)
+    assert flow.responses_to(flow.requests()).count() == 12
+
+    shelved = [file.rename(tmp_path / file.name) for file in files[:3]]
+    with unreadable(files[3:]):
+        index.compact(flow.inputs)
+    assert (index.entries.read().count(), index.files.read().count()) == (3, 1)
+    files[3].unlink()
+    index.compact(flow.inputs)
+    assert index.entries.read().isEmpty() and len(index.superseded_folders()) == 2
+
+    shelved[0].rename(files[0])
+    assert flow.responses_to(flow.requests()).count() == 3
+
+
 @pytest.mark.parametrize(
     "zone, days",
     [("UTC", ["10-29", "10-30", "10-31", "11-01"]), ("+05:30", ["10-30", "10-31", "11-01"])],
@@ -161,6 +180,88 @@ def test_a_database_is_asked_for_disjoint_ranges_that_cover_the_window(spark, an
     assert len(probes) == 8 and list(map(len, pieces)) == [row[-1] for row in planned]
 
 
+@pytest.fixture
+def in_database(spark, world_dir):
+    """A flow over two logs whose conditions DuckDB evaluates, and the responses of each read.
+
+    The logs have their own column names and keep their times at +05:30. The address is made up for
+    the test, and no database is contacted.
+    """
+    names, options = {"requestid": "ticket", "created_at": "logged"}, {"url": "jdbc:none:logs"}
+    tables, reads = {"requests": schemas.REQUESTS, "responses": schemas.RESPONSES}, []
+
+    def fetch(_url, relation, predicates, properties):
+        name = "responses" if relation == "responses" else "requests"
+        schema = {names.get(role, role): kind for role, kind in tables[name].items()}
+        found = [checker.sql(f"FROM {relation} WHERE {test}").fetchall() for test in predicates]
+        reads.extend(found if name == "responses" else [])
+        rows = [dict(zip(schema, row)) for read in found for row in read]
+        for row in filter(lambda row: row["logged"], rows):
+            row["logged"] = row["logged"].replace(tzinfo=ZONE).astimezone(UTC)
+        return frame(spark, schema, [tuple(row.values()) for row in rows])
+
+    def flow(requests, responses, **described):
+        for name, rows in zip(tables, (requests, responses)):
+            clock = "make_timestamp(epoch_us(created_at) + 19800000000) AS logged"
+            own = {"requestid": "requestid AS ticket", "created_at": clock}
+            columns = ", ".join(own.get(role, role) for role in tables[name])
+            checker.from_arrow(rows).project(columns).create_view(name)
+        shared = {"format": "jdbc", "options": options, "columns": names}
+        sources = folder_sources(world_dir) | {
+            "request_logs": Source(**shared, **described),
+            "response_logs": Source(table="responses", piece_rows=5, **shared),
+        }
+        return Dataflow(Inputs(spark, sources)), reads
+
+    with duckdb.connect() as checker, patch.object(DataFrameReader, "jdbc", side_effect=fetch):
+        yield flow
+
+
+@pytest.mark.parametrize(
+    "described",
+    [
+        {"table": "requests", "zone": "+05:30", "clock_margin_hours": 0},
+        {"query": "SELECT * FROM requests -- all", "zone": "Pacific/Honolulu"},
+    ],
+    ids=["table", "query in a wrong zone"],
+)
+def test_a_window_from_a_database_equals_that_from_files(spark, world_dir, in_database, described):
+    logs = (pq.read_table(f"{world_dir}/{name}_logs.parquet") for name in ("request", "response"))
+    flow, reads = in_database(*logs, **described)
+    plain = Dataflow.from_folder(spark, world_dir)
+    assert_same_rows(flow.classified(WINDOW), plain.classified(WINDOW))
+    assert sum(map(bool, reads)) > 4
+
+
+@pytest.mark.parametrize("history", [9, 90])
+def test_a_database_sends_only_a_window_s_responses_and_each_once(in_database, history):
+    lookup = "/v2/lookup.json"
+    asked = [(f"{day}-{n}", lookup, noon(day)) for day in range(history) for n in range(4)]
+    asked += [(key, lookup, noon(day)) for key in ("retried", None) for day in (0, 3, 4, 5)]
+    asked += [("unlisted", "/tiles.png", noon(3)), ("5-0", "/tiles.png", noon(3))]
+    requests = [(id, key, kind, *[None] * 5, at, None) for id, (key, kind, at) in enumerate(asked)]
+    strays = [*[("retried", BODY, noon(0))] * 2, ("3-0", None, None), ("4-0", "", noon(400))]
+    answers = {key: (key, BODY, at) for key, _, at in asked if key != "retried"}
+    flow, reads = in_database(
+        arrow_table(schemas.REQUESTS, requests),
+        arrow_table(schemas.RESPONSES, [*answers.values(), *strays]),
+        table="requests",
+        zone="+05:30",
+        clock_margin_hours=0,
+    )
+    own = [answers[f"{day}-{n}"] for day in (3, 4, 5) for n in range(4)]
+    assert_same_rows(flow.responses_to(flow.requests(Calendar().window_of(noon(3)))), own + strays)
+    assert list(map(len, reads)) == [7, 5, 4]
+    assert flow.classified_increment(flow.requests(Span(noon(-9), noon(-8)))).isEmpty()
+    assert len(reads) == 3
+
+
+def test_a_name_that_needs_escaping_never_reaches_a_database():
+    source = Source(table="requests", format="jdbc")
+    (keys,) = source.keys_by_range("requestid", "created_at", [WINDOW], api_type=["/a", "it's\\"])
+    assert "api_type" not in keys
+
+
 def test_any_source_can_be_read_in_ranges_by_a_bounded_number_of_tasks(spark, answers):
     sources = folder_sources(answers.folder)
     remote = Source(sources["submissions"].path, connections=2, piece_rows=20)

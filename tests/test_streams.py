@@ -4,6 +4,7 @@ import os
 import random
 import re
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,11 +13,12 @@ from pyspark.errors import StreamingQueryException
 from pingrid import schemas
 from pingrid.functions.time import Span
 from pingrid.plans import Dataflow, Jobs, Stages
+from pingrid.plans.batch_repair import BatchRepair
 from pingrid.settings import Settings
 from pingrid.sinks import Warehouse
 from pingrid.sources import Source, folder_sources
 from pingrid.streaming import batches, enrichment, pairing, reports, totals, visits
-from tests.compare import assert_same_rows, stored_files, unreadable
+from tests.compare import assert_same_rows, rows_of, stored_files, unreadable
 from tests.plain.facts import WINDOW, local, within
 from tests.world import arrow_table, frame
 
@@ -96,6 +98,46 @@ def test_window_totals(spark, feed, answers):
     assert_same_rows(state.select("key.window.*"), [row[:2] for row in expected])
 
 
+def test_window_totals_are_corrected_once_for_late_responses(spark, tmp_path, world_dir):
+    inboxes = {name: Source(str(tmp_path / name)) for name in ("request_logs", "response_logs")}
+    jobs = Jobs(spark, Settings(folder_sources(world_dir) | inboxes, str(tmp_path / "out")))
+    found, failed = '{"lat": 12.05, "lng": 77.05}', '{"status": "error"}'
+
+    def deliver(name, schema, rows):
+        (inbox := tmp_path / name).mkdir(exist_ok=True)
+        pq.write_table(arrow_table(schema, rows), inbox / f"{len(os.listdir(inbox))}.parquet")
+
+    def ask(days):
+        times = {id: local(2026, 10, day) for id, day in days.items()}
+        rows = [(id, f"r{id}", "/v2/lookup.json", *[None] * 5, times[id], None) for id in times]
+        deliver("request_logs", schemas.REQUESTS, rows)
+
+    def answer(*bodies):
+        deliver("response_logs", schemas.RESPONSES, [(f"r{id}", body, None) for id, body in bodies])
+
+    def counted():
+        stored = totals.window_totals(jobs.warehouse).read().orderBy("window_start")
+        return rows_of(stored["kept", "dropped_error", "dropped_no_latlong", "last_processed_id"])
+
+    ask({1: 28, 2: 28, 3: 28, 4: 31})
+    answer((4, found))
+    totals.stream_window_totals(jobs.stages()).awaitTermination()
+    assert counted() == [(0, 0, 3, 3), (1, 0, 0, 4)]
+
+    ask({5: 28})
+    answer((1, found), (1, found), (5, found))
+    with patch.object(BatchRepair, "mark_done", side_effect=OSError), pytest.raises(OSError):
+        totals.repair_window_totals(jobs.stages())
+    answer((2, failed))
+    assert totals.repair_window_totals(jobs.stages()) == 3
+    assert counted() == [(2, 1, 1, 3), (1, 0, 0, 4)]
+    files = stored_files(tmp_path)
+    assert totals.repair_window_totals(jobs.stages()) == 0 and stored_files(tmp_path) == files
+
+    totals.stream_window_totals(jobs.stages()).awaitTermination()
+    assert counted() == [(3, 1, 1, 5), (1, 0, 0, 4)]
+
+
 def test_request_responses(feed, answers):
     warehouse = feed(pairing, pairing.stream_request_responses, "request_logs", "response_logs")
     expected, now = answers.stream_request_responses(), local(2026, 11, 4)
@@ -110,6 +152,21 @@ def test_visits(feed, answers):
     assert_same_rows(visits.read_visits(warehouse), answers.stream_search_sessions())
 
 
+def test_visits_can_be_folded_between_a_crash_and_its_replay(feed, answers):
+    def start(stages, pace):
+        visits.drop_old_versions(stages.warehouse, Span(local(2026, 1, 1), local(2026, 10, 31)))
+        visits.drop_old_versions(stages.warehouse)
+        return visits.stream_visits(stages, pace)
+
+    warehouse = feed(visits, start, "session_activities")
+    versions = visits.visit_versions(warehouse)
+    before = versions.read().count()
+    visits.drop_old_versions(warehouse)
+    withdrawals = versions.read(with_batch=True).where("search_count = 0")
+    assert versions.read().count() < before and withdrawals.select("batch").distinct().count() == 1
+    assert_same_rows(visits.read_visits(warehouse), answers.stream_search_sessions())
+
+
 def test_reports(feed, answers):
     warehouse = feed(reports, reports.stream_reports, "stored_hits")
     assert_same_rows(warehouse.reports.read(), answers.stream_monthly_report())
