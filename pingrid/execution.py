@@ -18,6 +18,9 @@ from pingrid.files import Folder
 MEGABYTE = 1 << 20
 BROADCAST_BYTES = 256 * MEGABYTE
 
+# Unlike a lookup table, a batch's keys grow with the traffic and are sent anew for every batch.
+BATCH_KEY_BYTES = 2 * MEGABYTE
+
 # Inputs of this size have too few row groups to occupy every core, yet enough rows to need them.
 SPREAD_BYTES = range(MEGABYTE // 2, 512 * MEGABYTE)
 
@@ -113,6 +116,11 @@ def broadcast_within(rows: DataFrame, size: int | None, limit: int = BROADCAST_B
     return F.broadcast(rows) if (size or 0) <= limit else rows.hint("merge")
 
 
+def batch_keys(keys: DataFrame, size: int | None) -> DataFrame:
+    """A batch's keys as a join side. Only those of a small batch go through the driver."""
+    return broadcast_within(keys, size, BATCH_KEY_BYTES)
+
+
 def lookup_table(rows: DataFrame, row_bytes: str) -> DataFrame:
     """Settle a derived join side, whose size Spark cannot estimate, and broadcast it if it fits.
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pingrid.execution import broadcast_within, scratch_folder, stage, staging_scope
+from pingrid.execution import batch_keys, scratch_folder, stage, staging_scope
 from pingrid.frames import blank_to_null, conform
 from pingrid.functions.time import Span
 from pingrid.operators.merging import as_changes, changed_rows, fold_changes, missing_rows
@@ -92,4 +92,4 @@ class KeyedTable:
             size=f"sum({key_bytes})",
             buckets="collect_set(string(bucket))",
         )
-        return staged, broadcast_within(staged.select(*self._keys), found["size"]), found["buckets"]
+        return staged, batch_keys(staged.select(*self._keys), found["size"]), found["buckets"]

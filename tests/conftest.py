@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from pingrid.session import build_session
 from tests import world
@@ -57,3 +58,16 @@ def configured(spark):
     yield configure
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def broadcast_rows(monkeypatch):
+    """The number of rows of each DataFrame that is marked for broadcast during a test."""
+    counts, broadcast = [], F.broadcast
+
+    def counting(rows):
+        counts.append(rows.count())
+        return broadcast(rows)
+
+    monkeypatch.setattr(F, "broadcast", counting)
+    return counts

@@ -293,6 +293,23 @@ def test_a_merge_touches_only_its_buckets_and_a_read_is_a_scan(spark, tmp_path,
         merges.KeyedTable(spark, str(tmp_path), *columns, buckets=9).read()
 
 
+def test_the_keys_of_a_large_batch_are_not_broadcast(spark, tmp_path, broadcast_rows):
+    def batch(first, body, second):
+        return spark.range(first, first + 6000, numPartitions=2).selectExpr(
+            "lpad(id, 500, '0') AS key", f"{body} AS body", f"timestamp_seconds({second}) AS at"
+        )
+
+    keyed = merges.KeyedTable(spark, str(tmp_path), {"key": "string"}, {"body": "string"}, 2)
+    early, late = batch(0, "'old'", 1), batch(4000, "IF(id % 2 = 0, 'new', NULL)", 2)
+    for rows in (early, late):
+        keyed.merge(rows, "at")
+    files = stored_files(tmp_path)
+    keyed.merge(early, "at")
+    assert sum(broadcast_rows) == 0 and stored_files(tmp_path) == files
+    expected = [("old", 5000), ("new", 3000), (None, 2000)]
+    assert_same_rows(keyed.read().groupBy("body").count(), expected)
+
+
 @pytest.mark.parametrize("report_format", ["parquet", "csv"])
 def test_months_are_published_emptied_and_withdrawn_one_by_one(spark, tmp_path, report_format):
     months = [date(2026, month, 1) for month in (8, 9, 10)]
