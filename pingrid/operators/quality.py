@@ -128,7 +128,7 @@ def repair_summary(
     calendar: Calendar,
 ) -> DataFrame:
     """Per load window, its ``late_windows`` count, and its hits and rejects before and after."""
-    changes = count_changes(*hits)
+    changes, _ = stage(count_changes(*hits).select("created_at", "change"))
     amounts = {
         "late_requests": (late.withColumnRenamed("window_start", "created_at"), "late_requests"),
         "hits_before": (hits[0], "1L"),

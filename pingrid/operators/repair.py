@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pingrid.execution import MEGABYTE, broadcast_within, settle
 from pingrid.frames import tally
 from pingrid.functions.time import Calendar, Span, instant
 from pingrid.operators.skew import salted_join
@@ -18,6 +19,10 @@ ARRIVAL_KEY = ["feed", "id"]
 PART = ["window_start", "batch"]
 SCHEDULED, NO_LOGS, LOADED = "scheduled", "no_logs", "loaded"
 
+# Up to a million changed times are broadcast, which spares the stored rows a shuffle.
+_TIME_BYTES = 32
+_BROADCAST_TIMES_BYTES = 32 * MEGABYTE
+
 
 def response_marks(classified: DataFrame, calendar: Calendar, span: Span | None) -> DataFrame:
     """What a load of a span saw in its part of each window.
@@ -40,12 +45,23 @@ def _with_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
     return salted_join(requests, answers, ["requestid"], unique_right=True)
 
 
-def outgrown_marks(marks: DataFrame, requests: DataFrame, responses: DataFrame) -> DataFrame:
+def count_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """The key and time of each request, with its number of ``answers`` or null for none."""
+    asked = requests.select("requestid", *ARRIVAL_KEY, "created_at")
+    return _with_answers(asked, responses).drop("requestid")
+
+
+def outgrown_marks(
+    marks: DataFrame, requests: DataFrame, responses: DataFrame | None = None
+) -> DataFrame:
     """The new marks of the ranges that have ``gained`` responses since they were loaded.
 
     A range that has lost requests is left out, as loading it again would lose their hits.
+    Requests that come from ``count_answers`` need no ``responses``.
     """
-    answered = _with_answers(requests.select("requestid", "created_at"), responses)
+    answered = requests
+    if responses is not None:
+        answered = _with_answers(requests.select("requestid", "created_at"), responses)
     now = tally(
         join_windows(answered, marks.selectExpr(*RANGE, "'' AS job_name")),
         RANGE,
@@ -59,6 +75,24 @@ def outgrown_marks(marks: DataFrame, requests: DataFrame, responses: DataFrame)
     )
 
 
+def changed_times(loaded: DataFrame, counted: DataFrame, sessions: DataFrame) -> DataFrame:
+    """As a join side, each ``created_at`` at which the logs differ from the rows that were loaded.
+
+    ``counted`` is from ``count_answers``. Hits keep no id, so their time is what ties them to a
+    request or search that has come, has gone or has another number of responses.
+    """
+    key = [*ARRIVAL_KEY, "created_at"]
+    entries = (
+        loaded.selectExpr(*key, "-1L AS copies", "IF(answered, -1L, 0L) AS answers")
+        .union(counted.selectExpr(*key, "coalesce(answers, 1L)", "coalesce(answers, 0L)"))
+        .union(sessions.selectExpr(*key, "1L", "0L"))
+    )
+    compared = tally(entries, key, {"differs": "(sum(copies) != 0 OR sum(answers) != 0)"})
+    changed = compared.where("differs").select("created_at").distinct()
+    times, found = settle(changed, times="count(*)")
+    return broadcast_within(times, found["times"] * _TIME_BYTES, _BROADCAST_TIMES_BYTES)
+
+
 def arrivals_of(classified: DataFrame) -> DataFrame:
     """Which requests and searches a stream's batch held, and how many ``answers`` each had.
 

@@ -158,6 +158,20 @@ class Dataflow:
         both = together(self.inputs.spark, answered, lambda: classify_sessions(self.sessions(span)))
         return activity.union_activity(*both)
 
+    def enriched_at(self, times: DataFrame, span: Span) -> DataFrame:
+        """The rows of a span's ``enriched_activity`` whose ``created_at`` is among some times."""
+
+        def chosen(rows: DataFrame) -> DataFrame:
+            return stage(rows.join(times, "created_at", "semi"))[0]
+
+        answered, searches, atlas = together(
+            self.inputs.spark,
+            lambda: self.classified_increment(chosen(self.requests(span))),
+            lambda: classify_sessions(chosen(self.sessions(span))),
+            lambda: self.atlas,
+        )
+        return enrichment.enrich_activity(activity.union_activity(answered, searches), atlas)
+
     def enriched_activity(self, span: Span | None = None) -> DataFrame:
         """The classified rows with their final geography: the source of hits and rejects."""
         rows, atlas = together(self.inputs.spark, lambda: self.classified(span), lambda: self.atlas)

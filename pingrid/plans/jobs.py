@@ -200,13 +200,13 @@ class Jobs:
 
         def reload() -> Mapping:
             for part in ranges:
-                stages.load_logs([part], mark=False)
+                stages.reload_changed(part, counted)
             return {"late_responses": sum(gains.values()), "ranges": list(map(str, ranges))}
 
         with self._running("repair") as run, staging_scope():
             run.cover(span)
             stages = self.stages()
-            marks = stages.outgrown_marks(span)
+            marks, counted = stages.outgrown_marks(span)
             gains = dict(collect_spans(marks, "gained"))
             if ranges := merge_spans(gains):
                 run.do(CORRECTION_STAGE, reload)

@@ -89,6 +89,7 @@ class Stages:
         writes = (partial(table.replace, rows, span) for table, rows in outputs.items())
         marks = repair.response_marks(staged, self.warehouse.calendar, span)
         (seen, _), *_ = together(self.warehouse.spark, partial(settle, marks), *writes)
+        self.warehouse.loaded_rows.replace(staged, span)
         if mark:
             self.warehouse.response_marks.add(seen)
         log.info("Loaded the logs of %s: %s", span or "all time", figures)
@@ -149,11 +150,11 @@ class Stages:
         log.info("Loaded the submissions of %s: %s", span or "all time", figures)
         return figures
 
-    @staging_scope()
-    def outgrown_marks(self, span: Span | None = None) -> DataFrame:
+    def outgrown_marks(self, span: Span | None = None) -> tuple[DataFrame, DataFrame | None]:
         """The new marks of the loaded ranges, in or across a span, that have gained responses.
 
         Only ids and times are read. A range that was never loaded has no mark, and so is not found.
+        With the marks come the requests as they were counted, staged for ``reload_changed``.
         """
         versions = self.warehouse.response_marks.read(with_entry=True)
         marks = latest_per_key(versions, repair.RANGE, ["entry"]).drop("entry")
@@ -162,9 +163,28 @@ class Stages:
             marks = marks.where(f"window_start < {end} AND window_end > {start}")
         loaded = extent([window for (window,) in collect_spans(marks)])
         if not loaded:
-            return marks.selectExpr("*", "0L AS gained")
+            return marks.selectExpr("*", "0L AS gained"), None
         requests = self.flow.requests(loaded)
-        return settle(repair.outgrown_marks(marks, requests, self.flow.responses_to(requests)))[0]
+        counted, _ = stage(repair.count_answers(requests, self.flow.responses_to(requests)))
+        return settle(repair.outgrown_marks(marks, counted))[0], counted
+
+    @staging_scope()
+    def reload_changed(self, span: Span, counted: DataFrame) -> None:
+        """Correct a loaded span, parsing and locating only the rows of the times that changed.
+
+        Changes are always taken against the last whole load, so this can be repeated. A span that
+        a stream has written to, or whose rows were not noted, is loaded whole.
+        """
+        warehouse = self.warehouse
+        if warehouse.arrivals.has_windows(span) or not warehouse.loaded_rows.has_windows(span):
+            self.load_logs([span], mark=False)
+            return
+        loaded, now = warehouse.loaded_rows.read(span), counted.where(span.holds("created_at"))
+        times = repair.changed_times(loaded, now, self.flow.sessions(span))
+        staged, _ = self.stage_activity(self.flow.enriched_at(times, span))
+        outputs = self.outputs_of(staged).items()
+        writes = (partial(table.replace_times, rows, times, span) for table, rows in outputs)
+        together(warehouse.spark, *writes)
 
     def refresh_reports(self, span: Span | None = None) -> Published:
         """Recompute from all their stored rows, and republish, the months that the span touches."""

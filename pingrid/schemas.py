@@ -90,6 +90,7 @@ RESPONSE_MARKS = {
     "requests": "bigint",
     "answered_rows": "bigint",
 }
+LOADED_ROWS = {"feed": "string", "id": "bigint", "created_at": "timestamp", "answered": "boolean"}
 ARRIVALS = {"feed": "string", "id": "bigint", "created_at": "timestamp", "answers": "bigint"}
 REPORT = {
     "month": "date",

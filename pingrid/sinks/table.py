@@ -151,6 +151,12 @@ class Table:
         others = self._filed(self.read(span, with_batch=True)).join(named, [BATCH, WINDOW], "anti")
         self.replace(others.unionByName(self._filed(rows)), span)
 
+    def replace_times(self, rows: DataFrame, times: DataFrame, span: Span) -> None:
+        """Within a span, make these the rows of some event ``times``, and keep all others."""
+        self.recover()
+        others = self.read(span, with_batch=True).join(times, self._time, "anti")
+        self.replace(self._filed(others).union(self._filed(rows)), span)
+
     def clear(self, span: Span | None = None) -> None:
         """Replace the rows of the span, or all, by none."""
         self.recover()

@@ -50,6 +50,7 @@ class Warehouse:
         self.runs = Journal(spark, f"{root}/runs", RUNS)
         self.imports = Journal(spark, f"{root}/imports", {"imported_at": "timestamp"})
         self.response_marks = Journal(spark, f"{root}/response_marks", schemas.RESPONSE_MARKS)
+        self.loaded_rows = self.table("loaded_rows", Layout(schemas.LOADED_ROWS, "created_at"))
         self.arrivals = self.table("arrivals", Layout(schemas.ARRIVALS, "created_at"))
         self.response_index = ResponseIndex(spark, f"{root}/response_index")
 

@@ -22,7 +22,7 @@ from pingrid.settings import Settings
 from pingrid.sinks import Warehouse
 from pingrid.sinks.ledger import Window
 from pingrid.sinks.summaries import RunSummary, webhook
-from pingrid.sources import folder_sources
+from pingrid.sources import Source, folder_sources
 from pingrid.streaming.visits import read_visits
 from tests import world
 from tests.compare import assert_same_rows, rows_of, stored_files
@@ -217,6 +217,48 @@ def test_late_responses_are_repaired_where_they_matter(
     assert command("repair", *settings) == 0 and written(warehouse) == after
 
 
+def test_a_repair_enriches_only_the_times_that_changed(spark, answers, tmp_path, monkeypatch):
+    """Requests share their times with each other and with a search, and two are logged late."""
+    (request,) = (row for row in answers.table("request_logs") if row.id == 300)
+    times = [local(2026, 11, 4) + timedelta(seconds=id // 2, microseconds=7) for id in range(40)]
+    logs = {name: Source(str(tmp_path / name)) for name in ("request_logs", "response_logs")}
+    on_map, off_map = '{"lat": 12.01, "lng": 77.01}', '{"lat": -40.5, "lng": -20.5}'
+
+    def log(times, bodies):
+        requests = [
+            request._replace(id=id, requestid=str(id), path="/", created_at=time)
+            for id, time in enumerate(times)
+        ]
+        responses = [(str(id), body, None) for id, body in bodies]
+        pq.write_table(world.arrow_table(schemas.REQUESTS, requests), tmp_path / "request_logs")
+        pq.write_table(world.arrow_table(schemas.RESPONSES, responses), tmp_path / "response_logs")
+
+    repaired, whole = (
+        Jobs(spark, Settings(folder_sources(answers.folder) | logs, str(tmp_path / name)))
+        for name in ("repaired", "whole")
+    )
+    early = [(id, on_map if id % 3 else off_map) for id in range(1, 40, 2)]
+    (searched,), *_ = rows_of(repaired.stages().flow.sessions().selectExpr("max(created_at)"))
+    log([*times, searched], early)
+    repaired.stages().load_logs()
+    late = [(0, on_map), (2, off_map), (5, "{}"), (40, on_map)]
+    log([*times, searched, searched, times[20]], early + late)
+    whole.stages().load_logs()
+
+    enriched, stage_activity = set(), Stages.stage_activity
+
+    def noting(rows, **figures):
+        staged, measured = stage_activity(rows, **figures)
+        enriched.update(time for (time,) in rows_of(staged.select("created_at")))
+        return staged, measured
+
+    monkeypatch.setattr(Stages, "stage_activity", staticmethod(noting))
+    repaired.repair()
+    assert enriched == {searched, *(times[id] for id in (0, 2, 5, 20))}
+    for name in ("hits", "rejects", "unresolved_hits"):
+        assert_same_rows(*(jobs.warehouse.tables[name].read() for jobs in (repaired, whole)))
+
+
 def test_a_range_whose_requests_have_expired_is_not_repaired(spark):
     days = [local(2026, 11, day) for day in range(1, 5)]
     seen = [(days[0], days[1], 2, 0), (days[1], days[2], 1, 1), (days[2], days[3], 1, 2)]
