@@ -12,15 +12,22 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pingrid.execution import broadcast_within, settle
+from pingrid.execution import batch_keys, release, settle, stage
 from pingrid.frames import tally
 from pingrid.functions.text import literal
 from pingrid.functions.time import SECONDS_PER_DAY, Span, epoch_day, from_micros, merge_spans
 
-# The filter has at most this many words of 64 bits. With twenty million keys it lets one in a
-# hundred others pass; with more keys it lets more pass, and never grows.
+# The filter has at most this many words of 64 bits. Once they are full it lets more others pass,
+# and never grows.
 FILTER_WORDS = 1 << 22
 
+# Each word in use is broadcast as a row, so keys share words. At this many to a word, about one in
+# thirty others passes. A few keys get more room, which costs next to nothing.
+_KEYS_PER_WORD = 8
+_LEAST_WORDS = 1 << 13
+
+_HASH_BYTES = 32
+
 PLACES = {"key_hash": "bigint", "file": "string", "day": "int"}
 
 _FILE = "_metadata.file_path"
@@ -30,8 +37,10 @@ def _hashed(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
-def _word(hashed: str) -> str:
-    return f"pmod({hashed}, {FILTER_WORDS})"
+def _word(hashed: str, key_count: int) -> str:
+    """SQL for a hash's word in the filter of so many keys."""
+    words = min(max(key_count // _KEYS_PER_WORD, _LEAST_WORDS), FILTER_WORDS)
+    return f"pmod({hashed}, {words})"
 
 
 def _bits(hashed: str) -> str:
@@ -80,24 +89,23 @@ def narrow_to_keys(
     file is opened at all.
     """
     hashed = _hashed(keys)
-    hashes = wanted.dropna(subset=list(keys)).selectExpr(f"{hashed} AS _hash")
-    per_word = {"_bits": f"bit_or({_bits('_hash')})", "_hashes": "collect_set(_hash)"}
-    words, measured = settle(
-        tally(hashes.selectExpr("*", f"{_word('_hash')} AS _word"), ["_word"], per_word),
-        size="sum(80 + 8 * size(_hashes))",
-    )
+    given = wanted.dropna(subset=list(keys)).selectExpr(f"{hashed} AS key_hash")
+    hashes, measured = stage(given.distinct(), keys="count(*)")
+    count = measured["keys"]
+    dealt = hashes.selectExpr("*", f"{_word('key_hash', count)} AS _word")
+    words, _ = settle(tally(dealt, ["_word"], {"_bits": f"bit_or({_bits('key_hash')})"}))
 
     def passing(some: DataFrame, hashed: str = hashed) -> DataFrame:
-        test = f"_word = {_word(hashed)} AND (_bits & {_bits(hashed)}) = {_bits(hashed)}"
-        return some.join(F.broadcast(words.drop("_hashes")), F.expr(test), "left_semi")
+        test = f"_word = {_word(hashed, count)} AND (_bits & {_bits(hashed)}) = {_bits(hashed)}"
+        return some.join(F.broadcast(words), F.expr(test), "left_semi")
 
     file = _file_of(rows)
     placed = key_places(rows, keys, time) if index is None else index.select(*PLACES)
     suspects = passing(placed, "key_hash").distinct()
-    is_wanted = F.expr(f"_word = {_word('key_hash')} AND array_contains(_hashes, key_hash)")
-    seen = suspects.join(broadcast_within(words, measured["size"]), is_wanted, "left_semi")
+    seen = suspects.join(batch_keys(hashes, count * _HASH_BYTES), "key_hash", "left_semi")
     found = tally(seen, ["file"], {"days": "collect_set(day)", "timeless": "any(day IS NULL)"})
     places = found.collect()
+    release(hashes)
     if not places:
         # This reads nothing either. Given a plain ``false``, Spark would remove the caller's join
         # and then take minutes to optimize the expressions on both sides of it as one.
