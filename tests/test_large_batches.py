@@ -7,7 +7,7 @@ from pingrid.frames import conform
 from pingrid.plans import Jobs
 from pingrid.settings import Settings
 from pingrid.sources import Source, folder_sources
-from pingrid.streaming import enrichment
+from pingrid.streaming import enrichment, totals
 from tests.compare import assert_same_rows
 
 REQUESTS, ANSWERED = 70_000, 700
@@ -39,3 +39,10 @@ def test_hits_of_a_large_batch(stages, broadcast_rows):
     hits, rejects = stages.warehouse.hits.read(), stages.warehouse.rejects.read()
     assert_same_rows(hits.groupBy("pincode").count(), [("010001", ANSWERED)])
     assert rejects.count() == REQUESTS - ANSWERED
+
+
+def test_window_totals_of_a_large_batch(stages, broadcast_rows):
+    totals.stream_window_totals(stages).awaitTermination()
+    assert sum(broadcast_rows) < REQUESTS / 2
+    counts = totals.window_totals(stages.warehouse).read().drop("window_start", "window_end")
+    assert_same_rows(counts, [(ANSWERED, 0, REQUESTS - ANSWERED, REQUESTS - 1)])
