@@ -21,11 +21,14 @@ from pingrid.functions.time import SECONDS_PER_DAY, Span, epoch_day, from_micros
 # and never grows.
 FILTER_WORDS = 1 << 22
 
-# Each word in use is broadcast as a row, so keys share words. At this many to a word, about one in
-# thirty others passes. A few keys get more room, which costs next to nothing.
+# At this many keys to a word, about one in thirty others passes. A few keys get more room, which
+# costs next to nothing.
 _KEYS_PER_WORD = 8
 _LEAST_WORDS = 1 << 13
 
+# A broadcast row costs several times the size of a word, so each holds a block of them.
+_BLOCK_WORDS = 32
+
 _HASH_BYTES = 32
 
 PLACES = {"key_hash": "bigint", "file": "string", "day": "int"}
@@ -37,10 +40,11 @@ def _hashed(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
-def _word(hashed: str, key_count: int) -> str:
-    """SQL for a hash's word in the filter of so many keys."""
+def _word(hashed: str, key_count: int) -> tuple[str, str]:
+    """SQL for the block of a hash's word in the filter of so many keys, and for its slot there."""
     words = min(max(key_count // _KEYS_PER_WORD, _LEAST_WORDS), FILTER_WORDS)
-    return f"pmod({hashed}, {words})"
+    word = f"pmod({hashed}, {words})"
+    return f"({word} DIV {_BLOCK_WORDS})", f"int({word} % {_BLOCK_WORDS})"
 
 
 def _bits(hashed: str) -> str:
@@ -49,6 +53,15 @@ def _bits(hashed: str) -> str:
     return f"({' | '.join(bits)})"
 
 
+def _filter_blocks(hashes: DataFrame, key_count: int) -> DataFrame:
+    """The ``_words`` of each ``_block`` of the filter in which some ``key_hash`` sets a bit."""
+    block, slot = _word("key_hash", key_count)
+    dealt = hashes.selectExpr(block, slot, _bits("key_hash")).toDF("_block", "_slot", "_bits")
+    words = ", ".join(f"bit_or(IF(_slot = {n}, _bits, 0L))" for n in range(_BLOCK_WORDS))
+    # Without this shuffle first, every task would make and send its own copy of every block.
+    return tally(dealt.repartition("_block"), ["_block"], {"_words": f"array({words})"})
+
+
 def _file_of(rows: DataFrame) -> str:
     """SQL for each row's file; a source without files, such as a database, counts as one."""
     try:
@@ -92,12 +105,12 @@ def narrow_to_keys(
     given = wanted.dropna(subset=list(keys)).selectExpr(f"{hashed} AS key_hash")
     hashes, measured = stage(given.distinct(), keys="count(*)")
     count = measured["keys"]
-    dealt = hashes.selectExpr("*", f"{_word('key_hash', count)} AS _word")
-    words, _ = settle(tally(dealt, ["_word"], {"_bits": f"bit_or({_bits('key_hash')})"}))
+    blocks, _ = settle(_filter_blocks(hashes, count))
 
     def passing(some: DataFrame, hashed: str = hashed) -> DataFrame:
-        test = f"_word = {_word(hashed, count)} AND (_bits & {_bits(hashed)}) = {_bits(hashed)}"
-        return some.join(F.broadcast(words), F.expr(test), "left_semi")
+        (block, slot), bits = _word(hashed, count), _bits(hashed)
+        test = f"_block = {block} AND (_words[{slot}] & {bits}) = {bits}"
+        return some.join(F.broadcast(blocks), F.expr(test), "left_semi")
 
     file = _file_of(rows)
     placed = key_places(rows, keys, time) if index is None else index.select(*PLACES)

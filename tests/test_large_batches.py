@@ -46,3 +46,12 @@ def test_window_totals_of_a_large_batch(stages, broadcast_rows):
     assert sum(broadcast_rows) < REQUESTS / 2
     counts = totals.window_totals(stages.warehouse).read().drop("window_start", "window_end")
     assert_same_rows(counts, [(ANSWERED, 0, REQUESTS - ANSWERED, REQUESTS - 1)])
+
+
+def test_a_stream_of_hits_broadcasts_its_filter_in_blocks(stages, broadcast_rows):
+    assert stages.flow.atlas.grid.is_broadcast
+    of_the_map = sum(broadcast_rows)
+    enrichment.stream_hits(stages).awaitTermination()
+    assert sum(broadcast_rows) - of_the_map < REQUESTS / 100
+    hits = stages.warehouse.hits.read()
+    assert_same_rows(hits.groupBy("pincode").count(), [("010001", ANSWERED)])
