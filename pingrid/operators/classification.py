@@ -8,7 +8,7 @@ from pingrid.execution import spread, together
 from pingrid.functions.points import point
 from pingrid.functions.urls import is_directions_endpoint
 from pingrid.operators.extraction import read_bodies, read_urls
-from pingrid.operators.narrowing import narrow_to_keys
+from pingrid.operators.narrowing import narrow_in_steps
 from pingrid.operators.skew import HotKeys
 from pingrid.vocabulary import FIELDS
 
@@ -50,11 +50,12 @@ def classify_requests(
     """
 
     def digested() -> tuple[HotKeys, DataFrame]:
-        log = responses
+        nearby = log = responses
         if incremental:
-            log = narrow_to_keys(responses, requests, keys, "created_at", index)
+            nearby, log = narrow_in_steps(responses, requests, keys, "created_at", index)
         answers = log.select(*keys, "data")
-        hot = HotKeys.find(requests, answers, keys)
+        # A request's key weighs the same before the filter, so the sample can do without it.
+        hot = HotKeys.find(requests, nearby.select(*keys, "data"), keys)
         return hot, read_bodies(answers if incremental else spread(answers))
 
     (hot, digests), asked = together(

@@ -101,6 +101,20 @@ def narrow_to_keys(
     null one only its own file. With the stored ``key_places`` of the rows as an ``index``, no other
     file is opened at all.
     """
+    return narrow_in_steps(rows, wanted, keys, time, index)[1]
+
+
+def narrow_in_steps(
+    rows: DataFrame,
+    wanted: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    index: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """All rows of the files and days that ``narrow_to_keys`` reads, and those that it returns.
+
+    Both hold every row of a wanted key. Each action on the second broadcasts the filter anew.
+    """
     hashed = _hashed(keys)
     given = wanted.dropna(subset=list(keys)).selectExpr(f"{hashed} AS key_hash")
     hashes, measured = stage(given.distinct(), keys="count(*)")
@@ -122,7 +136,8 @@ def narrow_to_keys(
     if not places:
         # This reads nothing either. Given a plain ``false``, Spark would remove the caller's join
         # and then take minutes to optimize the expressions on both sides of it as one.
-        return passing(rows.where(f"{file} = '' AND {time} IS NULL"))
+        nearby = rows.where(f"{file} = '' AND {time} IS NULL")
+        return nearby, passing(nearby)
 
     # Most row groups hold some null time, so only the files that must are searched for one.
     scans = []
@@ -131,4 +146,5 @@ def narrow_to_keys(
         dated = _on_days(time, {day for place in alike for day in place.days})
         chosen = rows.where(in_files((place.file for place in alike), file))
         scans.append(chosen.where(dated | F.isnull(time) if timeless else dated))
-    return passing(reduce(DataFrame.union, scans))
+    nearby = reduce(DataFrame.union, scans)
+    return nearby, passing(nearby)

@@ -4,6 +4,7 @@ import pytest
 
 from pingrid import schemas
 from pingrid.frames import conform
+from pingrid.operators import skew
 from pingrid.plans import Jobs
 from pingrid.settings import Settings
 from pingrid.sources import Source, folder_sources
@@ -55,3 +56,30 @@ def test_a_stream_of_hits_broadcasts_its_filter_in_blocks(stages, broadcast_rows
     assert sum(broadcast_rows) - of_the_map < REQUESTS / 100
     hits = stages.warehouse.hits.read()
     assert_same_rows(hits.groupBy("pincode").count(), [("010001", ANSWERED)])
+
+
+def test_window_totals_weigh_hot_ids_without_broadcasting_the_filter(
+    spark, stages, tmp_path, monkeypatch, capsys
+):
+    """Two ids have very many responses: the batch's last one, and one that no request has."""
+    repeats, hot_ids, settle = 60_000, [], skew.settle
+    repeated = spark.range(2 * repeats, numPartitions=2).selectExpr(
+        f"string({REQUESTS} - id % 2) AS requestid",
+        "to_json(named_struct('lat', 12.01D, 'lng', 77.01D)) AS data",
+        "TIMESTAMP '2026-11-03 12:00:00Z' AS created_at",
+    )
+    conform(repeated, schemas.RESPONSES).write.parquet(str(tmp_path / "response_logs"), "append")
+
+    def explained(weights, **figures):
+        weights.explain()
+        hot_ids.append(weights.where(f"_key = xxhash64('{REQUESTS - 1}')").count())
+        return settle(weights, **figures)
+
+    monkeypatch.setattr(skew, "estimated_bytes", lambda _rows: skew.Salting().min_bytes)
+    monkeypatch.setattr(skew, "settle", explained)
+    totals.stream_window_totals(stages).awaitTermination()
+    counts = totals.window_totals(stages.warehouse).read().drop("window_start", "window_end")
+    assert_same_rows(counts, [(ANSWERED + repeats, 0, REQUESTS - ANSWERED - 1, REQUESTS - 1)])
+    assert hot_ids == [1]
+    plan = capsys.readouterr().out
+    assert "Sample" in plan and "BroadcastExchange" not in plan
