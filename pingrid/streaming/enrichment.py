stream_logs_to_reports: resume without storing a stored batch again

Symptom: A stream that stopped between storing a batch and publishing it parsed, located and rewrote the whole batch when it resumed.
Evidence: Spark's event log (local[8], ten times sf0.1) shows four enrichments for three batches. the profiler gives no counters for this query: it stops the unchanged code in its warm-up, at 1,500 MB of driver memory.
Fix: Once every table holds a batch, its name and months go into the small stored_batches journal, and a resumed stream only publishes those months. A batch that was stored in part is redone as before. Responses logged during the stop are left to repair, as they are without a stop.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2138 -> 2470 s, shuffle 3.97 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 9.94 -> 7.93 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 230 -> 230 MB; at 6 GB of input CPU 8537 -> 6867 s, shuffle 15.79 -> 11.49 GB, spill 0.00 -> 0.00 GB, read 59.43 -> 46.30 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2949 -> 2446 s, shuffle 3.98 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 9.93 -> 7.92 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 230 -> 230 MB.

@@ -19,6 +19,7 @@ from pingrid.operators.repair import arrivals_of
 from pingrid.plans import Dataflow, Stages
 from pingrid.sinks import Batch, Table, Warehouse
 from pingrid.sinks.merges import insert_missing
+from pingrid.sinks.partitions import Journal
 from pingrid.streaming.batches import Pace, span_of, start_stream, time_bounds
 from pingrid.streaming.reports import republish
 
@@ -31,6 +32,12 @@ def incomplete_arrivals(warehouse: Warehouse) -> Table:
     return warehouse.table("incomplete_arrivals", warehouse.submissions.layout)
 
 
+def _stored_batches(warehouse: Warehouse) -> Journal:
+    """A stream's latest batch that all its tables hold, once for each month that it touches."""
+    schema = {"batch": "string", "month": "date"}
+    return Journal(warehouse.spark, f"{warehouse.root}/stored_batches", schema)
+
+
 def _classify(batch: DataFrame, flow: Dataflow) -> DataFrame:
     return flow.classified_increment(activity.scan_requests(batch, flow.inputs["api_types"]))
 
@@ -101,11 +108,12 @@ def stream_submissions(stages: Stages, pace: Pace = Pace()) -> StreamingQuery:
 def stream_to_reports(stages: Stages, pace: Pace = Pace()) -> StreamingQuery:
     """The whole job as one stream: store what arrives, and republish the months that it touches.
 
-    The three feeds share each batch, so every table has one writer.
+    The three feeds share each batch, so every table has one writer. A batch that was wholly stored
+    when the stream stopped is only published on resuming; one that was stored in part is redone.
     """
-    inputs = stages.flow.inputs
+    inputs, stored = stages.flow.inputs, _stored_batches(stages.warehouse)
 
-    def load(batch: DataFrame, name: Batch) -> None:
+    def store(batch: DataFrame, name: Batch) -> set[date]:
         arrived, _ = stage(batch, "feed")
         requests, searches, submissions = (
             arrived.where(f"feed = '{feed}'").select(f"{feed}.*") for feed in _FEEDS
@@ -119,7 +127,13 @@ def stream_to_reports(stages: Stages, pace: Pace = Pace()) -> StreamingQuery:
         of_hits, of_submissions = together(
             inputs.spark, store_logs, partial(_store_submissions, stages, submissions, name)
         )
-        republish(stages, {*of_hits, *of_submissions})
+        months = {*of_hits, *of_submissions}
+        stored.add([{"batch": name.name, "month": month} for month in months], "all")
+        return months
+
+    def load(batch: DataFrame, name: Batch) -> None:
+        noted = stored.read().where(name.owns).collect() if name.may_repeat else []
+        republish(stages, {row.month for row in noted} if noted else store(batch, name))
 
     feeds = (
         inputs.stream(feed, pace.files_per_batch).selectExpr(

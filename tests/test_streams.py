@@ -16,7 +16,7 @@ from pingrid.plans import Dataflow, Jobs, Stages
 from pingrid.plans.batch_repair import BatchRepair
 from pingrid.settings import Settings
 from pingrid.sinks import Warehouse
-from pingrid.sources import Source, folder_sources
+from pingrid.sources import Inputs, Source, folder_sources
 from pingrid.streaming import batches, enrichment, pairing, reports, totals, visits
 from tests.compare import assert_same_rows, rows_of, stored_files, unreadable
 from tests.plain.facts import WINDOW, local, within
@@ -193,6 +193,30 @@ def test_from_arriving_rows_to_published_reports(feed, stages, answers):
     assert sorted(warehouse.reports.read(september).inputFiles()) == sorted(first_edition) != []
 
 
+def test_a_resumed_stream_stores_a_batch_again_only_if_it_was_stored_in_part(stages, answers):
+    """One batch holds all rows, those with null ids, null times and repeats among them."""
+    warehouse = stages.warehouse
+
+    def drain():
+        enrichment.stream_to_reports(stages).awaitTermination()
+
+    def files():
+        return {file for table in warehouse.tables.values() for file in stored_files(table.path)}
+
+    feeds = "request_logs", "session_activities", "submissions"
+    arriving = {name: Source(f"{answers.folder}/{name}.*") for name in feeds}
+    stages.flow = Dataflow(Inputs(warehouse.spark, folder_sources(answers.folder) | arriving))
+    for sink, step in ((warehouse.rejects, "append"), (warehouse.reports, "publish")):
+        with patch.object(sink, step, side_effect=OSError(f"no {step}")):
+            with pytest.raises(StreamingQueryException, match=f"no {step}"):
+                drain()
+    stored = files()
+    drain()
+    assert files() == stored
+    assert_same_rows(warehouse.reports.read(), answers.stream_logs_to_reports())
+    assert_same_rows(warehouse.rejects.read().drop("created_at"), answers.write_rejects())
+
+
 def test_a_batch_counts_what_other_jobs_stored_and_spares_other_months(spark, stages, answers):
     warehouse, october = stages.warehouse, date(2026, 10, 1)
     hits, forms = answers.table("stored_hits"), answers.table("stored_submissions")
