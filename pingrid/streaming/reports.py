stream_logs_to_reports: read the kept counts twice, not four times

Symptom: Each batch scanned all kept counts of its months four times: for the list of counted files, to add the new rows, and once each for the report's hits and submissions.
Evidence: In Spark's event log (local[8], ten times sf0.1) report_counts gave 2,097,042 rows read, and updating it took 8 stages a batch. File names and both kinds of counts shared files, so no filter could skip any. the profiler stops the unchanged query at its driver memory limit and gives no counters.
Fix: The three kinds of rows go to separate files of the same month folder, so Parquet statistics let each reader skip the other two. New rows are counted once per table instead of once per table and month. Counts in the earlier layout are still read correctly.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2138 -> 2470 s, shuffle 3.97 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 9.94 -> 7.93 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 230 -> 230 MB; at 6 GB of input CPU 8537 -> 6867 s, shuffle 15.79 -> 11.49 GB, spill 0.00 -> 0.00 GB, read 59.43 -> 46.30 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2949 -> 2446 s, shuffle 3.98 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 9.93 -> 7.92 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 230 -> 230 MB.

@@ -5,6 +5,7 @@ each batch a scan of the whole month, its counts are kept together with the name
 they come from. Only new files are then counted, unless some job has replaced an old one.
 """
 
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from datetime import date
 from functools import reduce
@@ -25,8 +26,9 @@ from pingrid.vocabulary import GEOGRAPHY
 
 _CUSTOMER = {"bunit_id": "bigint", "tenant_id": "string"}
 _KEY = {"month": "date", "file": "string", **dict.fromkeys(GEOGRAPHY, "string"), **_CUSTOMER}
-_SUMS = {name: f"sum({name})" for name in ("hit_count", "submission_count")}
-_COUNTS = _KEY | dict.fromkeys(_SUMS, "bigint")
+_COUNTERS = {"hit_count": monthly_counts, "submission_count": submission_counts}
+_COUNTS = _KEY | dict.fromkeys(_COUNTERS, "bigint")
+_REFLECTED = pa.schema({"month": pa.date32(), "file": pa.string()})
 
 # A file goes by its table, window and name, which stay the same if the warehouse is moved.
 _NAME_PARTS = 3
@@ -38,22 +40,37 @@ def _files_of(rows: DataFrame) -> set[str]:
 
 
 def _addends(
-    warehouse: Warehouse, kept: Partitions, month: date, counted: set[str]
+    warehouse: Warehouse, kept: Partitions, months: Collection[date]
 ) -> Iterator[DataFrame]:
-    """Rows that sum to a month's counts, and a row for each file that they then reflect."""
-    span = warehouse.calendar.month_span(month)
-    tables = [table.read(span) for table in (warehouse.hits, warehouse.submissions)]
-    files = list(map(_files_of, tables))
-    present = set.union(*files)
-    if counted <= present:
-        yield kept.read([str(month)])
-    else:
-        counted = set()
-    for rows, own, count in zip(tables, files, (monthly_counts, submission_counts)):
-        if new := ", ".join(map(literal, own - counted)):
-            yield count(rows.where(f"{_FILE} IN ({new})") if counted else rows, warehouse.calendar)
-    names = pa.table({"file": pa.array(present - counted, pa.string())})
-    yield warehouse.spark.createDataFrame(names).selectExpr("file", f"DATE '{month}' AS month")
+    """What makes up the months' counts: hits, submissions, and a row for each file they reflect.
+
+    Each kind is summed apart and so is written to files of its own, which readers of another skip.
+    """
+    noted = kept.read(list(map(str, months))).where("file IS NOT NULL")["month", "file"].collect()
+    intact, reflected, uncounted = [], [], defaultdict(list)
+    for month in months:
+        span = warehouse.calendar.month_span(month)
+        tables = [table.read(span) for table in (warehouse.hits, warehouse.submissions)]
+        files = list(map(_files_of, tables))
+        present, counted = set.union(*files), {row.file for row in noted if row.month == month}
+        if counted <= present:
+            intact.append(str(month))
+        else:
+            counted = set()
+        for figure, rows, own in zip(_COUNTERS, tables, files):
+            if new := ", ".join(map(literal, own - counted)):
+                uncounted[figure].append(rows.where(f"{_FILE} IN ({new})") if counted else rows)
+        reflected += ({"month": month, "file": file} for file in present)
+
+    earlier = kept.read(intact)
+    for figure, count in _COUNTERS.items():
+        counts = earlier.where(f"{figure} > 0").select(*_KEY, figure)
+        if parts := uncounted[figure]:
+            added = count(reduce(DataFrame.union, parts), warehouse.calendar)
+            addends = counts.unionByName(added, allowMissingColumns=True)
+            counts = tally(addends, list(_KEY), {figure: f"sum({figure})"})
+        yield counts
+    yield warehouse.spark.createDataFrame(pa.Table.from_pylist(reflected, _REFLECTED)).coalesce(1)
 
 
 def republish(stages: Stages, months: Collection[date]) -> None:
@@ -63,13 +80,8 @@ def republish(stages: Stages, months: Collection[date]) -> None:
     warehouse, names = stages.warehouse, list(map(str, months))
     path, rule = f"{warehouse.root}/report_counts", f"months at {warehouse.calendar.zone}"
     kept = Partitions(warehouse.spark, path, _COUNTS, ["month"], rule)
-    counted = kept.read(names).select("month", "file").dropna().collect()
-    addends = (
-        conform(rows, _COUNTS)
-        for month in months
-        for rows in _addends(warehouse, kept, month, {file for m, file in counted if m == month})
-    )
-    kept.overwrite(tally(reduce(DataFrame.union, addends), list(_KEY), _SUMS), names)
+    kinds = (conform(rows, _COUNTS) for rows in _addends(warehouse, kept, months))
+    kept.overwrite(reduce(DataFrame.union, kinds), names)
 
     current = kept.read(names).drop("file")
     report = report_from_counts(

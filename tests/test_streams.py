@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pingrid import schemas
+from pingrid.frames import tally
 from pingrid.functions.time import Span
 from pingrid.plans import Dataflow, Jobs, Stages
 from pingrid.plans.batch_repair import BatchRepair
@@ -18,7 +19,7 @@ from pingrid.settings import Settings
 from pingrid.sinks import Warehouse
 from pingrid.sources import Inputs, Source, folder_sources
 from pingrid.streaming import batches, enrichment, pairing, reports, totals, visits
-from tests.compare import assert_same_rows, rows_of, stored_files, unreadable
+from tests.compare import assert_same_rows, rows_of, scanned_rows, stored_files, unreadable
 from tests.plain.facts import WINDOW, local, within
 from tests.world import arrow_table, frame
 
@@ -236,6 +237,45 @@ def test_a_batch_counts_what_other_jobs_stored_and_spares_other_months(spark, st
         reports.stream_reports(stages)
 
 
+def test_a_report_reads_each_kept_count_once(spark, stages, answers):
+    """The stored rows hold nulls and repeats, and one of the months has no rows at all."""
+    months = [date(2026, month, 1) for month in (1, 9, 10)]
+    with patch.object(stages.warehouse.reports, "publish") as publish:
+        for _ in range(2):
+            reports.republish(stages, months)
+    report, _ = publish.call_args.args
+    whole = answers.report(answers.table("stored_hits"), answers.table("stored_submissions"))
+    assert_same_rows(report, [row for row in whole if row[0] in months])
+    counts = spark.read.parquet(f"{stages.warehouse.root}/report_counts")
+    assert scanned_rows(report, "state") == counts.where("file IS NULL").count() > 0
+    files = counts.where("file IS NOT NULL")
+    assert len(rows_of(files)) == scanned_rows(files, "file")
+
+
+def test_kept_counts_may_hold_hits_and_submissions_in_one_row(spark, stages, answers):
+    october, path = date(2026, 10, 1), f"{stages.warehouse.root}/report_counts"
+    hits, forms = answers.table("stored_hits"), answers.table("stored_submissions")
+    shared = [
+        hits[0]._replace(
+            bunit_id=None,
+            tenant_id=None,
+            state=form.state,
+            district=form.district,
+            pincode=form.pincode,
+            created_at=local(2026, 10, 9),
+        )
+        for form in forms
+    ]
+    stages.warehouse.hits.append(frame(spark, schemas.HITS, shared))
+    reports.republish(stages, [october])
+    counts, figures = spark.read.parquet(path), ["hit_count", "submission_count"]
+    merged = tally(counts, counts.drop(*figures).columns, {n: f"sum({n})" for n in figures})
+    assert not merged.dropna(subset=figures).isEmpty()
+    merged.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "month")
+    reports.republish(stages, [october])
+    assert_same_rows(stages.warehouse.reports.read(), answers.report(hits + shared, forms))
+
+
 @pytest.fixture
 def pair_up(spark, tmp_path, world_dir, configured):
     """Deliver a file of requests and one of responses per step, and drain the pairing stream.
