@@ -28,10 +28,16 @@ def missing_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return repeat_rows(shortfall, "_copies")
 
 
-def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each distinct row whose number of copies differs, with the ``change``; null equals null."""
+def count_changes(before: DataFrame, after: DataFrame, *, with_copies: bool = False) -> DataFrame:
+    """Each distinct row whose number of copies differs, with the ``change``; null equals null.
+
+    ``with_copies`` keeps the unchanged rows too, and adds the ``copies`` that each has afterwards.
+    """
     both = before.selectExpr("*", "-1 AS change").unionByName(after.selectExpr("*", "1 AS change"))
-    return tally(both, before.columns, {"change": "sum(change)"}).where("change != 0")
+    change = {"change": "sum(change)"}
+    if with_copies:
+        return tally(both, before.columns, {"copies": "count_if(change > 0)"} | change)
+    return tally(both, before.columns, change).where("change != 0")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

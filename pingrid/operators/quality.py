@@ -1,6 +1,6 @@
 """Figures that show where rows, locations and responses get lost on the way to the reports."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -127,23 +127,25 @@ def repair_summary(
     rejects: tuple[DataFrame, DataFrame],
     calendar: Calendar,
 ) -> DataFrame:
-    """Per load window, its ``late_windows`` count, and its hits and rejects before and after."""
-    changes, _ = stage(count_changes(*hits).select("created_at", "change"))
-    amounts = {
-        "late_requests": (late.withColumnRenamed("window_start", "created_at"), "late_requests"),
-        "hits_before": (hits[0], "1L"),
-        "hits_after": (hits[1], "1L"),
-        "hits_added": (changes, "greatest(change, 0)"),
-        "hits_removed": (changes, "greatest(-change, 0)"),
-        "rejects_before": (rejects[0], "1L"),
-        "rejects_after": (rejects[1], "1L"),
-    }
+    """Per load window, its ``late_windows`` count, and its hits and rejects before and after.
+
+    Each table is read once, as the comparison of the hits also counts them.
+    """
     entries = (
-        rows.selectExpr("created_at", f"'{name}' AS figure", f"{amount} AS amount")
-        for name, (rows, amount) in amounts.items()
+        late.selectExpr("window_start AS created_at", "late_requests"),
+        count_changes(*hits, with_copies=True).selectExpr(
+            "created_at",
+            "copies - change AS hits_before",
+            "copies AS hits_after",
+            "greatest(change, 0) AS hits_added",
+            "greatest(-change, 0) AS hits_removed",
+        ),
+        rejects[0].selectExpr("created_at", "1L AS rejects_before"),
+        rejects[1].selectExpr("created_at", "1L AS rejects_after"),
     )
-    sums = {name: f"sum(IF(figure = '{name}', amount, 0))" for name in amounts}
-    return tally(assign_windows(reduce(DataFrame.union, entries), calendar), ["window_start"], sums)
+    amounts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
+    sums = {name: f"sum(coalesce({name}, 0))" for name in amounts.drop("created_at").columns}
+    return tally(assign_windows(amounts, calendar), ["window_start"], sums)
 
 
 def response_coverage(requests: DataFrame, responses: DataFrame, calendar: Calendar) -> DataFrame:
