@@ -7,6 +7,7 @@ The map is prepared when a stream starts. Responses and surveys are read anew fo
 from datetime import date
 from functools import partial, reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -89,10 +90,15 @@ def stream_hits(stages: Stages, pace: Pace = Pace()) -> StreamingQuery:
     inputs = stages.flow.inputs
 
     def load(batch: DataFrame, name: Batch) -> None:
-        classified, _ = together(
-            inputs.spark, partial(_classify, batch, stages.flow), lambda: stages.flow.atlas
-        )
-        _store_activity(stages, classified, name)
+        # Spark prunes no columns of a batch, so each pass over its ids would decode all its files.
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            classified, _ = together(
+                inputs.spark, partial(_classify, batch, stages.flow), lambda: stages.flow.atlas
+            )
+            _store_activity(stages, classified, name)
+        finally:
+            batch.unpersist()
 
     requests = inputs.stream("request_logs", pace.files_per_batch)
     return start_stream(requests, "hits", stages.warehouse, load, pace)

@@ -42,6 +42,28 @@ def test_hits_of_a_large_batch(stages, broadcast_rows):
     assert rejects.count() == REQUESTS - ANSWERED
 
 
+def test_a_stream_of_hits_reads_each_request_once_and_keeps_no_copy(spark, stages, tmp_path):
+    # Made up for the test: a repeated request, and one each without id, time and endpoint.
+    odd = spark.sql(
+        """SELECT id, requestid, api_type,
+                  IF(timed, TIMESTAMP '2026-11-03 12:00:00Z', NULL) AS created_at
+           FROM VALUES (-1L, '0', '/v2/lookup.json', true), (-1L, '0', '/v2/lookup.json', true),
+                       (-2L, NULL, '/v2/lookup.json', true), (-3L, '1', '/v2/lookup.json', false),
+                       (-4L, '2', NULL, true) AS odd(id, requestid, api_type, timed)"""
+    )
+    conform(odd, schemas.REQUESTS).write.parquet(str(tmp_path / "request_logs"), "append")
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    stream = enrichment.stream_hits(stages)
+    stream.awaitTermination()
+
+    hits, rejects = stages.warehouse.hits.read(), stages.warehouse.rejects.read()
+    assert_same_rows(hits.groupBy("pincode").count(), [("010001", ANSWERED + 2)])
+    assert rejects.count() == REQUESTS - ANSWERED + 1
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    assert sum(batch.numInputRows for batch in stream.recentProgress) == REQUESTS + odd.count()
+
+
 def test_window_totals_of_a_large_batch(stages, broadcast_rows):
     totals.stream_window_totals(stages).awaitTermination()
     assert sum(broadcast_rows) < REQUESTS / 2
